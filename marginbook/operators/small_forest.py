@@ -1,0 +1,74 @@
+"""A random forest for one small group of rows, to run inside a Spark task.
+
+Spark's own forest trains one model across the cluster. That is too slow when each of thousands of
+workbooks needs a model of its own from a few dozen projects.
+"""
+
+import sys
+
+import numpy as np
+from pyspark import cloudpickle
+
+# Sent along with the task, so that executors need numpy but not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def fit_and_predict(
+    known: np.ndarray, targets: np.ndarray, wanted: np.ndarray, trees: int, seed: int, depth: int, bins: int
+) -> np.ndarray:
+    """Predict the ``wanted`` feature rows from the ``known`` ones, whatever their order.
+
+    All trees grow together, level by level, and only along branches that a wanted row takes.
+    """
+    order = np.lexsort([targets, *known.T])
+    targets = targets[order]
+    known, wanted = _binned(known[order], wanted, bins)
+
+    draws = np.random.default_rng(seed).multinomial(len(targets), np.full(len(targets), 1 / len(targets)), trees)
+    nodes, drawn = np.nonzero(draws)
+    samples, weights = known[drawn], draws[nodes, drawn]
+    sums = weights * targets[drawn]
+    queries, query_nodes = np.tile(wanted, (trees, 1)), np.repeat(np.arange(trees), len(wanted))
+
+    for _ in range(depth):
+        features, cuts = _best_splits(nodes, samples, weights, sums)
+        reached, query_nodes = np.unique(_children(query_nodes, queries, features, cuts), return_inverse=True)
+        nodes = _children(nodes, samples, features, cuts)
+        needed = np.isin(nodes, reached)
+        nodes = np.searchsorted(reached, nodes[needed])
+        samples, weights, sums = samples[needed], weights[needed], sums[needed]
+
+    leaf_means = np.bincount(nodes, sums) / np.bincount(nodes, weights)
+    return leaf_means[query_nodes].reshape(trees, -1).mean(axis=0).clip(targets.min(), targets.max())
+
+
+def _binned(known: np.ndarray, wanted: np.ndarray, bins: int) -> list[np.ndarray]:
+    """Both sets of rows as bin numbers, with edges midway between neighbouring known values."""
+    columns = []
+    for column in np.vstack([known, wanted]).T:
+        levels = np.unique(column[: len(known)])
+        edges = (levels[:-1] + levels[1:]) / 2
+        columns.append(np.searchsorted(edges[:: len(edges) // bins + 1], column))
+    return np.split(np.column_stack(columns), [len(known)])
+
+
+def _best_splits(
+    nodes: np.ndarray, samples: np.ndarray, weights: np.ndarray, sums: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each node's feature and last left bin that leave the least squared error."""
+    shape = (nodes.max() + 1, samples.shape[1], samples.max() + 1)
+    cells = np.ravel_multi_index((nodes[:, None], np.arange(shape[1]), samples), shape).ravel()
+    left_weight, left_sum = (
+        np.bincount(cells, np.repeat(values, shape[1]), np.prod(shape)).reshape(shape).cumsum(axis=2)
+        for values in (weights, sums)
+    )
+    right_weight, right_sum = left_weight[..., -1:] - left_weight, left_sum[..., -1:] - left_sum
+    explained = left_sum**2 / np.maximum(left_weight, 1) + right_sum**2 / np.maximum(right_weight, 1)
+    explained = np.where((left_weight > 0) & (right_weight > 0), explained, -1).reshape(shape[0], -1)
+    features, cuts = np.unravel_index(explained.argmax(axis=1), shape[1:])
+    # A node that cannot be split sends every row left.
+    return features, np.where(explained.max(axis=1) < 0, np.inf, cuts)
+
+
+def _children(nodes: np.ndarray, rows: np.ndarray, features: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+    return nodes * 2 + (rows[np.arange(len(rows)), features[nodes]] > cuts[nodes])
