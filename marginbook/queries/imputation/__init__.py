@@ -13,8 +13,7 @@ from marginbook.plans.books import Books
 from marginbook.plans.portfolio_job import imputed_financials
 from marginbook.queries.common import PROJECT_ID, run_folder
 from marginbook.sources.scratch import materialize
-from marginbook.sources.tables import read_table
-from marginbook.sources.workbooks import Uploads
+from marginbook.sources.workbooks import open_uploads
 
 
 def _amounts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,5 +103,5 @@ def price_model_scoring(spark: SparkSession, data_dir: str, output_dir: str | No
         with run_folder(spark, output_dir) as folder:
             model.save(f"{folder}/price_model")
         model = PipelineModel.load(f"{folder}/price_model")
-    prices = workbook_jobs.predict_upload_prices(Uploads(read_table(spark, data_dir, "workbooks")), model)
+    prices = workbook_jobs.predict_upload_prices(open_uploads(spark, data_dir), model)
     return prices.select(*UPLOAD, "project_type", "row_no", "project_code", *costing.WORKLOAD, "predicted_price")

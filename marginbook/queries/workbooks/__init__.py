@@ -12,18 +12,14 @@ from marginbook.plans.portfolio_job import run_portfolio_job
 from marginbook.queries.common import run_folder
 from marginbook.sources.scratch import scratch_path
 from marginbook.sources.tables import read_table
-from marginbook.sources.workbooks import Uploads, read_workbook_folder
-
-
-def _uploads(spark: SparkSession, data_dir: str, xlsx_dir: str | None) -> Uploads:
-    return Uploads(read_workbook_folder(spark, xlsx_dir) if xlsx_dir else read_table(spark, data_dir, "workbooks"))
+from marginbook.sources.workbooks import open_uploads
 
 
 def workbook_validation(
     spark: SparkSession, data_dir: str, xlsx_dir: str | None = None, output_dir: str | None = None
 ) -> DataFrame:
     """Quarantine the uploads that cannot be loaded, and return every upload's verdict."""
-    uploads = _uploads(spark, data_dir, xlsx_dir)
+    uploads = open_uploads(spark, data_dir, xlsx_dir)
     with run_folder(spark, output_dir) as folder:
         workbook_jobs.quarantine(uploads, folder)
     return uploads.verdicts.drop("received_at")
@@ -34,7 +30,7 @@ def workbook_ingest(
 ) -> DataFrame:
     """Store the timesheet and register rows of all accepted uploads, and return them."""
     with run_folder(spark, output_dir) as folder:
-        return workbook_jobs.ingest(_uploads(spark, data_dir, xlsx_dir), folder)
+        return workbook_jobs.ingest(open_uploads(spark, data_dir, xlsx_dir), folder)
 
 
 def workbook_reload_merge(
@@ -42,7 +38,7 @@ def workbook_reload_merge(
 ) -> DataFrame:
     """Merge each file's newest accepted upload into the loaded tables, and return what each file has now."""
     with run_folder(spark, output_dir) as folder:
-        return workbook_jobs.reload(_uploads(spark, data_dir, xlsx_dir), Books(spark, data_dir), folder)
+        return workbook_jobs.reload(open_uploads(spark, data_dir, xlsx_dir), Books(spark, data_dir), folder)
 
 
 def workbook_analysis_job(
@@ -51,14 +47,14 @@ def workbook_analysis_job(
     """Impute and measure every accepted upload on its own, and return each one's profit overview."""
     salaries = read_table(spark, data_dir, "salaries")
     with run_folder(spark, output_dir) as folder:
-        return workbook_jobs.analyze(_uploads(spark, data_dir, xlsx_dir), salaries, folder)
+        return workbook_jobs.analyze(open_uploads(spark, data_dir, xlsx_dir), salaries, folder)
 
 
 def portfolio_job(
     spark: SparkSession, data_dir: str, xlsx_dir: str | None = None, output_dir: str | None = None
 ) -> DataFrame:
     """Run the main job straight from workbooks, taking each file's newest upload into one portfolio."""
-    books = Books(spark, data_dir, **_uploads(spark, data_dir, xlsx_dir).newest_tables())
+    books = Books(spark, data_dir, **open_uploads(spark, data_dir, xlsx_dir).newest_tables())
     return run_portfolio_job(books, output_dir or scratch_path(spark, "output")).financials
 
 

@@ -2,7 +2,9 @@
 
 from collections.abc import Callable
 from functools import cached_property
+from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -10,7 +12,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from marginbook.sources import files, xlsx
 from marginbook.sources.schemas import REGISTER_CELLS, TIMESHEET_CELLS
 from marginbook.sources.scratch import materialize
-from marginbook.sources.tables import conform
+from marginbook.sources.tables import conform, read_table
 
 ACCEPTED = "accepted"
 # For each sheet, the input table that it feeds and the cells that are kept of it.
@@ -30,16 +32,16 @@ def read_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The xlsx files in and below a folder as uploads, named by their path within it.
 
     An upload's id is a hash of its name and modification time, so it is the same in every run.
-    Spark does not list files of zero bytes.
     """
-    found = spark.read.format("binaryFile").options(pathGlobFilter="*.xlsx", recursiveFileLookup="true").load(folder)
-    name = F.substr("path", F.lit(len(files.qualified(spark, folder).rstrip("/")) + 2))
-    return found.select(
-        F.xxhash64(name, "modificationTime").alias("upload_id"),
-        name.alias("source_file"),
-        F.col("modificationTime").alias("received_at"),
-        "content",
-    )
+    read = spark.read.format("binaryFile").options(pathGlobFilter="*.xlsx", recursiveFileLookup="true").load(folder)
+    # Spark lists a file of zero bytes but gives no row for it, and a failed upload must not go unnoticed.
+    listed = spark.createDataFrame(pa.table({"path": pa.array(map(unquote, read.inputFiles()), pa.string())}))
+    root = files.qualified(spark, folder).rstrip("/")
+    name = F.substr(F.regexp_replace("path", r"^(\w+):///", "$1:/"), F.lit(len(root) + 2)).alias("source_file")
+    filled = read.select(name, F.col("modificationTime").alias("received_at"), "content")
+    blank = listed.select(name, F.lit(b"").alias("content")).join(filled, "source_file", "left_anti")
+    uploads = filled.unionByName(blank, allowMissingColumns=True)
+    return uploads.select(F.xxhash64("source_file", "received_at").alias("upload_id"), "*")
 
 
 def sheet_cell(sheet: str, name: str) -> Column:
@@ -123,3 +125,8 @@ class Uploads:
 
     def _rejections(self) -> DataFrame:
         return self.verdicts.where(F.col("verdict") != ACCEPTED).select("upload_id", "verdict")
+
+
+def open_uploads(spark: SparkSession, data_dir: str, xlsx_dir: str | None = None) -> Uploads:
+    """The xlsx files in ``xlsx_dir`` if that is given, else the data folder's ``workbooks`` table."""
+    return Uploads(read_workbook_folder(spark, xlsx_dir) if xlsx_dir else read_table(spark, data_dir, "workbooks"))
