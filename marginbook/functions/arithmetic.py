@@ -50,10 +50,9 @@ def fixed_point(column: str, decimal_type: str) -> Column:
 
     Rounding to six places first lets a half that doubles cannot represent count as a half.
     """
-    value = F.col(column)
-    stored = value.try_cast(f"decimal(38,{COMPARISON_PLACES})").try_cast(decimal_type)
-    complaint = F.concat(F.lit(f"{column} does not fit {decimal_type}: "), value.cast("string"))
-    return F.when(value.isNotNull(), F.coalesce(stored, F.raise_error(complaint)))
+    stored = f"try_cast(try_cast(`{column}` AS decimal(38,{COMPARISON_PLACES})) AS {decimal_type})"
+    refusal = f"raise_error('{column} does not fit {decimal_type}: ' || `{column}`)"
+    return F.expr(f"if(`{column}` IS NULL, NULL, coalesce({stored}, {refusal}))")
 
 
 def total(value: Column | str) -> Column:

@@ -1,6 +1,5 @@
 """Reading codes, weeks and numbers out of hand-typed cells."""
 
-import math
 import re
 from collections.abc import Sequence
 
@@ -32,8 +31,8 @@ def week_label(text: Column | str) -> Column:
 
 def parse_number(cell: str) -> Column:
     """The finite number in a text column, or null if the cell holds anything else."""
-    number = F.when(F.col(cell).rlike(PLAIN_NUMBER), F.col(cell)).cast("double")
-    return F.nullif(F.nullif(number, F.lit(math.inf)), F.lit(-math.inf))
+    number = f"double(if(`{cell}` RLIKE r'{PLAIN_NUMBER}', `{cell}`, NULL))"
+    return F.expr(f"nullif(nullif({number}, double('inf')), double('-inf'))")
 
 
 def coerce_number(cell: str) -> Column:

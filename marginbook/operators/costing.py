@@ -41,7 +41,7 @@ def with_pay(rows: DataFrame, salaries: DataFrame) -> DataFrame:
     An unlisted or null department is paid the mean of all listed salaries, and is marked by
     ``rate_is_fallback``. Spark broadcasts the salaries if their stored size allows it.
     """
-    mean_salary = salaries.agg(F.avg("annual_salary")).scalar()
+    mean_salary = salaries.coalesce(1).agg(F.avg("annual_salary")).scalar()
     paid = rows.join(salaries, "department", "left").withColumns(
         {
             "rate_is_fallback": F.col("annual_salary").isNull(),

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from marginbook.operators.percentiles import exact_percentiles
@@ -57,7 +57,7 @@ def robust_efficiency_trend(financials: DataFrame) -> DataFrame:
     if ordinary is None or ordinary.slope is None:
         return constant_table(spark, [], ROBUST_LINE)
     points = _points(financials)
-    (threshold,) = exact_percentiles(points, F.abs(_residual(ordinary.intercept, ordinary.slope)), [0.5])
+    (threshold,) = exact_percentiles(points, F.abs(points.y - ordinary.intercept - ordinary.slope * points.x), [0.5])
     if threshold == 0:
         return constant_table(spark, [(ordinary.points, 0.0, ordinary.slope, ordinary.intercept, 0.0)], ROBUST_LINE)
 
@@ -70,17 +70,17 @@ def robust_efficiency_trend(financials: DataFrame) -> DataFrame:
     raise RuntimeError(f"the robust trend did not settle in {MAX_STEPS} steps")
 
 
-def _residual(intercept: Column | float, slope: Column | float) -> Column:
-    return F.col("y") - intercept - F.col("x") * slope
-
-
 def _best_line(points: DataFrame, threshold: float, lines: Sequence[tuple[float, float]]) -> Row:
-    """Of several lines, the one with the least loss, with its gradient and curvature. One scan."""
-    candidates = F.array(*(F.struct(F.lit(a).alias("intercept"), F.lit(b).alias("slope")) for a, b in lines))
-    residual = _residual(F.col("intercept"), F.col("slope"))
-    pull = F.greatest(F.lit(-threshold), F.least(F.lit(threshold), residual))
-    residuals = points.select("x", "y", F.inline(candidates)).withColumns({"r": residual, "pull": pull})
-    weighted = residuals.selectExpr("*", "if(pull = r, 1D, 0D) AS inside", "if(pull = r, 0D, pull / r) AS outside")
+    """Of several lines, the one with the least loss, with its gradient and curvature. One scan.
+
+    A point's ``pull`` is its residual limited to the threshold, which is the slope of its loss.
+    """
+    candidates = ", ".join(f"struct({a!r}D AS intercept, {b!r}D AS slope, {threshold!r}D AS t)" for a, b in lines)
+    weighted = (
+        points.selectExpr("x", "y", f"inline(array({candidates}))")
+        .selectExpr("*", "y - intercept - slope * x AS r", "greatest(-t, least(t, r)) AS pull")
+        .selectExpr("*", "if(pull = r, 1D, 0D) AS inside", "if(pull = r, 0D, pull / r) AS outside")
+    )
     fits = weighted.groupBy("intercept", "slope").agg(
         F.expr("avg(pull * (r - pull / 2)) AS loss"),
         F.expr("array(avg(pull), avg(pull * x)) AS descent"),

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from marginbook.functions.arithmetic import net_hours
 from marginbook.functions.dates import Period, utc_day
-from marginbook.operators.costing import PROJECT_LABELS, labor_total, measure_projects, with_pay, with_workload
-from marginbook.operators.registers import AMOUNTS
+from marginbook.operators.costing import labor_total, measure_projects, with_pay, with_workload
+from marginbook.operators.ranking import with_serial
 from marginbook.operators.timesheet import parsed_once
 from marginbook.plans.books import Books
-from marginbook.sources.history import DatedTable
+from marginbook.settings import REGISTER_ORDER
+from marginbook.sources.history import Batch, DatedTable
 from marginbook.sources.scratch import materialize
 
 
@@ -34,15 +35,17 @@ def backfill_snapshots(books: Books, snapshots: DatedTable, report_dates: Iterab
 
     entries = parsed_once(books.entries.withColumn("day", utc_day("received_at")), "project_code", "hours", "day")
     totals = []
-    for day in pending:
+    for number, day in enumerate(pending):
         known_hours = F.when(F.col("day") <= day, F.col("hours"))
-        totals += [net_hours(known_hours).alias(f"hours_{day:%Y%m%d}"), labor_total(known_hours).alias(f"cost_{day:%Y%m%d}")]
+        totals += [net_hours(known_hours).alias(f"hours_{number}"), labor_total(known_hours).alias(f"cost_{number}")]
     workload = with_pay(entries, books.salaries).groupBy("project_code").agg(*totals)
-    projects = materialize(with_workload(books.projects(), workload))
+    projects = materialize(with_serial(with_workload(books.projects(), workload), REGISTER_ORDER))
 
-    for day in pending:
-        as_of = (f"hours_{day:%Y%m%d} AS total_hours", f"cost_{day:%Y%m%d} AS labor_cost")
-        snapshots.append(measure_projects(projects.selectExpr(*PROJECT_LABELS, *AMOUNTS, *as_of)), day, _batch_name(day))
+    def as_of(number: int, day: date) -> Batch:
+        known = projects.withColumnsRenamed({f"hours_{number}": "total_hours", f"cost_{number}": "labor_cost"})
+        return Batch(_batch_name(day), day, measure_projects(known))
+
+    snapshots.append_all([as_of(number, day) for number, day in enumerate(pending)])
 
 
 def _batch_name(day: date) -> str:

@@ -58,12 +58,11 @@ class WorkloadStore:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._totals = KeyedTable(spark, f"{folder}/workload", TOTALS, KEY)
+        self._totals = KeyedTable(spark, f"{folder}/workload", TOTALS, KEY, _merged())
 
     def merge(self, totals: DataFrame, batch: str) -> None:
         """Add a batch's totals to the stored ones, writing only the codes it touches, and only once."""
-        touched = self._totals.read().join(totals, "project_code", "left_semi")
-        self._totals.upsert(touched.unionByName(totals).groupBy(*KEY).agg(*_merged()), batch)
+        self._totals.upsert(totals, batch)
 
     def read(self) -> DataFrame:
         """The current totals, one row per code."""

@@ -4,14 +4,14 @@ from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder is there."""
-    file_system, location = _locate(spark, path)
-    return file_system.exists(location)
+def change_stamps(spark: SparkSession, pattern: str) -> tuple[str, ...]:
+    """For each match of a path or glob, a text that changes with its size or modification time."""
+    file_system, location = _locate(spark, pattern)
+    return tuple(status.toString() for status in file_system.globStatus(location) or [])
 
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:

@@ -7,12 +7,16 @@ A caller that may be retried names its batch, which is then stored at most once.
 import uuid
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marginbook.functions.arithmetic import fixed_point
 from marginbook.functions.dates import Period, month_start
+from marginbook.operators.ranking import with_serial
+from marginbook.session import run_concurrently
 from marginbook.settings import REGISTER_ORDER
 from marginbook.sources import files
 from marginbook.sources.schemas import TABLES
@@ -22,10 +26,18 @@ IMPORT_BATCH = "import"
 REPLACEMENT = "replace_"
 
 
+class Batch(NamedTuple):
+    """Rows to store under one date. Their ``serial`` column is unique and says in which order."""
+
+    name: str
+    report_date: date
+    rows: DataFrame
+
+
 class DatedTable:
     """One history table, partitioned by month of ``report_date``.
 
-    Its first column is an id that rises from batch to batch, and in ``order`` within a batch.
+    Its first column is an id that rises from append to append, and in ``order`` within one.
     """
 
     def __init__(self, spark: SparkSession, folder: str, name: str, order: Sequence[str]):
@@ -74,17 +86,25 @@ class DatedTable:
         Measures are rounded to the stored two places; one too large for its column fails the batch.
         """
         batch = batch or uuid.uuid4().hex
-        last_id = self._stored.read().agg(F.coalesce(F.max(self.id_column), F.lit(0))).scalar()
-        measures = {name: fixed_point(name, kind) for name, kind in self.schema.items() if kind.startswith("decimal")}
-        stamps = {
-            self.id_column: last_id + 1 + F.monotonically_increasing_id(),
-            "report_date": F.lit(report_date),
-            "report_month": F.lit(report_date.replace(day=1)),
-            "created_at": F.current_timestamp(),
-        }
-        self._stored.append(rows.orderBy(*self.order).withColumns(measures | stamps), batch)
+        self.append_all([Batch(batch, report_date, with_serial(rows, self.order))])
         return batch
 
+    def append_all(self, batches: Sequence[Batch]) -> None:
+        """Store several batches side by side. Each counts as soon as it is whole."""
+        (last_id,) = self._stored.read().selectExpr(f"coalesce(max({self.id_column}), 0)").first()
+        measures = {name: fixed_point(name, kind) for name, kind in self.schema.items() if kind.startswith("decimal")}
+
+        def store(first_id: int, batch: Batch) -> None:
+            stamps = {
+                self.id_column: F.col("serial") * len(batches) + first_id,
+                "report_date": F.lit(batch.report_date),
+                "report_month": F.lit(batch.report_date.replace(day=1)),
+                "created_at": F.current_timestamp(),
+            }
+            self._stored.append(batch.rows.withColumns(measures | stamps), batch.name)
+
+        run_concurrently(self.spark, [partial(store, *numbered) for numbered in enumerate(batches, last_id + 1)])
+
     def replace(self, rows: DataFrame, report_date: date) -> str:
         """Like ``append``, but the date's earlier rows stop counting at the moment the new ones start."""
         return self.append(rows, report_date, f"{REPLACEMENT}{report_date}_{uuid.uuid4().hex}")

@@ -4,6 +4,7 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from marginbook.sources import files
 from marginbook.sources.schemas import TABLES, Schema, ddl
@@ -11,6 +12,9 @@ from marginbook.sources.schemas import TABLES, Schema, ddl
 # Cells may hold commas, doubled quotes and line breaks.
 CSV_OPTIONS = {"header": "true", "multiLine": "true", "escape": '"', "mode": "FAILFAST"}
 
+# Finding a Parquet schema takes a Spark job, so it is remembered for as long as the path is unchanged.
+_stored_schemas: dict[str, tuple[tuple[str, ...], StructType]] = {}
+
 
 class MissingColumnsError(ValueError):
     """A table lacks columns that the jobs need."""
@@ -32,20 +36,22 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     column with nulls, and every hour or price would then silently count as 0.
     """
     parquet, csv = f"{folder}/{name}.parquet", f"{folder}/{name}.csv"
-    if not files.exists(spark, parquet) and files.exists(spark, csv):
+    stamps = files.change_stamps(spark, parquet)
+    if not stamps and files.change_stamps(spark, csv):
         return conform(spark.read.options(**CSV_OPTIONS).csv(csv), name)
-    return conform(spark.read.parquet(parquet), name)
+    seen_with, schema = _stored_schemas.get(parquet, (None, None))
+    table = spark.read.load(parquet, "parquet", schema if seen_with == stamps else None)
+    _stored_schemas[parquet] = (stamps, table.schema)
+    return conform(table, name)
+
 
+def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int = 10_000) -> DataFrame:
+    """The Parquet files at ``<name>.parquet`` as a stream, including those that arrive later.
 
-def stream_table(
-    spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """The Parquet files at ``<name>.parquet`` as a stream, including those that arrive later."""
-    reader = spark.readStream.schema(ddl(TABLES[name]))
+    A backlog is worked off in several batches, so that a stop loses only a bounded amount of work.
+    """
     # By default Spark skips a file whose modification time is a week behind the newest one's.
-    reader = reader.option("maxFileAge", "36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(ddl(TABLES[name])).options(maxFileAge="36500d", maxFilesPerTrigger=files_per_batch)
     # A plain path would have to be a folder; a glob may also match a single file.
     return reader.parquet(f"{folder}/{{{name}.parquet}}")
 

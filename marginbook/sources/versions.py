@@ -12,7 +12,7 @@ from contextlib import contextmanager
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marginbook.sources import files
@@ -92,21 +92,30 @@ class BatchTable:
 class KeyedTable:
     """A table with one current row per key, which an update changes by writing only its own rows.
 
-    Readers take each key's newest row. To keep that cheap, the whole table is written afresh
-    after every ``rewrite_after`` updates, and readers start from there.
+    A new row replaces its key's old one. Given ``merge``, a list of aggregates with one for each
+    other column, the two are combined instead, as running totals are. Either happens on reading.
+    To keep that cheap, the whole table is written afresh after every ``rewrite_after`` updates,
+    and readers start from there.
     """
 
     REWRITE = "rewrite-"
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: Schema, key: Sequence[str], rewrite_after: int = 20
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: Schema,
+        key: Sequence[str],
+        merge: Sequence[Column] = (),
+        rewrite_after: int = 20,
     ):
         self.changes = BatchTable(spark, path, schema)
         self.key = key
+        self.merge = merge or [F.expr(f"max_by({name}, version) AS {name}") for name in schema if name not in key]
         self.rewrite_after = rewrite_after
 
     def upsert(self, rows: DataFrame, batch: str) -> None:
-        """Insert or replace the rows by key, unless a batch of this name was applied already."""
+        """Insert or update one row per key, unless a batch of this name was applied already."""
         self.changes.append(rows, batch)
         if len(self._live_versions()) > self.rewrite_after:
             self.changes.append(self.read(), self.REWRITE + batch)
@@ -115,11 +124,9 @@ class KeyedTable:
         """The current row of every key."""
         versions = self._live_versions()
         rows = self.changes.read(versions)
-        if len(versions) <= 1:
-            return rows.drop("version")
-        values = F.struct(*(column for column in self.changes.schema if column not in self.key))
-        newest = rows.groupBy(*self.key).agg(F.max_by(values, "version").alias("newest"))
-        return newest.select(*self.key, "newest.*").select(*self.changes.schema)
+        if len(versions) > 1:
+            rows = rows.groupBy(*self.key).agg(*self.merge)
+        return rows.select(*self.changes.schema)
 
     def _live_versions(self) -> list[Version]:
         versions = self.changes.versions()

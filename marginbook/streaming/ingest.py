@@ -37,8 +37,6 @@ class EntryIngest(Monitor):
     of receipt included, so only the keys of the months that the batch touches have to be read.
     """
 
-    output_mode = "append"
-
     def __init__(self, spark: SparkSession, folder: str, salaries: DataFrame):
         super().__init__(spark, folder)
         self.salaries = salaries
@@ -49,10 +47,13 @@ class EntryIngest(Monitor):
         return with_labor_cost(stream, self.salaries).select(*COSTED_ENTRIES, month.alias("month"))
 
     def store(self, changes: DataFrame, batch: str) -> None:
-        months = [row.month for row in changes.select("month").distinct().collect()]
-        known = self.entries.read().where(F.col("month").isin(months))
-        key = list(SHEET_POSITION)
-        self.entries.append(changes.distinct().join(known, key, "left_anti"), batch)
+        with batch_cache() as keep:
+            arrived = changes.distinct()
+            if self.entries.batches():
+                months = [row.month for row in keep(arrived).select("month").distinct().collect()]
+                known = self.entries.read().where(F.col("month").isin(months))
+                arrived = arrived.join(known, list(SHEET_POSITION), "left_anti")
+            self.entries.append(arrived, batch)
 
     def read(self) -> DataFrame:
         return self.entries.read().select(*COSTED_ENTRIES)
@@ -65,26 +66,19 @@ class WorkbookIngest(Monitor):
     is updated last, so a new version takes the place of the old one all at once.
     """
 
-    output_mode = "append"
-
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.quarantine = BatchTable(spark, f"{folder}/quarantine", {**TABLES["workbooks"], "verdict": "string"})
         self.raw_rows = BatchTable(spark, f"{folder}/raw_rows", RAW_ROWS, "sheet")
-        self.files = KeyedTable(spark, f"{folder}/files", FILES, ["source_file"])
-
-    def changes(self, stream: DataFrame) -> DataFrame:
-        return stream
+        merge = [F.sum("uploads").alias("uploads"), F.sum("rejected").alias("rejected"), F.max("newest").alias("newest")]
+        self.files = KeyedTable(spark, f"{folder}/files", FILES, ["source_file"], merge)
 
     def store(self, changes: DataFrame, batch: str) -> None:
         with batch_cache() as keep:
-            uploads = Uploads(changes, keep)
+            uploads = Uploads(keep(changes), keep)
             self.quarantine.append(uploads.rejected(), batch)
             self.raw_rows.append(uploads.raw_rows(), batch)
-            arrived = self._as_files(uploads)
-            known = self.files.read().join(uploads.verdicts, "source_file", "left_semi")
-            merged = (F.sum("uploads").alias("uploads"), F.sum("rejected").alias("rejected"), F.max("newest").alias("newest"))
-            self.files.upsert(known.unionByName(arrived).groupBy("source_file").agg(*merged), batch)
+            self.files.upsert(self._files(uploads), batch)
 
     def read(self) -> DataFrame:
         return self.files.read().selectExpr(
@@ -103,8 +97,8 @@ class WorkbookIngest(Monitor):
         return self.raw_rows.read().join(current, "upload_id", "left_semi").select(*RAW_ROWS)
 
     @staticmethod
-    def _as_files(uploads: Uploads) -> DataFrame:
-        """Each upload as the row its file would have if it were the only one."""
+    def _files(uploads: Uploads) -> DataFrame:
+        """The table of files as it would be if these were the only uploads."""
         on_timesheet = F.col("sheet") == "timesheet"
         cells = uploads.raw_rows().withColumn("hours", F.when(on_timesheet, sheet_cell("timesheet", "hours")))
         contents = cells.groupBy("upload_id").agg(
@@ -114,9 +108,8 @@ class WorkbookIngest(Monitor):
         )
         is_accepted = F.col("verdict") == ACCEPTED
         measured = uploads.verdicts.join(contents, "upload_id", "left").fillna(0)
-        return measured.select(
-            "source_file",
-            F.lit(1).alias("uploads"),
-            (~is_accepted).cast("int").alias("rejected"),
-            F.when(is_accepted, arrival_order("entries", "total_hours", "projects")).alias("newest"),
+        return measured.groupBy("source_file").agg(
+            F.count("*").alias("uploads"),
+            F.count_if(~is_accepted).alias("rejected"),
+            F.max(F.when(is_accepted, arrival_order("entries", "total_hours", "projects"))).alias("newest"),
         )

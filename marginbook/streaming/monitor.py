@@ -32,15 +32,13 @@ class Monitor(ABC):
     name only once.
     """
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
 
-    @abstractmethod
     def changes(self, stream: DataFrame) -> DataFrame:
-        """The streaming transformation, whose output for each batch goes to ``store``."""
+        """The streaming transformation, whose new and updated rows go to ``store`` after each batch."""
+        return stream
 
     @abstractmethod
     def store(self, changes: DataFrame, batch: str) -> None:
@@ -52,7 +50,7 @@ class Monitor(ABC):
 
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Start or resume the job, with a trigger such as ``processingTime="1 minute"``."""
-        writer = self.changes(stream).writeStream.outputMode(self.output_mode).foreachBatch(self._on_batch)
+        writer = self.changes(stream).writeStream.outputMode("update").foreachBatch(self._on_batch)
         if trigger:
             writer = writer.trigger(**trigger)
         return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
@@ -63,6 +61,13 @@ class Monitor(ABC):
         return self.read()
 
     def _on_batch(self, changes: DataFrame, batch_id: int) -> None:
-        # A replayed batch is computed even if its rows are stored, since that is what saves Spark's state.
+        self.store(changes, f"batch-{batch_id}")
+
+
+class TotalsMonitor(Monitor):
+    """A streaming job whose ``changes`` are running totals that Spark keeps in its state store."""
+
+    def _on_batch(self, changes: DataFrame, batch_id: int) -> None:
+        # Computing a batch is what saves its state, so that must happen once, even on a replay.
         with batch_cache() as keep:
-            self.store(keep(changes), f"batch-{batch_id}")
+            super()._on_batch(keep(changes), batch_id)

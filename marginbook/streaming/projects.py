@@ -13,7 +13,7 @@ from marginbook.settings import REGISTER_ORDER
 from marginbook.sources.schemas import SHEET_POSITION
 from marginbook.sources.scratch import materialize
 from marginbook.sources.versions import KeyedTable
-from marginbook.streaming.monitor import Monitor
+from marginbook.streaming.monitor import TotalsMonitor
 
 PROJECT_COSTS = {
     "project_type": "string",
@@ -32,7 +32,7 @@ OVERRUNS = {
 }
 
 
-class CostMonitor(Monitor):
+class CostMonitor(TotalsMonitor):
     """Keeps every project's hours, cost, profit and margin current, from a stream of entries.
 
     Spark's state is one row per code. Each batch rewrites only the projects whose code it touched.
@@ -69,7 +69,7 @@ class CostMonitor(Monitor):
         return self.costs.read()
 
 
-class BudgetMonitor(Monitor):
+class BudgetMonitor(TotalsMonitor):
     """Alerts on the first day on which a code's labor cost exceeded its budget.
 
     An entry that arrives out of order can move or withdraw an alert, so cost is kept per code and

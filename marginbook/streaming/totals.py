@@ -8,7 +8,7 @@ from marginbook.operators.costing import with_labor_cost
 from marginbook.operators.periods import alerts
 from marginbook.operators.weeks import weekly_totals
 from marginbook.sources.versions import KeyedTable
-from marginbook.streaming.monitor import Monitor
+from marginbook.streaming.monitor import TotalsMonitor
 
 WEEK_CODES = {"week": "string", "project_code": "string", "entries": "bigint", "hours": "double"}
 WEEKS = {"week": "string", "entries": "bigint", "total_hours": "double", "active_projects": "bigint"}
@@ -29,7 +29,7 @@ ALERTS = {
 }
 
 
-class WeeklyActivity(Monitor):
+class WeeklyActivity(TotalsMonitor):
     """Keeps each week's hours and exact number of active projects current, from a stream of entries.
 
     The state is a row per week and code, not a set of codes per week, so a busy week is spread
@@ -53,7 +53,7 @@ class WeeklyActivity(Monitor):
         return self.weeks.read()
 
 
-class DepartmentSpend(Monitor):
+class DepartmentSpend(TotalsMonitor):
     """Keeps each department's hours and cost over every seven UTC days current, from a stream of entries."""
 
     def __init__(self, spark: SparkSession, folder: str, salaries: DataFrame):
@@ -77,7 +77,7 @@ class DepartmentSpend(Monitor):
         return self.windows.read()
 
 
-class HistoryAlerts(Monitor):
+class HistoryAlerts(TotalsMonitor):
     """Keeps each report month's alerts current, from a stream of project snapshots."""
 
     def __init__(self, spark: SparkSession, folder: str):
