@@ -4,10 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marginbook.functions.arithmetic import comparable
+from marginbook.functions.formatting import text
 from marginbook.operators.costing import with_labor_cost
 from marginbook.operators.ranking import with_position
 from marginbook.operators.registers import first_per_code
+from marginbook.sources.tables import constant_table
 
+COLUMN_PREFIX = "department_"
 UNASSIGNED = "Unassigned"
 # Two sums per department of a block stay within the width that Spark compiles into one loop.
 DEPARTMENTS_PER_BLOCK = 32
@@ -24,7 +27,7 @@ def hours_matrix(bookings: DataFrame) -> DataFrame:
     names = sorted(row.department for row in cells.select("department").distinct().collect())
     if not names:
         return cells.select("project_code")
-    columns = [f"department_{number}" for number in range(1, len(names) + 1)]
+    columns = [f"{COLUMN_PREFIX}{number}" for number in range(1, len(names) + 1)]
     wide = cells.groupBy("project_code").pivot("department", names).sum("hours").toDF("project_code", *columns)
     filled = (
         F.coalesce(column, F.lit(0.0)).alias(column, metadata={"department": name})
@@ -33,19 +36,20 @@ def hours_matrix(bookings: DataFrame) -> DataFrame:
     return wide.select("project_code", *filled)
 
 
-def matrix_departments(matrix: DataFrame) -> dict[str, str]:
-    """The department behind each hours column of a matrix."""
-    return {field.name: field.metadata["department"] for field in matrix.schema if "department" in field.metadata}
+def matrix_legend(matrix: DataFrame) -> DataFrame:
+    """The ``department`` behind each hours ``column`` of a matrix."""
+    fields = [field for field in matrix.schema if "department" in field.metadata]
+    names = [(field.name, field.metadata["department"]) for field in fields]
+    return constant_table(matrix.sparkSession, names, {"column": "string", "department": "string"})
 
 
 def matrix_cells(matrix: DataFrame) -> DataFrame:
     """The cells of a matrix that are not 0, as rows of code, department and hours."""
-    departments = matrix_departments(matrix)
-    names = F.lit(list(departments.values())).cast("array<string>")
-    hours = F.array(*departments).cast("array<double>")
-    cells = matrix.select("project_code", F.posexplode(hours).alias("column_no", "hours"))
+    hours = ", ".join(column for column in matrix.columns if column != "project_code")
+    cells = matrix.selectExpr("project_code", f"posexplode(CAST(array({hours}) AS array<double>)) AS (place, hours)")
     booked = cells.where((F.col("hours") != 0) & (comparable("hours") != 0))
-    return booked.select("project_code", names[F.col("column_no")].alias("department"), "hours")
+    named = booked.withColumn("column", text(COLUMN_PREFIX, F.col("place") + 1)).join(matrix_legend(matrix), "column")
+    return named.select("project_code", "department", "hours")
 
 
 def collaboration(bookings: DataFrame) -> DataFrame:

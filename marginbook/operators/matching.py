@@ -29,18 +29,23 @@ def repair_codes(entries: DataFrame, projects: DataFrame) -> DataFrame:
     strays = booked.join(registered, "project_code", "left_anti")
     strays = materialize(strays.selectExpr("project_code", "entries", "hours AS total_hours"))
 
-    # The lowest and highest code under a key are enough to tell one candidate from several.
+    # The lowest and highest omitted character are enough to tell one candidate from several. A key
+    # has at most one row per character on either side, so neither is worth combining before the shuffle.
+    key = ["gap", "remainder"]
     index = (
         _registered_keys(registered, _longest_code(strays))
-        .groupBy("gap", "remainder")
-        .agg(F.min("project_code").alias("lowest"), F.max("project_code").alias("highest"))
+        .repartition(*key)
+        .groupBy(*key)
+        .agg(_restored(F.min("omitted")).alias("lowest"), _restored(F.max("omitted")).alias("highest"))
     )
     is_prefix = F.col("is_prefix")
+    # Spark's size estimates ignore that each code became many keys, and would have it broadcast them.
     found = (
-        lookup(_stray_keys(strays, _longest_code(projects)), index, ["gap", "remainder"], "inner")
+        _stray_keys(strays, _longest_code(projects))
+        .join(index.hint("merge"), key)
         .groupBy("project_code")
         .agg(
-            F.max(F.when(is_prefix, F.col("highest"))).alias("longest_prefix"),
+            F.max(F.when(is_prefix, F.col("remainder"))).alias("longest_prefix"),
             F.min(F.when(~is_prefix, F.col("lowest"))).alias("lowest"),
             F.max(F.when(~is_prefix, F.col("highest"))).alias("highest"),
         )
@@ -62,6 +67,10 @@ def _without(position: Column) -> Column:
     return F.overlay("project_code", F.lit(""), position, 1)
 
 
+def _restored(omitted: Column) -> Column:
+    return F.when(F.col("gap") == WHOLE, F.col("remainder")).otherwise(F.overlay("remainder", omitted, "gap", 0))
+
+
 def _key(gap: Column | int, remainder: Column, is_prefix: bool = False) -> Column:
     return F.struct(F.lit(gap).alias("gap"), remainder.alias("remainder"), F.lit(is_prefix).alias("is_prefix"))
 
@@ -71,7 +80,8 @@ def _registered_keys(registered: DataFrame, longest_stray: Column) -> DataFrame:
     code, gap = F.col("project_code"), F.col("gap")
     within_reach = registered.where(F.length(code) <= longest_stray + 1)
     gaps = within_reach.withColumn("gap", F.explode(F.sequence(F.lit(WHOLE), F.length(code))))
-    return gaps.withColumn("remainder", F.when(gap == WHOLE, code).otherwise(_without(gap)))
+    remainder = F.when(gap == WHOLE, code).otherwise(_without(gap))
+    return gaps.select(gap, remainder.alias("remainder"), F.substring(code, gap, 1).alias("omitted"))
 
 
 def _stray_keys(strays: DataFrame, longest_registered: Column) -> DataFrame:

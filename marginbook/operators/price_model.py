@@ -19,7 +19,10 @@ from marginbook.sources.tables import constant_table
 
 FEATURES = ("total_hours", "num_departments", "num_tasks", "is_gs")
 MIN_TRAINING_ROWS = 11
+# Prices are learned to about 1/256 of a typical one.
 PRICE_BITS = 8
+BOOTSTRAP_BLOCKS = 4
+EXAMPLES_PER_TASK = 500
 
 FOLD_ERRORS = {
     "fold": "int",
@@ -34,27 +37,21 @@ FOLD_ERRORS = {
 def fit_price_model(training: DataFrame, forest: ForestSettings = ForestSettings()) -> PipelineModel | None:
     """Train a model that adds ``predicted_price``; None if there are too few rows to learn from.
 
-    Predictions stay within the range of the training prices. A seed alone does not make Spark's
-    forest repeatable, so two more things are pinned. The bootstrap depends on where a row lies:
-    rows are therefore partitioned and sorted by rules that look only at the data. And equally good
-    splits are told apart by rounding errors that depend on the order in which tasks finish: prices
-    are therefore rounded to a power of two near 1/256 of a typical one, which keeps sums exact.
+    Predictions stay within the range of the training prices, and the same rows always give the
+    same model. The rows are read twice.
     """
-    price = F.col("contract_price")
-    rows, lowest, highest, magnitude = training.agg(
-        F.count("*"), F.min(price), F.max(price), F.avg(F.log2(price))
+    rows, lowest, highest, magnitude = training.selectExpr(
+        "count(*)", "min(contract_price)", "max(contract_price)", "avg(log2(contract_price))"
     ).first()
     if rows < MIN_TRAINING_ROWS:
         return None
 
-    step = 2.0 ** (math.floor(magnitude) - PRICE_BITS)
-    # Each partition sends a full set of split statistics, so their number grows slower than the rows.
-    partitions = math.ceil(math.sqrt(rows / 1000))
-    pinned = (
-        training.select(*REGISTER_ORDER, *FEATURES, (F.rint(price / step) * step).alias("label"))
-        .repartition(partitions, *REGISTER_ORDER)
-        .sortWithinPartitions(*REGISTER_ORDER)
-    )
+    examples = materialize(_examples(training, price_step=2.0 ** (math.floor(magnitude) - PRICE_BITS)))
+    # The bootstrap depends on where an example lies, so only the data may decide that, not the
+    # cluster. Each partition sends a full set of split statistics, hence the square root.
+    partitions = math.ceil(math.sqrt(examples.count() / EXAMPLES_PER_TASK))
+    pinned = examples.repartition(partitions, *FEATURES, "block").sortWithinPartitions(*FEATURES, "block")
+
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
     regressor = RandomForestRegressor(
         numTrees=forest.trees,
@@ -62,6 +59,7 @@ def fit_price_model(training: DataFrame, forest: ForestSettings = ForestSettings
         maxDepth=forest.depth,
         maxBins=forest.bins,
         featureSubsetStrategy="all",
+        weightCol="weight",
     )
     bounded = SQLTransformer(
         statement="SELECT * EXCEPT (features, prediction), "
@@ -70,6 +68,23 @@ def fit_price_model(training: DataFrame, forest: ForestSettings = ForestSettings
     return PipelineModel([assembler, regressor.fit(assembler.transform(pinned)), bounded])
 
 
+def _examples(training: DataFrame, price_step: float) -> DataFrame:
+    """All training rows, pooled into weighted examples with their mean price as ``label``.
+
+    No split can part rows with equal features, and a tree needs only their number and mean price.
+    Pooling them makes the passes of a hundred trees cost what the distinct workloads cost, not
+    what the projects do. Each pool is dealt into a few blocks, which the bootstrap draws from.
+
+    Prices are rounded to ``price_step``, a power of two, so that all sums are exact. Otherwise the
+    order in which tasks finish would decide between equally good splits.
+    """
+    block = F.pmod(F.xxhash64(*REGISTER_ORDER), F.lit(BOOTSTRAP_BLOCKS))
+    mean_steps = F.rint(F.avg(F.rint(F.col("contract_price") / price_step)))
+    return training.groupBy(*FEATURES, block.alias("block")).agg(
+        F.count("*").alias("weight"), (mean_steps * price_step).alias("label")
+    )
+
+
 def predict_prices(model: PipelineModel | None, features: DataFrame) -> DataFrame:
     """The rows that lack a price, with their ``predicted_price``; no rows without a model."""
     unpriced = features.where(F.col("contract_price") <= 0)

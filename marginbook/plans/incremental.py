@@ -9,8 +9,7 @@ from marginbook.functions.arithmetic import net_hours
 from marginbook.functions.dates import month_start, utc_day
 from marginbook.operators.costing import with_labor_cost
 from marginbook.operators.timesheet import parsed_once
-from marginbook.sources.scratch import scratch_path
-from marginbook.sources.sinks import write_table
+from marginbook.sources.scratch import materialize
 from marginbook.sources.versions import KeyedTable
 
 KEY = ("project_code", "department")
@@ -77,8 +76,7 @@ def merge_by_month(entries: DataFrame, salaries: DataFrame, store: WorkloadStore
     """
     day = utc_day("received_at")
     batch = F.when(day < cutoff, OPENING_BATCH).otherwise(month_start(day).cast("string"))
-    totals = batch_totals(entries.withColumn("batch", batch), salaries, "batch")
-    totals = write_table(totals, scratch_path(entries.sparkSession, "batches"), partition_by="batch")
+    totals = materialize(batch_totals(entries.withColumn("batch", batch), salaries, "batch"), partition_by="batch")
 
     months = sorted({row.batch for row in totals.select("batch").distinct().collect()} - {OPENING_BATCH})
     for name in (OPENING_BATCH, *months):

@@ -101,7 +101,9 @@ def department_week_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hours_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the matrix of hours by project and department, and return its cells that are not 0."""
+    """Store the matrix of hours by project and department with its legend, and return its cells that are not 0."""
     bookings = materialize(Books(spark, data_dir).bookings.drop("entries", "tasks"))
     with run_folder(spark, output_dir) as folder:
-        return crosstabs.matrix_cells(write_table(crosstabs.hours_matrix(bookings), f"{folder}/hours_matrix"))
+        matrix = write_table(crosstabs.hours_matrix(bookings), f"{folder}/hours_matrix")
+        write_table(crosstabs.matrix_legend(matrix), f"{folder}/hours_matrix_legend")
+    return crosstabs.matrix_cells(matrix)

@@ -48,6 +48,11 @@ def project_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.select(*PROJECT_ID, *AMOUNTS, *price_model.FEATURES, "is_complete")
 
 
+def _team_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored features without those that only the forest needs, which spares reading the tasks."""
+    return materialize(project_features(spark, data_dir).drop("total_hours", "num_tasks"))
+
+
 def impute_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every project's amounts, with missing ones replaced by the medians of the complete projects."""
     return imputation.impute_median(_amounts(spark, data_dir))
@@ -62,13 +67,13 @@ def impute_price_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def impute_purchase_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimated cost for every project that lacks one, with the ratios behind it."""
-    estimates = imputation.estimate_costs(project_features(spark, data_dir))
+    estimates = imputation.estimate_costs(_team_sizes(spark, data_dir))
     return estimates.select(*PROJECT_ID, "num_departments", "type_ratio", "adjusted_ratio", "estimated_cost")
 
 
 def imputed_writeback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Imputation with the median as price model, showing each row's donor and what it overwrites."""
-    features = materialize(project_features(spark, data_dir).drop("total_hours", "num_tasks"))
+    features = _team_sizes(spark, data_dir)
     filled = imputation.impute_from_prices(features, imputation.median_prices(features))
     return imputation.write_back(filled).selectExpr(
         *PROJECT_ID,

@@ -36,3 +36,9 @@ def make_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file; an error if it exists."""
     file_system, location = _locate(spark, path)
     file_system.create(location, False).close()
+
+
+def remove_at_exit(spark: SparkSession, path: str) -> None:
+    """Have a folder removed when the application ends. Only for folders that this run made for itself."""
+    file_system, location = _locate(spark, path)
+    file_system.deleteOnExit(location)

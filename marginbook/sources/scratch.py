@@ -6,6 +6,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from marginbook.session import runs_in_one_process
+from marginbook.sources import files
 from marginbook.sources.sinks import write_table
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -30,10 +31,14 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/marginbook/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute the rows now and continue from a written copy.
 
     For results that are read several times. Unlike a cache, the copy outlives lost executors,
-    lets each reader prune columns, and tells the optimizer its true size.
+    lets each reader prune columns, and tells the optimizer its true size. It is removed when the
+    application ends.
     """
-    return write_table(rows, scratch_path(rows.sparkSession, "table"))
+    path = scratch_path(rows.sparkSession, "table")
+    stored = write_table(rows, path, partition_by)
+    files.remove_at_exit(rows.sparkSession, path)
+    return stored

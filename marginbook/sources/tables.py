@@ -2,8 +2,9 @@
 
 from collections.abc import Iterable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from marginbook.sources import files
@@ -57,6 +58,7 @@ def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: i
 
 
 def constant_table(spark: SparkSession, rows: Iterable[Sequence], schema: Schema) -> DataFrame:
-    """A handful of Python rows as literals in the plan, which needs no Python worker to read."""
-    records = F.array(*(F.struct(*map(F.lit, row)).cast(f"struct<{ddl(schema)}>") for row in rows))
-    return spark.range(0, 1, 1, 1).select(F.inline(records.cast(f"array<struct<{ddl(schema)}>>")))
+    """A few Python rows as a table. Handed over as Arrow, they need no Python worker to be read."""
+    struct = StructType.fromDDL(ddl(schema))
+    records = [dict(zip(schema, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)

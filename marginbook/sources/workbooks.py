@@ -4,7 +4,6 @@ from collections.abc import Callable
 from functools import cached_property
 from urllib.parse import unquote
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -12,7 +11,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from marginbook.sources import files, xlsx
 from marginbook.sources.schemas import REGISTER_CELLS, TIMESHEET_CELLS
 from marginbook.sources.scratch import materialize
-from marginbook.sources.tables import conform, read_table
+from marginbook.sources.tables import conform, constant_table, read_table
 
 ACCEPTED = "accepted"
 # For each sheet, the input table that it feeds and the cells that are kept of it.
@@ -35,7 +34,7 @@ def read_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
     """
     read = spark.read.format("binaryFile").options(pathGlobFilter="*.xlsx", recursiveFileLookup="true").load(folder)
     # Spark lists a file of zero bytes but gives no row for it, and a failed upload must not go unnoticed.
-    listed = spark.createDataFrame(pa.table({"path": pa.array(map(unquote, read.inputFiles()), pa.string())}))
+    listed = constant_table(spark, [[unquote(uri)] for uri in read.inputFiles()], {"path": "string"})
     root = files.qualified(spark, folder).rstrip("/")
     name = F.substr(F.regexp_replace("path", r"^(\w+):///", "$1:/"), F.lit(len(root) + 2)).alias("source_file")
     filled = read.select(name, F.col("modificationTime").alias("received_at"), "content")

@@ -10,6 +10,7 @@ import sys
 from collections.abc import Iterator
 from itertools import islice
 from xml.etree import ElementTree
+from xml.etree.ElementTree import Element
 from zipfile import BadZipFile, ZipFile
 
 import pyarrow as pa
@@ -36,6 +37,7 @@ ROW_SCHEMA = pa.schema(
 # Stands in the sheet column of a final row, which only a file that was read to its end gets.
 END_OF_FILE = "end"
 ROWS_PER_BATCH = 10_000
+BYTES_PER_READ = 2**18
 
 
 def unpack_uploads(uploads: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -78,19 +80,19 @@ def read_workbook(content: bytes) -> Iterator[tuple[str, int, dict[int, str]]]:
             raise BadZipFile(damaged)
 
         shared = [
-            _text(item, namespace)
+            _text(item)
             for kind, path in links.values()
             if kind == "sharedStrings"
-            for item, namespace in _elements(archive, path, "si")
+            for item in _children(archive, path, "{*}sst")
         ]
         for sheet, path in parts.items():
             yield sheet, 0, {}
             number = 0
-            for row, namespace in _elements(archive, path, "row"):
+            for row in _children(archive, path, "*/{*}sheetData"):
                 number = int(row.get("r", number + 1))
                 if not 0 < number < 2**32:
                     raise ValueError(f"row number {number}")
-                yield sheet, number - 1, _cells(row, namespace, shared)
+                yield sheet, number - 1, _cells(row, shared)
 
 
 def _links(archive: ZipFile, part: str) -> dict[str, tuple[str, str]]:
@@ -106,24 +108,35 @@ def _links(archive: ZipFile, part: str) -> dict[str, tuple[str, str]]:
     }
 
 
-def _elements(archive: ZipFile, path: str, tag: str) -> Iterator[tuple[ElementTree.Element, str]]:
-    """Each element with this tag, and its namespace, without holding the whole part in memory."""
-    ending = "}" + tag
+def _children(archive: ZipFile, path: str, parent_path: str) -> Iterator[Element]:
+    """The children of one element of an XML part, each dropped from memory once it has been given."""
+    builder = ElementTree.TreeBuilder()
+    document = builder.start("document", {})
+    parser = ElementTree.XMLParser(target=builder)
     with archive.open(path) as part:
-        for _, element in ElementTree.iterparse(part):
-            if element.tag.endswith(ending):
-                yield element, element.tag.removesuffix(tag)
-                element.clear()
+        while chunk := part.read(BYTES_PER_READ):
+            parser.feed(chunk)
+            for parent in document.iterfind(parent_path):
+                # The last child may go on in the next chunk.
+                yield from parent[:-1]
+                del parent[:-1]
+    parser.close()
+    yield from document.iterfind(f"{parent_path}/*")
 
 
-def _cells(row: ElementTree.Element, namespace: str, shared: list[str]) -> dict[int, str]:
+def _namespace(element: Element) -> str:
+    return element.tag[: element.tag.find("}") + 1]
+
+
+def _cells(row: Element, shared: list[str]) -> dict[int, str]:
     """A row's values by column number. Errors and empty text are no values."""
+    namespace = _namespace(row)
     values, column = {}, 0
     for cell in row.findall(namespace + "c"):
         address, kind = cell.get("r"), cell.get("t")
         column = _column_number(address.rstrip("0123456789")) if address else column + 1
         if kind == "inlineStr":
-            value = "".join(_text(item, namespace) for item in cell.findall(namespace + "is"))
+            value = "".join(map(_text, cell.findall(namespace + "is")))
         else:
             value = cell.findtext(namespace + "v")
             if kind == "s" and value:
@@ -133,9 +146,10 @@ def _cells(row: ElementTree.Element, namespace: str, shared: list[str]) -> dict[
     return values
 
 
-def _text(item: ElementTree.Element, namespace: str) -> str:
+def _text(item: Element) -> str:
     """Plain text and formatted runs joined. Phonetic hints are not part of the text."""
-    return "".join(part.findtext(namespace + "t", "") for part in (item, *item.findall(namespace + "r")))
+    namespace = _namespace(item)
+    return "".join([part.findtext(namespace + "t", "") for part in (item, *item.findall(namespace + "r"))])
 
 
 def _column_number(letters: str) -> int:

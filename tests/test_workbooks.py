@@ -91,6 +91,12 @@ def test_rows_and_cells_without_addresses_follow_their_neighbours(spark, tables)
     assert rows_of(raw) == [(1, "iss", 1, "new.xlsx", "7", "7", "7", "7", None, None)]
 
 
+def test_a_sheet_longer_than_any_buffer_arrives_whole(spark, tables):
+    rows = [[f"GS{number}", f"名称 {number}", number, None] for number in range(1, 25_001)]
+    raw = workbooks.workbook_ingest(spark, tables(workbooks=[upload(workbook(gs=rows))]))
+    assert rows_of(raw, "row_no", "cell_1", "cell_2") == [(number, code, name) for code, name, number, _ in rows]
+
+
 def test_verdicts_and_quarantine(spark, tables, tmp_path):
     sheets = workbook_sheets([sheet_entry("GS1", 2)], [["GS1", "shop", 5, 4]] * 2)
     parts = xlsx_parts(sheets)
