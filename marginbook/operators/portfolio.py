@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from marginbook.functions.arithmetic import comparable, guarded_percent, round_half_even, share, total
 from marginbook.operators.joins import single_row
 from marginbook.operators.percentiles import exact_percentiles
-from marginbook.operators.ranking import number_rows, top_rows, with_position
+from marginbook.operators.ranking import number_rows, top_rows
 from marginbook.settings import REGISTER_ORDER, STATUSES, UNKNOWN
 
 DISTRIBUTION_PERCENTS = (25, 50, 75, 90)

@@ -28,11 +28,17 @@ def top_rows(rows: DataFrame, order: Order, count: int) -> DataFrame:
 def top_rows_per_group(rows: DataFrame, group: Sequence[str], order: Order, count: int) -> DataFrame:
     """The first ``count`` rows of each group with their ``position``.
 
-    Spark applies a limit on a row number before the shuffle as well as after it, so a large
-    group does not reach one task whole.
+    A large group does not reach one task whole, because each partition is cut to its own best
+    first. Spark does that by itself up to a configured count; beyond it, it is done here.
     """
-    position = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
-    return rows.withColumn("position", position).where(F.col("position") <= count)
+
+    def best(candidates: DataFrame, *within: str) -> DataFrame:
+        position = F.row_number().over(Window.partitionBy(*group, *within).orderBy(*order))
+        return candidates.withColumn("position", position).where(F.col("position") <= count)
+
+    if count > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        rows = best(rows.withColumn("origin", F.spark_partition_id()), "origin").drop("origin")
+    return best(rows)
 
 
 def with_serial(rows: DataFrame, order: Order) -> DataFrame:

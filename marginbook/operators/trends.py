@@ -56,16 +56,23 @@ def robust_efficiency_trend(financials: DataFrame) -> DataFrame:
     ordinary = efficiency_trend(financials).first()
     if ordinary is None or ordinary.slope is None:
         return constant_table(spark, [], ROBUST_LINE)
+    if not np.isfinite([ordinary.slope, ordinary.intercept]).all():
+        raise OverflowError("hours or scores are too large to fit a line to")
     points = _points(financials)
     (threshold,) = exact_percentiles(points, F.abs(points.y - ordinary.intercept - ordinary.slope * points.x), [0.5])
     if threshold == 0:
         return constant_table(spark, [(ordinary.points, 0.0, ordinary.slope, ordinary.intercept, 0.0)], ROBUST_LINE)
+    fit = _descend(points, threshold, start=(ordinary.intercept, ordinary.slope))
+    return constant_table(spark, [(ordinary.points, threshold, fit.slope, fit.intercept, fit.loss)], ROBUST_LINE)
 
-    fit = _best_line(points, threshold, [(ordinary.intercept, ordinary.slope)])
+
+def _descend(points: DataFrame, threshold: float, start: tuple[float, float]) -> Row:
+    """Improve a line until no step lowers its loss. The loss is convex, so that is its minimum."""
+    fit = _best_line(points, threshold, [start])
     for _ in range(MAX_STEPS):
         better = _best_line(points, threshold, [_step(fit, damping) for damping in OUTLIER_DAMPINGS])
         if not better.loss < fit.loss * (1 - RELATIVE_TOLERANCE):
-            return constant_table(spark, [(ordinary.points, threshold, fit.slope, fit.intercept, fit.loss)], ROBUST_LINE)
+            return fit
         fit = better
     raise RuntimeError(f"the robust trend did not settle in {MAX_STEPS} steps")
 

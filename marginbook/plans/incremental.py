@@ -65,7 +65,8 @@ class WorkloadStore:
 
     def read(self) -> DataFrame:
         """The current totals, one row per code."""
-        return self._totals.read().groupBy("project_code").agg(*_merged(), F.count("department").alias("num_departments"))
+        departments = F.count("department").alias("num_departments")
+        return self._totals.read().groupBy("project_code").agg(*_merged(), departments)
 
 
 def merge_by_month(entries: DataFrame, salaries: DataFrame, store: WorkloadStore, cutoff: date) -> DataFrame:

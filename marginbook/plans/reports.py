@@ -66,5 +66,7 @@ def daily_log_entry(snapshots: DataFrame, file_path: str) -> DataFrame:
     """The row by which the report log records a daily report on these snapshots."""
     summary = periods.period_summary(snapshots).withColumn("avg_profit_margin", F.col("mean_margin").cast("double"))
     return summary.drop("mean_margin").select(
-        F.lit("daily_summary").alias("report_type"), F.lit(file_path).alias("file_path"), json_object("*").alias("summary")
+        F.lit("daily_summary").alias("report_type"), F.lit(file_path).alias("file_path"), json_object("*").alias(
+            "summary"
+        )
     )

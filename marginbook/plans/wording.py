@@ -107,7 +107,8 @@ def financial_report(report: DataFrame) -> DataFrame:
     figure = _choose(style, {"money": money("value"), "percent": percent("value"), "whole": number("value")})
     section, position = _place("section", FINANCIAL_SECTIONS), F.col("position")
     items = report.where(~F.col("section").isin("overview", "efficiency")).select("section", "position", "item")
-    measures = report.select(section, position, _place("measure", FINANCIAL_MEASURES), text("    ", label, ": ", figure))
+    line = text("    ", label, ": ", figure)
+    measures = report.select(section, position, _place("measure", FINANCIAL_MEASURES), line)
     return _titled(
         "Financial report",
         _headings(report, "section", FINANCIAL_SECTIONS),

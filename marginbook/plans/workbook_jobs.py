@@ -29,12 +29,10 @@ def upload_bookings(raw_rows: DataFrame, settings: Settings = Settings()) -> Dat
 
 def upload_projects(raw_rows: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """Each upload's projects of both types."""
-    conformed = (
-        registers.conform_register(
-            sheet_table(raw_rows, project_type.lower()), project_type, settings.register_lengths.get(project_type), UPLOAD
-        )
-        for project_type in PROJECT_TYPES
-    )
+    conformed = []
+    for project_type in PROJECT_TYPES:
+        rows, length = sheet_table(raw_rows, project_type.lower()), settings.register_lengths.get(project_type)
+        conformed.append(registers.conform_register(rows, project_type, length, UPLOAD))
     return registers.clean_register(registers.combine_registers(*conformed))
 
 
@@ -104,7 +102,8 @@ def reload(uploads: Uploads, books: Books, folder: str) -> DataFrame:
         table = SHEET_TABLES[sheet]
         kept = books.table(table).join(newest, "source_file", "left_anti")
         merged = write_table(kept.unionByName(arrived[table]), f"{folder}/{table}.parquet")
-        return merged.select("source_file", F.lit(sheet).alias("sheet"), coerce_number(CONTROL_TOTALS[sheet]).alias("amount"))
+        amount = coerce_number(CONTROL_TOTALS[sheet])
+        return merged.select("source_file", F.lit(sheet).alias("sheet"), amount.alias("amount"))
 
     sheets = (
         reduce(DataFrame.union, run_concurrently(books.spark, [partial(merge, sheet) for sheet in SHEET_TABLES]))

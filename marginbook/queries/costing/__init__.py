@@ -53,7 +53,8 @@ def project_profit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def capped_margin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each project's profit in percent of its price, within 200 either way."""
-    return Books(spark, data_dir).financials(status=False).select(*PROJECT_ID, "contract_price", "profit", "profit_margin")
+    financials = Books(spark, data_dir).financials(status=False)
+    return financials.select(*PROJECT_ID, "contract_price", "profit", "profit_margin")
 
 
 def per_hour_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -223,8 +223,9 @@ def period_report(
     Without a ``start`` it covers the month to ``end``, and an ``end`` of None is today.
     """
     in_period = Period.of(start, end).holds()
-    sections = analyses.period_report(*(read_table(spark, data_dir, name).where(in_period) for name in (PROJECTS, DEPARTMENTS)))
-    return analyses.stack(sections).where("section <> 'alerts' OR value IS NOT NULL")
+    snapshots = (read_table(spark, data_dir, name).where(in_period) for name in (PROJECTS, DEPARTMENTS))
+    # Only the alert on losses has a total to report.
+    return analyses.stack(analyses.period_report(*snapshots)).where("section <> 'alerts' OR value IS NOT NULL")
 
 
 def daily_report(

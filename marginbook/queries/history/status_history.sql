@@ -7,7 +7,7 @@ WITH counted AS (
     SELECT *, status IS DISTINCT FROM lag(status) OVER (PARTITION BY project_code ORDER BY report_date) AS is_new
     FROM counted
 ), numbered AS (
-    SELECT *, CAST(count(*) FILTER (is_new) OVER (PARTITION BY project_code ORDER BY report_date) AS INTEGER) AS spell_no
+    SELECT *, count(*) FILTER (is_new) OVER (PARTITION BY project_code ORDER BY report_date)::INTEGER AS spell_no
     FROM marked
 )
 SELECT project_code, spell_no, status, min(report_date) AS valid_from,

@@ -33,7 +33,8 @@ def guarded_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each project's cost ratio beside the nearest one that imputation would accept."""
-    return guarded_ratio(spark, data_dir).withColumn("plausible_ratio", arithmetic.clip("cost_ratio", *COST_RATIO_LIMITS))
+    plausible = arithmetic.clip("cost_ratio", *COST_RATIO_LIMITS)
+    return guarded_ratio(spark, data_dir).withColumn("plausible_ratio", plausible)
 
 
 def cost_ratio_by_type(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,7 +56,8 @@ def register_row_number(spark: SparkSession, data_dir: str) -> DataFrame:
 def status_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """The color and status at the position of every GS register row, coded or not."""
     books = Books(spark, data_dir)
-    return registers.with_status(books.register("GS").select(*SHEET_POSITION, "project_code"), books.table("row_colors"))
+    rows = books.register("GS").select(*SHEET_POSITION, "project_code")
+    return registers.with_status(rows, books.table("row_colors"))
 
 
 def gs_register_scan(spark: SparkSession, data_dir: str) -> DataFrame:

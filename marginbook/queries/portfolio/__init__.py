@@ -22,15 +22,17 @@ def efficiency_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
 def profitability_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profit: totals, the twenty largest profits and losses, profit by type and margin by status."""
     figures = ("contract_price", "total_cost", "profit", "profit_margin")
-    return analyses.stack(analyses.profitability_analysis(Books(spark, data_dir).stored_financials(*PROJECT_LABELS, *figures)))
+    financials = Books(spark, data_dir).stored_financials(*PROJECT_LABELS, *figures)
+    return analyses.stack(analyses.profitability_analysis(financials))
 
 
 def portfolio_slice(
     spark: SparkSession, data_dir: str, types: Sequence[str] = ("ISS",), statuses: Sequence[str] = ("In Progress",)
 ) -> DataFrame:
     """The financials of each requested type and each requested status, labelled by ``slice``."""
-    figures = ("contract_price", "total_hours", "labor_cost", "total_cost", "profit", "profit_margin", "efficiency_score")
-    return portfolio.slices(Books(spark, data_dir).financials(), types, statuses).select("slice", *PROJECT_LABELS, *figures)
+    sliced = portfolio.slices(Books(spark, data_dir).financials(), types, statuses)
+    amounts = ("contract_price", "total_hours", "labor_cost", "total_cost")
+    return sliced.select("slice", *PROJECT_LABELS, *amounts, "profit", "profit_margin", "efficiency_score")
 
 
 def known_status_projects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,12 +134,14 @@ def _with_metric(ranked: DataFrame, metric: str) -> DataFrame:
 
 def top_projects(spark: SparkSession, data_dir: str, metric: str = "efficiency_score", count: int = 10) -> DataFrame:
     """The projects with the highest value of a metric."""
-    return _with_metric(portfolio.top_projects(Books(spark, data_dir).financials(status=False), metric, count), metric)
+    financials = Books(spark, data_dir).financials(status=False)
+    return _with_metric(portfolio.top_projects(financials, metric, count), metric)
 
 
 def bottom_projects(spark: SparkSession, data_dir: str, metric: str = "efficiency_score", count: int = 10) -> DataFrame:
     """The projects with the lowest value of a metric."""
-    return _with_metric(portfolio.bottom_projects(Books(spark, data_dir).financials(status=False), metric, count), metric)
+    financials = Books(spark, data_dir).financials(status=False)
+    return _with_metric(portfolio.bottom_projects(financials, metric, count), metric)
 
 
 def top_by_profit(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:

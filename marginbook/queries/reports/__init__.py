@@ -72,8 +72,9 @@ def status_listing(spark: SparkSession, data_dir: str) -> DataFrame:
 def text_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write one line of text per project, in register order, and return the lines as read back."""
     projects = Books(spark, data_dir).projects(status=False)
+    lines = projects.select(*REGISTER_ORDER, wording.project_line("project_name").alias("line"))
     with run_folder(spark, output_dir) as folder:
-        write_text(projects.select(*REGISTER_ORDER, wording.project_line("project_name").alias("line")), f"{folder}/projects")
+        write_text(lines, f"{folder}/projects")
     return spark.read.text(f"{folder}/projects").toDF("line")
 
 
@@ -115,5 +116,5 @@ def format_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def round_half_even(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each project's price in whole yuan, as chart labels round it."""
-    price = arithmetic.round_half_even("contract_price", 0)
-    return Books(spark, data_dir).projects(status=False).select(*PROJECT_ID, "contract_price", price.alias("whole_price"))
+    prices = Books(spark, data_dir).projects(status=False).select(*PROJECT_ID, "contract_price")
+    return prices.withColumn("whole_price", arithmetic.round_half_even("contract_price", 0))

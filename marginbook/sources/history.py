@@ -120,3 +120,8 @@ class History:
         self.tables = (self.projects, self.departments, self.log)
         for table in self.tables:
             table.create()
+
+    def create_views(self) -> None:
+        """Make the tables, as they are now, available to Spark SQL under their names."""
+        for table in self.tables:
+            table.read().createOrReplaceTempView(table.name)

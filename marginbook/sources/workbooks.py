@@ -74,6 +74,10 @@ class Uploads:
     @cached_property
     def _unpacked(self) -> DataFrame:
         contents = self._uploads.select("upload_id", "source_file", "content")
+        # Spark sizes its tasks by bytes, and these bytes take far longer than most.
+        cores = contents.sparkSession.sparkContext.defaultParallelism
+        if contents.rdd.getNumPartitions() < cores:
+            contents = contents.repartition(cores, "upload_id")
         rows = contents.mapInArrow(xlsx.unpack_uploads, from_arrow_schema(xlsx.ROW_SCHEMA))
         beyond_register = xlsx.CELLS[len(REGISTER_CELLS) :]
         rows = rows.withColumns({cell: F.when(F.col("sheet") == "timesheet", F.col(cell)) for cell in beyond_register})

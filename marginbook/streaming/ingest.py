@@ -70,7 +70,7 @@ class WorkbookIngest(Monitor):
         super().__init__(spark, folder)
         self.quarantine = BatchTable(spark, f"{folder}/quarantine", {**TABLES["workbooks"], "verdict": "string"})
         self.raw_rows = BatchTable(spark, f"{folder}/raw_rows", RAW_ROWS, "sheet")
-        merge = [F.sum("uploads").alias("uploads"), F.sum("rejected").alias("rejected"), F.max("newest").alias("newest")]
+        merge = [*(F.sum(count).alias(count) for count in ("uploads", "rejected")), F.max("newest").alias("newest")]
         self.files = KeyedTable(spark, f"{folder}/files", FILES, ["source_file"], merge)
 
     def store(self, changes: DataFrame, batch: str) -> None:

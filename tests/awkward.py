@@ -12,7 +12,9 @@ FILES = ["a.xlsx", "B.xlsx", "分所 1/Q3.xlsx", "𠮷.xlsx", "ｚ.xlsx"]
 CODES = [*(f"GS{number}" for number in range(1, 15)), *(f"ISS{number}-A" for number in range(1, 15)), "GS٣"]
 ODD_CODES = [None, "", " ", "gs1", "GS1 ", "FM7", "GS99"]
 ODD_TEXTS = [None, "", "team meeting", "gs1", "MGS7 ISS8", "GS1办公", "GS1-办公", "ISS3-B", "GS404", "ＣＡＦＥ 𠮷", "GS"]
-NAMES = [None, "", " ", "Cafe 𠮷", " cafe 𠮷", "名" * 50, "𠮷" * 51, 'two\nlines, "quoted"', *map("site {}".format, range(40))]
+NAMES = [
+    None, "", " ", "Cafe 𠮷", " cafe 𠮷", "名" * 50, "𠮷" * 51, 'two\nlines, "quoted"', *map("site {}".format, range(40))
+]
 DEPARTMENTS = [None, "", "Design", "design", "Design ", "Site", "H.S.E.", "Studio `K`", "Façade", "Façade"]
 HOURS = ["1", "2", "4", "0.5", " 2 ", "+3", ".5", "6.", "1e1", "4\t", "-2", "-4", "0.1", "0.2", "-0.3", "400"]
 ODD_NUMBERS = [None, "", "0", "8d", "2f", "1,000", "NaN", "inf", "Infinity", "1e999", "８", "1_0", "0x10", ".", "2　"]

@@ -123,7 +123,9 @@ def xlsx_parts(sheets: dict[str, list[list]]) -> dict[str, str]:
     texts = "".join(f'<si><t xml:space="preserve">{escape(text, CARRIAGE_RETURN)}</t></si>' for text in shared)
     return {
         "_rels/.rels": links(("officeDocument", "xl/workbook.xml")),
-        "xl/_rels/workbook.xml.rels": links(*(("worksheet", f"/{path}") for path in parts), ("sharedStrings", "texts.xml")),
+        "xl/_rels/workbook.xml.rels": links(
+            *(("worksheet", f"/{path}") for path in parts), ("sharedStrings", "texts.xml")
+        ),
         "xl/workbook.xml": f'<workbook xmlns="{MAIN}" xmlns:r="{LINKS}"><sheets>{tabs}</sheets></workbook>',
         "xl/texts.xml": f'<sst xmlns="{MAIN}">{texts}</sst>',
         **parts,

@@ -23,7 +23,9 @@ def code_in(text: str | None) -> str | None:
 def impute(features: list[dict], predicted: dict[tuple, float]) -> list[tuple]:
     """Position, price, cost, both flags and method of every project, given the model's prices."""
     complete = [row for row in features if row["contract_price"] > 0 and row["purchase_cost"] > 0]
-    incomplete = sorted((row for row in features if min(row["contract_price"], row["purchase_cost"]) <= 0), key=position)
+    incomplete = sorted(
+        (row for row in features if min(row["contract_price"], row["purchase_cost"]) <= 0), key=position
+    )
     method = "none" if not incomplete else "forest" if len(complete) > 10 else "median"
     donors = {row["project_code"]: row for row in incomplete} if method == "forest" else {}
 

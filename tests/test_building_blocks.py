@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from marginbook.operators.components import connected_components
 from marginbook.operators.percentiles import exact_percentiles, exact_percentiles_by
-from marginbook.operators.ranking import number_rows, number_rows_per_group
+from marginbook.operators.ranking import number_rows, number_rows_per_group, top_rows_per_group
 from tests.compare import rows_of
 
 FRACTIONS = [0, 0.25, 0.5, 0.75, 0.9, 1]
@@ -55,6 +55,13 @@ def test_rows_are_numbered_across_partitions(spark, configure):
     assert seen == {0: 500, 1: 500, 2: 4_000}
 
 
+@pytest.mark.parametrize("count", [3, 1_200])
+def test_top_rows_of_each_group(spark, count):
+    rows = spark.range(0, 9_000, 1, 3).withColumn("part", F.col("id") % 2)
+    expected = [(part, place + 1, 8_998 + part - 2 * place) for part in range(2) for place in range(count)]
+    assert rows_of(top_rows_per_group(rows, ["part"], [F.desc("id")], count), "part", "position", "id") == expected
+
+
 @pytest.mark.parametrize("task_links", [0, 150, 10_000])
 def test_components_of_chains_stars_and_cycles(spark, task_links):
     names = [f"node {number}" for number in range(900)]

@@ -40,7 +40,9 @@ def test_analyze_xlsx_files_with_history_then_report(spark, command, data, tmp_p
     assert "Total Profit: ¥600.00" in read_text(logged.file_path)
 
 
-@pytest.mark.parametrize("action, result", [("ingest", "raw_rows"), ("reload", "timesheet.parquet"), ("analyze", "tables/overview")])
+@pytest.mark.parametrize(
+    "action, result", [("ingest", "raw_rows"), ("reload", "timesheet.parquet"), ("analyze", "tables/overview")]
+)
 def test_workbooks(command, data, tmp_path, action, result):
     folder = Path(command("workbooks", action, "--input", data, "--output", tmp_path))
     assert (folder / result).is_dir() and (folder / "quarantine").is_dir()

@@ -27,7 +27,9 @@ def wide(tmp_path_factory):
     return write_tables(
         tmp_path_factory.mktemp("wide"),
         timesheet=[entry(f"ISS{code}", 1 + code % 7, f"crew {code % 2}", f"7/{1 + code % 3}") for code in codes],
-        iss_register=[project(f"ISS{code}", round(price), 500) for code, price in enumerate(generator.lognormal(9, 1, 60_000))],
+        iss_register=[
+            project(f"ISS{code}", round(price), 500) for code, price in enumerate(generator.lognormal(9, 1, 60_000))
+        ],
         project_snapshots=[snapshot(f"ISS{code}", days[number % 5]) for number, code in enumerate(codes)],
     )
 
@@ -89,16 +91,22 @@ def test_period_projects(spark, request, data):
             assert is_near(estimate, [code for day, code in stored if start <= day <= end])
 
 
+def by_stratum(projects) -> dict[tuple, dict]:
+    strata = defaultdict(dict)
+    for row in projects.to_pylist():
+        strata[row["project_type"], row["status"]][position(row)] = row
+    return strata
+
+
 @pytest.mark.parametrize("data", DATA)
 def test_scatter_sample(spark, request, data):
     data_dir = request.getfixturevalue(data)
-    strata, chosen = defaultdict(dict), defaultdict(dict)
-    for rows, groups in [(run_spec("project_financials", data_dir), strata), (charts.scatter_sample(spark, data_dir).toArrow(), chosen)]:
-        for row in rows.to_pylist():
-            groups[row["project_type"], row["status"]][position(row)] = row
+    strata = by_stratum(run_spec("project_financials", data_dir))
+    chosen = by_stratum(charts.scatter_sample(spark, data_dir).toArrow())
 
-    assert {key: len(rows) for key, rows in chosen.items()} == {key: min(500, len(rows)) for key, rows in strata.items()}
+    assert set(chosen) == set(strata)
     for key, rows in chosen.items():
+        assert len(rows) == min(500, len(strata[key]))
         for place, row in rows.items():
             assert (row["stratum_rows"], row["weight"]) == (len(strata[key]), len(strata[key]) / len(rows))
             assert row["total_cost"] == pytest.approx(strata[key][place]["total_cost"])
@@ -143,12 +151,15 @@ def test_the_robust_line_has_the_least_loss(spark, request, data):
     points = np.array(rows_of(run_spec("project_financials", data_dir), "total_hours", "efficiency_score"))
     x, y = points[points[:, 0] > 0].T
     threshold = np.median(np.abs(y - np.polyval(np.polyfit(x, y, 1), x)))
-    least = minimum(lambda b: minimum(lambda a: huber_loss(y - a - b * x, threshold), min(y - b * x), max(y - b * x)), -1e6, 1e6)
+
+    def least_loss_at(slope: float) -> float:
+        rest = y - slope * x
+        return minimum(lambda intercept: huber_loss(rest - intercept, threshold), rest.min(), rest.max())
 
     line = charts.robust_efficiency_trend(spark, data_dir).first()
     assert (line.points, line.threshold) == (len(x), pytest.approx(threshold))
     assert line.mean_loss == pytest.approx(huber_loss(y - line.intercept - line.slope * x, threshold), rel=1e-9)
-    assert line.mean_loss == pytest.approx(least, rel=1e-9)
+    assert line.mean_loss == pytest.approx(minimum(least_loss_at, -1e6, 1e6), rel=1e-9)
 
 
 @pytest.mark.parametrize("hours, expected", [([1, 2], []), ([2, 2, 2], []), ([1, 2, 3], [(3, 0, 0, -100, 0)])])

@@ -102,7 +102,9 @@ def test_json_keeps_nulls_and_unicode(evaluate):
 
 
 def test_utc_day(evaluate):
-    expected = {instant("2024-06-30T23:59:59.999999"): date(2024, 6, 30), instant("1969-12-31T23:59:59.5"): date(1969, 12, 31)}
+    expected = {
+        instant("2024-06-30T23:59:59.999999"): date(2024, 6, 30), instant("1969-12-31T23:59:59.5"): date(1969, 12, 31)
+    }
     assert evaluate(dates.utc_day("x"), expected) == expected
 
 

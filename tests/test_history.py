@@ -18,7 +18,7 @@ from marginbook.sources.history import History
 from marginbook.sources.tables import read_table
 from marginbook.sources.versions import KeyedTable
 from tests.builders import entry, project, snapshot
-from tests.compare import assert_matches_spec, assert_same_rows, rows_of, run_spec
+from tests.compare import assert_matches_spec, rows_of, run_spec
 from tests.stops import stopped_at
 
 
@@ -27,7 +27,9 @@ def one_project(tables):
     return tables(
         timesheet=[entry("GS1", 1)],
         gs_register=[project("GS1", "299.996", 100)],
-        project_snapshots=[snapshot("GS1", day, contract_price=7) for day in ("2024-08-31", "2024-09-01", "2024-09-30")],
+        project_snapshots=[
+            snapshot("GS1", day, contract_price=7) for day in ("2024-08-31", "2024-09-01", "2024-09-30")
+        ],
     )
 
 
@@ -39,7 +41,8 @@ def prices(spark, history_dir) -> list[tuple]:
 def test_appending_twice_adds_the_rows_twice(spark, one_project, tmp_path):
     for _ in range(2):
         rows = history.project_snapshot_append(spark, one_project, history_dir=str(tmp_path))
-    assert prices(spark, tmp_path) == [("2024-08-31", 7), ("2024-09-01", 7), ("2024-09-30", 7), *[("2024-09-30", 300)] * 2]
+    earlier = [("2024-08-31", 7), ("2024-09-01", 7), ("2024-09-30", 7)]
+    assert prices(spark, tmp_path) == earlier + [("2024-09-30", 300)] * 2
     assert rows_of(rows.dropna(subset="efficiency_score").distinct(), "efficiency_score") == [(Decimal("100.00"),)]
 
 
@@ -81,6 +84,13 @@ def test_a_period_opens_only_its_months(spark, one_project, tmp_path):
     assert History(spark, str(tmp_path)).projects.read(CLOSING_MONTH).count() == 2
 
 
+def test_history_can_be_queried_in_sql(spark, one_project, tmp_path):
+    history.project_snapshot_append(spark, one_project, history_dir=str(tmp_path))
+    History(spark, str(tmp_path)).create_views()
+    counts = spark.sql("SELECT (SELECT count(*) FROM project_snapshots), (SELECT count(*) FROM report_log)")
+    assert counts.first() == (4, 0)
+
+
 def test_a_stopped_backfill_keeps_finished_dates(spark, awkward, tmp_path):
     snapshots = History(spark, str(tmp_path)).projects
     with stopped_at("backfill-2024-03-31"):
@@ -88,7 +98,9 @@ def test_a_stopped_backfill_keeps_finished_dates(spark, awkward, tmp_path):
     finished = rows_of(snapshots.read(), "report_date", "snapshot_id", "created_at")
     assert finished and date(2024, 3, 31) not in {row[0] for row in finished}
 
-    assert_matches_spec(history.snapshot_backfill(spark, awkward, history_dir=str(tmp_path)), "snapshot_backfill", awkward)
+    assert_matches_spec(
+        history.snapshot_backfill(spark, awkward, history_dir=str(tmp_path)), "snapshot_backfill", awkward
+    )
     complete = rows_of(snapshots.read(), "report_date", "snapshot_id", "created_at")
     assert set(finished) < set(complete) and len({row[1] for row in complete}) == len(complete)
     backfill_snapshots(Books(spark, awkward), snapshots, [CLOSING_DATE])
@@ -132,7 +144,9 @@ def test_logging_a_report(spark, request, data):
     assert json.loads(new.summary) == pytest.approx({name: float(value) for name, value in summary.items()}, rel=1e-12)
 
 
-@pytest.mark.parametrize("margins, printed", [([0.12, 0.13], "0.12%"), ([0.13, 0.14], "0.14%"), ([-0.12, -0.13], "-0.12%")])
+@pytest.mark.parametrize(
+    "margins, printed", [([0.12, 0.13], "0.12%"), ([0.13, 0.14], "0.14%"), ([-0.12, -0.13], "-0.12%")]
+)
 def test_the_daily_margin_rounds_halves_to_even(spark, tables, margins, printed):
     data = tables(project_snapshots=[snapshot("GS1", "2024-09-01", profit_margin=margin) for margin in margins])
     assert rows_of(history.daily_report(spark, data))[4] == (5, f"Avg Profit Margin: {printed}")

@@ -56,7 +56,10 @@ def test_the_number_of_complete_projects_chooses_the_method(spark, tables, compl
 
 @pytest.mark.parametrize("writeback, first", [("code", (200, 160, True)), ("row", (100, 70, False))])
 def test_writeback_by_code_overwrites_recorded_amounts(spark, tables, writeback, first):
-    data = tables(iss_register=complete_projects(11), gs_register=[project("X", 100, 70), project("Y", 100, 90), project("X", 200, 0)])
+    data = tables(
+        iss_register=complete_projects(11),
+        gs_register=[project("X", 100, 70), project("Y", 100, 90), project("X", 200, 0)],
+    )
     filled = impute_financials(imputation.project_features(spark, data), Settings(writeback=writeback))
     amounts = rows_of(filled.where("project_code = 'X'"), "row_no", "contract_price", "purchase_cost", "cost_imputed")
     assert_same_rows(amounts, [(1, *first), (3, 200, 160, True)])
@@ -104,7 +107,9 @@ def test_folds_with_too_little_left_to_train_on_are_skipped(spark, tables, empty
 
 def test_the_stored_model_prices_uploads_like_the_one_in_memory(spark, tables, tmp_path):
     uploads = [
-        upload(workbook([sheet_entry("ISS1", hours)], iss=[["ISS1", "a", 0, 1], ["ISS2", "b", 5, 1], [None, "c", 0, 1]]))
+        upload(
+            workbook([sheet_entry("ISS1", hours)], iss=[["ISS1", "a", 0, 1], ["ISS2", "b", 5, 1], [None, "c", 0, 1]])
+        )
         for hours in (2, 38)
     ]
     loaded = {

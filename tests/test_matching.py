@@ -23,7 +23,9 @@ def crowded(tmp_path_factory):
         return "GS1" + "".join(generator.choices("1aA-𠮷", k=generator.randint(2, 5)))
 
     register = [project(code(), 1, 1) for _ in range(70)] + [project("", 1, 1)]
-    return write_tables(tmp_path_factory.mktemp("crowded"), iss_register=register, timesheet=[entry(code(), 1) for _ in range(900)])
+    return write_tables(
+        tmp_path_factory.mktemp("crowded"), iss_register=register, timesheet=[entry(code(), 1) for _ in range(900)]
+    )
 
 
 def one_edit_apart(first: str, second: str) -> bool:
@@ -54,7 +56,9 @@ def test_code_repair(spark, request, data):
         return ("one_edit", near[0]) if len(near) == 1 else ("ambiguous" if near else "none", None)
 
     booked = hours_by("project_code", run_spec("timesheet_load", data_dir).to_pylist())
-    expected = [(code, len(hours), sum(hours), *suggestion(code)) for code, hours in booked.items() if code not in registered]
+    expected = [
+        (code, len(hours), sum(hours), *suggestion(code)) for code, hours in booked.items() if code not in registered
+    ]
     assert_same_rows(rows_of(quality.project_code_repair(spark, data_dir)), expected)
     if data == "crowded":
         assert {row[3] for row in expected} == {"prefix", "one_edit", "ambiguous", "none"}
@@ -73,7 +77,9 @@ def test_name_matching(spark, request, data):
     def plain(text: str | None) -> str:
         return "".join(unicodedata.normalize("NFKC", text or "").lower().split())
 
-    names = [(plain(row["project_name"]), row["project_code"]) for row in run_spec("register_load", data_dir).to_pylist()]
+    names = [
+        (plain(row["project_name"]), row["project_code"]) for row in run_spec("register_load", data_dir).to_pylist()
+    ]
     uncoded = [row for row in run_spec("timesheet_load", data_dir).to_pylist() if row["project_code"] is None]
     expected = []
     for text, hours in hours_by("project_text", uncoded).items():
@@ -83,12 +89,14 @@ def test_name_matching(spark, request, data):
     assert_same_rows(rows_of(quality.uncoded_entry_matching(spark, data_dir)), expected)
 
 
+def link_marks(row: dict) -> set[tuple]:
+    trimmed = {column: (row[column] or "").strip(" ") for column in ("project_code", "project_name")}
+    return {(column, value.encode().upper()) for column, value in trimmed.items() if value}
+
+
 def expected_families(data_dir: str) -> list[tuple]:
     projects = {position(row): row for row in run_spec("register_load", data_dir).to_pylist()}
-    marks = {
-        place: {(column, value) for column in ("project_code", "project_name") if (value := (row[column] or "").strip(" ").encode().upper())}
-        for place, row in projects.items()
-    }
+    marks = {place: link_marks(row) for place, row in projects.items()}
     expected, unvisited = [], set(projects)
     while unvisited:
         family = [unvisited.pop()]
@@ -110,7 +118,9 @@ def test_families(spark, request, data):
 def test_a_long_chain_of_renames_is_one_family(spark, tables):
     chain = [project(f"code {step // 2}", 1, 1, f"name {(step + 1) // 2}") for step in range(400)]
     random.Random(1).shuffle(chain)
-    apart = [project(" ", 1, 1), project(" ", 1, 1, ""), project("é", 1, 1), project("É", 1, 1), project("name 3", 1, 1)]
+    apart = [
+        project(" ", 1, 1), project(" ", 1, 1, ""), project("é", 1, 1), project("É", 1, 1), project("name 3", 1, 1)
+    ]
     data = tables(gs_register=chain[:200] + apart, iss_register=chain[200:])
     families = project_families(Books(spark, data).projects(status=False), task_links=20)
     assert_same_rows(rows_of(families), expected_families(data))

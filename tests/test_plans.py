@@ -70,7 +70,9 @@ def test_a_period_reaches_the_scan(spark, awkward, final_plan):
 
 def test_a_code_on_most_register_rows_is_split_over_tasks(spark, tables, configure, final_plan):
     register = [project("GS1" if number % 10 else f"GS{number}", number, 1) for number in range(5_000)]
-    data = tables(gs_register=register, iss_register=register, timesheet=[entry(f"GS{number}", 1) for number in range(50)])
+    data = tables(
+        gs_register=register, iss_register=register, timesheet=[entry(f"GS{number}", 1) for number in range(50)]
+    )
     configure(AS_IF_LARGE)
     assert re.search(r"SortMergeJoin\(skew=true\) \[key_hash", final_plan(costing.project_financials(spark, data)))
     assert_matches_spec(costing.project_financials(spark, data), "project_financials", data)

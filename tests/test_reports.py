@@ -22,7 +22,9 @@ RULE = "-" * 60
 def firm(tables):
     return tables(
         timesheet=[entry("GS1", 1200), entry("GS2", 10, "Site")],
-        gs_register=[project("GS1", 200_000, 30_000, "𠮷店\n改造"), project("GS2", 1000, 1734.5), project("GS3", 10, 5, "x" * 51)],
+        gs_register=[
+            project("GS1", 200_000, 30_000, "𠮷店\n改造"), project("GS2", 1000, 1734.5), project("GS3", 10, 5, "x" * 51)
+        ],
         row_colors=[{"color": "White"}, {"color": "Green"}, {"color": "White"}],
         project_snapshots=[snapshot("GS1", "2024-09-30", contract_price=1, profit=1)],
     )
@@ -152,7 +154,8 @@ def test_all_outputs_of_the_main_job_agree_and_a_rerun_repeats_them(spark, sampl
         "executive_summary",
     }
     assert len(list(folder.glob("dashboard/*/*"))) == 13
-    assert financials.where("contract_price > 0 AND purchase_cost > 0").count() == len(run_spec("register_load", sample))
+    filled = financials.where("contract_price > 0 AND purchase_cost > 0")
+    assert filled.count() == len(run_spec("register_load", sample))
 
     def table(path: str):
         return spark.read.parquet(str(folder / path))

@@ -69,7 +69,9 @@ def run_with_a_stop(spark, query, inbox: Inbox, deliveries: list, last_table: st
 def test_order_batches_and_restarts_change_nothing(spark, awkward, tmp_path, name, source, last_table):
     inbox = Inbox(tmp_path, awkward, source)
     query = getattr(streams, name)
-    assert_matches_spec(run_with_a_stop(spark, query, inbox, shuffled_thirds(awkward, source), last_table), name, awkward)
+    assert_matches_spec(
+        run_with_a_stop(spark, query, inbox, shuffled_thirds(awkward, source), last_table), name, awkward
+    )
 
 
 def test_a_batch_replayed_after_it_was_stored_counts_once(spark, awkward, tmp_path):
@@ -118,7 +120,12 @@ def test_workbooks_arriving_in_any_order(spark, sample, tmp_path):
         if accepted:
             rows = [row for row in raw_rows if row[0] == max(accepted)[1]]
             hours = [plain.number(row[9]) for row in rows if row[1] == "timesheet"]
-            figures = [max(accepted)[1], len(hours), float(sum(hours)), sum(row[1] != "timesheet" and bool(row[4]) for row in rows)]
+            figures = [
+                max(accepted)[1],
+                len(hours),
+                float(sum(hours)),
+                sum(row[1] != "timesheet" and bool(row[4]) for row in rows),
+            ]
         expected.append((name, len(versions), len(versions) - len(accepted), *figures))
     assert_same_rows(rows_of(files), expected)
 
@@ -136,7 +143,9 @@ def test_only_a_newer_valid_upload_displaces_the_current_one(spark, empty, tmp_p
 
     assert after(upload(b"", upload_id=1)) == (1, 1, None, None, None, None)
     assert after(upload(workbook([sheet_entry("GS1", 2)]), received="2024-10-05", upload_id=2)) == (2, 1, 2, 1, 2, 0)
-    older, broken = upload(workbook(), received="2024-10-04", upload_id=3), upload(b"", received="2024-10-09", upload_id=4)
+    older, broken = upload(workbook(), received="2024-10-04", upload_id=3), upload(
+        b"", received="2024-10-09", upload_id=4
+    )
     assert after(older, broken) == (4, 2, 2, 1, 2, 0)
     assert after(upload(workbook(), received="2024-10-05", upload_id=5)) == (5, 2, 5, 0, 0, 0)
     assert WorkbookIngest(spark, inbox.state_dir).current_rows().isEmpty()

@@ -45,8 +45,12 @@ def as_workbooks(data_dir: str) -> list[dict]:
         for row in pq.read_table(f"{data_dir}/{table}.parquet").to_pylist():
             cells = TIMESHEET_CELLS if sheet == "timesheet" else REGISTER_CELLS
             sheets[row["source_file"]][sheet][row["row_no"]] = [row[cell] for cell in cells]
+
+    def with_gaps(rows: dict[int, list]) -> list[list]:
+        return [rows.get(number, []) for number in range(1, max(rows) + 1)]
+
     return [
-        upload(workbook(**{sheet: [rows.get(at, []) for at in range(1, max(rows) + 1)] for sheet, rows in book.items()}), name)
+        upload(workbook(**{sheet: with_gaps(rows) for sheet, rows in book.items()}), name)
         for name, book in sheets.items()
     ]
 
@@ -75,7 +79,9 @@ def test_every_kind_of_cell(spark, tables, tmp_path):
         RawCell("><f>1+1</f><v>2.50</v>"),
     ]
     register = [[None, None, None, None, "only a remark"], [], ["", ""], ["GS1", None, 5, None, "remark"]]
-    raw = workbooks.workbook_ingest(spark, tables(workbooks=[upload(workbook([kinds], register))]), output_dir=str(tmp_path))
+    raw = workbooks.workbook_ingest(
+        spark, tables(workbooks=[upload(workbook([kinds], register))]), output_dir=str(tmp_path)
+    )
     assert rows_of(raw) == [
         (1, "gs", 4, "new.xlsx", "GS1", None, "5", None, None, None),
         (1, "timesheet", 1, "new.xlsx", "bold & plain", " text ", None, "1", None, "2.50"),
@@ -129,7 +135,9 @@ def test_verdicts_and_quarantine(spark, tables, tmp_path):
 
     numbered = list(enumerate(cases, start=1))
     assert rows_of(verdicts) == [
-        (number, "new.xlsx", verdict, *((1, 2, 0) if verdict == "accepted" else [None] * 3)) for number, (verdict, _) in numbered
+        (number, "new.xlsx", verdict, *((1, 2, 0) if verdict == "accepted" else [None] * 3)) for number, (
+            verdict, _
+        ) in numbered
     ]
     quarantined = rows_of(stored(spark, tmp_path, "quarantine"), "upload_id", "verdict", "content")
     assert quarantined == [(number, *case) for number, case in numbered if case[0] != "accepted"]
@@ -137,7 +145,9 @@ def test_verdicts_and_quarantine(spark, tables, tmp_path):
 
 
 def test_a_folder_of_files(spark, empty, tmp_path):
-    files = {"分所 1/Q3 100%.xlsx": workbook([sheet_entry("GS1", 2)]), "bad.xlsx": b"junk", "void.xlsx": b"", "notes.txt": b"x"}
+    files = {
+        "分所 1/Q3 100%.xlsx": workbook([sheet_entry("GS1", 2)]), "bad.xlsx": b"junk", "void.xlsx": b"", "notes.txt": b"x"
+    }
     for name, content in files.items():
         (tmp_path / name).parent.mkdir(exist_ok=True)
         (tmp_path / name).write_bytes(content)
@@ -181,8 +191,15 @@ def upload_features(rows: list[dict], salaries: dict[str, float]) -> list[dict]:
     features = []
     for row in rows:
         if row["sheet"] != "timesheet" and row["cell_1"] is not None:
-            work = [other for other in rows if other["sheet"] == "timesheet" and plain.code_in(other["cell_2"]) == row["cell_1"]]
-            hours = [(plain.number(other["cell_6"]), salaries.get(other["cell_4"], mean(salaries.values()))) for other in work]
+            work = [
+                other
+                for other in rows
+                if other["sheet"] == "timesheet" and plain.code_in(other["cell_2"]) == row["cell_1"]
+            ]
+            hours = [
+                (plain.number(other["cell_6"]), salaries.get(other["cell_4"], mean(salaries.values())))
+                for other in work
+            ]
             features.append(
                 {
                     **row,
@@ -217,7 +234,9 @@ def test_every_upload_is_analysed_alone(spark, request, tables, tmp_path, data):
         assert_same_rows([[row[column] for column in FILLED] for row in written], filled)
 
         known = [row["contract_price"] for row in features if row["contract_price"] > 0 and row["purchase_cost"] > 0]
-        assert all(min(known) <= row["contract_price"] <= max(known) for row in written if row["price_imputed"] and known)
+        assert all(
+            min(known) <= row["contract_price"] <= max(known) for row in written if row["price_imputed"] and known
+        )
         hours, labor = (float(sum(row[column] for row in features)) for column in ("total_hours", "labor_cost"))
         revenue, cost = float(sum(row[3] for row in filled)), labor + sum(row[4] for row in filled)
         counts = (entries, len(features), len(features) - len(known), filled[0][-1] if filled else "none")
@@ -237,7 +256,9 @@ def test_an_upload_too_large_for_one_task_gets_the_distributed_forest(spark, awk
     both = features.withColumn("upload_id", F.lit(1).cast("bigint")).union(small.withColumn("upload_id", F.lit(2)))
     filled = impute_uploads(both, task_projects=small.count())
     assert filled.where("contract_price > 0 AND purchase_cost > 0").count() == both.count()
-    assert_same_rows(rows_of(filled.where("upload_id = 1"), *FILLED), rows_of(imputation.impute_financials(spark, awkward), *FILLED))
+    assert_same_rows(
+        rows_of(filled.where("upload_id = 1"), *FILLED), rows_of(imputation.impute_financials(spark, awkward), *FILLED)
+    )
 
 
 def test_the_main_job_gives_the_same_from_workbooks_as_from_tables(spark, tables):
