@@ -46,13 +46,14 @@ def comparable(value: Column | str) -> Column:
 
 
 def fixed_point(column: str, decimal_type: str) -> Column:
-    """A double as a stored decimal, halves away from zero. A value that does not fit is an error.
+    """A double as a stored two-place decimal, halves away from zero. One that does not fit is an error.
 
-    Rounding to six places first lets a half that doubles cannot represent count as a half.
+    Whatever rounds to a half at six places counts as one, since doubles cannot represent most
+    halves. The cents are counted directly, because a cast would go by way of the number's text.
     """
-    stored = f"try_cast(try_cast(`{column}` AS decimal(38,{COMPARISON_PLACES})) AS {decimal_type})"
+    cents = f"try_cast(`{column}` * 100 + signum(`{column}`) * 0.50005D AS bigint)"
     refusal = f"raise_error('{column} does not fit {decimal_type}: ' || `{column}`)"
-    return F.expr(f"if(`{column}` IS NULL, NULL, coalesce({stored}, {refusal}))")
+    return F.expr(f"if(`{column}` IS NULL, NULL, coalesce(try_cast({cents} * 0.01 AS {decimal_type}), {refusal}))")
 
 
 def total(value: Column | str) -> Column:

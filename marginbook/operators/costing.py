@@ -1,12 +1,13 @@
 """What hours cost, and what that leaves of each project's price."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marginbook.functions.arithmetic import as_column, clip, guarded_percent, guarded_ratio, net_hours, total
 from marginbook.operators.joins import lookup
+from marginbook.operators.timesheet import parsed_once
 from marginbook.settings import HOURS_PER_YEAR, REGISTER_ORDER
 
 MARGIN_LIMIT = 200.0
@@ -64,21 +65,31 @@ def labor_total(hours: Column | str = "hours") -> Column:
     return total(as_column(hours) * F.col("annual_salary")) / HOURS_PER_YEAR
 
 
-def project_workload(
-    bookings: DataFrame, salaries: DataFrame | None = None, scope: Sequence[str] = ()
+def project_workload(entries: DataFrame, salaries: DataFrame | None = None, scope: Sequence[str] = ()) -> DataFrame:
+    """Entries, hours, departments and tasks of each code; given salaries, its labor cost too.
+
+    Entries are added up within each task, so a code with most of them costs no more than any other.
+    That takes one shuffle, and a second only if ``num_departments`` is used.
+    """
+    counts = {"entries": F.count("*"), "num_departments": F.count_distinct("department"), "num_tasks": F.count("task")}
+    return _per_code(entries, counts, salaries, scope)
+
+
+def booked_workload(bookings: DataFrame, salaries: DataFrame | None = None, scope: Sequence[str] = ()) -> DataFrame:
+    """``project_workload`` from bookings, for jobs that need those for the departments anyway."""
+    counts = {"entries": F.sum("entries"), "num_departments": F.count("department"), "num_tasks": F.sum("tasks")}
+    return _per_code(bookings, counts, salaries, scope)
+
+
+def _per_code(
+    rows: DataFrame, counts: Mapping[str, Column], salaries: DataFrame | None, scope: Sequence[str]
 ) -> DataFrame:
-    """Entries, hours, departments and tasks of each code; given salaries, its labor cost too."""
-    coded = bookings.where(F.col("project_code").isNotNull())
-    measures = [
-        F.sum("entries").alias("entries"),
-        net_hours("hours").alias("total_hours"),
-        F.count("department").alias("num_departments"),
-        F.sum("tasks").alias("num_tasks"),
-    ]
+    measures = {**counts, "total_hours": net_hours("hours")}
     if salaries is not None:
-        coded = with_pay(coded, salaries)
-        measures.append(labor_total().alias("labor_cost"))
-    return coded.groupBy(*scope, "project_code").agg(*measures)
+        rows = with_pay(rows, salaries)
+        measures["labor_cost"] = labor_total()
+    totals = rows.groupBy(*scope, "project_code").agg(*(measure.alias(name) for name, measure in measures.items()))
+    return parsed_once(totals, "project_code").where("project_code IS NOT NULL")
 
 
 def with_workload(projects: DataFrame, workload: DataFrame, scope: Sequence[str] = ()) -> DataFrame:

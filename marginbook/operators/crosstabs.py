@@ -1,6 +1,6 @@
 """Hours across two or more dimensions: projects by departments, department pairs, and subtotals."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marginbook.functions.arithmetic import comparable
@@ -28,7 +28,9 @@ def hours_matrix(bookings: DataFrame) -> DataFrame:
     if not names:
         return cells.select("project_code")
     columns = [f"{COLUMN_PREFIX}{number}" for number in range(1, len(names) + 1)]
-    wide = cells.groupBy("project_code").pivot("department", names).sum("hours").toDF("project_code", *columns)
+    # A pivot aggregates twice. A code has one cell per department, so one shuffle by code serves both.
+    by_code = cells.repartition("project_code").groupBy("project_code")
+    wide = by_code.pivot("department", names).sum("hours").toDF("project_code", *columns)
     filled = (
         F.coalesce(column, F.lit(0.0)).alias(column, metadata={"department": name})
         for column, name in zip(columns, names)
@@ -102,27 +104,20 @@ def labor_cost_cube(bookings: DataFrame, salaries: DataFrame, projects: DataFram
 
     ``level`` adds 4 where type is totalled over, 2 for status and 1 for department. A code takes
     the type and status of its first register row, so its count can be added across those two.
-    Only across departments can it not, which is why just that subtotal is taken per code; the
-    other six come from the few rows that remain.
+    Across departments it counts in only one of its bookings. All subtotals thus come from the few
+    rows of the finest level.
     """
+    dimensions = ["project_type", "status", "department"]
     sums = [F.sum(column).alias(column) for column in ("entries", "hours", "labor_cost")]
-    per_code = (
-        with_labor_cost(bookings, salaries)
-        .groupingSets([["project_code", "department"], ["project_code"]], "project_code", "department")
-        .agg(F.grouping("department").alias("all_departments"), *sums)
-    )
+    is_first = F.row_number().over(Window.partitionBy("project_code").orderBy("department")) == 1
     cells = (
-        per_code.join(first_per_code(projects, "project_type", "status"), "project_code", "left")
+        bookings.join(first_per_code(projects, "project_type", "status"), "project_code", "left")
         .fillna(UNASSIGNED, ["project_type", "status"])
-        .groupBy("project_type", "status", "department", "all_departments")
-        .agg(*sums, F.count("project_code").alias("projects"))
-    )
-    kept = ["department", "all_departments"]
-    subsets = [[*kept, *subset] for subset in (["project_type", "status"], ["project_type"], ["status"], [])]
-    level = F.grouping("project_type") * 4 + F.grouping("status") * 2 + F.col("all_departments")
-    cube = cells.groupingSets(subsets, "project_type", "status", *kept).agg(
-        level.cast("int").alias("level"), *sums, F.sum("projects").alias("projects")
-    )
-    return cube.selectExpr(
-        "level", "project_type", "status", "department", "entries", "hours AS total_hours", "labor_cost", "projects"
+        .withColumn("counts_code", is_first & F.col("project_code").isNotNull())
+        .transform(with_labor_cost, salaries)
+        .groupBy(*dimensions)
+        .agg(*sums, F.count("project_code").alias("codes"), F.count_if("counts_code").alias("counted_codes"))
     )
+    codes = F.when(F.grouping("department") == 1, F.sum("counted_codes")).otherwise(F.sum("codes"))
+    cube = cells.cube(*dimensions).agg(F.grouping_id().cast("int").alias("level"), *sums, codes.alias("projects"))
+    return cube.selectExpr("level", *dimensions, "entries", "hours AS total_hours", "labor_cost", "projects")

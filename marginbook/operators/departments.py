@@ -6,10 +6,10 @@ they were booked on a registered project.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marginbook.functions.arithmetic import comparable, net_hours, share
+from marginbook.functions.arithmetic import comparable, net_hours, share, total
 from marginbook.operators.costing import with_labor_cost, with_pay
 from marginbook.operators.ranking import top_rows_per_group, with_position
 from marginbook.operators.registers import first_per_code
@@ -55,19 +55,32 @@ def productivity(summary: DataFrame) -> DataFrame:
         "total_labor_cost",
         "hours_per_project",
         share("total_hours", F.sum("total_hours").over(Window.partitionBy())).alias("hours_share"),
-        F.try_divide(F.col("num_projects") * 1000.0, "total_hours").alias("projects_per_1000_hours"),
+        _projects_per_1000_hours().alias("projects_per_1000_hours"),
         F.try_divide("total_labor_cost", "num_projects").alias("cost_per_project"),
         F.try_divide("total_labor_cost", "total_hours").alias("cost_per_hour"),
     )
     return by_labor_cost(ratios, "cost_rank")
 
 
-def most_productive(summary: DataFrame) -> DataFrame:
-    """One row naming the department with most projects per hour, or ``Unknown`` if none has hours."""
-    output = F.col("projects_per_1000_hours")
-    leader = F.min_by("department", F.struct(-output, "department"))
-    with_hours = productivity(summary).where(output.isNotNull())
-    return with_hours.agg(F.coalesce(leader, F.lit(UNKNOWN)).alias("department"))
+def department_figures(summary: DataFrame, overload_factor: float = Thresholds.overload_factor) -> DataFrame:
+    """One row on all departments: their labor cost, how many are overloaded, and two that stand out.
+
+    The most productive one has most projects per hour, and is ``Unknown`` if none has hours.
+    """
+
+    def leader(figure: Column) -> Column:
+        return F.min_by("department", F.when(figure.isNotNull(), F.struct(-figure, "department")))
+
+    return _with_load(summary, overload_factor).agg(
+        total("total_labor_cost").alias("total_labor_cost"),
+        F.count_if("is_overloaded").alias("overloaded_count"),
+        leader(F.col("total_labor_cost")).alias("costliest_department"),
+        F.coalesce(leader(_projects_per_1000_hours()), F.lit(UNKNOWN)).alias("most_productive_department"),
+    )
+
+
+def _projects_per_1000_hours() -> Column:
+    return F.try_divide(F.col("num_projects") * 1000.0, "total_hours")
 
 
 def rankings(summary: DataFrame) -> DataFrame:
@@ -88,9 +101,12 @@ def rankings(summary: DataFrame) -> DataFrame:
 
 def overloaded(workload: DataFrame, factor: float = Thresholds.overload_factor) -> DataFrame:
     """The departments that work on more than ``factor`` times the mean number of projects."""
-    mean = F.avg("num_projects").over(Window.partitionBy())
-    compared = workload.select("department", "num_projects", mean.alias("mean_projects"))
-    return compared.where(F.col("num_projects") > F.col("mean_projects") * factor)
+    return _with_load(workload, factor).where("is_overloaded").select("department", "num_projects", "mean_projects")
+
+
+def _with_load(workload: DataFrame, factor: float) -> DataFrame:
+    compared = workload.withColumn("mean_projects", F.avg("num_projects").over(Window.partitionBy()))
+    return compared.withColumn("is_overloaded", F.col("num_projects") > F.col("mean_projects") * factor)
 
 
 def efficiency(bookings: DataFrame, financials: DataFrame) -> DataFrame:

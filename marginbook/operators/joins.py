@@ -1,4 +1,4 @@
-"""Joining in ways that hold up when one key has a large share of the rows."""
+"""Joining and partitioning in ways that hold up when one key has a large share of the rows."""
 
 from collections.abc import Sequence
 
@@ -26,3 +26,13 @@ def single_row(summary: DataFrame) -> Column:
     It runs once, as a scalar subquery, so no join is needed to compare rows with a total.
     """
     return summary.select(F.struct("*")).scalar()
+
+
+def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """Deal the rows out by key over all cores, for a step that takes long per row.
+
+    Adaptive execution sizes partitions by their bytes, and would leave such a step to a few tasks.
+    """
+    spark = rows.sparkSession
+    partitions = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(partitions, *keys)

@@ -10,13 +10,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marginbook.operators.joins import lookup
+from marginbook.operators.joins import lookup, spread
 from marginbook.operators.timesheet import tally
 from marginbook.sources.scratch import materialize
 
-# In the search keys below, a text that is compared whole rather than with a character left out.
-WHOLE = 0
-
 
 def repair_codes(entries: DataFrame, projects: DataFrame) -> DataFrame:
     """For each unregistered timesheet code, the registered code that was probably meant.
@@ -24,80 +21,78 @@ def repair_codes(entries: DataFrame, projects: DataFrame) -> DataFrame:
     ``method`` is ``prefix`` if a name was typed directly after a registered code, ``one_edit`` if
     just one registered code is one character away, ``ambiguous`` if several are, or ``none``.
     """
-    registered = projects.where(F.col("project_code") != "").select("project_code").distinct()
+    registered = projects.where(F.col("project_code") != "").select("project_code")
     booked = tally(entries, "project_code").where(F.col("project_code").isNotNull())
-    strays = booked.join(registered, "project_code", "left_anti")
-    strays = materialize(strays.selectExpr("project_code", "entries", "hours AS total_hours"))
+    strays = booked.join(registered.distinct(), "project_code", "left_anti")
+    strays = strays.selectExpr("project_code", "entries", "hours AS total_hours")
+    prefixed = materialize(_with_longest_prefix(strays, registered))
+    near = _one_edit_away(prefixed.where(F.col("prefix").isNull()), registered)
 
-    # The lowest and highest omitted character are enough to tell one candidate from several. A key
-    # has at most one row per character on either side, so neither is worth combining before the shuffle.
-    key = ["gap", "remainder"]
-    index = (
-        _registered_keys(registered, _longest_code(strays))
-        .repartition(*key)
-        .groupBy(*key)
-        .agg(_restored(F.min("omitted")).alias("lowest"), _restored(F.max("omitted")).alias("highest"))
-    )
-    is_prefix = F.col("is_prefix")
-    # Spark's size estimates ignore that each code became many keys, and would have it broadcast them.
-    found = (
-        _stray_keys(strays, _longest_code(projects))
-        .join(index.hint("merge"), key)
-        .groupBy("project_code")
-        .agg(
-            F.max(F.when(is_prefix, F.col("remainder"))).alias("longest_prefix"),
-            F.min(F.when(~is_prefix, F.col("lowest"))).alias("lowest"),
-            F.max(F.when(~is_prefix, F.col("highest"))).alias("highest"),
-        )
-    )
     only_one = F.col("lowest") == F.col("highest")
-    method = F.when(F.col("longest_prefix").isNotNull(), "prefix").when(only_one, "one_edit")
-    return strays.join(found, "project_code", "left").select(
+    method = F.when(F.col("prefix").isNotNull(), "prefix").when(only_one, "one_edit").when(~only_one, "ambiguous")
+    return prefixed.join(near, "project_code", "left").select(
         *strays.columns,
-        method.when(~only_one, "ambiguous").otherwise("none").alias("method"),
-        F.coalesce("longest_prefix", F.when(only_one, F.col("lowest"))).alias("suggested_code"),
+        method.otherwise("none").alias("method"),
+        F.coalesce("prefix", F.when(only_one, F.col("lowest"))).alias("suggested_code"),
     )
 
 
-def _longest_code(rows: DataFrame) -> Column:
-    return rows.agg(F.max(F.length("project_code"))).scalar()
-
-
-def _without(position: Column) -> Column:
-    return F.overlay("project_code", F.lit(""), position, 1)
-
+def _code_lengths(codes: DataFrame) -> Column:
+    """The few different lengths that these codes have, as an array to use in any other table."""
+    return codes.agg(F.collect_set(F.length("project_code"))).scalar()
 
-def _restored(omitted: Column) -> Column:
-    return F.when(F.col("gap") == WHOLE, F.col("remainder")).otherwise(F.overlay("remainder", omitted, "gap", 0))
 
+def _with_longest_prefix(strays: DataFrame, registered: DataFrame) -> DataFrame:
+    """Add the longest registered ``prefix`` of each code that no ASCII letter or digit follows."""
+    code, length = F.col("project_code"), F.col("length")
+    name_follows = F.substring(code, length + 1, 1).rlike("[^A-Za-z0-9]")
+    cuts = strays.withColumn("lengths", _code_lengths(registered)).select(code, F.explode("lengths").alias("length"))
+    longest = (
+        cuts.where(name_follows)
+        .withColumn("prefix", F.left(code, length))
+        .join(registered.distinct().toDF("prefix"), "prefix", "left_semi")
+        .groupBy("project_code")
+        .agg(F.left(code, F.max(length)).alias("prefix"))
+    )
+    return strays.join(longest, "project_code", "left")
 
-def _key(gap: Column | int, remainder: Column, is_prefix: bool = False) -> Column:
-    return F.struct(F.lit(gap).alias("gap"), remainder.alias("remainder"), F.lit(is_prefix).alias("is_prefix"))
 
+def _one_edit_away(strays: DataFrame, registered: DataFrame) -> DataFrame:
+    """Of the registered codes one edit from a stray one, the ``lowest`` and the ``highest``.
 
-def _registered_keys(registered: DataFrame, longest_stray: Column) -> DataFrame:
-    """Each code whole, and with each of its characters left out in turn."""
-    code, gap = F.col("project_code"), F.col("gap")
-    within_reach = registered.where(F.length(code) <= longest_stray + 1)
-    gaps = within_reach.withColumn("gap", F.explode(F.sequence(F.lit(WHOLE), F.length(code))))
-    remainder = F.when(gap == WHOLE, code).otherwise(_without(gap))
-    return gaps.select(gap, remainder.alias("remainder"), F.substring(code, gap, 1).alias("omitted"))
+    Two codes are one edit apart if leaving a character out of one gives the other, or if leaving out
+    the same position of both gives the same. Two candidates are enough to tell one from several, so
+    a remainder keeps one row per position, however many codes share it.
+    """
+    key = ["remainder_hash", "remainder"]
+    wanted = _remainders(strays, _code_lengths(registered))
+    restored = F.overlay("remainder", "omitted", "gap", 0)
+    index = (
+        _remainders(registered.distinct(), _code_lengths(strays))
+        .join(wanted, key, "left_semi")
+        .groupBy(*key, F.col("gap").alias("registered_gap"))
+        .agg(F.min(restored).alias("lowest"), F.max(restored).alias("highest"))
+    )
+    either_is_whole = F.greatest("gap", "registered_gap") > F.length("remainder") + 1
+    return (
+        wanted.join(index, key)
+        .where(either_is_whole | (F.col("gap") == F.col("registered_gap")))
+        .groupBy("project_code")
+        .agg(F.min("lowest").alias("lowest"), F.max("highest").alias("highest"))
+    )
 
 
-def _stray_keys(strays: DataFrame, longest_registered: Column) -> DataFrame:
-    """The keys under which the index holds every code that a stray one could stand for."""
-    code, at = F.col("project_code"), F.col("at")
-    last = F.least(F.length(code), longest_registered) + 1
-    positions = strays.withColumn("at", F.explode(F.sequence(F.lit(1), last)))
-    within_reach = F.length(code) <= last
-    on_character = within_reach & (at <= F.length(code))
-    wrong_character = F.when(on_character, _key(at, _without(at)))
-    extra_character = F.when(on_character, _key(WHOLE, _without(at)))
-    missing_character = F.when(within_reach, _key(at, code))
-    name_starts = F.substring(code, at, 1).rlike("[^A-Za-z0-9]")
-    run_into_name = F.when(name_starts, _key(WHOLE, F.substring(code, 1, at - 1), is_prefix=True))
-    keys = F.array(wrong_character, extra_character, missing_character, run_into_name)
-    return positions.select("project_code", F.inline(keys)).where(F.col("gap").isNotNull())
+def _remainders(codes: DataFrame, other_lengths: Column) -> DataFrame:
+    """Each code with each of its characters ``omitted`` in turn, and whole, with a ``gap`` past its end."""
+    code, length, gap = F.col("project_code"), F.length("project_code"), F.col("gap")
+    within_reach = codes.where(F.arrays_overlap(other_lengths, F.sequence(length - 1, length + 1))).select(code)
+    gaps = F.explode(F.array_append(F.sequence(F.lit(1), length), length + 2))
+    remainders = spread(within_reach, F.xxhash64(code)).withColumn("gap", gaps)
+    remainders = remainders.withColumns(
+        {"remainder": F.overlay(code, F.lit(""), gap, 1), "omitted": F.substring(code, gap, 1)}
+    )
+    # Spark's size estimates ignore that each code became many rows, and would have it broadcast them.
+    return remainders.withColumn("remainder_hash", F.xxhash64("remainder")).hint("merge")
 
 
 def plain_form(text: str) -> Column:

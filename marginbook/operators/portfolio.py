@@ -10,10 +10,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marginbook.functions.arithmetic import comparable, guarded_percent, round_half_even, share, total
-from marginbook.operators.joins import single_row
 from marginbook.operators.percentiles import exact_percentiles
 from marginbook.operators.ranking import number_rows, top_rows
-from marginbook.settings import REGISTER_ORDER, STATUSES, UNKNOWN
+from marginbook.settings import PROJECT_TYPES, REGISTER_ORDER, STATUSES, UNKNOWN
 
 DISTRIBUTION_PERCENTS = (25, 50, 75, 90)
 
@@ -76,25 +75,33 @@ def failure_rate() -> Column:
     return share(failed, watched).alias("failure_rate")
 
 
-def overall_profitability(financials: DataFrame) -> DataFrame:
-    """One row with the number of projects, their totals and their counts per profit class."""
-    return financials.agg(F.count("*").alias("project_count"), *profit_totals(), *profit_class_counts())
+def top_performer() -> Column:
+    """Aggregate: code, name, profit and margin of the project with the highest profit."""
+    return _first_project(-F.col("profit"), "profit").alias("top_performer")
 
 
-def financial_highlights(financials: DataFrame, departments: DataFrame) -> DataFrame:
-    """One row with project hours, mean price, and department labor as such and as a share of cost.
+def biggest_concern() -> Column:
+    """Aggregate: the same for the lowest profit, which is called its ``loss`` whatever its sign."""
+    return _first_project(F.col("profit"), "loss").alias("biggest_concern")
 
-    Labor comes from the departments, so unlike the hours it includes uncoded and unregistered work.
-    """
-    payroll = single_row(departments.agg(total("total_labor_cost").alias("labor")))["labor"]
-    totals = financials.agg(
-        total("total_hours").alias("total_work_hours"),
-        F.avg("contract_price").alias("average_project_size"),
-        total("total_cost").alias("total_cost"),
+
+def _first_project(order: Column, profit_name: str) -> Column:
+    project = F.expr(f"struct(project_code, project_name, profit AS {profit_name}, profit_margin AS margin)")
+    return F.min_by(project, F.struct(order, *REGISTER_ORDER))
+
+
+def best_type() -> Column:
+    """Aggregate: the type with the higher total profit, the first on a tie; null unless both occur."""
+    types = (
+        F.expr(f"struct(-sum(profit) FILTER (WHERE project_type = '{name}') AS shortfall, '{name}' AS name)")
+        for name in PROJECT_TYPES
     )
-    labor_share = guarded_percent("total_labor_cost", "total_cost")
-    with_labor = totals.withColumn("total_labor_cost", payroll)
-    return with_labor.withColumn("labor_cost_percentage", labor_share).drop("total_cost")
+    return F.when(F.min("project_type") < F.max("project_type"), F.least(*types)["name"]).alias("best_type")
+
+
+def overall_profitability(financials: DataFrame) -> DataFrame:
+    """One row with the number of projects, their totals and their counts per profit class."""
+    return financials.agg(F.count("*").alias("project_count"), *profit_totals(), *profit_class_counts())
 
 
 def metric_statistics(financials: DataFrame, metric: str, by: str) -> DataFrame:
@@ -207,15 +214,3 @@ def most_profitable(financials: DataFrame, count: int = 20) -> DataFrame:
 def largest_losses(financials: DataFrame, count: int = 20) -> DataFrame:
     """The largest losses, among projects that make one."""
     return bottom_projects(financials.where(F.col("profit") < 0), "profit", count)
-
-
-def top_performer(financials: DataFrame) -> DataFrame:
-    """Code, name, profit and margin of the project with the highest profit."""
-    best = top_projects(financials, "profit", 1)
-    return best.selectExpr("project_code", "project_name", "profit", "profit_margin AS margin")
-
-
-def biggest_concern(financials: DataFrame) -> DataFrame:
-    """The same for the lowest profit, which is called its ``loss`` whatever its sign."""
-    worst = bottom_projects(financials, "profit", 1)
-    return worst.selectExpr("project_code", "project_name", "profit AS loss", "profit_margin AS margin")

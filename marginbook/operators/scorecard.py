@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marginbook.operators.costing import project_financials, project_workload
+from marginbook.operators.costing import booked_workload, project_financials
 from marginbook.operators.portfolio import profit_totals, success_rate
 from marginbook.operators.ranking import number_rows
 from marginbook.operators.timesheet import bookings
@@ -17,7 +17,7 @@ RANK_PLACES = 4
 def workbook_scorecard(entries: DataFrame, projects: DataFrame, salaries: DataFrame) -> DataFrame:
     """Hours, profit, success rate and best project of every workbook, ranked by profit."""
     booked = bookings(entries, WORKBOOK)
-    financials = project_financials(projects, project_workload(booked, salaries, WORKBOOK), WORKBOOK)
+    financials = project_financials(projects, booked_workload(booked, salaries, WORKBOOK), WORKBOOK)
     effort = booked.groupBy(*WORKBOOK).agg(F.sum("entries").alias("entries"), F.sum("hours").alias("booked_hours"))
     outcome = financials.groupBy(*WORKBOOK).agg(
         F.count("*").alias("project_count"),

@@ -50,9 +50,9 @@ def active_projects(entries: DataFrame) -> DataFrame:
     )
     level = F.lit(["department_week", "department", "week", "all"])[F.grouping_id().cast("int")]
     cube = cells.cube("department", "week").agg(
-        level.alias("level"), F.sum("entries").alias("entries"), _distinct_codes(F.col("codes")).alias(
-            "active_projects"
-        )
+        level.alias("level"),
+        F.sum("entries").alias("entries"),
+        _distinct_codes(F.col("codes")).alias("active_projects"),
     )
     return cube.select("level", "department", "week", "entries", "active_projects")
 

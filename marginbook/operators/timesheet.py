@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marginbook.functions.cells import coerce_number, project_code, week_label
@@ -38,12 +38,10 @@ def parsed_once(rows: DataFrame, *columns: str) -> DataFrame:
 def tally(entries: DataFrame, *keys: str) -> DataFrame:
     """The ``entries``, ``hours`` and non-null ``tasks`` of each combination of keys, null included.
 
-    This is the only step that sees every entry. It adds up within each task before it shuffles,
-    so a project or department with most of the entries costs no more than any other.
+    Entries are added up within each task before they are shuffled, so a project or department
+    with most of them costs no more than any other.
     """
-    totals = entries.groupBy(*keys).agg(
-        F.count("*").alias("entries"), F.sum("hours").alias("hours"), F.count("task").alias("tasks")
-    )
+    totals = entries.groupBy(*keys).agg(*_tallied())
     # Tasks are left out so that their text, the bulk of a timesheet, is read only where it counts.
     return parsed_once(totals, *keys, "entries", "hours")
 
@@ -54,3 +52,14 @@ def bookings(entries: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     ``scope`` names columns, such as the workbook, whose values are to be kept apart.
     """
     return tally(entries, *scope, "project_code", "department")
+
+
+def code_tallies(entries: DataFrame, *keys: str) -> DataFrame:
+    """From one scan, the tally per project code and each of these keys. ``tallied_by`` names the key."""
+    groups = entries.groupingSets([["project_code", key] for key in keys], "project_code", *keys)
+    tallied_by = F.coalesce(*(F.when(F.grouping(key) == 0, key) for key in keys))
+    return groups.agg(tallied_by.alias("tallied_by"), *_tallied())
+
+
+def _tallied() -> list[Column]:
+    return [F.count("*").alias("entries"), F.sum("hours").alias("hours"), F.count("task").alias("tasks")]

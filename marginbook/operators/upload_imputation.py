@@ -14,7 +14,7 @@ from marginbook.operators.imputation import (
     impute_from_prices,
     write_back,
 )
-from marginbook.operators.joins import lookup
+from marginbook.operators.joins import lookup, spread
 from marginbook.operators.price_model import FEATURES, fit_price_model, predict_prices
 from marginbook.operators.registers import AMOUNTS
 from marginbook.operators.small_forest import fit_and_predict
@@ -65,7 +65,7 @@ def _predict(features: DataFrame, forest: ForestSettings, task_projects: int) ->
     fits_task = F.col("upload_projects") <= task_projects
     schema = features.select(*key, F.col("contract_price").alias("predicted_price")).schema
     ordinary = features.where(fits_task).select(*key, *FEATURES, "contract_price", "is_complete")
-    predictions = ordinary.groupBy(*UPLOAD).applyInArrow(predict_upload, schema)
+    predictions = spread(ordinary, *UPLOAD).groupBy(*UPLOAD).applyInArrow(predict_upload, schema)
     for (upload_id,) in features.where(~fits_task).select(*UPLOAD).distinct().toLocalIterator():
         huge = features.where(F.col("upload_id") == upload_id)
         model = fit_price_model(huge.where("is_complete"), forest)

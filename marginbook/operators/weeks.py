@@ -8,7 +8,7 @@ from marginbook.functions.dates import latest_occurrence, month_and_day, utc_day
 from marginbook.operators.costing import labor_total, with_pay
 from marginbook.operators.ranking import with_position
 from marginbook.operators.registers import labor_budgets
-from marginbook.operators.timesheet import tally
+from marginbook.operators.timesheet import parsed_once, tally
 
 ON_TIME_DAYS = 13
 MOVING_WEEKS = 4
@@ -32,7 +32,12 @@ def weekly_activity(entries: DataFrame) -> DataFrame:
 
     A label has no year and sorts as text. For real weeks, put a date in the ``week`` column first.
     """
-    return with_position(weekly_totals(tally(entries, "week", "project_code")).drop("entries"), ["week"])
+    return numbered_weeks(tally(entries, "project_code", "week"))
+
+
+def numbered_weeks(week_codes: DataFrame) -> DataFrame:
+    """``weekly_activity`` from a tally per ``week`` and code."""
+    return with_position(weekly_totals(week_codes).drop("entries"), ["week"])
 
 
 def with_label_date(rows: DataFrame) -> DataFrame:
@@ -70,12 +75,10 @@ def project_burn(entries: DataFrame, salaries: DataFrame, projects: DataFrame) -
     ``remaining_profit`` is null for a code without a complete register row. The running sums see
     one row per week, however many entries a project has.
     """
-    booked = tally(with_calendar_week(entries), "project_code", "week_start", "department")
-    weeks = (
-        with_pay(booked.dropna(subset=["project_code", "week_start"]), salaries)
-        .groupBy("project_code", "week_start")
-        .agg(F.sum("hours").alias("hours"), labor_total().alias("labor_cost"))
-    )
+    key = ["project_code", "week_start"]
+    paid = with_pay(with_calendar_week(entries), salaries)
+    totals = paid.groupBy(*key).agg(F.sum("hours").alias("hours"), labor_total().alias("labor_cost"))
+    weeks = parsed_once(totals, *key).dropna(subset=key)
     so_far = Window.partitionBy("project_code").orderBy("week_start")
     cost_so_far = F.sum("labor_cost").over(so_far)
     return weeks.join(labor_budgets(projects), "project_code").select(

@@ -11,6 +11,7 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marginbook.functions.arithmetic import guarded_percent, total
 from marginbook.functions.formatting import status_heading, truncate_name
 from marginbook.operators import departments, periods, portfolio
 from marginbook.operators.joins import single_row
@@ -19,6 +20,20 @@ from marginbook.settings import Thresholds
 
 Sections = Mapping[str, DataFrame]
 
+EXECUTIVE_SUMMARY = {
+    "overview": (
+        "total_revenue",
+        "total_cost",
+        "total_profit",
+        "weighted_margin",
+        "profitable_count",
+        "loss_making_count",
+        "break_even_count",
+    ),
+    "key_findings": ("top_performer", "biggest_concern", "most_productive_department", "success_rate"),
+    "financial_highlights": ("total_work_hours", "average_project_size", "total_labor_cost", "labor_cost_percentage"),
+}
+
 
 def stack(sections: Sections) -> DataFrame:
     """One row per ``section``, ``position`` and ``measure``, with the labels and the ``value``."""
@@ -124,20 +139,33 @@ def status_report(financials: DataFrame) -> DataFrame:
     )
 
 
-def executive_summary(financials: DataFrame, summary: DataFrame) -> DataFrame:
-    """One record for management, nested as ``overview``, ``key_findings`` and ``financial_highlights``."""
-    overview = F.struct(*portfolio.profit_totals(), *portfolio.profit_class_counts())
-    findings = F.struct(
-        single_row(portfolio.top_performer(financials)).alias("top_performer"),
-        single_row(portfolio.biggest_concern(financials)).alias("biggest_concern"),
-        departments.most_productive(summary).scalar().alias("most_productive_department"),
-        "success_rate",
-    )
-    return financials.agg(overview.alias("overview"), portfolio.success_rate()).select(
-        "overview",
-        findings.alias("key_findings"),
-        single_row(portfolio.financial_highlights(financials, summary)).alias("financial_highlights"),
+def key_figures(financials: DataFrame, summary: DataFrame, limits: Thresholds = Thresholds()) -> DataFrame:
+    """One row with all that the executive summary and the management rules look at.
+
+    Each table is read once, so neither has to be stored. Labor comes from the departments, so
+    unlike ``total_work_hours`` it includes uncoded and unregistered work.
+    """
+    projects = financials.agg(
+        F.count("*").alias("project_count"),
+        total("total_hours").alias("total_work_hours"),
+        F.avg("contract_price").alias("average_project_size"),
+        F.stddev_samp("efficiency_score").alias("efficiency_deviation"),
+        *portfolio.profit_totals(),
+        *portfolio.profit_class_counts(),
+        portfolio.success_rate(),
+        portfolio.failure_rate(),
+        portfolio.top_performer(),
+        portfolio.biggest_concern(),
+        portfolio.best_type(),
     )
+    staff = single_row(departments.department_figures(summary, limits.overload_factor))
+    both = projects.withColumn("staff", staff).select(*projects.columns, "staff.*")
+    return both.withColumn("labor_cost_percentage", guarded_percent("total_labor_cost", "total_cost"))
+
+
+def executive_summary(figures: DataFrame) -> DataFrame:
+    """The ``key_figures`` as one nested record for management."""
+    return figures.select(*(F.struct(*members).alias(part) for part, members in EXECUTIVE_SUMMARY.items()))
 
 
 def flat_executive_summary(record: DataFrame) -> DataFrame:
@@ -158,28 +186,9 @@ def flat_executive_summary(record: DataFrame) -> DataFrame:
     )
 
 
-def management_figures(financials: DataFrame, summary: DataFrame, limits: Thresholds = Thresholds()) -> DataFrame:
-    """One row with everything that the management rules look at."""
-    costliest = summary.orderBy(F.desc("total_labor_cost"), "department").limit(1)
-    overloaded = departments.overloaded(summary, limits.overload_factor)
-    return financials.agg(
-        F.count("*").alias("project_count"),
-        F.stddev_samp("efficiency_score").alias("efficiency_deviation"),
-        *portfolio.profit_totals(),
-        *portfolio.profit_class_counts(),
-        portfolio.failure_rate(),
-    ).withColumns(
-        {
-            "labor_share": single_row(portfolio.financial_highlights(financials, summary))["labor_cost_percentage"],
-            "costliest_department": single_row(costliest)["department"],
-            "overloaded_count": overloaded.agg(F.count("*")).scalar(),
-            "best_type": single_row(portfolio.best_project_type(financials))["project_type"],
-        }
-    )
-
-
 def recommendations(figures: DataFrame, limits: Thresholds = Thresholds()) -> DataFrame:
-    """The rules that fire on ``management_figures``, with the figure or the name they are about."""
+    """The rules that fire on ``key_figures``, with the figure or the name they are about."""
+    labor_share = figures.labor_cost_percentage
     rules = {
         "project_management": [
             _rule("loss_making", figures.loss_making_count > 0, value=figures.loss_making_count),
@@ -194,7 +203,7 @@ def recommendations(figures: DataFrame, limits: Thresholds = Thresholds()) -> Da
         ],
         "finance": [
             _rule("low_margin", figures.weighted_margin < limits.margin, value=figures.weighted_margin),
-            _rule("labor_share", figures.labor_share > limits.labor_share, value=figures.labor_share),
+            _rule("labor_share", labor_share > limits.labor_share, value=labor_share),
         ],
         "strategy": [
             _rule("replicate_top", figures.project_count > 0),

@@ -43,10 +43,32 @@ class Books:
         """The entries added up per project code and department."""
         return timesheet.bookings(self.entries)
 
+    @cached_property
+    def week_codes(self) -> DataFrame:
+        """The entries added up per project code and week label."""
+        return timesheet.tally(self.entries, "project_code", "week")
+
+    @cached_property
+    def workload(self) -> DataFrame:
+        """Hours, labor cost, departments and tasks of every code in the timesheet."""
+        return costing.project_workload(self.entries, self.salaries)
+
+    def share_bookings(self) -> "Books":
+        """Take the workload from the bookings, so that a query on both scans the timesheet once."""
+        self.workload = costing.booked_workload(self.bookings, self.salaries)
+        return self
+
     def store_bookings(self) -> "Books":
         """Scan the timesheet now, once, for a job that derives several outputs from the bookings."""
         self.bookings = materialize(self.bookings)
-        return self
+        return self.share_bookings()
+
+    def store_tallies(self) -> "Books":
+        """Like ``store_bookings``, with ``week_codes`` from the same scan."""
+        stored = materialize(timesheet.code_tallies(self.entries, "department", "week"), partition_by="tallied_by")
+        self.bookings = stored.where("tallied_by = 'department'").drop("tallied_by", "week")
+        self.week_codes = stored.where("tallied_by = 'week'").drop("tallied_by", "department")
+        return self.share_bookings()
 
     def register(self, project_type: str) -> DataFrame:
         """All rows of one type's register, coded or not, with their cells still as text."""
@@ -74,13 +96,9 @@ class Books:
             return registers.combine_registers(self.gs_projects, self.iss_projects)
         return registers.clean_register(self.register_rows)
 
-    def workload(self) -> DataFrame:
-        """Hours, labor cost, departments and tasks of every code in the timesheet."""
-        return costing.project_workload(self.bookings, self.salaries)
-
     def financials(self, status: bool = True) -> DataFrame:
         """The financials of every project, from its amounts as recorded."""
-        return costing.project_financials(self.projects(status), self.workload())
+        return costing.project_financials(self.projects(status), self.workload)
 
     def stored_financials(self, *columns: str) -> DataFrame:
         """These columns of the financials, computed now for a job that reads them several times."""

@@ -16,10 +16,9 @@ Chart = tuple[str, str]
 def write_dashboard(books: Books, financials: DataFrame, summary: DataFrame, folder: str) -> dict[Chart, DataFrame]:
     """Write every chart's table to ``dashboard/<page>/<table>``; return them by page and name.
 
-    ``financials`` and the department ``summary`` must be stored tables.
+    The ``financials`` and the books' tallies must be stored tables.
     """
     builders: dict[Chart, Callable[[], DataFrame]] = {
-        ("time_series", "weekly_activity"): partial(weeks.weekly_activity, books.entries),
         ("main", "margin_box_stats"): partial(charts.margin_box_stats, financials),
         ("main", "margin_outliers"): partial(charts.margin_outliers, financials),
         ("main", "top_profit"): partial(portfolio.top_projects, financials, "profit", 10),
@@ -32,6 +31,7 @@ def write_dashboard(books: Books, financials: DataFrame, summary: DataFrame, fol
         ("efficiency", "efficiency_trend"): partial(trends.efficiency_trend, financials),
         ("departments", "department_productivity"): partial(departments.productivity, summary),
         ("status", "status_breakdown"): partial(portfolio.status_breakdown, financials),
+        ("time_series", "weekly_activity"): partial(weeks.numbered_weeks, books.week_codes),
     }
 
     def write(page: str, name: str) -> DataFrame:

@@ -5,6 +5,7 @@ only once everything is there. ``sources.versions.current_version`` finds it.
 """
 
 import hashlib
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -18,6 +19,7 @@ from marginbook.plans import analyses, reports
 from marginbook.plans.books import Books
 from marginbook.plans.dashboard import write_dashboard
 from marginbook.session import run_concurrently
+from marginbook.settings import Thresholds
 from marginbook.sources import files
 from marginbook.sources.history import History
 from marginbook.sources.scratch import materialize
@@ -37,7 +39,7 @@ class Run:
 
 def imputed_financials(books: Books) -> DataFrame:
     """The financials of every project, with missing prices and costs estimated first."""
-    features = materialize(project_features(books.projects(), books.workload()))
+    features = materialize(project_features(books.projects(), books.workload))
     filled = impute_financials(features, books.settings)
     return measure_projects(filled).select(*PROJECT_LABELS, *IMPUTATION_FLAGS, *PROJECT_FIGURES)
 
@@ -54,7 +56,7 @@ def run_portfolio_job(
     report_date = report_date or today()
     batch = _batch_name(spark, output_dir, report_date)
     with new_version(spark, output_dir) as folder:
-        books.store_bookings()
+        books.store_tallies()
         financials, summary = run_concurrently(
             spark,
             [
@@ -65,12 +67,12 @@ def run_portfolio_job(
         run = Run(folder, financials, summary, batch)
         outputs = [
             partial(write_dashboard, books, financials, summary, folder),
-            partial(_write_analyses, financials, folder),
+            partial(_write_analysis, analyses.efficiency_analysis, run),
+            partial(_write_analysis, analyses.profitability_analysis, run),
             partial(reports.write_financial_report, financials, summary, folder),
-            partial(reports.write_executive_summary, financials, summary, folder),
             partial(reports.write_department_report, summary, folder),
             partial(reports.write_status_report, financials, folder),
-            partial(reports.write_recommendations, financials, summary, folder, books.settings.thresholds),
+            partial(_brief_management, run, books.settings.thresholds),
         ]
         if history:
             outputs.append(partial(_record_history, run, history, report_date))
@@ -88,9 +90,14 @@ def _batch_name(spark: SparkSession, output_dir: str, report_date: date) -> str:
     return f"analysis-{report_date}-{destination}-after-{last_finished}"
 
 
-def _write_analyses(financials: DataFrame, folder: str) -> None:
-    for analysis in (analyses.efficiency_analysis, analyses.profitability_analysis):
-        write_table(analyses.stack(analysis(financials)), f"{folder}/tables/{analysis.__name__}")
+def _write_analysis(analysis: Callable[[DataFrame], analyses.Sections], run: Run) -> None:
+    write_table(analyses.stack(analysis(run.financials)), f"{run.folder}/tables/{analysis.__name__}")
+
+
+def _brief_management(run: Run, limits: Thresholds) -> None:
+    figures = materialize(analyses.key_figures(run.financials, run.departments, limits))
+    reports.write_executive_summary(figures, run.folder)
+    reports.write_recommendations(figures, run.folder, limits)
 
 
 def _record_history(run: Run, history: History, report_date: date) -> None:

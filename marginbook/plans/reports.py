@@ -38,19 +38,16 @@ def write_status_report(financials: DataFrame, folder: str) -> DataFrame:
     return report
 
 
-def write_recommendations(
-    financials: DataFrame, summary: DataFrame, folder: str, limits: Thresholds = Thresholds()
-) -> DataFrame:
-    """The management rules that fire."""
-    figures = analyses.management_figures(financials, summary, limits)
+def write_recommendations(figures: DataFrame, folder: str, limits: Thresholds = Thresholds()) -> DataFrame:
+    """The management rules that fire on the key figures."""
     report = write_table(analyses.recommendations(figures, limits), f"{folder}/tables/recommendations")
     write_text(wording.recommendations(report), f"{folder}/reports/recommendations")
     return report
 
 
-def write_executive_summary(financials: DataFrame, summary: DataFrame, folder: str) -> DataFrame:
-    """The nested record for management, as one JSON object with its generation time."""
-    record = write_table(analyses.executive_summary(financials, summary), f"{folder}/tables/executive_summary")
+def write_executive_summary(figures: DataFrame, folder: str) -> DataFrame:
+    """The key figures for management, as one nested JSON object with its generation time."""
+    record = write_table(analyses.executive_summary(figures), f"{folder}/tables/executive_summary")
     write_json(record.select(F.current_timestamp().alias("generated_at"), "*"), f"{folder}/reports/executive_summary")
     return record
 
@@ -66,7 +63,7 @@ def daily_log_entry(snapshots: DataFrame, file_path: str) -> DataFrame:
     """The row by which the report log records a daily report on these snapshots."""
     summary = periods.period_summary(snapshots).withColumn("avg_profit_margin", F.col("mean_margin").cast("double"))
     return summary.drop("mean_margin").select(
-        F.lit("daily_summary").alias("report_type"), F.lit(file_path).alias("file_path"), json_object("*").alias(
-            "summary"
-        )
+        F.lit("daily_summary").alias("report_type"),
+        F.lit(file_path).alias("file_path"),
+        json_object("*").alias("summary"),
     )

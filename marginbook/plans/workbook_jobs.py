@@ -21,10 +21,9 @@ from marginbook.sources.workbooks import SHEET_TABLES, Uploads, sheet_table
 CONTROL_TOTALS = {"timesheet": "hours", "gs": "contract_price", "iss": "contract_price"}
 
 
-def upload_bookings(raw_rows: DataFrame, settings: Settings = Settings()) -> DataFrame:
-    """Each upload's entries, added up per project code and department."""
-    entries = timesheet.clean_entries(sheet_table(raw_rows, "timesheet"), settings.code_prefixes)
-    return timesheet.bookings(entries, UPLOAD)
+def upload_entries(raw_rows: DataFrame, settings: Settings = Settings()) -> DataFrame:
+    """Each upload's time entries."""
+    return timesheet.clean_entries(sheet_table(raw_rows, "timesheet"), settings.code_prefixes)
 
 
 def upload_projects(raw_rows: DataFrame, settings: Settings = Settings()) -> DataFrame:
@@ -39,7 +38,7 @@ def upload_projects(raw_rows: DataFrame, settings: Settings = Settings()) -> Dat
 def predict_upload_prices(uploads: Uploads, model: PipelineModel | None, settings: Settings = Settings()) -> DataFrame:
     """A given model's price for every uploaded project that lacks one, from its own upload's workload."""
     raw_rows = uploads.raw_rows()
-    workload = costing.project_workload(upload_bookings(raw_rows, settings), scope=UPLOAD)
+    workload = costing.project_workload(upload_entries(raw_rows, settings), scope=UPLOAD)
     return predict_prices(model, imputation.project_features(upload_projects(raw_rows, settings), workload, UPLOAD))
 
 
@@ -61,10 +60,10 @@ def analyze(uploads: Uploads, salaries: DataFrame, folder: str, settings: Settin
     department summaries are written under ``tables``.
     """
     raw_rows = uploads.raw_rows()
-    bookings = materialize(upload_bookings(raw_rows, settings))
+    bookings = materialize(timesheet.bookings(upload_entries(raw_rows, settings), UPLOAD))
 
     def write_financials() -> DataFrame:
-        workload = costing.project_workload(bookings, salaries, UPLOAD)
+        workload = costing.booked_workload(bookings, salaries, UPLOAD)
         features = materialize(imputation.project_features(upload_projects(raw_rows, settings), workload, UPLOAD))
         labels = (*UPLOAD, *REGISTER_ORDER, "project_code", "project_name", "method", "is_complete")
         financials = costing.measure_projects(impute_uploads(features, settings))

@@ -73,7 +73,7 @@ def scatter_sample(spark: SparkSession, data_dir: str, size: int = 500) -> DataF
 
 def dashboard_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the table of every chart, and return each table's page and number of stored rows."""
-    books = Books(spark, data_dir).store_bookings()
+    books = Books(spark, data_dir).store_tallies()
     financials = books.stored_financials(*PROJECT_LABELS, *PROJECT_FIGURES)
     with run_folder(spark, output_dir) as folder:
         tables = write_dashboard(books, financials, books.department_summary(), folder)

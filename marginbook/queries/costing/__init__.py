@@ -32,12 +32,12 @@ def costed_timesheet(spark: SparkSession, data_dir: str) -> DataFrame:
 def project_workload(spark: SparkSession, data_dir: str) -> DataFrame:
     """What was booked on each code in the timesheet, and whether a register knows the code."""
     books = Books(spark, data_dir)
-    return quality.with_registration(books.workload(), books.projects(status=False)).select(*WORKLOAD, "registered")
+    return quality.with_registration(books.workload, books.projects(status=False)).select(*WORKLOAD, "registered")
 
 
 def project_labor_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labor cost of each code in the timesheet."""
-    return Books(spark, data_dir).workload().select("project_code", "labor_cost")
+    return Books(spark, data_dir).workload.select("project_code", "labor_cost")
 
 
 def project_financials(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,7 +44,8 @@ def departments_by_labor_cost(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def most_productive_department(spark: SparkSession, data_dir: str) -> DataFrame:
     """The department that serves most projects per hour worked."""
-    return departments.most_productive(department_summary(spark, data_dir))
+    figures = departments.department_figures(department_summary(spark, data_dir))
+    return figures.selectExpr("most_productive_department AS department")
 
 
 def _ranking(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -74,19 +75,19 @@ def overloaded_departments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def department_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Departments ranked by the mean profit per hour of the projects they worked on."""
-    books = Books(spark, data_dir)
+    books = Books(spark, data_dir).share_bookings()
     return departments.efficiency(books.bookings, books.financials(status=False))
 
 
 def department_top_projects(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """The registered projects that took most of each department's time, and how they paid off."""
-    books = Books(spark, data_dir)
+    books = Books(spark, data_dir).share_bookings()
     return departments.main_projects(books.bookings, books.salaries, books.financials(), count)
 
 
 def department_profit_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue and profit shared among departments by hours, so that they add up to the portfolio's."""
-    books = Books(spark, data_dir)
+    books = Books(spark, data_dir).share_bookings()
     return departments.profit_attribution(books.bookings, books.financials(status=False))
 
 

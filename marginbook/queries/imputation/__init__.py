@@ -45,7 +45,7 @@ def cost_ratio_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
 def project_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price model's input: every project's amounts and workload, and whether it is complete."""
     books = Books(spark, data_dir)
-    features = imputation.project_features(books.projects(status=False), costing.project_workload(books.bookings))
+    features = imputation.project_features(books.projects(status=False), costing.project_workload(books.entries))
     return features.select(*PROJECT_ID, *AMOUNTS, *price_model.FEATURES, "is_complete")
 
 

@@ -54,8 +54,9 @@ def overall_profitability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def financial_highlights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Project hours, the mean price, and the departments' labor cost with its share of all cost."""
-    books = Books(spark, data_dir)
-    return portfolio.financial_highlights(books.financials(status=False), books.department_summary())
+    books = Books(spark, data_dir).share_bookings()
+    figures = analyses.key_figures(books.financials(), books.department_summary())
+    return analyses.executive_summary(figures).select("financial_highlights.*")
 
 
 def labor_cost_share(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,9 +165,11 @@ def largest_losses(spark: SparkSession, data_dir: str, count: int = 20) -> DataF
 
 def top_performer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The project with the highest profit."""
-    return portfolio.top_performer(Books(spark, data_dir).financials(status=False))
+    financials = Books(spark, data_dir).financials(status=False)
+    return financials.agg(portfolio.top_performer()).dropna().select("top_performer.*")
 
 
 def biggest_concern(spark: SparkSession, data_dir: str) -> DataFrame:
     """The project with the lowest profit."""
-    return portfolio.biggest_concern(Books(spark, data_dir).financials(status=False))
+    financials = Books(spark, data_dir).financials(status=False)
+    return financials.agg(portfolio.biggest_concern()).dropna().select("biggest_concern.*")

@@ -22,7 +22,7 @@ def hours_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_register_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Codes that are registered more than once, whether they conflict, and the labor they repeat."""
     books = Books(spark, data_dir)
-    return quality.duplicate_codes(books.projects(status=False), books.workload())
+    return quality.duplicate_codes(books.projects(status=False), books.workload)
 
 
 def repeated_entries(spark: SparkSession, data_dir: str) -> DataFrame:

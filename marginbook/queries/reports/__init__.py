@@ -1,7 +1,5 @@
 """The written reports, the main job that produces them all, and the way they print figures."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +10,6 @@ from marginbook.plans import analyses, reports, wording
 from marginbook.plans.books import Books
 from marginbook.plans.portfolio_job import run_portfolio_job
 from marginbook.queries.common import PROJECT_ID, run_folder
-from marginbook.session import run_concurrently
 from marginbook.settings import REGISTER_ORDER
 from marginbook.sources.scratch import materialize, scratch_path
 from marginbook.sources.sinks import write_json, write_text
@@ -21,11 +18,9 @@ from marginbook.sources.tables import read_table
 REPORTED_FIGURES = ("contract_price", "total_hours", "total_cost", "profit", "profit_margin", "efficiency_score")
 
 
-def _both_sides(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    """Stored project financials and department summary, from one scan of the timesheet."""
-    books = Books(spark, data_dir).store_bookings()
-    financials = books.financials().select(*PROJECT_LABELS, *REPORTED_FIGURES)
-    return run_concurrently(spark, [partial(materialize, rows) for rows in (financials, books.department_summary())])
+def _key_figures(spark: SparkSession, data_dir: str) -> DataFrame:
+    books = Books(spark, data_dir).share_bookings()
+    return analyses.key_figures(books.financials(), books.department_summary())
 
 
 def portfolio_analysis_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -35,20 +30,22 @@ def portfolio_analysis_job(spark: SparkSession, data_dir: str, output_dir: str |
 
 def financial_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the main financial report as text, and return its figures."""
+    books = Books(spark, data_dir).store_bookings()
+    financials = books.stored_financials(*PROJECT_ID, "status", *REPORTED_FIGURES)
     with run_folder(spark, output_dir) as folder:
-        return reports.write_financial_report(*_both_sides(spark, data_dir), folder)
+        return reports.write_financial_report(financials, books.department_summary(), folder)
 
 
 def executive_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the summary for management as nested JSON, and return it as one flat row."""
     with run_folder(spark, output_dir) as folder:
-        return analyses.flat_executive_summary(reports.write_executive_summary(*_both_sides(spark, data_dir), folder))
+        return analyses.flat_executive_summary(reports.write_executive_summary(_key_figures(spark, data_dir), folder))
 
 
 def recommendations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the advice of the management rules that fire, and return those rules."""
     with run_folder(spark, output_dir) as folder:
-        return reports.write_recommendations(*_both_sides(spark, data_dir), folder)
+        return reports.write_recommendations(_key_figures(spark, data_dir), folder)
 
 
 def department_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -77,8 +77,7 @@ class DatedTable:
 
     def import_rows(self, rows: DataFrame) -> None:
         """Start the table with rows from an earlier system, exactly as they are. Happens once."""
-        by_month = rows.withColumn("report_month", month_start("report_date")).hint("rebalance", "report_date")
-        self._stored.append(by_month.sortWithinPartitions("report_month", "report_date"), IMPORT_BATCH)
+        self._stored.append(rows.withColumn("report_month", month_start("report_date")), IMPORT_BATCH)
 
     def append(self, rows: DataFrame, report_date: date, batch: str | None = None) -> str:
         """Store the rows under a date, all or none, and return the name of the batch.

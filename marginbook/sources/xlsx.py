@@ -6,6 +6,7 @@ workbook is acceptable, is decided in Spark; see ``workbooks``.
 
 import io
 import posixpath
+import string
 import sys
 from collections.abc import Iterator
 from itertools import islice
@@ -36,6 +37,7 @@ ROW_SCHEMA = pa.schema(
 )
 # Stands in the sheet column of a final row, which only a file that was read to its end gets.
 END_OF_FILE = "end"
+FIRST_COLUMNS = {letter: number for number, letter in enumerate(string.ascii_uppercase, start=1)}
 ROWS_PER_BATCH = 10_000
 BYTES_PER_READ = 2**18
 
@@ -134,7 +136,11 @@ def _cells(row: Element, shared: list[str]) -> dict[int, str]:
     values, column = {}, 0
     for cell in row.findall(namespace + "c"):
         address, kind = cell.get("r"), cell.get("t")
-        column = _column_number(address.rstrip("0123456789")) if address else column + 1
+        if address:
+            letters = address.rstrip("0123456789")
+            column = FIRST_COLUMNS.get(letters) or _column_number(letters)
+        else:
+            column += 1
         if kind == "inlineStr":
             value = "".join(map(_text, cell.findall(namespace + "is")))
         else:
