@@ -1,55 +1,98 @@
 """Command line for the jobs. Spark's own options come from ``spark-submit`` or its defaults file."""
 
 import argparse
+import json
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
 from marginbook.functions.dates import Period
-from marginbook.plans import reports, workbook_jobs
+from marginbook.plans import pricing, reports, workbook_jobs
 from marginbook.plans.backfill import backfill_snapshots, month_ends
 from marginbook.plans.books import Books
 from marginbook.plans.portfolio_job import run_portfolio_job
-from marginbook.queries import streams
 from marginbook.queries.catalog import all_queries
 from marginbook.session import start_session
+from marginbook.settings import Settings
+from marginbook.sources.database import Database
 from marginbook.sources.history import History
 from marginbook.sources.sinks import write_table
 from marginbook.sources.versions import new_version
 from marginbook.sources.workbooks import open_uploads
+from marginbook.streaming.ingest import EntryIngest, WorkbookIngest
+from marginbook.streaming.projects import BudgetMonitor, CostMonitor
+from marginbook.streaming.totals import DepartmentSpend, HistoryAlerts, WeeklyActivity
 
 STREAMS = {
-    "entries": streams.stream_timesheet_ingest,
-    "workbooks": streams.stream_workbook_ingest,
-    "costs": streams.stream_cost_monitor,
-    "budgets": streams.stream_budget_overruns,
-    "weeks": streams.stream_weekly_activity,
-    "spend": streams.stream_department_spend,
-    "alerts": streams.stream_history_alerts,
+    "entries": EntryIngest,
+    "workbooks": WorkbookIngest,
+    "costs": CostMonitor,
+    "budgets": BudgetMonitor,
+    "weeks": WeeklyActivity,
+    "spend": DepartmentSpend,
+    "alerts": HistoryAlerts,
+}
+SHARED_OPTIONS = {
+    "input": {"required": True, "help": "folder with the input tables"},
+    "output": {"required": True, "help": "folder for the results; each run adds a version"},
+    "history": {"required": True, "help": "folder with the history tables"},
+    "model": {"required": True, "help": "folder with the versions of the price model"},
+    "settings": {"type": Path, "help": "JSON file with the settings that differ from the defaults"},
+    "xlsx": {"help": "folder of xlsx files to take the timesheets and registers from"},
+    "date": {"type": date.fromisoformat, "help": "report date (default: today in UTC)"},
+    "start": {"type": date.fromisoformat, "help": "first day of the range (default: the first of its last month)"},
+    "end": {"type": date.fromisoformat, "help": "last day of the range (default: today in UTC)"},
 }
 
-# A command returns the folder in which its results are.
+# A command returns where its results are.
 Command = Callable[[SparkSession, argparse.Namespace], str]
 
 
+def _books(spark: SparkSession, options: argparse.Namespace) -> Books:
+    settings = Settings.from_json(options.settings.read_text(encoding="utf-8")) if options.settings else Settings()
+    return Books(spark, options.input, settings)
+
+
 def analyze(spark: SparkSession, options: argparse.Namespace) -> str:
     """Impute, measure and report on the whole portfolio."""
-    uploaded = open_uploads(spark, options.input, options.xlsx).newest_tables() if options.xlsx else {}
+    uploads = open_uploads(spark, options.input, options.xlsx) if options.xlsx else None
     history = History(spark, options.history) if options.history else None
-    return run_portfolio_job(Books(spark, options.input, **uploaded), options.output, history, options.date).folder
+    return run_portfolio_job(_books(spark, options), options.output, history, options.date, uploads).folder
 
 
 def workbooks(spark: SparkSession, options: argparse.Namespace) -> str:
     """Load uploaded workbooks, merge them into the input tables, or analyse each by itself."""
-    uploads, books = open_uploads(spark, options.input, options.xlsx), Books(spark, options.input)
+    uploads, books = open_uploads(spark, options.input, options.xlsx), _books(spark, options)
     with new_version(spark, options.output) as folder:
         if options.action == "ingest":
             workbook_jobs.ingest(uploads, folder)
+            overview = uploads.verdicts
         elif options.action == "reload":
-            workbook_jobs.reload(uploads, books, folder)
+            overview = workbook_jobs.reload(uploads, books, folder)
         else:
-            write_table(workbook_jobs.analyze(uploads, books.salaries, folder), f"{folder}/tables/overview")
+            overview = workbook_jobs.analyze(uploads, books.salaries, folder, books.settings)
+        write_table(overview, f"{folder}/tables/overview")
+    return folder
+
+
+def train(spark: SparkSession, options: argparse.Namespace) -> str:
+    """Train the price model on the complete projects, and store it."""
+    if folder := pricing.store_price_model(_books(spark, options), options.model):
+        return folder
+    raise SystemExit("too few projects have both a price and a cost to learn from")
+
+
+def price(spark: SparkSession, options: argparse.Namespace) -> str:
+    """Estimate the prices that uploaded workbooks lack, with the stored model."""
+    model = pricing.load_price_model(spark, options.model)
+    uploads = open_uploads(spark, options.input, options.xlsx)
+    features = pricing.upload_features(uploads, _books(spark, options).settings)
+    with new_version(spark, options.output) as folder:
+        workbook_jobs.quarantine(uploads, folder)
+        write_table(pricing.price_uploads(model, features), f"{folder}/tables/prices")
     return folder
 
 
@@ -63,16 +106,38 @@ def daily_report(spark: SparkSession, options: argparse.Namespace) -> str:
     return folder
 
 
+def period_report(spark: SparkSession, options: argparse.Namespace) -> str:
+    """Report on a range of dates in history: totals, types, statuses, top departments and alerts."""
+    history, period = History(spark, options.history), Period.of(options.start, options.end)
+    with new_version(spark, options.output) as folder:
+        reports.write_period_report(history.projects.read(period), history.departments.read(period), folder)
+    return folder
+
+
 def backfill(spark: SparkSession, options: argparse.Namespace) -> str:
     """Rebuild month-end project snapshots from the entries that were known on each date."""
-    dates = month_ends(Period(options.start, options.end))
-    backfill_snapshots(Books(spark, options.input), History(spark, options.history).projects, dates)
+    dates = month_ends(Period.of(options.start, options.end))
+    backfill_snapshots(_books(spark, options), History(spark, options.history).projects, dates)
     return options.history
 
 
+def sync_database(spark: SparkSession, options: argparse.Namespace) -> str:
+    """Copy to a SQL database the project and department snapshots that it does not hold yet."""
+    database = Database(**json.loads(options.connection.read_text(encoding="utf-8")))
+    history = History(spark, options.history)
+    tables = (history.projects, history.departments)
+    for table in tables:
+        database.store(table.read(), table.name)
+    return ", ".join(table.name for table in tables)
+
+
 def stream(spark: SparkSession, options: argparse.Namespace) -> str:
     """Bring a streaming job's tables up to date with the files that have arrived."""
-    STREAMS[options.job](spark, options.input, options.state)
+    job = STREAMS[options.job](_books(spark, options), options.state)
+    if options.every:
+        job.start(processingTime=options.every).awaitTermination()
+    else:
+        job.catch_up()
     return options.state
 
 
@@ -87,44 +152,41 @@ def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands. Its result has the chosen one as ``command``."""
     parser = argparse.ArgumentParser(prog="marginbook", description="Project costing and profitability on Spark.")
     commands = parser.add_subparsers(required=True)
-    folders = {
-        "input": "folder with the input tables",
-        "output": "folder for the results; each run adds a version",
-        "history": "folder with the history tables",
-        "state": "folder for the job's checkpoint and tables",
-    }
-
-    def add(command: Command, *required: str) -> argparse.ArgumentParser:
+
+    def add(command: Command, *shared: str) -> argparse.ArgumentParser:
         sub = commands.add_parser(command.__name__.replace("_", "-"), help=command.__doc__, description=command.__doc__)
         sub.set_defaults(command=command)
-        for name in required:
-            sub.add_argument(f"--{name}", required=True, help=folders[name])
+        for name in shared:
+            sub.add_argument(f"--{name}", **SHARED_OPTIONS[name])
         return sub
 
-    xlsx = {"help": "folder of xlsx files to take the timesheets and registers from"}
-    report_date = {"type": date.fromisoformat, "help": "report date (default: today in UTC)"}
-
-    sub = add(analyze, "input", "output")
-    sub.add_argument("--xlsx", **xlsx)
+    sub = add(analyze, "input", "output", "settings", "xlsx", "date")
     sub.add_argument("--history", help="also append snapshots to the history in this folder, and report on it")
-    sub.add_argument("--date", **report_date)
 
-    sub = add(workbooks, "input", "output")
+    sub = add(workbooks, "input", "output", "settings", "xlsx")
     sub.add_argument("action", choices=["ingest", "reload", "analyze"])
-    sub.add_argument("--xlsx", **xlsx)
 
-    add(daily_report, "history", "output").add_argument("--date", **report_date)
+    add(train, "input", "model", "settings")
+    add(price, "input", "model", "output", "settings", "xlsx")
+    add(daily_report, "history", "output", "date")
+    add(period_report, "history", "output", "start", "end")
+    add(backfill, "input", "history", "settings", "start", "end")
+
+    sub = add(sync_database, "history")
+    sub.add_argument("--connection", type=Path, required=True, help="JSON file with the JDBC url and its properties")
 
-    sub = add(backfill, "input", "history")
-    sub.add_argument("--start", type=date.fromisoformat, required=True, help="first day of the range")
-    sub.add_argument("--end", type=date.fromisoformat, required=True, help="last day of the range")
+    sub = add(stream, "input", "settings")
+    sub.add_argument("job", choices=list(STREAMS))
+    sub.add_argument("--state", required=True, help="folder for the job's checkpoint and tables")
+    sub.add_argument("--every", help="keep running, and look for new files at this interval, such as '5 minutes'")
 
-    add(stream, "input", "state").add_argument("job", choices=list(STREAMS))
     add(query, "input", "output").add_argument("name", choices=sorted(all_queries()), metavar="name")
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one command and print where its results are."""
+    """Run one command, log its progress, and print where its results are."""
     options = build_parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("marginbook").setLevel(logging.INFO)
     print(options.command(SparkSession.getActiveSession() or start_session(), options))

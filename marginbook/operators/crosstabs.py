@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marginbook.functions.arithmetic import comparable
+from marginbook.functions.arithmetic import comparable, share
 from marginbook.functions.formatting import text
-from marginbook.operators.costing import with_labor_cost
+from marginbook.operators.costing import labor_total, with_labor_cost, with_pay
 from marginbook.operators.ranking import with_position
 from marginbook.operators.registers import first_per_code
 from marginbook.sources.tables import constant_table
@@ -121,3 +121,27 @@ def labor_cost_cube(bookings: DataFrame, salaries: DataFrame, projects: DataFram
     codes = F.when(F.grouping("department") == 1, F.sum("counted_codes")).otherwise(F.sum("codes"))
     cube = cells.cube(*dimensions).agg(F.grouping_id().cast("int").alias("level"), *sums, codes.alias("projects"))
     return cube.selectExpr("level", *dimensions, "entries", "hours AS total_hours", "labor_cost", "projects")
+
+
+def stage_costs(entries: DataFrame, salaries: DataFrame, projects: DataFrame) -> DataFrame:
+    """Hours, cost and distinct codes per project type and stage of work, with the stage's share of its type's cost.
+
+    A code takes the type of its first register row. Entries without a stage form a stage of their own.
+    """
+    totals = (
+        with_pay(entries, salaries)
+        .groupBy("project_code", "stage")
+        .agg(F.sum("hours").alias("hours"), labor_total().alias("labor_cost"))
+    )
+    stages = (
+        totals.join(first_per_code(projects, "project_type"), "project_code", "left")
+        .fillna(UNASSIGNED, ["project_type"])
+        .groupBy("project_type", "stage")
+        .agg(
+            F.count("project_code").alias("projects"),
+            F.sum("hours").alias("total_hours"),
+            F.sum("labor_cost").alias("labor_cost"),
+        )
+    )
+    type_cost = F.sum("labor_cost").over(Window.partitionBy("project_type"))
+    return stages.withColumn("cost_share", share("labor_cost", type_cost))

@@ -5,6 +5,7 @@ the cost. With too few, both take the median. ``price_imputed`` and ``cost_imput
 from recorded amounts. These operators read their input several times: pass a stored table.
 """
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -18,6 +19,8 @@ from marginbook.operators.price_model import MIN_TRAINING_ROWS, fit_price_model,
 from marginbook.operators.registers import AMOUNTS, is_complete
 from marginbook.settings import PROJECT_TYPES, REGISTER_ORDER, Settings
 
+logger = logging.getLogger(__name__)
+
 # What is assumed where no complete project says otherwise.
 DEFAULT_AMOUNTS = {"contract_price": 1_000_000.0, "purchase_cost": 800_000.0}
 DEFAULT_COST_RATIO = 0.8
@@ -62,13 +65,13 @@ def imputation_profile(features: DataFrame, scope: Sequence[str] = ()) -> DataFr
     return profile.withColumn("method", method)
 
 
-def with_cost_ratio(features: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Add the ``type_ratio`` of cost to price, and the ``adjusted_ratio`` for the project's team size."""
+def with_cost_ratio(rows: DataFrame, features: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """Add the ``type_ratio`` of cost to price in ``features``, and the ``adjusted_ratio`` for a row's team size."""
     profile = imputation_profile(features, scope).select(*scope, "type_ratios", "mean_departments")
     if scope:
-        profiled = lookup(features, profile.select(*scope, F.struct("*").alias("profile")), scope)
+        profiled = lookup(rows, profile.select(*scope, F.struct("*").alias("profile")), scope)
     else:
-        profiled = features.withColumn("profile", single_row(profile))
+        profiled = rows.withColumn("profile", single_row(profile))
     type_ratio = F.coalesce(F.col("profile.type_ratios")[F.col("project_type")], F.lit(DEFAULT_COST_RATIO))
     extra_departments = F.coalesce(F.col("num_departments") - F.col("profile.mean_departments"), F.lit(0.0))
     adjusted_ratio = clip(type_ratio * (extra_departments * RATIO_PER_DEPARTMENT + 1), *COST_RATIO_LIMITS)
@@ -78,7 +81,7 @@ def with_cost_ratio(features: DataFrame, scope: Sequence[str] = ()) -> DataFrame
 def estimate_costs(features: DataFrame) -> DataFrame:
     """The projects without a cost, with an ``estimated_cost`` where their price is recorded."""
     price = F.col("contract_price")
-    uncosted = with_cost_ratio(features).where(F.col("purchase_cost") <= 0)
+    uncosted = with_cost_ratio(features.where("purchase_cost <= 0"), features)
     return uncosted.withColumn("estimated_cost", F.when(price > 0, price * F.col("adjusted_ratio")))
 
 
@@ -109,36 +112,53 @@ def median_prices(features: DataFrame) -> DataFrame:
     return features.where(F.col("contract_price") <= 0).withColumn("predicted_price", F.lit(median))
 
 
-def impute_from_prices(features: DataFrame, predictions: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Fill each row's price from a model's ``predictions``, then its cost from the adjusted ratio."""
-    key = [*scope, *REGISTER_ORDER]
-    predicted = with_cost_ratio(features, scope).join(predictions.select(*key, "predicted_price"), key, "left")
-    filled = fill_missing(predicted, F.col("predicted_price"), F.col("contract_price") * F.col("adjusted_ratio"))
+def fill_incomplete(features: DataFrame, predictions: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """The incomplete projects, each with a missing price from a model and then a missing cost from its ratio.
+
+    ``predictions`` are the rows of ``features`` that lack a price, with their ``predicted_price``.
+    """
+    priced = features.where("contract_price > 0 AND NOT is_complete")
+    incomplete = with_cost_ratio(priced.unionByName(predictions, allowMissingColumns=True), features, scope)
+    filled = fill_missing(incomplete, F.col("predicted_price"), F.col("contract_price") * F.col("adjusted_ratio"))
     return filled.select(*features.columns, *IMPUTATION_FLAGS)
 
 
-def write_back(filled: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Give all rows of a code the amounts and flags of its last incomplete row, the ``donor``.
+def as_recorded(projects: DataFrame) -> DataFrame:
+    """Add flags that say that nothing was imputed."""
+    return projects.withColumns(dict.fromkeys(IMPUTATION_FLAGS, F.lit(False)))
+
+
+def write_back(features: DataFrame, filled: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """Give all projects of a code the amounts and flags of its last ``filled`` row, the ``donor``.
 
     This makes the rows of a code agree, at the price of overwriting recorded amounts when a
     complete row shares its code with an incomplete one.
     """
     key, donated = [*scope, "project_code"], [*AMOUNTS, *IMPUTATION_FLAGS]
-    last = F.max(F.struct(*REGISTER_ORDER, *donated))
-    donors = filled.where(~F.col("is_complete")).groupBy(*key).agg(last.alias("donor"))
-    return lookup(filled, donors, key).withColumns({name: F.coalesce(f"donor.{name}", name) for name in donated})
+    donors = filled.groupBy(*key).agg(F.max(F.struct(*REGISTER_ORDER, *donated)).alias("donor"))
+    with_donor = lookup(as_recorded(features), donors, key)
+    return with_donor.withColumns({name: F.coalesce(f"donor.{name}", name) for name in donated})
+
+
+def impute_from_prices(
+    features: DataFrame, predictions: DataFrame, settings: Settings = Settings(), scope: Sequence[str] = ()
+) -> DataFrame:
+    """All projects, with the amounts of ``fill_incomplete`` written back by code or by row."""
+    filled = fill_incomplete(features, predictions, scope)
+    if settings.writeback == "code":
+        return write_back(features, filled, scope).drop("donor")
+    return as_recorded(features.where("is_complete")).unionByName(filled)
 
 
 def impute_financials(features: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """Fill all missing amounts of a portfolio, and say by which ``method``."""
     profile = imputation_profile(features).first()
+    logger.info("imputation: %s, for %d projects, from %d", profile.method, profile.incomplete, profile.complete)
     if profile.method == "forest":
         model = fit_price_model(features.where("is_complete"), settings.forest) if profile.unpriced else None
-        filled = impute_from_prices(features, predict_prices(model, features))
-        if settings.writeback == "code":
-            filled = write_back(filled).drop("donor")
+        filled = impute_from_prices(features, predict_prices(model, features), settings)
     elif profile.method == "median":
         filled = impute_median(features)
     else:
-        filled = features.withColumns(dict.fromkeys(IMPUTATION_FLAGS, F.lit(False)))
+        filled = as_recorded(features)
     return filled.withColumn("method", F.lit(profile.method))

@@ -20,6 +20,16 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return left.join(right, ["key_hash", *keys], how).drop("key_hash")
 
 
+def unseen(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of a cached batch whose keys are not in a stored table, which may be far larger.
+
+    An anti join alone would shuffle the whole table. Picking out the batch's keys first lets Spark
+    broadcast a batch that is small, and then only scan the table.
+    """
+    keys = list(keys)
+    return batch.join(stored.join(batch, keys, "left_semi"), keys, "left_anti")
+
+
 def single_row(summary: DataFrame) -> Column:
     """A table of at most one row as a struct to use in any other table; null if it has no row.
 

@@ -1,7 +1,7 @@
-"""Finding the registered project behind hours that were booked with a wrong code, or with none.
+"""Finding the project or department behind hours that were booked under a wrong code or name.
 
-Both searches are equi-joins on derived keys. The register side is reduced to one row per key
-first, so no text is ever compared with a list of candidates.
+All searches are equi-joins on derived keys. The known side is reduced to one row per key first, so
+no text is ever compared with a list of candidates.
 """
 
 import unicodedata
@@ -10,8 +10,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marginbook.operators.costing import with_labor_cost
 from marginbook.operators.joins import lookup, spread
 from marginbook.operators.timesheet import tally
+from marginbook.settings import HOURS_PER_YEAR
 from marginbook.sources.scratch import materialize
 
 
@@ -120,3 +122,25 @@ def match_uncoded(entries: DataFrame, projects: DataFrame) -> DataFrame:
     return matched.fillna(0, ["candidates"]).select(
         *texts.columns, "candidates", F.when(F.col("candidates") == 1, F.col("first_code")).alias("matched_code")
     )
+
+
+def repair_departments(entries: DataFrame, salaries: DataFrame) -> DataFrame:
+    """For each department without a listed salary: the listed one it is a spelling of, if just one.
+
+    ``cost_correction`` is what its hours would cost more at that department's rate than at the fallback.
+    """
+    booked = with_labor_cost(tally(entries, "department").dropna(subset="department"), salaries)
+    unlisted = booked.where("rate_is_fallback").withColumn("plain_name", plain_form("department"))
+    listed = salaries.groupBy(plain_form("department").alias("plain_name")).agg(
+        F.count("*").alias("candidates"), F.min(F.struct("department", "annual_salary")).alias("first")
+    )
+    match = F.when(F.col("candidates") == 1, F.col("first"))
+    return unlisted.join(listed, "plain_name", "left").select(
+        "department",
+        "entries",
+        F.col("hours").alias("total_hours"),
+        "labor_cost",
+        F.coalesce("candidates", F.lit(0)).alias("candidates"),
+        match["department"].alias("matched_department"),
+        (F.col("hours") * match["annual_salary"] / HOURS_PER_YEAR - F.col("labor_cost")).alias("cost_correction"),
+    )

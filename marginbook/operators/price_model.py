@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marginbook.operators.joins import lookup
@@ -19,8 +19,9 @@ from marginbook.sources.tables import constant_table
 
 FEATURES = ("total_hours", "num_departments", "num_tasks", "is_gs")
 MIN_TRAINING_ROWS = 11
-# Prices are learned to about 1/256 of a typical one.
+# Prices are learned to about 1/256 of a typical one, and features in 16 steps per doubling.
 PRICE_BITS = 8
+FEATURE_BITS = 4
 BOOTSTRAP_BLOCKS = 4
 EXAMPLES_PER_TASK = 500
 
@@ -71,20 +72,25 @@ def fit_price_model(training: DataFrame, forest: ForestSettings = ForestSettings
 def _examples(training: DataFrame, price_step: float) -> DataFrame:
     """All training rows, pooled into weighted examples with their mean price as ``label``.
 
-    No split can part rows with equal features, and a tree needs only their number and mean price.
-    Pooling them makes the passes of a hundred trees cost what the distinct workloads cost, not
-    what the projects do. Each pool is dealt into a few blocks, which the bootstrap draws from.
+    Trees split between bins, so rows with nearly equal features stay together, and only their
+    number and mean price matter. Pooling them bounds the cost of a hundred trees' passes, however
+    many projects there are. Each pool is dealt into a few blocks, which the bootstrap draws from.
 
     Prices are rounded to ``price_step``, a power of two, so that all sums are exact. Otherwise the
     order in which tasks finish would decide between equally good splits.
     """
     block = F.pmod(F.xxhash64(*REGISTER_ORDER), F.lit(BOOTSTRAP_BLOCKS))
     mean_steps = F.rint(F.avg(F.rint(F.col("contract_price") / price_step)))
-    return training.groupBy(*FEATURES, block.alias("block")).agg(
+    return training.groupBy(*map(_in_steps, FEATURES), block.alias("block")).agg(
         F.count("*").alias("weight"), (mean_steps * price_step).alias("label")
     )
 
 
+def _in_steps(feature: str) -> Column:
+    step = f"pow(2, floor(log2(abs({feature}))) - {FEATURE_BITS})"
+    return F.expr(f"if({feature} = 0, 0D, rint({feature} / {step}) * {step}) AS {feature}")
+
+
 def predict_prices(model: PipelineModel | None, features: DataFrame) -> DataFrame:
     """The rows that lack a price, with their ``predicted_price``; no rows without a model."""
     unpriced = features.where(F.col("contract_price") <= 0)

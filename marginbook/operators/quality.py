@@ -1,21 +1,25 @@
 """The faults that loading tolerates, and what they do to the totals."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marginbook.functions.arithmetic import total
 from marginbook.functions.cells import coerce_number, parse_number, project_code, week_label
+from marginbook.functions.dates import utc_day
 from marginbook.operators.costing import with_labor_cost
 from marginbook.operators.joins import lookup
 from marginbook.operators.registers import is_complete, registrations
+from marginbook.operators.timesheet import parsed_once
 from marginbook.settings import PROJECT_TYPES, UNKNOWN
 from marginbook.sources.schemas import TIMESHEET_CELLS
 from marginbook.sources.scratch import materialize
 from marginbook.sources.tables import constant_table
 
 BUCKETS = ("uncoded", "unregistered", "registered_once", "registered_repeatedly")
+QUIET_DAYS = 60
 
 
 def with_registration(rows: DataFrame, projects: DataFrame) -> DataFrame:
@@ -157,3 +161,16 @@ def repeated_entries(timesheet: DataFrame, prefixes: Sequence[str] = PROJECT_TYP
         "positions",
         (coerce_number("hours") * (F.col("copies") - 1)).alias("extra_hours"),
     )
+
+
+def idle_projects(entries: DataFrame, projects: DataFrame, as_of: date, quiet_days: int = QUIET_DAYS) -> DataFrame:
+    """Projects still marked as in progress for which no entry came in the ``quiet_days`` up to a date.
+
+    Colors are kept by hand, so these have probably ended or stalled. ``last_entry_on`` and
+    ``idle_days`` are null for a project that had no entry at all by then.
+    """
+    day = utc_day("received_at")
+    latest = entries.where(day <= as_of).groupBy("project_code").agg(F.max(day).alias("last_entry_on"))
+    running = lookup(projects.where("status = 'In Progress'"), parsed_once(latest, "project_code"), ["project_code"])
+    timed = running.withColumn("idle_days", F.datediff(F.lit(as_of), "last_entry_on"))
+    return timed.where(F.col("idle_days").isNull() | (F.col("idle_days") >= quiet_days))

@@ -7,18 +7,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marginbook.operators.imputation import (
-    DEFAULT_AMOUNTS,
-    fill_missing,
-    imputation_profile,
-    impute_from_prices,
-    write_back,
-)
+from marginbook.operators.imputation import DEFAULT_AMOUNTS, fill_missing, imputation_profile, impute_from_prices
 from marginbook.operators.joins import lookup, spread
 from marginbook.operators.price_model import FEATURES, fit_price_model, predict_prices
 from marginbook.operators.registers import AMOUNTS
 from marginbook.operators.small_forest import fit_and_predict
-from marginbook.settings import REGISTER_ORDER, ForestSettings, Settings
+from marginbook.settings import ForestSettings, Settings
 from marginbook.sources.scratch import materialize
 
 UPLOAD = ("upload_id",)
@@ -37,9 +31,7 @@ def impute_uploads(
     uses_forest = F.col("method") == "forest"
 
     predictions = _predict(profiled.where(uses_forest & (F.col("unpriced") > 0)), settings.forest, task_projects)
-    modelled = impute_from_prices(profiled.where(uses_forest), predictions, UPLOAD)
-    if settings.writeback == "code":
-        modelled = write_back(modelled, UPLOAD).drop("donor")
+    modelled = impute_from_prices(profiled.where(uses_forest), predictions, settings, UPLOAD)
     return modelled.unionByName(_impute_medians(profiled.where(~uses_forest))).drop("unpriced", "upload_projects")
 
 
@@ -52,22 +44,20 @@ def _impute_medians(features: DataFrame) -> DataFrame:
 
 
 def _predict(features: DataFrame, forest: ForestSettings, task_projects: int) -> DataFrame:
-    """Missing prices: a forest within one task for each ordinary upload, Spark's own for a huge one."""
-    key = [*UPLOAD, *REGISTER_ORDER]
+    """The rows that lack a price, with one from a forest in one task, or from Spark's own for a huge upload."""
     shape = asdict(forest)
 
     def predict_upload(upload: pa.Table) -> pa.Table:
         rows = np.column_stack([upload[name].to_numpy() for name in FEATURES])
         prices, complete = upload["contract_price"].to_numpy(), upload["is_complete"].to_numpy()
         predicted = fit_and_predict(rows[complete], prices[complete], rows[prices <= 0], **shape)
-        return upload.select(key).filter(prices <= 0).append_column("predicted_price", pa.array(predicted))
+        return upload.filter(prices <= 0).append_column("predicted_price", pa.array(predicted))
 
     fits_task = F.col("upload_projects") <= task_projects
-    schema = features.select(*key, F.col("contract_price").alias("predicted_price")).schema
-    ordinary = features.where(fits_task).select(*key, *FEATURES, "contract_price", "is_complete")
-    predictions = spread(ordinary, *UPLOAD).groupBy(*UPLOAD).applyInArrow(predict_upload, schema)
+    schema = features.withColumn("predicted_price", F.col("contract_price")).schema
+    predictions = spread(features.where(fits_task), *UPLOAD).groupBy(*UPLOAD).applyInArrow(predict_upload, schema)
     for (upload_id,) in features.where(~fits_task).select(*UPLOAD).distinct().toLocalIterator():
         huge = features.where(F.col("upload_id") == upload_id)
         model = fit_price_model(huge.where("is_complete"), forest)
-        predictions = predictions.unionByName(predict_prices(model, huge).select(schema.names))
-    return materialize(predictions)
+        predictions = predictions.unionByName(predict_prices(model, huge))
+    return predictions

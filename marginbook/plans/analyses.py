@@ -104,16 +104,18 @@ def financial_report(financials: DataFrame, summary: DataFrame) -> Sections:
     }
 
 
-def period_report(project_snapshots: DataFrame, department_snapshots: DataFrame) -> Sections:
-    """Totals, types, statuses, top departments and alerts over the snapshots of one period."""
+def period_report(project_snapshots: DataFrame, department_snapshots: DataFrame) -> DataFrame:
+    """Totals, types, statuses, top departments and alerts over the snapshots of one period, stacked."""
     alerts = periods.alerts(project_snapshots).withColumnsRenamed({"alert": "item", "row_count": "count"})
-    return {
+    sections = {
         "summary": _overall(periods.period_summary(project_snapshots)),
         "types": _alphabetical(periods.period_by_type(project_snapshots), "project_type"),
         "statuses": _alphabetical(periods.period_by_status(project_snapshots), "status"),
         "departments": periods.top_departments(department_snapshots).withColumnRenamed("department", "item"),
         "alerts": alerts,
     }
+    # Only the alert on losses has a total to report.
+    return stack(sections).where("section <> 'alerts' OR value IS NOT NULL")
 
 
 def status_report(financials: DataFrame) -> DataFrame:

@@ -22,6 +22,10 @@ class Books:
         self.settings = settings
         self._tables = {name: conform(rows, name) for name, rows in tables.items()}
 
+    def with_tables(self, **tables: DataFrame) -> "Books":
+        """The same books with some tables exchanged."""
+        return Books(self.spark, self.folder, self.settings, **(self._tables | tables))
+
     def table(self, name: str) -> DataFrame:
         """An input table as stored."""
         if name not in self._tables:

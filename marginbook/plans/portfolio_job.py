@@ -5,19 +5,22 @@ only once everything is there. ``sources.versions.current_version`` finds it.
 """
 
 import hashlib
+import json
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from marginbook.functions.dates import Period, today
+from marginbook.operators.assumptions import imputation_impact
 from marginbook.operators.costing import PROJECT_FIGURES, PROJECT_LABELS, measure_projects
 from marginbook.operators.imputation import IMPUTATION_FLAGS, impute_financials, project_features
 from marginbook.plans import analyses, reports
 from marginbook.plans.books import Books
 from marginbook.plans.dashboard import write_dashboard
+from marginbook.plans.workbook_jobs import quarantine
 from marginbook.session import run_concurrently
 from marginbook.settings import Thresholds
 from marginbook.sources import files
@@ -25,6 +28,7 @@ from marginbook.sources.history import History
 from marginbook.sources.scratch import materialize
 from marginbook.sources.sinks import write_table
 from marginbook.sources.versions import finished_versions, new_version
+from marginbook.sources.workbooks import Uploads
 
 
 @dataclass(frozen=True)
@@ -45,23 +49,33 @@ def imputed_financials(books: Books) -> DataFrame:
 
 
 def run_portfolio_job(
-    books: Books, output_dir: str, history: History | None = None, report_date: date | None = None
+    books: Books,
+    output_dir: str,
+    history: History | None = None,
+    report_date: date | None = None,
+    uploads: Uploads | None = None,
 ) -> Run:
     """Analyse the books and write all outputs.
 
     Given a ``history``, also append the run's snapshots under ``report_date`` (by default today)
-    and write the daily report on the month to date. After a stop, run the job again as it was.
+    and write the daily report on the month to date. Given ``uploads``, take the timesheet and
+    registers from each file's newest accepted one, and set the rejected ones aside. After a stop,
+    run the job again as it was.
     """
     spark = books.spark
     report_date = report_date or today()
     batch = _batch_name(spark, output_dir, report_date)
     with new_version(spark, output_dir) as folder:
+        if uploads:
+            quarantine(uploads, folder)
+            books = books.with_tables(**uploads.newest_tables())
         books.store_tallies()
-        financials, summary = run_concurrently(
+        financials, summary, _ = run_concurrently(
             spark,
             [
                 lambda: write_table(imputed_financials(books), f"{folder}/tables/project_financials"),
-                lambda: write_table(books.department_summary(), f"{folder}/tables/department_summary"),
+                partial(_write_departments, books, folder),
+                partial(_describe_run, books, report_date, folder),
             ],
         )
         run = Run(folder, financials, summary, batch)
@@ -70,8 +84,8 @@ def run_portfolio_job(
             partial(_write_analysis, analyses.efficiency_analysis, run),
             partial(_write_analysis, analyses.profitability_analysis, run),
             partial(reports.write_financial_report, financials, summary, folder),
-            partial(reports.write_department_report, summary, folder),
             partial(reports.write_status_report, financials, folder),
+            partial(write_table, imputation_impact(financials), f"{folder}/tables/imputation_impact"),
             partial(_brief_management, run, books.settings.thresholds),
         ]
         if history:
@@ -90,6 +104,23 @@ def _batch_name(spark: SparkSession, output_dir: str, report_date: date) -> str:
     return f"analysis-{report_date}-{destination}-after-{last_finished}"
 
 
+def _write_departments(books: Books, folder: str) -> DataFrame:
+    summary = write_table(books.department_summary(), f"{folder}/tables/department_summary")
+    reports.write_department_report(summary, folder)
+    return summary
+
+
+def _describe_run(books: Books, report_date: date, folder: str) -> None:
+    """Record what a reader needs to repeat the run, or to find its Spark logs."""
+    facts = {
+        "input": books.folder,
+        "report_date": str(report_date),
+        "settings": asdict(books.settings),
+        "spark_application": books.spark.sparkContext.applicationId,
+    }
+    files.create(books.spark, f"{folder}/run.json", json.dumps(facts, indent=2, ensure_ascii=False))
+
+
 def _write_analysis(analysis: Callable[[DataFrame], analyses.Sections], run: Run) -> None:
     write_table(analyses.stack(analysis(run.financials)), f"{run.folder}/tables/{analysis.__name__}")
 

@@ -52,6 +52,14 @@ def write_executive_summary(figures: DataFrame, folder: str) -> DataFrame:
     return record
 
 
+def write_period_report(project_snapshots: DataFrame, department_snapshots: DataFrame, folder: str) -> DataFrame:
+    """Totals, types, statuses, top departments and alerts of a period, as one JSON object per figure."""
+    figures = analyses.period_report(project_snapshots, department_snapshots)
+    report = write_table(figures, f"{folder}/tables/period_report")
+    write_json(report.orderBy("section", "position", "measure"), f"{folder}/reports/period_report")
+    return report
+
+
 def write_daily_report(snapshots: DataFrame, period: Period, folder: str) -> DataFrame:
     """Totals and alerts over the project snapshots of a period, normally the month to date."""
     report = write_table(wording.daily_lines(snapshots, period), f"{folder}/tables/daily_report")

@@ -2,13 +2,11 @@
 
 from functools import partial, reduce
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marginbook.functions.cells import coerce_number
 from marginbook.operators import costing, departments, imputation, portfolio, registers, timesheet
-from marginbook.operators.price_model import predict_prices
 from marginbook.operators.upload_imputation import UPLOAD, impute_uploads
 from marginbook.plans.books import Books
 from marginbook.session import run_concurrently
@@ -35,13 +33,6 @@ def upload_projects(raw_rows: DataFrame, settings: Settings = Settings()) -> Dat
     return registers.clean_register(registers.combine_registers(*conformed))
 
 
-def predict_upload_prices(uploads: Uploads, model: PipelineModel | None, settings: Settings = Settings()) -> DataFrame:
-    """A given model's price for every uploaded project that lacks one, from its own upload's workload."""
-    raw_rows = uploads.raw_rows()
-    workload = costing.project_workload(upload_entries(raw_rows, settings), scope=UPLOAD)
-    return predict_prices(model, imputation.project_features(upload_projects(raw_rows, settings), workload, UPLOAD))
-
-
 def quarantine(uploads: Uploads, folder: str) -> DataFrame:
     """Write the rejected uploads, with their bytes and verdicts, to ``quarantine``."""
     return write_table(uploads.rejected(), f"{folder}/quarantine")

@@ -68,6 +68,12 @@ def labor_cost_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     return crosstabs.labor_cost_cube(books.bookings, books.salaries, books.projects())
 
 
+def stage_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which stages of the work take the hours and labor cost of each project type."""
+    books = Books(spark, data_dir)
+    return crosstabs.stage_costs(books.entries, books.salaries, books.projects(status=False))
+
+
 def project_burn(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each registered code's labor cost builds up week by week, and the profit that remains."""
     books = Books(spark, data_dir)

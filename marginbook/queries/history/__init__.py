@@ -224,8 +224,7 @@ def period_report(
     """
     in_period = Period.of(start, end).holds()
     snapshots = (read_table(spark, data_dir, name).where(in_period) for name in (PROJECTS, DEPARTMENTS))
-    # Only the alert on losses has a total to report.
-    return analyses.stack(analyses.period_report(*snapshots)).where("section <> 'alerts' OR value IS NOT NULL")
+    return analyses.period_report(*snapshots)
 
 
 def daily_report(

@@ -1,5 +1,7 @@
 """Estimating the prices and purchase costs that the registers lack."""
 
+from functools import partial
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
@@ -7,12 +9,12 @@ from marginbook.functions import arithmetic
 from marginbook.operators import costing, imputation, price_model
 from marginbook.operators.imputation import COST_RATIO_LIMITS, IMPUTATION_FLAGS
 from marginbook.operators.registers import AMOUNTS, is_complete
-from marginbook.operators.upload_imputation import UPLOAD
-from marginbook.plans import workbook_jobs
+from marginbook.plans import pricing
 from marginbook.plans.books import Books
 from marginbook.plans.portfolio_job import imputed_financials
-from marginbook.queries.common import PROJECT_ID, run_folder
-from marginbook.sources.scratch import materialize
+from marginbook.queries.common import PROJECT_ID
+from marginbook.session import run_concurrently
+from marginbook.sources.scratch import materialize, scratch_path
 from marginbook.sources.workbooks import open_uploads
 
 
@@ -75,8 +77,8 @@ def impute_purchase_cost(spark: SparkSession, data_dir: str) -> DataFrame:
 def imputed_writeback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Imputation with the median as price model, showing each row's donor and what it overwrites."""
     features = _team_sizes(spark, data_dir)
-    filled = imputation.impute_from_prices(features, imputation.median_prices(features))
-    return imputation.write_back(filled).selectExpr(
+    filled = imputation.fill_incomplete(features, imputation.median_prices(features))
+    return imputation.write_back(features, filled).selectExpr(
         *PROJECT_ID,
         *AMOUNTS,
         "donor.project_type AS donor_type",
@@ -104,10 +106,11 @@ def price_model_evaluation(spark: SparkSession, data_dir: str, folds: int = 5) -
 
 def price_model_scoring(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train the forest on the loaded projects, store it, and price the uploads' projects with that copy."""
-    model = price_model.fit_price_model(materialize(project_features(spark, data_dir).where("is_complete")))
-    if model:
-        with run_folder(spark, output_dir) as folder:
-            model.save(f"{folder}/price_model")
-        model = PipelineModel.load(f"{folder}/price_model")
-    prices = workbook_jobs.predict_upload_prices(open_uploads(spark, data_dir), model)
-    return prices.select(*UPLOAD, "project_type", "row_no", "project_code", *costing.WORKLOAD, "predicted_price")
+    model_dir = output_dir or scratch_path(spark, "model")
+
+    def stored_model() -> PipelineModel | None:
+        is_trained = pricing.store_price_model(Books(spark, data_dir), model_dir)
+        return pricing.load_price_model(spark, model_dir) if is_trained else None
+
+    unpack = partial(pricing.upload_features, open_uploads(spark, data_dir))
+    return pricing.price_uploads(*run_concurrently(spark, [stored_model, unpack]))

@@ -1,9 +1,12 @@
 """Data quality: what is wrong with the input, what it costs, and what was probably meant."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marginbook.operators import families, matching, quality, weeks
 from marginbook.plans.books import Books
+from marginbook.queries.common import CLOSING_DATE, PROJECT_ID
 
 
 def input_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,3 +53,16 @@ def uncoded_entry_matching(spark: SparkSession, data_dir: str) -> DataFrame:
 def project_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register rows grouped into projects across re-entry, recoding and renaming."""
     return families.project_families(Books(spark, data_dir).projects(status=False))
+
+
+def department_name_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listed department behind each spelling that is paid the fallback rate, and the cost it misstates."""
+    books = Books(spark, data_dir)
+    return matching.repair_departments(books.entries, books.salaries)
+
+
+def idle_projects(spark: SparkSession, data_dir: str, as_of: date = CLOSING_DATE) -> DataFrame:
+    """The projects still colored as in progress on which nobody has booked for sixty days."""
+    books = Books(spark, data_dir)
+    idle = quality.idle_projects(books.entries, books.gs_projects, as_of)
+    return idle.select(*PROJECT_ID, "project_name", "contract_price", "last_entry_on", "idle_days")

@@ -6,59 +6,48 @@ files that have arrived since. To keep a job running, use its class in ``marginb
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marginbook.operators.timesheet import clean_entries
 from marginbook.plans.books import Books
 from marginbook.sources.scratch import scratch_path
-from marginbook.sources.tables import read_table, stream_table
 from marginbook.streaming.ingest import EntryIngest, WorkbookIngest
+from marginbook.streaming.monitor import Monitor
 from marginbook.streaming.projects import BudgetMonitor, CostMonitor
 from marginbook.streaming.totals import DepartmentSpend, HistoryAlerts, WeeklyActivity
 
 
-def _entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_entries(stream_table(spark, data_dir, "timesheet"))
-
-
-def _state(spark: SparkSession, state_dir: str | None) -> str:
-    return state_dir or scratch_path(spark, "stream")
+def _catch_up(job: type[Monitor], spark: SparkSession, data_dir: str, state_dir: str | None) -> DataFrame:
+    return job(Books(spark, data_dir), state_dir or scratch_path(spark, "stream")).catch_up()
 
 
 def stream_timesheet_ingest(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Clean and cost arriving entries into a table, storing a redelivered row once."""
-    job = EntryIngest(spark, _state(spark, state_dir), read_table(spark, data_dir, "salaries"))
-    return job.catch_up(_entries(spark, data_dir))
+    return _catch_up(EntryIngest, spark, data_dir, state_dir)
 
 
 def stream_workbook_ingest(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Load arriving uploads, keeping each file's newest accepted version and quarantining bad ones."""
-    return WorkbookIngest(spark, _state(spark, state_dir)).catch_up(stream_table(spark, data_dir, "workbooks"))
+    return _catch_up(WorkbookIngest, spark, data_dir, state_dir)
 
 
 def stream_cost_monitor(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Keep every project's hours, labor cost, profit and margin current as entries arrive."""
-    books = Books(spark, data_dir)
-    job = CostMonitor(spark, _state(spark, state_dir), books.projects(status=False), books.salaries)
-    return job.catch_up(_entries(spark, data_dir))
+    return _catch_up(CostMonitor, spark, data_dir, state_dir)
 
 
 def stream_budget_overruns(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Alert when a project's labor cost passes what its price leaves after purchases."""
-    books = Books(spark, data_dir)
-    job = BudgetMonitor(spark, _state(spark, state_dir), books.projects(status=False), books.salaries)
-    return job.catch_up(_entries(spark, data_dir))
+    return _catch_up(BudgetMonitor, spark, data_dir, state_dir)
 
 
 def stream_weekly_activity(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Keep each week label's hours and active projects current, however late its entries come."""
-    return WeeklyActivity(spark, _state(spark, state_dir)).catch_up(_entries(spark, data_dir))
+    return _catch_up(WeeklyActivity, spark, data_dir, state_dir)
 
 
 def stream_department_spend(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Keep each department's hours and labor cost over rolling seven-day windows current."""
-    job = DepartmentSpend(spark, _state(spark, state_dir), read_table(spark, data_dir, "salaries"))
-    return job.catch_up(_entries(spark, data_dir))
+    return _catch_up(DepartmentSpend, spark, data_dir, state_dir)
 
 
 def stream_history_alerts(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Keep each month's loss and low-efficiency alerts current as snapshots are appended."""
-    return HistoryAlerts(spark, _state(spark, state_dir)).catch_up(stream_table(spark, data_dir, "project_snapshots"))
+    return _catch_up(HistoryAlerts, spark, data_dir, state_dir)

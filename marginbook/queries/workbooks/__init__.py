@@ -54,8 +54,8 @@ def portfolio_job(
     spark: SparkSession, data_dir: str, xlsx_dir: str | None = None, output_dir: str | None = None
 ) -> DataFrame:
     """Run the main job straight from workbooks, taking each file's newest upload into one portfolio."""
-    books = Books(spark, data_dir, **open_uploads(spark, data_dir, xlsx_dir).newest_tables())
-    return run_portfolio_job(books, output_dir or scratch_path(spark, "output")).financials
+    books, uploads = Books(spark, data_dir), open_uploads(spark, data_dir, xlsx_dir)
+    return run_portfolio_job(books, output_dir or scratch_path(spark, "output"), uploads=uploads).financials
 
 
 def workbook_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:

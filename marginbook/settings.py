@@ -1,6 +1,7 @@
 """The firm's vocabulary, and the choices a caller may change."""
 
-from collections.abc import Mapping
+import json
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Literal
 
@@ -55,8 +56,21 @@ class Settings:
     row that lacked them.
     """
 
-    code_prefixes: tuple[str, ...] = PROJECT_TYPES
+    code_prefixes: Sequence[str] = PROJECT_TYPES
     register_lengths: Mapping[str, int] = field(default_factory=dict)
     writeback: Literal["code", "row"] = "code"
     forest: ForestSettings = ForestSettings()
     thresholds: Thresholds = Thresholds()
+
+    def __post_init__(self) -> None:
+        if self.writeback not in ("code", "row"):
+            raise ValueError(f"writeback must be 'code' or 'row', not {self.writeback!r}")
+        if isinstance(self.code_prefixes, str) or not (self.code_prefixes and all(self.code_prefixes)):
+            raise ValueError("code_prefixes must list at least one prefix, and no empty one")
+
+    @classmethod
+    def from_json(cls, document: str) -> "Settings":
+        """Settings from a JSON object with any of these fields. An unknown name is an error."""
+        given = json.loads(document)
+        forest, thresholds = ForestSettings(**given.pop("forest", {})), Thresholds(**given.pop("thresholds", {}))
+        return cls(**given, forest=forest, thresholds=thresholds)

@@ -1,5 +1,7 @@
 """The few file operations the library needs, on any file system that Spark can reach."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -14,10 +16,11 @@ def change_stamps(spark: SparkSession, pattern: str) -> tuple[str, ...]:
     return tuple(status.toString() for status in file_system.globStatus(location) or [])
 
 
-def matching(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob pattern."""
-    file_system, location = _locate(spark, pattern)
-    return [status.getPath().toString() for status in file_system.globStatus(location) or []]
+def children(spark: SparkSession, folder: str) -> list[str]:
+    """The paths directly within a folder; none if it does not exist."""
+    file_system, location = _locate(spark, folder)
+    statuses = file_system.listStatus(location) if file_system.exists(location) else []
+    return [status.getPath().toString() for status in statuses]
 
 
 def qualified(spark: SparkSession, path: str) -> str:
@@ -32,10 +35,16 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
-def make_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file; an error if it exists."""
+def create(spark: SparkSession, path: str, content: str) -> None:
+    """Write a small UTF-8 file; an error if it exists."""
     file_system, location = _locate(spark, path)
-    file_system.create(location, False).close()
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(content.encode())
+
+
+def make_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file, which can never be seen half written; an error if it exists."""
+    create(spark, path, "")
 
 
 def remove_at_exit(spark: SparkSession, path: str) -> None:

@@ -24,6 +24,7 @@ from marginbook.sources.versions import BatchTable
 
 IMPORT_BATCH = "import"
 REPLACEMENT = "replace_"
+BATCHES_AT_ONCE = 12
 
 
 class Batch(NamedTuple):
@@ -72,8 +73,7 @@ class DatedTable:
 
     def read_batch(self, batch: str) -> DataFrame:
         """The rows that one batch added."""
-        versions = [version for version in self._stored.versions() if version.label == batch]
-        return self._stored.read(versions).select(*self.schema)
+        return self._stored.read_batch(batch).select(*self.schema)
 
     def import_rows(self, rows: DataFrame) -> None:
         """Start the table with rows from an earlier system, exactly as they are. Happens once."""
@@ -90,7 +90,13 @@ class DatedTable:
 
     def append_all(self, batches: Sequence[Batch]) -> None:
         """Store several batches side by side. Each counts as soon as it is whole."""
-        (last_id,) = self._stored.read().selectExpr(f"coalesce(max({self.id_column}), 0)").first()
+        for start in range(0, len(batches), BATCHES_AT_ONCE):
+            self._append_together(batches[start : start + BATCHES_AT_ONCE])
+
+    def _append_together(self, batches: Sequence[Batch]) -> None:
+        # Ids rise from one group of batches to the next, so the highest is found without reading all history.
+        newest = self._stored.read(self._stored.versions()[-BATCHES_AT_ONCE:])
+        (last_id,) = newest.selectExpr(f"coalesce(max({self.id_column}), 0)").first()
         measures = {name: fixed_point(name, kind) for name, kind in self.schema.items() if kind.startswith("decimal")}
 
         def store(first_id: int, batch: Batch) -> None:

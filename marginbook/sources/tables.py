@@ -12,6 +12,7 @@ from marginbook.sources.schemas import TABLES, Schema, ddl
 
 # Cells may hold commas, doubled quotes and line breaks.
 CSV_OPTIONS = {"header": "true", "multiLine": "true", "escape": '"', "mode": "FAILFAST"}
+FILES_PER_BATCH = 10_000
 
 # Finding a Parquet schema takes a Spark job, so it is remembered for as long as the path is unchanged.
 _stored_schemas: dict[str, tuple[tuple[str, ...], StructType]] = {}
@@ -46,7 +47,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return conform(table, name)
 
 
-def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int = 10_000) -> DataFrame:
+def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The Parquet files at ``<name>.parquet`` as a stream, including those that arrive later.
 
     A backlog is worked off in several batches, so that a stop loses only a bounded amount of work.

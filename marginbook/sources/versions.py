@@ -1,12 +1,15 @@
 """All-or-nothing writes to plain Parquet folders.
 
-Each write goes to a new subfolder ``version=N``, which counts only once it holds a marker file.
-A write that fails or is stopped therefore changes nothing for readers. Nothing is renamed or
-deleted, so this also holds on object stores. One application writes to a folder at a time.
+Each write goes to a new subfolder ``version=N``, which counts only once there is a marker file for
+it in ``_finished``. A write that fails or is stopped therefore changes nothing for readers, and one
+listing finds all that count. Nothing is renamed or deleted, so this also holds on object stores.
+One application writes to a folder at a time.
 """
 
+import logging
 import re
 import threading
+import time
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
@@ -19,8 +22,9 @@ from marginbook.sources import files
 from marginbook.sources.schemas import Schema, ddl
 from marginbook.sources.tables import constant_table
 
-MARKER = "_FINISHED."
-MARKER_PATH = re.compile(rf"(?P<path>.*/version=(?P<number>\d+))/{re.escape(MARKER)}(?P<label>.*)")
+logger = logging.getLogger(__name__)
+
+MARKER_PATH = re.compile(r"(?P<folder>.*)/_finished/(?P<number>\d+)\.(?P<label>.*)")
 _numbering = threading.Lock()
 
 
@@ -34,8 +38,11 @@ class Version(NamedTuple):
 
 def finished_versions(spark: SparkSession, folder: str) -> list[Version]:
     """The folder's finished versions, oldest first."""
-    markers = map(MARKER_PATH.fullmatch, files.matching(spark, f"{folder}/version=*/{MARKER}*"))
-    return sorted(Version(int(found["number"]), unquote(found["label"]), found["path"]) for found in markers)
+    markers = filter(None, map(MARKER_PATH.fullmatch, files.children(spark, f"{folder}/_finished")))
+    return sorted(
+        Version(int(marker["number"]), unquote(marker["label"]), f"{marker['folder']}/version={marker['number']}")
+        for marker in markers
+    )
 
 
 def current_version(spark: SparkSession, folder: str) -> str:
@@ -48,12 +55,15 @@ def current_version(spark: SparkSession, folder: str) -> str:
 @contextmanager
 def new_version(spark: SparkSession, folder: str, label: str = "run") -> Iterator[str]:
     """Give an empty subfolder to write to, and mark it finished if the block raises no error."""
+    started = time.monotonic()
     with _numbering:
-        taken = [int(path.rpartition("=")[2]) for path in files.matching(spark, f"{folder}/version=*")]
-        path = f"{folder}/version={max(taken, default=0) + 1:06d}"
+        taken = filter(None, (re.search(r"/version=(\d+)$", path) for path in files.children(spark, folder)))
+        number = f"{max((int(found[1]) for found in taken), default=0) + 1:06d}"
+        path = f"{folder}/version={number}"
         files.make_folder(spark, path)
     yield path
-    files.make_marker(spark, f"{path}/{MARKER}{quote(label, safe='')}")
+    files.make_marker(spark, f"{folder}/_finished/{number}.{quote(label, safe='')}")
+    logger.info("stored %s in %s after %.1f s", label, path, time.monotonic() - started)
 
 
 class BatchTable:
@@ -75,9 +85,11 @@ class BatchTable:
 
     def append(self, rows: DataFrame, batch: str) -> None:
         """Store the rows, unless a batch of this name is stored already."""
-        if batch not in self.batches():
-            with new_version(self.spark, self.path, batch) as path:
-                rows.select(*self.schema).write.parquet(path, mode="append", partitionBy=self.partition_by)
+        if batch in self.batches():
+            logger.info("%s is already in %s", batch, self.path)
+            return
+        with new_version(self.spark, self.path, batch) as path:
+            rows.select(*self.schema).write.parquet(path, mode="append", partitionBy=self.partition_by)
 
     def read(self, versions: Sequence[Version] | None = None) -> DataFrame:
         """The rows of the given batches, by default all, with the ``version`` that holds each."""
@@ -88,6 +100,10 @@ class BatchTable:
         reader = self.spark.read.schema(ddl(schema)).option("basePath", self.path)
         return reader.parquet(*(version.path for version in versions)).select(*schema)
 
+    def read_batch(self, batch: str) -> DataFrame:
+        """The rows that one batch added."""
+        return self.read([version for version in self.versions() if version.label == batch]).drop("version")
+
 
 class KeyedTable:
     """A table with one current row per key, which an update changes by writing only its own rows.

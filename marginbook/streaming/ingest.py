@@ -1,12 +1,14 @@
 """Loading time entries and workbooks as they arrive."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marginbook.functions.arithmetic import total
 from marginbook.functions.cells import coerce_number
 from marginbook.functions.dates import month_start, utc_day
 from marginbook.operators.costing import with_labor_cost
+from marginbook.operators.joins import unseen
+from marginbook.plans.books import Books
 from marginbook.sources.schemas import SHEET_POSITION, TABLES
 from marginbook.sources.versions import BatchTable, KeyedTable
 from marginbook.sources.workbooks import ACCEPTED, RAW_ROWS, Uploads, arrival_order, sheet_cell
@@ -37,14 +39,13 @@ class EntryIngest(Monitor):
     of receipt included, so only the keys of the months that the batch touches have to be read.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, salaries: DataFrame):
-        super().__init__(spark, folder)
-        self.salaries = salaries
-        self.entries = BatchTable(spark, f"{folder}/entries", {**COSTED_ENTRIES, "month": "date"}, "month")
+    def __init__(self, books: Books, folder: str):
+        super().__init__(books, folder)
+        self.entries = BatchTable(self.spark, f"{folder}/entries", {**COSTED_ENTRIES, "month": "date"}, "month")
 
     def changes(self, stream: DataFrame) -> DataFrame:
         month = month_start(utc_day("received_at"))
-        return with_labor_cost(stream, self.salaries).select(*COSTED_ENTRIES, month.alias("month"))
+        return with_labor_cost(stream, self.books.salaries).select(*COSTED_ENTRIES, month.alias("month"))
 
     def store(self, changes: DataFrame, batch: str) -> None:
         with batch_cache() as keep:
@@ -52,7 +53,7 @@ class EntryIngest(Monitor):
             if self.entries.batches():
                 months = [row.month for row in keep(arrived).select("month").distinct().collect()]
                 known = self.entries.read().where(F.col("month").isin(months))
-                arrived = arrived.join(known, list(SHEET_POSITION), "left_anti")
+                arrived = unseen(arrived, known, list(SHEET_POSITION))
             self.entries.append(arrived, batch)
 
     def read(self) -> DataFrame:
@@ -66,12 +67,14 @@ class WorkbookIngest(Monitor):
     is updated last, so a new version takes the place of the old one all at once.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self.quarantine = BatchTable(spark, f"{folder}/quarantine", {**TABLES["workbooks"], "verdict": "string"})
-        self.raw_rows = BatchTable(spark, f"{folder}/raw_rows", RAW_ROWS, "sheet")
+    source = "workbooks"
+
+    def __init__(self, books: Books, folder: str):
+        super().__init__(books, folder)
+        self.quarantine = BatchTable(self.spark, f"{folder}/quarantine", {**TABLES["workbooks"], "verdict": "string"})
+        self.raw_rows = BatchTable(self.spark, f"{folder}/raw_rows", RAW_ROWS, "sheet")
         merge = [*(F.sum(count).alias(count) for count in ("uploads", "rejected")), F.max("newest").alias("newest")]
-        self.files = KeyedTable(spark, f"{folder}/files", FILES, ["source_file"], merge)
+        self.files = KeyedTable(self.spark, f"{folder}/files", FILES, ["source_file"], merge)
 
     def store(self, changes: DataFrame, batch: str) -> None:
         with batch_cache() as keep:

@@ -4,9 +4,13 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from marginbook.operators.timesheet import clean_entries
+from marginbook.plans.books import Books
+from marginbook.sources.tables import FILES_PER_BATCH, stream_table
+
 
 @contextmanager
 def batch_cache() -> Iterator[Callable[[DataFrame], DataFrame]]:
@@ -25,15 +29,18 @@ def batch_cache() -> Iterator[Callable[[DataFrame], DataFrame]]:
 
 
 class Monitor(ABC):
-    """A streaming job whose checkpoint and tables live together in one folder.
+    """A streaming job on the books' ``source`` table, with its checkpoint and tables in one folder.
 
     No job sets a watermark: entries come up to a quarter late, and every one of them must count.
     After a stop, Spark replays the unfinished batch under its old name, and each table stores a
     name only once.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
+    source = "timesheet"
+
+    def __init__(self, books: Books, folder: str):
+        self.books = books
+        self.spark = books.spark
         self.folder = folder
 
     def changes(self, stream: DataFrame) -> DataFrame:
@@ -48,16 +55,19 @@ class Monitor(ABC):
     def read(self) -> DataFrame:
         """The result as of the last stored batch."""
 
-    def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
+    def start(self, files_per_batch: int = FILES_PER_BATCH, **trigger) -> StreamingQuery:
         """Start or resume the job, with a trigger such as ``processingTime="1 minute"``."""
+        stream = stream_table(self.spark, self.books.folder, self.source, files_per_batch)
+        if self.source == "timesheet":
+            stream = clean_entries(stream, self.books.settings.code_prefixes)
         writer = self.changes(stream).writeStream.outputMode("update").foreachBatch(self._on_batch)
         if trigger:
             writer = writer.trigger(**trigger)
         return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
 
-    def catch_up(self, stream: DataFrame) -> DataFrame:
+    def catch_up(self, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
         """Process everything that has arrived since the last run, stop, and return the result."""
-        self.start(stream, availableNow=True).awaitTermination()
+        self.start(files_per_batch, availableNow=True).awaitTermination()
         return self.read()
 
     def _on_batch(self, changes: DataFrame, batch_id: int) -> None:

@@ -1,6 +1,6 @@
 """Watching the cost of projects while their entries arrive."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -9,11 +9,12 @@ from marginbook.functions.dates import utc_day
 from marginbook.operators.costing import labor_total, measure_projects, with_pay
 from marginbook.operators.joins import lookup
 from marginbook.operators.registers import labor_budgets
+from marginbook.plans.books import Books
 from marginbook.settings import REGISTER_ORDER
 from marginbook.sources.schemas import SHEET_POSITION
-from marginbook.sources.scratch import materialize
+from marginbook.sources.tables import FILES_PER_BATCH
 from marginbook.sources.versions import KeyedTable
-from marginbook.streaming.monitor import TotalsMonitor
+from marginbook.streaming.monitor import Monitor, TotalsMonitor
 
 PROJECT_COSTS = {
     "project_type": "string",
@@ -38,22 +39,21 @@ class CostMonitor(TotalsMonitor):
     Spark's state is one row per code. Each batch rewrites only the projects whose code it touched.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, projects: DataFrame, salaries: DataFrame):
-        super().__init__(spark, folder)
-        self.projects = projects
-        self.salaries = salaries
-        self.costs = KeyedTable(spark, f"{folder}/project_costs", PROJECT_COSTS, REGISTER_ORDER)
+    def __init__(self, books: Books, folder: str):
+        super().__init__(books, folder)
+        self.projects = books.projects(status=False)
+        self.costs = KeyedTable(self.spark, f"{folder}/project_costs", PROJECT_COSTS, REGISTER_ORDER)
 
-    def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
+    def start(self, files_per_batch: int = FILES_PER_BATCH, **trigger) -> StreamingQuery:
         nothing_booked = self.projects.selectExpr(
             "*", "0D AS total_hours", "0D AS labor_cost", "timestamp(NULL) AS last_received_at"
         )
         self.costs.upsert(measure_projects(nothing_booked), "registers")
-        return super().start(stream, **trigger)
+        return super().start(files_per_batch, **trigger)
 
     def changes(self, stream: DataFrame) -> DataFrame:
         return (
-            with_pay(stream, self.salaries)
+            with_pay(stream, self.books.salaries)
             .groupBy("project_code")
             .agg(
                 net_hours("hours").alias("total_hours"),
@@ -69,27 +69,29 @@ class CostMonitor(TotalsMonitor):
         return self.costs.read()
 
 
-class BudgetMonitor(TotalsMonitor):
+class BudgetMonitor(Monitor):
     """Alerts on the first day on which a code's labor cost exceeded its budget.
 
     An entry that arrives out of order can move or withdraw an alert, so cost is kept per code and
-    day, and each batch judges the codes that it touched afresh from all their days.
+    day, and each batch judges the codes that it touched afresh from all their days. Those totals
+    grow for good, so they are kept in a table and not in Spark's state.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, projects: DataFrame, salaries: DataFrame):
-        super().__init__(spark, folder)
-        self.budgets = materialize(labor_budgets(projects).where(F.col("budget") > 0))
-        self.salaries = salaries
-        self.daily_costs = KeyedTable(spark, f"{folder}/daily_costs", DAILY_COSTS, ["project_code", "day"])
-        self.overruns = KeyedTable(spark, f"{folder}/overruns", OVERRUNS, ["project_code"])
+    def __init__(self, books: Books, folder: str):
+        super().__init__(books, folder)
+        added = [F.sum("labor_cost").alias("labor_cost")]
+        self.daily_costs = KeyedTable(self.spark, f"{folder}/daily_costs", DAILY_COSTS, ["project_code", "day"], added)
+        self.overruns = KeyedTable(self.spark, f"{folder}/overruns", OVERRUNS, ["project_code"])
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        days = with_pay(stream, self.salaries).groupBy("project_code", utc_day("received_at").alias("day"))
-        return days.agg(labor_total().alias("labor_cost"))
+        paid = with_pay(stream, self.books.salaries)
+        return paid.select("project_code", utc_day("received_at").alias("day"), "hours", "annual_salary")
 
     def store(self, changes: DataFrame, batch: str) -> None:
-        self.daily_costs.upsert(changes, batch)
-        touched = self.daily_costs.read().join(changes, "project_code", "left_semi").join(self.budgets, "project_code")
+        self.daily_costs.upsert(changes.groupBy("project_code", "day").agg(labor_total().alias("labor_cost")), batch)
+        codes = self.daily_costs.changes.read_batch(batch).select("project_code").distinct()
+        budgets = labor_budgets(self.books.projects(status=False)).where(F.col("budget") > 0)
+        touched = self.daily_costs.read().join(codes, "project_code", "left_semi").join(budgets, "project_code")
         so_far = F.sum("labor_cost").over(Window.partitionBy("project_code").orderBy("day"))
         day_over_budget = F.when(comparable("so_far") > comparable("budget"), F.col("day"))
         judged = (

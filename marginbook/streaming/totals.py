@@ -1,16 +1,18 @@
 """Running totals by week, by department and by month of history."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marginbook.functions.dates import month_start
 from marginbook.operators.costing import with_labor_cost
+from marginbook.operators.joins import unseen
 from marginbook.operators.periods import alerts
 from marginbook.operators.weeks import weekly_totals
-from marginbook.sources.versions import KeyedTable
-from marginbook.streaming.monitor import TotalsMonitor
+from marginbook.plans.books import Books
+from marginbook.sources.versions import BatchTable, KeyedTable
+from marginbook.streaming.monitor import Monitor, TotalsMonitor, batch_cache
 
-WEEK_CODES = {"week": "string", "project_code": "string", "entries": "bigint", "hours": "double"}
+WEEK_CODES = {"week": "string", "project_code": "string"}
 WEEKS = {"week": "string", "entries": "bigint", "total_hours": "double", "active_projects": "bigint"}
 SPEND = {
     "department": "string",
@@ -29,25 +31,30 @@ ALERTS = {
 }
 
 
-class WeeklyActivity(TotalsMonitor):
+class WeeklyActivity(Monitor):
     """Keeps each week's hours and exact number of active projects current, from a stream of entries.
 
-    The state is a row per week and code, not a set of codes per week, so a busy week is spread
-    over the cluster like any other.
+    A table remembers which codes each week has had, so that a batch adds only its new ones to the
+    count. It has a row per week and code, which spreads a busy week over the cluster like any other.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self.week_codes = KeyedTable(spark, f"{folder}/week_codes", WEEK_CODES, ["week", "project_code"])
-        self.weeks = KeyedTable(spark, f"{folder}/weeks", WEEKS, ["week"])
+    def __init__(self, books: Books, folder: str):
+        super().__init__(books, folder)
+        self.week_codes = BatchTable(self.spark, f"{folder}/week_codes", WEEK_CODES)
+        added = [F.sum(figure).alias(figure) for figure in WEEKS if figure != "week"]
+        self.weeks = KeyedTable(self.spark, f"{folder}/weeks", WEEKS, ["week"], added)
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        return stream.groupBy("week", "project_code").agg(F.count("*").alias("entries"), F.sum("hours").alias("hours"))
+        return stream.select(*WEEK_CODES, "hours")
 
     def store(self, changes: DataFrame, batch: str) -> None:
-        self.week_codes.upsert(changes, batch)
-        touched = self.week_codes.read().join(changes.select("week").distinct(), "week", "left_semi")
-        self.weeks.upsert(weekly_totals(touched), batch)
+        with batch_cache() as keep:
+            totals = (F.count("*").alias("entries"), F.sum("hours").alias("hours"))
+            booked = keep(changes.groupBy(*WEEK_CODES).agg(*totals))
+            self.week_codes.append(unseen(booked, self.week_codes.read(), list(WEEK_CODES)).dropna(), batch)
+            new_codes = self.week_codes.read_batch(batch)
+            added = booked.drop("project_code").unionByName(new_codes, allowMissingColumns=True)
+            self.weeks.upsert(weekly_totals(added), batch)
 
     def read(self) -> DataFrame:
         return self.weeks.read()
@@ -56,10 +63,9 @@ class WeeklyActivity(TotalsMonitor):
 class DepartmentSpend(TotalsMonitor):
     """Keeps each department's hours and cost over every seven UTC days current, from a stream of entries."""
 
-    def __init__(self, spark: SparkSession, folder: str, salaries: DataFrame):
-        super().__init__(spark, folder)
-        self.salaries = salaries
-        self.windows = KeyedTable(spark, f"{folder}/windows", SPEND, ["department", "window_start"])
+    def __init__(self, books: Books, folder: str):
+        super().__init__(books, folder)
+        self.windows = KeyedTable(self.spark, f"{folder}/windows", SPEND, ["department", "window_start"])
 
     def changes(self, stream: DataFrame) -> DataFrame:
         return (
@@ -69,7 +75,7 @@ class DepartmentSpend(TotalsMonitor):
         )
 
     def store(self, changes: DataFrame, batch: str) -> None:
-        costed = with_labor_cost(changes, self.salaries)
+        costed = with_labor_cost(changes, self.books.salaries)
         bounds = ("window.start AS window_start", "window.end AS window_end")
         self.windows.upsert(costed.selectExpr("*", "hours AS total_hours", *bounds), batch)
 
@@ -80,9 +86,11 @@ class DepartmentSpend(TotalsMonitor):
 class HistoryAlerts(TotalsMonitor):
     """Keeps each report month's alerts current, from a stream of project snapshots."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self.alerts = KeyedTable(spark, f"{folder}/alerts", ALERTS, ["month_start", "alert"])
+    source = "project_snapshots"
+
+    def __init__(self, books: Books, folder: str):
+        super().__init__(books, folder)
+        self.alerts = KeyedTable(self.spark, f"{folder}/alerts", ALERTS, ["month_start", "alert"])
 
     def changes(self, stream: DataFrame) -> DataFrame:
         return alerts(stream.withColumn("month_start", month_start("report_date")), by=["month_start"])

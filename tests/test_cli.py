@@ -1,10 +1,13 @@
 """The commands, from arguments to stored results."""
 
+import json
 from pathlib import Path
 
 import pytest
 
 from marginbook.cli import main
+from marginbook.plans.books import Books
+from marginbook.sources.database import embedded_database
 from marginbook.sources.history import History
 from marginbook.streaming.totals import WeeklyActivity
 from tests.builders import entry, project, read_text, sheet_entry, upload, workbook
@@ -31,9 +34,13 @@ def data(tables):
 
 def test_analyze_xlsx_files_with_history_then_report(spark, command, data, tmp_path):
     (tmp_path / "quarter.xlsx").write_bytes(WORKBOOK)
+    # Cut off on purpose, as a failed upload would be.
+    (tmp_path / "broken.xlsx").write_bytes(WORKBOOK[:100])
     history = ["--history", tmp_path / "history", "--date", "2024-07-31"]
     folder = command("analyze", "--input", data, "--xlsx", tmp_path, "--output", tmp_path / "out", *history)
     assert "    Profit: ¥600.00" in read_text(f"{folder}/reports/financial_report")
+    assert rows_of(spark.read.parquet(f"{folder}/quarantine"), "source_file") == [("broken.xlsx",)]
+    assert json.loads(Path(folder, "run.json").read_text())["report_date"] == "2024-07-31"
 
     command("daily-report", "--output", tmp_path / "daily", *history)
     (logged,) = History(spark, str(tmp_path / "history")).log.read().collect()
@@ -48,15 +55,48 @@ def test_workbooks(command, data, tmp_path, action, result):
     assert (folder / result).is_dir() and (folder / "quarantine").is_dir()
 
 
-def test_backfill(spark, command, data, tmp_path):
+def test_backfill_then_report_and_copy_to_a_database(spark, command, data, tmp_path):
     command("backfill", "--input", data, "--history", tmp_path, "--start", "2024-06-01", "--end", "2024-07-31")
     stored = rows_of(History(spark, str(tmp_path)).projects.read(), "report_date", "profit")
     assert [(str(day), profit) for day, profit in stored] == [("2024-06-30", 400), ("2024-07-31", 100)]
 
+    folder = command("period-report", "--history", tmp_path, "--output", tmp_path / "out", "--end", "2024-06-30")
+    figures = map(json.loads, read_text(f"{folder}/reports/period_report"))
+    assert {figure["value"] for figure in figures if figure["measure"] == "total_profit"} == {400}
+
+    with embedded_database(spark) as database:
+        (tmp_path / "connection.json").write_text(json.dumps({"url": database.url, "connections": 2}))
+        command("sync-database", "--history", tmp_path, "--connection", tmp_path / "connection.json")
+        assert rows_of(spark.read.jdbc(database.url, "project_snapshots"), "report_date", "profit") == stored
+
+
+def test_train_then_price(spark, command, tables, data, tmp_path):
+    with pytest.raises(SystemExit, match="too few projects"):
+        command("train", "--input", data, "--model", tmp_path / "model")
+
+    unpriced = upload(workbook(gs=[["GS7", "shop", None, 100]]))
+    data = tables(gs_register=[project(f"GS{number}", 500, 100) for number in range(11)], workbooks=[unpriced])
+    command("train", "--input", data, "--model", tmp_path / "model")
+    folder = command("price", "--input", data, "--model", tmp_path / "model", "--output", tmp_path / "out")
+    assert rows_of(spark.read.parquet(f"{folder}/tables/prices"), "project_code", "predicted_price") == [("GS7", 500)]
+
+
+def test_settings_come_from_a_file(spark, command, data, tmp_path):
+    settings = tmp_path / "settings.json"
+    arguments = ["stream", "weeks", "--input", data, "--state", tmp_path, "--settings", settings]
+    for mistake in ({"writeback": "all"}, {"code_prefixes": "FM"}, {"thresholds": {"margins": 5}}):
+        settings.write_text(json.dumps(mistake))
+        with pytest.raises((TypeError, ValueError)):
+            command(*arguments)
+
+    settings.write_text(json.dumps({"code_prefixes": ["FM"], "thresholds": {"margin": 5}}))
+    command(*arguments)
+    assert rows_of(WeeklyActivity(Books(spark, data), str(tmp_path)).read(), "active_projects") == [(0,)]
+
 
 def test_stream(spark, command, data, tmp_path):
     command("stream", "weeks", "--input", data, "--state", tmp_path)
-    assert rows_of(WeeklyActivity(spark, str(tmp_path)).read()) == [("7/1", 1, 3, 1)]
+    assert rows_of(WeeklyActivity(Books(spark, data), str(tmp_path)).read()) == [("7/1", 1, 3, 1)]
 
 
 def test_query(spark, command, data, tmp_path):

@@ -77,6 +77,14 @@ def test_later_rows_get_higher_ids(spark, tables, tmp_path):
     assert timeline.as_of(stored, CLOSING_DATE).first().contract_price == 3
 
 
+def test_ids_stay_unique_over_more_batches_than_are_written_at_once(spark, one_project, tmp_path):
+    books, snapshots = Books(spark, one_project), History(spark, str(tmp_path)).projects
+    backfill_snapshots(books, snapshots, month_ends(Period(date(2023, 8, 1), CLOSING_DATE)))
+    batch = snapshots.append(books.financials(), CLOSING_DATE)
+    ids = rows_of(snapshots.read(), "snapshot_id")
+    assert len(set(ids)) == 15 and ids[-1:] == rows_of(snapshots.read_batch(batch), "snapshot_id")
+
+
 def test_a_period_opens_only_its_months(spark, one_project, tmp_path):
     history.snapshot_tables(spark, one_project, str(tmp_path))
     (august,) = tmp_path.glob("project_snapshots/*/report_month=2024-08-01/*.parquet")

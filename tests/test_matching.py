@@ -89,6 +89,22 @@ def test_name_matching(spark, request, data):
     assert_same_rows(rows_of(quality.uncoded_entry_matching(spark, data_dir)), expected)
 
 
+def test_department_spellings(spark, tables, empty):
+    listed = {"Design": 208_000.0, "Site A": 104_000.0, "site a": 62_400.0}
+    typed = ["Design", "ＤＥＳＩＧＮ ", "ＤＥＳＩＧＮ ", "SiteA", "Canteen", "", None]
+    data = tables(
+        salaries=[{"department": name, "annual_salary": salary} for name, salary in listed.items()],
+        timesheet=[entry("GS1", 1, department) for department in typed],
+    )
+    assert rows_of(quality.department_name_repair(spark, data)) == [
+        ("", 1, 1, 60, 0, None, None),
+        ("Canteen", 1, 1, 60, 0, None, None),
+        ("SiteA", 1, 1, 60, 2, None, None),
+        ("ＤＥＳＩＧＮ ", 2, 2, 120, 1, "Design", 80),
+    ]
+    assert quality.department_name_repair(spark, empty).isEmpty()
+
+
 def link_marks(row: dict) -> set[tuple]:
     trimmed = {column: (row[column] or "").strip(" ") for column in ("project_code", "project_name")}
     return {(column, value.encode().upper()) for column, value in trimmed.items() if value}

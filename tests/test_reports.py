@@ -121,7 +121,7 @@ def test_all_nine_rules_can_fire(spark, tables, tmp_path):
 def test_rules_do_not_fire_on_their_thresholds(spark):
     figures = spark.sql(
         "SELECT 0 project_count, 0 loss_making_count, 100D efficiency_deviation, 10D failure_rate, 0 overloaded_count,"
-        " 15D weighted_margin, 40D labor_share, string(NULL) costliest_department, string(NULL) best_type"
+        " 15D weighted_margin, 40D labor_cost_percentage, string(NULL) costliest_department, string(NULL) best_type"
     )
     assert rows_of(analyses.recommendations(figures)) == []
     assert rows_of(analyses.recommendations(figures, Thresholds(margin=16))) == [("low_margin", "finance", 15, None)]
@@ -180,7 +180,7 @@ def test_a_resumed_history_job_appends_nothing_twice(spark, firm, tmp_path):
     def run():
         return history.portfolio_history_job(spark, firm, output_dir=output_dir, history_dir=history_dir).first()
 
-    for stop in ("department_snapshots/", "_FINISHED.analysis"), ("output/",):
+    for stop in ("department_snapshots/", ".analysis-"), ("output/",):
         with stopped_at(*stop):
             run()
     with pytest.raises(FileNotFoundError):

@@ -8,12 +8,12 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from marginbook.operators.timesheet import clean_entries
+from marginbook.plans.books import Books
 from marginbook.queries import streams
 from marginbook.sources.schemas import TABLES
-from marginbook.sources.tables import stream_table
 from marginbook.sources.workbooks import open_uploads
 from marginbook.streaming.ingest import WorkbookIngest
+from marginbook.streaming.projects import CostMonitor
 from marginbook.streaming.totals import WeeklyActivity
 from tests import plain
 from tests.builders import arrow_table, entry, project, sheet_entry, upload, workbook
@@ -74,8 +74,11 @@ def test_order_batches_and_restarts_change_nothing(spark, awkward, tmp_path, nam
     )
 
 
-def test_a_batch_replayed_after_it_was_stored_counts_once(spark, awkward, tmp_path):
-    class StopsAfterStoring(WeeklyActivity):
+@pytest.mark.parametrize(
+    "job, name", [(WeeklyActivity, "stream_weekly_activity"), (CostMonitor, "stream_cost_monitor")]
+)
+def test_a_batch_replayed_after_it_was_stored_counts_once(spark, awkward, tmp_path, job, name):
+    class StopsAfterStoring(job):
         def store(self, changes, batch):
             super().store(changes, batch)
             if batch == "batch-1":
@@ -84,10 +87,10 @@ def test_a_batch_replayed_after_it_was_stored_counts_once(spark, awkward, tmp_pa
     inbox = Inbox(tmp_path, awkward, "timesheet")
     for rows in shuffled_thirds(awkward, "timesheet"):
         inbox.deliver(rows)
-    entries = clean_entries(stream_table(spark, inbox.data_dir, "timesheet", files_per_batch=1))
+    books = Books(spark, inbox.data_dir)
     with pytest.raises(Exception, match="stopped by the test"):
-        StopsAfterStoring(spark, inbox.state_dir).catch_up(entries)
-    assert_matches_spec(WeeklyActivity(spark, inbox.state_dir).catch_up(entries), "stream_weekly_activity", awkward)
+        StopsAfterStoring(books, inbox.state_dir).catch_up(files_per_batch=1)
+    assert_matches_spec(job(books, inbox.state_dir).catch_up(files_per_batch=1), name, awkward)
 
 
 def test_earlier_entries_move_or_withdraw_an_overrun(spark, tables, tmp_path):
@@ -129,7 +132,7 @@ def test_workbooks_arriving_in_any_order(spark, sample, tmp_path):
         expected.append((name, len(versions), len(versions) - len(accepted), *figures))
     assert_same_rows(rows_of(files), expected)
 
-    job = WorkbookIngest(spark, inbox.state_dir)
+    job = WorkbookIngest(Books(spark, inbox.data_dir), inbox.state_dir)
     assert rows_of(job.current_rows()) == [row for row in raw_rows if row[0] in {file[3] for file in expected}]
     assert rows_of(job.quarantine.read(), "upload_id", "verdict") == rows_of(uploads.rejected(), "upload_id", "verdict")
 
@@ -143,9 +146,8 @@ def test_only_a_newer_valid_upload_displaces_the_current_one(spark, empty, tmp_p
 
     assert after(upload(b"", upload_id=1)) == (1, 1, None, None, None, None)
     assert after(upload(workbook([sheet_entry("GS1", 2)]), received="2024-10-05", upload_id=2)) == (2, 1, 2, 1, 2, 0)
-    older, broken = upload(workbook(), received="2024-10-04", upload_id=3), upload(
-        b"", received="2024-10-09", upload_id=4
-    )
+    older = upload(workbook(), received="2024-10-04", upload_id=3)
+    broken = upload(b"", received="2024-10-09", upload_id=4)
     assert after(older, broken) == (4, 2, 2, 1, 2, 0)
     assert after(upload(workbook(), received="2024-10-05", upload_id=5)) == (5, 2, 5, 0, 0, 0)
-    assert WorkbookIngest(spark, inbox.state_dir).current_rows().isEmpty()
+    assert WorkbookIngest(Books(spark, inbox.data_dir), inbox.state_dir).current_rows().isEmpty()
