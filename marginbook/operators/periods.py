@@ -49,6 +49,28 @@ def period_by_status(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def totals_by_date(snapshots: DataFrame) -> DataFrame:
+    """Rows, distinct projects, revenue and profit of each report date, by which a doubled run shows."""
+    return snapshots.groupBy("report_date").agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("project_code").alias("project_count"),
+        total("contract_price").alias("total_revenue"),
+        total("profit").alias("total_profit"),
+    )
+
+
+def progress_by_date(snapshots: DataFrame) -> DataFrame:
+    """Per report date and type: how many projects had hours or a loss, and their hours, labor and profit."""
+    return snapshots.groupBy("report_date", "project_type").agg(
+        F.count("*").alias("row_count"),
+        F.count_if(F.col("total_hours") > 0).alias("active_count"),
+        F.count_if(F.col("profit") < 0).alias("loss_count"),
+        F.sum("total_hours").cast("decimal(25,2)").alias("total_hours"),
+        F.sum("labor_cost").alias("labor_cost"),
+        F.sum("profit").alias("total_profit"),
+    )
+
+
 def alerts(snapshots: DataFrame, by: Sequence[str] = (), low_efficiency: float = LOW_EFFICIENCY) -> DataFrame:
     """The alerts that any row raises, with the number of rows and, for losses, their total.
 

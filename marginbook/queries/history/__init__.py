@@ -11,7 +11,6 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marginbook.functions.arithmetic import total
 from marginbook.functions.dates import Period, month_start
 from marginbook.functions.formatting import text
 from marginbook.operators import periods, timeline
@@ -75,16 +74,7 @@ def snapshot_rerun_replace(
     """Replace one date's project snapshots with the current financials, and return every date's totals."""
     snapshots = _working_history(spark, data_dir, history_dir, PROJECTS).projects
     snapshots.replace(Books(spark, data_dir).financials(), report_date)
-    return (
-        snapshots.read()
-        .groupBy("report_date")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct("project_code").alias("project_count"),
-            total("contract_price").alias("total_revenue"),
-            total("profit").alias("total_profit"),
-        )
-    )
+    return periods.totals_by_date(snapshots.read())
 
 
 def snapshot_backfill(
@@ -93,18 +83,7 @@ def snapshot_backfill(
     """Rebuild the project snapshots of a period's month ends, and return totals per date and type."""
     snapshots = _working_history(spark, data_dir, history_dir).projects
     backfill_snapshots(Books(spark, data_dir), snapshots, month_ends(period))
-    return (
-        snapshots.read(period)
-        .groupBy("report_date", "project_type")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_if(F.col("total_hours") > 0).alias("active_count"),
-            F.count_if(F.col("profit") < 0).alias("loss_count"),
-            F.sum("total_hours").cast("decimal(25,2)").alias("total_hours"),
-            F.sum("labor_cost").alias("labor_cost"),
-            F.sum("profit").alias("total_profit"),
-        )
-    )
+    return periods.progress_by_date(snapshots.read(period))
 
 
 def report_log_append(

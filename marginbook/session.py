@@ -18,6 +18,10 @@ RECOMMENDED_OPTIONS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every column expression slows down building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Adaptive execution describes the whole plan again after every stage.
+    "spark.sql.ui.explainMode": "simple",
+    # The jobs add no jars of their own, so all sessions can share one class loader and its compiled code.
+    "spark.sql.artifact.isolation.enabled": "false",
     # The main job alone compiles more pieces of code than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Streams keep a total per project for good, which must not have to fit on the heap.

@@ -6,21 +6,35 @@ from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def change_stamps(spark: SparkSession, pattern: str) -> tuple[str, ...]:
-    """For each match of a path or glob, a text that changes with its size or modification time."""
-    file_system, location = _locate(spark, pattern)
-    return tuple(status.toString() for status in file_system.globStatus(location) or [])
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or a folder at the path."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def file_stamp(spark: SparkSession, path: str) -> tuple[int, int] | None:
+    """A file's size and modification time; None if the path is a folder or absent."""
+    file_system, location = _locate(spark, path)
+    if not file_system.isFile(location):
+        return None
+    status = file_system.getFileStatus(location)
+    return status.getLen(), status.getModificationTime()
 
 
 def children(spark: SparkSession, folder: str) -> list[str]:
     """The paths directly within a folder; none if it does not exist."""
     file_system, location = _locate(spark, folder)
-    statuses = file_system.listStatus(location) if file_system.exists(location) else []
-    return [status.getPath().toString() for status in statuses]
+    if not file_system.exists(location):
+        return []
+    apache = spark._jvm.org.apache
+    paths = apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
+    # Fetched as one text, because a call per path would slow down a stream with thousands of batches.
+    listing = apache.commons.lang3.StringUtils.join(apache.commons.collections4.IteratorUtils.getIterator(paths), "\n")
+    return listing.splitlines()
 
 
 def qualified(spark: SparkSession, path: str) -> str:

@@ -14,8 +14,8 @@ from marginbook.sources.schemas import TABLES, Schema, ddl
 CSV_OPTIONS = {"header": "true", "multiLine": "true", "escape": '"', "mode": "FAILFAST"}
 FILES_PER_BATCH = 10_000
 
-# Finding a Parquet schema takes a Spark job, so it is remembered for as long as the path is unchanged.
-_stored_schemas: dict[str, tuple[tuple[str, ...], StructType]] = {}
+# Finding a Parquet schema takes a Spark job, so a single file's is remembered while the file is unchanged.
+_file_schemas: dict[tuple[str, tuple[int, int]], StructType] = {}
 
 
 class MissingColumnsError(ValueError):
@@ -38,12 +38,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     column with nulls, and every hour or price would then silently count as 0.
     """
     parquet, csv = f"{folder}/{name}.parquet", f"{folder}/{name}.csv"
-    stamps = files.change_stamps(spark, parquet)
-    if not stamps and files.change_stamps(spark, csv):
+    stamp = files.file_stamp(spark, parquet)
+    if not stamp and files.exists(spark, csv) and not files.exists(spark, parquet):
         return conform(spark.read.options(**CSV_OPTIONS).csv(csv), name)
-    seen_with, schema = _stored_schemas.get(parquet, (None, None))
-    table = spark.read.load(parquet, "parquet", schema if seen_with == stamps else None)
-    _stored_schemas[parquet] = (stamps, table.schema)
+    table = spark.read.load(parquet, "parquet", _file_schemas.get((parquet, stamp)))
+    if stamp:
+        _file_schemas[parquet, stamp] = table.schema
     return conform(table, name)
 
 

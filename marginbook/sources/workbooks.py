@@ -62,9 +62,9 @@ def arrival_order(*columns: str) -> Column:
 class Uploads:
     """A set of uploaded workbooks, unpacked once for all that is asked about them.
 
-    One file is unpacked by one task, since a zip archive cannot be split. Its rows are streamed
-    out, and everything after that is spread over the cluster by row. ``keep`` says how the rows
-    and verdicts are held between uses.
+    One file is unpacked by one task, since a zip archive cannot be split; the format limits a sheet
+    to about a million rows. They are streamed out, and everything after that is spread over the
+    cluster by row. ``keep`` says how the rows and verdicts are held between uses.
     """
 
     def __init__(self, uploads: DataFrame, keep: Callable[[DataFrame], DataFrame] = materialize):
