@@ -14,12 +14,13 @@ from marginbook.plans import pricing, reports, workbook_jobs
 from marginbook.plans.backfill import backfill_snapshots, month_ends
 from marginbook.plans.books import Books
 from marginbook.plans.portfolio_job import run_portfolio_job
-from marginbook.queries.catalog import all_queries
+from marginbook.queries.catalog import all_queries, describe_queries
 from marginbook.session import start_session
 from marginbook.settings import Settings
 from marginbook.sources.database import Database
 from marginbook.sources.history import History
 from marginbook.sources.sinks import write_table
+from marginbook.sources.tables import read_table
 from marginbook.sources.versions import new_version
 from marginbook.sources.workbooks import open_uploads
 from marginbook.streaming.ingest import EntryIngest, WorkbookIngest
@@ -60,7 +61,8 @@ def analyze(spark: SparkSession, options: argparse.Namespace) -> str:
     """Impute, measure and report on the whole portfolio."""
     uploads = open_uploads(spark, options.input, options.xlsx) if options.xlsx else None
     history = History(spark, options.history) if options.history else None
-    return run_portfolio_job(_books(spark, options), options.output, history, options.date, uploads).folder
+    run = run_portfolio_job(_books(spark, options), options.output, history, options.date, uploads, options.replace)
+    return run.folder
 
 
 def workbooks(spark: SparkSession, options: argparse.Namespace) -> str:
@@ -71,7 +73,7 @@ def workbooks(spark: SparkSession, options: argparse.Namespace) -> str:
             workbook_jobs.ingest(uploads, folder)
             overview = uploads.verdicts
         elif options.action == "reload":
-            overview = workbook_jobs.reload(uploads, books, folder)
+            overview = workbook_jobs.reload(spark, uploads, options.input, folder)
         else:
             overview = workbook_jobs.analyze(uploads, books.salaries, folder, books.settings)
         write_table(overview, f"{folder}/tables/overview")
@@ -96,6 +98,13 @@ def price(spark: SparkSession, options: argparse.Namespace) -> str:
     return folder
 
 
+def import_history(spark: SparkSession, options: argparse.Namespace) -> str:
+    """Start a history with the snapshots and report log that an earlier system kept."""
+    for table in History(spark, options.history).tables:
+        table.import_rows(read_table(spark, options.input, table.name))
+    return options.history
+
+
 def daily_report(spark: SparkSession, options: argparse.Namespace) -> str:
     """Write the month-to-date report from history, and record it in the report log."""
     history, period = History(spark, options.history), Period.of(end=options.date)
@@ -162,12 +171,14 @@ def build_parser() -> argparse.ArgumentParser:
 
     sub = add(analyze, "input", "output", "settings", "xlsx", "date")
     sub.add_argument("--history", help="also append snapshots to the history in this folder, and report on it")
+    sub.add_argument("--replace", action="store_true", help="let the snapshots replace those of the same date")
 
     sub = add(workbooks, "input", "output", "settings", "xlsx")
     sub.add_argument("action", choices=["ingest", "reload", "analyze"])
 
     add(train, "input", "model", "settings")
     add(price, "input", "model", "output", "settings", "xlsx")
+    add(import_history, "input", "history")
     add(daily_report, "history", "output", "date")
     add(period_report, "history", "output", "start", "end")
     add(backfill, "input", "history", "settings", "start", "end")
@@ -180,7 +191,9 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("--state", required=True, help="folder for the job's checkpoint and tables")
     sub.add_argument("--every", help="keep running, and look for new files at this interval, such as '5 minutes'")
 
-    add(query, "input", "output").add_argument("name", choices=sorted(all_queries()), metavar="name")
+    sub = add(query, "input", "output")
+    sub.add_argument("name", choices=sorted(all_queries()), metavar="name", help="one of the queries below")
+    sub.formatter_class, sub.epilog = argparse.RawDescriptionHelpFormatter, describe_queries()
     return parser
 
 

@@ -11,6 +11,7 @@ from marginbook.operators.timesheet import parsed_once
 from marginbook.settings import HOURS_PER_YEAR, REGISTER_ORDER
 
 MARGIN_LIMIT = 200.0
+BROADCAST_BYTES = 16 * 2**20
 
 WORKLOAD = ("total_hours", "num_departments", "num_tasks")
 HOURLY_METRICS = {
@@ -40,14 +41,13 @@ def with_pay(rows: DataFrame, salaries: DataFrame) -> DataFrame:
     """Add the ``annual_salary`` and ``hourly_rate`` of each row's department.
 
     An unlisted or null department is paid the mean of all listed salaries, and is marked by
-    ``rate_is_fallback``. Spark broadcasts the salaries if their stored size allows it.
+    ``rate_is_fallback``. The salaries are measured now, and broadcast if they are small. Spark may
+    not know their size, and would then shuffle every entry to the few tasks of its department.
     """
-    mean_salary = salaries.agg(F.avg("annual_salary")).scalar()
-    paid = rows.join(salaries, "department", "left").withColumns(
-        {
-            "rate_is_fallback": F.col("annual_salary").isNull(),
-            "annual_salary": F.coalesce("annual_salary", mean_salary),
-        }
+    size, mean = salaries.selectExpr("sum(octet_length(department) + 32)", "avg(annual_salary)").first()
+    listed = F.broadcast(salaries) if (size or 0) <= BROADCAST_BYTES else salaries
+    paid = rows.join(listed, "department", "left").withColumns(
+        {"rate_is_fallback": F.isnull("annual_salary"), "annual_salary": F.coalesce("annual_salary", F.lit(mean))}
     )
     return with_hourly_rate(paid)
 

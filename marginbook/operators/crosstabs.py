@@ -50,7 +50,9 @@ def matrix_cells(matrix: DataFrame) -> DataFrame:
     hours = ", ".join(column for column in matrix.columns if column != "project_code")
     cells = matrix.selectExpr("project_code", f"posexplode(CAST(array({hours}) AS array<double>)) AS (place, hours)")
     booked = cells.where((F.col("hours") != 0) & (comparable("hours") != 0))
-    named = booked.withColumn("column", text(COLUMN_PREFIX, F.col("place") + 1)).join(matrix_legend(matrix), "column")
+    # The legend is no larger than the matrix's schema, which every task gets anyway.
+    legend = F.broadcast(matrix_legend(matrix))
+    named = booked.withColumn("column", text(COLUMN_PREFIX, F.col("place") + 1)).join(legend, "column")
     return named.select("project_code", "department", "hours")
 
 

@@ -115,8 +115,9 @@ def match_uncoded(entries: DataFrame, projects: DataFrame) -> DataFrame:
     texts = tally(uncoded, "project_text").selectExpr("project_text", "entries", "hours AS total_hours")
     names = (
         projects.select(plain_form("project_name").alias("plain_name"), "project_code")
+        .distinct()
         .groupBy("plain_name")
-        .agg(F.count_distinct("project_code").alias("candidates"), F.min("project_code").alias("first_code"))
+        .agg(F.count("*").alias("candidates"), F.min("project_code").alias("first_code"))
     )
     matched = lookup(texts.withColumn("plain_name", plain_form("project_text")), names, ["plain_name"])
     return matched.fillna(0, ["candidates"]).select(

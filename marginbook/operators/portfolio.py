@@ -188,11 +188,11 @@ def status_breakdown(financials: DataFrame) -> DataFrame:
     )
 
 
-def status_listing(projects: DataFrame) -> DataFrame:
-    """All GS projects numbered by ``position``: by status in report order, then in register order."""
+def status_listing(projects: DataFrame, *figures: str) -> DataFrame:
+    """All GS projects with these figures and a ``position``: by status in report order, then in register order."""
     status_order = F.array_position(F.lit(list(STATUSES)), F.col("status"))
     listed = portfolio_slice(projects, project_type="GS")
-    columns = ("status", "source_file", "row_no", "project_code", "project_name")
+    columns = ("status", "source_file", "row_no", "project_code", "project_name", *figures)
     return number_rows(listed.select(*columns), [status_order, "source_file", "row_no"])
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from marginbook.functions.arithmetic import total
 from marginbook.functions.cells import coerce_number, parse_number, project_code, week_label
 from marginbook.functions.dates import utc_day
-from marginbook.operators.costing import with_labor_cost
+from marginbook.operators.costing import with_labor_cost, with_pay
 from marginbook.operators.joins import lookup
 from marginbook.operators.registers import is_complete, registrations
 from marginbook.operators.timesheet import parsed_once
@@ -36,7 +36,7 @@ def entry_faults(
     timesheet: DataFrame, projects: DataFrame, salaries: DataFrame, prefixes: Sequence[str] = PROJECT_TYPES
 ) -> DataFrame:
     """Per workbook, how many timesheet rows have each fault."""
-    parsed = timesheet.join(salaries, "department", "left").withColumns(
+    parsed = with_pay(timesheet, salaries).withColumns(
         {"project_code": project_code("project_text", prefixes), "hours": parse_number("hours")}
     )
     department = F.col("department")
@@ -45,7 +45,7 @@ def entry_faults(
         "negative_hours": F.col("hours") < 0,
         "no_week": week_label("date_text").isNull(),
         "no_department": department.isNull(),
-        "unlisted_department": department.isNotNull() & F.col("annual_salary").isNull(),
+        "unlisted_department": department.isNotNull() & F.col("rate_is_fallback"),
     }
     codes = parsed.groupBy("source_file", "project_code").agg(
         F.count("*").alias("entries"), *(F.count_if(test).alias(fault) for fault, test in faults.items())

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marginbook.operators.costing import booked_workload, project_financials
+from marginbook.functions.arithmetic import net_hours
+from marginbook.operators.costing import labor_total, project_financials, with_pay
 from marginbook.operators.portfolio import profit_totals, success_rate
 from marginbook.operators.ranking import number_rows
-from marginbook.operators.timesheet import bookings
+from marginbook.operators.timesheet import parsed_once
 from marginbook.settings import REGISTER_ORDER
 from marginbook.sources.scratch import materialize
 
@@ -14,11 +15,22 @@ WORKBOOK = ("source_file",)
 RANK_PLACES = 4
 
 
-def workbook_scorecard(entries: DataFrame, projects: DataFrame, salaries: DataFrame) -> DataFrame:
-    """Hours, profit, success rate and best project of every workbook, ranked by profit."""
-    booked = bookings(entries, WORKBOOK)
-    financials = project_financials(projects, booked_workload(booked, salaries, WORKBOOK), WORKBOOK)
-    effort = booked.groupBy(*WORKBOOK).agg(F.sum("entries").alias("entries"), F.sum("hours").alias("booked_hours"))
+def workbook_scorecard(
+    entries: DataFrame, register_rows: DataFrame, projects: DataFrame, salaries: DataFrame
+) -> DataFrame:
+    """Hours, profit, success rate and best project of every workbook that has any row, ranked by profit."""
+    totals = (
+        with_pay(entries, salaries)
+        .groupBy(*WORKBOOK, "project_code")
+        .agg(F.count("*").alias("entries"), net_hours("hours").alias("total_hours"), labor_total().alias("labor_cost"))
+    )
+    codes = parsed_once(totals, *totals.columns)
+    financials = project_financials(projects, codes, WORKBOOK)
+    effort = (
+        codes.unionByName(register_rows.select(*WORKBOOK), allowMissingColumns=True)
+        .groupBy(*WORKBOOK)
+        .agg(F.sum("entries").alias("entries"), F.sum("total_hours").alias("booked_hours"))
+    )
     outcome = financials.groupBy(*WORKBOOK).agg(
         F.count("*").alias("project_count"),
         F.count_if(F.col("profit") < 0).alias("loss_count"),
@@ -27,5 +39,5 @@ def workbook_scorecard(entries: DataFrame, projects: DataFrame, salaries: DataFr
         success_rate(),
         F.min_by("project_code", F.struct(-F.col("profit"), *REGISTER_ORDER)).alias("top_code"),
     )
-    cards = materialize(effort.join(outcome.drop("total_cost"), list(WORKBOOK), "full").fillna(0))
+    cards = materialize(effort.join(outcome.drop("total_cost"), list(WORKBOOK), "left").fillna(0))
     return number_rows(cards, [F.round("total_profit", RANK_PLACES).desc(), *WORKBOOK], "profit_rank")

@@ -14,6 +14,8 @@ SKETCH_BITS = 14
 # A percentile's rank is off by at most one part in this many.
 PERCENTILE_ACCURACY = 10_000
 TRAILING_DAYS = 90
+# Every scan task yields a sketch of up to a megabyte. They are merged in this many groups, and only then into one.
+MERGE_GROUPS = 256
 
 
 def efficiency_percentiles(financials: DataFrame, percents: Sequence[int] = (25, 50, 75, 90)) -> DataFrame:
@@ -65,8 +67,14 @@ def busiest_projects(entries: DataFrame, min_share: float = 0.001) -> DataFrame:
     """
     listed, tracked = math.ceil(2 / min_share), math.ceil(14 / min_share)
     coded = parsed_once(entries, "project_code").where(F.col("project_code").isNotNull())
-    sketch = coded.agg(
-        F.expr(f"approx_top_k(project_code, {listed}, {tracked}) AS frequent"), F.count("*").alias("coded_entries")
+    merge_group = F.spark_partition_id() % MERGE_GROUPS
+    groups = coded.groupBy(merge_group.alias("merge_group")).agg(
+        F.expr(f"approx_top_k_accumulate(project_code, {tracked}) AS sketch"), F.count("*").alias("entries")
+    )
+    # Combining no sketches is an error, and an aggregate without a key would try it on empty partitions.
+    sketch = groups.groupBy(F.lit("all")).agg(
+        F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {listed}) AS frequent"),
+        F.sum("entries").alias("coded_entries"),
     )
     codes = sketch.select(F.inline("frequent").alias("project_code", "estimated_entries"), "coded_entries")
     return codes.where(F.col("estimated_entries") >= F.col("coded_entries") * (0.75 * min_share))

@@ -120,24 +120,23 @@ def period_report(project_snapshots: DataFrame, department_snapshots: DataFrame)
 
 def status_report(financials: DataFrame) -> DataFrame:
     """Every GS project in report order, with the heading and the totals of its status."""
+    figures = ("project_type", "contract_price", "profit", "profit_margin", "total_hours")
+    listing = portfolio.status_listing(financials, *figures)
     # There are five statuses at most.
-    totals = F.broadcast(portfolio.status_totals(financials))
-    return (
-        portfolio.status_listing(financials)
-        .join(totals, "status")
-        .select(
-            "position",
-            "status",
-            status_heading("status", "project_count").alias("heading"),
-            "source_file",
-            "row_no",
-            "project_code",
-            truncate_name("project_name").alias("short_name"),
-            "total_revenue",
-            "total_profit",
-            "mean_margin",
-            "total_hours",
-        )
+    totals = F.broadcast(portfolio.status_totals(listing))
+    listed = listing.drop(*figures).join(totals, "status")
+    return listed.select(
+        "position",
+        "status",
+        status_heading("status", "project_count").alias("heading"),
+        "source_file",
+        "row_no",
+        "project_code",
+        truncate_name("project_name").alias("short_name"),
+        "total_revenue",
+        "total_profit",
+        "mean_margin",
+        "total_hours",
     )
 
 

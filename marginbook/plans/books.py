@@ -11,7 +11,7 @@ from marginbook.sources.tables import conform, read_table
 
 
 class Books:
-    """One set of input tables. Each is opened when first needed, and all frames are lazy.
+    """One set of input tables. Each is opened when first needed, and its rows are read lazily.
 
     Tables are read from ``folder``, except those passed by name, as in ``timesheet=rows``.
     """
@@ -87,7 +87,8 @@ class Books:
     @cached_property
     def gs_projects(self) -> DataFrame:
         """The GS projects, with the status that their row's color gives them."""
-        return registers.with_status(registers.clean_register(self.register("GS")), self.table("row_colors"))
+        projects = registers.clean_register(self.register("GS"))
+        return registers.with_status(projects, self.table("row_colors"), self.settings.status_by_color)
 
     @cached_property
     def iss_projects(self) -> DataFrame:

@@ -24,7 +24,7 @@ from marginbook.plans.workbook_jobs import quarantine
 from marginbook.session import run_concurrently
 from marginbook.settings import Thresholds
 from marginbook.sources import files
-from marginbook.sources.history import History
+from marginbook.sources.history import History, replacement_name
 from marginbook.sources.scratch import materialize
 from marginbook.sources.sinks import write_table
 from marginbook.sources.versions import finished_versions, new_version
@@ -54,17 +54,20 @@ def run_portfolio_job(
     history: History | None = None,
     report_date: date | None = None,
     uploads: Uploads | None = None,
+    replace: bool = False,
 ) -> Run:
     """Analyse the books and write all outputs.
 
-    Given a ``history``, also append the run's snapshots under ``report_date`` (by default today)
-    and write the daily report on the month to date. Given ``uploads``, take the timesheet and
-    registers from each file's newest accepted one, and set the rejected ones aside. After a stop,
-    run the job again as it was.
+    Given a ``history``, also append the run's snapshots under ``report_date`` (by default today),
+    or ``replace`` that date's with them, and write the daily report on the month to date. Given
+    ``uploads``, take the timesheet and registers from each file's newest accepted one, and set the
+    rejected ones aside. After a stop, run the job again as it was.
     """
     spark = books.spark
     report_date = report_date or today()
     batch = _batch_name(spark, output_dir, report_date)
+    if replace:
+        batch = replacement_name(report_date, batch)
     with new_version(spark, output_dir) as folder:
         if uploads:
             quarantine(uploads, folder)

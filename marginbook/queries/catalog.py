@@ -4,6 +4,8 @@ import inspect
 import pkgutil
 from collections.abc import Callable
 from importlib import import_module
+from itertools import groupby
+from operator import attrgetter
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,3 +21,12 @@ def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         for name, function in inspect.getmembers(import_module(subject), inspect.isfunction)
         if function.__module__ == subject and not name.startswith("_")
     }
+
+
+def describe_queries() -> str:
+    """A listing of all queries by subject, with what each returns."""
+    lines = []
+    for subject, members in groupby(all_queries().values(), attrgetter("__module__")):
+        lines += ["", f"{subject.rpartition('.')[2]}:"]
+        lines += [f"  {query.__name__:<31}{inspect.getdoc(query).splitlines()[0]}" for query in members]
+    return "\n".join(lines)

@@ -11,7 +11,7 @@ from marginbook.plans.books import Books
 from marginbook.plans.portfolio_job import run_portfolio_job
 from marginbook.queries.common import PROJECT_ID, run_folder
 from marginbook.settings import REGISTER_ORDER
-from marginbook.sources.scratch import materialize, scratch_path
+from marginbook.sources.scratch import scratch_path
 from marginbook.sources.sinks import write_json, write_text
 from marginbook.sources.tables import read_table
 
@@ -56,9 +56,8 @@ def department_report(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def status_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write every GS project under its status as text, and return the listing with the totals."""
-    financials = portfolio.portfolio_slice(Books(spark, data_dir).financials(), project_type="GS")
     with run_folder(spark, output_dir) as folder:
-        return reports.write_status_report(materialize(financials.select(*PROJECT_LABELS, *REPORTED_FIGURES)), folder)
+        return reports.write_status_report(Books(spark, data_dir).financials(), folder)
 
 
 def status_listing(spark: SparkSession, data_dir: str) -> DataFrame:

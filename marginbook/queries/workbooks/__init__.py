@@ -38,7 +38,7 @@ def workbook_reload_merge(
 ) -> DataFrame:
     """Merge each file's newest accepted upload into the loaded tables, and return what each file has now."""
     with run_folder(spark, output_dir) as folder:
-        return workbook_jobs.reload(open_uploads(spark, data_dir, xlsx_dir), Books(spark, data_dir), folder)
+        return workbook_jobs.reload(spark, open_uploads(spark, data_dir, xlsx_dir), data_dir, folder)
 
 
 def workbook_analysis_job(
@@ -61,4 +61,4 @@ def portfolio_job(
 def workbook_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The profit overview of each already loaded workbook on its own, ranked by profit."""
     books = Books(spark, data_dir)
-    return scorecard.workbook_scorecard(books.entries, books.projects(), books.salaries)
+    return scorecard.workbook_scorecard(books.entries, books.register_rows, books.projects(), books.salaries)

@@ -52,12 +52,14 @@ class Settings:
     ``code_prefixes`` are the prefixes by which a project code is recognised in a time entry.
     ``register_lengths`` gives, per project type, the last sheet position that belongs to the
     register, for sheets with other material below it; by default a sheet is read to its end.
+    ``status_by_color`` says which of the statuses each row color stands for.
     ``writeback`` says whether imputed amounts go to every row with the same code, or only to the
     row that lacked them.
     """
 
     code_prefixes: Sequence[str] = PROJECT_TYPES
     register_lengths: Mapping[str, int] = field(default_factory=dict)
+    status_by_color: Mapping[str, str] = field(default_factory=STATUS_BY_COLOR.copy)
     writeback: Literal["code", "row"] = "code"
     forest: ForestSettings = ForestSettings()
     thresholds: Thresholds = Thresholds()
@@ -67,6 +69,10 @@ class Settings:
             raise ValueError(f"writeback must be 'code' or 'row', not {self.writeback!r}")
         if isinstance(self.code_prefixes, str) or not (self.code_prefixes and all(self.code_prefixes)):
             raise ValueError("code_prefixes must list at least one prefix, and no empty one")
+        if not set(self.register_lengths) <= set(PROJECT_TYPES):
+            raise ValueError(f"register_lengths may name only the types {', '.join(PROJECT_TYPES)}")
+        if not (self.status_by_color and set(self.status_by_color.values()) <= set(STATUSES)):
+            raise ValueError(f"status_by_color must map colors to {', '.join(STATUSES)}")
 
     @classmethod
     def from_json(cls, document: str) -> "Settings":

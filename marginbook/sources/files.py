@@ -1,5 +1,6 @@
 """The few file operations the library needs, on any file system that Spark can reach."""
 
+import uuid
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -61,7 +62,10 @@ def make_marker(spark: SparkSession, path: str) -> None:
     create(spark, path, "")
 
 
-def remove_at_exit(spark: SparkSession, path: str) -> None:
-    """Have a folder removed when the application ends. Only for folders that this run made for itself."""
+def make_temporary_folder(spark: SparkSession, parent: str) -> str:
+    """Create a folder with a new name. That folder alone is removed when the application ends."""
+    path = f"{parent}/temporary-{uuid.uuid4().hex}"
     file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
     file_system.deleteOnExit(location)
+    return path

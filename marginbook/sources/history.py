@@ -27,6 +27,11 @@ REPLACEMENT = "replace_"
 BATCHES_AT_ONCE = 12
 
 
+def replacement_name(report_date: date, batch: str) -> str:
+    """The name under which a batch takes the place of all that was stored for its date before."""
+    return f"{REPLACEMENT}{report_date}_{batch}"
+
+
 class Batch(NamedTuple):
     """Rows to store under one date. Their ``serial`` column is unique and says in which order."""
 
@@ -77,6 +82,8 @@ class DatedTable:
 
     def import_rows(self, rows: DataFrame) -> None:
         """Start the table with rows from an earlier system, exactly as they are. Happens once."""
+        if (stored := self.batches()) and IMPORT_BATCH not in stored:
+            raise ValueError(f"{self.name} already has rows, whose ids could clash with the imported ones")
         self._stored.append(rows.withColumn("report_month", month_start("report_date")), IMPORT_BATCH)
 
     def append(self, rows: DataFrame, report_date: date, batch: str | None = None) -> str:
@@ -112,7 +119,7 @@ class DatedTable:
 
     def replace(self, rows: DataFrame, report_date: date) -> str:
         """Like ``append``, but the date's earlier rows stop counting at the moment the new ones start."""
-        return self.append(rows, report_date, f"{REPLACEMENT}{report_date}_{uuid.uuid4().hex}")
+        return self.append(rows, report_date, replacement_name(report_date, uuid.uuid4().hex))
 
 
 class History:

@@ -38,7 +38,6 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     lets each reader prune columns, and tells the optimizer its true size. It is removed when the
     application ends.
     """
-    path = scratch_path(rows.sparkSession, "table")
-    stored = write_table(rows, path, partition_by)
-    files.remove_at_exit(rows.sparkSession, path)
-    return stored
+    spark = rows.sparkSession
+    folder = files.make_temporary_folder(spark, f"{shared_folder(spark)}/marginbook")
+    return write_table(rows, f"{folder}/rows", partition_by)

@@ -22,16 +22,17 @@ class MissingColumnsError(ValueError):
     """A table lacks columns that the jobs need."""
 
 
-def conform(table: DataFrame, name: str) -> DataFrame:
-    """The declared columns of the named table, in their declared types. Others are ignored."""
-    schema = TABLES[name]
-    present = set(table.columns)
+def conform(table: DataFrame, name: str, keep_others: bool = False) -> DataFrame:
+    """The declared columns of the named table, in their declared types, and others only if asked for."""
+    schema, present = TABLES[name], table.columns
     if missing := [column for column in schema if column not in present]:
         raise MissingColumnsError(f"{name} lacks the columns {', '.join(missing)}")
-    return table.selectExpr(*(f"CAST({column} AS {kind}) AS {column}" for column, kind in schema.items()))
+    declared = [f"CAST({column} AS {kind}) AS {column}" for column, kind in schema.items()]
+    others = [f"* EXCEPT ({', '.join(schema)})"] if keep_others else []
+    return table.selectExpr(*declared, *others)
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, folder: str, name: str, keep_others: bool = False) -> DataFrame:
     """Read ``<name>.parquet``, or else ``<name>.csv``. Either may be a file or a folder of files.
 
     The stored schema is checked instead of being imposed, because Spark would fill a missing
@@ -40,11 +41,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     parquet, csv = f"{folder}/{name}.parquet", f"{folder}/{name}.csv"
     stamp = files.file_stamp(spark, parquet)
     if not stamp and files.exists(spark, csv) and not files.exists(spark, parquet):
-        return conform(spark.read.options(**CSV_OPTIONS).csv(csv), name)
+        return conform(spark.read.options(**CSV_OPTIONS).csv(csv), name, keep_others)
     table = spark.read.load(parquet, "parquet", _file_schemas.get((parquet, stamp)))
     if stamp:
         _file_schemas[parquet, stamp] = table.schema
-    return conform(table, name)
+    return conform(table, name, keep_others)
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:

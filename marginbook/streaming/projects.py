@@ -42,7 +42,7 @@ class CostMonitor(TotalsMonitor):
     def __init__(self, books: Books, folder: str):
         super().__init__(books, folder)
         self.projects = books.projects(status=False)
-        self.costs = KeyedTable(self.spark, f"{folder}/project_costs", PROJECT_COSTS, REGISTER_ORDER)
+        self.costs = KeyedTable(self.spark, f"{folder}/project_costs", PROJECT_COSTS, [*REGISTER_ORDER, "project_code"])
 
     def start(self, files_per_batch: int = FILES_PER_BATCH, **trigger) -> StreamingQuery:
         nothing_booked = self.projects.selectExpr(
@@ -90,7 +90,8 @@ class BudgetMonitor(Monitor):
     def store(self, changes: DataFrame, batch: str) -> None:
         self.daily_costs.upsert(changes.groupBy("project_code", "day").agg(labor_total().alias("labor_cost")), batch)
         codes = self.daily_costs.changes.read_batch(batch).select("project_code").distinct()
-        budgets = labor_budgets(self.books.projects(status=False)).where(F.col("budget") > 0)
+        projects = lookup(self.books.projects(status=False), codes, ["project_code"], "left_semi")
+        budgets = labor_budgets(projects).where(F.col("budget") > 0)
         touched = self.daily_costs.read().join(codes, "project_code", "left_semi").join(budgets, "project_code")
         so_far = F.sum("labor_cost").over(Window.partitionBy("project_code").orderBy("day"))
         day_over_budget = F.when(comparable("so_far") > comparable("budget"), F.col("day"))

@@ -10,7 +10,7 @@ from marginbook.plans.books import Books
 from marginbook.sources.database import embedded_database
 from marginbook.sources.history import History
 from marginbook.streaming.totals import WeeklyActivity
-from tests.builders import entry, project, read_text, sheet_entry, upload, workbook
+from tests.builders import entry, project, read_text, sheet_entry, snapshot, upload, workbook
 from tests.compare import rows_of
 
 WORKBOOK = workbook([sheet_entry("GS7", 2)], [["GS7", "shop", 900, 100]])
@@ -47,6 +47,16 @@ def test_analyze_xlsx_files_with_history_then_report(spark, command, data, tmp_p
     assert "Total Profit: ¥600.00" in read_text(logged.file_path)
 
 
+def test_import_history_then_replace_a_date(spark, command, tables, tmp_path):
+    earlier = [snapshot("GS1", day, contract_price=7) for day in ("2024-07-30", "2024-07-31")]
+    data = tables(gs_register=[project("GS1", 500, 100)], project_snapshots=earlier)
+    folders = ["--input", data, "--history", tmp_path]
+    command("import-history", *folders)
+    command("analyze", *folders, "--output", tmp_path / "out", "--date", "2024-07-31", "--replace")
+    stored = rows_of(History(spark, str(tmp_path)).projects.read(), "report_date", "contract_price")
+    assert [(day.day, price) for day, price in stored] == [(30, 7), (31, 500)]
+
+
 @pytest.mark.parametrize(
     "action, result", [("ingest", "raw_rows"), ("reload", "timesheet.parquet"), ("analyze", "tables/overview")]
 )
@@ -60,6 +70,9 @@ def test_backfill_then_report_and_copy_to_a_database(spark, command, data, tmp_p
     stored = rows_of(History(spark, str(tmp_path)).projects.read(), "report_date", "profit")
     assert [(str(day), profit) for day, profit in stored] == [("2024-06-30", 400), ("2024-07-31", 100)]
 
+    with pytest.raises(ValueError, match="already has rows"):
+        command("import-history", "--input", data, "--history", tmp_path)
+
     folder = command("period-report", "--history", tmp_path, "--output", tmp_path / "out", "--end", "2024-06-30")
     figures = map(json.loads, read_text(f"{folder}/reports/period_report"))
     assert {figure["value"] for figure in figures if figure["measure"] == "total_profit"} == {400}

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from marginbook.operators.charts import stratified_sample
+from marginbook.operators.sketches import busiest_projects
 from marginbook.plans.books import Books
 from marginbook.queries import charts, estimates
 from marginbook.settings import REGISTER_ORDER
@@ -80,6 +81,13 @@ def test_busiest_projects(spark, request, data):
         assert coded_entries == total and abs(estimate - counts[code]) <= 0.0005 * total <= counts[code]
 
 
+def test_busiest_projects_among_more_codes_and_tasks_than_a_sketch_holds(spark):
+    code = "CASE WHEN id % 3 = 0 THEN 'hot' WHEN id % 900 = 1 THEN 'warm' WHEN id % 2100 = 2 THEN 'cool'"
+    entries = spark.range(0, 630_000, 1, 300).selectExpr(f"{code} ELSE string(id) END AS project_code")
+    found = dict(rows_of(busiest_projects(entries), "project_code", "estimated_entries"))
+    assert found == pytest.approx({"hot": 210_000, "warm": 700}, abs=0.0005 * 630_000)
+
+
 @pytest.mark.parametrize("data", DATA)
 def test_period_projects(spark, request, data):
     data_dir = request.getfixturevalue(data)

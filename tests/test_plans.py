@@ -10,6 +10,8 @@ from marginbook.sources.scratch import materialize, shared_folder
 from tests.builders import entry, project
 from tests.compare import assert_matches_spec
 
+# What a query or one of its subqueries looked like before it ran.
+INITIAL_PLAN = re.compile(r"^([ :]*)\+- == Initial Plan ==\n(?:\1   .*\n)*", re.MULTILINE)
 # Makes a few thousand rows behave like a table that is too large to broadcast or to join in one task.
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -26,7 +28,7 @@ def final_plan(capsys):
     def run(rows) -> str:
         rows.collect()
         rows.explain()
-        return capsys.readouterr().out.rpartition("\n+- == Initial Plan ==")[0]
+        return INITIAL_PLAN.sub("", capsys.readouterr().out)
 
     return run
 
@@ -37,12 +39,16 @@ def final_plan(capsys):
         costing.project_financials,
         costing.labor_cost_cube,
         costing.project_burn,
+        costing.stage_costs,
         departments.department_collaboration,
         departments.department_efficiency,
         departments.department_profit_attribution,
         departments.department_top_projects,
         departments.department_week_trends,
+        portfolio.financial_highlights,
+        portfolio.type_comparison,
         quality.hours_reconciliation,
+        quality.idle_projects,
     ],
     ids=lambda query: query.__name__,
 )
@@ -78,6 +84,15 @@ def test_a_code_on_most_register_rows_is_split_over_tasks(spark, tables, configu
     assert_matches_spec(costing.project_financials(spark, data), "project_financials", data)
 
 
+@pytest.mark.parametrize("limit, join", [(1_000, "BroadcastHashJoin"), (100, "SortMergeJoin")])
+def test_salaries_are_broadcast_by_their_measured_size(spark, awkward, configure, final_plan, monkeypatch, limit, join):
+    configure(AS_IF_LARGE)
+    monkeypatch.setattr("marginbook.operators.costing.BROADCAST_BYTES", limit)
+    costed = costing.costed_timesheet(spark, awkward)
+    assert join in final_plan(costed)
+    assert_matches_spec(costed, "costed_timesheet", awkward)
+
+
 def test_intermediate_tables_go_to_the_sessions_checkpoint_folder(spark, configure, tmp_path):
     configure({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false", "spark.checkpoint.dir": str(tmp_path)})
     assert all(str(tmp_path) in path for path in materialize(spark.range(3)).inputFiles())

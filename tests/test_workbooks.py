@@ -187,6 +187,15 @@ def test_reload_replaces_whole_files_and_can_be_repeated(spark, tables, tmp_path
     assert [rows_of(stored(spark, tmp_path, f"{table}.parquet")) for table in SHEET_TABLES.values()] == once
 
 
+def test_reload_keeps_the_columns_that_the_jobs_ignore(spark, tables, tmp_path):
+    data = tables(gs_register=[project("GS1", 70, 1)], workbooks=[upload(workbook(gs=[["GS2", "shop", 5, 1]]))])
+    register = f"{data}/gs_register.parquet"
+    pq.write_table(pq.read_table(register).append_column("remark", [["signed"]]), register)
+    workbooks.workbook_reload_merge(spark, data, output_dir=str(tmp_path))
+    merged = stored(spark, tmp_path, "gs_register.parquet")
+    assert rows_of(merged, "project_code", "remark") == [("GS1", "signed"), ("GS2", None)]
+
+
 def upload_features(rows: list[dict], salaries: dict[str, float]) -> list[dict]:
     features = []
     for row in rows:
@@ -271,3 +280,12 @@ def test_the_main_job_gives_the_same_from_workbooks_as_from_tables(spark, tables
     )
     uploaded = tables(workbooks=as_workbooks(loaded), row_colors=colors)
     assert rows_of(workbooks.portfolio_job(spark, uploaded)) == rows_of(reports.portfolio_analysis_job(spark, loaded))
+
+
+def test_a_workbook_with_nothing_but_headings_has_a_scorecard(spark, tables):
+    data = tables(
+        timesheet=[entry("GS1", 2), entry("GS1", 5, source_file="hours.xlsx")],
+        gs_register=[project("GS1", 500, 100), project(None, None, None, "Subtotal", source_file="headings.xlsx")],
+    )
+    cards = rows_of(workbooks.workbook_scorecard(spark, data), "profit_rank", "source_file", "entries", "total_profit")
+    assert cards == [(1, "book.xlsx", 1, 200), (2, "headings.xlsx", 0, 0), (3, "hours.xlsx", 1, 0)]
