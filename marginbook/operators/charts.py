@@ -46,7 +46,7 @@ def profit_histogram(financials: DataFrame, bins: int = 30) -> DataFrame:
     )
 
 
-def _with_fences(financials: DataFrame) -> DataFrame:
+def with_fences(financials: DataFrame) -> DataFrame:
     """Add the quartiles of margin in each project's type, and which fence it passed, if any."""
     by_type = exact_percentiles_by(financials, "project_type", "profit_margin", [0.25, 0.5, 0.75])
     quartiles = constant_table(
@@ -65,26 +65,21 @@ def _with_fences(financials: DataFrame) -> DataFrame:
     )
 
 
-def margin_box_stats(financials: DataFrame) -> DataFrame:
-    """Per type: exact quartiles of margin, the furthest margins within the fences, and outliers."""
+def margin_box_stats(fenced: DataFrame) -> DataFrame:
+    """Per type, from ``with_fences``: quartiles of margin, the furthest margins within the fences, and outliers."""
     usual_margin = F.when(F.col("side").isNull(), F.col("profit_margin"))
-    return (
-        _with_fences(financials)
-        .groupBy("project_type")
-        .agg(
-            F.count("*").alias("project_count"),
-            *(F.max(quartile).alias(quartile) for quartile in ("q1", "median", "q3")),
-            F.min(usual_margin).alias("lower_whisker"),
-            F.max(usual_margin).alias("upper_whisker"),
-            F.count("side").alias("outlier_count"),
-        )
+    return fenced.groupBy("project_type").agg(
+        F.count("*").alias("project_count"),
+        *(F.max(quartile).alias(quartile) for quartile in ("q1", "median", "q3")),
+        F.min(usual_margin).alias("lower_whisker"),
+        F.max(usual_margin).alias("upper_whisker"),
+        F.count("side").alias("outlier_count"),
     )
 
 
-def margin_outliers(financials: DataFrame) -> DataFrame:
-    """The projects whose margin lies over 1.5 interquartile ranges outside their type's quartiles."""
-    outliers = _with_fences(financials).where(F.col("side").isNotNull())
-    return outliers.select(*REGISTER_ORDER, "project_code", "profit_margin", "side", "fence")
+def margin_outliers(fenced: DataFrame) -> DataFrame:
+    """From ``with_fences``, the projects over 1.5 interquartile ranges outside their type's quartiles."""
+    return fenced.where("side IS NOT NULL").select(*REGISTER_ORDER, "project_code", "profit_margin", "side", "fence")
 
 
 def revenue_vs_cost(financials: DataFrame) -> DataFrame:

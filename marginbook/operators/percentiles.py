@@ -83,15 +83,11 @@ def _count_bins(values: DataFrame, bin_of_value: Column) -> dict[Hashable, list[
 
 def _split(bins: Iterable[tuple[Hashable, _Bin]]) -> Column:
     """Which equal part of which of these bins a value lies in; null outside of them."""
-    value = F.col("value")
-    parts = [
-        F.when(
-            (F.col("group") == key) & value.between(bin.low, bin.high),
-            F.floor((value - bin.low) / (bin.high - bin.low) * BINS_PER_SPLIT) + index * (BINS_PER_SPLIT + 1),
-        )
-        for index, (key, bin) in enumerate(sorted(bins))
-    ]
-    return F.coalesce(*parts)
+    cases = defaultdict(str)
+    for index, (key, bin) in enumerate(sorted(bins)):
+        part = f"floor((value - {bin.low!r}D) / {bin.high - bin.low!r}D * {BINS_PER_SPLIT})"
+        cases[key] += f" WHEN value BETWEEN {bin.low!r}D AND {bin.high!r}D THEN {part} + {index * (BINS_PER_SPLIT + 1)}"
+    return F.coalesce(*(F.when(F.col("group") == key, F.expr(f"CASE{whens} END")) for key, whens in cases.items()))
 
 
 def _locate(bins: Iterable[_Bin], rank: int) -> tuple[_Bin, int]:

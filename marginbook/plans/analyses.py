@@ -61,8 +61,8 @@ def _projects(ranked: DataFrame, *columns: str) -> DataFrame:
     return ranked.selectExpr("position", "project_code AS item", *columns)
 
 
-def efficiency_analysis(financials: DataFrame) -> Sections:
-    """Profit per hour: the best and worst projects, statistics by type and status, its distribution."""
+def efficiency_analysis(financials: DataFrame, distribution: DataFrame) -> Sections:
+    """Profit per hour: best and worst projects, statistics by type and status, and its ``efficiency_distribution``."""
     score = "efficiency_score"
     details = ("project_name AS name", score, "profit", "total_hours")
     return {
@@ -70,7 +70,7 @@ def efficiency_analysis(financials: DataFrame) -> Sections:
         "bottom": _projects(portfolio.bottom_projects(financials, score), *details),
         "by_type": _alphabetical(portfolio.metric_by_type(financials, score), "project_type"),
         "by_status": _alphabetical(portfolio.metric_by_status(financials, score), "status"),
-        "distribution": _overall(portfolio.efficiency_distribution(financials)),
+        "distribution": _overall(distribution),
     }
 
 
@@ -86,8 +86,8 @@ def profitability_analysis(financials: DataFrame) -> Sections:
     }
 
 
-def financial_report(financials: DataFrame, summary: DataFrame) -> Sections:
-    """The main report, from project financials and the department summary."""
+def financial_report(financials: DataFrame, distribution: DataFrame, summary: DataFrame) -> Sections:
+    """The main report, from project financials, their ``efficiency_distribution`` and the department summary."""
     types = portfolio.type_comparison(financials).drop("is_best")
     statuses = portfolio.status_totals(financials).drop("total_revenue", "total_hours")
     department_figures = ("total_hours", "total_labor_cost", "num_projects", "hours_per_project", "hourly_rate")
@@ -95,7 +95,7 @@ def financial_report(financials: DataFrame, summary: DataFrame) -> Sections:
         "overview": _overall(portfolio.overall_profitability(financials)),
         "top_profit": _projects(portfolio.top_projects(financials, "profit"), "profit", "profit_margin", "total_hours"),
         "losses": _projects(portfolio.largest_losses(financials, 10), "profit", "profit_margin"),
-        "efficiency": _overall(portfolio.efficiency_distribution(financials)),
+        "efficiency": _overall(distribution),
         "departments": departments.by_labor_cost(summary).selectExpr(
             "position", "department AS item", *department_figures
         ),

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from marginbook.operators import charts, departments, portfolio, trends, weeks
 from marginbook.plans.books import Books
-from marginbook.session import run_concurrently
+from marginbook.session import once, run_concurrently
 from marginbook.sources.sinks import write_table
 
 Chart = tuple[str, str]
@@ -18,12 +18,13 @@ def write_dashboard(books: Books, financials: DataFrame, summary: DataFrame, fol
 
     The ``financials`` and the books' tallies must be stored tables.
     """
+    fenced = once(partial(charts.with_fences, financials))
     builders: dict[Chart, Callable[[], DataFrame]] = {
-        ("main", "margin_box_stats"): partial(charts.margin_box_stats, financials),
-        ("main", "margin_outliers"): partial(charts.margin_outliers, financials),
+        ("main", "margin_box_stats"): lambda: charts.margin_box_stats(fenced()),
         ("main", "top_profit"): partial(portfolio.top_projects, financials, "profit", 10),
         ("main", "revenue_vs_cost"): partial(charts.revenue_vs_cost, financials),
         ("main", "department_efficiency"): partial(departments.efficiency, books.bookings, financials),
+        ("main", "margin_outliers"): lambda: charts.margin_outliers(fenced()),
         ("profitability", "profit_histogram"): partial(charts.profit_histogram, financials),
         ("profitability", "type_comparison"): partial(portfolio.type_comparison, financials),
         ("profitability", "largest_losses"): partial(portfolio.largest_losses, financials, 10),

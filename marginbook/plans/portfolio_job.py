@@ -17,12 +17,12 @@ from marginbook.functions.dates import Period, today
 from marginbook.operators.assumptions import imputation_impact
 from marginbook.operators.costing import PROJECT_FIGURES, PROJECT_LABELS, measure_projects
 from marginbook.operators.imputation import IMPUTATION_FLAGS, impute_financials, project_features
+from marginbook.operators.portfolio import efficiency_distribution
 from marginbook.plans import analyses, reports
 from marginbook.plans.books import Books
 from marginbook.plans.dashboard import write_dashboard
 from marginbook.plans.workbook_jobs import quarantine
-from marginbook.session import run_concurrently
-from marginbook.settings import Thresholds
+from marginbook.session import once, run_concurrently
 from marginbook.sources import files
 from marginbook.sources.history import History, replacement_name
 from marginbook.sources.scratch import materialize
@@ -82,17 +82,9 @@ def run_portfolio_job(
             ],
         )
         run = Run(folder, financials, summary, batch)
-        outputs = [
-            partial(write_dashboard, books, financials, summary, folder),
-            partial(_write_analysis, analyses.efficiency_analysis, run),
-            partial(_write_analysis, analyses.profitability_analysis, run),
-            partial(reports.write_financial_report, financials, summary, folder),
-            partial(reports.write_status_report, financials, folder),
-            partial(write_table, imputation_impact(financials), f"{folder}/tables/imputation_impact"),
-            partial(_brief_management, run, books.settings.thresholds),
-        ]
+        outputs = _outputs(books, run)
         if history:
-            outputs.append(partial(_record_history, run, history, report_date))
+            outputs.insert(0, partial(_record_history, run, history, report_date))
         run_concurrently(spark, outputs)
     return run
 
@@ -124,14 +116,25 @@ def _describe_run(books: Books, report_date: date, folder: str) -> None:
     files.create(books.spark, f"{folder}/run.json", json.dumps(facts, indent=2, ensure_ascii=False))
 
 
-def _write_analysis(analysis: Callable[[DataFrame], analyses.Sections], run: Run) -> None:
-    write_table(analyses.stack(analysis(run.financials)), f"{run.folder}/tables/{analysis.__name__}")
-
-
-def _brief_management(run: Run, limits: Thresholds) -> None:
-    figures = materialize(analyses.key_figures(run.financials, run.departments, limits))
-    reports.write_executive_summary(figures, run.folder)
-    reports.write_recommendations(figures, run.folder, limits)
+def _outputs(books: Books, run: Run) -> list[Callable[[], object]]:
+    """The actions that write all that follows from a run's two main tables."""
+    financials, summary, folder, limits = run.financials, run.departments, run.folder, books.settings.thresholds
+    distribution = once(partial(efficiency_distribution, financials))
+    figures = once(lambda: materialize(analyses.key_figures(financials, summary, limits)))
+
+    def store(name: str, table: DataFrame) -> DataFrame:
+        return write_table(table, f"{folder}/tables/{name}")
+
+    return [
+        lambda: write_dashboard(books, financials, summary, folder),
+        lambda: reports.write_status_report(financials, folder),
+        lambda: reports.write_financial_report(financials, distribution(), summary, folder),
+        lambda: reports.write_executive_summary(figures(), folder),
+        lambda: store("profitability_analysis", analyses.stack(analyses.profitability_analysis(financials))),
+        lambda: store("imputation_impact", imputation_impact(financials)),
+        lambda: store("efficiency_analysis", analyses.stack(analyses.efficiency_analysis(financials, distribution()))),
+        lambda: reports.write_recommendations(figures(), folder, limits),
+    ]
 
 
 def _record_history(run: Run, history: History, report_date: date) -> None:

@@ -4,6 +4,8 @@ Each report is stored as a table under ``tables/`` and rendered from that copy i
 so text and table always agree. The stored table is returned.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,19 +17,17 @@ from marginbook.settings import Thresholds
 from marginbook.sources.sinks import write_json, write_table, write_text
 
 
-def write_financial_report(financials: DataFrame, summary: DataFrame, folder: str) -> DataFrame:
+def write_financial_report(
+    financials: DataFrame, distribution: DataFrame, summary: DataFrame, folder: str
+) -> DataFrame:
     """Overview, top profits, largest losses, efficiency, departments, types and statuses."""
-    sections = analyses.financial_report(financials, summary)
-    report = write_table(analyses.stack(sections), f"{folder}/tables/financial_report")
-    write_text(wording.financial_report(report), f"{folder}/reports/financial_report")
-    return report
+    report = analyses.stack(analyses.financial_report(financials, distribution, summary))
+    return _write_short_report(report, wording.financial_report, folder, "financial_report")
 
 
 def write_department_report(summary: DataFrame, folder: str) -> DataFrame:
     """All departments ranked by hours, by projects and by labor cost per hour."""
-    report = write_table(departments.rankings(summary), f"{folder}/tables/department_report")
-    write_text(wording.department_report(report), f"{folder}/reports/department_report")
-    return report
+    return _write_short_report(departments.rankings(summary), wording.department_report, folder, "department_report")
 
 
 def write_status_report(financials: DataFrame, folder: str) -> DataFrame:
@@ -40,9 +40,8 @@ def write_status_report(financials: DataFrame, folder: str) -> DataFrame:
 
 def write_recommendations(figures: DataFrame, folder: str, limits: Thresholds = Thresholds()) -> DataFrame:
     """The management rules that fire on the key figures."""
-    report = write_table(analyses.recommendations(figures, limits), f"{folder}/tables/recommendations")
-    write_text(wording.recommendations(report), f"{folder}/reports/recommendations")
-    return report
+    fired = analyses.recommendations(figures, limits)
+    return _write_short_report(fired, wording.recommendations, folder, "recommendations")
 
 
 def write_executive_summary(figures: DataFrame, folder: str) -> DataFrame:
@@ -62,9 +61,16 @@ def write_period_report(project_snapshots: DataFrame, department_snapshots: Data
 
 def write_daily_report(snapshots: DataFrame, period: Period, folder: str) -> DataFrame:
     """Totals and alerts over the project snapshots of a period, normally the month to date."""
-    report = write_table(wording.daily_lines(snapshots, period), f"{folder}/tables/daily_report")
-    write_text(wording.daily_report(report), f"{folder}/reports/daily_report")
-    return report
+    return _write_short_report(wording.daily_lines(snapshots, period), wording.daily_report, folder, "daily_report")
+
+
+def _write_short_report(
+    report: DataFrame, render: Callable[[DataFrame], DataFrame], folder: str, name: str
+) -> DataFrame:
+    """Store a report of at most a few lines per department, with its text in a single file."""
+    stored = write_table(report, f"{folder}/tables/{name}")
+    write_text(render(stored).coalesce(1), f"{folder}/reports/{name}")
+    return stored
 
 
 def daily_log_entry(snapshots: DataFrame, file_path: str) -> DataFrame:

@@ -34,12 +34,14 @@ def profit_histogram(spark: SparkSession, data_dir: str, bins: int = 30) -> Data
 
 def margin_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quartiles, whiskers and outlier count of the margins of each project type."""
-    return charts.margin_box_stats(Books(spark, data_dir).stored_financials("project_type", "profit_margin"))
+    margins = Books(spark, data_dir).stored_financials("project_type", "profit_margin")
+    return charts.margin_box_stats(charts.with_fences(margins))
 
 
 def margin_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The projects whose margin is unusually low or high for their type."""
-    return charts.margin_outliers(Books(spark, data_dir).stored_financials(*PROJECT_ID, "profit_margin"))
+    margins = Books(spark, data_dir).stored_financials(*PROJECT_ID, "profit_margin")
+    return charts.margin_outliers(charts.with_fences(margins))
 
 
 def revenue_vs_cost(spark: SparkSession, data_dir: str) -> DataFrame:

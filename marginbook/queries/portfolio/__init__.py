@@ -16,7 +16,7 @@ RANKED = ("position", "project_code", "project_name")
 def efficiency_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profit per hour: best and worst projects, statistics by type and status, and the distribution."""
     financials = Books(spark, data_dir).stored_financials(*PROJECT_LABELS, "efficiency_score", "profit", "total_hours")
-    return analyses.stack(analyses.efficiency_analysis(financials))
+    return analyses.stack(analyses.efficiency_analysis(financials, portfolio.efficiency_distribution(financials)))
 
 
 def profitability_analysis(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,8 +32,9 @@ def financial_report(spark: SparkSession, data_dir: str, output_dir: str | None
     """Write the main financial report as text, and return its figures."""
     books = Books(spark, data_dir).store_bookings()
     financials = books.stored_financials(*PROJECT_ID, "status", *REPORTED_FIGURES)
+    distribution = portfolio.efficiency_distribution(financials)
     with run_folder(spark, output_dir) as folder:
-        return reports.write_financial_report(financials, books.department_summary(), folder)
+        return reports.write_financial_report(financials, distribution, books.department_summary(), folder)
 
 
 def executive_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,7 +1,9 @@
 """Starting a Spark session, and running independent actions on it side by side."""
 
+import threading
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -54,3 +56,14 @@ def run_concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
+
+
+def once(action: Callable[[], Result]) -> Callable[[], Result]:
+    """An action whose result concurrent ones share: the first to ask runs it, and the others wait."""
+    lock, remembered = threading.Lock(), cache(action)
+
+    def result() -> Result:
+        with lock:
+            return remembered()
+
+    return result
