@@ -17,6 +17,7 @@ from marginbook.plans.portfolio_job import run_portfolio_job
 from marginbook.queries.catalog import all_queries, describe_queries
 from marginbook.session import start_session
 from marginbook.settings import Settings
+from marginbook.sources import files
 from marginbook.sources.database import Database
 from marginbook.sources.history import History
 from marginbook.sources.sinks import write_table
@@ -57,6 +58,13 @@ def _books(spark: SparkSession, options: argparse.Namespace) -> Books:
     return Books(spark, options.input, settings)
 
 
+def _existing_history(spark: SparkSession, options: argparse.Namespace) -> History:
+    """For commands that only read history, where a mistyped folder would give a report of zeros."""
+    if not files.exists(spark, options.history):
+        raise SystemExit(f"there is no history in {options.history}")
+    return History(spark, options.history)
+
+
 def analyze(spark: SparkSession, options: argparse.Namespace) -> str:
     """Impute, measure and report on the whole portfolio."""
     uploads = open_uploads(spark, options.input, options.xlsx) if options.xlsx else None
@@ -107,7 +115,7 @@ def import_history(spark: SparkSession, options: argparse.Namespace) -> str:
 
 def daily_report(spark: SparkSession, options: argparse.Namespace) -> str:
     """Write the month-to-date report from history, and record it in the report log."""
-    history, period = History(spark, options.history), Period.of(end=options.date)
+    history, period = _existing_history(spark, options), Period.of(end=options.date)
     snapshots = history.projects.read(period)
     with new_version(spark, options.output) as folder:
         reports.write_daily_report(snapshots, period, folder)
@@ -117,7 +125,7 @@ def daily_report(spark: SparkSession, options: argparse.Namespace) -> str:
 
 def period_report(spark: SparkSession, options: argparse.Namespace) -> str:
     """Report on a range of dates in history: totals, types, statuses, top departments and alerts."""
-    history, period = History(spark, options.history), Period.of(options.start, options.end)
+    history, period = _existing_history(spark, options), Period.of(options.start, options.end)
     with new_version(spark, options.output) as folder:
         reports.write_period_report(history.projects.read(period), history.departments.read(period), folder)
     return folder
@@ -133,7 +141,7 @@ def backfill(spark: SparkSession, options: argparse.Namespace) -> str:
 def sync_database(spark: SparkSession, options: argparse.Namespace) -> str:
     """Copy to a SQL database the project and department snapshots that it does not hold yet."""
     database = Database(**json.loads(options.connection.read_text(encoding="utf-8")))
-    history = History(spark, options.history)
+    history = _existing_history(spark, options)
     tables = (history.projects, history.departments)
     for table in tables:
         database.store(table.read(), table.name)

@@ -60,7 +60,8 @@ def new_version(spark: SparkSession, folder: str, label: str = "run") -> Iterato
         taken = filter(None, (re.search(r"/version=(\d+)$", path) for path in files.children(spark, folder)))
         number = f"{max((int(found[1]) for found in taken), default=0) + 1:06d}"
         path = f"{folder}/version={number}"
-        files.make_folder(spark, path)
+        # Fails if another application took the same number, instead of mixing both ones' files.
+        files.create(spark, f"{path}/_application", spark.sparkContext.applicationId)
     yield path
     files.make_marker(spark, f"{folder}/_finished/{number}.{quote(label, safe='')}")
     logger.info("stored %s in %s after %.1f s", label, path, time.monotonic() - started)

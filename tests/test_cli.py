@@ -83,6 +83,11 @@ def test_backfill_then_report_and_copy_to_a_database(spark, command, data, tmp_p
         assert rows_of(spark.read.jdbc(database.url, "project_snapshots"), "report_date", "profit") == stored
 
 
+def test_a_report_on_a_mistyped_history_is_refused(command, tmp_path):
+    with pytest.raises(SystemExit, match="no history"):
+        command("daily-report", "--history", tmp_path / "absent", "--output", tmp_path)
+
+
 def test_train_then_price(spark, command, tables, data, tmp_path):
     with pytest.raises(SystemExit, match="too few projects"):
         command("train", "--input", data, "--model", tmp_path / "model")
