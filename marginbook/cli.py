@@ -29,13 +29,8 @@ from marginbook.streaming.projects import BudgetMonitor, CostMonitor
 from marginbook.streaming.totals import DepartmentSpend, HistoryAlerts, WeeklyActivity
 
 STREAMS = {
-    "entries": EntryIngest,
-    "workbooks": WorkbookIngest,
-    "costs": CostMonitor,
-    "budgets": BudgetMonitor,
-    "weeks": WeeklyActivity,
-    "spend": DepartmentSpend,
-    "alerts": HistoryAlerts,
+    job.name: job
+    for job in (EntryIngest, WorkbookIngest, CostMonitor, BudgetMonitor, WeeklyActivity, DepartmentSpend, HistoryAlerts)
 }
 SHARED_OPTIONS = {
     "input": {"required": True, "help": "folder with the input tables"},

@@ -100,10 +100,21 @@ class DatedTable:
         for start in range(0, len(batches), BATCHES_AT_ONCE):
             self._append_together(batches[start : start + BATCHES_AT_ONCE])
 
+    def replace(self, rows: DataFrame, report_date: date) -> str:
+        """Like ``append``, but the date's earlier rows stop counting at the moment the new ones start."""
+        return self.append(rows, report_date, replacement_name(report_date, uuid.uuid4().hex))
+
+    def _last_id(self) -> int:
+        """Ids rise from one group of batches to the next, so all history is read only after an empty batch."""
+        versions = self._stored.versions()
+        if not versions:
+            return 0
+        highest = F.coalesce(F.max(self.id_column), F.lit(0))
+        last_id, last_filled = self._stored.read(versions[-BATCHES_AT_ONCE:]).agg(highest, F.max("version")).first()
+        return last_id if last_filled == versions[-1].number else self._stored.read(versions).agg(highest).first()[0]
+
     def _append_together(self, batches: Sequence[Batch]) -> None:
-        # Ids rise from one group of batches to the next, so the highest is found without reading all history.
-        newest = self._stored.read(self._stored.versions()[-BATCHES_AT_ONCE:])
-        (last_id,) = newest.selectExpr(f"coalesce(max({self.id_column}), 0)").first()
+        last_id = self._last_id()
         measures = {name: fixed_point(name, kind) for name, kind in self.schema.items() if kind.startswith("decimal")}
 
         def store(first_id: int, batch: Batch) -> None:
@@ -117,10 +128,6 @@ class DatedTable:
 
         run_concurrently(self.spark, [partial(store, *numbered) for numbered in enumerate(batches, last_id + 1)])
 
-    def replace(self, rows: DataFrame, report_date: date) -> str:
-        """Like ``append``, but the date's earlier rows stop counting at the moment the new ones start."""
-        return self.append(rows, report_date, replacement_name(report_date, uuid.uuid4().hex))
-
 
 class History:
     """The three history tables in one folder, created if absent."""

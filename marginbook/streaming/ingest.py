@@ -39,6 +39,8 @@ class EntryIngest(Monitor):
     of receipt included, so only the keys of the months that the batch touches have to be read.
     """
 
+    name = "entries"
+
     def __init__(self, books: Books, folder: str):
         super().__init__(books, folder)
         self.entries = BatchTable(self.spark, f"{folder}/entries", {**COSTED_ENTRIES, "month": "date"}, "month")
@@ -67,6 +69,7 @@ class WorkbookIngest(Monitor):
     is updated last, so a new version takes the place of the old one all at once.
     """
 
+    name = "workbooks"
     source = "workbooks"
 
     def __init__(self, books: Books, folder: str):

@@ -36,6 +36,7 @@ class Monitor(ABC):
     name only once.
     """
 
+    name: str
     source = "timesheet"
 
     def __init__(self, books: Books, folder: str):
@@ -63,7 +64,7 @@ class Monitor(ABC):
         writer = self.changes(stream).writeStream.outputMode("update").foreachBatch(self._on_batch)
         if trigger:
             writer = writer.trigger(**trigger)
-        return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
+        return writer.option("checkpointLocation", f"{self.folder}/checkpoints/{self.name}").start()
 
     def catch_up(self, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
         """Process everything that has arrived since the last run, stop, and return the result."""

@@ -39,6 +39,8 @@ class CostMonitor(TotalsMonitor):
     Spark's state is one row per code. Each batch rewrites only the projects whose code it touched.
     """
 
+    name = "costs"
+
     def __init__(self, books: Books, folder: str):
         super().__init__(books, folder)
         self.projects = books.projects(status=False)
@@ -77,6 +79,8 @@ class BudgetMonitor(Monitor):
     grow for good, so they are kept in a table and not in Spark's state.
     """
 
+    name = "budgets"
+
     def __init__(self, books: Books, folder: str):
         super().__init__(books, folder)
         added = [F.sum("labor_cost").alias("labor_cost")]

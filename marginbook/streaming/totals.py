@@ -38,6 +38,8 @@ class WeeklyActivity(Monitor):
     count. It has a row per week and code, which spreads a busy week over the cluster like any other.
     """
 
+    name = "weeks"
+
     def __init__(self, books: Books, folder: str):
         super().__init__(books, folder)
         self.week_codes = BatchTable(self.spark, f"{folder}/week_codes", WEEK_CODES)
@@ -63,6 +65,8 @@ class WeeklyActivity(Monitor):
 class DepartmentSpend(TotalsMonitor):
     """Keeps each department's hours and cost over every seven UTC days current, from a stream of entries."""
 
+    name = "spend"
+
     def __init__(self, books: Books, folder: str):
         super().__init__(books, folder)
         self.windows = KeyedTable(self.spark, f"{folder}/windows", SPEND, ["department", "window_start"])
@@ -86,6 +90,7 @@ class DepartmentSpend(TotalsMonitor):
 class HistoryAlerts(TotalsMonitor):
     """Keeps each report month's alerts current, from a stream of project snapshots."""
 
+    name = "alerts"
     source = "project_snapshots"
 
     def __init__(self, books: Books, folder: str):

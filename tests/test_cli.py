@@ -112,8 +112,9 @@ def test_settings_come_from_a_file(spark, command, data, tmp_path):
     assert rows_of(WeeklyActivity(Books(spark, data), str(tmp_path)).read(), "active_projects") == [(0,)]
 
 
-def test_stream(spark, command, data, tmp_path):
-    command("stream", "weeks", "--input", data, "--state", tmp_path)
+def test_streams_can_share_a_state_folder(spark, command, data, tmp_path):
+    for job in ("entries", "weeks"):
+        command("stream", job, "--input", data, "--state", tmp_path)
     assert rows_of(WeeklyActivity(Books(spark, data), str(tmp_path)).read()) == [("7/1", 1, 3, 1)]
 
 

@@ -85,6 +85,14 @@ def test_ids_stay_unique_over_more_batches_than_are_written_at_once(spark, one_p
     assert len(set(ids)) == 15 and ids[-1:] == rows_of(snapshots.read_batch(batch), "snapshot_id")
 
 
+def test_ids_keep_rising_after_many_empty_batches(spark, one_project, empty, tmp_path):
+    financials, snapshots = Books(spark, one_project).financials(), History(spark, str(tmp_path)).projects
+    snapshots.append(financials, CLOSING_DATE)
+    backfill_snapshots(Books(spark, empty), snapshots, month_ends(Period(date(2023, 10, 1), CLOSING_DATE)))
+    snapshots.append(financials, CLOSING_DATE)
+    assert rows_of(snapshots.read(), "snapshot_id") == [(1,), (2,)]
+
+
 def test_a_period_opens_only_its_months(spark, one_project, tmp_path):
     history.snapshot_tables(spark, one_project, str(tmp_path))
     (august,) = tmp_path.glob("project_snapshots/*/report_month=2024-08-01/*.parquet")
