@@ -23,7 +23,7 @@ TOTALS = {
     "first_received_at": "timestamp",
     "last_received_at": "timestamp",
 }
-OPENING_BATCH = "opening"
+OPENING = "before-"
 
 
 def _merged() -> list[Column]:
@@ -59,6 +59,10 @@ class WorkloadStore:
     def __init__(self, spark: SparkSession, folder: str):
         self._totals = KeyedTable(spark, f"{folder}/workload", TOTALS, KEY, _merged())
 
+    def batches(self) -> set[str]:
+        """The names of the batches merged so far."""
+        return self._totals.changes.batches()
+
     def merge(self, totals: DataFrame, batch: str) -> None:
         """Add a batch's totals to the stored ones, writing only the codes it touches, and only once."""
         self._totals.upsert(totals, batch)
@@ -75,12 +79,16 @@ def merge_by_month(entries: DataFrame, salaries: DataFrame, store: WorkloadStore
     A month that is already stored is skipped, so pass only months that are over. Returns the
     totals, with an ``action`` that says whether the merges ``kept``, ``updated`` or ``inserted`` each.
     """
+    opening = f"{OPENING}{cutoff}"
+    if any(name.startswith(OPENING) and name != opening for name in store.batches()):
+        raise ValueError("the store was opened with another cutoff, so some entries would count twice or not at all")
+
     day = utc_day("received_at")
-    batch = F.when(day < cutoff, OPENING_BATCH).otherwise(month_start(day).cast("string"))
+    batch = F.when(day < cutoff, opening).otherwise(month_start(day).cast("string"))
     totals = materialize(batch_totals(entries.withColumn("batch", batch), salaries, "batch"), partition_by="batch")
 
-    months = sorted({row.batch for row in totals.select("batch").distinct().collect()} - {OPENING_BATCH})
-    for name in (OPENING_BATCH, *months):
+    months = sorted({row.batch for row in totals.select("batch").distinct().collect()} - {opening})
+    for name in (opening, *months):
         store.merge(totals.where(F.col("batch") == name).drop("batch"), name)
 
     action = F.when(utc_day("last_received_at") < cutoff, "kept").when(utc_day("first_received_at") < cutoff, "updated")

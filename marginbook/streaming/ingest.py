@@ -1,6 +1,6 @@
 """Loading time entries and workbooks as they arrive."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marginbook.functions.arithmetic import total
@@ -36,7 +36,7 @@ class EntryIngest(Monitor):
 
     A row may come again at any later time, so de-duplicating in Spark's state would keep every key
     there for good. The table itself is consulted instead. A redelivered row is an exact copy, time
-    of receipt included, so only the keys of the months that the batch touches have to be read.
+    of receipt included, so only the keys from the times that the batch touches have to be read.
     """
 
     name = "entries"
@@ -53,14 +53,23 @@ class EntryIngest(Monitor):
         with batch_cache() as keep:
             arrived = changes.distinct()
             if self.entries.batches():
-                months = [row.month for row in keep(arrived).select("month").distinct().collect()]
-                known = self.entries.read().where(F.col("month").isin(months))
+                known = self.entries.read().where(self._same_times(keep(arrived)))
                 arrived = unseen(arrived, known, list(SHEET_POSITION))
             self.entries.append(arrived, batch)
 
     def read(self) -> DataFrame:
         return self.entries.read().select(*COSTED_ENTRIES)
 
+    @staticmethod
+    def _same_times(arrived: DataFrame) -> Column:
+        """A filter for the span that a batch covers in each month, by which Spark skips folders and files."""
+        instant = F.unix_micros("received_at")
+        within = F.lit(False)
+        for month, *ends in arrived.groupBy("month").agg(F.min(instant), F.max(instant)).collect():
+            first, last = (F.timestamp_micros(F.lit(end)) for end in ends)
+            within |= (F.col("month") == month) & F.col("received_at").between(first, last)
+        return within
+
 
 class WorkbookIngest(Monitor):
     """Loads a stream of uploads, keeping each file's newest accepted version and setting bad ones aside.

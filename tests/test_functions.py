@@ -1,8 +1,9 @@
 """Column expressions, against values worked out by hand."""
 
 import json
+import random
 from datetime import date
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal
 
 import pyarrow as pa
 import pytest
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from marginbook.functions import arithmetic, cells, dates, formatting
 from marginbook.operators.weeks import with_label_date
+from tests import plain
 from tests.builders import instant
 
 
@@ -128,3 +130,28 @@ def test_label_date_is_the_latest_within_a_year(spark):
 def test_period_defaults_to_the_month_to_date():
     assert str(dates.Period.of(end=date(2024, 2, 29))) == "2024-02-01 to 2024-02-29"
     assert dates.Period.of() == dates.Period(dates.today().replace(day=1), dates.today())
+
+
+def test_random_cells_read_as_they_do_row_by_row(evaluate):
+    # Made up for the test: fragments of codes and numbers, strung together at random.
+    fragments = ["GS", "ISS", "gs", *"0189٣８²Ⅻ.+-_eEdfxp/, \t\n\x00\x1f　办𠮷\u0301", "0x", "NaN", "1e400"]
+    generator = random.Random(3)
+    texts = list({"".join(generator.choices(fragments, k=generator.randint(0, 6))) for _ in range(60_000)})
+    assert evaluate(cells.project_code("x"), texts) == {text: plain.code_in(text) for text in texts}
+    assert evaluate(cells.coerce_number("x"), texts) == {text: plain.number(text) for text in texts}
+
+
+def test_fixed_point_agrees_with_decimal_arithmetic(evaluate):
+    generator = random.Random(4)
+    values = {
+        generator.randint(-(10**digits), 10**digits) / divisor
+        for digits in range(2, 13)
+        for divisor in (200, 1000, 2080, 7777)
+        for _ in range(500)
+    }
+
+    def stored(value: float) -> Decimal:
+        return Decimal(value).quantize(Decimal("1e-6"), ROUND_HALF_UP).quantize(Decimal("0.01"), ROUND_HALF_UP)
+
+    rounded = evaluate(arithmetic.fixed_point("x", "decimal(15,2)"), values)
+    assert [(value, rounded[value]) for value in values if rounded[value] != stored(value)] == []

@@ -133,6 +133,8 @@ def test_a_stopped_incremental_merge_counts_every_month_once(spark, awkward, tmp
     for _ in range(2):
         merged = costing.workload_incremental_merge(spark, awkward, output_dir=str(tmp_path))
         assert_matches_spec(merged, "workload_incremental_merge", awkward)
+    with pytest.raises(ValueError, match="another cutoff"):
+        costing.workload_incremental_merge(spark, awkward, date(2024, 8, 1), str(tmp_path))
 
 
 def test_a_keyed_table_keeps_each_keys_newest_row_through_rewrites(spark, tmp_path):
