@@ -4,6 +4,7 @@ import argparse
 import json
 import logging
 from collections.abc import Callable, Sequence
+from contextlib import suppress
 from datetime import date
 from pathlib import Path
 
@@ -14,7 +15,7 @@ from marginbook.plans import pricing, reports, workbook_jobs
 from marginbook.plans.backfill import backfill_snapshots, month_ends
 from marginbook.plans.books import Books
 from marginbook.plans.portfolio_job import run_portfolio_job
-from marginbook.queries.catalog import all_queries, describe_queries
+from marginbook.queries.catalog import all_queries, describe_queries, query_options
 from marginbook.session import start_session
 from marginbook.settings import Settings
 from marginbook.sources import files
@@ -154,12 +155,26 @@ def stream(spark: SparkSession, options: argparse.Namespace) -> str:
 
 
 def query(spark: SparkSession, options: argparse.Namespace) -> str:
-    """Run one of the ready-made queries and store its result as Parquet."""
+    """Run one of the ready-made queries, and store its result as Parquet beside whatever it writes."""
+    run, arguments = all_queries()[options.name], dict(options.set)
     with new_version(spark, options.output) as folder:
-        write_table(all_queries()[options.name](spark, options.input), f"{folder}/{options.name}")
+        if "output_dir" in query_options(run):
+            arguments.setdefault("output_dir", f"{folder}/outputs")
+        write_table(run(spark, options.input, **arguments), f"{folder}/{options.name}")
     return folder
 
 
+def _assignment(text: str) -> tuple[str, object]:
+    """Read ``name=value``, where the value is JSON, a date, a period as ``start..end``, or plain text."""
+    name, value = text.split("=", 1)
+    with suppress(ValueError):
+        return name, json.loads(value)
+    with suppress(ValueError):
+        first, *last = map(date.fromisoformat, value.split("..", 1))
+        return name, Period(first, *last) if last else first
+    return name, value
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands. Its result has the chosen one as ``command``."""
     parser = argparse.ArgumentParser(prog="marginbook", description="Project costing and profitability on Spark.")
@@ -196,6 +211,14 @@ def build_parser() -> argparse.ArgumentParser:
 
     sub = add(query, "input", "output")
     sub.add_argument("name", choices=sorted(all_queries()), metavar="name", help="one of the queries below")
+    sub.add_argument(
+        "--set",
+        type=_assignment,
+        action="append",
+        default=[],
+        metavar="OPTION=VALUE",
+        help="an option of the query, such as count=5, as_of=2024-08-31 or period=2024-07-01..2024-09-30",
+    )
     sub.formatter_class, sub.epilog = argparse.RawDescriptionHelpFormatter, describe_queries()
     return parser
 

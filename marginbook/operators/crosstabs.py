@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from marginbook.functions.arithmetic import comparable, share
 from marginbook.functions.formatting import text
@@ -27,15 +28,12 @@ def hours_matrix(bookings: DataFrame) -> DataFrame:
     names = sorted(row.department for row in cells.select("department").distinct().collect())
     if not names:
         return cells.select("project_code")
-    columns = [f"{COLUMN_PREFIX}{number}" for number in range(1, len(names) + 1)]
+    schema = StructType().add("project_code", "string")
+    for number, name in enumerate(names, start=1):
+        schema.add(f"{COLUMN_PREFIX}{number}", "double", metadata={"department": name})
     # A pivot aggregates twice. A code has one cell per department, so one shuffle by code serves both.
-    by_code = cells.repartition("project_code").groupBy("project_code")
-    wide = by_code.pivot("department", names).sum("hours").toDF("project_code", *columns)
-    filled = (
-        F.coalesce(column, F.lit(0.0)).alias(column, metadata={"department": name})
-        for column, name in zip(columns, names)
-    )
-    return wide.select("project_code", *filled)
+    wide = cells.repartition("project_code").groupBy("project_code").pivot("department", names).sum("hours")
+    return wide.toDF(*schema.names).fillna(0).to(schema)
 
 
 def matrix_legend(matrix: DataFrame) -> DataFrame:

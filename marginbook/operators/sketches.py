@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marginbook.functions.dates import month_start
+from marginbook.functions.dates import Period, month_start
 from marginbook.operators.timesheet import parsed_once
 
 # 2^14 registers give a standard error of 0.8%, in at most 16 kB per sketch.
@@ -85,6 +85,11 @@ def daily_sketches(snapshots: DataFrame) -> DataFrame:
     return snapshots.groupBy("report_date").agg(F.count("*").alias("row_count"), _code_sketch())
 
 
+def projects_in(sketches: DataFrame, period: Period) -> DataFrame:
+    """From daily sketches: one row with the distinct ``projects`` of any range of dates."""
+    return sketches.where(period.holds()).agg(_distinct_codes(F.col("codes")).alias("projects"))
+
+
 def period_projects(sketches: DataFrame) -> DataFrame:
     """From daily sketches: distinct projects on each date, in its month so far, and in 90 days."""
     age = F.explode(F.sequence(F.lit(0), F.lit(TRAILING_DAYS - 1)))

@@ -23,10 +23,18 @@ def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     }
 
 
+def query_options(query: Callable) -> list[str]:
+    """The names of what a query takes besides the session and the data folder."""
+    return list(inspect.signature(query).parameters)[2:]
+
+
 def describe_queries() -> str:
-    """A listing of all queries by subject, with what each returns."""
+    """A listing of all queries by subject, with what each returns and its options."""
     lines = []
     for subject, members in groupby(all_queries().values(), attrgetter("__module__")):
         lines += ["", f"{subject.rpartition('.')[2]}:"]
-        lines += [f"  {query.__name__:<31}{inspect.getdoc(query).splitlines()[0]}" for query in members]
+        for query in members:
+            lines.append(f"  {query.__name__:<31}{inspect.getdoc(query).splitlines()[0]}")
+            if options := query_options(query):
+                lines.append(f"  {'':<31}Options: {', '.join(options)}")
     return "\n".join(lines)

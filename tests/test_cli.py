@@ -121,3 +121,14 @@ def test_streams_can_share_a_state_folder(spark, command, data, tmp_path):
 def test_query(spark, command, data, tmp_path):
     folder = command("query", "profit_by_type", "--input", data, "--output", tmp_path)
     assert rows_of(spark.read.parquet(f"{folder}/profit_by_type")) == [("GS", 100)]
+
+
+def test_query_options_and_outputs(spark, command, tables, tmp_path):
+    data = tables(project_snapshots=[snapshot("GS1", day, profit=-5) for day in ("2025-01-31", "2025-02-01")])
+    folders = ["--input", data, "--output", tmp_path]
+    folder = command("query", "period_summary", *folders, "--set", "period=2025-01-01..2025-12-31")
+    assert rows_of(spark.read.parquet(f"{folder}/period_summary"), "total_profit") == [(-10,)]
+    folder = command("query", "persistent_losses", *folders, "--set", "min_reports=2")
+    assert rows_of(spark.read.parquet(f"{folder}/persistent_losses"), "report_dates") == [(2,)]
+    folder = command("query", "daily_report", *folders, "--set", "as_of=2025-02-10")
+    assert "Total Profit: ¥-5.00" in read_text(f"{folder}/outputs/version=000001/reports/daily_report")

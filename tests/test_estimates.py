@@ -7,11 +7,13 @@ from datetime import date, timedelta
 import numpy as np
 import pytest
 
+from marginbook.functions.dates import Period
 from marginbook.operators.charts import stratified_sample
-from marginbook.operators.sketches import busiest_projects
+from marginbook.operators.sketches import busiest_projects, projects_in
 from marginbook.plans.books import Books
 from marginbook.queries import charts, estimates
 from marginbook.settings import REGISTER_ORDER
+from marginbook.sources.versions import current_version
 from tests.builders import entry, project, snapshot, write_tables
 from tests.compare import assert_same_rows, rows_of, run_spec
 from tests.plain import position
@@ -99,6 +101,15 @@ def test_period_projects(spark, request, data):
             assert is_near(estimate, [code for day, code in stored if start <= day <= end])
 
 
+def test_the_stored_sketches_answer_any_range(spark, sample, tmp_path):
+    estimates.approx_period_projects(spark, sample, str(tmp_path))
+    sketches = spark.read.parquet(f"{current_version(spark, str(tmp_path))}/daily_sketches")
+    stored = rows_of(Books(spark, sample).table("project_snapshots"), "report_date", "project_code")
+    for period in Period(date(2024, 4, 17), date(2024, 8, 3)), Period(date(2020, 1, 1), date(2020, 1, 2)):
+        (estimate,) = projects_in(sketches, period).first()
+        assert is_near(estimate, [code for day, code in stored if period.start <= day <= period.end])
+
+
 def by_stratum(projects) -> dict[tuple, dict]:
     strata = defaultdict(dict)
     for row in projects.to_pylist():
