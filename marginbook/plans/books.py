@@ -58,7 +58,10 @@ class Books:
         return costing.project_workload(self.entries, self.salaries)
 
     def share_bookings(self) -> "Books":
-        """Take the workload from the bookings, so that a query on both scans the timesheet once."""
+        """Take the workload from the bookings, so that a query on both scans the timesheet once.
+
+        This also suits a query that counts departments, which has to group by them anyway.
+        """
         self.workload = costing.booked_workload(self.bookings, self.salaries)
         return self
 

@@ -31,7 +31,7 @@ def costed_timesheet(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def project_workload(spark: SparkSession, data_dir: str) -> DataFrame:
     """What was booked on each code in the timesheet, and whether a register knows the code."""
-    books = Books(spark, data_dir)
+    books = Books(spark, data_dir).share_bookings()
     return quality.with_registration(books.workload, books.projects(status=False)).select(*WORKLOAD, "registered")
 
 
@@ -42,7 +42,8 @@ def project_labor_cost(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def project_financials(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hours, labor cost, profit, margin and hourly figures of every project, as recorded."""
-    return Books(spark, data_dir).financials().select(*costing.PROJECT_LABELS, *costing.PROJECT_FIGURES)
+    financials = Books(spark, data_dir).share_bookings().financials()
+    return financials.select(*costing.PROJECT_LABELS, *costing.PROJECT_FIGURES)
 
 
 def project_profit(spark: SparkSession, data_dir: str) -> DataFrame:
