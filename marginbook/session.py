@@ -1,8 +1,9 @@
 """Starting a Spark session, and running independent actions on it side by side."""
 
 import threading
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import cache
 from typing import TypeVar
 
@@ -41,6 +42,18 @@ def start_session(name: str = "marginbook", options: Mapping[str, str] | None =
     return builder.config(map={**RECOMMENDED_OPTIONS, **(options or {})}).getOrCreate()
 
 
+@contextmanager
+def with_option(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Give a session option another value for the length of a block."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if before != value:
+            spark.conf.set(key, before)
+
+
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether tasks run inside the application's own JVM, as they do on a ``local`` master."""
     return spark.sparkContext.master.partition("[")[0] == "local"

@@ -2,14 +2,19 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marginbook.session import runs_in_one_process
+from marginbook.session import runs_in_one_process, with_option
 from marginbook.sources import files
 from marginbook.sources.sinks import write_table
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+Store = Callable[[DataFrame], DataFrame]
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -27,8 +32,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing else uses."""
-    return f"{shared_folder(spark)}/marginbook/{purpose}-{uuid.uuid4().hex}"
+    """A path in the shared folder that nothing else uses, and that is removed when the application ends."""
+    return f"{files.make_temporary_folder(spark, f'{shared_folder(spark)}/marginbook')}/{purpose}"
 
 
 def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
@@ -38,6 +43,24 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     lets each reader prune columns, and tells the optimizer its true size. It is removed when the
     application ends.
     """
-    spark = rows.sparkSession
-    folder = files.make_temporary_folder(spark, f"{shared_folder(spark)}/marginbook")
-    return write_table(rows, f"{folder}/rows", partition_by)
+    return write_table(rows, scratch_path(rows.sparkSession, "rows"), partition_by)
+
+
+@contextmanager
+def interim_tables(spark: SparkSession) -> Iterator[Store]:
+    """A function like ``materialize`` for the steps of one job, whose copies end with the block.
+
+    Whatever outlives the block must be written elsewhere before it ends.
+    """
+    with files.passing_folder(spark, f"{shared_folder(spark)}/marginbook") as folder:
+        yield lambda rows: write_table(rows, f"{folder}/{uuid.uuid4().hex}")
+
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each action's shuffle files when it ends, not at some later garbage collection.
+
+    A chain of large steps that each write their result then needs the disk of one step at a time.
+    """
+    with with_option(spark, SHUFFLE_CLEANUP_SETTING, "true"):
+        yield
