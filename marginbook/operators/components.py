@@ -6,49 +6,51 @@ a constant share of the nodes, so even one long chain takes a logarithmic number
 node with a huge number of neighbours needs only partial aggregation and splittable joins.
 """
 
-from collections.abc import Iterator
-
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marginbook.operators.joins import lookup
-from marginbook.sources.scratch import materialize
+from marginbook.sources.scratch import interim_tables, materialize
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """Label the linked nodes: ``node`` and ``component``, from ``node`` and ``neighbour`` of one type.
+
+    A component is named after one of its nodes. Every step is written out, so none depends on the
+    executors that computed the one before.
+    """
+    with interim_tables(links.sparkSession) as store:
+        links, merges = store(_simplified(links)), []
+        while not links.isEmpty():
+            merges.append(store(_leaders(links, step=len(merges))))
+            links = store(_simplified(_contracted(links, merges[-1])))
+
+        labels = (merges.pop() if merges else links).toDF("node", "component")
+        for leaders in reversed(merges):
+            labelled = lookup(leaders, labels.withColumnRenamed("node", "leader"), ["leader"])
+            labels = labelled.select("node", F.coalesce("component", "leader").alias("component"))
+        return materialize(labels)
+
 
-# Once no more links than this are left, one task is faster than further steps.
-TASK_LINKS = 200_000
+def _simplified(links: DataFrame) -> DataFrame:
+    """Each link once, and no loops."""
+    ends = ["least(node, neighbour) AS node", "greatest(node, neighbour) AS neighbour"]
+    return links.where("node <> neighbour").selectExpr(*ends).distinct()
 
 
-def connected_components(links: DataFrame, task_links: int = TASK_LINKS) -> DataFrame:
-    """Label the linked nodes: ``node`` and ``component``, from text columns ``node`` and ``neighbour``.
+def _leaders(links: DataFrame, step: int) -> DataFrame:
+    """For each node, whichever of itself and its neighbours draws the lowest lot.
 
-    A component is named after one of its nodes.
+    The first step goes by name instead. Callers link the members of a group to the lowest of
+    them, and all such stars then vanish at once.
     """
-    links = _stored(links)
-    merges = []
-    while links.count() > task_links:
-        merges.append(materialize(_leaders(links, seed=len(merges))))
-        links = _stored(_contracted(links, merges[-1]))
-
-    labels = _label_in_one_task(links)
-    for leaders in reversed(merges):
-        labelled = lookup(leaders, labels.withColumnRenamed("node", "leader"), ["leader"])
-        labels = materialize(labelled.select("node", F.coalesce("component", "leader").alias("component")))
-    return labels
-
-
-def _stored(links: DataFrame) -> DataFrame:
-    """Each link once and without loops, written out so that no step depends on the one before."""
-    ends = links.where("node <> neighbour").selectExpr(
-        "least(node, neighbour) AS node", "greatest(node, neighbour) AS neighbour"
-    )
-    return materialize(ends.distinct())
-
-
-def _leaders(links: DataFrame, seed: int) -> DataFrame:
-    """For each node, whichever of itself and its neighbours has the lowest hash."""
-    ends = [F.struct(F.xxhash64(F.lit(seed), end).alias("lot"), F.col(end).alias("name")) for end in links.columns]
-    offers = links.select(F.explode(F.array("node", "neighbour")).alias("node"), F.least(*ends).alias("winner"))
+
+    def ticket(end: str) -> Column:
+        lot = F.xxhash64(F.lit(step), end) if step else F.lit(0)
+        return F.struct(lot.alias("lot"), F.col(end).alias("name"))
+
+    winner = F.least(ticket("node"), ticket("neighbour"))
+    offers = links.select(F.explode(F.array("node", "neighbour")).alias("node"), winner.alias("winner"))
     return offers.groupBy("node").agg(F.min("winner")["name"].alias("leader"))
 
 
@@ -56,23 +58,3 @@ def _contracted(links: DataFrame, leaders: DataFrame) -> DataFrame:
     for end in links.columns:
         links = lookup(links, leaders.toDF(end, "leader"), [end]).drop(end).withColumnRenamed("leader", end)
     return links
-
-
-def _label_in_one_task(links: DataFrame) -> DataFrame:
-    def union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parents: dict[str, str] = {}
-
-        def root(node: str) -> str:
-            while (parent := parents.setdefault(node, node)) != node:
-                parents[node] = parents[parent]
-                node = parents[node]
-            return node
-
-        for batch in batches:
-            for node, neighbour in zip(batch["node"].to_pylist(), batch["neighbour"].to_pylist()):
-                parents[root(node)] = root(neighbour)
-        nodes = list(parents)
-        if nodes:
-            yield pa.record_batch({"node": nodes, "component": [root(node) for node in nodes]})
-
-    return links.coalesce(1).mapInArrow(union_find, "node string, component string")

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marginbook.functions.formatting import ascii_upper, text
-from marginbook.operators.components import TASK_LINKS, connected_components
+from marginbook.operators.components import connected_components
 from marginbook.operators.joins import lookup
 from marginbook.settings import REGISTER_ORDER
 from marginbook.sources.scratch import materialize
@@ -14,7 +14,7 @@ def _link_key(column: str) -> Column:
     return F.nullif(ascii_upper(F.trim(column)), F.lit(""))
 
 
-def project_families(projects: DataFrame, task_links: int = TASK_LINKS) -> DataFrame:
+def project_families(projects: DataFrame) -> DataFrame:
     """Each project with its family: all rows it reaches through equal codes or equal names.
 
     Padding and ASCII case are ignored, and blank values link nothing. A family is identified by
@@ -34,7 +34,7 @@ def project_families(projects: DataFrame, task_links: int = TASK_LINKS) -> DataF
 
     names = rows.groupBy("name").agg(F.min("node").alias("neighbour"), F.max("node").alias("highest"))
     links = lookup(rows, names.where("neighbour < highest"), ["name"], "inner")
-    components = connected_components(links.select("node", "neighbour"), task_links)
+    components = connected_components(links.select("node", "neighbour"))
 
     labelled = lookup(rows, components, ["node"]).withColumn("family", F.coalesce("component", "node"))
     members = materialize(labelled.drop("name", "node", "component"))

@@ -62,8 +62,7 @@ def test_top_rows_of_each_group(spark, count):
     assert rows_of(top_rows_per_group(rows, ["part"], [F.desc("id")], count), "part", "position", "id") == expected
 
 
-@pytest.mark.parametrize("task_links", [0, 150, 10_000])
-def test_components_of_chains_stars_and_cycles(spark, task_links):
+def test_components_of_chains_stars_and_cycles(spark):
     names = [f"node {number}" for number in range(900)]
     random.Random(5).shuffle(names)
     chain, star, cycle, pairs = names[:500], names[500:800], names[800:880], names[880:]
@@ -76,7 +75,7 @@ def test_components_of_chains_stars_and_cycles(spark, task_links):
     ]
     table = pa.table(list(zip(*links)), names=["node", "neighbour"])
     members = defaultdict(list)
-    for node, component in rows_of(connected_components(spark.createDataFrame(table), task_links)):
+    for node, component in rows_of(connected_components(spark.createDataFrame(table))):
         members[component].append(node)
     assert sorted(members.values()) == sorted(map(sorted, [chain, star, cycle, *zip(pairs[::2], pairs[1::2])]))
     assert all(component in nodes for component, nodes in members.items())

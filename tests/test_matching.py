@@ -6,8 +6,6 @@ from collections import defaultdict
 
 import pytest
 
-from marginbook.operators.families import project_families
-from marginbook.plans.books import Books
 from marginbook.queries import quality
 from tests.builders import entry, project, write_tables
 from tests.compare import assert_same_rows, rows_of, run_spec
@@ -138,6 +136,6 @@ def test_a_long_chain_of_renames_is_one_family(spark, tables):
         project(" ", 1, 1), project(" ", 1, 1, ""), project("é", 1, 1), project("É", 1, 1), project("name 3", 1, 1)
     ]
     data = tables(gs_register=chain[:200] + apart, iss_register=chain[200:])
-    families = project_families(Books(spark, data).projects(status=False), task_links=20)
+    families = quality.project_families(spark, data)
     assert_same_rows(rows_of(families), expected_families(data))
     assert rows_of(families.select("family_rows").distinct()) == [(1,), (400,)]
