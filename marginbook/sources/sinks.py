@@ -8,7 +8,7 @@ def write_table(rows: DataFrame, path: str, partition_by: str | None = None) ->
     """Write the rows as Parquet and return them as read back."""
     rows.write.parquet(path, partitionBy=partition_by)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
-    return stored.select(rows.columns) if partition_by else stored
+    return stored.to(rows.schema.toNullable()) if partition_by else stored
 
 
 def write_text(lines: DataFrame, path: str) -> None:
