@@ -25,6 +25,12 @@ BATCH_BYTES = 4 << 20
 PAGE_ID_FIELD = "WARC-Page-ID"
 UNKNOWN_URL = "about:blank"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+READ_OPTIONS = {
+    "recursiveFileLookup": "true",
+    # By default Hadoop refuses a whole local file once a byte differs from its own checksum of it.
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
 ENTRY = pa.schema(
     {
         "archive": pa.string(),
@@ -109,7 +115,7 @@ def scan_archives(spark: SparkSession, path: str) -> DataFrame:
     stops the job, and an empty file has no entry. A task holds the file that it reads in memory,
     and Spark reads none over 2 GB.
     """
-    archives = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    archives = spark.read.format("binaryFile").options(**READ_OPTIONS).load(path)
     return archives.select("path", "content").mapInArrow(_entries, from_arrow_schema(ENTRY))
 
 

@@ -117,8 +117,11 @@ def _parse(data: bytes, start: int) -> Record:
         raise Damage("no version line")
     fields, position = {}, line.end()
     while line := FIELD.match(data, position):
+        # A header that was cut off runs on into the next record's, which shows by its fields coming again.
+        if (name := line[1].decode().lower()) in fields and name in MANDATORY_FIELDS:
+            break
         value = re.sub(rb"\r\n[ \t]+", b" ", line[2]) if b"\n" in line[2] else line[2]
-        fields[line[1].decode().lower()], position = value.strip().decode(errors="replace"), line.end()
+        fields[name], position = value.strip().decode(errors="replace"), line.end()
     if not data.startswith(b"\r\n", position) or not all(name in fields for name in MANDATORY_FIELDS):
         raise Damage("header is malformed")
     if not re.fullmatch("[0-9]{1,18}", fields["content-length"]):
