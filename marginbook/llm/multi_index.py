@@ -12,7 +12,6 @@ from dataclasses import dataclass
 import numpy as np
 
 LLOYD_STEPS = 12
-TRIAL_QUERIES = 200
 
 
 @dataclass(frozen=True)
@@ -35,7 +34,7 @@ class Codebooks:
     def distances(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The squared distances of the vectors' halves to their codebooks' centroids."""
         left, right = np.hsplit(vectors, [self.first.shape[1]])
-        return _squared_distances(left, self.first), _squared_distances(right, self.second)
+        return squared_distances(left, self.first), squared_distances(right, self.second)
 
     def cells(self, vectors: np.ndarray) -> np.ndarray:
         """The nearest cell of each vector."""
@@ -62,36 +61,23 @@ def nearest_cells(first: np.ndarray, second: np.ndarray) -> Iterator[int]:
             heapq.heappush(heap, (by_row[row + 1] + by_column[0], row + 1, 0))
 
 
-def share_for_recall(codebooks: Codebooks, sample: np.ndarray, neighbours: int, recall: float) -> float:
-    """The share of entries that a search must visit to find ``recall`` of the true neighbours.
+def depths(first: np.ndarray, second: np.ndarray, masses: np.ndarray) -> np.ndarray:
+    """For every cell, the mass that a query with these distances has visited once it has been there."""
+    order = np.argsort((first[:, None] + second).ravel())
+    visited = np.empty(len(masses))
+    visited[order] = np.cumsum(masses[order])
+    return visited
 
-    It is measured by brute force within the sample. Neighbours lie nearer in a whole table than in
-    a sample of it, so the share errs on the safe side.
-    """
-    if len(sample) <= neighbours + 1 or recall >= 1:
-        return 1.0
-    cells = codebooks.cells(sample)
-    shares = np.bincount(cells, minlength=codebooks.size) / len(sample)
-    trials = sample[:TRIAL_QUERIES]
-    apart = _squared_distances(trials, sample)
-    np.fill_diagonal(apart, np.inf)
-    depths = []
-    for to_others, first, second in zip(apart, *codebooks.distances(trials)):
-        order = np.fromiter(nearest_cells(first, second), np.int64)
-        visited = np.empty(codebooks.size)
-        visited[order] = np.cumsum(shares[order])
-        depths.append(visited[cells[np.argpartition(to_others, neighbours)[:neighbours]]])
-    return min(1.0, float(np.quantile(depths, recall)))
-
-
-def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+
+def squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """The squared distance of every point to every centre."""
     return (points**2).sum(1)[:, None] - 2 * points @ centres.T + (centres**2).sum(1)
 
 
 def _k_means(points: np.ndarray, count: int) -> np.ndarray:
     centres = points[:count].copy()
     for _ in range(LLOYD_STEPS):
-        members = _squared_distances(points, centres).argmin(1) == np.arange(len(centres))[:, None]
+        members = squared_distances(points, centres).argmin(1) == np.arange(len(centres))[:, None]
         used = members.any(1)
         centres[used] = members[used] @ points / members[used].sum(1)[:, None]
     return centres

@@ -18,18 +18,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marginbook.llm import arrays
-from marginbook.llm.multi_index import Codebooks, nearest_cells, share_for_recall
-from marginbook.llm.rows import column
+from marginbook.llm.multi_index import Codebooks, depths, nearest_cells, squared_distances
+from marginbook.llm.rows import bounded_sample, column
 from marginbook.operators.joins import spread
 from marginbook.operators.ranking import top_rows_per_group
 from marginbook.sources.scratch import interim_tables, materialize
 
-CENTROIDS = 64
+VECTORS_PER_CELL = 8
+MAX_CENTROIDS = 256
 SAMPLE_ROWS = 20_000
 TARGET_RECALL = 0.98
+TRIAL_QUERIES = 200
 BLOCK_ENTRIES = 8_192
 BLOCK_QUERIES = 2_048
 BLOCK = ["centroid", "entry_block", "query_block"]
+PROBES = "id long, vector array<double>, centroid int, cells array<long>"
 FOUND = "query_id long, id long, distance double"
 
 
@@ -37,20 +40,20 @@ FOUND = "query_id long, id long, distance double"
 class MultiIndex:
     """Stored ``entries`` (``id``, ``vector``, ``cell``), and what is known of the cells.
 
-    ``sizes`` counts each cell's entries and ``variety`` its distinct vectors. ``sample`` is what the
-    codebooks were fitted on.
+    ``sizes`` counts each cell's entries and ``variety`` its distinct vectors. ``trials`` are a few
+    vectors drawn at random, on which searches measure how far they must go.
     """
 
     entries: DataFrame
     codebooks: Codebooks
     sizes: np.ndarray
     variety: np.ndarray
-    sample: np.ndarray
+    trials: np.ndarray
 
 
 def build_index(
     vectors: DataFrame,
-    centroids: int = CENTROIDS,
+    centroids: int | None = None,
     sample_rows: int = SAMPLE_ROWS,
     seed: int = 0,
     id_column: str = "vec_id",
@@ -58,6 +61,8 @@ def build_index(
 ) -> MultiIndex:
     """Index every usable row. The codebooks are fitted on at most ``sample_rows`` distinct vectors.
 
+    Unless ``centroids`` says how many each half gets, the grid becomes finer as the table grows.
+
     Rows with a null integer id, and vectors that are null, empty, zero or hold a null or non-finite
     component, take no part. Nor do vectors of another length than the commonest, which have no
     distance to the rest. An id that repeats is indexed once, with its least vector. Other columns
@@ -65,19 +70,20 @@ def build_index(
     """
     with interim_tables(vectors.sparkSession) as store:
         usable = store(_usable(vectors, id_column, vector_column))
-        commonest = usable.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
-        usable = usable.where(F.size("vector") == (commonest["length"] if commonest else 0))
-        drawn = usable.select("vector").distinct().orderBy(F.xxhash64(F.lit(seed), "vector")).limit(sample_rows)
-        sample = _matrix(drawn.toArrow()["vector"]) if commonest else np.ones((1, 2))
-        codebooks = Codebooks.fit(sample, centroids)
+        lengths = usable.groupBy(F.size("vector").alias("length")).agg(*_census())
+        length, _, distinct = lengths.orderBy(F.desc("size"), "length").first() or (2, 0, 0)
+        usable = usable.where(F.size("vector") == length)
+        drawn = bounded_sample(usable.select("vector"), "vector", distinct, sample_rows, seed)
+        sample = _matrix(drawn.toArrow()["vector"]) if distinct else np.ones((1, length))
+        codebooks = Codebooks.fit(sample, centroids or min(MAX_CENTROIDS, 1 + math.isqrt(distinct // VECTORS_PER_CELL)))
 
         def cell_of(batch: pa.Array) -> pa.Array:
             return pa.array(codebooks.cells(_matrix(batch)))
 
         entries = materialize(usable.withColumn("cell", F.arrow_udf(cell_of, "long")("vector")))
-    census = entries.groupBy("cell").agg(F.count("*"), F.count_distinct(F.xxhash64("vector"))).toArrow()
-    sizes, variety = (np.bincount(census[0].to_numpy(), census[place].to_numpy(), codebooks.size) for place in (1, 2))
-    return MultiIndex(entries, codebooks, sizes, variety, sample)
+    cells, *counts = (values.to_numpy() for values in entries.groupBy("cell").agg(*_census()).toArrow().columns)
+    sizes, variety = (np.bincount(cells, count, codebooks.size) for count in counts)
+    return MultiIndex(entries, codebooks, sizes, variety, sample[:TRIAL_QUERIES])
 
 
 def search(
@@ -92,28 +98,29 @@ def search(
 ) -> DataFrame:
     """Each query's nearest entries found: ``query_id``, ``rank`` from 1, ``id`` and exact ``distance``.
 
-    Cells are visited whole, until they hold the share of all distinct vectors that gave ``recall``
-    on the index's sample, and more than ``neighbours``. A recall of 1 visits all and is exact. The
+    Cells are visited whole, until they hold more than ``neighbours`` distinct vectors, and as many
+    as the index's trial queries needed to reach ``recall``. A recall of 1 visits all and is exact. The
     entry with the query's own id is no candidate, and ties go to the smaller id. Queries are
     screened as entries are, and one that takes no part has no rows.
     """
     if neighbours < 1:
         raise ValueError("at least one neighbour must be asked for")
-    share = share_for_recall(index.codebooks, index.sample, neighbours, recall)
-    enough = max(share * index.variety.sum(), neighbours + 1)
-    queries = materialize(_usable(queries, id_column, vector_column).where(F.size("vector") == index.sample.shape[1]))
+    enough = max(_depth_for_recall(index, neighbours, recall), neighbours + 1)
+    queries = materialize(_usable(queries, id_column, vector_column).where(F.size("vector") == index.trials.shape[1]))
     query_blocks = max(1, math.ceil(queries.count() / block_queries))
     row_sizes = index.sizes.reshape(len(index.codebooks.first), -1).sum(1)
     entry_blocks = F.lit([max(1, math.ceil(size / block_entries)) for size in row_sizes])[F.col("centroid")]
 
     traverse = partial(_traverse, codebooks=index.codebooks, variety=index.variety.tolist(), enough=enough)
-    probes = spread(queries, "id").mapInArrow(traverse, "id long, vector array<double>, centroid int, cells array<long>")
-    probes = probes.withColumns({"query_block": _own_block(F.lit(query_blocks)), "entry_block": _each_block(entry_blocks)})
-    entries = index.entries.withColumn("centroid", F.expr(f"int(cell div {len(index.codebooks.second)})"))
-    entries = entries.withColumns({"entry_block": _own_block(entry_blocks), "query_block": _each_block(F.lit(query_blocks))})
+    probes = spread(queries, "id").mapInArrow(traverse, PROBES).withColumns(
+        {"query_block": _own_block(F.lit(query_blocks)), "entry_block": _each_block(entry_blocks)}
+    )
+    entries = index.entries.withColumn("centroid", F.expr(f"int(cell div {len(index.codebooks.second)})")).withColumns(
+        {"entry_block": _own_block(entry_blocks), "query_block": _each_block(F.lit(query_blocks))}
+    )
 
-    def rerank(block_probes: pa.Table, block_entries: pa.Table) -> pa.Table:
-        return _rerank(block_probes, block_entries, neighbours)
+    def rerank(some_probes: pa.Table, some_entries: pa.Table) -> pa.Table:
+        return _rerank(some_probes, some_entries, neighbours)
 
     blocks = spread(probes, *BLOCK).groupBy(BLOCK).cogroup(spread(entries, *BLOCK).groupBy(BLOCK))
     nearest = top_rows_per_group(blocks.applyInArrow(rerank, FOUND), ["query_id"], ["distance", "id"], neighbours)
@@ -126,8 +133,39 @@ def measure_recall(found: DataFrame, exact: DataFrame) -> float | None:
     return hits.agg(F.avg(F.coalesce("hit", F.lit(0)))).first()[0]
 
 
+def _depth_for_recall(index: MultiIndex, neighbours: int, recall: float) -> float:
+    """How many distinct vectors the trial queries must visit to meet ``recall`` of their true neighbours.
+
+    Those are found by brute force in one scan of all entries, so the depth suits this very table.
+    """
+    if recall >= 1 or index.variety.sum() <= neighbours + 1:
+        return math.inf
+    trials = index.trials
+
+    def nearest_of_each_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            apart = squared_distances(trials, _matrix(batch["vector"]))
+            best = np.argpartition(apart, min(neighbours, len(batch) - 1))[:, : neighbours + 1]
+            trial, row = np.indices(best.shape)[0].ravel(), best.ravel()
+            yield pa.record_batch({"trial": trial, "cell": batch["cell"].take(row), "distance": apart[trial, row]})
+
+    measured = index.entries.mapInArrow(nearest_of_each_batch, "trial long, cell long, distance double")
+    # A trial query is itself an entry, and comes first.
+    true = top_rows_per_group(measured, ["trial"], ["distance", "cell"], neighbours + 1).where("position > 1").toArrow()
+    trial_of, cell_of = true["trial"].to_numpy(), true["cell"].to_numpy()
+    needed = [
+        depths(*distances, index.variety)[cell_of[trial_of == trial]]
+        for trial, distances in enumerate(zip(*index.codebooks.distances(trials)))
+    ]
+    return float(np.quantile(np.concatenate(needed), recall))
+
+
+def _census() -> tuple[Column, Column]:
+    return F.count("*").alias("size"), F.count_distinct(F.xxhash64("vector")).alias("variety")
+
+
 def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
-    rows = rows.select(column(id_column).cast("long").alias("id"), column(vector_column).cast("array<double>").alias("vector"))
+    rows = rows.select(column(id_column).cast("long"), column(vector_column).cast("array<double>")).toDF("id", "vector")
     finite = F.forall("vector", lambda value: F.abs(value) < math.inf)
     usable = rows.where(F.col("id").isNotNull() & finite & F.exists("vector", lambda value: value != 0))
     return usable.groupBy("id").agg(F.min("vector").alias("vector"))
@@ -171,7 +209,8 @@ def _rerank(probes: pa.Table, entries: pa.Table, neighbours: int) -> pa.Table:
     if len(probes) and len(entries):
         entries = entries.sort_by("cell")
         ids, cells, vectors = entries["id"].to_numpy(), entries["cell"].to_numpy(), _matrix(entries["vector"])
-        for query_id, query, visited in zip(probes["id"].to_numpy(), _matrix(probes["vector"]), probes["cells"].to_numpy()):
+        queries = zip(probes["id"].to_numpy(), _matrix(probes["vector"]), probes["cells"].to_numpy())
+        for query_id, query, visited in queries:
             starts = np.searchsorted(cells, visited)
             candidates = arrays.ranges(starts, np.searchsorted(cells, visited, "right") - starts)
             candidates = candidates[ids[candidates] != query_id]

@@ -38,6 +38,15 @@ def uniform(seed: int, *keys: Column | str) -> Column:
     return (F.shiftrightunsigned(F.xxhash64(F.lit(seed), *keys), 12) + 0.5) / float(1 << 52)
 
 
+def bounded_sample(rows: DataFrame, key: str, keys: int, size: int, seed: int) -> DataFrame:
+    """Up to ``size`` distinct rows, drawn by a key that has ``keys`` different values.
+
+    Hopeless lots are thrown out first, so what tasks pass on does not grow with their number.
+    """
+    lot = uniform(seed, key)
+    return rows.where(lot * keys <= 2 * size + 100).distinct().orderBy(lot).limit(size)
+
+
 def repeat_rows(rows: DataFrame, count: str) -> DataFrame:
     """Each row as often as its ``count`` column says, numbered from 0 in ``copy_no``.
 
