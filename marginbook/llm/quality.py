@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marginbook.llm import arrays
-from marginbook.llm.rows import column, wrapped
+from marginbook.llm.rows import bounded_sample, column, wrapped
 from marginbook.llm.words import NEWLINE, Words, text_function
 from marginbook.operators.percentiles import exact_percentiles
 from marginbook.sources.scratch import interim_tables, materialize
@@ -38,6 +38,8 @@ BYTE_KINDS = (
 SHAPE_FEATURES = len(BYTE_KINDS) + 10
 # The many single bytes and word buckets are noisy, so they are scaled down to need more evidence.
 DETAIL_SCALE = 0.2
+# Standardising would blow up a feature that hardly varies among the examples.
+LEAST_DEVIATION = 0.02
 
 
 @dataclass(frozen=True)
@@ -49,7 +51,12 @@ class Ranker:
 
     def strength(self, text: Column) -> Column:
         """The strength of a whole text, which depends on nothing else. Null counts as empty."""
-        return text_function(lambda texts: pa.array((features(texts) * self.weights).sum(1) + self.offset), "double")(text)
+
+        def weigh(texts: pa.Array) -> pa.Array:
+            # Unlike a matrix product, this sum does not depend on which other texts share the batch.
+            return pa.array((features(texts) * self.weights).sum(1) + self.offset)
+
+        return text_function(weigh, "double")(text)
 
 
 def fit_ranker(
@@ -76,22 +83,19 @@ def fit_ranker(
         totals = dict(labelled.groupBy("good").count().collect())
         if len(totals) < 2 or max_examples < 2:
             return Ranker(np.zeros(1), 0.0)
-        lot = F.xxhash64(F.lit(seed), "id")
-        good, bad = (labelled.where(side).orderBy(lot, "id").limit(max_examples // 2) for side in ("good", "NOT good"))
-        examples = texts.join(F.broadcast(good.union(bad)), "id").groupBy("id", "good").agg(F.min("text").alias("text"))
+        good, bad = (
+            bounded_sample(labelled.where(F.col("good") == label), "id", total, max_examples // 2, seed)
+            for label, total in totals.items()
+        )
+        chosen = texts.join(F.broadcast(good.union(bad)), "id")
+        examples = chosen.groupBy("id", "good").agg(F.min("text").alias("text"))
         described = text_function(_feature_lists, "array<float>")("text")
         sample = examples.select("good", F.xxhash64("text").alias("order"), described.alias("features")).toArrow()
 
+    # Ordered by their texts, the examples pair up alike whatever their ids and the table's layout.
     sample = sample.sort_by([("order", "ascending"), ("good", "ascending")])
     matrix = sample["features"].combine_chunks().flatten().to_numpy().reshape(len(sample), -1)
-    is_good = sample["good"].to_numpy()
-    scale = np.where(np.arange(matrix.shape[1]) < SHAPE_FEATURES, 1, DETAIL_SCALE) / (matrix.std(0) + 0.02)
-    scaled = (matrix - matrix.mean(0)) * scale.astype(np.float32)
-    random = np.random.default_rng(seed % (1 << 64))
-    winners, losers = (random.choice(np.flatnonzero(side), PAIRS_PER_EXAMPLE * len(sample)) for side in (is_good, ~is_good))
-    weights = bradley_terry_weights(scaled, winners, losers) * scale
-    slope, offset = _calibration(matrix @ weights, is_good, totals[True] / (totals[True] + totals[False]))
-    return Ranker(weights * slope, offset)
+    return _fit(matrix, sample["good"].to_numpy(), totals[True] / sum(totals.values()), seed)
 
 
 def score_documents(
@@ -104,9 +108,10 @@ def score_documents(
     """One row per input row: its id, ``strength``, ``score`` from 0 to 1, and whether it is ``kept``.
 
     The threshold is the exact ``reject_share`` quantile of all strengths. By default the share is
-    that of bad documents which the ranker expects in this very corpus, so a clean corpus loses
-    nothing. A document at the threshold scores ``KEEP_SCORE``, and its odds rise by the Bradley-Terry
-    odds of beating such a document. Those that reach that score are kept, so ties stay together.
+    that of bad documents which the ranker expects in this very corpus: the mean of their chances.
+    A document at the threshold scores ``KEEP_SCORE``, and a score's odds rise by the Bradley-Terry
+    odds of beating such a document. Those that reach that score are kept, so ties stay together,
+    and a ranker that has learnt nothing keeps everything.
 
     Null and empty texts score alike, and repeated rows each count and get their row. Other columns
     are not read. An empty table gives an empty result.
@@ -115,7 +120,8 @@ def score_documents(
     lead = F.col("strength") - _threshold(strengths, reject_share)
     score = 1 / (1 + F.exp(-lead) * (1 - KEEP_SCORE) / KEEP_SCORE)
     # Rounding must not carry a score across the mark.
-    score = F.when(lead >= 0, F.greatest(score, F.lit(KEEP_SCORE))).otherwise(F.least(score, F.lit(math.nextafter(KEEP_SCORE, 0))))
+    at_least, below = F.lit(KEEP_SCORE), F.lit(math.nextafter(KEEP_SCORE, 0))
+    score = F.when(lead >= 0, F.greatest(score, at_least)).otherwise(F.least(score, below))
     return strengths.select(F.col("id").alias(id_column), "strength", score.alias("score"), (lead >= 0).alias("kept"))
 
 
@@ -195,6 +201,16 @@ def features(texts: pa.Array) -> np.ndarray:
     return np.hstack([np.column_stack(shape), np.sqrt(byte_counts[:, :128] * per_byte[:, None]), np.sqrt(bucket_shares)])
 
 
+def _fit(matrix: np.ndarray, is_good: np.ndarray, good_share: float, seed: int) -> Ranker:
+    scale = np.where(np.arange(matrix.shape[1]) < SHAPE_FEATURES, 1, DETAIL_SCALE) / (matrix.std(0) + LEAST_DEVIATION)
+    scaled = (matrix - matrix.mean(0)) * scale.astype(np.float32)
+    random, pairs = np.random.default_rng(seed % (1 << 64)), PAIRS_PER_EXAMPLE * len(matrix)
+    winners, losers = (random.choice(np.flatnonzero(side), pairs) for side in (is_good, ~is_good))
+    weights = bradley_terry_weights(scaled, winners, losers) * scale
+    slope, offset = _calibration(matrix @ weights, is_good, good_share)
+    return Ranker(weights * slope, offset)
+
+
 def _feature_lists(texts: pa.Array) -> pa.Array:
     matrix = features(texts).astype(np.float32)
     return arrays.lists_of(matrix.ravel(), np.full(len(matrix), matrix.shape[1]))
@@ -223,11 +239,14 @@ def _strengths(documents: DataFrame, ranker: Ranker, id_column: str, text_column
 
 def _threshold(strengths: DataFrame, reject_share: float | None) -> float:
     """The quantile of the strengths midway between the last one rejected and the first one kept."""
-    mark = math.log(KEEP_SCORE / (1 - KEEP_SCORE))
-    total, doubtful, lowest = strengths.agg(F.count("*"), F.count_if(F.col("strength") < mark), F.min("strength")).first()
-    rejected = doubtful if reject_share is None else round(reject_share * total)
-    if rejected <= 0:
-        return min(mark, lowest or 0.0)
-    if rejected >= total:
-        return mark if reject_share is None else math.inf
+    chance_of_bad = 1 / (1 + F.exp("strength"))
+    measures = F.count("*"), F.avg(chance_of_bad), F.min("strength"), F.max("strength")
+    total, expected_share, lowest, highest = strengths.agg(*measures).first()
+    rejected = round(total * (expected_share or 0 if reject_share is None else reject_share))
+    # Beyond the ends there is no midway, and the labelled documents' own odds set the scale if they can.
+    neutral = math.log(KEEP_SCORE / (1 - KEEP_SCORE))
+    if rejected >= total > 0:
+        return max(neutral, math.nextafter(highest, math.inf))
+    if rejected <= 0 or lowest == highest:
+        return min(neutral, lowest or 0.0)
     return exact_percentiles(strengths, "strength", [(rejected - 0.5) / (total - 1)])[0]
