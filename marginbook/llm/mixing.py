@@ -11,12 +11,12 @@ the distribution of lengths as it was.
 """
 
 from collections.abc import Mapping, Sequence
-from functools import partial
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marginbook.functions.arithmetic import clip
 from marginbook.llm.rows import column, row_digest, uniform, wrapped
 from marginbook.llm.words import count_words
 from marginbook.operators.joins import lookup
@@ -65,22 +65,22 @@ def plan_mix(
     size = count_words(column(text_column))
     origin = F.struct(column(source_column).isNull().alias("unnamed"), column(source_column).alias("source"))
     priority = F.lit(None) if priority is None else F.greatest(F.nanvl(priority, F.lit(0)), F.lit(0))
-    rows = wrapped(
-        documents, digest=row_digest(documents), id=column(id_column), origin=origin, size=size, priority=priority
-    ).drop("row")
+    described = {"digest": row_digest(documents), "id": column(id_column), "origin": origin, "size": size}
+    rows = documents.select(*(value.alias(name) for name, value in described.items()), priority.alias("priority"))
 
     with interim_tables(documents.sparkSession) as store:
         units = rows.groupBy(rows.columns).agg(F.count("*").alias("occurrences"))
         words = F.col("size") * F.col("occurrences")
         band = F.coalesce(F.floor(F.log2(F.nullif(words, F.lit(0))) * BANDS_PER_DOUBLING), F.lit(-1))
-        units = store(units.withColumns({"words": words, "band": band, "priority": F.coalesce("priority", words).cast("double")}))
+        priority = F.coalesce("priority", words).cast("double")
+        units = store(units.withColumns({"words": words, "band": band, "priority": priority}))
         strata = store(_measure_strata(units))
         sources = strata.groupBy("origin").agg(F.sum("words").alias("source_size"))
         targets = capped_targets(store(_weighted(sources, weights)), budget_share, max_epochs)
         designs = store(_design_samples(strata.join(targets, "origin"), max_epochs))
 
         inclusion = F.col("share") + F.col("slope") * (F.col("priority") - F.col("mean_priority"))
-        candidates = lookup(units, designs, STRATUM).withColumn("inclusion", F.greatest(F.least(inclusion, F.lit(1.0)), F.lit(0.0)))
+        candidates = lookup(units, designs, STRATUM).withColumn("inclusion", clip(inclusion, 0.0, 1.0))
         ranked = candidates.withColumn("pareto_rank", pareto_rank(uniform(seed, "digest"), F.col("inclusion")))
         placed = number_rows_per_group(ranked, STRATUM, ["pareto_rank", "digest"], "place")
         copies = F.col("whole_copies") + (F.col("place") <= F.col("sample_size")).cast("long")
@@ -143,8 +143,8 @@ def _design_samples(strata: DataFrame, max_epochs: int) -> DataFrame:
     """Each stratum's ``DESIGN``. A source has at most 127 bands, so they are allocated together."""
     columns = [*STRATUM, "source_size", "target", "mean_priority"]
     schema = ", ".join(f"{name} {kind}" for name, kind in strata.select(columns).dtypes)
-    allocate = partial(_allocate, columns=columns, max_epochs=max_epochs)
-    return strata.groupBy("origin").applyInPandas(lambda bands: allocate(bands), f"{schema}, {DESIGN}")
+    sources = strata.groupBy("origin")
+    return sources.applyInPandas(lambda bands: _allocate(bands, columns, max_epochs), f"{schema}, {DESIGN}")
 
 
 def _allocate(bands: pd.DataFrame, columns: list[str], max_epochs: int) -> pd.DataFrame:

@@ -1,9 +1,22 @@
 """Each corpus operator applied to a whole table of a data folder, with its production settings."""
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marginbook.llm import mixing, neighbours, pieces, quality, repetition, sharding, simhash, substrings, templates, warc
+from marginbook.llm import (
+    mixing,
+    neighbours,
+    pieces,
+    quality,
+    repetition,
+    sharding,
+    simhash,
+    substrings,
+    templates,
+    warc,
+)
 from marginbook.llm.rows import repeat_rows
 from marginbook.llm.vocabulary import load_vocabulary
 from marginbook.llm.words import single_spaced
@@ -15,6 +28,11 @@ FOLDS = 5
 QUERY_EVERY = 100
 
 
+def statement(name: str) -> str:
+    """A query's result in SQL for DuckDB, over views named after the tables. Not every query has one."""
+    return Path(__file__).with_name(f"{name}.sql").read_text(encoding="utf-8")
+
+
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``<name>.parquet`` of a data folder."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -31,13 +49,17 @@ def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shuffled_shards(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the documents into eight shuffled shards of equal row counts, and list what each holds."""
+    """Write the documents into eight shuffled shards of equal row counts, and list what each holds.
+
+    A null text has no bytes, so its size is 1 and its checksum 0.
+    """
     documents = read_corpus_table(spark, data_dir, "documents")
     stored = sharding.write_shards(documents, output_dir or scratch_path(spark, "shards"), SHARDS)
+    text = F.coalesce("text", F.lit(""))
     return stored.select(
         "doc_id",
-        (F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1).alias("size"),
-        F.crc32("text").alias("text_crc32"),
+        (F.octet_length(text).cast("long") + 1).alias("size"),
+        F.crc32(text).alias("text_crc32"),
         F.lit("rows").alias("law"),
         "shard",
         "slot",
