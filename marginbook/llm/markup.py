@@ -7,6 +7,7 @@ tokens. Pages may be malformed or cut off: end tags are implied as browsers impl
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
 
@@ -25,7 +26,7 @@ OPAQUE = {"iframe", "noembed", "noframes", "noscript", "script", "style", "svg",
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 CONTAINERS = {"article", "aside", "center", "dialog", "div", "footer", "form", "header", "main", "nav", "section", "td"}
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
-TEXT_BLOCKS = {"address", "blockquote", "caption", "dd", "dt", "figcaption", "legend", "li", "p", "pre", "summary", "th"}
+TEXT_BLOCKS = {"address", "blockquote", "caption", "dd", "dt", "figcaption", "li", "p", "pre", "summary", "th"}
 GROUPINGS = {"details", "dl", "fieldset", "figure", "hgroup", "menu", "ol", "table", "tr", "ul"}
 BLOCKS = CONTAINERS | HEADINGS | TEXT_BLOCKS | GROUPINGS
 FURNITURE = {"aside", "button", "dialog", "footer", "form", "header", "label", "menu", "nav", "select"}
@@ -34,14 +35,15 @@ ENDED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "
 ENDED_BY["tr"] = {"td", "th", "tr"}
 # Words by which classes, ids and roles commonly name page furniture.
 FURNITURE_WORDS = {
-    *("ad", "ads", "advert", "advertisement", "adverts", "promo", "sponsor", "sponsored"),
-    *("alert", "banner", "consent", "cookie", "cookies", "dialog", "modal", "notice", "popup"),
-    *("breadcrumb", "breadcrumbs", "menu", "nav", "navbar", "navigation", "pager", "pagination", "topbar"),
-    *("comment", "comments", "replies", "reply"),
-    *("complementary", "related", "sidebar", "widget"),
-    *("contentinfo", "copyright", "footer", "header", "masthead"),
+    *("ad", "ads", "advert", "advertisement", "advertising", "adverts", "promo", "sponsor", "sponsored"),
+    *("alert", "banner", "consent", "cookie", "cookies", "dialog", "gdpr", "modal", "notice", "notification", "popup"),
+    *("breadcrumb", "breadcrumbs", "menu", "nav", "navbar", "navigation", "pager", "pagination", "toolbar", "topbar"),
+    *("comment", "commentlist", "comments", "discussion", "replies", "reply", "respond", "responses"),
+    *("aside", "complementary", "recommended", "related", "side", "sidebar", "widget"),
+    *("contentinfo", "copyright", "foot", "footer", "header", "masthead"),
     *("newsletter", "share", "sharing", "signup", "social", "subscribe"),
 }
+NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 # Class names such as has-sidebar or tag-cookies describe an element's surroundings or topic, not the element.
 DESCRIBING = re.compile(r"\S*\b(?:category|has|no|tag|with)[-_]\S*")
 
@@ -59,14 +61,26 @@ class Element:
     last: int = 0
     children: dict[str, list["Element"]] = field(default_factory=dict)
 
+    def child_role(self, label: str, number: int) -> int:
+        """The role of a child with this label that has ``number`` such siblings before it."""
+        return _token(self.role, f"<{label} {number}")
+
+    def containers_around(self) -> Iterator["Element"]:
+        """The containers that the element lies in, nearest first and the page's root last."""
+        element = self
+        while element := element.parent:
+            if element.tag in CONTAINERS or not element.parent:
+                yield element
+
 
 @dataclass(slots=True)
 class Block:
-    """A run of text directly in ``element``. ``prose`` counts its characters outside links."""
+    """A run of text directly in ``element``. ``prose`` counts its characters outside its ``links``."""
 
     text: str
     token: int
     prose: int
+    links: int
     element: Element
     container: Element
 
@@ -78,7 +92,7 @@ class Page:
         root = Element("", "", 0, None, False, 0)
         self.tokens, self.elements, self.blocks = [root.role], [root], []
         self._open, self._containers, self._open_tags = [root], [root], Counter()
-        self._text, self._link_chars, self._in_link = [], 0, False
+        self._text, self._links, self._link_chars, self._in_link = [], 0, 0, False
 
         position = 0
         while found := MARKUP.search(html, position):
@@ -102,7 +116,8 @@ class Page:
             self._link_chars += len(self._text[-1]) * self._in_link
 
     def _start(self, tag: str, attributes: str) -> None:
-        self._in_link |= tag == "a" and "href" in attributes.lower()
+        if tag == "a" and "href" in attributes.lower():
+            self._in_link, self._links = True, self._links + 1
         if tag in VOID or tag in ("html", "head", "body"):
             self._text.append(" " * (tag in ("br", "hr")))
             return
@@ -111,17 +126,20 @@ class Page:
             self._end("p", implied=True)
             while self._open[-1].tag in ENDED_BY.get(tag, ()):
                 self._close()
-        elif not furniture and not self._open_tags[tag]:
+        elif self._open_tags["pre"] or not (furniture or self._open_tags[tag]):
+            # Inline markup matters only as furniture or inside it, and in a listing it only colors the code.
             return
 
         self._finish_block()
         parent = self._open[-1]
         siblings = parent.children.setdefault(label, [])
         # Containers that look alike often serve different ends, so their order is part of their role.
-        role = _token(parent.role, f"<{label} {len(siblings) * (tag in CONTAINERS)}")
+        role = parent.child_role(label, len(siblings) if tag in CONTAINERS else 0)
         element = Element(tag, label, role, parent, furniture, len(self.blocks))
-        for listing in (siblings, self.elements, self._open, *[self._containers] * (tag in CONTAINERS)):
+        for listing in (siblings, self.elements, self._open):
             listing.append(element)
+        if tag in CONTAINERS:
+            self._containers.append(element)
         self.tokens.append(role)
         self._open_tags[tag] += 1
 
@@ -149,9 +167,9 @@ class Page:
     def _finish_block(self) -> None:
         if self._text and (text := " ".join("".join(self._text).split())):
             token, prose = _token(self._open[-1].role, f">{text}"), max(0, len(text) - self._link_chars)
-            self.blocks.append(Block(text, token, prose, self._open[-1], self._containers[-1]))
+            self.blocks.append(Block(text, token, prose, self._links, self._open[-1], self._containers[-1]))
             self.tokens.append(token)
-        self._text, self._link_chars = [], 0
+        self._text, self._links, self._link_chars = [], 0, 0
 
 
 def _token(role: int, content: str) -> int:
@@ -162,9 +180,10 @@ def _describe(tag: str, attributes: str) -> tuple[str, bool]:
     """An element's tag with its first name, and whether it calls itself furniture or is hidden."""
     if not attributes:
         return tag, tag in FURNITURE
-    values = {name: value.strip("\"'") for name, value in ATTRIBUTE.findall(attributes.lower())}
-    names = " ".join(values.get(name, "") for name in ("class", "role", *["id"] * (tag not in HEADINGS)))
-    hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-    named = not FURNITURE_WORDS.isdisjoint(re.findall("[a-z]+", DESCRIBING.sub("", names)))
+    values = {name.lower(): value.strip("\"'") for name, value in ATTRIBUTE.findall(attributes)}
+    # A heading's names tell of its text or its size.
+    names = "" if tag in HEADINGS else " ".join(values.get(name, "") for name in ("class", "role", "id"))
+    hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "").lower()
+    named = any(word.lower() in FURNITURE_WORDS for word in NAME_WORD.findall(DESCRIBING.sub("", names)))
     first_name = re.sub(r"\d{3,}", "", "".join(names.split()[:1]))
     return f"{tag}.{first_name}".rstrip("."), tag in FURNITURE or hidden or named

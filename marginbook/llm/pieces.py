@@ -52,7 +52,7 @@ def sample_segmentations(
     if samples < 1 or sharpness < 0:
         raise ValueError("there must be at least one sample, and the sharpness cannot be negative")
     key = column(id_column)
-    rows = documents.select(key.alias("id"), F.xxhash64(F.lit(seed), key).alias("seed"), column(text_column).alias("text"))
+    rows = documents.select(key, F.xxhash64(F.lit(seed), key), column(text_column)).toDF("id", "seed", "text")
     encode = partial(_encode, vocabulary=vocabulary, samples=samples, sharpness=sharpness)
     schema = f"id {dict(rows.dtypes)['id']}, {SAMPLE_COLUMNS}"
     return map_texts(rows, encode, schema).withColumnRenamed("id", id_column)

@@ -174,14 +174,16 @@ def features(texts: pa.Array) -> np.ndarray:
     words, size = Words(texts), len(texts)
     hashes, lengths = words.hashes(), words.ends - words.starts
     n_words, n_bytes = np.maximum(words.counts, 1), np.diff(words.offsets)
-    byte_counts = np.bincount(np.repeat(np.arange(size) * 256, n_bytes) + words.data, minlength=size * 256).reshape(size, 256)
+    byte_cells = np.repeat(np.arange(size) * 256, n_bytes) + words.data
+    byte_counts = np.bincount(byte_cells, minlength=size * 256).reshape(size, 256)
     byte_counts[:, NEWLINE] -= 1
     buckets = words.owner * WORD_BUCKETS + (hashes % WORD_BUCKETS).view(np.int64)
 
     salt = arrays.scramble(np.arange(size))[words.owner]
     kinds = arrays.number_values(hashes ^ salt)
     windows = words.windows(4)
-    repeats = windows[arrays.seen_before(arrays.number_values(arrays.rolling_hashes(hashes, 4)[windows] ^ salt[windows]))]
+    phrases = arrays.number_values(arrays.rolling_hashes(hashes, 4)[windows] ^ salt[windows])
+    repeats = windows[arrays.seen_before(phrases)]
     # Shares in a text of a few words mean little, so a constant in the divisor draws them towards 0.
     per_word, per_byte = 1 / (n_words + 8), 1 / (n_bytes + 48)
     shape = [
@@ -198,7 +200,8 @@ def features(texts: pa.Array) -> np.ndarray:
         byte_counts[:, NEWLINE] / (byte_counts[:, NEWLINE] + n_words + 8),
     ]
     bucket_shares = np.bincount(buckets, minlength=size * WORD_BUCKETS).reshape(size, -1) * per_word[:, None]
-    return np.hstack([np.column_stack(shape), np.sqrt(byte_counts[:, :128] * per_byte[:, None]), np.sqrt(bucket_shares)])
+    byte_shares = byte_counts[:, :128] * per_byte[:, None]
+    return np.hstack([np.column_stack(shape), np.sqrt(byte_shares), np.sqrt(bucket_shares)])
 
 
 def _fit(matrix: np.ndarray, is_good: np.ndarray, good_share: float, seed: int) -> Ranker:

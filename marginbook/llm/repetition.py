@@ -70,7 +70,8 @@ def judge_repetition(
         "repeat_words": 100 * found["n_repeat_words"] > rules.max_repeat_word_percent * found["n_words"],
     }
     limits = {"line": rules.max_line_share} | {f"{length}gram": rules.max_ngram_shares[length] for length in lengths}
-    coverage = {f"dup_{kind}s": found[f"dup_{kind}_chars"] > share * found["word_chars"] for kind, share in limits.items()}
+    chars = found["word_chars"]
+    coverage = {f"dup_{kind}s": found[f"dup_{kind}_chars"] > share * chars for kind, share in limits.items()}
     failed = F.array_compact(F.array(*(F.when(fails, name) for name, fails in (base | coverage).items())))
     verdict = (
         found.withField("base_failed", reduce(Column.__or__, base.values()))

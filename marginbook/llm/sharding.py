@@ -23,7 +23,9 @@ ROW_OVERHEAD_BYTES = 64
 OUTPUT_BATCH_BYTES = 4 << 20
 
 
-def write_shards(table: DataFrame, path: str, shards: int, seed: int = 0, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
+def write_shards(
+    table: DataFrame, path: str, shards: int, seed: int = 0, bucket_bytes: int = BUCKET_BYTES
+) -> DataFrame:
     """Write all rows in random order to ``path/shard=N`` as Parquet, and return them as read back.
 
     Rows gain ``shard`` and ``slot``, their gapless place in it from 0; columns of those names are

@@ -100,7 +100,7 @@ def fingerprint_components(
         trees = _grow_trees(distinct, max_distance + 1, math.ceil(16 * nodes / tree_nodes), tree_nodes, store)
 
         # A tree's own fingerprints probe it and the earlier trees of its shard, so every pair meets once.
-        probes = trees.select("shard", F.explode(F.sequence(F.lit(0), "tree")).alias("tree"), F.col("nodes").alias("probes"))
+        probes = trees.selectExpr("shard", "explode(sequence(0, tree)) AS tree", "nodes AS probes")
         if nodes * NODE_BYTES <= broadcast_bytes:
             trees = F.broadcast(trees)
         meetings = spread(probes, "shard", "tree").join(trees, ["shard", "tree"])

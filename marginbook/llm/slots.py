@@ -1,15 +1,18 @@
 """Reading a page's article from the slots that its host's template leaves open."""
 
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
+from itertools import accumulate
 from typing import NamedTuple
 
-from marginbook.llm.markup import CONTAINERS, Block, Element, Page
+from marginbook.llm.markup import CONTAINERS, HEADINGS, Block, Element, Page
 
 # On fewer pages than this, equal text may be a copied paragraph rather than part of the template.
 FIXED_TEXT_PAGES = 4
 MENU_LINKS = 3
 MENU_PROSE_SHARE = 0.2
+# A container with this share of the heaviest slot's prose directly in it is the article, and the slot a box in it.
+SURROUNDING_PROSE_SHARE = 0.2
 
 
 class TemplateToken(NamedTuple):
@@ -29,29 +32,36 @@ def main_text(page: Page, template: Template) -> str:
     Slots of the template are weighed over all of the host's pages, so a short article still beats
     a long advert. Where the template does not reach, they are weighed on this page alone.
     """
-    blocks = _outside_furniture(page)
+    articles, mains = _enclosing(page, "article"), _enclosing(page, "main")
+    blocks = _outside_furniture(page, articles)
     fixed = {block.token for block in blocks.values() if block.token in template and _is_fixed(block, template)}
-    prose, fixed_prose = Counter(), Counter()
+    prose, fixed_prose, paragraphs = Counter(), Counter(), Counter()
     for block in blocks.values():
         prose[block.container] += block.prose
-        fixed_prose[block.container] += block.prose * (block.token in fixed)
+        if block.token in fixed:
+            fixed_prose[block.container] += block.prose
+        elif block.element.tag == "p":
+            paragraphs[block.container] += block.prose
     if not prose:
         return ""
     usual = {slot: template[slot.role].prose if slot.role in template else own for slot, own in prose.items()}
 
-    articles, mains = _enclosing(page, "article"), _enclosing(page, "main")
-    heaviest = max(usual, key=lambda slot: (slot in articles, slot in mains, usual[slot] - fixed_prose[slot], usual[slot]))
-    parts = [articles[heaviest]] if heaviest in articles else list(_with_repeats(heaviest, template))
-    places = {place for part in parts for place in range(part.first, part.last) if place in blocks}
+    slot = max(usual, key=lambda slot: (slot in articles, slot in mains, usual[slot] - fixed_prose[slot], usual[slot]))
+    if slot in articles:
+        parts = [articles[slot]]
+    elif paragraphs[outer := next(slot.containers_around(), None)] > SURROUNDING_PROSE_SHARE * usual[slot]:
+        parts = [outer]
+    else:
+        parts = _with_repeats(slot, template)
+    places = {place for place in range(parts[0].first, parts[-1].last) if place in blocks}
 
     # If most of the slot is fixed, the host serves copies of one article, which is then no template text.
     slots = {blocks[place].container for place in places}
-    if 2 * sum(fixed_prose[slot] for slot in slots) <= sum(usual[slot] for slot in slots):
-        places = {place for place in places if blocks[place].token not in fixed}
-    headlines = [place for place, block in blocks.items() if block.element.tag == "h1" and block.token not in fixed]
-    if places.isdisjoint(headlines):
-        places.update([place for place in headlines if place < parts[0].first][-1:])
-    return " ".join(blocks[place].text for place in sorted(places))
+    if 2 * sum(fixed_prose[slot] for slot in slots) > sum(usual[slot] for slot in slots):
+        fixed -= {blocks[place].token for place in places}
+    variable = {place: block for place, block in blocks.items() if block.token not in fixed}
+    places |= _lead_in(variable, parts[0], places)
+    return " ".join(block.text for place, block in variable.items() if place in places)
 
 
 def _is_fixed(block: Block, template: Template) -> bool:
@@ -61,39 +71,37 @@ def _is_fixed(block: Block, template: Template) -> bool:
     return text.pages >= FIXED_TEXT_PAGES and any(tag and tag.class_id == text.class_id for tag in around)
 
 
-def _outside_furniture(page: Page) -> dict[int, Block]:
+def _outside_furniture(page: Page, articles: Mapping[Element, Element]) -> dict[int, Block]:
     """The blocks, by place, that lie in no menu and in no element that calls itself furniture.
 
-    A form or a named element around both the headline and most of the prose only wraps the page.
-    An article's headline counts even inside the article's own header.
+    An article within another is a comment on it. But an element around both the headline and most
+    of the prose only wraps the page, and an article keeps the headings of its own header.
     """
-    prose, chars, headlines = [0], [0], [0]
-    for block in page.blocks:
-        prose.append(prose[-1] + block.prose)
-        chars.append(chars[-1] + len(block.text))
-        headlines.append(headlines[-1] + (block.element.tag == "h1"))
+    measures = ((block.prose, len(block.text), block.links, block.element.tag == "h1") for block in page.blocks)
+    running_totals = [list(accumulate(measure)) for measure in zip((0, 0, 0, 0), *measures)]
 
     def is_furniture(element: Element) -> bool:
-        own_prose, own_chars, own_headlines = (sums[element.last] - sums[element.first] for sums in (prose, chars, headlines))
-        blocks = element.last - element.first
-        if element.furniture:
-            wraps_page = 0 < own_headlines < blocks and 2 * own_prose > prose[-1]
+        prose, chars, links, headlines = (totals[element.last] - totals[element.first] for totals in running_totals)
+        if element.furniture or element.tag == "article" and element.parent in articles:
+            wraps_page = 0 < headlines < element.last - element.first and 2 * prose > running_totals[0][-1]
             return not (wraps_page and element.tag in ("article", "div", "form", "main", "section"))
-        lists_links = blocks >= MENU_LINKS and own_prose < MENU_PROSE_SHARE * own_chars
-        return lists_links and element.tag in ("ul", "ol")
+        return links >= MENU_LINKS and prose < MENU_PROSE_SHARE * chars and not headlines and _lists_items(element)
 
     dropped = set()
     for element in page.elements:
         if element.parent in dropped or is_furniture(element):
             dropped.add(element)
-    dropped -= {
-        element
-        for element, article in _enclosing(page, "article").items()
-        if element.tag == "h1" and article not in dropped
-    }
+    for element, article in articles.items():
+        if element.tag in HEADINGS and article not in dropped:
+            if element.tag == "h1" or element.parent.tag == "header" and element.parent.parent not in dropped:
+                dropped.discard(element)
     return {place: block for place, block in enumerate(page.blocks) if block.element not in dropped}
 
 
+def _lists_items(element: Element) -> bool:
+    return element.tag in ("ul", "ol") or element.tag == "div" and not element.children
+
+
 def _enclosing(page: Page, tag: str) -> dict[Element, Element]:
     """For each element that is or lies in one with this tag, the nearest such."""
     nearest = {}
@@ -103,18 +111,28 @@ def _enclosing(page: Page, tag: str) -> dict[Element, Element]:
     return nearest
 
 
-def _with_repeats(slot: Element, template: Template) -> Iterator[Element]:
-    """A container and the siblings that repeat it, as the sections of one article do.
+def _with_repeats(slot: Element, template: Template) -> list[Element]:
+    """A container and the siblings that repeat it, as the sections or paragraphs of one article do.
 
-    Sections and named containers repeat by their looks. Nameless ones of the slot's own class are
-    separate places of the layout, so they count only if the template shows their number to vary.
+    Sections and named containers repeat by their label. Nameless ones must be built alike, and if
+    the template always has the same number of them, they are separate places of the layout instead.
     """
-
-    def class_of(element: Element) -> int | None:
-        return template[element.role].class_id if element.role in template else None
-
-    nameless = slot.label in CONTAINERS - {"section"}
-    for sibling in slot.parent.children[slot.label] if slot.parent else [slot]:
-        follows = sibling.first >= slot.last and class_of(sibling) != class_of(slot)
-        if sibling is slot or not nameless or follows and sibling.children.keys() <= slot.children.keys():
-            yield sibling
+    siblings = slot.parent.children[slot.label] if slot.parent else [slot]
+    if slot.label not in CONTAINERS - {"section"}:
+        return siblings
+    *present, further = (
+        template.get(slot.parent.child_role(slot.label, number)) for number in range(len(siblings) + 1)
+    )
+    if all(present) and len({token.class_id for token in present}) == 1 and not further:
+        return [slot]
+    parts = slot.children.keys()
+    return [sibling for sibling in siblings if sibling.children.keys() & parts or not (sibling.children or parts)]
+
+
+def _lead_in(blocks: Mapping[int, Block], body: Element, places: set[int]) -> set[int]:
+    """For a body without a headline: the last one before it, and what the containers around it have in between."""
+    headlines = [place for place, block in blocks.items() if block.element.tag == "h1"]
+    if not places.isdisjoint(headlines) or not (earlier := [place for place in headlines if place < body.first]):
+        return set()
+    around = {blocks[earlier[-1]].container, *body.containers_around()}
+    return {place for place in range(earlier[-1], body.first) if place in blocks and blocks[place].container in around}

@@ -67,7 +67,7 @@ def deduce_templates(pages: DataFrame, url_column: str = "url", html_column: str
     ``parent_id``, or at the root if those are null. Equal pages of a host count once.
     """
     parsed = text_function(_tokens, TOKENS)(column(html_column))
-    tokenized = pages.select(_host(url_column).alias("host"), F.xxhash64(column(html_column)).alias("page"), parsed.alias("parsed"))
+    tokenized = pages.select(_host(url_column), F.xxhash64(column(html_column)), parsed).toDF("host", "page", "parsed")
     with interim_tables(pages.sparkSession) as store, releasing_shuffles(pages.sparkSession):
         tokenized = store(tokenized.dropDuplicates(["host", "page"]).select("host", "page", "parsed.*"))
         classes = store(_equivalence_classes(tokenized))
@@ -106,7 +106,8 @@ def _equivalence_classes(tokenized: DataFrame) -> DataFrame:
     frequent = lookup(vectors.where(F.col("pages") >= MIN_PAGES), hosts, ["host"]).where(
         F.col("pages") >= MIN_PAGE_SHARE * F.col("host_pages")
     )
-    classes = frequent.groupBy("host", "class_id", "pages").agg(F.collect_list(F.struct("token", "prose")).alias("tokens"))
+    members = F.collect_list(F.struct("token", "prose")).alias("tokens")
+    classes = frequent.groupBy("host", "class_id", "pages").agg(members)
     return classes.where(F.size("tokens") >= MIN_TOKENS)
 
 
@@ -133,13 +134,18 @@ def _tokens(htmls: pa.Array) -> pa.Array:
         for block in page.blocks:
             prose[block.container.role] += block.prose
         sequences.append(page.tokens)
-        censuses.append([(token, occurrences, prose.get(token, 0)) for token, occurrences in Counter(page.tokens).items()])
+        censuses.append([(token, times, prose.get(token, 0)) for token, times in Counter(page.tokens).items()])
     census = pa.struct({"token": pa.int64(), "occurrences": pa.int32(), "prose": pa.int64()})
     return pa.StructArray.from_arrays([pa.array(sequences), pa.array(censuses, pa.list_(census))], ["tokens", "census"])
 
 
 def _sightings(sequences: pa.Array, hosts: pa.Array, templates: pa.Array) -> pa.Array:
-    sighting = {"class_id": pa.int64(), "arrangement": pa.list_(pa.int64()), "parent_id": pa.int64(), "parent_slot": pa.int32()}
+    sighting = {
+        "class_id": pa.int64(),
+        "arrangement": pa.list_(pa.int64()),
+        "parent_id": pa.int64(),
+        "parent_slot": pa.int32(),
+    }
     pages = zip(sequences, _templates(hosts, templates))
     found = [_nest(tokens.values.to_numpy().tolist(), template) for tokens, template in pages]
     return pa.array(found, pa.list_(pa.struct(sighting)))

@@ -23,6 +23,7 @@ ARCHIVE_BYTES = 16 << 20
 COMPRESSION_LEVEL = 4
 BATCH_BYTES = 4 << 20
 PAGE_ID_FIELD = "WARC-Page-ID"
+ARCHIVE_INFO = b"software: marginbook\r\nformat: WARC File Format 1.1\r\n"
 UNKNOWN_URL = "about:blank"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 READ_OPTIONS = {
@@ -79,7 +80,7 @@ def write_archives(
     rows = pages.select(column(id_column).alias("id"), column(url_column).alias("url"), payload.alias("payload"))
     capture = F.struct(F.col("id").isNull().alias("nameless"), "id", F.coalesce("url", F.lit(UNKNOWN_URL)).alias("url"))
     # Colliding SHA-1 digests can be made at will, so SHA-256 decides which payloads are equal.
-    content = F.struct(F.sha2("payload", 256).alias("key"), F.sha1("payload").alias("sha1"), F.length("payload").alias("size"))
+    content = F.expr("struct(sha2(payload, 256) AS key, sha1(payload) AS sha1, length(payload) AS size)")
     rows = rows.select(capture.alias("capture"), content.alias("content"), "payload")
     shared = F.col("content.size") >= min_revisit_bytes
 
@@ -89,7 +90,8 @@ def write_archives(
         others = lookup(repeat_rows(captures, "count").drop("count"), originals, ["content"]).where(
             ~F.col("capture").eqNullSafe(F.col("original")) | (F.col("copy_no") > 0)
         )
-        responses = rows.where(shared).groupBy("content").agg(F.min("capture").alias("capture"), F.any_value("payload").alias("payload"))
+        first = F.min("capture").alias("capture"), F.any_value("payload").alias("payload")
+        responses = rows.where(shared).groupBy("content").agg(*first)
         records = responses.withColumn("copy_no", F.lit(0)).unionByName(others, allowMissingColumns=True)
         records = records.select(
             _record_id("capture", F.col("copy_no")).alias("record_id"),
@@ -209,7 +211,7 @@ def _archives(batches: Iterator[pa.RecordBatch], date: str, archive_bytes: int)
             "WARC-Date": date,
             "Content-Type": "application/warc-fields",
         }
-        return bytearray(record_member(fields, b"software: marginbook\r\nformat: WARC File Format 1.1\r\n", COMPRESSION_LEVEL))
+        return bytearray(record_member(fields, ARCHIVE_INFO, COMPRESSION_LEVEL))
 
     def closed(archive: bytearray) -> pa.RecordBatch:
         # A member ends with the top byte of its size. After one of 16 MB or more, an empty member supplies the 0.
@@ -235,7 +237,8 @@ def _entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for path, content in zip(batch["path"].to_pylist(), batch["content"]):
             archive = content.as_py()
             for entry in salvage(archive):
-                rows.append({"archive": path, "offset": entry.offset, "length": entry.length, **_describe(entry, archive)})
+                place = {"archive": path, "offset": entry.offset, "length": entry.length}
+                rows.append(place | _describe(entry, archive))
                 size += len(rows[-1]["payload"]) + 1024
                 if size >= BATCH_BYTES:
                     yield pa.RecordBatch.from_pylist(rows, ENTRY)

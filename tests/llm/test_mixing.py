@@ -14,7 +14,8 @@ from tests.llm.corpus import ODD_TEXTS, in_order, table, with_clashing_columns,
 def plain_targets(sizes: dict, weights: dict) -> dict:
     capped = {}
     while True:
-        left, weight = sum(sizes.values()) - sum(capped.values()), sum(weights[name] for name in sizes if name not in capped)
+        left = sum(sizes.values()) - sum(capped.values())
+        weight = sum(weights[name] for name in sizes if name not in capped)
         targets = {name: capped.get(name, left * weights[name] / weight) for name in sizes}
         if not (over := {name: 3 * size for name, size in sizes.items() if targets[name] > 3 * size}):
             return targets
@@ -24,11 +25,17 @@ def plain_targets(sizes: dict, weights: dict) -> dict:
 def test_every_source_comes_near_its_capped_target(spark, corpus):
     chance = random.Random(6)
     counts = {"B": 2, "Z": 1_500, "a": 400, "b": 330, "é": 250, "￿": 200, "🙂": 700, None: 300}
-    texts = [(source, "w " * int(chance.lognormvariate(4, 1))) for source, count in counts.items() for _ in range(count)]
+    texts = [
+        (source, "w " * int(chance.lognormvariate(4, 1))) for source, count in counts.items() for _ in range(count)
+    ]
     texts += [("a", text) for text in ODD_TEXTS] + [("", None), ("Z", "w " * 20_000)]
-    found = queries.source_mix(spark, corpus(documents=[(number, text, None, source) for number, (source, text) in enumerate(texts)]))
+    found = queries.source_mix(
+        spark, corpus(documents=[(number, text, None, source) for number, (source, text) in enumerate(texts)])
+    )
     rows = found.collect()
-    assert sorted((row.doc_id, row.size) for row in rows) == [(number, len(words_of(text))) for number, (_, text) in enumerate(texts)]
+    assert sorted((row.doc_id, row.size) for row in rows) == [
+        (number, len(words_of(text))) for number, (_, text) in enumerate(texts)
+    ]
 
     sizes, taken = Counter(), Counter()
     for row in rows:

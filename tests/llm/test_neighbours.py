@@ -14,7 +14,9 @@ from tests.llm.corpus import table, with_clashing_columns
 def plain_neighbours(vectors: dict[int, np.ndarray], query_ids, count: int = 10) -> list[tuple]:
     nearest = []
     for query in query_ids:
-        others = sorted((math.dist(vectors[query], vector), other) for other, vector in vectors.items() if other != query)
+        others = sorted(
+            (math.dist(vectors[query], vector), other) for other, vector in vectors.items() if other != query
+        )
         nearest += [(query, rank, other, distance) for rank, (distance, other) in enumerate(others[:count], 1)]
     return nearest
 
@@ -33,11 +35,13 @@ def test_the_heap_lists_every_cell_by_summed_distance():
 def test_recall_on_vectors_without_structure_and_with_a_crowd(spark, corpus):
     vectors = random_vectors(6_000, 32)
     vectors |= dict.fromkeys(range(1, 6_000, 3), vectors[100])
-    found = queries.nearest_neighbours(spark, corpus(embeddings=list(vectors.items()))).orderBy("query_id", "rank").collect()
+    found = sorted(queries.nearest_neighbours(spark, corpus(embeddings=list(vectors.items()))).collect())
     exact = plain_neighbours(vectors, range(0, 6_000, 100))
     assert [row[:2] for row in found] == [row[:2] for row in exact]
     assert found == sorted(found, key=lambda row: (row.query_id, row.score, row.vec_id))
-    assert [row.score for row in found] == pytest.approx([math.dist(vectors[row[0]], vectors[row[2]]) for row in found], rel=1e-14)
+    assert [row.score for row in found] == pytest.approx(
+        [math.dist(vectors[row[0]], vectors[row[2]]) for row in found], rel=1e-14
+    )
     hits = {(row[0], row[2]) for row in found}
     assert np.mean([(query, other) in hits for query, _, other, distance in exact if distance > 0]) >= 0.95
 
@@ -56,7 +60,9 @@ def test_unusable_vectors_take_no_part_and_few_candidates_all_come_back(spark):
     broken = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf], [1.0, 2.0, 3.0]]
     rows = [*usable.items(), *usable.items(), (1, [5.0, 5.0]), (None, [1.0, 1.0]), *enumerate(broken, 10)]
     vectors = with_clashing_columns(table(spark, "embeddings", rows))
-    assert_same_rows(neighbours.search(neighbours.build_index(vectors), vectors).collect(), plain_neighbours(usable, usable))
+    assert_same_rows(
+        neighbours.search(neighbours.build_index(vectors), vectors).collect(), plain_neighbours(usable, usable)
+    )
 
 
 @pytest.mark.parametrize("rows", [[], [(0, [3.0])]], ids=["empty", "alone"])

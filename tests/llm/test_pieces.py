@@ -29,7 +29,8 @@ def processor():
 def all_segmentations(text: str, processor, vocabulary, sharpness: float) -> dict[tuple, float]:
     def cuts(rest: str) -> list[tuple]:
         heads = ((processor.piece_to_id(rest[:end]), rest[end:]) for end in range(1, len(rest) + 1))
-        return [(head, *tail) for head, after in heads if head != processor.unk_id() for tail in cuts(after)] if rest else [()]
+        ways = [(head, *tail) for head, after in heads if head != processor.unk_id() for tail in cuts(after)]
+        return ways if rest else [()]
 
     weights = {ids: math.exp(sharpness * vocabulary.scores[list(ids)].sum()) for ids in cuts(processor.normalize(text))}
     return {ids: weight / sum(weights.values()) for ids, weight in weights.items()}
@@ -40,7 +41,9 @@ def test_asking_for_more_than_exist_gives_each_segmentation_once(spark, processo
     found = sample_segmentations(table(spark, "documents", [(1, "on  the")]), vocabulary, samples=500).collect()
     assert len(found) == len(expected) > 20
     assert {tuple(row.piece_ids): math.exp(row.log_prob) for row in found} == pytest.approx(expected)
-    assert [row.sample_no for row in sorted(found, key=lambda row: -row.perturbed_log_prob)] == list(range(1, len(found) + 1))
+    assert [row.sample_no for row in sorted(found, key=lambda row: -row.perturbed_log_prob)] == list(
+        range(1, len(found) + 1)
+    )
     assert [row.log_inclusion for row in found] == pytest.approx([0] * len(found))
 
 

@@ -23,7 +23,9 @@ def test_planted_cases_go_and_clean_documents_stay(spark, corpus, tmp_path):
     assert sorted(row.doc_id for row in good.collect()) == list(range(94))
     assert sorted(row.doc_id for row in distinct.collect()) == list(range(92))
     left = [*clean, quoting.removesuffix(passage)]
-    assert sorted(cut.select("doc_id", "text", "n_chars").collect()) == [(number, text, len(text)) for number, text in enumerate(left)]
+    assert sorted(cut.select("doc_id", "text", "n_chars").collect()) == [
+        (number, text, len(text)) for number, text in enumerate(left)
+    ]
 
     words = Counter()
     for row in mixed.collect():

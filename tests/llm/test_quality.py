@@ -54,7 +54,9 @@ def test_the_threshold_follows_the_corpus_or_the_given_quantile(spark, ranker):
     assert quality.keep_good(documents, ranker).count() == 60
     for share, rejected in [(0, 0), (0.25, 15), (1, 60)]:
         scores = quality.score_documents(documents, ranker, share).orderBy("strength").collect()
-        assert [row.kept for row in scores] == [row.score >= 0.3 for row in scores] == [place >= rejected for place in range(60)]
+        assert [row.kept for row in scores] == [row.score >= 0.3 for row in scores] == [
+            place >= rejected for place in range(60)
+        ]
 
 
 def test_odd_rows_are_scored_and_pass_unchanged(spark, ranker):
@@ -70,5 +72,7 @@ def test_odd_rows_are_scored_and_pass_unchanged(spark, ranker):
 
 def test_without_preferences_everything_is_kept(spark, corpus):
     only_good = corpus(documents=document_rows(["some text", None]), labels=[(0, 1), (1, 1)])
-    assert in_order(queries.quality_scores(spark, only_good).select("score", "predicted")) == [(pytest.approx(0.5), 1)] * 2
+    assert in_order(queries.quality_scores(spark, only_good).select("score", "predicted")) == [
+        (pytest.approx(0.5), 1)
+    ] * 2
     assert queries.quality_scores(spark, corpus()).isEmpty()

@@ -24,7 +24,12 @@ def plain_measures(text: str | None) -> dict[str, int]:
     for length in range(5, 11):
         ngrams = [tuple(words[start : start + length]) for start in range(len(words) - length + 1)]
         counts, first = Counter(ngrams), {}
-        later = {start + step for start, ngram in enumerate(ngrams) if first.setdefault(ngram, start) < start for step in range(length)}
+        later = {
+            start + step
+            for start, ngram in enumerate(ngrams)
+            if first.setdefault(ngram, start) < start
+            for step in range(length)
+        }
         measures[f"dup_{length}gram_chars"] = sum(len(words[place]) for place in later)
         if length == 8:
             starts = (start for start, ngram in enumerate(ngrams) if counts[ngram] > 1)

@@ -46,7 +46,9 @@ def test_a_tree_finds_exactly_the_nodes_within_the_radius(radius):
     nodes, edges = bk_tree.build(fingerprints[::2])
     parents, distances = np.divmod(edges, bk_tree.DISTANCES)
     assert (np.bitwise_count(nodes[1:] ^ nodes[parents]) == distances).all() and (np.diff(edges) > 0).all()
-    found = sorted(pair for probes, matches in bk_tree.search(nodes, edges, fingerprints, radius) for pair in zip(probes, matches))
+    found = sorted(
+        pair for probes, matches in bk_tree.search(nodes, edges, fingerprints, radius) for pair in zip(probes, matches)
+    )
     assert found == list(zip(*np.nonzero(np.bitwise_count(fingerprints[:, None] ^ nodes) <= radius)))
 
 
@@ -55,7 +57,8 @@ def test_no_link_is_lost_between_shards_and_trees(spark, distance, tree_nodes, b
     fingerprints = wandering_fingerprints(700)
     signed = spark.createDataFrame(pa.table({"fingerprint": np.array(fingerprints * 2, np.uint64).view(np.int64)}))
     found = {}
-    for fingerprint, component in simhash.fingerprint_components(signed, distance, tree_nodes, broadcast_bytes).collect():
+    components = simhash.fingerprint_components(signed, distance, tree_nodes, broadcast_bytes)
+    for fingerprint, component in components.collect():
         found.setdefault(component, set()).add(fingerprint % 2**64)
     expected = [group for group in plain_groups(set(fingerprints), distance) if len(group) > 1]
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, expected))
@@ -65,7 +68,9 @@ def test_groups_of_the_sample_with_odd_texts(spark, sample, corpus):
     texts = [*pq.read_table(f"{sample}/documents.parquet")["text"].to_pylist(), *ODD_TEXTS, prose(60_000, "long")]
     texts += [f"{prose(1_000, 'copied')} {prose(added, added)}" for added in range(30)]
     fingerprints = [plain_fingerprint(text) for text in texts]
-    smallest = {member: min(map(fingerprints.index, group)) for group in plain_groups(set(fingerprints), 2) for member in group}
+    smallest = {
+        member: min(map(fingerprints.index, group)) for group in plain_groups(set(fingerprints), 2) for member in group
+    }
     assert len(set(smallest.values())) < len(smallest)
     assert in_order(queries.simhash_groups(spark, corpus(documents=document_rows(texts)))) == in_order(
         (number, f"{fingerprint:016x}", smallest[fingerprint]) for number, fingerprint in enumerate(fingerprints)

@@ -22,8 +22,11 @@ PLAIN = [gzip.decompress(member) for member in MEMBERS]
 def salvaged(archive: bytes) -> tuple[list[bytes], list[Gap]]:
     """The blocks and gaps, which must account for every byte once."""
     entries = list(salvage(archive))
-    assert [0, *(entry.offset + entry.length for entry in entries)] == [*(entry.offset for entry in entries), len(archive)]
-    return [entry.block for entry in entries if isinstance(entry, Record)], [gap for gap in entries if isinstance(gap, Gap)]
+    assert [0, *(entry.offset + entry.length for entry in entries)] == [
+        *(entry.offset for entry in entries), len(archive)
+    ]
+    gaps = [entry for entry in entries if isinstance(entry, Gap)]
+    return [entry.block for entry in entries if isinstance(entry, Record)], gaps
 
 
 @pytest.mark.parametrize("parts", [MEMBERS, PLAIN], ids=["gzip", "plain"])
@@ -59,7 +62,9 @@ def test_each_check_names_its_gap(damaged, problem):
 
 
 def test_an_archive_inside_a_payload_is_not_mistaken_for_records():
-    nested = record_member({"WARC-Type": "resource", "WARC-Record-ID": "<urn:test:9>", "WARC-Date": "2024"}, PLAIN[0], 0)
+    nested = record_member(
+        {"WARC-Type": "resource", "WARC-Record-ID": "<urn:test:9>", "WARC-Date": "2024"}, PLAIN[0], 0
+    )
     assert salvaged(nested + gzip.decompress(nested)) == ([PLAIN[0]] * 2, [])
     assert [entry.block for entry in salvage(gzip_member(b"".join(PLAIN), 6))] == BLOCKS
 
@@ -73,7 +78,10 @@ def test_pages_survive_and_damage_is_quarantined(spark, tmp_path):
     assert all(gzip.decompress(path.read_bytes()).startswith(b"WARC/1.1\r\nWARC-Type: warcinfo") for path in archives)
 
     path, lost = next(
-        (path, record) for path in archives for record in salvage(path.read_bytes()) if record.fields.get("warc-page-id") == "7"
+        (path, record)
+        for path in archives
+        for record in salvage(path.read_bytes())
+        if record.fields.get("warc-page-id") == "7"
     )
     content = bytearray(path.read_bytes())
     content[lost.offset + 50] ^= 0xFF
@@ -102,9 +110,11 @@ def test_the_smallest_id_of_equal_payloads_is_the_response(spark, corpus):
 
 def test_repeated_rows_null_ids_and_small_payloads(spark, tmp_path):
     rows = [(2, "u", "long enough"), (None, "u", "long enough"), (3, "u", "tiny")] * 2
-    warc.write_archives(with_clashing_columns(table(spark, "pages", rows)), str(tmp_path / "archives"), min_revisit_bytes=5)
+    warc.write_archives(
+        with_clashing_columns(table(spark, "pages", rows)), str(tmp_path / "archives"), min_revisit_bytes=5
+    )
     records, _ = warc.salvage_archives(spark, str(tmp_path / "archives"), str(tmp_path / "salvaged"))
     assert records.select("record_id").distinct().count() == records.count()
-    assert in_order(warc.resolve_revisits(records).select("page_id", "record_type", "refers_to", "payload_bytes")) == in_order(
-        [("2", "response", None, 11), ("2", "revisit", "2", 11), *[(None, "revisit", "2", 11), ("3", "response", None, 4)] * 2]
-    )
+    pages = warc.resolve_revisits(records).select("page_id", "record_type", "refers_to", "payload_bytes")
+    twice = [(None, "revisit", "2", 11), ("3", "response", None, 4)] * 2
+    assert in_order(pages) == in_order([("2", "response", None, 11), ("2", "revisit", "2", 11), *twice])
