@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marginbook.operators.joins import lookup
@@ -19,11 +19,8 @@ from marginbook.sources.tables import constant_table
 
 FEATURES = ("total_hours", "num_departments", "num_tasks", "is_gs")
 MIN_TRAINING_ROWS = 11
-# Prices are learned to about 1/256 of a typical one, and features in 16 steps per doubling.
-PRICE_BITS = 8
-FEATURE_BITS = 4
-BOOTSTRAP_BLOCKS = 4
-EXAMPLES_PER_TASK = 500
+# Each task sends a full set of split statistics, so it should have many rows to show for them.
+ROWS_PER_TASK = 100_000
 
 FOLD_ERRORS = {
     "fold": "int",
@@ -35,23 +32,22 @@ FOLD_ERRORS = {
 }
 
 
-def fit_price_model(training: DataFrame, forest: ForestSettings = ForestSettings()) -> PipelineModel | None:
-    """Train a model that adds ``predicted_price``; None if there are too few rows to learn from.
+def fit_price_model(
+    training: DataFrame, forest: ForestSettings = ForestSettings(), rows_per_task: int = ROWS_PER_TASK
+) -> PipelineModel | None:
+    """Train on all rows a model that adds ``predicted_price``; None if they are too few to learn from.
 
     Predictions stay within the range of the training prices, and the same rows always give the
     same model. The rows are read twice.
     """
-    rows, lowest, highest, magnitude = training.selectExpr(
-        "count(*)", "min(contract_price)", "max(contract_price)", "avg(log2(contract_price))"
-    ).first()
+    rows, lowest, highest = training.selectExpr("count(*)", "min(contract_price)", "max(contract_price)").first()
     if rows < MIN_TRAINING_ROWS:
         return None
 
-    examples = materialize(_examples(training, price_step=2.0 ** (math.floor(magnitude) - PRICE_BITS)))
-    # The bootstrap depends on where an example lies, so only the data may decide that, not the
-    # cluster. Each partition sends a full set of split statistics, hence the square root.
-    partitions = math.ceil(math.sqrt(examples.count() / EXAMPLES_PER_TASK))
-    pinned = examples.repartition(partitions, *FEATURES, "block").sortWithinPartitions(*FEATURES, "block")
+    # The bootstrap depends on where a row lies, so only the data may decide that, not the cluster.
+    examples = training.select(*REGISTER_ORDER, *FEATURES, F.col("contract_price").alias("label"))
+    pinned = examples.repartition(math.ceil(rows / rows_per_task), *REGISTER_ORDER)
+    pinned = pinned.sortWithinPartitions(*REGISTER_ORDER)
 
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
     regressor = RandomForestRegressor(
@@ -60,7 +56,6 @@ def fit_price_model(training: DataFrame, forest: ForestSettings = ForestSettings
         maxDepth=forest.depth,
         maxBins=forest.bins,
         featureSubsetStrategy="all",
-        weightCol="weight",
     )
     bounded = SQLTransformer(
         statement="SELECT * EXCEPT (features, prediction), "
@@ -69,28 +64,6 @@ def fit_price_model(training: DataFrame, forest: ForestSettings = ForestSettings
     return PipelineModel([assembler, regressor.fit(assembler.transform(pinned)), bounded])
 
 
-def _examples(training: DataFrame, price_step: float) -> DataFrame:
-    """All training rows, pooled into weighted examples with their mean price as ``label``.
-
-    Trees split between bins, so rows with nearly equal features stay together, and only their
-    number and mean price matter. Pooling them bounds the cost of a hundred trees' passes, however
-    many projects there are. Each pool is dealt into a few blocks, which the bootstrap draws from.
-
-    Prices are rounded to ``price_step``, a power of two, so that all sums are exact. Otherwise the
-    order in which tasks finish would decide between equally good splits.
-    """
-    block = F.pmod(F.xxhash64(*REGISTER_ORDER), F.lit(BOOTSTRAP_BLOCKS))
-    mean_steps = F.rint(F.avg(F.rint(F.col("contract_price") / price_step)))
-    return training.groupBy(*map(_in_steps, FEATURES), block.alias("block")).agg(
-        F.count("*").alias("weight"), (mean_steps * price_step).alias("label")
-    )
-
-
-def _in_steps(feature: str) -> Column:
-    step = f"pow(2, floor(log2(abs({feature}))) - {FEATURE_BITS})"
-    return F.expr(f"if({feature} = 0, 0D, rint({feature} / {step}) * {step}) AS {feature}")
-
-
 def predict_prices(model: PipelineModel | None, features: DataFrame) -> DataFrame:
     """The rows that lack a price, with their ``predicted_price``; no rows without a model."""
     unpriced = features.where(F.col("contract_price") <= 0)

@@ -1,38 +1,27 @@
 """Imputation for many uploaded workbooks at once, each learning only from its own projects."""
 
-from dataclasses import asdict
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marginbook.operators.group_forests import predict_within_groups
 from marginbook.operators.imputation import DEFAULT_AMOUNTS, fill_missing, imputation_profile, impute_from_prices
-from marginbook.operators.joins import lookup, spread
-from marginbook.operators.price_model import FEATURES, fit_price_model, predict_prices
+from marginbook.operators.joins import lookup
 from marginbook.operators.registers import AMOUNTS
-from marginbook.operators.small_forest import fit_and_predict
-from marginbook.settings import ForestSettings, Settings
+from marginbook.settings import Settings
 from marginbook.sources.scratch import materialize
 
 UPLOAD = ("upload_id",)
-# An upload with more projects than this is not handed to one task.
-TASK_PROJECTS = 50_000
 
 
-def impute_uploads(
-    features: DataFrame, settings: Settings = Settings(), task_projects: int = TASK_PROJECTS
-) -> DataFrame:
+def impute_uploads(features: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """What ``impute_financials`` does for a portfolio, for every ``upload_id`` by itself."""
-    profile = imputation_profile(features, UPLOAD).selectExpr(
-        *UPLOAD, "method", "unpriced", "complete + incomplete AS upload_projects"
-    )
+    profile = imputation_profile(features, UPLOAD).select(*UPLOAD, "method", "unpriced")
     profiled = materialize(lookup(features, profile, UPLOAD))
     uses_forest = F.col("method") == "forest"
 
-    predictions = _predict(profiled.where(uses_forest & (F.col("unpriced") > 0)), settings.forest, task_projects)
+    predictions = predict_within_groups(profiled.where(uses_forest & (F.col("unpriced") > 0)), UPLOAD, settings.forest)
     modelled = impute_from_prices(profiled.where(uses_forest), predictions, settings, UPLOAD)
-    return modelled.unionByName(_impute_medians(profiled.where(~uses_forest))).drop("unpriced", "upload_projects")
+    return modelled.unionByName(_impute_medians(profiled.where(~uses_forest))).drop("unpriced")
 
 
 def _impute_medians(features: DataFrame) -> DataFrame:
@@ -41,23 +30,3 @@ def _impute_medians(features: DataFrame) -> DataFrame:
     medians = few.groupBy(*UPLOAD).agg(F.struct(*(F.median(name).alias(name) for name in AMOUNTS)).alias("median"))
     estimates = (F.coalesce(f"median.{name}", F.lit(DEFAULT_AMOUNTS[name])) for name in AMOUNTS)
     return fill_missing(lookup(features, medians, UPLOAD), *estimates).drop("median")
-
-
-def _predict(features: DataFrame, forest: ForestSettings, task_projects: int) -> DataFrame:
-    """The rows that lack a price, with one from a forest in one task, or from Spark's own for a huge upload."""
-    shape = asdict(forest)
-
-    def predict_upload(upload: pa.Table) -> pa.Table:
-        rows = np.column_stack([upload[name].to_numpy() for name in FEATURES])
-        prices, complete = upload["contract_price"].to_numpy(), upload["is_complete"].to_numpy()
-        predicted = fit_and_predict(rows[complete], prices[complete], rows[prices <= 0], **shape)
-        return upload.filter(prices <= 0).append_column("predicted_price", pa.array(predicted))
-
-    fits_task = F.col("upload_projects") <= task_projects
-    schema = features.withColumn("predicted_price", F.col("contract_price")).schema
-    predictions = spread(features.where(fits_task), *UPLOAD).groupBy(*UPLOAD).applyInArrow(predict_upload, schema)
-    for (upload_id,) in features.where(~fits_task).select(*UPLOAD).distinct().toLocalIterator():
-        huge = features.where(F.col("upload_id") == upload_id)
-        model = fit_price_model(huge.where("is_complete"), forest)
-        predictions = predictions.unionByName(predict_prices(model, huge))
-    return predictions

@@ -3,22 +3,21 @@
 from statistics import mean, median
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
+from marginbook.operators.group_forests import predict_within_groups
 from marginbook.operators.imputation import impute_financials
 from marginbook.operators.price_model import FEATURES, fit_price_model, predict_prices
-from marginbook.operators.small_forest import fit_and_predict
 from marginbook.queries import imputation
-from marginbook.settings import REGISTER_ORDER, Settings
+from marginbook.settings import REGISTER_ORDER, ForestSettings, Settings
 from marginbook.sources.versions import current_version
 from tests import plain
 from tests.builders import entry, project, sheet_entry, upload, workbook
 from tests.compare import assert_same_rows, rows_of, run_spec
 
-FOREST = {"trees": 100, "seed": 42, "depth": 6, "bins": 128}
-
 
 def complete_projects(count: int) -> list[dict]:
     return [project(f"ISS{number}", 1000 + number, 0.8 * (1000 + number)) for number in range(count)]
@@ -77,8 +76,20 @@ def test_larger_teams_raise_the_cost_ratio_up_to_a_limit(spark, tables):
 def test_the_forest_ignores_how_its_input_is_laid_out(spark, sample):
     features = imputation.project_features(spark, sample)
     layouts = [features.repartition(1), features.repartition(13).sortWithinPartitions(F.rand(1))]
-    first, second = (predict_prices(fit_price_model(rows.where("is_complete")), features) for rows in layouts)
-    assert rows_of(first) == rows_of(second)
+    first, second = (fit_price_model(rows.where("is_complete"), rows_per_task=400) for rows in layouts)
+    assert rows_of(predict_prices(first, features)) == rows_of(predict_prices(second, features))
+
+
+def test_the_forest_tells_close_workloads_apart(spark, tables):
+    prices = {1010: 100_000, 1050: 900_000}
+    codes = [(f"ISS{hours}-{number}", hours, number) for hours in prices for number in range(101)]
+    data = tables(
+        timesheet=[entry(code, hours) for code, hours, _ in codes],
+        iss_register=[project(code, prices[hours] if number else None, 1) for code, hours, number in codes],
+    )
+    assert_same_rows(
+        rows_of(imputation.impute_price_forest(spark, data), "total_hours", "predicted_price"), prices.items()
+    )
 
 
 @pytest.mark.parametrize("data", ["sample", "awkward"])
@@ -139,19 +150,31 @@ def test_imputed_financials_follow_from_the_filled_amounts(spark, awkward):
         assert row["profit"] == pytest.approx(row["contract_price"] - row["purchase_cost"] - row["labor_cost"])
 
 
-def test_the_small_forest_learns_a_planted_signal():
-    generator = np.random.default_rng(1)
-    rows = np.column_stack([generator.uniform(0, 100, 900), generator.integers(0, 2, 900), generator.random(900)])
-    prices = 1000 + 50 * rows[:, 0] * (1 + rows[:, 1]) + generator.normal(0, 100, 900)
-    predicted = fit_and_predict(rows[:700], prices[:700], rows[700:], **FOREST)
-    assert np.abs(predicted - prices[700:]).mean() < 0.08 * np.abs(np.median(prices[:700]) - prices[700:]).mean()
+def group_features(group: int, hours: np.ndarray, is_gs: np.ndarray, prices: np.ndarray) -> pa.Table:
+    labels = {"group": group, "project_type": "GS", "source_file": "book.xlsx", "num_departments": 1}
+    return pa.table(
+        {name: [value] * len(hours) for name, value in labels.items()}
+        | {"row_no": np.arange(len(hours)), "total_hours": hours, "num_tasks": (hours * 1e6).astype(int) % 7}
+        | {"is_gs": is_gs, "contract_price": prices, "is_complete": prices > 0}
+    )
 
-    shuffled = generator.permutation(700)
-    assert fit_and_predict(rows[shuffled], prices[shuffled], rows[700:], **FOREST).tolist() == predicted.tolist()
-    assert fit_and_predict(rows[:700], prices[:700], rows[700:701], **FOREST) == pytest.approx(predicted[:1])
 
+def test_each_groups_forest_learns_from_that_group_alone(spark):
+    generator = np.random.default_rng(1)
+    hours, is_gs = generator.uniform(0, 100, 900), generator.integers(0, 2, 900)
+    prices = 1000 + 50 * hours * (1 + is_gs) + generator.normal(0, 100, 900)
+    planted = group_features(1, hours, is_gs, prices * (np.arange(900) < 700))
+    featureless = group_features(2, np.r_[np.zeros(21), 9], np.zeros(22, int), np.r_[np.arange(100.0, 300.0, 10), 0, 0])
+    enormous = group_features(3, hours[:12], is_gs[:12], np.r_[np.full(11, 1e308), 0])
+
+    def predicted(*groups: pa.Table) -> list[tuple]:
+        features = spark.createDataFrame(pa.concat_tables(groups))
+        return rows_of(
+            predict_within_groups(features, ["group"], ForestSettings()), "group", "row_no", "predicted_price"
+        )
 
-def test_the_small_forest_gives_the_mean_when_features_say_nothing():
-    prices = np.arange(100.0, 300.0, 10)
-    predicted = fit_and_predict(np.zeros((20, 4)), prices, np.array([[0.0] * 4, [9.0] * 4]), **FOREST)
-    assert predicted[0] == predicted[1] == pytest.approx(prices.mean(), rel=0.03)
+    *learnt, flat, beyond, largest = predicted(planted, featureless, enormous)
+    errors = np.array([price for _, _, price in learnt]) - prices[700:]
+    assert np.abs(errors).mean() < 0.08 * np.abs(np.median(prices[:700]) - prices[700:]).mean()
+    assert flat[2] == beyond[2] == pytest.approx(195, rel=0.03) and largest[2] == 1e308
+    assert_same_rows(predicted(planted.take(generator.permutation(900))), learnt)
