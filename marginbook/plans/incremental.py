@@ -1,5 +1,6 @@
 """Project workload kept current by merging in batches of entries instead of rereading them all."""
 
+import re
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,6 +25,8 @@ TOTALS = {
     "last_received_at": "timestamp",
 }
 OPENING = "before-"
+# A batch's name says which period it is of, how many entries it had, and the last one's time in microseconds.
+BATCH_NAME = re.compile(r"(?P<period>.+)_(?P<entries>\d+)-entries_until_(?P<until>-?\d+)")
 
 
 def _merged() -> list[Column]:
@@ -37,17 +40,21 @@ def _merged() -> list[Column]:
     ]
 
 
-def batch_totals(entries: DataFrame, salaries: DataFrame, *by: str) -> DataFrame:
-    """Coded entries reduced to the totals that ``WorkloadStore.merge`` takes."""
-    totals = entries.groupBy(*by, *KEY).agg(
+def tally_receipts(entries: DataFrame, *by: str) -> DataFrame:
+    """Entries added up by code and department, with the span of their times of receipt."""
+    return entries.groupBy(*by, *KEY).agg(
         F.count("*").alias("entries"),
         F.sum("hours").alias("hours"),
         F.count("task").alias("num_tasks"),
         F.min("received_at").alias("first_received_at"),
         F.max("received_at").alias("last_received_at"),
     )
-    coded = parsed_once(totals, "project_code").where(F.col("project_code").isNotNull())
-    return with_labor_cost(coded, salaries).withColumnRenamed("hours", "total_hours").select(*by, *TOTALS)
+
+
+def batch_totals(receipts: DataFrame, salaries: DataFrame) -> DataFrame:
+    """The coded rows of ``tally_receipts`` with their cost, as ``WorkloadStore.merge`` takes them."""
+    coded = parsed_once(receipts, "project_code").where(F.col("project_code").isNotNull())
+    return with_labor_cost(coded, salaries).withColumnRenamed("hours", "total_hours")
 
 
 class WorkloadStore:
@@ -57,7 +64,7 @@ class WorkloadStore:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._totals = KeyedTable(spark, f"{folder}/workload", TOTALS, KEY, _merged())
+        self._totals = KeyedTable(spark, f"{folder}/workload", TOTALS, KEY, _merged(), "project_code")
 
     def batches(self) -> set[str]:
         """The names of the batches merged so far."""
@@ -76,20 +83,30 @@ class WorkloadStore:
 def merge_by_month(entries: DataFrame, salaries: DataFrame, store: WorkloadStore, cutoff: date) -> DataFrame:
     """Store the entries received before ``cutoff``, then merge the later ones month by month.
 
-    A month that is already stored is skipped, so pass only months that are over. Returns the
-    totals, with an ``action`` that says whether the merges ``kept``, ``updated`` or ``inserted`` each.
+    A later call merges what was received since, the rest of an unfinished month included, and of
+    the earlier entries reads only their times. It is an error if their number has changed. Returns
+    the totals, with an ``action`` that says whether the merges ``kept``, ``updated`` or ``inserted`` each.
     """
     opening = f"{OPENING}{cutoff}"
-    if any(name.startswith(OPENING) and name != opening for name in store.batches()):
+    stored = list(filter(None, map(BATCH_NAME.fullmatch, store.batches())))
+    if any(batch["period"].startswith(OPENING) and batch["period"] != opening for batch in stored):
         raise ValueError("the store was opened with another cutoff, so some entries would count twice or not at all")
+    if merged := sum(int(batch["entries"]) for batch in stored):
+        until = max(int(batch["until"]) for batch in stored if int(batch["entries"]))
+        is_new = F.col("received_at") > F.timestamp_micros(F.lit(until))
+        if (earlier := entries.where(~is_new).count()) != merged:
+            raise ValueError(f"the store has merged {merged} entries, but the input has {earlier} up to the same time")
+        entries = entries.where(is_new)
 
     day = utc_day("received_at")
-    batch = F.when(day < cutoff, opening).otherwise(month_start(day).cast("string"))
-    totals = materialize(batch_totals(entries.withColumn("batch", batch), salaries, "batch"), partition_by="batch")
-
-    months = sorted({row.batch for row in totals.select("batch").distinct().collect()} - {opening})
-    for name in (opening, *months):
-        store.merge(totals.where(F.col("batch") == name).drop("batch"), name)
+    period = F.when(day < cutoff, opening).otherwise(month_start(day).cast("string"))
+    receipts = materialize(tally_receipts(entries.withColumn("period", period), "period"), partition_by="period")
+    extents = receipts.groupBy("period").agg(F.sum("entries"), F.unix_micros(F.max("last_received_at"))).collect()
+    if not stored and opening not in (name for name, _, _ in extents):
+        extents.append((opening, 0, 0))
+    totals = batch_totals(receipts, salaries)
+    for name, count, until in sorted(extents, key=lambda extent: (extent[0] != opening, extent[0])):
+        store.merge(totals.where(F.col("period") == name), f"{name}_{count}-entries_until_{until}")
 
     action = F.when(utc_day("last_received_at") < cutoff, "kept").when(utc_day("first_received_at") < cutoff, "updated")
     return store.read().withColumn("action", action.otherwise("inserted"))

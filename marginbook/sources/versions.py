@@ -10,8 +10,10 @@ import logging
 import re
 import threading
 import time
-from collections.abc import Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
+from itertools import takewhile
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
@@ -25,6 +27,9 @@ from marginbook.sources.tables import constant_table
 logger = logging.getLogger(__name__)
 
 MARKER_PATH = re.compile(r"(?P<folder>.*)/_finished/(?P<number>\d+)\.(?P<label>.*)")
+REWRITE_LABEL = re.compile(r"rewrite-(?P<buckets>[0-9a-f]+)-(?P<batch>.*)")
+# Changing this calls for new state folders.
+BUCKETS = 32
 _numbering = threading.Lock()
 
 
@@ -101,22 +106,97 @@ class BatchTable:
         reader = self.spark.read.schema(ddl(schema)).option("basePath", self.path)
         return reader.parquet(*(version.path for version in versions)).select(*schema)
 
+    def markers(self) -> DataFrame:
+        """A stream without rows that has a batch whenever further batches of this table have finished."""
+        files.make_folder(self.spark, f"{self.path}/_finished")
+        return self.spark.readStream.option("maxFileAge", "36500d").text(f"{self.path}/_finished/*")
+
     def read_batch(self, batch: str) -> DataFrame:
         """The rows that one batch added."""
         return self.read([version for version in self.versions() if version.label == batch]).drop("version")
 
 
+def bucket_of(column: str) -> Column:
+    """The bucket in which a ``BucketedTable`` keeps the rows with this value."""
+    return F.pmod(F.xxhash64(column), F.lit(BUCKETS)).cast("int")
+
+
+def touched_buckets(rows: DataFrame, column: str) -> list[int]:
+    """The buckets that hold these rows' values of a column."""
+    return sorted(bucket for (bucket,) in rows.select(bucket_of(column)).distinct().collect())
+
+
+class BucketedTable:
+    """A table in folders by a hash of one column, so that a change opens only the buckets it touches.
+
+    A batch either adds rows, or rewrites some buckets, whose earlier rows then stop counting. Each
+    name is applied once. Without a ``column`` there is a single bucket.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: Schema, column: str | None):
+        self.schema = schema
+        self.column = column
+        self._stored = BatchTable(spark, path, {**schema, "bucket": "int"}, "bucket")
+
+    def batches(self) -> set[str]:
+        """The names of the batches applied so far."""
+        labels = ((label, REWRITE_LABEL.fullmatch(label)) for label in self._stored.batches())
+        return {rewrite["batch"] if rewrite else label for label, rewrite in labels}
+
+    def append(self, rows: DataFrame, batch: str) -> None:
+        """Add the rows."""
+        bucketed = rows.withColumn("bucket", bucket_of(self.column) if self.column else F.lit(0))
+        # Otherwise every task would write a small file into every bucket.
+        self._stored.append(bucketed.hint("rebalance", "bucket") if self.column else bucketed, batch)
+
+    def rewrite(self, buckets: Collection[int], rows: DataFrame, batch: str) -> None:
+        """Make the rows the whole content of these buckets."""
+        self.append(rows, f"rewrite-{sum(1 << bucket for bucket in buckets):x}-{batch}")
+
+    def additions(self) -> list[Version]:
+        """The batches that have added rows since the last rewrite."""
+        return list(takewhile(lambda version: not _rewritten(version), reversed(self._stored.versions())))
+
+    def buckets_in(self, versions: Sequence[Version]) -> list[int]:
+        """The buckets in which these batches have rows."""
+        paths = (path for version in versions for path in files.children(self._stored.spark, version.path))
+        return sorted({int(found[1]) for path in paths if (found := re.search(r"/bucket=(\d+)$", path))})
+
+    def read(self, buckets: Collection[int] = range(BUCKETS)) -> DataFrame:
+        """The rows that count in these buckets, with the ``version`` that holds each."""
+        unsettled = frozenset(buckets if self.column else [0])
+        versions, counting = [], defaultdict(list)
+        for version in reversed(self._stored.versions()):
+            rewritten = _rewritten(version)
+            if holds := unsettled & rewritten if rewritten else unsettled:
+                versions.append(version)
+                counting[holds].append(version.number)
+            unsettled -= rewritten
+        places = (
+            f"bucket IN ({', '.join(map(str, sorted(holds)))}) AND version BETWEEN {min(numbers)} AND {max(numbers)}"
+            for holds, numbers in counting.items()
+        )
+        return self._stored.read(versions).where(" OR ".join(places) or "false").drop("bucket")
+
+    def read_batch(self, batch: str, buckets: Collection[int] = range(BUCKETS)) -> DataFrame:
+        """The rows that one batch added to these buckets."""
+        return self._stored.read_batch(batch).where(F.col("bucket").isin(*buckets)).drop("bucket")
+
+
+def _rewritten(version: Version) -> frozenset[int]:
+    rewrite = REWRITE_LABEL.fullmatch(version.label)
+    return frozenset(bucket for bucket in range(BUCKETS) if rewrite and int(rewrite["buckets"], 16) >> bucket & 1)
+
+
 class KeyedTable:
     """A table with one current row per key, which an update changes by writing only its own rows.
 
     A new row replaces its key's old one. Given ``merge``, a list of aggregates with one for each
     other column, the two are combined instead, as running totals are. Either happens on reading.
-    To keep that cheap, the whole table is written afresh after every ``rewrite_after`` updates,
-    and readers start from there.
+    To keep that cheap, the buckets that ``rewrite_after`` updates have touched are then written
+    afresh. ``bucket_by`` names the key column that decides a row's bucket.
     """
 
-    REWRITE = "rewrite-"
-
     def __init__(
         self,
         spark: SparkSession,
@@ -124,9 +204,10 @@ class KeyedTable:
         schema: Schema,
         key: Sequence[str],
         merge: Sequence[Column] = (),
+        bucket_by: str | None = None,
         rewrite_after: int = 20,
     ):
-        self.changes = BatchTable(spark, path, schema)
+        self.changes = BucketedTable(spark, path, schema, bucket_by)
         self.key = key
         self.merge = merge or [F.expr(f"max_by({name}, version) AS {name}") for name in schema if name not in key]
         self.rewrite_after = rewrite_after
@@ -134,18 +215,13 @@ class KeyedTable:
     def upsert(self, rows: DataFrame, batch: str) -> None:
         """Insert or update one row per key, unless a batch of this name was applied already."""
         self.changes.append(rows, batch)
-        if len(self._live_versions()) > self.rewrite_after:
-            self.changes.append(self.read(), self.REWRITE + batch)
-
-    def read(self) -> DataFrame:
-        """The current row of every key."""
-        versions = self._live_versions()
-        rows = self.changes.read(versions)
-        if len(versions) > 1:
+        if len(updates := self.changes.additions()) >= self.rewrite_after:
+            if buckets := self.changes.buckets_in(updates):
+                self.changes.rewrite(buckets, self.read(buckets), batch)
+
+    def read(self, buckets: Collection[int] = range(BUCKETS)) -> DataFrame:
+        """The current row of every key, or of those in some buckets."""
+        rows = self.changes.read(buckets)
+        if len(self.changes.batches()) > 1 and self.changes.additions():
             rows = rows.groupBy(*self.key).agg(*self.merge)
         return rows.select(*self.changes.schema)
-
-    def _live_versions(self) -> list[Version]:
-        versions = self.changes.versions()
-        rewrites = [index for index, version in enumerate(versions) if version.label.startswith(self.REWRITE)]
-        return versions[max(rewrites, default=0) :]
