@@ -47,7 +47,9 @@ def configure(spark):
 @pytest.fixture(scope="session")
 def sample():
     """A data folder with a few offices' worth of realistic rows."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01", pytrace=False)
+    return str(Path(folder, "sf0.01"))
 
 
 @pytest.fixture(scope="session")
