@@ -5,6 +5,7 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 from contextlib import suppress
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
@@ -13,26 +14,24 @@ from pyspark.sql import SparkSession
 from marginbook.functions.dates import Period
 from marginbook.plans import pricing, reports, workbook_jobs
 from marginbook.plans.backfill import backfill_snapshots, month_ends
-from marginbook.plans.books import Books
+from marginbook.plans.books import Books, Inputs
 from marginbook.plans.portfolio_job import run_portfolio_job
 from marginbook.queries.catalog import all_queries, describe_queries, query_options
 from marginbook.session import start_session
 from marginbook.settings import Settings
-from marginbook.sources import files
 from marginbook.sources.database import Database
 from marginbook.sources.history import History
+from marginbook.sources.merged import MergedFiles
 from marginbook.sources.sinks import write_table
 from marginbook.sources.tables import read_table
 from marginbook.sources.versions import new_version
-from marginbook.sources.workbooks import open_uploads
 from marginbook.streaming.ingest import EntryIngest, WorkbookIngest
+from marginbook.streaming.portfolio import PortfolioRefresh
 from marginbook.streaming.projects import BudgetMonitor, CostMonitor
-from marginbook.streaming.totals import DepartmentSpend, HistoryAlerts, WeeklyActivity
+from marginbook.streaming.totals import DepartmentSpend, WeeklyActivity, history_alerts
 
-STREAMS = {
-    job.name: job
-    for job in (EntryIngest, WorkbookIngest, CostMonitor, BudgetMonitor, WeeklyActivity, DepartmentSpend, HistoryAlerts)
-}
+MONITORS = (EntryIngest, WorkbookIngest, PortfolioRefresh, CostMonitor, BudgetMonitor, WeeklyActivity, DepartmentSpend)
+STREAMS = {job.name: job for job in MONITORS} | {"alerts": history_alerts}
 SHARED_OPTIONS = {
     "input": {"required": True, "help": "folder with the input tables"},
     "output": {"required": True, "help": "folder for the results; each run adds a version"},
@@ -49,35 +48,39 @@ SHARED_OPTIONS = {
 Command = Callable[[SparkSession, argparse.Namespace], str]
 
 
-def _books(spark: SparkSession, options: argparse.Namespace) -> Books:
-    settings = Settings.from_json(options.settings.read_text(encoding="utf-8")) if options.settings else Settings()
-    return Books(spark, options.input, settings)
+def _settings(options: argparse.Namespace) -> Settings:
+    return Settings.from_json(options.settings.read_text(encoding="utf-8")) if options.settings else Settings()
+
+
+def _books(spark: SparkSession, options: argparse.Namespace, history_dir: str | None = None) -> Books:
+    return Books(spark, options.input, _settings(options), history_dir)
 
 
 def _existing_history(spark: SparkSession, options: argparse.Namespace) -> History:
-    """For commands that only read history, where a mistyped folder would give a report of zeros."""
-    if not files.exists(spark, options.history):
-        raise SystemExit(f"there is no history in {options.history}")
-    return History(spark, options.history)
+    try:
+        return History.open(spark, options.history)
+    except FileNotFoundError as error:
+        raise SystemExit(str(error)) from error
 
 
 def analyze(spark: SparkSession, options: argparse.Namespace) -> str:
     """Impute, measure and report on the whole portfolio."""
-    uploads = open_uploads(spark, options.input, options.xlsx) if options.xlsx else None
+    books = _books(spark, options)
+    uploads = books.uploads(options.xlsx) if options.xlsx else None
     history = History(spark, options.history) if options.history else None
-    run = run_portfolio_job(_books(spark, options), options.output, history, options.date, uploads, options.replace)
-    return run.folder
+    return run_portfolio_job(books, options.output, history, options.date, uploads, options.replace).folder
 
 
 def workbooks(spark: SparkSession, options: argparse.Namespace) -> str:
     """Load uploaded workbooks, merge them into the input tables, or analyse each by itself."""
-    uploads, books = open_uploads(spark, options.input, options.xlsx), _books(spark, options)
+    books = _books(spark, options)
+    uploads = books.uploads(options.xlsx)
     with new_version(spark, options.output) as folder:
         if options.action == "ingest":
             workbook_jobs.ingest(uploads, folder)
             overview = uploads.verdicts
         elif options.action == "reload":
-            overview = workbook_jobs.reload(spark, uploads, options.input, folder)
+            overview = workbook_jobs.reload(uploads, options.input, MergedFiles(spark, options.output), folder)
         else:
             overview = workbook_jobs.analyze(uploads, books.salaries, folder, books.settings)
         write_table(overview, f"{folder}/tables/overview")
@@ -93,9 +96,9 @@ def train(spark: SparkSession, options: argparse.Namespace) -> str:
 
 def price(spark: SparkSession, options: argparse.Namespace) -> str:
     """Estimate the prices that uploaded workbooks lack, with the stored model."""
-    model = pricing.load_price_model(spark, options.model)
-    uploads = open_uploads(spark, options.input, options.xlsx)
-    features = pricing.upload_features(uploads, _books(spark, options).settings)
+    model, books = pricing.load_price_model(spark, options.model), _books(spark, options)
+    uploads = books.uploads(options.xlsx)
+    features = pricing.upload_features(uploads, books.settings)
     with new_version(spark, options.output) as folder:
         workbook_jobs.quarantine(uploads, folder)
         write_table(pricing.price_uploads(model, features), f"{folder}/tables/prices")
@@ -135,7 +138,7 @@ def backfill(spark: SparkSession, options: argparse.Namespace) -> str:
 
 
 def sync_database(spark: SparkSession, options: argparse.Namespace) -> str:
-    """Copy to a SQL database the project and department snapshots that it does not hold yet."""
+    """Copy to a SQL database the project and department snapshots of every new or replaced date."""
     database = Database(**json.loads(options.connection.read_text(encoding="utf-8")))
     history = _existing_history(spark, options)
     tables = (history.projects, history.departments)
@@ -146,7 +149,7 @@ def sync_database(spark: SparkSession, options: argparse.Namespace) -> str:
 
 def stream(spark: SparkSession, options: argparse.Namespace) -> str:
     """Bring a streaming job's tables up to date with the files that have arrived."""
-    job = STREAMS[options.job](_books(spark, options), options.state)
+    job = STREAMS[options.job](_books(spark, options, options.history), options.state)
     if options.every:
         job.start(processingTime=options.every).awaitTermination()
     else:
@@ -157,10 +160,12 @@ def stream(spark: SparkSession, options: argparse.Namespace) -> str:
 def query(spark: SparkSession, options: argparse.Namespace) -> str:
     """Run one of the ready-made queries, and store its result as Parquet beside whatever it writes."""
     run, arguments = all_queries()[options.name], dict(options.set)
+    settings = replace(_settings(options), imputed=True) if options.imputed else _settings(options)
+    source = Inputs(options.input, settings, options.history)
     with new_version(spark, options.output) as folder:
         if "output_dir" in query_options(run):
             arguments.setdefault("output_dir", f"{folder}/outputs")
-        write_table(run(spark, options.input, **arguments), f"{folder}/{options.name}")
+        write_table(run(spark, source, **arguments), f"{folder}/{options.name}")
     return folder
 
 
@@ -207,9 +212,12 @@ def build_parser() -> argparse.ArgumentParser:
     sub = add(stream, "input", "settings")
     sub.add_argument("job", choices=list(STREAMS))
     sub.add_argument("--state", required=True, help="folder for the job's checkpoint and tables")
+    sub.add_argument("--history", help="folder with the history whose alerts to keep")
     sub.add_argument("--every", help="keep running, and look for new files at this interval, such as '5 minutes'")
 
-    sub = add(query, "input", "output")
+    sub = add(query, "input", "output", "settings")
+    sub.add_argument("--history", help="folder with the history to use instead of the input's history tables")
+    sub.add_argument("--imputed", action="store_true", help="estimate missing amounts first, as analyze does")
     sub.add_argument("name", choices=sorted(all_queries()), metavar="name", help="one of the queries below")
     sub.add_argument(
         "--set",

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marginbook.functions.arithmetic import as_column, clip, guarded_percent, guarded_ratio, net_hours, total
+from marginbook.functions.arithmetic import as_column, clip, guarded_percent, guarded_ratio, net_hours
 from marginbook.operators.joins import lookup
 from marginbook.operators.timesheet import parsed_once
 from marginbook.settings import HOURS_PER_YEAR, REGISTER_ORDER
@@ -33,23 +33,30 @@ PROJECT_FIGURES = (
 
 
 def with_hourly_rate(salaries: DataFrame) -> DataFrame:
-    """Add the ``hourly_rate`` that an ``annual_salary`` comes to."""
-    return salaries.withColumn("hourly_rate", F.col("annual_salary") / HOURS_PER_YEAR)
+    """Add the ``hourly_rate`` that an ``annual_salary`` comes to over ``hours_per_year``, by default 2,080."""
+    if "hours_per_year" not in salaries.columns:
+        salaries = salaries.withColumn("hours_per_year", F.lit(HOURS_PER_YEAR))
+    return salaries.withColumn("hourly_rate", F.col("annual_salary") / F.col("hours_per_year"))
 
 
 def with_pay(rows: DataFrame, salaries: DataFrame) -> DataFrame:
-    """Add the ``annual_salary`` and ``hourly_rate`` of each row's department.
+    """Add the ``annual_salary``, ``hours_per_year`` and ``hourly_rate`` of each row's department.
 
     An unlisted or null department is paid the mean of all listed salaries, and is marked by
     ``rate_is_fallback``. The salaries are measured now, and broadcast if they are small. Spark may
     not know their size, and would then shuffle every entry to the few tasks of its department.
     """
-    size, mean = salaries.selectExpr("sum(octet_length(department) + 32)", "avg(annual_salary)").first()
-    listed = F.broadcast(salaries) if (size or 0) <= BROADCAST_BYTES else salaries
-    paid = rows.join(listed, "department", "left").withColumns(
-        {"rate_is_fallback": F.isnull("annual_salary"), "annual_salary": F.coalesce("annual_salary", F.lit(mean))}
-    )
-    return with_hourly_rate(paid)
+    salaries = with_hourly_rate(salaries)
+    measures = ("sum(octet_length(department) + 32)", "avg(annual_salary)", "max(hours_per_year)")
+    size, mean, hours = salaries.selectExpr(*measures).first()
+    listed = salaries.select("department", "annual_salary")
+    paid = rows.join(F.broadcast(listed) if (size or 0) <= BROADCAST_BYTES else listed, "department", "left")
+    pay = {
+        "rate_is_fallback": F.isnull("annual_salary"),
+        "annual_salary": F.coalesce("annual_salary", F.lit(mean)),
+        "hours_per_year": F.lit(hours or HOURS_PER_YEAR),
+    }
+    return with_hourly_rate(paid.withColumns(pay))
 
 
 def with_labor_cost(rows: DataFrame, salaries: DataFrame) -> DataFrame:
@@ -62,7 +69,7 @@ def labor_total(hours: Column | str = "hours") -> Column:
 
     Hours times salary is mostly a whole number, so dividing once at the end keeps the sum exact.
     """
-    return total(as_column(hours) * F.col("annual_salary")) / HOURS_PER_YEAR
+    return F.coalesce(F.sum(as_column(hours) * F.col("annual_salary")) / F.max("hours_per_year"), F.lit(0.0))
 
 
 def project_workload(entries: DataFrame, salaries: DataFrame | None = None, scope: Sequence[str] = ()) -> DataFrame:

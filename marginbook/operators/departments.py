@@ -42,6 +42,18 @@ def department_summary(bookings: DataFrame, salaries: DataFrame, scope: Sequence
     )
 
 
+def department_costs(entries: DataFrame, salaries: DataFrame) -> DataFrame:
+    """Each department's hours and labor cost alone, which takes no project code and a few rows per task."""
+    named = entries.where(F.col("department").isNotNull())
+    hours = with_labor_cost(named.groupBy("department").agg(net_hours("hours").alias("hours")), salaries)
+    return hours.selectExpr("department", "hours AS total_hours", "labor_cost AS total_labor_cost")
+
+
+def hours_share() -> Column:
+    """A department's hours in percent of all departments'."""
+    return share("total_hours", F.sum("total_hours").over(Window.partitionBy())).alias("hours_share")
+
+
 def by_labor_cost(summary: DataFrame, name: str = "position") -> DataFrame:
     """The summary with its departments numbered from the costliest down."""
     return with_position(summary, [comparable("total_labor_cost").desc(), "department"], name)
@@ -54,7 +66,7 @@ def productivity(summary: DataFrame) -> DataFrame:
         "total_hours",
         "total_labor_cost",
         "hours_per_project",
-        share("total_hours", F.sum("total_hours").over(Window.partitionBy())).alias("hours_share"),
+        hours_share(),
         _projects_per_1000_hours().alias("projects_per_1000_hours"),
         F.try_divide("total_labor_cost", "num_projects").alias("cost_per_project"),
         F.try_divide("total_labor_cost", "total_hours").alias("cost_per_hour"),
@@ -83,17 +95,17 @@ def _projects_per_1000_hours() -> Column:
     return F.try_divide(F.col("num_projects") * 1000.0, "total_hours")
 
 
-def rankings(summary: DataFrame) -> DataFrame:
-    """Every department's ``position`` and ``value`` in three rankings, ties by name.
+def rankings(summary: DataFrame, names: Sequence[str] = ("hours", "projects", "hourly_cost")) -> DataFrame:
+    """Every department's ``position`` and ``value`` in the named rankings, ties by name.
 
     ``hours`` and ``projects`` put the highest first, ``hourly_cost`` the lowest.
     """
-    values = summary.select(
-        "department",
-        F.col("total_hours").alias("hours"),
-        F.col("num_projects").cast("double").alias("projects"),
-        F.try_divide("total_labor_cost", "total_hours").alias("hourly_cost"),
-    ).unpivot("department", None, "ranking", "value")
+    measures = {
+        "hours": F.col("total_hours"),
+        "projects": F.col("num_projects").cast("double"),
+        "hourly_cost": F.try_divide("total_labor_cost", "total_hours"),
+    }
+    values = summary.unpivot("department", [measures[name].alias(name) for name in names], "ranking", "value")
     direction = F.when(F.col("ranking") == "hourly_cost", 1).otherwise(-1)
     order = Window.partitionBy("ranking").orderBy((comparable("value") * direction).asc_nulls_last(), "department")
     return values.select("ranking", F.row_number().over(order).alias("position"), "department", "value")

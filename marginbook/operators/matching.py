@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from marginbook.operators.costing import with_labor_cost
 from marginbook.operators.joins import lookup, spread
 from marginbook.operators.timesheet import tally
-from marginbook.settings import HOURS_PER_YEAR
 from marginbook.sources.scratch import materialize
 
 
@@ -136,6 +135,7 @@ def repair_departments(entries: DataFrame, salaries: DataFrame) -> DataFrame:
         F.count("*").alias("candidates"), F.min(F.struct("department", "annual_salary")).alias("first")
     )
     match = F.when(F.col("candidates") == 1, F.col("first"))
+    matched_cost = F.col("hours") * match["annual_salary"] / F.col("hours_per_year")
     return unlisted.join(listed, "plain_name", "left").select(
         "department",
         "entries",
@@ -143,5 +143,5 @@ def repair_departments(entries: DataFrame, salaries: DataFrame) -> DataFrame:
         "labor_cost",
         F.coalesce("candidates", F.lit(0)).alias("candidates"),
         match["department"].alias("matched_department"),
-        (F.col("hours") * match["annual_salary"] / HOURS_PER_YEAR - F.col("labor_cost")).alias("cost_correction"),
+        (matched_cost - F.col("labor_cost")).alias("cost_correction"),
     )

@@ -35,6 +35,12 @@ def weekly_activity(entries: DataFrame) -> DataFrame:
     return numbered_weeks(tally(entries, "project_code", "week"))
 
 
+def weekly_hours(entries: DataFrame) -> DataFrame:
+    """``weekly_activity`` without the projects, which takes no code and a few rows per task."""
+    hours = tally(entries, "week").where(F.col("week").isNotNull())
+    return with_position(hours.selectExpr("week", "hours AS total_hours"), ["week"])
+
+
 def numbered_weeks(week_codes: DataFrame) -> DataFrame:
     """``weekly_activity`` from a tally per ``week`` and code."""
     return with_position(weekly_totals(week_codes).drop("entries"), ["week"])

@@ -140,6 +140,13 @@ def status_report(financials: DataFrame) -> DataFrame:
     )
 
 
+def financial_highlights(financials: DataFrame, summary: DataFrame) -> DataFrame:
+    """That part of the executive summary alone, for which the projects need no status."""
+    projects = financials.agg(*_project_sizes(), total("total_cost").alias("total_cost"))
+    staff = summary.agg(total("total_labor_cost").alias("total_labor_cost"))
+    return _with_labor_share(projects, staff).select(*EXECUTIVE_SUMMARY["financial_highlights"])
+
+
 def key_figures(financials: DataFrame, summary: DataFrame, limits: Thresholds = Thresholds()) -> DataFrame:
     """One row with all that the executive summary and the management rules look at.
 
@@ -148,8 +155,7 @@ def key_figures(financials: DataFrame, summary: DataFrame, limits: Thresholds =
     """
     projects = financials.agg(
         F.count("*").alias("project_count"),
-        total("total_hours").alias("total_work_hours"),
-        F.avg("contract_price").alias("average_project_size"),
+        *_project_sizes(),
         F.stddev_samp("efficiency_score").alias("efficiency_deviation"),
         *portfolio.profit_totals(),
         *portfolio.profit_class_counts(),
@@ -159,8 +165,15 @@ def key_figures(financials: DataFrame, summary: DataFrame, limits: Thresholds =
         portfolio.biggest_concern(),
         portfolio.best_type(),
     )
-    staff = single_row(departments.department_figures(summary, limits.overload_factor))
-    both = projects.withColumn("staff", staff).select(*projects.columns, "staff.*")
+    return _with_labor_share(projects, departments.department_figures(summary, limits.overload_factor))
+
+
+def _project_sizes() -> list[Column]:
+    return [total("total_hours").alias("total_work_hours"), F.avg("contract_price").alias("average_project_size")]
+
+
+def _with_labor_share(projects: DataFrame, staff: DataFrame) -> DataFrame:
+    both = projects.withColumn("staff", single_row(staff)).select(*projects.columns, "staff.*")
     return both.withColumn("labor_cost_percentage", guarded_percent("total_labor_cost", "total_cost"))
 
 

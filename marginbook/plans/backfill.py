@@ -1,6 +1,6 @@
 """Rebuilding past project snapshots from the entries that had been handed in by each date."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from datetime import date, timedelta
 
 from pyspark.sql import functions as F
@@ -25,17 +25,21 @@ def month_ends(period: Period) -> list[date]:
 def backfill_snapshots(books: Books, snapshots: DatedTable, report_dates: Iterable[date]) -> None:
     """Store a snapshot of today's registers for each date that has not been backfilled yet.
 
-    One scan of the timesheet and one join serve all dates, with a pair of columns for each.
-    Every date is then a batch of its own, so that a stopped run keeps the dates it finished.
+    Every date is a batch of its own, so that a stopped run keeps the dates it finished.
     """
     stored = snapshots.batches()
-    pending = sorted({day for day in report_dates if _batch_name(day) not in stored})
-    if not pending:
-        return
+    if pending := {day: _batch_name(day) for day in sorted(report_dates) if _batch_name(day) not in stored}:
+        snapshots.append_all(snapshot_batches(books, pending))
+
+
+def snapshot_batches(books: Books, names: Mapping[date, str]) -> list[Batch]:
+    """For each date, a batch of that name with the projects as its entries left them.
 
+    One scan of the timesheet and one join serve all dates, with a pair of columns for each.
+    """
     entries = parsed_once(books.entries.withColumn("day", utc_day("received_at")), "project_code", "hours", "day")
     totals = []
-    for number, day in enumerate(pending):
+    for number, day in enumerate(names):
         known_hours = F.when(F.col("day") <= day, F.col("hours"))
         totals += [net_hours(known_hours).alias(f"hours_{number}"), labor_total(known_hours).alias(f"cost_{number}")]
     workload = with_pay(entries, books.salaries).groupBy("project_code").agg(*totals)
@@ -43,9 +47,9 @@ def backfill_snapshots(books: Books, snapshots: DatedTable, report_dates: Iterab
 
     def as_of(number: int, day: date) -> Batch:
         known = projects.withColumnsRenamed({f"hours_{number}": "total_hours", f"cost_{number}": "labor_cost"})
-        return Batch(_batch_name(day), day, measure_projects(known))
+        return Batch(names[day], day, measure_projects(known))
 
-    snapshots.append_all([as_of(number, day) for number, day in enumerate(pending)])
+    return [as_of(number, day) for number, day in enumerate(names)]
 
 
 def _batch_name(day: date) -> str:

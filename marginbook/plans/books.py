@@ -1,41 +1,96 @@
 """The firm's input tables, and the frames that nearly every job derives from them."""
 
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from marginbook.operators import costing, departments, registers, timesheet
+from marginbook.functions.dates import Period
+from marginbook.operators import costing, departments, imputation, registers, timesheet
 from marginbook.settings import Settings
+from marginbook.sources.history import History
+from marginbook.sources.merged import MergedFiles
 from marginbook.sources.scratch import materialize
 from marginbook.sources.tables import conform, read_table
+from marginbook.sources.workbooks import SHEET_TABLES, Uploads, open_uploads
+
+
+@dataclass(frozen=True)
+class Inputs:
+    """A data folder with the firm's settings, and the history to read instead of the folder's own tables."""
+
+    folder: str
+    settings: Settings = Settings()
+    history_dir: str | None = None
+
+
+Source = str | Inputs
+
+
+def open_books(spark: SparkSession, source: Source) -> "Books":
+    """The books in a data folder, under the default settings unless ``Inputs`` give others."""
+    inputs = source if isinstance(source, Inputs) else Inputs(source)
+    return Books(spark, inputs.folder, inputs.settings, inputs.history_dir)
 
 
 class Books:
     """One set of input tables. Each is opened when first needed, and its rows are read lazily.
 
-    Tables are read from ``folder``, except those passed by name, as in ``timesheet=rows``.
+    Tables are read from ``folder``, except those passed by name, as in ``timesheet=rows``. If
+    uploads have been merged into that folder, the merged timesheet and registers are read.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, settings: Settings = Settings(), **tables: DataFrame):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        settings: Settings = Settings(),
+        history_dir: str | None = None,
+        **tables: DataFrame,
+    ):
         self.spark = spark
         self.folder = folder
         self.settings = settings
+        self.history_dir = history_dir
         self._tables = {name: conform(rows, name) for name, rows in tables.items()}
 
     def with_tables(self, **tables: DataFrame) -> "Books":
         """The same books with some tables exchanged."""
-        return Books(self.spark, self.folder, self.settings, **(self._tables | tables))
+        return Books(self.spark, self.folder, self.settings, self.history_dir, **(self._tables | tables))
 
     def table(self, name: str) -> DataFrame:
         """An input table as stored."""
         if name not in self._tables:
-            self._tables[name] = read_table(self.spark, self.folder, name)
+            is_merged = name in SHEET_TABLES.values() and self._merged.exists()
+            self._tables[name] = self._merged.read(name) if is_merged else read_table(self.spark, self.folder, name)
         return self._tables[name]
 
-    @property
+    @cached_property
+    def _merged(self) -> MergedFiles:
+        return MergedFiles(self.spark, self.folder)
+
+    @cached_property
+    def history(self) -> History | None:
+        """The history in ``history_dir``, which must exist, or else the one in the data folder, if any."""
+        if self.history_dir or History.exists(self.spark, self.folder):
+            return History.open(self.spark, self.history_dir or self.folder)
+        return None
+
+    def dated(self, name: str, period: Period | None = None) -> DataFrame:
+        """A history table or a period of it: from the ``history``, or without one from the data folder."""
+        if self.history:
+            return self.history.table(name).read(period)
+        return self.table(name).where(period.holds()) if period else self.table(name)
+
+    def uploads(self, xlsx_dir: str | None = None) -> Uploads:
+        """The xlsx files in ``xlsx_dir`` if that is given, else the ``workbooks`` table."""
+        return open_uploads(self.spark, self.folder, xlsx_dir, self.settings.sheets)
+
+    @cached_property
     def salaries(self) -> DataFrame:
-        """The annual salary of each listed department."""
-        return self.table("salaries")
+        """The annual salary of each listed department, and the ``hours_per_year`` that it pays for."""
+        return self.table("salaries").withColumn("hours_per_year", F.lit(self.settings.hours_per_year))
 
     @cached_property
     def entries(self) -> DataFrame:
@@ -98,15 +153,28 @@ class Books:
         """The ISS projects, whose status is unknown."""
         return registers.with_unknown_status(registers.clean_register(self.register("ISS")))
 
-    def projects(self, status: bool = True) -> DataFrame:
+    def recorded_projects(self, status: bool = True) -> DataFrame:
         """The projects of both types. Leaving out the ``status`` saves a table and a join."""
         if status:
             return registers.combine_registers(self.gs_projects, self.iss_projects)
         return registers.clean_register(self.register_rows)
 
+    @cached_property
+    def imputed_projects(self) -> DataFrame:
+        """The projects with their workload, and with missing prices and costs estimated and flagged."""
+        features = materialize(imputation.project_features(self.recorded_projects(), self.workload))
+        return imputation.impute_financials(features, self.settings)
+
+    def projects(self, status: bool = True) -> DataFrame:
+        """The ``recorded_projects``, with imputed amounts if the settings ask for them."""
+        recorded = self.recorded_projects(status)
+        return self.imputed_projects.select(recorded.columns) if self.settings.imputed else recorded
+
     def financials(self, status: bool = True) -> DataFrame:
-        """The financials of every project, from its amounts as recorded."""
-        return costing.project_financials(self.projects(status), self.workload)
+        """The financials of every project, from the amounts that ``projects`` gives."""
+        if self.settings.imputed:
+            return costing.measure_projects(self.imputed_projects)
+        return costing.project_financials(self.recorded_projects(status), self.workload)
 
     def stored_financials(self, *columns: str) -> DataFrame:
         """These columns of the financials, computed now for a job that reads them several times."""

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marginbook.functions.dates import Period, today
 from marginbook.operators.assumptions import imputation_impact
 from marginbook.operators.costing import PROJECT_FIGURES, PROJECT_LABELS, measure_projects
-from marginbook.operators.imputation import IMPUTATION_FLAGS, impute_financials, project_features
+from marginbook.operators.imputation import IMPUTATION_FLAGS
 from marginbook.operators.portfolio import efficiency_distribution
 from marginbook.plans import analyses, reports
 from marginbook.plans.books import Books
@@ -43,9 +43,7 @@ class Run:
 
 def imputed_financials(books: Books) -> DataFrame:
     """The financials of every project, with missing prices and costs estimated first."""
-    features = materialize(project_features(books.projects(), books.workload))
-    filled = impute_financials(features, books.settings)
-    return measure_projects(filled).select(*PROJECT_LABELS, *IMPUTATION_FLAGS, *PROJECT_FIGURES)
+    return measure_projects(books.imputed_projects).select(*PROJECT_LABELS, *IMPUTATION_FLAGS, *PROJECT_FIGURES)
 
 
 def run_portfolio_job(
@@ -65,7 +63,7 @@ def run_portfolio_job(
     """
     spark = books.spark
     report_date = report_date or today()
-    batch = _batch_name(spark, output_dir, report_date)
+    batch = run_batch_name(spark, output_dir, report_date)
     if replace:
         batch = replacement_name(report_date, batch)
     with new_version(spark, output_dir) as folder:
@@ -89,7 +87,7 @@ def run_portfolio_job(
     return run
 
 
-def _batch_name(spark: SparkSession, output_dir: str, report_date: date) -> str:
+def run_batch_name(spark: SparkSession, output_dir: str, report_date: date) -> str:
     """A name that stays the same until a run finishes in this output folder.
 
     A resumed run therefore finds its batches stored, while the next run on that day adds new ones.

@@ -17,7 +17,7 @@ from marginbook.sources.workbooks import Uploads
 
 def store_price_model(books: Books, model_dir: str) -> str | None:
     """Train on the books' complete projects and return where the model is; None if they are too few."""
-    features = project_features(books.projects(status=False), project_workload(books.entries))
+    features = project_features(books.recorded_projects(status=False), project_workload(books.entries))
     training = features.where("is_complete").select(*REGISTER_ORDER, *FEATURES, "contract_price")
     model = fit_price_model(materialize(training), books.settings.forest)
     if model is None:

@@ -1,23 +1,21 @@
 """Batch jobs on uploaded workbooks. Each writes into a run's folder and sets bad uploads aside there."""
 
-from functools import partial, reduce
+import uuid
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marginbook.functions.cells import coerce_number
 from marginbook.operators import costing, departments, imputation, portfolio, registers, timesheet
 from marginbook.operators.upload_imputation import UPLOAD, impute_uploads
 from marginbook.session import run_concurrently
 from marginbook.settings import PROJECT_TYPES, REGISTER_ORDER, Settings
+from marginbook.sources.merged import MergedFiles
 from marginbook.sources.scratch import materialize
 from marginbook.sources.sinks import write_table
 from marginbook.sources.tables import read_table
 from marginbook.sources.workbooks import SHEET_TABLES, Uploads, sheet_table
 
-# The cell whose sum lets a reader check each sheet after a merge.
-CONTROL_TOTALS = {"timesheet": "hours", "gs": "contract_price", "iss": "contract_price"}
-
 
 def upload_entries(raw_rows: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """Each upload's time entries."""
@@ -78,33 +76,12 @@ def analyze(uploads: Uploads, salaries: DataFrame, folder: str, settings: Settin
     return accepted.join(totals, list(UPLOAD), "left").fillna(0).fillna("none", ["method"])
 
 
-def reload(spark: SparkSession, uploads: Uploads, data_dir: str, folder: str) -> DataFrame:
-    """Merge uploads into a data folder's tables: a file's newest accepted version replaces all its rows.
+def reload(uploads: Uploads, data_dir: str, merged: MergedFiles, folder: str) -> DataFrame:
+    """Merge uploads into a working copy of a data folder's tables, whose files they replace whole.
 
-    The merged timesheet and registers are written under their table names, so that they can be
-    the next run's input. Returns, per file and sheet, what happened and the rows it now has.
+    Returns, per file and sheet, what happened and the rows it now has.
     """
     quarantine(uploads, folder)
-    newest = materialize(uploads.newest())
-    arrived = uploads.newest_tables()
-    stored = {table: read_table(spark, data_dir, table, keep_others=True) for table in arrived}
-
-    def merge(sheet: str) -> DataFrame:
-        table = SHEET_TABLES[sheet]
-        kept = stored[table].join(newest, "source_file", "left_anti")
-        merged = write_table(kept.unionByName(arrived[table], allowMissingColumns=True), f"{folder}/{table}.parquet")
-        amount = coerce_number(CONTROL_TOTALS[sheet])
-        return merged.select("source_file", F.lit(sheet).alias("sheet"), amount.alias("amount"))
-
-    sheets = (
-        reduce(DataFrame.union, run_concurrently(spark, [partial(merge, sheet) for sheet in SHEET_TABLES]))
-        .groupBy("source_file", "sheet")
-        .agg(F.count("*").alias("row_count"), F.sum("amount").alias("total"))
-    )
-    loaded = reduce(DataFrame.union, (rows.select("source_file") for rows in stored.values()))
-    action = F.when(F.col("upload_id").isNull(), "kept").when(F.col("was_loaded"), "replaced").otherwise("added")
-    return (
-        sheets.join(newest, "source_file", "left")
-        .join(loaded.distinct().withColumn("was_loaded", F.lit(True)), "source_file", "left")
-        .select("source_file", "sheet", "upload_id", action.alias("action"), "row_count", "total")
-    )
+    loaded = {name: read_table(merged.spark, data_dir, name, keep_others=True) for name in SHEET_TABLES.values()}
+    merged.merge(uploads, loaded, batch=uuid.uuid4().hex)
+    return merged.overview()

@@ -1,6 +1,7 @@
 """Ready-made queries and jobs, by subject.
 
-Each is a function of a session and a data folder that returns a DataFrame. One that stores
+Each is a function of a session and a source that returns a DataFrame. The source is a data folder,
+or ``Inputs`` that add the firm's settings and a stored history to one. A query that stores
 something takes an optional ``output_dir``, and otherwise uses a new folder below the session's
 checkpoint folder. Where plain SQL can state a query's result, that statement lies beside the
 function as ``<name>.sql``, and the tests hold the query to it.

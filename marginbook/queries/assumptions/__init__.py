@@ -5,27 +5,27 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from marginbook.operators import assumptions
-from marginbook.plans.books import Books
+from marginbook.plans.books import Source, open_books
 from marginbook.plans.portfolio_job import imputed_financials
 from marginbook.queries.common import PROJECT_ID
 from marginbook.sources.scratch import materialize
 
 
-def overhead_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
+def overhead_allocation(spark: SparkSession, source: Source) -> DataFrame:
     """Every project's profit after its share of the labor that was booked on no registered project."""
-    books = Books(spark, data_dir).store_bookings()
+    books = open_books(spark, source).store_bookings()
     rates = materialize(assumptions.overhead_rates(books.bookings, books.salaries, books.projects(status=False)))
     loaded = assumptions.with_overhead(books.financials(status=False), books.bookings, rates)
     return loaded.select(*PROJECT_ID, "labor_cost", "profit", "overhead_cost", "loaded_profit")
 
 
 def salary_sensitivity(
-    spark: SparkSession, data_dir: str, pay_changes: Sequence[int] = assumptions.PAY_CHANGES
+    spark: SparkSession, source: Source, pay_changes: Sequence[int] = assumptions.PAY_CHANGES
 ) -> DataFrame:
     """Each type's profit, margin and number of losses if all salaries were some percent lower or higher."""
-    return assumptions.salary_sensitivity(Books(spark, data_dir).financials(status=False), pay_changes)
+    return assumptions.salary_sensitivity(open_books(spark, source).financials(status=False), pay_changes)
 
 
-def imputation_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+def imputation_impact(spark: SparkSession, source: Source) -> DataFrame:
     """How much of the main job's revenue and profit comes from projects with an estimated price or cost."""
-    return assumptions.imputation_impact(imputed_financials(Books(spark, data_dir)))
+    return assumptions.imputation_impact(imputed_financials(open_books(spark, source)))

@@ -7,75 +7,76 @@ from pyspark.sql import functions as F
 
 from marginbook.operators import charts, trends, weeks
 from marginbook.operators.costing import PROJECT_FIGURES, PROJECT_LABELS
-from marginbook.plans.books import Books
+from marginbook.plans.books import Source, open_books
 from marginbook.plans.dashboard import write_dashboard
 from marginbook.queries.common import PROJECT_ID, run_folder
 
 
-def weekly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_activity(spark: SparkSession, source: Source) -> DataFrame:
     """Hours worked and active projects per week label."""
-    return weeks.weekly_activity(Books(spark, data_dir).entries)
+    return weeks.weekly_activity(open_books(spark, source).entries)
 
 
-def weekly_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_hours(spark: SparkSession, source: Source) -> DataFrame:
     """Hours worked per week label."""
-    return weekly_activity(spark, data_dir).drop("active_projects")
+    return weeks.weekly_hours(open_books(spark, source).entries)
 
 
-def weekly_active_projects(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_active_projects(spark: SparkSession, source: Source) -> DataFrame:
     """Distinct project codes per week label."""
-    return weekly_activity(spark, data_dir).drop("total_hours")
+    return weekly_activity(spark, source).drop("total_hours")
 
 
-def profit_histogram(spark: SparkSession, data_dir: str, bins: int = 30) -> DataFrame:
+def profit_histogram(spark: SparkSession, source: Source, bins: int = 30) -> DataFrame:
     """The number of projects in equal bins of profit."""
-    return charts.profit_histogram(Books(spark, data_dir).stored_financials("profit"), bins)
+    return charts.profit_histogram(open_books(spark, source).stored_financials("profit"), bins)
 
 
-def margin_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def margin_box_stats(spark: SparkSession, source: Source) -> DataFrame:
     """Quartiles, whiskers and outlier count of the margins of each project type."""
-    margins = Books(spark, data_dir).stored_financials("project_type", "profit_margin")
+    margins = open_books(spark, source).stored_financials("project_type", "profit_margin")
     return charts.margin_box_stats(charts.with_fences(margins))
 
 
-def margin_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def margin_outliers(spark: SparkSession, source: Source) -> DataFrame:
     """The projects whose margin is unusually low or high for their type."""
-    margins = Books(spark, data_dir).stored_financials(*PROJECT_ID, "profit_margin")
+    margins = open_books(spark, source).stored_financials(*PROJECT_ID, "profit_margin")
     return charts.margin_outliers(charts.with_fences(margins))
 
 
-def revenue_vs_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_vs_cost(spark: SparkSession, source: Source) -> DataFrame:
     """Every project's price against its cost, with the end of the break-even line."""
     figures = ("total_cost", "contract_price", "profit_margin")
-    return charts.revenue_vs_cost(Books(spark, data_dir).stored_financials(*PROJECT_ID, *figures))
+    return charts.revenue_vs_cost(open_books(spark, source).stored_financials(*PROJECT_ID, *figures))
 
 
-def efficiency_points(spark: SparkSession, data_dir: str) -> DataFrame:
+def efficiency_points(spark: SparkSession, source: Source) -> DataFrame:
     """Every project's hours against its profit per hour, sized by price."""
     figures = ("total_hours", "efficiency_score", "profit_margin", "contract_price")
-    return charts.efficiency_points(Books(spark, data_dir).stored_financials(*PROJECT_ID, *figures))
+    return charts.efficiency_points(open_books(spark, source).stored_financials(*PROJECT_ID, *figures))
 
 
-def efficiency_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def efficiency_trend(spark: SparkSession, source: Source) -> DataFrame:
     """The least-squares line of profit per hour on hours."""
-    return trends.efficiency_trend(Books(spark, data_dir).financials(status=False))
+    return trends.efficiency_trend(open_books(spark, source).financials(status=False))
 
 
-def robust_efficiency_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def robust_efficiency_trend(spark: SparkSession, source: Source) -> DataFrame:
     """A line of profit per hour on hours that a few extreme projects cannot dominate."""
-    return trends.robust_efficiency_trend(Books(spark, data_dir).stored_financials("total_hours", "efficiency_score"))
+    points = open_books(spark, source).stored_financials("total_hours", "efficiency_score")
+    return trends.robust_efficiency_trend(points)
 
 
-def scatter_sample(spark: SparkSession, data_dir: str, size: int = 500) -> DataFrame:
+def scatter_sample(spark: SparkSession, source: Source, size: int = 500) -> DataFrame:
     """A repeatable sample of each type and status, small enough to draw as a scatter chart."""
     figures = ("contract_price", "total_cost", "total_hours", "profit_margin", "efficiency_score")
-    financials = Books(spark, data_dir).stored_financials(*PROJECT_ID, "status", *figures)
+    financials = open_books(spark, source).stored_financials(*PROJECT_ID, "status", *figures)
     return charts.stratified_sample(financials, size).select(*financials.columns, "stratum_rows", "weight")
 
 
-def dashboard_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def dashboard_export(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Write the table of every chart, and return each table's page and number of stored rows."""
-    books = Books(spark, data_dir).store_tallies()
+    books = open_books(spark, source).store_tallies()
     financials = books.stored_financials(*PROJECT_LABELS, *PROJECT_FIGURES)
     with run_folder(spark, output_dir) as folder:
         tables = write_dashboard(books, financials, books.department_summary(), folder)

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from marginbook.operators import costing, crosstabs, quality, timesheet, weeks
-from marginbook.plans.books import Books
+from marginbook.plans.books import Source, open_books
 from marginbook.plans.incremental import WorkloadStore, merge_by_month
 from marginbook.queries.common import PROJECT_ID
 from marginbook.sources.schemas import SHEET_POSITION
@@ -14,77 +14,79 @@ from marginbook.sources.scratch import scratch_path
 WORKLOAD = ("project_code", "entries", "total_hours", "labor_cost", "num_departments", "num_tasks")
 
 
-def hourly_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_rates(spark: SparkSession, source: Source) -> DataFrame:
     """The rate of every listed department, and how many entries and hours are priced at it."""
-    books = Books(spark, data_dir)
+    books = open_books(spark, source)
     booked = timesheet.tally(books.entries, "department").drop("tasks")
-    return costing.with_hourly_rate(books.salaries).join(booked, "department", "left").fillna(0, ["entries", "hours"])
+    rates = costing.with_hourly_rate(books.salaries).drop("hours_per_year")
+    return rates.join(booked, "department", "left").fillna(0, ["entries", "hours"])
 
 
-def costed_timesheet(spark: SparkSession, data_dir: str) -> DataFrame:
+def costed_timesheet(spark: SparkSession, source: Source) -> DataFrame:
     """Every entry priced at its department's rate, or at the mean rate if it has none."""
-    books = Books(spark, data_dir)
+    books = open_books(spark, source)
     return costing.with_labor_cost(books.entries, books.salaries).select(
         *SHEET_POSITION, "project_code", "department", "hours", "hourly_rate", "rate_is_fallback", "labor_cost"
     )
 
 
-def project_workload(spark: SparkSession, data_dir: str) -> DataFrame:
+def project_workload(spark: SparkSession, source: Source) -> DataFrame:
     """What was booked on each code in the timesheet, and whether a register knows the code."""
-    books = Books(spark, data_dir).share_bookings()
+    books = open_books(spark, source).share_bookings()
     return quality.with_registration(books.workload, books.projects(status=False)).select(*WORKLOAD, "registered")
 
 
-def project_labor_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+def project_labor_cost(spark: SparkSession, source: Source) -> DataFrame:
     """The labor cost of each code in the timesheet."""
-    return Books(spark, data_dir).workload.select("project_code", "labor_cost")
+    return open_books(spark, source).workload.select("project_code", "labor_cost")
 
 
-def project_financials(spark: SparkSession, data_dir: str) -> DataFrame:
+def project_financials(spark: SparkSession, source: Source) -> DataFrame:
     """Hours, labor cost, profit, margin and hourly figures of every project, as recorded."""
-    financials = Books(spark, data_dir).share_bookings().financials()
+    financials = open_books(spark, source).share_bookings().financials()
     return financials.select(*costing.PROJECT_LABELS, *costing.PROJECT_FIGURES)
 
 
-def project_profit(spark: SparkSession, data_dir: str) -> DataFrame:
+def project_profit(spark: SparkSession, source: Source) -> DataFrame:
     """How each project's price divides into purchases, labor and profit."""
-    financials = Books(spark, data_dir).financials(status=False)
+    financials = open_books(spark, source).financials(status=False)
     return financials.select(*PROJECT_ID, "contract_price", "purchase_cost", "labor_cost", "total_cost", "profit")
 
 
-def capped_margin(spark: SparkSession, data_dir: str) -> DataFrame:
+def capped_margin(spark: SparkSession, source: Source) -> DataFrame:
     """Each project's profit in percent of its price, within 200 either way."""
-    financials = Books(spark, data_dir).financials(status=False)
+    financials = open_books(spark, source).financials(status=False)
     return financials.select(*PROJECT_ID, "contract_price", "profit", "profit_margin")
 
 
-def per_hour_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def per_hour_metrics(spark: SparkSession, source: Source) -> DataFrame:
     """Each project's profit, price and cost per hour worked."""
-    return Books(spark, data_dir).financials(status=False).select(*PROJECT_ID, "total_hours", *costing.HOURLY_METRICS)
+    financials = open_books(spark, source).financials(status=False)
+    return financials.select(*PROJECT_ID, "total_hours", *costing.HOURLY_METRICS)
 
 
-def labor_cost_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+def labor_cost_cube(spark: SparkSession, source: Source) -> DataFrame:
     """Entries, hours, cost and projects by type, status and department, with every subtotal."""
-    books = Books(spark, data_dir)
+    books = open_books(spark, source)
     return crosstabs.labor_cost_cube(books.bookings, books.salaries, books.projects())
 
 
-def stage_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+def stage_costs(spark: SparkSession, source: Source) -> DataFrame:
     """Which stages of the work take the hours and labor cost of each project type."""
-    books = Books(spark, data_dir)
+    books = open_books(spark, source)
     return crosstabs.stage_costs(books.entries, books.salaries, books.projects(status=False))
 
 
-def project_burn(spark: SparkSession, data_dir: str) -> DataFrame:
+def project_burn(spark: SparkSession, source: Source) -> DataFrame:
     """How each registered code's labor cost builds up week by week, and the profit that remains."""
-    books = Books(spark, data_dir)
+    books = open_books(spark, source)
     return weeks.project_burn(books.entries, books.salaries, books.projects(status=False))
 
 
 def workload_incremental_merge(
-    spark: SparkSession, data_dir: str, cutoff: date = date(2024, 7, 1), output_dir: str | None = None
+    spark: SparkSession, source: Source, cutoff: date = date(2024, 7, 1), output_dir: str | None = None
 ) -> DataFrame:
     """Store the workload up to ``cutoff``, merge in each later month's entries, and return the result."""
-    books = Books(spark, data_dir)
+    books = open_books(spark, source)
     store = WorkloadStore(spark, output_dir or scratch_path(spark, "workload"))
     return merge_by_month(books.entries, books.salaries, store, cutoff).select(*WORKLOAD, "last_received_at", "action")

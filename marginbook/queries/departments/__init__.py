@@ -3,107 +3,108 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from marginbook.operators import costing, crosstabs, departments, weeks
-from marginbook.plans.books import Books
+from marginbook.plans.books import Source, open_books
 from marginbook.queries.common import run_folder
 from marginbook.sources.scratch import materialize
 from marginbook.sources.sinks import write_table
 
 
-def department_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def department_summary(spark: SparkSession, source: Source) -> DataFrame:
     """Hours, projects, tasks, pay and labor cost of every department that has entries."""
-    return Books(spark, data_dir).department_summary()
+    return open_books(spark, source).department_summary()
 
 
-def department_pay(spark: SparkSession, data_dir: str) -> DataFrame:
+def department_pay(spark: SparkSession, source: Source) -> DataFrame:
     """The salary and rate of every department that has entries, and whether they are the fallback."""
-    books = Books(spark, data_dir)
-    return costing.with_pay(books.entries.select("department").dropna().distinct(), books.salaries)
+    books = open_books(spark, source)
+    paid = costing.with_pay(books.entries.select("department").dropna().distinct(), books.salaries)
+    return paid.drop("hours_per_year")
 
 
-def department_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
+def department_ratios(spark: SparkSession, source: Source) -> DataFrame:
     """Each department's labor cost, and its hours per project and per task."""
-    summary = department_summary(spark, data_dir)
+    summary = department_summary(spark, source)
     return summary.select("department", "total_labor_cost", "hours_per_project", "hours_per_task")
 
 
-def department_productivity(spark: SparkSession, data_dir: str) -> DataFrame:
+def department_productivity(spark: SparkSession, source: Source) -> DataFrame:
     """Departments compared by share of hours, projects per 1,000 hours and unit costs."""
-    return departments.productivity(department_summary(spark, data_dir))
+    return departments.productivity(department_summary(spark, source))
 
 
-def department_hours_share(spark: SparkSession, data_dir: str) -> DataFrame:
+def _costs(spark: SparkSession, source: Source) -> DataFrame:
+    books = open_books(spark, source)
+    return departments.department_costs(books.entries, books.salaries)
+
+
+def department_hours_share(spark: SparkSession, source: Source) -> DataFrame:
     """Each department's share of all departments' hours."""
-    return department_productivity(spark, data_dir).select("department", "total_hours", "hours_share")
+    return _costs(spark, source).select("department", "total_hours", departments.hours_share())
 
 
-def departments_by_labor_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+def departments_by_labor_cost(spark: SparkSession, source: Source) -> DataFrame:
     """Departments numbered from the costliest down."""
-    ranked = departments.by_labor_cost(department_summary(spark, data_dir))
+    ranked = departments.by_labor_cost(_costs(spark, source))
     return ranked.select("position", "department", "total_labor_cost")
 
 
-def most_productive_department(spark: SparkSession, data_dir: str) -> DataFrame:
+def most_productive_department(spark: SparkSession, source: Source) -> DataFrame:
     """The department that serves most projects per hour worked."""
-    figures = departments.department_figures(department_summary(spark, data_dir))
+    figures = departments.department_figures(department_summary(spark, source))
     return figures.selectExpr("most_productive_department AS department")
 
 
-def _ranking(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    rankings = departments.rankings(department_summary(spark, data_dir))
-    return rankings.where(rankings.ranking == name).drop("ranking")
-
-
-def rank_by_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+def rank_by_hours(spark: SparkSession, source: Source) -> DataFrame:
     """Departments numbered by hours, most first."""
-    return _ranking(spark, data_dir, "hours")
+    return departments.rankings(_costs(spark, source), ["hours"]).drop("ranking")
 
 
-def rank_by_projects(spark: SparkSession, data_dir: str) -> DataFrame:
+def rank_by_projects(spark: SparkSession, source: Source) -> DataFrame:
     """Departments numbered by distinct project codes, most first."""
-    return _ranking(spark, data_dir, "projects")
+    return departments.rankings(department_summary(spark, source), ["projects"]).drop("ranking")
 
 
-def rank_by_hourly_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+def rank_by_hourly_cost(spark: SparkSession, source: Source) -> DataFrame:
     """Departments numbered by labor cost per hour, cheapest first."""
-    return _ranking(spark, data_dir, "hourly_cost")
+    return departments.rankings(_costs(spark, source), ["hourly_cost"]).drop("ranking")
 
 
-def overloaded_departments(spark: SparkSession, data_dir: str) -> DataFrame:
+def overloaded_departments(spark: SparkSession, source: Source) -> DataFrame:
     """The departments that work on far more projects than the mean."""
-    return departments.overloaded(departments.department_workload(Books(spark, data_dir).bookings))
+    return departments.overloaded(departments.department_workload(open_books(spark, source).bookings))
 
 
-def department_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
+def department_efficiency(spark: SparkSession, source: Source) -> DataFrame:
     """Departments ranked by the mean profit per hour of the projects they worked on."""
-    books = Books(spark, data_dir).share_bookings()
+    books = open_books(spark, source).share_bookings()
     return departments.efficiency(books.bookings, books.financials(status=False))
 
 
-def department_top_projects(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
+def department_top_projects(spark: SparkSession, source: Source, count: int = 10) -> DataFrame:
     """The registered projects that took most of each department's time, and how they paid off."""
-    books = Books(spark, data_dir).share_bookings()
+    books = open_books(spark, source).share_bookings()
     return departments.main_projects(books.bookings, books.salaries, books.financials(), count)
 
 
-def department_profit_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def department_profit_attribution(spark: SparkSession, source: Source) -> DataFrame:
     """Revenue and profit shared among departments by hours, so that they add up to the portfolio's."""
-    books = Books(spark, data_dir).share_bookings()
+    books = open_books(spark, source).share_bookings()
     return departments.profit_attribution(books.bookings, books.financials(status=False))
 
 
-def department_collaboration(spark: SparkSession, data_dir: str) -> DataFrame:
+def department_collaboration(spark: SparkSession, source: Source) -> DataFrame:
     """Shared projects, and the hours spent on them, for every two departments that have any."""
-    return crosstabs.collaboration(Books(spark, data_dir).bookings)
+    return crosstabs.collaboration(open_books(spark, source).bookings)
 
 
-def department_week_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+def department_week_trends(spark: SparkSession, source: Source) -> DataFrame:
     """Each department's hours and projects over calendar weeks, with four-week moving figures."""
-    return weeks.department_week_trends(Books(spark, data_dir).entries)
+    return weeks.department_week_trends(open_books(spark, source).entries)
 
 
-def hours_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def hours_matrix(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Store the matrix of hours by project and department with its legend, and return its cells that are not 0."""
-    bookings = materialize(Books(spark, data_dir).bookings.drop("entries", "tasks"))
+    bookings = materialize(open_books(spark, source).bookings.drop("entries", "tasks"))
     with run_folder(spark, output_dir) as folder:
         matrix = write_table(crosstabs.hours_matrix(bookings), f"{folder}/hours_matrix")
         write_table(crosstabs.matrix_legend(matrix), f"{folder}/hours_matrix_legend")

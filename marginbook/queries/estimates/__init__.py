@@ -3,29 +3,28 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from marginbook.operators import sketches
-from marginbook.plans.books import Books
+from marginbook.plans.books import Source, open_books
 from marginbook.queries.common import run_folder
 from marginbook.sources.sinks import write_table
-from marginbook.sources.tables import read_table
 
 
-def approx_efficiency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_efficiency_percentiles(spark: SparkSession, source: Source) -> DataFrame:
     """Approximate percentiles of profit per hour, per project type and overall."""
-    return sketches.efficiency_percentiles(Books(spark, data_dir).financials(status=False))
+    return sketches.efficiency_percentiles(open_books(spark, source).financials(status=False))
 
 
-def approx_active_projects(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_active_projects(spark: SparkSession, source: Source) -> DataFrame:
     """Estimated distinct project codes per department and week, with all subtotals."""
-    return sketches.active_projects(Books(spark, data_dir).entries)
+    return sketches.active_projects(open_books(spark, source).entries)
 
 
-def approx_busiest_projects(spark: SparkSession, data_dir: str, min_share: float = 0.001) -> DataFrame:
+def approx_busiest_projects(spark: SparkSession, source: Source, min_share: float = 0.001) -> DataFrame:
     """The codes that take a large share of all coded entries, with their estimated counts."""
-    return sketches.busiest_projects(Books(spark, data_dir).entries, min_share)
+    return sketches.busiest_projects(open_books(spark, source).entries, min_share)
 
 
-def approx_period_projects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def approx_period_projects(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Store a sketch per report date, and estimate from those the projects per day, month and quarter."""
-    daily = sketches.daily_sketches(read_table(spark, data_dir, "project_snapshots"))
+    daily = sketches.daily_sketches(open_books(spark, source).dated("project_snapshots"))
     with run_folder(spark, output_dir) as folder:
         return sketches.period_projects(write_table(daily, f"{folder}/daily_sketches"))

@@ -1,7 +1,7 @@
 """Dated history: storing snapshots, reporting on periods, and following projects through time.
 
-The queries that write never touch the data folder. They work on a history in ``history_dir``,
-which starts as a copy of the data folder's history tables.
+The queries that read take the source's stored history, or without one the data folder's tables.
+Those that write work on a history in ``history_dir``, which starts as a copy of those tables.
 """
 
 from contextlib import nullcontext
@@ -15,28 +15,34 @@ from marginbook.functions.dates import Period, month_start
 from marginbook.functions.formatting import text
 from marginbook.operators import periods, timeline
 from marginbook.plans import analyses, reports
-from marginbook.plans.backfill import backfill_snapshots, month_ends
-from marginbook.plans.books import Books
-from marginbook.plans.portfolio_job import run_portfolio_job
+from marginbook.plans.backfill import backfill_snapshots, month_ends, snapshot_batches
+from marginbook.plans.books import Source, open_books
+from marginbook.plans.portfolio_job import run_batch_name, run_portfolio_job
+from marginbook.plans.review import write_review
 from marginbook.queries.common import CLOSING_DATE, CLOSING_MONTH, run_folder
 from marginbook.session import run_concurrently
 from marginbook.sources.database import Database, embedded_database
-from marginbook.sources.history import History
+from marginbook.sources.history import DEPARTMENTS, LOG, PROJECTS, History, replacement_name
 from marginbook.sources.scratch import materialize, scratch_path
-from marginbook.sources.tables import read_table
+from marginbook.streaming.totals import StoredHistoryAlerts
 
-PROJECTS, DEPARTMENTS, LOG = "project_snapshots", "department_snapshots", "report_log"
 CLOSING_YEAR = Period(date(2023, 10, 1), CLOSING_DATE)
 
 
-def _working_history(spark: SparkSession, data_dir: str, history_dir: str | None, *names: str) -> History:
-    history = History(spark, history_dir or scratch_path(spark, "history"))
-    needed = (table for table in history.tables if table.name in names)
-    run_concurrently(spark, [partial(table.import_rows, read_table(spark, data_dir, table.name)) for table in needed])
+def _dated(spark: SparkSession, source: Source, name: str, period: Period | None = None) -> DataFrame:
+    return open_books(spark, source).dated(name, period)
+
+
+def _working_history(spark: SparkSession, source: Source, history_dir: str | None, *names: str) -> History:
+    """The history to write to. Those of the named tables that are still empty get the data folder's rows."""
+    books = open_books(spark, source)
+    history = History(spark, history_dir or books.history_dir or scratch_path(spark, "history"))
+    needed = (table for table in map(history.table, names) if not table.batches())
+    run_concurrently(spark, [partial(table.import_rows, books.table(table.name)) for table in needed])
     return history
 
 
-def snapshot_tables(spark: SparkSession, data_dir: str, history_dir: str | None = None) -> DataFrame:
+def snapshot_tables(spark: SparkSession, source: Source, history_dir: str | None = None) -> DataFrame:
     """Create the three history tables, load the earlier history, and return each one's size and span."""
     extents = (
         table.read().agg(
@@ -45,57 +51,57 @@ def snapshot_tables(spark: SparkSession, data_dir: str, history_dir: str | None
             F.min("report_date").alias("first_date"),
             F.max("report_date").alias("last_date"),
         )
-        for table in _working_history(spark, data_dir, history_dir, PROJECTS, DEPARTMENTS, LOG).tables
+        for table in _working_history(spark, source, history_dir, PROJECTS, DEPARTMENTS, LOG).tables
     )
     return reduce(DataFrame.union, extents)
 
 
 def project_snapshot_append(
-    spark: SparkSession, data_dir: str, report_date: date = CLOSING_DATE, history_dir: str | None = None
+    spark: SparkSession, source: Source, report_date: date = CLOSING_DATE, history_dir: str | None = None
 ) -> DataFrame:
     """Append the current project financials to history, and return all rows of that date."""
-    snapshots = _working_history(spark, data_dir, history_dir, PROJECTS).projects
-    snapshots.append(Books(spark, data_dir).financials(), report_date)
+    snapshots = _working_history(spark, source, history_dir, PROJECTS).projects
+    snapshots.append(open_books(spark, source).financials(), report_date)
     return snapshots.read(Period(report_date, report_date)).drop("snapshot_id", "created_at")
 
 
 def department_snapshot_append(
-    spark: SparkSession, data_dir: str, report_date: date = CLOSING_DATE, history_dir: str | None = None
+    spark: SparkSession, source: Source, report_date: date = CLOSING_DATE, history_dir: str | None = None
 ) -> DataFrame:
     """Append the current department summary to history, and return all rows of that date."""
-    snapshots = _working_history(spark, data_dir, history_dir, DEPARTMENTS).departments
-    snapshots.append(Books(spark, data_dir).department_summary(), report_date)
+    snapshots = _working_history(spark, source, history_dir, DEPARTMENTS).departments
+    snapshots.append(open_books(spark, source).department_summary(), report_date)
     return snapshots.read(Period(report_date, report_date)).drop("snapshot_id", "created_at")
 
 
 def snapshot_rerun_replace(
-    spark: SparkSession, data_dir: str, report_date: date = CLOSING_DATE, history_dir: str | None = None
+    spark: SparkSession, source: Source, report_date: date = CLOSING_DATE, history_dir: str | None = None
 ) -> DataFrame:
     """Replace one date's project snapshots with the current financials, and return every date's totals."""
-    snapshots = _working_history(spark, data_dir, history_dir, PROJECTS).projects
-    snapshots.replace(Books(spark, data_dir).financials(), report_date)
+    snapshots = _working_history(spark, source, history_dir, PROJECTS).projects
+    snapshots.replace(open_books(spark, source).financials(), report_date)
     return periods.totals_by_date(snapshots.read())
 
 
 def snapshot_backfill(
-    spark: SparkSession, data_dir: str, period: Period = CLOSING_YEAR, history_dir: str | None = None
+    spark: SparkSession, source: Source, period: Period = CLOSING_YEAR, history_dir: str | None = None
 ) -> DataFrame:
     """Rebuild the project snapshots of a period's month ends, and return totals per date and type."""
-    snapshots = _working_history(spark, data_dir, history_dir).projects
-    backfill_snapshots(Books(spark, data_dir), snapshots, month_ends(period))
+    snapshots = _working_history(spark, source, history_dir).projects
+    backfill_snapshots(open_books(spark, source), snapshots, month_ends(period))
     return periods.progress_by_date(snapshots.read(period))
 
 
 def report_log_append(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     report_date: date = CLOSING_DATE,
     file_path: str = "reports/daily_summary.txt",
     history_dir: str | None = None,
 ) -> DataFrame:
     """Log a daily report with its month-to-date summary, and return the log with the new row marked."""
-    log = _working_history(spark, data_dir, history_dir, LOG).log
-    month_to_date = snapshot_period_scan(spark, data_dir, Period.of(end=report_date))
+    log = _working_history(spark, source, history_dir, LOG).log
+    month_to_date = snapshot_period_scan(spark, source, Period.of(end=report_date))
     batch = log.append(reports.daily_log_entry(month_to_date, file_path), report_date)
     is_new = F.col("log_id") == log.read_batch(batch).select("log_id").scalar()
     return log.read().withColumn("appended", is_new).drop("log_id", "created_at")
@@ -103,14 +109,15 @@ def report_log_append(
 
 def portfolio_history_job(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     report_date: date = CLOSING_DATE,
     output_dir: str | None = None,
     history_dir: str | None = None,
 ) -> DataFrame:
     """Run the main job with history. Returns the rows it added and the month-to-date totals."""
-    history = _working_history(spark, data_dir, history_dir, PROJECTS, DEPARTMENTS)
-    run = run_portfolio_job(Books(spark, data_dir), output_dir or scratch_path(spark, "output"), history, report_date)
+    history = _working_history(spark, source, history_dir, PROJECTS, DEPARTMENTS)
+    output_dir = output_dir or scratch_path(spark, "output")
+    run = run_portfolio_job(open_books(spark, source), output_dir, history, report_date)
     return periods.period_summary(history.projects.read(Period.of(end=report_date))).select(
         history.projects.read_batch(run.batch).agg(F.count("*")).scalar().alias("project_rows_added"),
         history.departments.read_batch(run.batch).agg(F.count("*")).scalar().alias("department_rows_added"),
@@ -123,135 +130,161 @@ def portfolio_history_job(
     )
 
 
+def history_review_job(
+    spark: SparkSession,
+    source: Source,
+    new_day: date = date(2024, 10, 31),
+    corrected_day: date = CLOSING_DATE,
+    output_dir: str | None = None,
+    history_dir: str | None = None,
+) -> DataFrame:
+    """Close a new date, restate an earlier one, and review the history that results, month by month.
+
+    The stored alerts catch up before, between and after the two runs. The timelines are written too.
+    """
+    history = _working_history(spark, source, history_dir, PROJECTS)
+    output_dir = output_dir or scratch_path(spark, "output")
+    monitor = StoredHistoryAlerts(open_books(spark, history.folder), f"{history.folder}/alerts")
+    names = {
+        new_day: run_batch_name(spark, output_dir, new_day),
+        corrected_day: replacement_name(corrected_day, run_batch_name(spark, output_dir, corrected_day)),
+    }
+    with run_folder(spark, output_dir) as folder:
+        alerts = monitor.catch_up()
+        for batch in snapshot_batches(open_books(spark, source), names):
+            history.projects.append_all([batch])
+            alerts = monitor.catch_up()
+        return write_review(history.projects.read(), alerts, corrected_day, new_day, folder)
+
+
 def _round_trip(
-    spark: SparkSession, data_dir: str, period: Period, database: Database | None, returned: str, *others: str
+    spark: SparkSession, source: Source, period: Period, database: Database | None, returned: str, *others: str
 ) -> DataFrame:
     with nullcontext(database) if database else embedded_database(spark) as target:
-        copies = [partial(target.store, read_table(spark, data_dir, name), name) for name in (returned, *others)]
+        copies = [partial(target.store, _dated(spark, source, name), name) for name in (returned, *others)]
         run_concurrently(spark, copies)
         return materialize(target.read_period(spark, returned, period).drop("created_at"))
 
 
 def snapshot_database_sync(
-    spark: SparkSession, data_dir: str, period: Period = CLOSING_MONTH, database: Database | None = None
+    spark: SparkSession, source: Source, period: Period = CLOSING_MONTH, database: Database | None = None
 ) -> DataFrame:
     """Copy both snapshot tables to a SQL database, and return a period's project snapshots from there.
 
     Without a ``database``, an embedded one is used for the length of the call.
     """
-    return _round_trip(spark, data_dir, period, database, PROJECTS, DEPARTMENTS)
+    return _round_trip(spark, source, period, database, PROJECTS, DEPARTMENTS)
 
 
 def snapshot_jdbc(
-    spark: SparkSession, data_dir: str, period: Period = CLOSING_MONTH, database: Database | None = None
+    spark: SparkSession, source: Source, period: Period = CLOSING_MONTH, database: Database | None = None
 ) -> DataFrame:
     """Copy only the department snapshots to a SQL database, and return a period's from there."""
-    return _round_trip(spark, data_dir, period, database, DEPARTMENTS)
+    return _round_trip(spark, source, period, database, DEPARTMENTS)
 
 
-def snapshot_period_scan(spark: SparkSession, data_dir: str, period: Period = CLOSING_MONTH) -> DataFrame:
+def snapshot_period_scan(spark: SparkSession, source: Source, period: Period = CLOSING_MONTH) -> DataFrame:
     """The project snapshots of a period."""
-    return read_table(spark, data_dir, PROJECTS).where(period.holds())
+    return _dated(spark, source, PROJECTS, period)
 
 
-def period_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+def period_bounds(spark: SparkSession, source: Source) -> DataFrame:
     """Every report date in history with the month-to-date period that a report on that day covers."""
-    days = read_table(spark, data_dir, PROJECTS).select("report_date").distinct()
+    days = _dated(spark, source, PROJECTS).select("report_date").distinct()
     start = month_start("report_date")
     return days.withColumns({"period_start": start, "period": text(start, " to ", F.col("report_date"))})
 
 
-def period_summary(spark: SparkSession, data_dir: str, period: Period = CLOSING_MONTH) -> DataFrame:
+def period_summary(spark: SparkSession, source: Source, period: Period = CLOSING_MONTH) -> DataFrame:
     """Distinct projects, totals and mean margin over a period's snapshots."""
-    summary = periods.period_summary(snapshot_period_scan(spark, data_dir, period))
+    summary = periods.period_summary(snapshot_period_scan(spark, source, period))
     return summary.withColumn("mean_margin", F.col("mean_margin").cast("double"))
 
 
-def period_by_type(spark: SparkSession, data_dir: str, period: Period = CLOSING_MONTH) -> DataFrame:
+def period_by_type(spark: SparkSession, source: Source, period: Period = CLOSING_MONTH) -> DataFrame:
     """A period's snapshots by project type."""
-    return periods.period_by_type(snapshot_period_scan(spark, data_dir, period))
+    return periods.period_by_type(snapshot_period_scan(spark, source, period))
 
 
-def period_by_status(spark: SparkSession, data_dir: str, period: Period = CLOSING_MONTH) -> DataFrame:
+def period_by_status(spark: SparkSession, source: Source, period: Period = CLOSING_MONTH) -> DataFrame:
     """A period's GS snapshots by known status."""
-    return periods.period_by_status(snapshot_period_scan(spark, data_dir, period))
+    return periods.period_by_status(snapshot_period_scan(spark, source, period))
 
 
-def period_top_departments(spark: SparkSession, data_dir: str, period: Period = CLOSING_MONTH) -> DataFrame:
+def period_top_departments(spark: SparkSession, source: Source, period: Period = CLOSING_MONTH) -> DataFrame:
     """The ten departments with most hours in a period's snapshots."""
-    return periods.top_departments(read_table(spark, data_dir, DEPARTMENTS).where(period.holds()))
+    return periods.top_departments(_dated(spark, source, DEPARTMENTS, period))
 
 
-def loss_alert(spark: SparkSession, data_dir: str, period: Period = CLOSING_MONTH) -> DataFrame:
+def loss_alert(spark: SparkSession, source: Source, period: Period = CLOSING_MONTH) -> DataFrame:
     """An alert if any of a period's snapshots shows a loss."""
-    alerts = periods.alerts(snapshot_period_scan(spark, data_dir, period))
+    alerts = periods.alerts(snapshot_period_scan(spark, source, period))
     return alerts.where(alerts.alert == "loss_making_projects").drop("position")
 
 
-def low_efficiency_alert(spark: SparkSession, data_dir: str, period: Period = CLOSING_MONTH) -> DataFrame:
+def low_efficiency_alert(spark: SparkSession, source: Source, period: Period = CLOSING_MONTH) -> DataFrame:
     """An alert if any of a period's snapshots shows little profit for the hours worked."""
-    alerts = periods.alerts(snapshot_period_scan(spark, data_dir, period))
+    alerts = periods.alerts(snapshot_period_scan(spark, source, period))
     return alerts.where(alerts.alert == "low_efficiency").drop("position", "total_loss")
 
 
 def period_report(
-    spark: SparkSession, data_dir: str, start: date | None = None, end: date | None = CLOSING_DATE
+    spark: SparkSession, source: Source, start: date | None = None, end: date | None = CLOSING_DATE
 ) -> DataFrame:
     """Totals, types, statuses, top departments and alerts for a range of dates.
 
     Without a ``start`` it covers the month to ``end``, and an ``end`` of None is today.
     """
-    in_period = Period.of(start, end).holds()
-    snapshots = (read_table(spark, data_dir, name).where(in_period) for name in (PROJECTS, DEPARTMENTS))
+    snapshots = (_dated(spark, source, name, Period.of(start, end)) for name in (PROJECTS, DEPARTMENTS))
     return analyses.period_report(*snapshots)
 
 
 def daily_report(
-    spark: SparkSession, data_dir: str, as_of: date | None = CLOSING_DATE, output_dir: str | None = None
+    spark: SparkSession, source: Source, as_of: date | None = CLOSING_DATE, output_dir: str | None = None
 ) -> DataFrame:
     """Write the month-to-date report as text, and return its lines. An ``as_of`` of None is today."""
     period = Period.of(end=as_of)
     with run_folder(spark, output_dir) as folder:
-        return reports.write_daily_report(snapshot_period_scan(spark, data_dir, period), period, folder)
+        return reports.write_daily_report(snapshot_period_scan(spark, source, period), period, folder)
 
 
-def snapshot_as_of(spark: SparkSession, data_dir: str, as_of: date = CLOSING_DATE) -> DataFrame:
+def snapshot_as_of(spark: SparkSession, source: Source, as_of: date = CLOSING_DATE) -> DataFrame:
     """The portfolio as last reported on or before a date, one row per project code."""
-    return timeline.as_of(read_table(spark, data_dir, PROJECTS), as_of)
+    return timeline.as_of(_dated(spark, source, PROJECTS), as_of)
 
 
 def snapshot_changes(
-    spark: SparkSession, data_dir: str, old_day: date = date(2024, 8, 31), new_day: date = CLOSING_DATE
+    spark: SparkSession, source: Source, old_day: date = date(2024, 8, 31), new_day: date = CLOSING_DATE
 ) -> DataFrame:
     """The projects that appeared, went unreported or changed between two dates."""
-    return timeline.changes(read_table(spark, data_dir, PROJECTS), old_day, new_day)
+    return timeline.changes(_dated(spark, source, PROJECTS), old_day, new_day)
 
 
-def snapshot_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshot_trends(spark: SparkSession, source: Source) -> DataFrame:
     """Revenue, profit and margin per month and type, counting each project once a month."""
-    return timeline.monthly_trends(read_table(spark, data_dir, PROJECTS))
+    return timeline.monthly_trends(_dated(spark, source, PROJECTS))
 
 
-def status_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def status_history(spark: SparkSession, source: Source) -> DataFrame:
     """The periods for which each GS project held each status."""
-    return timeline.status_spells(read_table(spark, data_dir, PROJECTS))
+    return timeline.status_spells(_dated(spark, source, PROJECTS))
 
 
-def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+def status_transitions(spark: SparkSession, source: Source) -> DataFrame:
     """How GS projects move between statuses: how often, with what share, and after how long."""
-    return timeline.status_transitions(status_history(spark, data_dir))
+    return timeline.status_transitions(status_history(spark, source))
 
 
-def persistent_losses(spark: SparkSession, data_dir: str, min_reports: int = 3) -> DataFrame:
+def persistent_losses(spark: SparkSession, source: Source, min_reports: int = 3) -> DataFrame:
     """The projects that showed a loss in several reports in a row."""
-    return timeline.loss_streaks(read_table(spark, data_dir, PROJECTS), min_reports)
+    return timeline.loss_streaks(_dated(spark, source, PROJECTS), min_reports)
 
 
-def department_month_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+def department_month_ranks(spark: SparkSession, source: Source) -> DataFrame:
     """The departments ranked by hours in every month, with their place the month before."""
-    return periods.department_month_ranks(read_table(spark, data_dir, DEPARTMENTS))
+    return periods.department_month_ranks(_dated(spark, source, DEPARTMENTS))
 
 
-def report_log_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_log_summary(spark: SparkSession, source: Source) -> DataFrame:
     """The logged reports per type and month, with the profits that their summaries state."""
-    return periods.audit_report_log(read_table(spark, data_dir, LOG))
+    return periods.audit_report_log(_dated(spark, source, LOG))

@@ -10,73 +10,74 @@ from marginbook.operators import costing, imputation, price_model
 from marginbook.operators.imputation import COST_RATIO_LIMITS, IMPUTATION_FLAGS
 from marginbook.operators.registers import AMOUNTS, is_complete
 from marginbook.plans import pricing
-from marginbook.plans.books import Books
+from marginbook.plans.books import Source, open_books
 from marginbook.plans.portfolio_job import imputed_financials
 from marginbook.queries.common import PROJECT_ID
 from marginbook.session import run_concurrently
 from marginbook.sources.scratch import materialize, scratch_path
-from marginbook.sources.workbooks import open_uploads
 
 
-def _amounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Books(spark, data_dir).projects(status=False).select(*PROJECT_ID, *AMOUNTS)
+def _amounts(spark: SparkSession, source: Source) -> DataFrame:
+    return open_books(spark, source).recorded_projects(status=False).select(*PROJECT_ID, *AMOUNTS)
 
 
-def completeness_split(spark: SparkSession, data_dir: str) -> DataFrame:
+def completeness_split(spark: SparkSession, source: Source) -> DataFrame:
     """Every project's recorded amounts, and whether it has both."""
-    return _amounts(spark, data_dir).withColumn("is_complete", is_complete())
+    return _amounts(spark, source).withColumn("is_complete", is_complete())
 
 
-def guarded_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+def guarded_ratio(spark: SparkSession, source: Source) -> DataFrame:
     """Each project's purchase cost over its price, or 0 where it has no price."""
     ratio = arithmetic.guarded_ratio("purchase_cost", "contract_price")
-    return Books(spark, data_dir).projects(status=False).select(*PROJECT_ID, ratio.alias("cost_ratio"))
+    return open_books(spark, source).recorded_projects(status=False).select(*PROJECT_ID, ratio.alias("cost_ratio"))
 
 
-def clip(spark: SparkSession, data_dir: str) -> DataFrame:
+def clip(spark: SparkSession, source: Source) -> DataFrame:
     """Each project's cost ratio beside the nearest one that imputation would accept."""
     plausible = arithmetic.clip("cost_ratio", *COST_RATIO_LIMITS)
-    return guarded_ratio(spark, data_dir).withColumn("plausible_ratio", plausible)
+    return guarded_ratio(spark, source).withColumn("plausible_ratio", plausible)
 
 
-def cost_ratio_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+def cost_ratio_by_type(spark: SparkSession, source: Source) -> DataFrame:
     """The typical ratio of purchase cost to price for each project type."""
-    return imputation.cost_ratio_by_type(_amounts(spark, data_dir))
+    return imputation.cost_ratio_by_type(_amounts(spark, source))
 
 
-def project_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def project_features(spark: SparkSession, source: Source) -> DataFrame:
     """The price model's input: every project's amounts and workload, and whether it is complete."""
-    books = Books(spark, data_dir)
-    features = imputation.project_features(books.projects(status=False), costing.project_workload(books.entries))
+    books = open_books(spark, source)
+    workload = costing.project_workload(books.entries)
+    features = imputation.project_features(books.recorded_projects(status=False), workload)
     return features.select(*PROJECT_ID, *AMOUNTS, *price_model.FEATURES, "is_complete")
 
 
-def _team_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+def _team_sizes(spark: SparkSession, source: Source) -> DataFrame:
     """The stored features without those that only the forest needs, which spares reading the tasks."""
-    return materialize(project_features(spark, data_dir).drop("total_hours", "num_tasks"))
+    return materialize(project_features(spark, source).drop("total_hours", "num_tasks"))
 
 
-def impute_median(spark: SparkSession, data_dir: str) -> DataFrame:
+def impute_median(spark: SparkSession, source: Source) -> DataFrame:
     """Every project's amounts, with missing ones replaced by the medians of the complete projects."""
-    return imputation.impute_median(_amounts(spark, data_dir))
+    return imputation.impute_median(_amounts(spark, source))
 
 
-def impute_price_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+def impute_price_forest(spark: SparkSession, source: Source) -> DataFrame:
     """A predicted price for every project that lacks one, from a forest trained on the complete ones."""
-    features = materialize(project_features(spark, data_dir))
-    predicted = price_model.predict_prices(price_model.fit_price_model(features.where("is_complete")), features)
+    features = materialize(project_features(spark, source))
+    model = price_model.fit_price_model(features.where("is_complete"), open_books(spark, source).settings.forest)
+    predicted = price_model.predict_prices(model, features)
     return predicted.select(*PROJECT_ID, *price_model.FEATURES, "predicted_price")
 
 
-def impute_purchase_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+def impute_purchase_cost(spark: SparkSession, source: Source) -> DataFrame:
     """An estimated cost for every project that lacks one, with the ratios behind it."""
-    estimates = imputation.estimate_costs(_team_sizes(spark, data_dir))
+    estimates = imputation.estimate_costs(_team_sizes(spark, source))
     return estimates.select(*PROJECT_ID, "num_departments", "type_ratio", "adjusted_ratio", "estimated_cost")
 
 
-def imputed_writeback(spark: SparkSession, data_dir: str) -> DataFrame:
+def imputed_writeback(spark: SparkSession, source: Source) -> DataFrame:
     """Imputation with the median as price model, showing each row's donor and what it overwrites."""
-    features = _team_sizes(spark, data_dir)
+    features = _team_sizes(spark, source)
     filled = imputation.fill_incomplete(features, imputation.median_prices(features))
     return imputation.write_back(features, filled).selectExpr(
         *PROJECT_ID,
@@ -88,29 +89,30 @@ def imputed_writeback(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def impute_financials(spark: SparkSession, data_dir: str) -> DataFrame:
+def impute_financials(spark: SparkSession, source: Source) -> DataFrame:
     """Every project's amounts with all gaps filled, and the method that filled them."""
-    filled = imputation.impute_financials(materialize(project_features(spark, data_dir)))
+    features = materialize(project_features(spark, source))
+    filled = imputation.impute_financials(features, open_books(spark, source).settings)
     return filled.select(*PROJECT_ID, *AMOUNTS, *IMPUTATION_FLAGS, "method")
 
 
-def all_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def all_metrics(spark: SparkSession, source: Source) -> DataFrame:
     """The financials of every project after imputation, without writing any report."""
-    return imputed_financials(Books(spark, data_dir))
+    return imputed_financials(open_books(spark, source))
 
 
-def price_model_evaluation(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
+def price_model_evaluation(spark: SparkSession, source: Source, folds: int = 5) -> DataFrame:
     """How far the forest and the median are off on held-out projects, fold by fold."""
-    return price_model.cross_validate(project_features(spark, data_dir), folds)
+    return price_model.cross_validate(project_features(spark, source), folds, open_books(spark, source).settings.forest)
 
 
-def price_model_scoring(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def price_model_scoring(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Train the forest on the loaded projects, store it, and price the uploads' projects with that copy."""
-    model_dir = output_dir or scratch_path(spark, "model")
+    books, model_dir = open_books(spark, source), output_dir or scratch_path(spark, "model")
 
     def stored_model() -> PipelineModel | None:
-        is_trained = pricing.store_price_model(Books(spark, data_dir), model_dir)
+        is_trained = pricing.store_price_model(books, model_dir)
         return pricing.load_price_model(spark, model_dir) if is_trained else None
 
-    unpack = partial(pricing.upload_features, open_uploads(spark, data_dir))
+    unpack = partial(pricing.upload_features, books.uploads(), books.settings)
     return pricing.price_uploads(*run_concurrently(spark, [stored_model, unpack]))

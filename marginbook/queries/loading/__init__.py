@@ -4,78 +4,78 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marginbook.functions import cells
 from marginbook.operators import registers
-from marginbook.plans.books import Books
+from marginbook.plans.books import Source, open_books
 from marginbook.queries.common import run_folder
 from marginbook.sources.schemas import SHEET_POSITION
 from marginbook.sources.sinks import write_table
 
 
-def timesheet_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+def timesheet_scan(spark: SparkSession, source: Source) -> DataFrame:
     """Every timesheet row as an entry: numeric hours, project code, week label and time of receipt."""
-    return Books(spark, data_dir).entries
+    return open_books(spark, source).entries
 
 
-def timesheet_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def timesheet_load(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Store the entries as the table ``entries``, and return it."""
     with run_folder(spark, output_dir) as folder:
-        return write_table(Books(spark, data_dir).entries.drop("received_at"), f"{folder}/entries")
+        return write_table(open_books(spark, source).entries.drop("received_at"), f"{folder}/entries")
 
 
-def extract_project_code(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_project_code(spark: SparkSession, source: Source) -> DataFrame:
     """Each entry's project text beside the code that is read from it."""
-    return Books(spark, data_dir).entries.select(*SHEET_POSITION, "project_text", "project_code")
+    return open_books(spark, source).entries.select(*SHEET_POSITION, "project_text", "project_code")
 
 
-def week_label(spark: SparkSession, data_dir: str) -> DataFrame:
+def week_label(spark: SparkSession, source: Source) -> DataFrame:
     """Each entry's date text beside the week label that is read from it."""
-    return Books(spark, data_dir).entries.select(*SHEET_POSITION, "date_text", "week")
+    return open_books(spark, source).entries.select(*SHEET_POSITION, "date_text", "week")
 
 
-def coerce_number(spark: SparkSession, data_dir: str) -> DataFrame:
+def coerce_number(spark: SparkSession, source: Source) -> DataFrame:
     """Each entry's hours cell beside the number that it counts as."""
-    rows = Books(spark, data_dir).table("timesheet").withColumnRenamed("hours", "hours_text")
+    rows = open_books(spark, source).table("timesheet").withColumnRenamed("hours", "hours_text")
     return rows.select(*SHEET_POSITION, "hours_text", cells.coerce_number("hours_text").alias("hours"))
 
 
-def conform_register(spark: SparkSession, data_dir: str) -> DataFrame:
+def conform_register(spark: SparkSession, source: Source) -> DataFrame:
     """All rows of both registers, tagged with their type and cut to the four cells that matter."""
-    return Books(spark, data_dir).register_rows
+    return open_books(spark, source).register_rows
 
 
-def drop_uncoded_projects(spark: SparkSession, data_dir: str) -> DataFrame:
+def drop_uncoded_projects(spark: SparkSession, source: Source) -> DataFrame:
     """The register rows that have a code, with their cells still as typed."""
-    return registers.drop_uncoded(Books(spark, data_dir).register_rows)
+    return registers.drop_uncoded(open_books(spark, source).register_rows)
 
 
-def register_row_number(spark: SparkSession, data_dir: str) -> DataFrame:
+def register_row_number(spark: SparkSession, source: Source) -> DataFrame:
     """Each GS register row's place among its file's rows, which differs from ``row_no`` after a gap."""
-    rows = Books(spark, data_dir).register("GS").select(*SHEET_POSITION, "project_code")
+    rows = open_books(spark, source).register("GS").select(*SHEET_POSITION, "project_code")
     return registers.number_sheet_rows(rows, ["row_no"], "position")
 
 
-def status_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
+def status_by_position(spark: SparkSession, source: Source) -> DataFrame:
     """The color and status at the position of every GS register row, coded or not."""
-    books = Books(spark, data_dir)
+    books = open_books(spark, source)
     rows = books.register("GS").select(*SHEET_POSITION, "project_code")
-    return registers.with_status(rows, books.table("row_colors"))
+    return registers.with_status(rows, books.table("row_colors"), books.settings.status_by_color)
 
 
-def gs_register_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+def gs_register_scan(spark: SparkSession, source: Source) -> DataFrame:
     """The GS projects, with numeric amounts and the status of their row."""
-    return Books(spark, data_dir).gs_projects
+    return open_books(spark, source).gs_projects
 
 
-def iss_register_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+def iss_register_scan(spark: SparkSession, source: Source) -> DataFrame:
     """The ISS projects, with numeric amounts and an unknown status."""
-    return Books(spark, data_dir).iss_projects
+    return open_books(spark, source).iss_projects
 
 
-def combine_registers(spark: SparkSession, data_dir: str) -> DataFrame:
+def combine_registers(spark: SparkSession, source: Source) -> DataFrame:
     """The projects of both registers in one list, repeated codes included."""
-    return Books(spark, data_dir).projects()
+    return open_books(spark, source).projects()
 
 
-def register_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def register_load(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Store the projects of both registers as the table ``projects``, and return it."""
     with run_folder(spark, output_dir) as folder:
-        return write_table(Books(spark, data_dir).projects(), f"{folder}/projects")
+        return write_table(open_books(spark, source).projects(), f"{folder}/projects")

@@ -1,4 +1,4 @@
-"""Profitability and efficiency across the portfolio, from the amounts as recorded."""
+"""Profitability and efficiency across the portfolio, by default from the amounts as recorded."""
 
 from collections.abc import Sequence
 
@@ -7,169 +7,171 @@ from pyspark.sql import DataFrame, SparkSession
 from marginbook.operators import portfolio
 from marginbook.operators.costing import PROJECT_LABELS
 from marginbook.plans import analyses
-from marginbook.plans.books import Books
+from marginbook.plans.books import Source, open_books
 from marginbook.queries.common import PROJECT_ID
 
 RANKED = ("position", "project_code", "project_name")
 
 
-def efficiency_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+def efficiency_analysis(spark: SparkSession, source: Source) -> DataFrame:
     """Profit per hour: best and worst projects, statistics by type and status, and the distribution."""
-    financials = Books(spark, data_dir).stored_financials(*PROJECT_LABELS, "efficiency_score", "profit", "total_hours")
+    figures = ("efficiency_score", "profit", "total_hours")
+    financials = open_books(spark, source).stored_financials(*PROJECT_LABELS, *figures)
     return analyses.stack(analyses.efficiency_analysis(financials, portfolio.efficiency_distribution(financials)))
 
 
-def profitability_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+def profitability_analysis(spark: SparkSession, source: Source) -> DataFrame:
     """Profit: totals, the twenty largest profits and losses, profit by type and margin by status."""
     figures = ("contract_price", "total_cost", "profit", "profit_margin")
-    financials = Books(spark, data_dir).stored_financials(*PROJECT_LABELS, *figures)
+    financials = open_books(spark, source).stored_financials(*PROJECT_LABELS, *figures)
     return analyses.stack(analyses.profitability_analysis(financials))
 
 
 def portfolio_slice(
-    spark: SparkSession, data_dir: str, types: Sequence[str] = ("ISS",), statuses: Sequence[str] = ("In Progress",)
+    spark: SparkSession, source: Source, types: Sequence[str] = ("ISS",), statuses: Sequence[str] = ("In Progress",)
 ) -> DataFrame:
     """The financials of each requested type and each requested status, labelled by ``slice``."""
-    sliced = portfolio.slices(Books(spark, data_dir).financials(), types, statuses)
+    sliced = portfolio.slices(open_books(spark, source).financials(), types, statuses)
     amounts = ("contract_price", "total_hours", "labor_cost", "total_cost")
     return sliced.select("slice", *PROJECT_LABELS, *amounts, "profit", "profit_margin", "efficiency_score")
 
 
-def known_status_projects(spark: SparkSession, data_dir: str) -> DataFrame:
+def known_status_projects(spark: SparkSession, source: Source) -> DataFrame:
     """The projects that have a status, with their profit and margin."""
-    known = portfolio.known_status(Books(spark, data_dir).financials())
+    known = portfolio.known_status(open_books(spark, source).financials())
     return known.select(*PROJECT_ID, "status", "profit", "profit_margin")
 
 
-def profit_class(spark: SparkSession, data_dir: str) -> DataFrame:
+def profit_class(spark: SparkSession, source: Source) -> DataFrame:
     """Whether each project makes a profit, makes a loss or breaks even."""
-    financials = Books(spark, data_dir).financials(status=False)
+    financials = open_books(spark, source).financials(status=False)
     return financials.select(*PROJECT_ID, "profit", portfolio.profit_class().alias("profit_class"))
 
 
-def overall_profitability(spark: SparkSession, data_dir: str) -> DataFrame:
+def overall_profitability(spark: SparkSession, source: Source) -> DataFrame:
     """The portfolio's revenue, cost, profit and weighted margin, and its projects per profit class."""
-    return portfolio.overall_profitability(Books(spark, data_dir).financials(status=False))
+    return portfolio.overall_profitability(open_books(spark, source).financials(status=False))
 
 
-def financial_highlights(spark: SparkSession, data_dir: str) -> DataFrame:
+def financial_highlights(spark: SparkSession, source: Source) -> DataFrame:
     """Project hours, the mean price, and the departments' labor cost with its share of all cost."""
-    books = Books(spark, data_dir).share_bookings()
-    figures = analyses.key_figures(books.financials(), books.department_summary())
-    return analyses.executive_summary(figures).select("financial_highlights.*")
+    books = open_books(spark, source).share_bookings()
+    return analyses.financial_highlights(books.financials(status=False), books.department_summary())
 
 
-def labor_cost_share(spark: SparkSession, data_dir: str) -> DataFrame:
+def labor_cost_share(spark: SparkSession, source: Source) -> DataFrame:
     """The departments' labor cost in percent of the projects' total cost."""
-    return financial_highlights(spark, data_dir).select("labor_cost_percentage")
+    return financial_highlights(spark, source).select("labor_cost_percentage")
 
 
-def metric_by_type(spark: SparkSession, data_dir: str, metric: str = "efficiency_score") -> DataFrame:
+def metric_by_type(spark: SparkSession, source: Source, metric: str = "efficiency_score") -> DataFrame:
     """Mean, deviation, extremes and count of a metric for each project type."""
-    return portfolio.metric_by_type(Books(spark, data_dir).financials(status=False), metric)
+    return portfolio.metric_by_type(open_books(spark, source).financials(status=False), metric)
 
 
-def metric_by_status(spark: SparkSession, data_dir: str, metric: str = "efficiency_score") -> DataFrame:
+def metric_by_status(spark: SparkSession, source: Source, metric: str = "efficiency_score") -> DataFrame:
     """Mean, deviation, extremes and count of a metric for each known status."""
-    return portfolio.metric_by_status(Books(spark, data_dir).financials(), metric)
+    return portfolio.metric_by_status(open_books(spark, source).financials(), metric)
 
 
-def efficiency_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def efficiency_distribution(spark: SparkSession, source: Source) -> DataFrame:
     """Mean, deviation and exact percentiles of profit per hour."""
-    return portfolio.efficiency_distribution(Books(spark, data_dir).stored_financials("efficiency_score"))
+    return portfolio.efficiency_distribution(open_books(spark, source).stored_financials("efficiency_score"))
 
 
-def type_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def type_comparison(spark: SparkSession, source: Source) -> DataFrame:
     """GS and ISS projects side by side, with the more profitable type marked."""
-    return portfolio.type_comparison(Books(spark, data_dir).financials(status=False))
+    return portfolio.type_comparison(open_books(spark, source).financials(status=False))
 
 
-def profit_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+def profit_by_type(spark: SparkSession, source: Source) -> DataFrame:
     """The total profit of each project type."""
-    return type_comparison(spark, data_dir).select("project_type", "total_profit")
+    return type_comparison(spark, source).select("project_type", "total_profit")
 
 
-def best_project_type(spark: SparkSession, data_dir: str) -> DataFrame:
+def best_project_type(spark: SparkSession, source: Source) -> DataFrame:
     """The type with the higher total profit, if there are two to compare."""
-    return portfolio.best_project_type(Books(spark, data_dir).financials(status=False))
+    return portfolio.best_project_type(open_books(spark, source).financials(status=False))
 
 
-def status_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+def status_breakdown(spark: SparkSession, source: Source) -> DataFrame:
     """GS projects by status: counts, totals, means, shares and the ranking by margin."""
-    return portfolio.status_breakdown(Books(spark, data_dir).financials())
+    return portfolio.status_breakdown(open_books(spark, source).financials())
 
 
-def status_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def status_totals(spark: SparkSession, source: Source) -> DataFrame:
     """Count, revenue, profit, hours and means of the GS projects of each status."""
-    return portfolio.status_totals(Books(spark, data_dir).financials())
+    return portfolio.status_totals(open_books(spark, source).financials())
 
 
-def status_profit(spark: SparkSession, data_dir: str) -> DataFrame:
+def status_profit(spark: SparkSession, source: Source) -> DataFrame:
     """Total and mean profit, and mean margin, of the GS projects of each status."""
-    return status_totals(spark, data_dir).drop("total_revenue", "total_hours")
+    return status_totals(spark, source).drop("total_revenue", "total_hours")
 
 
-def status_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+def status_shares(spark: SparkSession, source: Source) -> DataFrame:
     """Each status's share of the GS projects and of their revenue."""
-    return status_breakdown(spark, data_dir).select("status", "project_count", "project_share", "revenue_share")
+    return status_breakdown(spark, source).select("status", "project_count", "project_share", "revenue_share")
 
 
-def margin_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def margin_by_status(spark: SparkSession, source: Source) -> DataFrame:
     """The known statuses ranked by mean margin."""
-    return portfolio.known_status(status_breakdown(spark, data_dir)).select("margin_rank", "status", "mean_margin")
+    return portfolio.known_status(status_breakdown(spark, source)).select("margin_rank", "status", "mean_margin")
 
 
-def success_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def success_rate(spark: SparkSession, source: Source) -> DataFrame:
     """Successes in percent of the GS projects whose status is known."""
-    return Books(spark, data_dir).gs_projects.agg(portfolio.success_rate())
+    return open_books(spark, source).gs_projects.agg(portfolio.success_rate())
 
 
-def failure_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def failure_rate(spark: SparkSession, source: Source) -> DataFrame:
     """Failures in percent of all GS projects."""
-    return Books(spark, data_dir).gs_projects.agg(portfolio.failure_rate())
+    return open_books(spark, source).gs_projects.agg(portfolio.failure_rate())
 
 
 def _with_metric(ranked: DataFrame, metric: str) -> DataFrame:
     return ranked.select(*RANKED, *dict.fromkeys([metric, "profit", "total_hours"]))
 
 
-def top_projects(spark: SparkSession, data_dir: str, metric: str = "efficiency_score", count: int = 10) -> DataFrame:
+def top_projects(spark: SparkSession, source: Source, metric: str = "efficiency_score", count: int = 10) -> DataFrame:
     """The projects with the highest value of a metric."""
-    financials = Books(spark, data_dir).financials(status=False)
+    financials = open_books(spark, source).financials(status=False)
     return _with_metric(portfolio.top_projects(financials, metric, count), metric)
 
 
-def bottom_projects(spark: SparkSession, data_dir: str, metric: str = "efficiency_score", count: int = 10) -> DataFrame:
+def bottom_projects(
+    spark: SparkSession, source: Source, metric: str = "efficiency_score", count: int = 10
+) -> DataFrame:
     """The projects with the lowest value of a metric."""
-    financials = Books(spark, data_dir).financials(status=False)
+    financials = open_books(spark, source).financials(status=False)
     return _with_metric(portfolio.bottom_projects(financials, metric, count), metric)
 
 
-def top_by_profit(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
+def top_by_profit(spark: SparkSession, source: Source, count: int = 10) -> DataFrame:
     """The projects that made the most profit once labor is counted."""
-    top = portfolio.top_projects(Books(spark, data_dir).financials(status=False), "profit", count)
+    top = portfolio.top_projects(open_books(spark, source).financials(status=False), "profit", count)
     return top.select(*RANKED, "profit", "profit_margin", "total_hours")
 
 
-def most_profitable(spark: SparkSession, data_dir: str, count: int = 20) -> DataFrame:
+def most_profitable(spark: SparkSession, source: Source, count: int = 20) -> DataFrame:
     """The largest profits, with each project's margin and status."""
-    top = portfolio.most_profitable(Books(spark, data_dir).financials(), count)
+    top = portfolio.most_profitable(open_books(spark, source).financials(), count)
     return top.select(*RANKED, "profit", "profit_margin", "status")
 
 
-def largest_losses(spark: SparkSession, data_dir: str, count: int = 20) -> DataFrame:
+def largest_losses(spark: SparkSession, source: Source, count: int = 20) -> DataFrame:
     """The largest losses, with each project's margin and status."""
-    worst = portfolio.largest_losses(Books(spark, data_dir).financials(), count)
+    worst = portfolio.largest_losses(open_books(spark, source).financials(), count)
     return worst.select(*RANKED, "profit", "profit_margin", "status")
 
 
-def top_performer(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_performer(spark: SparkSession, source: Source) -> DataFrame:
     """The project with the highest profit."""
-    financials = Books(spark, data_dir).financials(status=False)
+    financials = open_books(spark, source).financials(status=False)
     return financials.agg(portfolio.top_performer()).dropna().select("top_performer.*")
 
 
-def biggest_concern(spark: SparkSession, data_dir: str) -> DataFrame:
+def biggest_concern(spark: SparkSession, source: Source) -> DataFrame:
     """The project with the lowest profit."""
-    financials = Books(spark, data_dir).financials(status=False)
+    financials = open_books(spark, source).financials(status=False)
     return financials.agg(portfolio.biggest_concern()).dropna().select("biggest_concern.*")

@@ -5,64 +5,72 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from marginbook.operators import families, matching, quality, weeks
-from marginbook.plans.books import Books
-from marginbook.queries.common import CLOSING_DATE, PROJECT_ID
+from marginbook.plans.books import Source, open_books
+from marginbook.plans.restatement import restate
+from marginbook.queries.common import CLOSING_DATE, PROJECT_ID, run_folder
 
 
-def input_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def input_quality_report(spark: SparkSession, source: Source) -> DataFrame:
     """Per workbook, the number of rows with each fault that loading lets pass."""
-    books = Books(spark, data_dir)
-    in_timesheet = quality.entry_faults(books.table("timesheet"), books.projects(status=False), books.salaries)
-    return in_timesheet.unionByName(quality.register_faults(books.register_rows, books.projects()))
+    books = open_books(spark, source)
+    prefixes, registered = books.settings.code_prefixes, books.recorded_projects(status=False)
+    in_timesheet = quality.entry_faults(books.table("timesheet"), registered, books.salaries, prefixes)
+    return in_timesheet.unionByName(quality.register_faults(books.register_rows, books.recorded_projects(), prefixes))
 
 
-def hours_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def hours_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     """Why project totals and department totals differ: uncoded, unregistered and double-counted work."""
-    books = Books(spark, data_dir)
+    books = open_books(spark, source)
     return quality.reconcile_hours(books.bookings, books.salaries, books.projects(status=False))
 
 
-def duplicate_register_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_register_codes(spark: SparkSession, source: Source) -> DataFrame:
     """Codes that are registered more than once, whether they conflict, and the labor they repeat."""
-    books = Books(spark, data_dir)
-    return quality.duplicate_codes(books.projects(status=False), books.workload)
+    books = open_books(spark, source)
+    return quality.duplicate_codes(books.recorded_projects(status=False), books.workload)
 
 
-def repeated_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+def repeated_entries(spark: SparkSession, source: Source) -> DataFrame:
     """Entries that were pasted or delivered more than once, and the hours they add."""
-    return quality.repeated_entries(Books(spark, data_dir).table("timesheet"))
+    return quality.repeated_entries(open_books(spark, source).table("timesheet"))
 
 
-def late_entry_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_entry_report(spark: SparkSession, source: Source) -> DataFrame:
     """How long after the week in question each department hands in its hours."""
-    return weeks.lateness(Books(spark, data_dir).entries)
+    return weeks.lateness(open_books(spark, source).entries)
 
 
-def project_code_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+def project_code_repair(spark: SparkSession, source: Source) -> DataFrame:
     """The registered code behind each timesheet code that is mistyped or runs into the name."""
-    books = Books(spark, data_dir)
+    books = open_books(spark, source)
     return matching.repair_codes(books.entries, books.projects(status=False))
 
 
-def uncoded_entry_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+def uncoded_entry_matching(spark: SparkSession, source: Source) -> DataFrame:
     """Hours booked under a project's name alone, with the code that the name belongs to."""
-    books = Books(spark, data_dir)
+    books = open_books(spark, source)
     return matching.match_uncoded(books.entries, books.projects(status=False))
 
 
-def project_families(spark: SparkSession, data_dir: str) -> DataFrame:
+def project_families(spark: SparkSession, source: Source) -> DataFrame:
     """Register rows grouped into projects across re-entry, recoding and renaming."""
-    return families.project_families(Books(spark, data_dir).projects(status=False))
+    return families.project_families(open_books(spark, source).projects(status=False))
 
 
-def department_name_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+def department_name_repair(spark: SparkSession, source: Source) -> DataFrame:
     """The listed department behind each spelling that is paid the fallback rate, and the cost it misstates."""
-    books = Books(spark, data_dir)
+    books = open_books(spark, source)
     return matching.repair_departments(books.entries, books.salaries)
 
 
-def idle_projects(spark: SparkSession, data_dir: str, as_of: date = CLOSING_DATE) -> DataFrame:
+def idle_projects(spark: SparkSession, source: Source, as_of: date = CLOSING_DATE) -> DataFrame:
     """The projects still colored as in progress on which nobody has booked for sixty days."""
-    books = Books(spark, data_dir)
+    books = open_books(spark, source)
     idle = quality.idle_projects(books.entries, books.gs_projects, as_of)
     return idle.select(*PROJECT_ID, "project_name", "contract_price", "last_entry_on", "idle_days")
+
+
+def portfolio_restatement_job(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
+    """Apply the suggested repairs, drop redelivered rows, and return each project's profit before and after."""
+    with run_folder(spark, output_dir) as folder:
+        return restate(open_books(spark, source), folder)

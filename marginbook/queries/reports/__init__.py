@@ -7,97 +7,131 @@ from marginbook.functions import arithmetic, formatting
 from marginbook.operators import portfolio
 from marginbook.operators.costing import PROJECT_LABELS
 from marginbook.plans import analyses, reports, wording
-from marginbook.plans.books import Books
+from marginbook.plans.books import Books, Inputs, Source, open_books
+from marginbook.plans.custom_reports import write_custom_reports
 from marginbook.plans.portfolio_job import run_portfolio_job
+from marginbook.plans.workbook_jobs import quarantine
 from marginbook.queries.common import PROJECT_ID, run_folder
-from marginbook.settings import REGISTER_ORDER
+from marginbook.settings import REGISTER_ORDER, STATUS_BY_COLOR, Settings
 from marginbook.sources.scratch import scratch_path
 from marginbook.sources.sinks import write_json, write_text
-from marginbook.sources.tables import read_table
 
 REPORTED_FIGURES = ("contract_price", "total_hours", "total_cost", "profit", "profit_margin", "efficiency_score")
+# A firm that also books on facility management codes, has a shorter year, and colors rows more freely.
+CUSTOM_SETTINGS = Settings(
+    code_prefixes=("GS", "ISS", "FM"),
+    hours_per_year=2000,
+    status_by_color=STATUS_BY_COLOR | {"Orange": "Negotiation", "green": "Success"},
+)
 
 
-def _key_figures(spark: SparkSession, data_dir: str) -> DataFrame:
-    books = Books(spark, data_dir).share_bookings()
-    return analyses.key_figures(books.financials(), books.department_summary())
+def _key_figures(books: Books) -> DataFrame:
+    books.share_bookings()
+    return analyses.key_figures(books.financials(), books.department_summary(), books.settings.thresholds)
 
 
-def portfolio_analysis_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def portfolio_analysis_job(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Run the main job, writing all analyses, chart tables and reports. Returns the imputed financials."""
-    return run_portfolio_job(Books(spark, data_dir), output_dir or scratch_path(spark, "output")).financials
+    return run_portfolio_job(open_books(spark, source), output_dir or scratch_path(spark, "output")).financials
+
+
+def custom_report_job(
+    spark: SparkSession,
+    source: Source,
+    kind: str | None = None,
+    subject: str | None = None,
+    from_uploads: bool = False,
+    xlsx_dir: str | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Write an imputed report for each project type, status and department, and return their totals.
+
+    A plain folder is read under ``CUSTOM_SETTINGS``, and ``Inputs`` under their own. With
+    ``from_uploads`` or an ``xlsx_dir``, the timesheet and registers come from each file's newest upload.
+    """
+    books = open_books(spark, source if isinstance(source, Inputs) else Inputs(source, CUSTOM_SETTINGS))
+    with run_folder(spark, output_dir) as folder:
+        if from_uploads or xlsx_dir:
+            uploads = books.uploads(xlsx_dir)
+            quarantine(uploads, folder)
+            books = books.with_tables(**uploads.newest_tables())
+        return write_custom_reports(books, folder, kind, subject).drop("report")
 
 
-def financial_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def financial_report(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Write the main financial report as text, and return its figures."""
-    books = Books(spark, data_dir).store_bookings()
+    books = open_books(spark, source).store_bookings()
     financials = books.stored_financials(*PROJECT_ID, "status", *REPORTED_FIGURES)
     distribution = portfolio.efficiency_distribution(financials)
     with run_folder(spark, output_dir) as folder:
         return reports.write_financial_report(financials, distribution, books.department_summary(), folder)
 
 
-def executive_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def executive_summary(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Write the summary for management as nested JSON, and return it as one flat row."""
+    figures = _key_figures(open_books(spark, source))
     with run_folder(spark, output_dir) as folder:
-        return analyses.flat_executive_summary(reports.write_executive_summary(_key_figures(spark, data_dir), folder))
+        return analyses.flat_executive_summary(reports.write_executive_summary(figures, folder))
 
 
-def recommendations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def recommendations(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Write the advice of the management rules that fire, and return those rules."""
+    books = open_books(spark, source)
     with run_folder(spark, output_dir) as folder:
-        return reports.write_recommendations(_key_figures(spark, data_dir), folder)
+        return reports.write_recommendations(_key_figures(books), folder, books.settings.thresholds)
 
 
-def department_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def department_report(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Write the three department rankings as text, and return them."""
     with run_folder(spark, output_dir) as folder:
-        return reports.write_department_report(Books(spark, data_dir).department_summary(), folder)
+        return reports.write_department_report(open_books(spark, source).department_summary(), folder)
 
 
-def status_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def status_report(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Write every GS project under its status as text, and return the listing with the totals."""
     with run_folder(spark, output_dir) as folder:
-        return reports.write_status_report(Books(spark, data_dir).financials(), folder)
+        return reports.write_status_report(open_books(spark, source).financials(), folder)
 
 
-def status_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+def status_listing(spark: SparkSession, source: Source) -> DataFrame:
     """The GS projects numbered in the order of the status report."""
-    return portfolio.status_listing(Books(spark, data_dir).gs_projects)
+    return portfolio.status_listing(open_books(spark, source).gs_projects)
 
 
-def text_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def text_export(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Write one line of text per project, in register order, and return the lines as read back."""
-    projects = Books(spark, data_dir).projects(status=False)
+    projects = open_books(spark, source).projects(status=False)
     lines = projects.select(*REGISTER_ORDER, wording.project_line("project_name").alias("line"))
     with run_folder(spark, output_dir) as folder:
         write_text(lines, f"{folder}/projects")
     return spark.read.text(f"{folder}/projects").toDF("line")
 
 
-def json_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def json_export(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Write each project with its nested figures as JSON, and return the records as read back, flat."""
-    records = Books(spark, data_dir).financials().select(*PROJECT_LABELS, F.struct(*REPORTED_FIGURES).alias("figures"))
+    financials = open_books(spark, source).financials()
+    records = financials.select(*PROJECT_LABELS, F.struct(*REPORTED_FIGURES).alias("figures"))
     with run_folder(spark, output_dir) as folder:
         write_json(records, f"{folder}/projects")
     return spark.read.schema(records.schema).json(f"{folder}/projects").select(*PROJECT_LABELS, "figures.*")
 
 
-def summary_json(spark: SparkSession, data_dir: str) -> DataFrame:
+def summary_json(spark: SparkSession, source: Source) -> DataFrame:
     """Each project's code, name and status as a JSON object, the way the report log stores summaries."""
     summary = formatting.json_object("project_code", "project_name", "status")
-    return Books(spark, data_dir).projects().select(*REGISTER_ORDER, summary.alias("summary"))
+    return open_books(spark, source).projects().select(*REGISTER_ORDER, summary.alias("summary"))
 
 
-def truncate_name(spark: SparkSession, data_dir: str) -> DataFrame:
+def truncate_name(spark: SparkSession, source: Source) -> DataFrame:
     """Each project's name as listings show it."""
-    projects = Books(spark, data_dir).projects(status=False)
+    projects = open_books(spark, source).projects(status=False)
     return projects.select(*PROJECT_ID, formatting.truncate_name("project_name").alias("short_name"))
 
 
-def format_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+def format_measures(spark: SparkSession, source: Source) -> DataFrame:
     """Each stored snapshot's profit, margin and hours as reports print them."""
-    return read_table(spark, data_dir, "project_snapshots").select(
+    snapshots = open_books(spark, source).dated("project_snapshots")
+    return snapshots.select(
         "snapshot_id",
         formatting.money("profit").alias("profit"),
         formatting.percent("profit_margin").alias("profit_margin"),
@@ -105,13 +139,13 @@ def format_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def format_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+def format_labels(spark: SparkSession, source: Source) -> DataFrame:
     """The heading under which the status report lists each status."""
-    statuses = Books(spark, data_dir).gs_projects.groupBy("status").count()
+    statuses = open_books(spark, source).gs_projects.groupBy("status").count()
     return statuses.select("status", formatting.status_heading("status", "count").alias("heading"))
 
 
-def round_half_even(spark: SparkSession, data_dir: str) -> DataFrame:
+def round_half_even(spark: SparkSession, source: Source) -> DataFrame:
     """Each project's price in whole yuan, as chart labels round it."""
-    prices = Books(spark, data_dir).projects(status=False).select(*PROJECT_ID, "contract_price")
+    prices = open_books(spark, source).projects(status=False).select(*PROJECT_ID, "contract_price")
     return prices.withColumn("whole_price", arithmetic.round_half_even("contract_price", 0))

@@ -4,50 +4,60 @@ Each returns its stored result. Called again with the same ``state_dir``, it pro
 files that have arrived since. To keep a job running, use its class in ``marginbook.streaming``.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
-from marginbook.plans.books import Books
+from marginbook.plans.books import Books, Source, open_books
 from marginbook.sources.scratch import scratch_path
 from marginbook.streaming.ingest import EntryIngest, WorkbookIngest
 from marginbook.streaming.monitor import Monitor
+from marginbook.streaming.portfolio import PortfolioRefresh
 from marginbook.streaming.projects import BudgetMonitor, CostMonitor
-from marginbook.streaming.totals import DepartmentSpend, HistoryAlerts, WeeklyActivity
+from marginbook.streaming.totals import DepartmentSpend, WeeklyActivity, history_alerts
 
 
-def _catch_up(job: type[Monitor], spark: SparkSession, data_dir: str, state_dir: str | None) -> DataFrame:
-    return job(Books(spark, data_dir), state_dir or scratch_path(spark, "stream")).catch_up()
+def _catch_up(
+    job: Callable[[Books, str], Monitor], spark: SparkSession, source: Source, state_dir: str | None
+) -> DataFrame:
+    return job(open_books(spark, source), state_dir or scratch_path(spark, "stream")).catch_up()
 
 
-def stream_timesheet_ingest(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+def stream_timesheet_ingest(spark: SparkSession, source: Source, state_dir: str | None = None) -> DataFrame:
     """Clean and cost arriving entries into a table, storing a redelivered row once."""
-    return _catch_up(EntryIngest, spark, data_dir, state_dir)
+    return _catch_up(EntryIngest, spark, source, state_dir)
 
 
-def stream_workbook_ingest(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+def stream_workbook_ingest(spark: SparkSession, source: Source, state_dir: str | None = None) -> DataFrame:
     """Load arriving uploads, keeping each file's newest accepted version and quarantining bad ones."""
-    return _catch_up(WorkbookIngest, spark, data_dir, state_dir)
+    return _catch_up(WorkbookIngest, spark, source, state_dir)
 
 
-def stream_cost_monitor(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+def stream_cost_monitor(spark: SparkSession, source: Source, state_dir: str | None = None) -> DataFrame:
     """Keep every project's hours, labor cost, profit and margin current as entries arrive."""
-    return _catch_up(CostMonitor, spark, data_dir, state_dir)
+    return _catch_up(CostMonitor, spark, source, state_dir)
 
 
-def stream_budget_overruns(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+def stream_budget_overruns(spark: SparkSession, source: Source, state_dir: str | None = None) -> DataFrame:
     """Alert when a project's labor cost passes what its price leaves after purchases."""
-    return _catch_up(BudgetMonitor, spark, data_dir, state_dir)
+    return _catch_up(BudgetMonitor, spark, source, state_dir)
 
 
-def stream_weekly_activity(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+def stream_weekly_activity(spark: SparkSession, source: Source, state_dir: str | None = None) -> DataFrame:
     """Keep each week label's hours and active projects current, however late its entries come."""
-    return _catch_up(WeeklyActivity, spark, data_dir, state_dir)
+    return _catch_up(WeeklyActivity, spark, source, state_dir)
 
 
-def stream_department_spend(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+def stream_department_spend(spark: SparkSession, source: Source, state_dir: str | None = None) -> DataFrame:
     """Keep each department's hours and labor cost over rolling seven-day windows current."""
-    return _catch_up(DepartmentSpend, spark, data_dir, state_dir)
+    return _catch_up(DepartmentSpend, spark, source, state_dir)
+
+
+def stream_history_alerts(spark: SparkSession, source: Source, state_dir: str | None = None) -> DataFrame:
+    """Keep each month's loss and low-efficiency alerts current as snapshots are appended or replaced."""
+    return _catch_up(history_alerts, spark, source, state_dir)
 
 
-def stream_history_alerts(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
-    """Keep each month's loss and low-efficiency alerts current as snapshots are appended."""
-    return _catch_up(HistoryAlerts, spark, data_dir, state_dir)
+def stream_portfolio_refresh(spark: SparkSession, source: Source, state_dir: str | None = None) -> DataFrame:
+    """Keep every project's financials current as uploads add files or replace them."""
+    return _catch_up(PortfolioRefresh, spark, source, state_dir)

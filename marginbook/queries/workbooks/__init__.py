@@ -5,60 +5,70 @@ Uploads come from the ``workbooks`` table, or from the xlsx files in ``xlsx_dir`
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marginbook.operators import scorecard
+from marginbook.operators import revisions, scorecard
 from marginbook.plans import workbook_jobs
-from marginbook.plans.books import Books
+from marginbook.plans.books import Source, open_books
 from marginbook.plans.portfolio_job import run_portfolio_job
 from marginbook.queries.common import run_folder
+from marginbook.sources.merged import MergedFiles
 from marginbook.sources.scratch import scratch_path
 from marginbook.sources.tables import read_table
-from marginbook.sources.workbooks import open_uploads
+from marginbook.sources.workbooks import SHEET_TABLES
 
 
 def workbook_validation(
-    spark: SparkSession, data_dir: str, xlsx_dir: str | None = None, output_dir: str | None = None
+    spark: SparkSession, source: Source, xlsx_dir: str | None = None, output_dir: str | None = None
 ) -> DataFrame:
     """Quarantine the uploads that cannot be loaded, and return every upload's verdict."""
-    uploads = open_uploads(spark, data_dir, xlsx_dir)
+    uploads = open_books(spark, source).uploads(xlsx_dir)
     with run_folder(spark, output_dir) as folder:
         workbook_jobs.quarantine(uploads, folder)
     return uploads.verdicts.drop("received_at")
 
 
 def workbook_ingest(
-    spark: SparkSession, data_dir: str, xlsx_dir: str | None = None, output_dir: str | None = None
+    spark: SparkSession, source: Source, xlsx_dir: str | None = None, output_dir: str | None = None
 ) -> DataFrame:
     """Store the timesheet and register rows of all accepted uploads, and return them."""
     with run_folder(spark, output_dir) as folder:
-        return workbook_jobs.ingest(open_uploads(spark, data_dir, xlsx_dir), folder)
+        return workbook_jobs.ingest(open_books(spark, source).uploads(xlsx_dir), folder)
 
 
 def workbook_reload_merge(
-    spark: SparkSession, data_dir: str, xlsx_dir: str | None = None, output_dir: str | None = None
+    spark: SparkSession, source: Source, xlsx_dir: str | None = None, output_dir: str | None = None
 ) -> DataFrame:
     """Merge each file's newest accepted upload into the loaded tables, and return what each file has now."""
+    books, output_dir = open_books(spark, source), output_dir or scratch_path(spark, "output")
     with run_folder(spark, output_dir) as folder:
-        return workbook_jobs.reload(spark, open_uploads(spark, data_dir, xlsx_dir), data_dir, folder)
+        return workbook_jobs.reload(books.uploads(xlsx_dir), books.folder, MergedFiles(spark, output_dir), folder)
+
+
+def workbook_version_changes(spark: SparkSession, source: Source, xlsx_dir: str | None = None) -> DataFrame:
+    """The entries and register rows that each resent workbook adds to or removes from its previous version."""
+    books = open_books(spark, source)
+    uploads = books.uploads(xlsx_dir)
+    loaded = {sheet: read_table(spark, books.folder, name) for sheet, name in SHEET_TABLES.items()}
+    return revisions.version_changes(uploads.accepted(), uploads.raw_rows(), loaded)
 
 
 def workbook_analysis_job(
-    spark: SparkSession, data_dir: str, xlsx_dir: str | None = None, output_dir: str | None = None
+    spark: SparkSession, source: Source, xlsx_dir: str | None = None, output_dir: str | None = None
 ) -> DataFrame:
     """Impute and measure every accepted upload on its own, and return each one's profit overview."""
-    salaries = read_table(spark, data_dir, "salaries")
+    books = open_books(spark, source)
     with run_folder(spark, output_dir) as folder:
-        return workbook_jobs.analyze(open_uploads(spark, data_dir, xlsx_dir), salaries, folder)
+        return workbook_jobs.analyze(books.uploads(xlsx_dir), books.salaries, folder, books.settings)
 
 
 def portfolio_job(
-    spark: SparkSession, data_dir: str, xlsx_dir: str | None = None, output_dir: str | None = None
+    spark: SparkSession, source: Source, xlsx_dir: str | None = None, output_dir: str | None = None
 ) -> DataFrame:
     """Run the main job straight from workbooks, taking each file's newest upload into one portfolio."""
-    books, uploads = Books(spark, data_dir), open_uploads(spark, data_dir, xlsx_dir)
-    return run_portfolio_job(books, output_dir or scratch_path(spark, "output"), uploads=uploads).financials
+    books, output_dir = open_books(spark, source), output_dir or scratch_path(spark, "output")
+    return run_portfolio_job(books, output_dir, uploads=books.uploads(xlsx_dir)).financials
 
 
-def workbook_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+def workbook_scorecard(spark: SparkSession, source: Source) -> DataFrame:
     """The profit overview of each already loaded workbook on its own, ranked by profit."""
-    books = Books(spark, data_dir)
+    books = open_books(spark, source)
     return scorecard.workbook_scorecard(books.entries, books.register_rows, books.projects(), books.salaries)

@@ -34,6 +34,15 @@ class ForestSettings:
     bins: int = 128
 
 
+@dataclass(frozen=True)
+class SheetNames:
+    """How a workbook's sheets are found: the timesheet by the end of its name, a register by all of it."""
+
+    timesheet_suffix: str = "Work Hour"
+    gs: str = "GS Project"
+    iss: str = "ISS Project"
+
+
 @dataclass(frozen=True)
 class Thresholds:
     """Limits beyond which a management rule fires. Rates, margins and shares are percentages."""
@@ -55,18 +64,25 @@ class Settings:
     ``status_by_color`` says which of the statuses each row color stands for.
     ``writeback`` says whether imputed amounts go to every row with the same code, or only to the
     row that lacked them.
+    ``hours_per_year`` is what an annual salary pays for.
+    ``imputed`` lets single queries and streams use estimated amounts, as the main job always does.
     """
 
     code_prefixes: Sequence[str] = PROJECT_TYPES
     register_lengths: Mapping[str, int] = field(default_factory=dict)
     status_by_color: Mapping[str, str] = field(default_factory=STATUS_BY_COLOR.copy)
     writeback: Literal["code", "row"] = "code"
+    hours_per_year: float = HOURS_PER_YEAR
+    imputed: bool = False
+    sheets: SheetNames = SheetNames()
     forest: ForestSettings = ForestSettings()
     thresholds: Thresholds = Thresholds()
 
     def __post_init__(self) -> None:
         if self.writeback not in ("code", "row"):
             raise ValueError(f"writeback must be 'code' or 'row', not {self.writeback!r}")
+        if not self.hours_per_year > 0:
+            raise ValueError("hours_per_year must be positive")
         if isinstance(self.code_prefixes, str) or not (self.code_prefixes and all(self.code_prefixes)):
             raise ValueError("code_prefixes must list at least one prefix, and no empty one")
         if not set(self.register_lengths) <= set(PROJECT_TYPES):
@@ -78,5 +94,5 @@ class Settings:
     def from_json(cls, document: str) -> "Settings":
         """Settings from a JSON object with any of these fields. An unknown name is an error."""
         given = json.loads(document)
-        forest, thresholds = ForestSettings(**given.pop("forest", {})), Thresholds(**given.pop("thresholds", {}))
-        return cls(**given, forest=forest, thresholds=thresholds)
+        parts = {"sheets": SheetNames, "forest": ForestSettings, "thresholds": Thresholds}
+        return cls(**given | {name: part(**given.get(name, {})) for name, part in parts.items()})

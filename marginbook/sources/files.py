@@ -4,7 +4,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -39,6 +39,15 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return listing.splitlines()
 
 
+def input_paths(rows: DataFrame) -> DataFrame:
+    """The ``path`` of every file that Spark has listed for a table, taken from its index within the JVM."""
+    spark = rows.sparkSession
+    iterators = spark._jvm.org.apache.commons.collections4.IteratorUtils
+    uris = iterators.toList(iterators.getIterator(rows._jdf.inputFiles()))
+    listed = spark._jsparkSession.createDataset(uris, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listed.toDF(), spark).selectExpr("url_decode(replace(value, '+', '%2B')) AS path")
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of a path, with its file system's scheme."""
     file_system, location = _locate(spark, path)

@@ -22,6 +22,7 @@ from marginbook.sources import files
 from marginbook.sources.schemas import TABLES
 from marginbook.sources.versions import BatchTable
 
+HISTORY_TABLES = PROJECTS, DEPARTMENTS, LOG = "project_snapshots", "department_snapshots", "report_log"
 IMPORT_BATCH = "import"
 REPLACEMENT = "replace_"
 BATCHES_AT_ONCE = 12
@@ -32,6 +33,18 @@ def replacement_name(report_date: date, batch: str) -> str:
     return f"{REPLACEMENT}{report_date}_{batch}"
 
 
+def without_replaced(table: BatchTable) -> DataFrame:
+    """The rows of a table with a ``report_date``, except those whose date a later batch has replaced."""
+    versions = table.versions()
+    rows = table.read(versions)
+    replacements = (version for version in versions if version.label.startswith(REPLACEMENT))
+    replaced_in = {date.fromisoformat(version.label.split("_")[1]): version.number for version in replacements}
+    if not replaced_in:
+        return rows
+    first_valid = F.map_from_arrays(F.lit(list(replaced_in)), F.lit(list(replaced_in.values())))
+    return rows.where(F.col("version") >= F.coalesce(first_valid[F.col("report_date")], F.lit(0)))
+
+
 class Batch(NamedTuple):
     """Rows to store under one date. Their ``serial`` column is unique and says in which order."""
 
@@ -52,25 +65,19 @@ class DatedTable:
         self.order = order
         self.schema = TABLES[name]
         self.id_column = next(iter(self.schema))
-        self._stored = BatchTable(spark, f"{folder}/{name}", {**self.schema, "report_month": "date"}, "report_month")
+        self.stored = BatchTable(spark, f"{folder}/{name}", {**self.schema, "report_month": "date"}, "report_month")
 
     def create(self) -> None:
         """Create the table, empty, unless it exists."""
-        files.make_folder(self.spark, self._stored.path)
+        files.make_folder(self.spark, self.stored.path)
 
     def batches(self) -> set[str]:
         """The names of the batches stored so far."""
-        return self._stored.batches()
+        return self.stored.batches()
 
     def read(self, period: Period | None = None) -> DataFrame:
         """All rows, or those of a period. Other months' files are not opened."""
-        versions = self._stored.versions()
-        rows = self._stored.read(versions)
-        replacements = (version for version in versions if version.label.startswith(REPLACEMENT))
-        replaced_in = {date.fromisoformat(version.label.split("_")[1]): version.number for version in replacements}
-        if replaced_in:
-            first_valid = F.map_from_arrays(F.lit(list(replaced_in)), F.lit(list(replaced_in.values())))
-            rows = rows.where(F.col("version") >= F.coalesce(first_valid[F.col("report_date")], F.lit(0)))
+        rows = without_replaced(self.stored)
         if period:
             months = Period(period.start.replace(day=1), period.end)
             rows = rows.where(months.holds("report_month") & period.holds())
@@ -78,13 +85,13 @@ class DatedTable:
 
     def read_batch(self, batch: str) -> DataFrame:
         """The rows that one batch added."""
-        return self._stored.read_batch(batch).select(*self.schema)
+        return self.stored.read_batch(batch).select(*self.schema)
 
     def import_rows(self, rows: DataFrame) -> None:
         """Start the table with rows from an earlier system, exactly as they are. Happens once."""
         if (stored := self.batches()) and IMPORT_BATCH not in stored:
             raise ValueError(f"{self.name} already has rows, whose ids could clash with the imported ones")
-        self._stored.append(rows.withColumn("report_month", month_start("report_date")), IMPORT_BATCH)
+        self.stored.append(rows.withColumn("report_month", month_start("report_date")), IMPORT_BATCH)
 
     def append(self, rows: DataFrame, report_date: date, batch: str | None = None) -> str:
         """Store the rows under a date, all or none, and return the name of the batch.
@@ -106,12 +113,12 @@ class DatedTable:
 
     def _last_id(self) -> int:
         """Ids rise from one group of batches to the next, so all history is read only after an empty batch."""
-        versions = self._stored.versions()
+        versions = self.stored.versions()
         if not versions:
             return 0
         highest = F.coalesce(F.max(self.id_column), F.lit(0))
-        last_id, last_filled = self._stored.read(versions[-BATCHES_AT_ONCE:]).agg(highest, F.max("version")).first()
-        return last_id if last_filled == versions[-1].number else self._stored.read(versions).agg(highest).first()[0]
+        last_id, last_filled = self.stored.read(versions[-BATCHES_AT_ONCE:]).agg(highest, F.max("version")).first()
+        return last_id if last_filled == versions[-1].number else self.stored.read(versions).agg(highest).first()[0]
 
     def _append_together(self, batches: Sequence[Batch]) -> None:
         last_id = self._last_id()
@@ -124,7 +131,7 @@ class DatedTable:
                 "report_month": F.lit(batch.report_date.replace(day=1)),
                 "created_at": F.current_timestamp(),
             }
-            self._stored.append(batch.rows.withColumns(measures | stamps), batch.name)
+            self.stored.append(batch.rows.withColumns(measures | stamps), batch.name)
 
         run_concurrently(self.spark, [partial(store, *numbered) for numbered in enumerate(batches, last_id + 1)])
 
@@ -133,13 +140,30 @@ class History:
     """The three history tables in one folder, created if absent."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.projects = DatedTable(spark, folder, "project_snapshots", REGISTER_ORDER)
-        self.departments = DatedTable(spark, folder, "department_snapshots", ["department"])
-        self.log = DatedTable(spark, folder, "report_log", ["report_type", "file_path", "summary"])
+        self.folder = folder
+        self.projects = DatedTable(spark, folder, PROJECTS, REGISTER_ORDER)
+        self.departments = DatedTable(spark, folder, DEPARTMENTS, ["department"])
+        self.log = DatedTable(spark, folder, LOG, ["report_type", "file_path", "summary"])
         self.tables = (self.projects, self.departments, self.log)
         for table in self.tables:
             table.create()
 
+    @staticmethod
+    def exists(spark: SparkSession, folder: str) -> bool:
+        """Whether a folder holds a history."""
+        return files.exists(spark, f"{folder}/{PROJECTS}")
+
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str) -> "History":
+        """An existing history, for readers, to whom a mistyped folder would give a report of zeros."""
+        if not cls.exists(spark, folder):
+            raise FileNotFoundError(f"there is no history in {folder}")
+        return cls(spark, folder)
+
+    def table(self, name: str) -> DatedTable:
+        """One of the tables by its name."""
+        return self.tables[HISTORY_TABLES.index(name)]
+
     def create_views(self) -> None:
         """Make the tables, as they are now, available to Spark SQL under their names."""
         for table in self.tables:

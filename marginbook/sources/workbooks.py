@@ -1,17 +1,19 @@
 """Uploaded workbooks: which can be loaded, which is each file's newest, and their raw rows."""
 
 from collections.abc import Callable
-from functools import cached_property
-from urllib.parse import unquote
+from dataclasses import asdict
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from marginbook.operators.joins import lookup
+from marginbook.settings import SheetNames
 from marginbook.sources import files, xlsx
 from marginbook.sources.schemas import REGISTER_CELLS, TIMESHEET_CELLS
 from marginbook.sources.scratch import materialize
-from marginbook.sources.tables import conform, constant_table, read_table
+from marginbook.sources.tables import conform, read_table
 
 ACCEPTED = "accepted"
 # For each sheet, the input table that it feeds and the cells that are kept of it.
@@ -34,7 +36,7 @@ def read_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
     """
     read = spark.read.format("binaryFile").options(pathGlobFilter="*.xlsx", recursiveFileLookup="true").load(folder)
     # Spark lists a file of zero bytes but gives no row for it, and a failed upload must not go unnoticed.
-    listed = constant_table(spark, [[unquote(uri)] for uri in read.inputFiles()], {"path": "string"})
+    listed = files.input_paths(read)
     root = files.qualified(spark, folder).rstrip("/")
     name = F.substr(F.regexp_replace("path", r"^(\w+):///", "$1:/"), F.lit(len(root) + 2)).alias("source_file")
     filled = read.select(name, F.col("modificationTime").alias("received_at"), "content")
@@ -67,9 +69,16 @@ class Uploads:
     cluster by row. ``keep`` says how the rows and verdicts are held between uses.
     """
 
-    def __init__(self, uploads: DataFrame, keep: Callable[[DataFrame], DataFrame] = materialize):
+    def __init__(
+        self,
+        uploads: DataFrame,
+        sheets: SheetNames = SheetNames(),
+        keep: Callable[[DataFrame], DataFrame] = materialize,
+        held_string_bytes: int = xlsx.HELD_STRING_BYTES,
+    ):
         self._uploads = uploads
         self._keep = keep
+        self._unpack = partial(xlsx.unpack_uploads, sheet_names=asdict(sheets), held_bytes=held_string_bytes)
 
     @cached_property
     def _unpacked(self) -> DataFrame:
@@ -78,10 +87,14 @@ class Uploads:
         cores = contents.sparkSession.sparkContext.defaultParallelism
         if contents.rdd.getNumPartitions() < cores:
             contents = contents.repartition(cores, "upload_id")
-        rows = contents.mapInArrow(xlsx.unpack_uploads, from_arrow_schema(xlsx.ROW_SCHEMA))
+        rows = self._keep(contents.mapInArrow(self._unpack, from_arrow_schema(xlsx.ROW_SCHEMA)))
+        if not (referring := rows.where("references IS NOT NULL")).isEmpty():
+            filled = self._keep(_with_shared_strings(referring, rows.where(F.col("sheet") == xlsx.SHARED_STRING)))
+            rows = rows.where("references IS NULL").unionByName(filled, allowMissingColumns=True)
+        rows = rows.where(F.col("sheet") != xlsx.SHARED_STRING)
         beyond_register = xlsx.CELLS[len(REGISTER_CELLS) :]
         rows = rows.withColumns({cell: F.when(F.col("sheet") == "timesheet", F.col(cell)) for cell in beyond_register})
-        return self._keep(rows.withColumn("is_data", (F.col("row_no") > 0) & F.coalesce(*xlsx.CELLS).isNotNull()))
+        return rows.withColumn("is_data", (F.col("row_no") > 0) & F.coalesce(*xlsx.CELLS).isNotNull())
 
     @cached_property
     def verdicts(self) -> DataFrame:
@@ -123,13 +136,36 @@ class Uploads:
 
     def newest_tables(self) -> dict[str, DataFrame]:
         """Timesheet and registers, by table name, as each file's newest accepted upload gives them."""
-        rows = self._unpacked.where("is_data").select(*RAW_ROWS).join(self.newest().drop("source_file"), "upload_id")
+        return self.tables_of(self.newest())
+
+    def tables_of(self, chosen: DataFrame) -> dict[str, DataFrame]:
+        """Timesheet and registers, by table name, of the uploads with these ids and times."""
+        rows = self._unpacked.where("is_data").select(*RAW_ROWS).join(chosen.drop("source_file"), "upload_id")
         return {table: conform(sheet_table(rows, sheet), table) for sheet, table in SHEET_TABLES.items()}
 
     def _rejections(self) -> DataFrame:
         return self.verdicts.where(F.col("verdict") != ACCEPTED).select("upload_id", "verdict")
 
 
-def open_uploads(spark: SparkSession, data_dir: str, xlsx_dir: str | None = None) -> Uploads:
+def open_uploads(
+    spark: SparkSession, data_dir: str, xlsx_dir: str | None = None, sheets: SheetNames = SheetNames()
+) -> Uploads:
     """The xlsx files in ``xlsx_dir`` if that is given, else the data folder's ``workbooks`` table."""
-    return Uploads(read_workbook_folder(spark, xlsx_dir) if xlsx_dir else read_table(spark, data_dir, "workbooks"))
+    uploads = read_workbook_folder(spark, xlsx_dir) if xlsx_dir else read_table(spark, data_dir, "workbooks")
+    return Uploads(uploads, sheets)
+
+
+def _with_shared_strings(rows: DataFrame, strings: DataFrame) -> DataFrame:
+    """Fill in the cells that refer to shared strings which their task passed on instead of holding them."""
+    own = [column for column in rows.columns if column != "references"]
+    distinct = rows.groupBy(*own, F.map_entries("references").alias("references")).agg(F.count("*").alias("copies"))
+    cells = distinct.select("*", F.inline("references").alias("column", "index"))
+    texts = strings.selectExpr("upload_id", "row_no AS index", "cell_1 AS text")
+    column, text = F.col("column"), F.col("text")
+    found = lookup(cells, texts, ["upload_id", "index"]).groupBy(distinct.columns).agg(
+        F.max(F.when(text.isNotNull(), column)).alias("widest"),
+        *(F.max(F.when(column == number, text)).alias(f"shared_{cell}") for number, cell in enumerate(xlsx.CELLS, 1)),
+    )
+    values = {cell: F.coalesce(f"shared_{cell}", cell) for cell in xlsx.CELLS}
+    values["width"] = F.greatest("width", "widest")
+    return found.withColumns(values).select(*own, F.explode(F.sequence(F.lit(1), "copies"))).select(own)

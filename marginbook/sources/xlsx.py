@@ -1,18 +1,18 @@
 """Unpacking xlsx files into rows of stored cell values, inside Spark tasks.
 
-Only the standard library is used, and sheets are streamed. What the rows mean, and whether a
-workbook is acceptable, is decided in Spark; see ``workbooks``.
+Only the standard library is used, and every part is streamed, so a task's memory does not grow with
+what a file expands to. What the rows mean, and whether a workbook is acceptable, is decided in
+Spark; see ``workbooks``.
 """
 
 import io
 import posixpath
 import string
 import sys
-from collections.abc import Iterator
-from itertools import islice
+from collections.abc import Iterator, Mapping
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
-from zipfile import BadZipFile, ZipFile
+from zipfile import ZipFile
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -20,10 +20,6 @@ from pyspark import cloudpickle
 # Sent along with the task, so that executors do not need this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# The sheets that are needed, by their names in a workbook.
-TIMESHEET_SUFFIX = "Work Hour"
-REGISTER_SHEETS = {"GS Project": "gs", "ISS Project": "iss"}
-
 CELLS = tuple(f"cell_{number}" for number in range(1, 7))
 ROW_SCHEMA = pa.schema(
     [
@@ -33,80 +29,104 @@ ROW_SCHEMA = pa.schema(
         ("row_no", pa.int64()),
         ("width", pa.int32()),
         *((cell, pa.string()) for cell in CELLS),
+        ("references", pa.map_(pa.int32(), pa.int64())),
     ]
 )
 # Stands in the sheet column of a final row, which only a file that was read to its end gets.
 END_OF_FILE = "end"
+# Stands there for a shared string that is passed on, with its index as position and its text as first cell.
+SHARED_STRING = "shared"
 FIRST_COLUMNS = {letter: number for number, letter in enumerate(string.ascii_uppercase, start=1)}
-ROWS_PER_BATCH = 10_000
+HELD_STRING_BYTES = 16 * 2**20
+BYTES_PER_BATCH = 2**21
+BYTES_PER_ROW = 200
 BYTES_PER_READ = 2**18
 
-
-def unpack_uploads(uploads: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn batches of ``upload_id``, ``source_file`` and ``content`` into batches of sheet rows."""
-    rows = (row for batch in uploads for upload in zip(*batch.columns) for row in _upload_rows(*upload))
-    while chunk := list(islice(rows, ROWS_PER_BATCH)):
-        yield pa.record_batch(list(zip(*chunk)), schema=ROW_SCHEMA)
+# The sheet, the position below the header, the values by column number, and by column number the
+# index of each shared string that is still to be looked up.
+Row = tuple[str, int, dict[int, str], dict[int, int]]
 
 
-def _upload_rows(upload_id: pa.Scalar, source_file: pa.Scalar, content: pa.Scalar) -> Iterator[tuple]:
-    upload = (upload_id.as_py(), source_file.as_py())
-    columns = range(1, len(CELLS) + 1)
+def unpack_uploads(
+    uploads: Iterator[pa.RecordBatch], sheet_names: Mapping[str, str], held_bytes: int = HELD_STRING_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """Turn batches of ``upload_id``, ``source_file`` and ``content`` into batches of sheet rows."""
+    columns, rows, size = range(1, len(CELLS) + 1), [], 0
+    for upload_id, source_file, content in (upload for batch in uploads for upload in zip(*batch.columns)):
+        upload = (upload_id.as_py(), source_file.as_py())
+        for sheet, row_no, cells, references in _readable_rows(content.as_py(), sheet_names, held_bytes):
+            rows.append((*upload, sheet, row_no, max(cells, default=0), *map(cells.get, columns), references or None))
+            size += BYTES_PER_ROW + sum(map(len, cells.values()))
+            if size >= BYTES_PER_BATCH:
+                yield pa.record_batch(list(zip(*rows)), schema=ROW_SCHEMA)
+                rows, size = [], 0
+    if rows:
+        yield pa.record_batch(list(zip(*rows)), schema=ROW_SCHEMA)
+
+
+def _readable_rows(content: bytes, sheet_names: Mapping[str, str], held_bytes: int) -> Iterator[Row]:
     try:
-        for sheet, row_no, cells in read_workbook(content.as_py()):
-            yield *upload, sheet, row_no, max(cells, default=0), *map(cells.get, columns)
-    except MemoryError:
-        raise
+        yield from read_workbook(content, sheet_names, held_bytes)
     except Exception:
         # Damaged archives and XML fail in a dozen ways, and all mean that this one file is unreadable.
+        # So does running out of memory, which takes a single cell far larger than the format allows.
         return
-    yield *upload, END_OF_FILE, 0, 0, *[None] * len(CELLS)
+    yield END_OF_FILE, 0, {}, {}
 
 
-def read_workbook(content: bytes) -> Iterator[tuple[str, int, dict[int, str]]]:
-    """The rows of the needed sheets as sheet, position below the header, and values by column number.
+def read_workbook(content: bytes, sheet_names: Mapping[str, str], held_bytes: int) -> Iterator[Row]:
+    """The rows of the needed sheets. Each that is present starts with an empty row, so that a blank one shows.
 
-    Each sheet that is present starts with an empty row, so that even a blank sheet shows.
+    The first ``held_bytes`` of the shared strings are filled in here. Any further ones are passed on
+    as rows, for Spark to join with the cells that refer to them.
     """
+    registers = {sheet_names[sheet]: sheet for sheet in ("gs", "iss")}
     with ZipFile(io.BytesIO(content)) as archive:
         (workbook,) = (path for kind, path in _links(archive, "").values() if kind == "officeDocument")
         links = _links(archive, workbook)
         parts = {}
-        for entry in ElementTree.fromstring(archive.read(workbook)).iterfind("{*}sheets/{*}sheet"):
+        for entry in _children(archive, workbook, "*/{*}sheets"):
             name = entry.get("name", "")
             (link,) = (value for attribute, value in entry.items() if attribute.endswith("}id"))
             part = archive.getinfo(links[link][1])
-            if sheet := "timesheet" if name.endswith(TIMESHEET_SUFFIX) else REGISTER_SHEETS.get(name):
+            if sheet := "timesheet" if name.endswith(sheet_names["timesheet_suffix"]) else registers.get(name):
                 parts.setdefault(sheet, part.filename)
-        if damaged := archive.testzip():
-            raise BadZipFile(damaged)
-
-        shared = [
-            _text(item)
-            for kind, path in links.values()
-            if kind == "sharedStrings"
-            for item in _children(archive, path, "{*}sst")
-        ]
+
+        string_parts = [path for kind, path in links.values() if kind == "sharedStrings"]
+        held, strings = [], 0
+        for text in (_text(item) for path in string_parts for item in _children(archive, path, "{*}sst")):
+            held_bytes -= sys.getsizeof(text)
+            if held_bytes >= 0:
+                held.append(text)
+            elif text:
+                yield SHARED_STRING, strings, {1: text}, {}
+            strings += 1
+
         for sheet, path in parts.items():
-            yield sheet, 0, {}
+            yield sheet, 0, {}, {}
             number = 0
             for row in _children(archive, path, "*/{*}sheetData"):
                 number = int(row.get("r", number + 1))
                 if not 0 < number < 2**32:
                     raise ValueError(f"row number {number}")
-                yield sheet, number - 1, _cells(row, shared)
+                yield sheet, number - 1, *_cells(row, held, strings)
+
+        # Reading a member to its end checks its CRC, which has happened to those that were parsed.
+        for path in set(archive.namelist()) - {workbook, *string_parts, *parts.values()}:
+            with archive.open(path) as member:
+                while member.read(BYTES_PER_READ):
+                    pass
 
 
 def _links(archive: ZipFile, part: str) -> dict[str, tuple[str, str]]:
     """The kind and the archive path of everything that a part points to, by link id."""
     folder, name = posixpath.split(part)
-    listing = ElementTree.fromstring(archive.read(posixpath.join(folder, "_rels", f"{name}.rels")))
     return {
         link.get("Id"): (
             posixpath.basename(link.get("Type")),
             posixpath.normpath(posixpath.join(folder, link.get("Target"))).lstrip("/"),
         )
-        for link in listing
+        for link in _children(archive, posixpath.join(folder, "_rels", f"{name}.rels"), "{*}Relationships")
     }
 
 
@@ -130,10 +150,10 @@ def _namespace(element: Element) -> str:
     return element.tag[: element.tag.find("}") + 1]
 
 
-def _cells(row: Element, shared: list[str]) -> dict[int, str]:
-    """A row's values by column number. Errors and empty text are no values."""
+def _cells(row: Element, held: list[str], strings: int) -> tuple[dict[int, str], dict[int, int]]:
+    """A row's values, and its references to strings that are not held. Errors and empty text are no values."""
     namespace = _namespace(row)
-    values, column = {}, 0
+    values, references, column = {}, {}, 0
     for cell in row.findall(namespace + "c"):
         address, kind = cell.get("r"), cell.get("t")
         if address:
@@ -146,10 +166,15 @@ def _cells(row: Element, shared: list[str]) -> dict[int, str]:
         else:
             value = cell.findtext(namespace + "v")
             if kind == "s" and value:
-                value = shared[int(value)]
+                if not 0 <= (index := int(value)) < strings:
+                    raise ValueError(f"shared string {index}")
+                if index >= len(held):
+                    references[column] = index
+                    continue
+                value = held[index]
         if value and kind != "e":
             values[column] = value
-    return values
+    return values, references
 
 
 def _text(item: Element) -> str:

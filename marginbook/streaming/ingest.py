@@ -90,7 +90,7 @@ class WorkbookIngest(Monitor):
 
     def store(self, changes: DataFrame, batch: str) -> None:
         with batch_cache() as keep:
-            uploads = Uploads(keep(changes), keep)
+            uploads = Uploads(keep(changes), self.books.settings.sheets, keep)
             self.quarantine.append(uploads.rejected(), batch)
             self.raw_rows.append(uploads.raw_rows(), batch)
             self.files.upsert(self._files(uploads), batch)

@@ -44,6 +44,11 @@ class Monitor(ABC):
         self.spark = books.spark
         self.folder = folder
 
+    def arrivals(self, files_per_batch: int) -> DataFrame:
+        """The stream that the job reads."""
+        stream = stream_table(self.spark, self.books.folder, self.source, files_per_batch)
+        return clean_entries(stream, self.books.settings.code_prefixes) if self.source == "timesheet" else stream
+
     def changes(self, stream: DataFrame) -> DataFrame:
         """The streaming transformation, whose new and updated rows go to ``store`` after each batch."""
         return stream
@@ -58,10 +63,8 @@ class Monitor(ABC):
 
     def start(self, files_per_batch: int = FILES_PER_BATCH, **trigger) -> StreamingQuery:
         """Start or resume the job, with a trigger such as ``processingTime="1 minute"``."""
-        stream = stream_table(self.spark, self.books.folder, self.source, files_per_batch)
-        if self.source == "timesheet":
-            stream = clean_entries(stream, self.books.settings.code_prefixes)
-        writer = self.changes(stream).writeStream.outputMode("update").foreachBatch(self._on_batch)
+        changes = self.changes(self.arrivals(files_per_batch))
+        writer = changes.writeStream.outputMode("update").foreachBatch(self._on_batch)
         if trigger:
             writer = writer.trigger(**trigger)
         return writer.option("checkpointLocation", f"{self.folder}/checkpoints/{self.name}").start()

@@ -8,21 +8,25 @@ from marginbook.functions.arithmetic import comparable, net_hours
 from marginbook.functions.dates import utc_day
 from marginbook.operators.costing import labor_total, measure_projects, with_pay
 from marginbook.operators.joins import lookup
-from marginbook.operators.registers import labor_budgets
+from marginbook.operators.registers import AMOUNTS, labor_budgets
 from marginbook.plans.books import Books
 from marginbook.settings import REGISTER_ORDER
 from marginbook.sources.schemas import SHEET_POSITION
 from marginbook.sources.tables import FILES_PER_BATCH
-from marginbook.sources.versions import KeyedTable
+from marginbook.sources.versions import BucketedTable, KeyedTable, touched_buckets
 from marginbook.streaming.monitor import Monitor, TotalsMonitor
 
+CODE = "project_code"
+OPENING_BATCH = "registers"
 PROJECT_COSTS = {
     "project_type": "string",
     **SHEET_POSITION,
     "project_code": "string",
+    **dict.fromkeys(AMOUNTS, "double"),
     **dict.fromkeys(("total_hours", "labor_cost", "profit", "profit_margin", "efficiency_score"), "double"),
     "last_received_at": "timestamp",
 }
+BUDGETS = {"project_code": "string", "budget": "double"}
 DAILY_COSTS = {"project_code": "string", "day": "date", "labor_cost": "double"}
 OVERRUNS = {
     "project_code": "string",
@@ -36,21 +40,24 @@ OVERRUNS = {
 class CostMonitor(TotalsMonitor):
     """Keeps every project's hours, cost, profit and margin current, from a stream of entries.
 
-    Spark's state is one row per code. Each batch rewrites only the projects whose code it touched.
+    Spark's state is one row per code. The registers are read once, into a table bucketed by code.
+    Each batch opens only the buckets, and writes only the projects, whose code it touched.
     """
 
     name = "costs"
 
     def __init__(self, books: Books, folder: str):
         super().__init__(books, folder)
-        self.projects = books.projects(status=False)
-        self.costs = KeyedTable(self.spark, f"{folder}/project_costs", PROJECT_COSTS, [*REGISTER_ORDER, "project_code"])
+        self.costs = KeyedTable(
+            self.spark, f"{folder}/project_costs", PROJECT_COSTS, [*REGISTER_ORDER, CODE], bucket_by=CODE
+        )
 
     def start(self, files_per_batch: int = FILES_PER_BATCH, **trigger) -> StreamingQuery:
-        nothing_booked = self.projects.selectExpr(
-            "*", "0D AS total_hours", "0D AS labor_cost", "timestamp(NULL) AS last_received_at"
-        )
-        self.costs.upsert(measure_projects(nothing_booked), "registers")
+        if OPENING_BATCH not in self.costs.changes.batches():
+            nothing_booked = self.books.projects(status=False).selectExpr(
+                "*", "0D AS total_hours", "0D AS labor_cost", "timestamp(NULL) AS last_received_at"
+            )
+            self.costs.upsert(measure_projects(nothing_booked), OPENING_BATCH)
         return super().start(files_per_batch, **trigger)
 
     def changes(self, stream: DataFrame) -> DataFrame:
@@ -65,10 +72,12 @@ class CostMonitor(TotalsMonitor):
         )
 
     def store(self, changes: DataFrame, batch: str) -> None:
-        self.costs.upsert(measure_projects(lookup(self.projects, changes, ["project_code"], "inner")), batch)
+        projects = self.costs.changes.read_batch(OPENING_BATCH, touched_buckets(changes, CODE))
+        booked = lookup(projects.select(*REGISTER_ORDER, CODE, *AMOUNTS), changes, [CODE], "inner")
+        self.costs.upsert(measure_projects(booked), batch)
 
     def read(self) -> DataFrame:
-        return self.costs.read()
+        return self.costs.read().drop(*AMOUNTS)
 
 
 class BudgetMonitor(Monitor):
@@ -76,7 +85,8 @@ class BudgetMonitor(Monitor):
 
     An entry that arrives out of order can move or withdraw an alert, so cost is kept per code and
     day, and each batch judges the codes that it touched afresh from all their days. Those totals
-    grow for good, so they are kept in a table and not in Spark's state.
+    grow for good, so they are kept in a table and not in Spark's state. It and the budgets are
+    bucketed by code, and a batch opens only the buckets that it touched.
     """
 
     name = "budgets"
@@ -84,19 +94,24 @@ class BudgetMonitor(Monitor):
     def __init__(self, books: Books, folder: str):
         super().__init__(books, folder)
         added = [F.sum("labor_cost").alias("labor_cost")]
-        self.daily_costs = KeyedTable(self.spark, f"{folder}/daily_costs", DAILY_COSTS, ["project_code", "day"], added)
-        self.overruns = KeyedTable(self.spark, f"{folder}/overruns", OVERRUNS, ["project_code"])
+        self.budgets = BucketedTable(self.spark, f"{folder}/budgets", BUDGETS, CODE)
+        self.daily_costs = KeyedTable(self.spark, f"{folder}/daily_costs", DAILY_COSTS, [CODE, "day"], added, CODE)
+        self.overruns = KeyedTable(self.spark, f"{folder}/overruns", OVERRUNS, [CODE], bucket_by=CODE)
+
+    def start(self, files_per_batch: int = FILES_PER_BATCH, **trigger) -> StreamingQuery:
+        if not self.budgets.batches():
+            self.budgets.append(labor_budgets(self.books.projects(status=False)).where("budget > 0"), OPENING_BATCH)
+        return super().start(files_per_batch, **trigger)
 
     def changes(self, stream: DataFrame) -> DataFrame:
         paid = with_pay(stream, self.books.salaries)
-        return paid.select("project_code", utc_day("received_at").alias("day"), "hours", "annual_salary")
+        return paid.select(CODE, utc_day("received_at").alias("day"), "hours", "annual_salary", "hours_per_year")
 
     def store(self, changes: DataFrame, batch: str) -> None:
-        self.daily_costs.upsert(changes.groupBy("project_code", "day").agg(labor_total().alias("labor_cost")), batch)
-        codes = self.daily_costs.changes.read_batch(batch).select("project_code").distinct()
-        projects = lookup(self.books.projects(status=False), codes, ["project_code"], "left_semi")
-        budgets = labor_budgets(projects).where(F.col("budget") > 0)
-        touched = self.daily_costs.read().join(codes, "project_code", "left_semi").join(budgets, "project_code")
+        self.daily_costs.upsert(changes.groupBy(CODE, "day").agg(labor_total().alias("labor_cost")), batch)
+        codes = self.daily_costs.changes.read_batch(batch).select(CODE).distinct()
+        buckets = touched_buckets(codes, CODE)
+        touched = self.daily_costs.read(buckets).join(self.budgets.read(buckets).join(codes, CODE), CODE)
         so_far = F.sum("labor_cost").over(Window.partitionBy("project_code").orderBy("day"))
         day_over_budget = F.when(comparable("so_far") > comparable("budget"), F.col("day"))
         judged = (

@@ -9,7 +9,8 @@ from marginbook.operators.joins import unseen
 from marginbook.operators.periods import alerts
 from marginbook.operators.weeks import weekly_totals
 from marginbook.plans.books import Books
-from marginbook.sources.versions import BatchTable, KeyedTable
+from marginbook.sources.history import without_replaced
+from marginbook.sources.versions import BatchTable, BucketedTable, KeyedTable, touched_buckets
 from marginbook.streaming.monitor import Monitor, TotalsMonitor, batch_cache
 
 WEEK_CODES = {"week": "string", "project_code": "string"}
@@ -35,14 +36,15 @@ class WeeklyActivity(Monitor):
     """Keeps each week's hours and exact number of active projects current, from a stream of entries.
 
     A table remembers which codes each week has had, so that a batch adds only its new ones to the
-    count. It has a row per week and code, which spreads a busy week over the cluster like any other.
+    count. It has a row per week and code, which spreads a busy week over the cluster like any other,
+    and is bucketed by week, so that a batch opens only the weeks that it names.
     """
 
     name = "weeks"
 
     def __init__(self, books: Books, folder: str):
         super().__init__(books, folder)
-        self.week_codes = BatchTable(self.spark, f"{folder}/week_codes", WEEK_CODES)
+        self.week_codes = BucketedTable(self.spark, f"{folder}/week_codes", WEEK_CODES, "week")
         added = [F.sum(figure).alias(figure) for figure in WEEKS if figure != "week"]
         self.weeks = KeyedTable(self.spark, f"{folder}/weeks", WEEKS, ["week"], added)
 
@@ -53,7 +55,8 @@ class WeeklyActivity(Monitor):
         with batch_cache() as keep:
             totals = (F.count("*").alias("entries"), F.sum("hours").alias("hours"))
             booked = keep(changes.groupBy(*WEEK_CODES).agg(*totals))
-            self.week_codes.append(unseen(booked, self.week_codes.read(), list(WEEK_CODES)).dropna(), batch)
+            known = self.week_codes.read(touched_buckets(booked, "week"))
+            self.week_codes.append(unseen(booked, known, list(WEEK_CODES)).dropna(), batch)
             new_codes = self.week_codes.read_batch(batch)
             added = booked.drop("project_code").unionByName(new_codes, allowMissingColumns=True)
             self.weeks.upsert(weekly_totals(added), batch)
@@ -105,3 +108,40 @@ class HistoryAlerts(TotalsMonitor):
 
     def read(self) -> DataFrame:
         return self.alerts.read()
+
+
+class StoredHistoryAlerts(Monitor):
+    """Keeps each report month's alerts current, from the batches that runs finish in the books' history.
+
+    The stream is that of the history's markers, so a half written batch is never seen. Each batch
+    is read once and reduced to its alerts per report date, under the batch's own name. A run that
+    replaces a date therefore takes back that date's earlier alerts, just as it does its snapshots.
+    """
+
+    name = "history-alerts"
+
+    def __init__(self, books: Books, folder: str):
+        super().__init__(books, folder)
+        self.snapshots = books.history.projects.stored
+        self.by_date = BatchTable(self.spark, f"{folder}/alerts_by_date", {**ALERTS, "report_date": "date"})
+        self.by_month = BatchTable(self.spark, f"{folder}/alerts_by_month", ALERTS)
+
+    def arrivals(self, files_per_batch: int) -> DataFrame:
+        return self.snapshots.markers()
+
+    def store(self, changes: DataFrame, batch: str) -> None:
+        seen = self.by_date.batches()
+        for version in (version for version in self.snapshots.versions() if version.label not in seen):
+            rows = self.snapshots.read([version]).withColumn("month_start", month_start("report_date"))
+            self.by_date.append(alerts(rows, by=["month_start", "report_date"]), version.label)
+        total_loss = F.sum("total_loss").cast(ALERTS["total_loss"]).alias("total_loss")
+        months = without_replaced(self.by_date).groupBy("month_start", "alert", "severity")
+        self.by_month.append(months.agg(F.sum("row_count").alias("row_count"), total_loss), batch)
+
+    def read(self) -> DataFrame:
+        return self.by_month.read(self.by_month.versions()[-1:]).drop("version")
+
+
+def history_alerts(books: Books, folder: str) -> Monitor:
+    """The alert job for the books' history, or without one for the data folder's table of snapshots."""
+    return (StoredHistoryAlerts if books.history else HistoryAlerts)(books, folder)

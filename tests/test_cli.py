@@ -9,7 +9,7 @@ from marginbook.cli import main
 from marginbook.plans.books import Books
 from marginbook.sources.database import embedded_database
 from marginbook.sources.history import History
-from marginbook.streaming.totals import WeeklyActivity
+from marginbook.streaming.totals import WeeklyActivity, history_alerts
 from tests.builders import entry, project, read_text, sheet_entry, snapshot, upload, workbook
 from tests.compare import rows_of
 
@@ -57,8 +57,27 @@ def test_import_history_then_replace_a_date(spark, command, tables, tmp_path):
     assert [(day.day, price) for day, price in stored] == [(30, 7), (31, 500)]
 
 
+def test_readers_follow_the_history_that_runs_write(spark, command, tables, tmp_path):
+    history, output = ["--history", tmp_path / "history"], ["--output", tmp_path / "out"]
+    with embedded_database(spark) as database:
+        (tmp_path / "connection.json").write_text(json.dumps({"url": database.url}))
+        for price, losses, options in [(60, [(1, 40)], []), (500, [], ["--replace"])]:
+            data = tables(gs_register=[project("GS1", price, 100)])
+            command("analyze", "--input", data, *history, *output, "--date", "2024-07-31", *options)
+
+            folder = command("query", "snapshot_as_of", "--input", data, *history, *output)
+            assert rows_of(spark.read.parquet(f"{folder}/snapshot_as_of"), "contract_price", "snapshots") == [
+                (price, 1)
+            ]
+            command("stream", "alerts", "--input", data, *history, "--state", tmp_path / "state")
+            alerts = history_alerts(Books(spark, str(tmp_path / "history")), str(tmp_path / "state")).read()
+            assert rows_of(alerts, "row_count", "total_loss") == losses
+            command("sync-database", *history, "--connection", tmp_path / "connection.json")
+            assert rows_of(spark.read.jdbc(database.url, "project_snapshots"), "contract_price") == [(price,)]
+
+
 @pytest.mark.parametrize(
-    "action, result", [("ingest", "raw_rows"), ("reload", "timesheet.parquet"), ("analyze", "tables/overview")]
+    "action, result", [("ingest", "raw_rows"), ("reload", "../merged/timesheet"), ("analyze", "tables/overview")]
 )
 def test_workbooks(command, data, tmp_path, action, result):
     folder = Path(command("workbooks", action, "--input", data, "--output", tmp_path))
@@ -132,3 +151,22 @@ def test_query_options_and_outputs(spark, command, tables, tmp_path):
     assert rows_of(spark.read.parquet(f"{folder}/persistent_losses"), "report_dates") == [(2,)]
     folder = command("query", "daily_report", *folders, "--set", "as_of=2025-02-10")
     assert "Total Profit: ¥-5.00" in read_text(f"{folder}/outputs/version=000001/reports/daily_report")
+
+
+def test_a_query_agrees_with_the_main_job_under_the_same_settings(spark, command, tables, tmp_path):
+    data = tables(
+        timesheet=[entry("FM1", 3)],
+        gs_register=[project("FM1", None, 100), project("GS2", 900, 100)],
+        row_colors=[{"color": "Blue"}],
+    )
+    settings = {"code_prefixes": ["FM"], "hours_per_year": 1040, "status_by_color": {"Blue": "Fail"}}
+    (tmp_path / "settings.json").write_text(json.dumps(settings))
+    options = ["--input", data, "--output", tmp_path / "out", "--settings", tmp_path / "settings.json"]
+
+    def first_project(path: str) -> tuple:
+        return rows_of(spark.read.parquet(path), "project_code", "status", "labor_cost", "profit")[0]
+
+    assert first_project(f"{command('analyze', *options)}/tables/project_financials") == ("FM1", "Fail", 600, 200)
+    for flags, profit in [(["--imputed"], 200), ([], -700)]:
+        folder = command("query", "project_financials", *options, *flags)
+        assert first_project(f"{folder}/project_financials") == ("FM1", "Fail", 600, profit)

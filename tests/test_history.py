@@ -4,20 +4,22 @@ import json
 from datetime import date
 from decimal import Decimal
 
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from marginbook.functions.dates import Period
 from marginbook.operators import timeline
 from marginbook.plans.backfill import backfill_snapshots, month_ends
-from marginbook.plans.books import Books
-from marginbook.queries import costing, history
+from marginbook.plans.books import Books, Inputs
+from marginbook.queries import costing, history, streams
 from marginbook.queries.common import CLOSING_DATE, CLOSING_MONTH
-from marginbook.sources.database import embedded_database
+from marginbook.sources.database import Database, embedded_database
 from marginbook.sources.history import History
 from marginbook.sources.tables import read_table
-from marginbook.sources.versions import KeyedTable
-from tests.builders import entry, project, snapshot
+from marginbook.sources.versions import KeyedTable, current_version, touched_buckets
+from tests.builders import entry, instant, project, snapshot
 from tests.compare import assert_matches_spec, rows_of, run_spec
 from tests.stops import stopped_at
 
@@ -137,6 +139,65 @@ def test_a_stopped_incremental_merge_counts_every_month_once(spark, awkward, tmp
         costing.workload_incremental_merge(spark, awkward, date(2024, 8, 1), str(tmp_path))
 
 
+@pytest.mark.parametrize("first_run_ends", ["2024-09-15", "2024-05-10"])
+def test_the_rest_of_a_month_is_merged_by_a_later_run(spark, sample, tmp_path, first_run_ends):
+    entries = pq.read_table(f"{sample}/timesheet.parquet")
+    (tmp_path / "salaries.parquet").symlink_to(f"{sample}/salaries.parquet")
+
+    def merged(rows):
+        pq.write_table(rows, tmp_path / "timesheet.parquet")
+        return costing.workload_incremental_merge(spark, str(tmp_path), output_dir=str(tmp_path / "store"))
+
+    merged(entries.filter(pc.less(entries["received_at"], instant(first_run_ends))))
+    assert_matches_spec(merged(entries), "workload_incremental_merge", sample)
+    with pytest.raises(ValueError, match="but the input has"):
+        merged(entries[1:])
+
+
+def test_a_rewrite_touches_only_the_buckets_that_were_updated(spark, tmp_path):
+    totals = [F.sum("value").alias("value")]
+    table = KeyedTable(
+        spark, str(tmp_path), {"key": "bigint", "value": "bigint"}, ["key"], totals, "key", rewrite_after=2
+    )
+    ones = spark.range(200).selectExpr("id AS key", "1L AS value")
+    for step, keys in enumerate(["true", "key = 5", "key = 5", "key = 5", "key = 6"]):
+        table.upsert(ones.where(keys), f"step {step}")
+    assert dict(rows_of(table.read())) == dict.fromkeys(range(200), 1) | {5: 4, 6: 2}
+    (bucket,) = touched_buckets(ones.where("key = 5"), "key")
+    assert [path.name for path in tmp_path.glob("version=000006/bucket=*")] == [f"bucket={bucket}"]
+    assert (5, 4) in (some := rows_of(table.read([bucket]))) and len(some) < 20
+
+
+def test_a_review_counts_the_new_rows_and_none_of_the_replaced(spark, tables, tmp_path):
+    losing = {"status": "Fail", "contract_price": 10, "profit": -5}
+    data = tables(
+        timesheet=[entry("GS1", 1, received="2024-09-30T23:59:59"), entry("GS1", 9, received="2024-10-01")],
+        gs_register=[project("GS1", 500, 100)],
+        project_snapshots=[
+            *(snapshot("GS1", day, **losing) for day in ("2024-08-01", "2024-08-31", "2024-09-29", "2024-09-30")),
+            snapshot("GS9", "2024-09-30", **losing),
+        ],
+    )
+    folders = {"output_dir": str(tmp_path / "out"), "history_dir": str(tmp_path / "history")}
+    with stopped_at("out/_finished"):
+        history.history_review_job(spark, data, **folders)
+    assert rows_of(history.history_review_job(spark, data, **folders)) == [
+        (date(2024, 8, 1), 2, 1, 10, -5, 1, 0, 2, 0, 10),
+        (date(2024, 9, 1), 2, 1, 500, 300, 1, 1, 1, 0, 5),
+        (date(2024, 10, 1), 1, 1, 500, -600, 0, 0, 1, 1, 600),
+    ]
+    changes = spark.read.parquet(f"{current_version(spark, folders['output_dir'])}/snapshot_changes")
+    assert rows_of(changes, "project_code", "turned_to_loss") == [("GS1", True)]
+
+
+def test_readers_refuse_an_absent_history(spark, empty, tmp_path):
+    for query in (history.snapshot_trends, history.period_report, streams.stream_history_alerts):
+        with pytest.raises(FileNotFoundError, match="no history"):
+            query(spark, Inputs(empty, history_dir=str(tmp_path)))
+    with pytest.raises(FileNotFoundError, match="to watch"):
+        streams.stream_history_alerts(spark, str(tmp_path))
+
+
 def test_a_keyed_table_keeps_each_keys_newest_row_through_rewrites(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), {"key": "bigint", "value": "int"}, ["key"], rewrite_after=2)
     expected = {}
@@ -179,5 +240,24 @@ def test_a_stopped_database_copy_is_completed_without_repeats(spark, awkward):
         assert rows_of(spark.read.jdbc(database.url, "project_snapshots")) == rows_of(projects)
         assert rows_of(spark.read.jdbc(database.url, "department_snapshots")) == rows_of(departments)
 
-        projects.write.jdbc(database.url, "project_snapshots", "append")
+        with pytest.raises(Exception, match="duplicate key"):
+            projects.write.jdbc(database.url, "project_snapshots", "append")
         assert database.read_period(spark, "project_snapshots", CLOSING_MONTH).count() == period.count()
+
+
+def test_a_task_that_commits_twice_does_not_stop_a_database_copy(spark, awkward):
+    sent = []
+
+    class LosesAnExecutor(Database):
+        def _insert(self, rows, table):
+            if not any(sent):
+                super()._insert(rows.limit(3), table)
+            sent.append(rows.count())
+            super()._insert(rows, table)
+
+    projects = read_table(spark, awkward, "project_snapshots")
+    with embedded_database(spark) as database:
+        for _ in range(2):
+            LosesAnExecutor(database.url, connections=1).store(projects, "project_snapshots")
+        assert rows_of(spark.read.jdbc(database.url, "project_snapshots")) == rows_of(projects)
+    assert sent[-1] == 0

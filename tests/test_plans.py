@@ -5,8 +5,9 @@ from types import SimpleNamespace
 
 import pytest
 
-from marginbook.queries import costing, departments, history, portfolio, quality
-from marginbook.sources.scratch import materialize, shared_folder
+from marginbook.queries import charts, costing, departments, history, portfolio, quality
+from marginbook.sources.scratch import interim_tables, materialize, shared_folder
+from marginbook.sources.tables import read_table
 from tests.builders import entry, project
 from tests.compare import assert_matches_spec
 
@@ -64,6 +65,33 @@ def test_task_texts_are_read_only_to_count_them(spark, awkward, final_plan):
     assert "task#" not in final_plan(portfolio.top_by_profit(spark, awkward))
 
 
+@pytest.mark.parametrize(
+    "query, unused",
+    [
+        (charts.weekly_hours, "project_text"),
+        (departments.rank_by_hours, "project_text"),
+        (departments.rank_by_hourly_cost, "project_text"),
+        (departments.departments_by_labor_cost, "project_text"),
+        (departments.department_hours_share, "project_text"),
+        (portfolio.labor_cost_share, "row_no"),
+        (portfolio.financial_highlights, "row_no"),
+    ],
+    ids=lambda value: getattr(value, "__name__", value),
+)
+def test_codes_and_colors_are_not_read_where_no_result_needs_them(spark, awkward, final_plan, query, unused):
+    assert f"{unused}#" not in final_plan(query(spark, awkward))
+
+
+def test_a_later_merge_scans_only_what_was_received_since(spark, awkward, capsys, monkeypatch, tmp_path):
+    for name in ("timesheet", "salaries"):
+        read_table(spark, awkward, name).write.parquet(str(tmp_path / f"{name}.parquet"))
+    folders = {"source": str(tmp_path), "output_dir": str(tmp_path / "store")}
+    costing.workload_incremental_merge(spark, **folders)
+    monkeypatch.setattr("marginbook.plans.incremental.materialize", lambda rows, **_: rows.explain() or rows)
+    costing.workload_incremental_merge(spark, **folders)
+    assert re.search(r"PushedFilters: \[[^\]]*GreaterThan\(received_at", capsys.readouterr().out)
+
+
 def test_top_lists_are_cut_before_the_shuffle(spark, awkward, final_plan):
     assert "TakeOrderedAndProject" in final_plan(portfolio.top_by_profit(spark, awkward))
     assert re.search(r"WindowGroupLimit .*Partial", final_plan(departments.department_top_projects(spark, awkward)))
@@ -98,6 +126,14 @@ def test_intermediate_tables_go_to_the_sessions_checkpoint_folder(spark, configu
     assert all(str(tmp_path) in path for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_interim_tables_end_with_their_block(spark, configure, tmp_path):
+    configure({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false", "spark.checkpoint.dir": str(tmp_path)})
+    with interim_tables(spark) as store:
+        result = materialize(store(spark.range(0, 3, 1, 1)))
+        assert len(list(tmp_path.rglob("*.parquet"))) == 2
+    assert len(list(tmp_path.rglob("*.parquet"))) == 1 and result.count() == 3
+
+
 def test_a_cluster_without_a_checkpoint_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -7,10 +7,12 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from marginbook.plans.books import Books
-from marginbook.queries import streams
+from marginbook.queries import costing, streams, workbooks
 from marginbook.sources.schemas import TABLES
+from marginbook.sources.versions import BucketedTable
 from marginbook.sources.workbooks import open_uploads
 from marginbook.streaming.ingest import WorkbookIngest
 from marginbook.streaming.projects import CostMonitor
@@ -151,3 +153,58 @@ def test_only_a_newer_valid_upload_displaces_the_current_one(spark, empty, tmp_p
     assert after(older, broken) == (4, 2, 2, 1, 2, 0)
     assert after(upload(workbook(), received="2024-10-05", upload_id=5)) == (5, 2, 5, 0, 0, 0)
     assert WorkbookIngest(Books(spark, inbox.data_dir), inbox.state_dir).current_rows().isEmpty()
+
+
+@pytest.mark.parametrize("name", ["stream_cost_monitor", "stream_budget_overruns", "stream_weekly_activity"])
+def test_a_small_batch_reads_one_bucket_and_no_register(spark, tables, tmp_path, monkeypatch, name):
+    inbox = Inbox(tmp_path, tables(gs_register=[project(f"GS{code}", 150, 100) for code in range(60)]), "timesheet")
+    inbox.deliver(arrow_table("timesheet", [entry(f"GS{code}", 1, week=f"7/{code}") for code in range(60)]))
+    before = set(rows_of(getattr(streams, name)(spark, inbox.data_dir, inbox.state_dir)))
+
+    opened = []
+
+    def watched(read):
+        def record(table, *arguments):
+            rows = read(table, *arguments)
+            paths = rows_of(rows.select(F.regexp_extract(F.input_file_name(), "bucket=[0-9]+", 0)).distinct())
+            opened.append(len(paths))
+            return rows
+
+        return record
+
+    for method in ("read", "read_batch"):
+        monkeypatch.setattr(BucketedTable, method, watched(getattr(BucketedTable, method)))
+    monkeypatch.delattr(Books, "register")
+    inbox.deliver(arrow_table("timesheet", [entry("GS1", 1, week="7/2")]))
+    assert len(set(rows_of(getattr(streams, name)(spark, inbox.data_dir, inbox.state_dir))) - before) == 1
+    *during_the_batch, _ = opened
+    assert set(during_the_batch) == {1}
+
+
+def test_a_refreshed_portfolio_equals_the_financials_of_the_merged_tables(spark, sample, tmp_path):
+    inbox = Inbox(tmp_path, sample, "workbooks")
+    deliveries = shuffled_thirds(sample, "workbooks")
+    refreshed = run_with_a_stop(spark, streams.stream_portfolio_refresh, inbox, deliveries, "portfolio/financials")
+    merged = workbooks.workbook_reload_merge(spark, inbox.data_dir, output_dir=inbox.data_dir)
+    assert {"replaced", "added"} <= {action for (action,) in rows_of(merged, "action")}
+    figures = refreshed.drop("upload_id")
+    assert_same_rows(rows_of(figures), rows_of(costing.project_financials(spark, inbox.data_dir), *figures.columns))
+    assert set(rows_of(refreshed, "source_file", "upload_id")) <= set(rows_of(merged, "source_file", "upload_id"))
+
+
+def test_a_replaced_version_stops_counting_for_every_file(spark, tables, tmp_path):
+    loaded = tables(
+        timesheet=[entry("GS1", 2, "Site", source_file="resent"), entry("GS1", 1), entry("GS3", 4)],
+        gs_register=[project("GS1", 900, 100), project("GS2", 900, 100, source_file="resent")],
+    )
+    inbox = Inbox(tmp_path, loaded, "workbooks")
+
+    def after(*uploads: dict) -> list[tuple]:
+        inbox.deliver(arrow_table("workbooks", list(uploads)))
+        refreshed = streams.stream_portfolio_refresh(spark, inbox.data_dir, inbox.state_dir)
+        return rows_of(refreshed, "project_code", "upload_id", "total_hours", "num_departments")
+
+    assert after(upload(b"", "resent")) == [("GS1", None, 3, 2), ("GS2", None, 0, 0)]
+    newer = upload(workbook(gs=[["GS3", "shop", 900, 100]]), "resent", "2024-10-05", upload_id=2)
+    older = upload(workbook([sheet_entry("GS1", 50)]), "resent", "2024-10-04", upload_id=3)
+    assert after(newer) == after(older, newer) == [("GS1", None, 1, 1), ("GS3", 2, 4, 1)]

@@ -3,20 +3,22 @@
 The damaged files here are made up for the tests.
 """
 
-import shutil
+import tracemalloc
 from collections import Counter, defaultdict
+from dataclasses import asdict
 from statistics import mean
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
-from marginbook.operators.upload_imputation import impute_uploads
-from marginbook.queries import imputation, reports, workbooks
-from marginbook.settings import REGISTER_ORDER
+from marginbook.queries import costing, reports, workbooks
+from marginbook.settings import REGISTER_ORDER, SheetNames
+from marginbook.sources import xlsx
+from marginbook.sources.merged import MergedFiles
 from marginbook.sources.schemas import REGISTER_CELLS, TIMESHEET_CELLS
+from marginbook.sources.tables import read_table
 from marginbook.sources.versions import current_version
-from marginbook.sources.workbooks import SHEET_TABLES, open_uploads
+from marginbook.sources.workbooks import SHEET_TABLES, Uploads, open_uploads
 from tests import plain
 from tests.awkward import awkward_tables
 from tests.builders import (
@@ -24,6 +26,7 @@ from tests.builders import (
     REGISTER_HEADER,
     TIMESHEET_HEADER,
     RawCell,
+    arrow_table,
     entry,
     project,
     sheet_entry,
@@ -34,6 +37,7 @@ from tests.builders import (
     zipped,
 )
 from tests.compare import assert_same_rows, rows_of
+from tests.stops import stopped_at
 
 FILLED = (*REGISTER_ORDER, "contract_price", "purchase_cost", "price_imputed", "cost_imputed", "method")
 
@@ -103,6 +107,32 @@ def test_a_sheet_longer_than_any_buffer_arrives_whole(spark, tables):
     assert rows_of(raw, "row_no", "cell_1", "cell_2") == [(number, code, name) for code, name, number, _ in rows]
 
 
+@pytest.mark.parametrize("held_bytes", [0, 600])
+def test_shared_strings_that_a_task_does_not_hold_are_joined_in(spark, sample, tables, held_bytes):
+    edge_cases = [workbook([[*sheet_entry("GS1", 2), last], ["", ""]]) for last in ("", "a seventh cell")]
+    sampled = pq.read_table(f"{sample}/workbooks.parquet")["content"].to_pylist()
+    rows = read_table(spark, tables(workbooks=[upload(content) for content in edge_cases + sampled]), "workbooks")
+    held, joined = Uploads(rows), Uploads(rows, held_string_bytes=held_bytes)
+    assert rows_of(joined.verdicts, "upload_id", "verdict")[:2] == [(1, "accepted"), (2, "timesheet_width")]
+    assert rows_of(joined.verdicts) == rows_of(held.verdicts)
+    assert rows_of(joined.raw_rows()) == rows_of(held.raw_rows())
+
+
+def test_memory_does_not_grow_with_the_shared_strings():
+    parts = xlsx_parts(workbook_sheets([sheet_entry("GS1", 2)]))
+    parts["xl/texts.xml"] = parts["xl/texts.xml"].replace(
+        "</sst>", f"<si><t>{'x' * 20_000}</t></si>" * 6_000 + "</sst>"
+    )
+    batches = arrow_table("workbooks", [upload(zipped(parts))]).drop_columns("received_at").to_batches()
+    tracemalloc.start()
+    sheets = Counter(
+        sheet for rows in xlsx.unpack_uploads(batches, asdict(SheetNames())) for sheet in rows["sheet"].to_pylist()
+    )
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert (sheets["timesheet"], sheets[xlsx.END_OF_FILE]) == (3, 1) and peak < 2 * xlsx.HELD_STRING_BYTES
+
+
 def test_verdicts_and_quarantine(spark, tables, tmp_path):
     sheets = workbook_sheets([sheet_entry("GS1", 2)], [["GS1", "shop", 5, 4]] * 2)
     parts = xlsx_parts(sheets)
@@ -179,12 +209,56 @@ def test_reload_replaces_whole_files_and_can_be_repeated(spark, tables, tmp_path
     ]
     assert rows_of(stored(spark, tmp_path, "quarantine"), "upload_id") == [(4,), (5,)]
 
-    once = [rows_of(stored(spark, tmp_path, f"{table}.parquet")) for table in SHEET_TABLES.values()]
-    merged = current_version(spark, str(tmp_path))
-    shutil.copy(f"{data}/workbooks.parquet", merged.removeprefix("file:"))
-    workbooks.workbook_reload_merge(spark, merged, output_dir=str(tmp_path))
-    assert current_version(spark, str(tmp_path)) != merged
-    assert [rows_of(stored(spark, tmp_path, f"{table}.parquet")) for table in SHEET_TABLES.values()] == once
+    merged = MergedFiles(spark, str(tmp_path))
+    once, written = rows_of(merged.overview()), set(tmp_path.glob("merged/**/*.parquet"))
+    assert rows_of(workbooks.workbook_reload_merge(spark, data, output_dir=str(tmp_path))) == once
+    assert set(tmp_path.glob("merged/**/*.parquet")) == written
+    assert rows_of(merged.read("timesheet"), "source_file", "hours") == [("kept", "1"), ("kept", "1"), ("old", "7")]
+
+
+def test_a_later_reload_rewrites_only_its_files_buckets_and_reaches_the_jobs(spark, tables):
+    data = tables(timesheet=[entry("GS1", 1, source_file=f"file {number}") for number in range(100)])
+    workbooks.workbook_reload_merge(spark, data, output_dir=data)
+
+    def reload(hours: int, received: str) -> list[tuple]:
+        resent = upload(workbook([sheet_entry("GS1", hours)]), "file 7", received)
+        pq.write_table(arrow_table("workbooks", [resent]), f"{data}/workbooks.parquet")
+        workbooks.workbook_reload_merge(spark, data, output_dir=data)
+        return rows_of(costing.project_workload(spark, data), "entries", "total_hours")
+
+    with stopped_at("merged/files/"):
+        reload(501, "2024-10-05")
+    assert reload(501, "2024-10-05") == reload(9, "2024-10-04") == [(100, 600)]
+    current = MergedFiles(spark, data).read("timesheet").inputFiles()
+    assert len({path.split("bucket=")[1].split("/")[0] for path in current if "version=000001" not in path}) == 1
+
+
+def test_what_each_version_changes(spark, tables):
+    def loaded(hours: str, **cells) -> dict:
+        return entry("GS1", hours, source_file="old", stage="design", **cells)
+
+    blank = entry("", None, None, None, source_file="old", task=None)
+    data = tables(
+        timesheet=[loaded("8", row_no=1), loaded("8", row_no=1), loaded("2"), loaded("2"), blank],
+        gs_register=[project("GS1", 70, 1, "", source_file="old")],
+        workbooks=[
+            upload(workbook([sheet_entry("GS1", "8.0")], iss=[["GS1", None, 70, 1]]), "old", "2024-10-03"),
+            upload(workbook([sheet_entry("GS1", 2), [], sheet_entry("GS1", 8)], [["GS1", None, 70, 1]]), "old"),
+            upload(b"junk", "old", "2024-10-02"),
+            upload(workbook([sheet_entry("GS1", 1)] * 2), "fresh"),
+            upload(workbook([sheet_entry("GS1", 1)] * 3), "fresh"),
+        ],
+    )
+    changes = workbooks.workbook_version_changes(spark, data)
+    assert rows_of(changes, "upload_id", "previous_upload_id", "sheet", "cell_6", "old_count", "new_count") == [
+        (1, 2, "gs", None, 1, 0),
+        (1, 2, "iss", None, 0, 1),
+        (1, 2, "timesheet", "2", 1, 0),
+        (1, 2, "timesheet", "8", 1, 0),
+        (1, 2, "timesheet", "8.0", 0, 1),
+        (2, None, "timesheet", "2", 2, 1),
+        (5, 4, "timesheet", "1", 2, 3),
+    ]
 
 
 def test_reload_keeps_the_columns_that_the_jobs_ignore(spark, tables, tmp_path):
@@ -192,7 +266,7 @@ def test_reload_keeps_the_columns_that_the_jobs_ignore(spark, tables, tmp_path):
     register = f"{data}/gs_register.parquet"
     pq.write_table(pq.read_table(register).append_column("remark", [["signed"]]), register)
     workbooks.workbook_reload_merge(spark, data, output_dir=str(tmp_path))
-    merged = stored(spark, tmp_path, "gs_register.parquet")
+    merged = MergedFiles(spark, str(tmp_path)).read("gs_register", {"project_code": "string", "remark": "string"})
     assert rows_of(merged, "project_code", "remark") == [("GS1", "signed"), ("GS2", None)]
 
 
@@ -259,17 +333,6 @@ def test_every_upload_is_analysed_alone(spark, request, tables, tmp_path, data):
     assert stored(spark, tmp_path, "quarantine").count() == uploads.verdicts.count() - len(expected)
 
 
-def test_an_upload_too_large_for_one_task_gets_the_distributed_forest(spark, awkward):
-    features = imputation.project_features(spark, awkward)
-    small = features.where("project_type = 'GS'")
-    both = features.withColumn("upload_id", F.lit(1).cast("bigint")).union(small.withColumn("upload_id", F.lit(2)))
-    filled = impute_uploads(both, task_projects=small.count())
-    assert filled.where("contract_price > 0 AND purchase_cost > 0").count() == both.count()
-    assert_same_rows(
-        rows_of(filled.where("upload_id = 1"), *FILLED), rows_of(imputation.impute_financials(spark, awkward), *FILLED)
-    )
-
-
 def test_the_main_job_gives_the_same_from_workbooks_as_from_tables(spark, tables):
     colors = [{"color": "Green"}]
     loaded = tables(
