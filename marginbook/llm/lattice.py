@@ -29,8 +29,8 @@ NO_EDGES = np.empty(0, np.int32)
 class Lattice:
     """All ways to cut the texts into pieces.
 
-    No piece reaches across the start of a word, so a text's lattice is the chain of its words'
-    lattices, and each distinct word is built once. A word here includes the spaces before it. Text
+    A word here ends wherever no piece can reach across, so a text's lattice is the chain of its
+    words' lattices, even in a script without spaces, and each distinct word is built once. Text
     ``t`` has the words ``bounds[t]`` to ``bounds[t + 1]``, and word ``w`` starts at node
     ``entry[w]``. Node ``n`` is left by the edges ``first[n]`` to ``first[n + 1]``. Each has a
     ``piece``, a ``target`` node or ``END``, and the ``log_prob`` that a path at ``n`` takes it.
@@ -40,7 +40,7 @@ class Lattice:
         data, offsets = arrays.bytes_and_offsets(texts)
         filled = np.diff(offsets) > 0
         data, offsets = np.insert(data, offsets[:-1][filled], SPACE), offsets + arrays.offsets_of(filled)
-        opens = (data == SPACE) & np.diff(data == SPACE, prepend=False)
+        opens = ~vocabulary.adjacent[np.roll(data, 1), data]
         opens[offsets[:-1][filled]] = True
         starts = np.flatnonzero(opens)
         self.bounds = np.searchsorted(starts, offsets)

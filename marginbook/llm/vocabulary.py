@@ -2,6 +2,7 @@
 
 import os
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,12 +18,14 @@ class Vocabulary:
     """The pieces' bytes and log probabilities by id, and a trie of those that can match text.
 
     Trie node 0 is the root. ``branches[i]`` is ``parent * 256 + byte`` and leads to node ``i + 1``;
-    ``piece_at`` gives each node's piece, or -1.
+    ``piece_at`` gives each node's piece, or -1. ``adjacent[a, b]`` says whether any of those pieces
+    has byte ``b`` right after byte ``a``.
     """
 
     spellings: pa.Array
     scores: np.ndarray
     byte_pieces: np.ndarray
+    adjacent: np.ndarray
     branches: np.ndarray
     piece_at: np.ndarray
 
@@ -49,14 +52,16 @@ def load_vocabulary(model_path: str | None = None) -> Vocabulary:
         for piece in ids
         if not any(is_kind(piece) for is_kind in special)
     }
-    if any(b" " in spelling.lstrip(b" ") for spelling in matchable.values()):
-        raise ValueError(f"{model_path} has pieces that reach from one word into the next")
+    adjacent = np.zeros((256, 256), bool)
+    for pair in {pair for spelling in matchable.values() for pair in pairwise(spelling)}:
+        adjacent[pair] = True
     spellings = matchable | {piece: bytes([byte]) for byte, piece in enumerate(byte_pieces)}
     spellings[model.unk_id()] = model.decode([model.unk_id()]).encode()
     return Vocabulary(
         pa.array([spellings.get(piece, b"") for piece in ids], pa.binary()),
         _log_probabilities(np.array([model.get_score(piece) for piece in ids]), list(matchable)),
         np.array(byte_pieces, np.int32),
+        adjacent,
         *_trie(matchable),
     )
 

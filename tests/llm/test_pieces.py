@@ -66,6 +66,7 @@ def test_samples_follow_the_law_of_drawing_without_replacement(spark, processor,
 
 def test_every_sample_decodes_to_its_whole_text(spark, corpus, processor, vocabulary):
     texts = [*ODD_TEXTS, " ", "ends in space ", " starts with one", "\U0010ffff", prose(200_000, "long")]
+    texts.append("没有空格的a1b2文本" * 20_000 + "end")
     found = queries.sampled_segmentations(spark, corpus(documents=document_rows(texts)))
     samples = defaultdict(set)
     for row in found.withColumn("decoded", decode_pieces("piece_ids", vocabulary)).toArrow().to_pylist():
