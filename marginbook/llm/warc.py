@@ -7,21 +7,25 @@ from collections.abc import Iterator
 from datetime import datetime, timezone
 from functools import partial
 from typing import NamedTuple
+from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from marginbook.llm.rows import column, repeat_rows
-from marginbook.llm.warc_records import Gap, Record, gzip_member, record_member, salvage, sha1_label
+from marginbook.llm.warc_records import Archive, FileBytes, Gap, Record, gzip_member, record_member, salvage, sha1_label
 from marginbook.operators.joins import lookup
 from marginbook.sources.scratch import interim_tables
 from marginbook.sources.sinks import write_table
 
 ARCHIVE_BYTES = 16 << 20
+WHOLE_FILE_BYTES = 64 << 20
 COMPRESSION_LEVEL = 4
 BATCH_BYTES = 4 << 20
+ENTRY_OVERHEAD_BYTES = 1024
 PAGE_ID_FIELD = "WARC-Page-ID"
 ARCHIVE_INFO = b"software: marginbook\r\nformat: WARC File Format 1.1\r\n"
 UNKNOWN_URL = "about:blank"
@@ -109,16 +113,20 @@ def write_archives(
         archives.select(F.col("archive").cast("string")).write.option("maxRecordsPerFile", 1).text(path, lineSep="\0")
 
 
-def scan_archives(spark: SparkSession, path: str) -> DataFrame:
+def scan_archives(spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
     """Every record and every gap of the plain or gzipped WARC files at a path, as ``ENTRY`` rows.
 
     ``problem`` is null for a record. For a gap it names the failed check, and ``payload`` holds the
-    quarantined bytes. ``payload_digest`` is the base 32 SHA-1 of the payload as read. No damage
-    stops the job, and an empty file has no entry. A task holds the file that it reads in memory,
-    and Spark reads none over 2 GB.
+    quarantined bytes; a long gap takes several rows. ``payload_digest`` is the base 32 SHA-1 of the
+    payload as read. No damage stops the job, and an empty file has no entry.
+
+    Spark hands tasks the files of up to ``whole_file_bytes``. A larger one is read window by window
+    through Arrow's file systems instead, so a task holds little more than one gzip member of it.
     """
-    archives = spark.read.format("binaryFile").options(**READ_OPTIONS).load(path)
-    return archives.select("path", "content").mapInArrow(_entries, from_arrow_schema(ENTRY))
+    listed = spark.read.format("binaryFile").options(**READ_OPTIONS).load(path)
+    fits = F.col("length") <= whole_file_bytes
+    archives = listed.where(fits).select("path", "content").union(listed.where(~fits).select("path", F.lit(None)))
+    return archives.mapInArrow(_entries, from_arrow_schema(ENTRY))
 
 
 def salvage_archives(spark: SparkSession, path: str, output_path: str, keep_payloads: bool = True) -> Salvaged:
@@ -233,24 +241,39 @@ def _archives(batches: Iterator[pa.RecordBatch], date: str, archive_bytes: int)
 
 def _entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows, size = [], 0
-    for batch in batches:
-        for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-            archive = content.as_py()
-            for entry in salvage(archive):
-                place = {"archive": path, "offset": entry.offset, "length": entry.length}
-                rows.append(place | _describe(entry, archive))
-                size += len(rows[-1]["payload"]) + 1024
+    for path, archive in _opened(batches):
+        for entry in salvage(archive):
+            for row in _gap_rows(entry, archive) if isinstance(entry, Gap) else [_record_row(entry)]:
+                rows.append(row | {"archive": path})
+                size += len(row["payload"]) + ENTRY_OVERHEAD_BYTES
                 if size >= BATCH_BYTES:
                     yield pa.RecordBatch.from_pylist(rows, ENTRY)
                     rows, size = [], 0
     yield pa.RecordBatch.from_pylist(rows, ENTRY)
 
 
-def _describe(entry: Record | Gap, archive: bytes) -> dict:
-    if isinstance(entry, Gap):
-        return {"problem": entry.problem, "payload": archive[entry.offset : entry.offset + entry.length]}
+def _opened(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Archive]]:
+    for path, content in (file for batch in batches for file in zip(batch["path"].to_pylist(), batch["content"])):
+        if content.is_valid:
+            yield path, content.as_py()
+        else:
+            file_system, location = FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", path), safe="/:@"))
+            with file_system.open_input_file(location) as file:
+                yield path, FileBytes(file)
+
+
+def _gap_rows(gap: Gap, archive: Archive) -> Iterator[dict]:
+    end = gap.offset + gap.length
+    for offset in range(gap.offset, end, BATCH_BYTES):
+        content = archive[offset : min(offset + BATCH_BYTES, end)]
+        yield {"offset": offset, "length": len(content), "problem": gap.problem, "payload": content}
+
+
+def _record_row(entry: Record) -> dict:
     head, payload = entry.http_head_and_payload()
     return {
+        "offset": entry.offset,
+        "length": entry.length,
         "record_type": entry.fields["warc-type"],
         "record_id": entry.fields["warc-record-id"],
         "fields": entry.fields,

@@ -7,15 +7,21 @@ import zlib
 from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
+import pyarrow as pa
+
 BLANK_LINE = b"\r\n\r\n"
 GZIP_START = b"\x1f\x8b\x08"
 GZIP_FORMAT = zlib.MAX_WBITS | 16
 VERSION_LINE = re.compile(rb"WARC/1\.[01]\r\n")
 POSSIBLE_START = re.compile(re.escape(GZIP_START) + b"|" + VERSION_LINE.pattern)
+HEADER_END = re.compile(BLANK_LINE)
 FIELD = re.compile(rb"([!-9;-~]+):([^\r\n]*(?:\r\n[ \t][^\r\n]*)*)\r\n")
 MANDATORY_FIELDS = ("warc-record-id", "warc-type", "warc-date", "content-length")
 DIGEST_ALGORITHMS = ("md5", "sha1", "sha256", "sha512")
-INFLATE_STEP_BYTES = 16 << 10
+STEP_BYTES = 16 << 10
+# Consecutive steps of a search overlap by more than anything that is searched for.
+OVERLAP_BYTES = 16
+WINDOW_BYTES = 8 << 20
 
 
 class Record(NamedTuple):
@@ -46,6 +52,26 @@ class Damage(ValueError):
     """A check on a gzip member or a record failed."""
 
 
+class FileBytes:
+    """An open file that can be sliced like bytes, while only a window of it is in memory."""
+
+    def __init__(self, file: pa.NativeFile, window_bytes: int = WINDOW_BYTES):
+        self._file, self._size, self._window_bytes = file, file.size(), window_bytes
+        self._start, self._window = 0, b""
+
+    def __len__(self) -> int:
+        return self._size
+
+    def __getitem__(self, span: slice) -> bytes:
+        start, stop, _ = span.indices(self._size)
+        if start < self._start or stop > self._start + len(self._window):
+            self._start, self._window = start, self._file.read_at(max(stop - start, self._window_bytes), start)
+        return self._window[start - self._start : stop - self._start]
+
+
+Archive = bytes | FileBytes
+
+
 def sha1_label(data: bytes) -> str:
     """A digest as WARC fields state it."""
     return "sha1:" + base64.b32encode(hashlib.sha1(data).digest()).decode()
@@ -64,31 +90,30 @@ def gzip_member(content: bytes, level: int) -> bytes:
     return deflater.compress(content) + deflater.flush()
 
 
-def salvage(archive: bytes) -> Iterator[Record | Gap]:
+def salvage(archive: Archive) -> Iterator[Record | Gap]:
     """Every valid record of a gzipped or plain archive, and the gaps between them, in order.
 
     Where a check fails, the search goes on at the next byte that looks like a gzip member or a
     version line, until one passes all checks. What was passed over is reported as one gap. Damage
     within the content of a sound member is searched past in the same way, and reported at that member.
     """
-    return _scan(archive, POSSIBLE_START)
+    return _scan(archive, inflating=True)
 
 
-def _scan(data: bytes, possible_start: re.Pattern) -> Iterator[Record | Gap]:
+def _scan(data: Archive, inflating: bool) -> Iterator[Record | Gap]:
     position, gap = 0, None
     while position < len(data):
         try:
-            if possible_start is POSSIBLE_START and data.startswith(GZIP_START, position):
+            if inflating and data[position : position + len(GZIP_START)] == GZIP_START:
                 content, end = _inflate(data, position)
-                inside = _scan(content, VERSION_LINE)
+                inside = _scan(content, inflating=False)
                 entries = (entry._replace(offset=position, length=end - position) for entry in inside)
             else:
                 entries = [_parse(data, position)]
                 end = position + entries[0].length
         except Damage as damage:
             gap = gap or Gap(position, 0, str(damage))
-            candidate = possible_start.search(data, position + 1)
-            position = candidate.start() if candidate else len(data)
+            position = _find(POSSIBLE_START if inflating else VERSION_LINE, data, position + 1)
             continue
         if gap:
             yield gap._replace(length=position - gap.offset)
@@ -98,11 +123,19 @@ def _scan(data: bytes, possible_start: re.Pattern) -> Iterator[Record | Gap]:
         yield gap._replace(length=position - gap.offset)
 
 
-def _inflate(data: bytes, position: int) -> tuple[bytes, int]:
+def _find(pattern: re.Pattern, data: Archive, position: int) -> int:
+    """Where the pattern next matches, or the end."""
+    for start in range(position, len(data), STEP_BYTES):
+        if (found := pattern.search(data[start : start + STEP_BYTES + OVERLAP_BYTES])) and found.start() < STEP_BYTES:
+            return start + found.start()
+    return len(data)
+
+
+def _inflate(data: Archive, position: int) -> tuple[bytes, int]:
     """The content of the member at a position, checked against its CRC and size, and where it ends."""
     inflater, parts = zlib.decompressobj(GZIP_FORMAT), []
     while not inflater.eof:
-        if not (step := data[position : position + INFLATE_STEP_BYTES]):
+        if not (step := data[position : position + STEP_BYTES]):
             raise Damage("gzip member is cut off")
         position += len(step)
         try:
@@ -112,29 +145,35 @@ def _inflate(data: bytes, position: int) -> tuple[bytes, int]:
     return b"".join(parts), position - len(inflater.unused_data)
 
 
-def _parse(data: bytes, start: int) -> Record:
-    if not (line := VERSION_LINE.match(data, start)):
+def _parse(data: Archive, start: int) -> Record:
+    if not (line := VERSION_LINE.match(data[start : start + OVERLAP_BYTES])):
         raise Damage("no version line")
-    fields, position = {}, line.end()
-    while line := FIELD.match(data, position):
-        # A header that was cut off runs on into the next record's, which shows by its fields coming again.
-        if (name := line[1].decode().lower()) in fields and name in MANDATORY_FIELDS:
-            break
-        value = re.sub(rb"\r\n[ \t]+", b" ", line[2]) if b"\n" in line[2] else line[2]
-        fields[name], position = value.strip().decode(errors="replace"), line.end()
-    if not data.startswith(b"\r\n", position) or not all(name in fields for name in MANDATORY_FIELDS):
-        raise Damage("header is malformed")
+    block_start = _find(HEADER_END, data, start) + len(BLANK_LINE)
+    fields = _fields(data[start + line.end() : block_start])
     if not re.fullmatch("[0-9]{1,18}", fields["content-length"]):
         raise Damage("content length is not a number")
-    end = position + 2 + int(fields["content-length"])
-    if not data.startswith(BLANK_LINE, end):
+    end = block_start + int(fields["content-length"])
+    if data[end : end + len(BLANK_LINE)] != BLANK_LINE:
         raise Damage("block does not end at its stated length")
-    block = data[position + 2 : end]
+    block = data[block_start:end]
     if not _digest_matches(fields.get("warc-block-digest", ""), block):
         raise Damage("block digest differs")
     return Record(start, end + len(BLANK_LINE) - start, fields, block)
 
 
+def _fields(header: bytes) -> dict[str, str]:
+    fields, position = {}, 0
+    while line := FIELD.match(header, position):
+        # A header that was cut off runs on into the next record's, which shows by its fields coming again.
+        if (name := line[1].decode().lower()) in fields and name in MANDATORY_FIELDS:
+            break
+        value = re.sub(rb"\r\n[ \t]+", b" ", line[2]) if b"\n" in line[2] else line[2]
+        fields[name], position = value.strip().decode(errors="replace"), line.end()
+    if header[position:] != b"\r\n" or not all(name in fields for name in MANDATORY_FIELDS):
+        raise Damage("header is malformed")
+    return fields
+
+
 def _digest_matches(label: str, block: bytes) -> bool:
     """Digests may be in base 32 or hexadecimal. One that is absent or of an unknown kind passes."""
     algorithm, _, stated = label.lower().partition(":")

@@ -5,10 +5,11 @@ import gzip
 import hashlib
 import random
 
+import pyarrow as pa
 import pytest
 
 from marginbook.llm import queries, warc
-from marginbook.llm.warc_records import Gap, Record, gzip_member, record_member, salvage
+from marginbook.llm.warc_records import STEP_BYTES, FileBytes, Gap, Record, gzip_member, record_member, salvage
 from tests.llm.corpus import ODD_TEXTS, in_order, prose, table, with_clashing_columns
 
 BLOCKS = [prose(60, number).encode() for number in range(6)]
@@ -22,6 +23,7 @@ PLAIN = [gzip.decompress(member) for member in MEMBERS]
 def salvaged(archive: bytes) -> tuple[list[bytes], list[Gap]]:
     """The blocks and gaps, which must account for every byte once."""
     entries = list(salvage(archive))
+    assert list(salvage(FileBytes(pa.BufferReader(archive), window_bytes=100))) == entries
     assert [0, *(entry.offset + entry.length for entry in entries)] == [
         *(entry.offset for entry in entries), len(archive)
     ]
@@ -61,6 +63,22 @@ def test_each_check_names_its_gap(damaged, problem):
     assert gaps[0] == (len(MEMBERS[0]), len(damaged), problem) and gaps[1].problem == "gzip member is cut off"
 
 
+def test_a_record_is_found_however_long_the_noise_before_it():
+    for length in range(2 * STEP_BYTES - 12, 2 * STEP_BYTES + 4):
+        for part in (PLAIN[0], MEMBERS[0]):
+            assert salvaged(bytes(length) + part) == (BLOCKS[:1], [(0, length, "no version line")])
+
+
+def test_large_files_are_read_in_windows_with_the_same_result(spark, tmp_path):
+    noise = bytes(warc.BATCH_BYTES + 5)
+    (tmp_path / "crawl 100%.warc.gz").write_bytes(MEMBERS[0] + noise + b"".join(MEMBERS[1:]))
+    (tmp_path / "empty.warc").touch()
+    whole, windowed = (warc.scan_archives(spark, str(tmp_path), limit).collect() for limit in (1 << 30, 0))
+    assert whole == windowed
+    assert [row.payload for row in whole if not row.problem] == BLOCKS
+    assert [row.length for row in whole if row.problem] == [warc.BATCH_BYTES, 5]
+
+
 def test_an_archive_inside_a_payload_is_not_mistaken_for_records():
     nested = record_member(
         {"WARC-Type": "resource", "WARC-Record-ID": "<urn:test:9>", "WARC-Date": "2024"}, PLAIN[0], 0
