@@ -177,10 +177,11 @@ def _token(role: int, content: str) -> int:
 
 
 def _describe(tag: str, attributes: str) -> tuple[str, bool]:
-    """An element's tag with its first name, and whether it calls itself furniture or is hidden."""
+    """An element's tag with its first name less serial numbers, and whether it is furniture or hidden."""
     if not attributes:
         return tag, tag in FURNITURE
     values = {name.lower(): value.strip("\"'") for name, value in ATTRIBUTE.findall(attributes)}
+    values["id"] = re.sub(r"[-_]\d+", "", values.get("id", ""))
     # A heading's names tell of its text or its size.
     names = "" if tag in HEADINGS else " ".join(values.get(name, "") for name in ("class", "role", "id"))
     hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "").lower()

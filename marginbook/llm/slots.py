@@ -11,6 +11,8 @@ from marginbook.llm.markup import CONTAINERS, HEADINGS, Block, Element, Page
 FIXED_TEXT_PAGES = 4
 MENU_LINKS = 3
 MENU_PROSE_SHARE = 0.2
+# Slots with at least this share of the heaviest one's usual prose win if they hold the headline.
+RIVAL_PROSE_SHARE = 1 / 3
 # A container with this share of the heaviest slot's prose directly in it is the article, and the slot a box in it.
 SURROUNDING_PROSE_SHARE = 0.2
 
@@ -46,7 +48,12 @@ def main_text(page: Page, template: Template) -> str:
         return ""
     usual = {slot: template[slot.role].prose if slot.role in template else own for slot, own in prose.items()}
 
-    slot = max(usual, key=lambda slot: (slot in articles, slot in mains, usual[slot] - fixed_prose[slot], usual[slot]))
+    # An optional part of the template can shift a nameless slot into another's role and so blur their weights.
+    marked = [slot for slot in usual if slot in articles] or [slot for slot in usual if slot in mains] or usual
+    weights = {slot: max(0, usual[slot] - fixed_prose[slot]) for slot in marked}
+    least = RIVAL_PROSE_SHARE * max(weights.values())
+    titled = {block.container for block in blocks.values() if block.element.tag == "h1"} & paragraphs.keys()
+    slot = max(marked, key=lambda slot: (slot in titled and weights[slot] >= least, weights[slot], prose[slot]))
     if slot in articles:
         parts = [articles[slot]]
     elif paragraphs[outer := next(slot.containers_around(), None)] > SURROUNDING_PROSE_SHARE * usual[slot]:
