@@ -10,8 +10,8 @@ from marginbook.functions.arithmetic import net_hours
 from marginbook.functions.dates import month_start, utc_day
 from marginbook.operators.costing import with_labor_cost
 from marginbook.operators.timesheet import parsed_once
+from marginbook.sources.buckets import KeyedTable
 from marginbook.sources.scratch import materialize
-from marginbook.sources.versions import KeyedTable
 
 KEY = ("project_code", "department")
 TOTALS = {

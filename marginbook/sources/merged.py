@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from marginbook.functions.cells import coerce_number
 from marginbook.session import run_concurrently
 from marginbook.sources import files
+from marginbook.sources.buckets import BucketedTable, all_buckets, touched_buckets
 from marginbook.sources.schemas import TABLES, Schema
 from marginbook.sources.scratch import materialize
-from marginbook.sources.versions import BUCKETS, BucketedTable, touched_buckets
 from marginbook.sources.workbooks import SHEET_TABLES, Uploads, arrival_order
 
 # The cell whose sum lets a reader check each sheet after a merge.
@@ -56,7 +56,7 @@ class MergedFiles:
         is_newer = F.col("newest").isNull() | (arrival_order() > F.col("newest"))
         offered = uploads.newest().join(listed.select("source_file", "newest"), "source_file", "left")
         winners = materialize(offered.where(is_newer).drop("newest"))
-        buckets = range(BUCKETS) if is_first else touched_buckets(winners, "source_file")
+        buckets = all_buckets(self.spark) if is_first else touched_buckets(winners, "source_file")
         if not buckets:
             return
         arrived = uploads.tables_of(winners)

@@ -9,8 +9,9 @@ from marginbook.functions.dates import month_start, utc_day
 from marginbook.operators.costing import with_labor_cost
 from marginbook.operators.joins import unseen
 from marginbook.plans.books import Books
+from marginbook.sources.buckets import KeyedTable
 from marginbook.sources.schemas import SHEET_POSITION, TABLES
-from marginbook.sources.versions import BatchTable, KeyedTable
+from marginbook.sources.versions import BatchTable
 from marginbook.sources.workbooks import ACCEPTED, RAW_ROWS, Uploads, arrival_order, sheet_cell
 from marginbook.streaming.monitor import Monitor, batch_cache
 

@@ -13,9 +13,10 @@ from marginbook.plans.books import Books
 from marginbook.plans.workbook_jobs import upload_entries, upload_projects
 from marginbook.session import run_concurrently
 from marginbook.settings import REGISTER_ORDER
+from marginbook.sources.buckets import BucketedTable, KeyedTable, touched_buckets
 from marginbook.sources.schemas import SHEET_POSITION, TABLES
 from marginbook.sources.tables import FILES_PER_BATCH
-from marginbook.sources.versions import BatchTable, BucketedTable, KeyedTable, touched_buckets
+from marginbook.sources.versions import BatchTable
 from marginbook.sources.workbooks import Uploads, arrival_order
 from marginbook.streaming.monitor import Monitor, batch_cache
 

@@ -11,9 +11,9 @@ from marginbook.operators.joins import lookup
 from marginbook.operators.registers import AMOUNTS, labor_budgets
 from marginbook.plans.books import Books
 from marginbook.settings import REGISTER_ORDER
+from marginbook.sources.buckets import BucketedTable, KeyedTable, touched_buckets
 from marginbook.sources.schemas import SHEET_POSITION
 from marginbook.sources.tables import FILES_PER_BATCH
-from marginbook.sources.versions import BucketedTable, KeyedTable, touched_buckets
 from marginbook.streaming.monitor import Monitor, TotalsMonitor
 
 CODE = "project_code"

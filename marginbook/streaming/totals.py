@@ -9,8 +9,9 @@ from marginbook.operators.joins import unseen
 from marginbook.operators.periods import alerts
 from marginbook.operators.weeks import weekly_totals
 from marginbook.plans.books import Books
+from marginbook.sources.buckets import BucketedTable, KeyedTable, touched_buckets
 from marginbook.sources.history import without_replaced
-from marginbook.sources.versions import BatchTable, BucketedTable, KeyedTable, touched_buckets
+from marginbook.sources.versions import BatchTable
 from marginbook.streaming.monitor import Monitor, TotalsMonitor, batch_cache
 
 WEEK_CODES = {"week": "string", "project_code": "string"}

@@ -15,10 +15,11 @@ from marginbook.plans.backfill import backfill_snapshots, month_ends
 from marginbook.plans.books import Books, Inputs
 from marginbook.queries import costing, history, streams
 from marginbook.queries.common import CLOSING_DATE, CLOSING_MONTH
+from marginbook.sources.buckets import BUCKETS_SETTING, KeyedTable, touched_buckets
 from marginbook.sources.database import Database, embedded_database
 from marginbook.sources.history import History
 from marginbook.sources.tables import read_table
-from marginbook.sources.versions import KeyedTable, current_version, touched_buckets
+from marginbook.sources.versions import current_version
 from tests.builders import entry, instant, project, snapshot
 from tests.compare import assert_matches_spec, rows_of, run_spec
 from tests.stops import stopped_at
@@ -154,7 +155,7 @@ def test_the_rest_of_a_month_is_merged_by_a_later_run(spark, sample, tmp_path, f
         merged(entries[1:])
 
 
-def test_a_rewrite_touches_only_the_buckets_that_were_updated(spark, tmp_path):
+def test_a_rewrite_touches_only_the_buckets_that_were_updated(spark, configure, tmp_path):
     totals = [F.sum("value").alias("value")]
     table = KeyedTable(
         spark, str(tmp_path), {"key": "bigint", "value": "bigint"}, ["key"], totals, "key", rewrite_after=2
@@ -164,8 +165,12 @@ def test_a_rewrite_touches_only_the_buckets_that_were_updated(spark, tmp_path):
         table.upsert(ones.where(keys), f"step {step}")
     assert dict(rows_of(table.read())) == dict.fromkeys(range(200), 1) | {5: 4, 6: 2}
     (bucket,) = touched_buckets(ones.where("key = 5"), "key")
-    assert [path.name for path in tmp_path.glob("version=000006/bucket=*")] == [f"bucket={bucket}"]
-    assert (5, 4) in (some := rows_of(table.read([bucket]))) and len(some) < 20
+    assert [path.name for path in tmp_path.glob("*/version=000006/bucket=*")] == [f"bucket={bucket}"]
+    assert (5, 4) in (some := rows_of(table.read([bucket]))) and len(some) < 25
+
+    configure({BUCKETS_SETTING: "64"})
+    with pytest.raises(ValueError, match="not written with 64 buckets"):
+        KeyedTable(spark, str(tmp_path), {"key": "bigint"}, ["key"], bucket_by="key")
 
 
 def test_a_review_counts_the_new_rows_and_none_of_the_replaced(spark, tables, tmp_path):

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from marginbook.plans.books import Books
 from marginbook.queries import costing, streams, workbooks
+from marginbook.sources.buckets import BucketedTable
 from marginbook.sources.schemas import TABLES
-from marginbook.sources.versions import BucketedTable
 from marginbook.sources.workbooks import open_uploads
 from marginbook.streaming.ingest import WorkbookIngest
 from marginbook.streaming.projects import CostMonitor
