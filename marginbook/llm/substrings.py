@@ -6,16 +6,19 @@ its last k - 1. A passage that several documents share is a path of repeated edg
 1. Narrow the search. Equal texts are one text from the start. Equal windows have the same least
    hash among their short runs of words (their minimizer), so only windows whose minimizer occurs
    in two texts can repeat. That loses none, and spares most of the corpus from being shuffled.
-2. Aggregate those windows into edges, each with the source coordinate of its first occurrence.
-3. Join edges at their shared nodes, which compacts every nonbranching path into one row.
-4. Join the paths to the windows they start at, which gives spans, and verify each against the
-   earliest source by a digest of the actual words at both coordinates.
+2. Aggregate those windows into edges, each with the source coordinate of its first occurrence. A
+   text that repeats itself sends each window once, and what is decided for it holds for its repeats.
+3. Join edges at their shared nodes, which compacts every nonbranching path into its two ends.
+4. Join those ends to the windows. Where a text joins a source's way and where it parts from it
+   bound a long span, which is verified by a digest of the actual words at both coordinates. Should
+   one fail, rolling hashes have collided, and the graph is built again from slower, sound digests.
 
 Edges are aggregated within tasks first and all joins can be split, so a passage may occur in any
 number of documents.
 """
 
 import hashlib
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
@@ -33,6 +36,11 @@ from marginbook.sources.scratch import Store, interim_tables, materialize, relea
 
 WINDOW_WORDS = 50
 DIGEST_BYTES = 16
+SPANS_PER_ROW = 10_000
+# Two 64-bit hashes name a k-mer, because a large corpus has enough of them for one to collide.
+KMER = ["kmer_high", "kmer_low"]
+SOURCE_SPAN = ["source", "words"]
+WINDOWS = "kmer_high long, kmer_low long, coordinate long, before long, after long"
 SPANS = "array<struct<start: long, end: long>>"
 
 
@@ -79,14 +87,16 @@ def _cuts_by_text(texts: DataFrame, k: int) -> DataFrame:
     with interim_tables(spark) as store, releasing_shuffles(spark):
         owners = store(texts.groupBy("digest").agg(F.min("id").alias("id")))
         suspects, stride = _suspects(texts, owners, k, store)
-        windows = map_texts(
-            suspects, partial(_windows, k=k, stride=stride), "kmer long, coordinate long, before long, after long"
-        )
-        paths = store(_compact(store(_repeated_edges(windows, stride)), stride))
-        spans = store(_spans_with_content(windows, paths, suspects, k, stride))
-
-        sources = spans.groupBy("content").agg(F.min("id").alias("source_id"))
-        verified = lookup(spans, sources, ["content"]).where("id > source_id")
+        for name_kmers in (_rolling_names, _digest_names):
+            windows = map_texts(suspects, partial(_windows, k=k, stride=stride, name_kmers=name_kmers), WINDOWS)
+            path_ends = store(_compact(store(_repeated_edges(windows, stride))))
+            spans = store(_with_content(store(_shared_spans(windows, path_ends, k, stride)), suspects))
+            agree = (F.min("content") == F.max("content")).alias("agree")
+            sources = store(spans.groupBy(SOURCE_SPAN).agg(F.min("id").alias("source_id"), agree))
+            if sources.where("NOT agree").isEmpty():
+                break
+
+        verified = lookup(spans, sources, SOURCE_SPAN).where("agree AND id > source_id")
         cuts = verified.groupBy("digest").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
         return materialize(owners.withColumnRenamed("id", "first_id").join(cuts, "digest", "left"))
 
@@ -110,46 +120,67 @@ def _suspects(texts: DataFrame, owners: DataFrame, k: int, store: Store) -> tupl
 
 
 def _repeated_edges(windows: DataFrame, stride: int) -> DataFrame:
-    """The k-mers of two or more texts, and whether all their occurrences come and go the same way."""
-    edges = windows.groupBy("kmer").agg(
+    """The k-mers of two or more texts, the words around their ``source``, and whether other words occur there."""
+    edges = windows.groupBy(KMER).agg(
         F.min("coordinate").alias("source"),
         F.max("coordinate").alias("last"),
-        (F.min("before") == F.max("before")).alias("one_way_in"),
-        (F.min("after") == F.max("after")).alias("one_way_out"),
+        *(F.min_by(side, "coordinate").alias(side) for side in ("before", "after")),
+        *((F.min(side) < F.max(side)).alias(f"branches_{side}") for side in ("before", "after")),
     )
     return edges.where(_serial("source", stride) < _serial("last", stride)).drop("last")
 
 
-def _compact(edges: DataFrame, stride: int) -> DataFrame:
-    """Each maximal nonbranching path as its first ``kmer`` and its number of ``edges``.
+def _compact(edges: DataFrame) -> DataFrame:
+    """The first and last edges of the nonbranching paths, which are all that a text can enter or leave by.
 
-    A node is named by its source coordinate, so an edge leads from ``source`` to ``source + 1``. A
-    path runs through a node if an edge that always goes one way ends there and an edge that is
-    always reached one way starts there. All other nodes open or close a path, and along a source
-    each opening is followed by its own closing. One join thus compacts paths of any length.
+    A node is named by its source coordinate, so an edge leads from ``source`` to ``source + 1``, and
+    one join finds the inner nodes of paths of any length. An end says whether it ``opens`` its path,
+    and by which ``onward`` word its source goes on into the next path; null if there is none.
     """
 
-    def at_node(node: str, *kept: str) -> DataFrame:
-        return edges.select(_serial("source", stride).alias("serial"), F.expr(node).alias("node"), *kept)
+    def end(side: str) -> Column:
+        return F.struct(*KMER, "source", F.col(side).alias("onward"), F.col(f"branches_{side}").alias("branches"))
 
-    arriving, leaving = at_node("source + 1", "one_way_out"), at_node("source", "one_way_in", "kmer")
-    nodes = arriving.join(leaving, ["node", "serial"], "full")
-    ends = nodes.where(~F.coalesce(F.col("one_way_out") & F.col("one_way_in"), F.lit(False)))
-    closing = F.lead("node").over(Window.partitionBy("serial").orderBy("node"))
-    return ends.select("kmer", (closing - F.col("node")).alias("edges")).where("kmer IS NOT NULL")
+    arriving = edges.select((F.col("source") + 1).alias("node"), end("after").alias("arriving"))
+    leaving = edges.select(F.col("source").alias("node"), end("before").alias("leaving"))
+    is_passed = F.col("arriving").isNotNull() & F.col("leaving").isNotNull()
+    ends = (
+        F.when(edge["branches"] | ~is_passed, edge.withField("opens", F.lit(opens))).withField(
+            "onward", F.when(is_passed, edge["onward"])
+        )
+        for edge, opens in [(F.col("arriving"), False), (F.col("leaving"), True)]
+    )
+    return arriving.join(leaving, "node", "full").select(F.inline(F.array_compact(F.array(*ends)))).drop("branches")
 
 
-def _spans_with_content(windows: DataFrame, paths: DataFrame, suspects: DataFrame, k: int, stride: int) -> DataFrame:
-    """Every occurrence of a path: ``id``, ``digest``, ``start``, ``end`` and a digest of its ``content``.
+def _shared_spans(windows: DataFrame, path_ends: DataFrame, k: int, stride: int) -> DataFrame:
+    """Every stretch that follows an earlier text, and that text's own: ``serial``, ``start``, ``end``, ``source``.
 
-    No text can enter or leave a path midway, so one that has the first edge has all of them.
+    A text that passes from path to path as the source does makes no row there. Near copies thus
+    give a few long spans each, however finely their differences branch the graph.
     """
-    entries = lookup(windows.select("kmer", "coordinate"), paths, ["kmer"], "inner")
-    start = F.col("coordinate") % stride
-    span = F.struct(start.alias("start"), (start + F.col("edges") + k - 1).alias("end"))
-    spans = entries.groupBy(_serial("coordinate", stride).alias("serial")).agg(F.collect_list(span).alias("spans"))
-    schema = "id long, digest binary, start long, end long, content binary"
-    return map_texts(suspects.drop("spans").join(spans, "serial"), _span_contents, schema)
+    own_word = F.when(F.col("opens"), F.col("before")).otherwise(F.col("after"))
+    turns = lookup(windows, path_ends, KMER, "inner").where(~own_word.eqNullSafe(F.col("onward")))
+    in_order = Window.partitionBy(_serial("coordinate", stride)).orderBy("coordinate", F.desc("opens"))
+    stretches = turns.withColumn("words", F.lead("coordinate").over(in_order) - F.col("coordinate") + k).where(
+        F.col("opens") & F.col("words").isNotNull() & (_serial("source", stride) < _serial("coordinate", stride))
+    )
+    places = stretches.withColumn("place", F.explode(F.array("coordinate", "source")))
+    start = F.col("place") % stride
+    spans = places.select(_serial("place", stride), start, start + F.col("words"), "source")
+    return spans.toDF("serial", "start", "end", "source").distinct()
+
+
+def _with_content(spans: DataFrame, suspects: DataFrame) -> DataFrame:
+    """Each span with its text's ``id`` and ``digest``, its number of ``words``, and a digest of its ``content``.
+
+    A much copied source has many different spans, which are dealt over several rows.
+    """
+    shares = spans.groupBy("serial").agg(F.ceil(F.count("*") / SPANS_PER_ROW).alias("shares"))
+    dealt = lookup(spans, shares, ["serial"]).groupBy("serial", F.pmod(F.xxhash64("start", "end"), "shares"))
+    lists = dealt.agg(F.collect_list(F.struct("start", "end", "source")).alias("spans")).select("serial", "spans")
+    schema = "id long, digest binary, start long, end long, source long, words long, content binary"
+    return map_texts(lookup(lists, suspects.drop("spans"), ["serial"], "inner"), _span_contents, schema)
 
 
 def _serial(coordinate: str, stride: int) -> Column:
@@ -180,37 +211,81 @@ def _minimizer_runs(batch: pa.RecordBatch, k: int) -> dict:
     }
 
 
-def _windows(batch: pa.RecordBatch, k: int, stride: int) -> dict:
-    """Each suspect window with the hashes of the words before and after it; 0 at a text's ends."""
+def _windows(batch: pa.RecordBatch, k: int, stride: int, name_kmers: Callable) -> dict:
+    """The suspect windows that are new to their text, with the hashes of the words before and after them.
+
+    Where the neighbouring window is not among them, the coordinate stands in, which matches no other text's.
+    """
     words = Words(batch["text"])
     hashes = words.hashes()
     row, start, end = _flat_spans(batch["spans"])
-    owner, position = np.repeat(row, end - start), arrays.ranges(start, end - start)
-    at = words.bounds[owner] + position
+    at = np.sort(arrays.ranges(words.bounds[row] + start, end - start))
+    at = at[~arrays.seen_before(_number_windows(words, hashes, at, k))]
+    owner = words.owner[at]
+    coordinate = pc.add_checked(pc.multiply_checked(batch["serial"], stride).take(owner), at - words.bounds[owner])
     neighbours = np.append(hashes.view(np.int64), 0)
-    return {
-        "kmer": arrays.rolling_hashes(hashes, k)[at].view(np.int64),
-        "coordinate": pc.add_checked(pc.multiply_checked(batch["serial"], stride).take(owner), position),
-        "before": np.where(position > 0, neighbours[at - 1], 0),
-        "after": np.where(position + k < words.counts[owner], neighbours[at + k], 0),
+    return dict(zip(KMER, name_kmers(words, hashes, at, k))) | {
+        "coordinate": coordinate,
+        "before": np.where(np.diff(at + owner, prepend=-2) == 1, neighbours[at - 1], coordinate),
+        "after": np.where(np.diff(at + owner, append=-2) == 1, neighbours[at + k], coordinate),
     }
 
 
+def _number_windows(words: Words, hashes: np.ndarray, at: np.ndarray, k: int) -> np.ndarray:
+    """Equal numbers for the windows that one text has more than once. Digests confirm what hashes suggest."""
+    owner = words.owner[at]
+    numbers = arrays.number_values(arrays.rolling_hashes(hashes, k)[at] ^ arrays.scramble(owner))
+    alike = np.flatnonzero(np.bincount(numbers)[numbers] > 1)
+    contents = arrays.number_values(pa.array(_digests(words, at[alike], at[alike] + k), pa.binary()))
+    numbers[alike] = len(at) + contents * len(words.counts) + owner[alike]
+    return arrays.number_values(numbers)
+
+
+def _rolling_names(words: Words, hashes: np.ndarray, at: np.ndarray, k: int) -> list[np.ndarray]:
+    return [arrays.rolling_hashes(values, k)[at].view(np.int64) for values in (hashes, arrays.scramble(hashes))]
+
+
+def _digest_names(words: Words, hashes: np.ndarray, at: np.ndarray, k: int) -> list[np.ndarray]:
+    return list(np.frombuffer(b"".join(_digests(words, at, at + k)), "<i8").reshape(-1, len(KMER)).T)
+
+
+def _digests(words: Words, first: np.ndarray, after: np.ndarray) -> list[bytes]:
+    """The SHA-256 of each run of words, shortened, whatever white space parts them."""
+    data, offsets = words.spaced()
+    places = zip(offsets[first].tolist(), offsets[after].tolist())
+    return [hashlib.sha256(data[low:high]).digest()[:DIGEST_BYTES] for low, high in places]
+
+
 def _span_contents(batch: pa.RecordBatch) -> dict:
     words = Words(batch["text"])
-    data, offsets = words.spaced()
     row, start, end = _flat_spans(batch["spans"])
-    places = zip(offsets[words.bounds[row] + start].tolist(), offsets[words.bounds[row] + end].tolist())
-    contents = [hashlib.sha256(data[low:high]).digest()[:DIGEST_BYTES] for low, high in places]
-    keys = {name: batch[name].take(row) for name in ("id", "digest")}
-    return keys | {"start": start, "end": end, "content": pa.array(contents, pa.binary())}
+    contents = _digests(words, words.bounds[row] + start, np.minimum(words.bounds[row] + end, words.bounds[row + 1]))
+    return {name: batch[name].take(row) for name in ("id", "digest")} | {
+        "start": start,
+        "end": end,
+        "source": batch["spans"].flatten().field("source"),
+        "words": end - start,
+        "content": pa.array(contents, pa.binary()),
+    }
+
+
+def _windows_to_cut(texts: pa.Array, spans: pa.Array, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The row and position of every window that lies in a span, or that its text repeats from one."""
+    rows = np.unique(pc.list_parent_indices(spans))
+    words = Words(texts.take(rows))
+    row, start, end = _flat_spans(spans.take(rows))
+    at = words.windows(k)
+    numbers = _number_windows(words, words.hashes(), at, k)
+    in_span = arrays.covered(words.bounds[row] + start, words.bounds[row] + end - k + 1, len(words.starts))[at]
+    at = at[np.isin(numbers, numbers[in_span], kind="table")]
+    return rows[words.owner[at]], at - words.bounds[words.owner[at]]
 
 
 def _cut(texts: pa.Array, spans: pa.Array, is_copy: pa.Array, window_words: int) -> pa.Array:
-    """Remove the spans, and all words of a later copy of a text that has a window."""
+    """Remove the spans and their repeats, and all words of a later copy of a text that has a window."""
     words = Words(texts)
-    row, start, end = _flat_spans(spans)
-    removed = arrays.covered(words.bounds[row] + start, words.bounds[row] + end, len(words.starts))
+    row, start = _windows_to_cut(texts, spans, window_words)
+    removed = arrays.covered(words.bounds[row] + start, words.bounds[row] + start + window_words, len(words.starts))
     removed |= (is_copy.to_numpy(zero_copy_only=False) & (words.counts >= window_words))[words.owner]
 
     gone = np.flatnonzero(removed)
