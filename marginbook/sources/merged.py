@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from marginbook.functions.cells import coerce_number
 from marginbook.session import run_concurrently
-from marginbook.sources import files
 from marginbook.sources.buckets import BucketedTable, all_buckets, touched_buckets
 from marginbook.sources.schemas import TABLES, Schema
 from marginbook.sources.scratch import materialize
@@ -38,7 +37,7 @@ class MergedFiles:
 
     def exists(self) -> bool:
         """Whether a merge has finished in the folder."""
-        return files.exists(self.spark, f"{self.folder}/merged/files/_finished")
+        return bool(self._files.batches())
 
     def read(self, name: str, schema: Schema | None = None) -> DataFrame:
         """A merged table, by default without the columns that the jobs ignore."""
