@@ -121,7 +121,8 @@ def scan_archives(spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_
     payload as read. No damage stops the job, and an empty file has no entry.
 
     Spark hands tasks the files of up to ``whole_file_bytes``. A larger one is read window by window
-    through Arrow's file systems instead, so a task holds little more than one gzip member of it.
+    through Arrow's file systems instead. Large gzip members are inflated by windows too, so beyond
+    those a task holds little more than one record.
     """
     listed = spark.read.format("binaryFile").options(**READ_OPTIONS).load(path)
     fits = F.col("length") <= whole_file_bytes

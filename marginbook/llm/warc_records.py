@@ -69,7 +69,35 @@ class FileBytes:
         return self._window[start - self._start : stop - self._start]
 
 
-Archive = bytes | FileBytes
+class MemberBytes:
+    """The content of a large gzip member, to be sliced like bytes while only a few windows are in memory.
+
+    Every window after the ``head`` has a mark, the position and state of the inflater at its start,
+    from which it is inflated again when it is wanted.
+    """
+
+    def __init__(self, archive: "Archive", head: bytes, marks: list[tuple], size: int):
+        self._archive, self._head, self._marks, self._size = archive, head, marks, size
+        self._recent: dict[int, bytes] = {}
+
+    def __len__(self) -> int:
+        return self._size
+
+    def __getitem__(self, span: slice) -> bytes:
+        start, stop, _ = span.indices(self._size)
+        width = len(self._head)
+        bases = range(start - start % width, stop, width) if start < stop else ()
+        return b"".join(self._window(base // width)[max(start - base, 0) : stop - base] for base in bases)
+
+    def _window(self, number: int) -> bytes:
+        if number and number not in self._recent:
+            position, inflater = self._marks[number - 1]
+            self._recent = {near: window for near, window in self._recent.items() if abs(near - number) == 1}
+            self._recent[number], _ = _inflate_window(self._archive, position, inflater.copy())
+        return self._recent[number] if number else self._head
+
+
+Archive = bytes | FileBytes | MemberBytes
 
 
 def sha1_label(data: bytes) -> str:
@@ -95,7 +123,7 @@ def salvage(archive: Archive) -> Iterator[Record | Gap]:
 
     Where a check fails, the search goes on at the next byte that looks like a gzip member or a
     version line, until one passes all checks. What was passed over is reported as one gap. Damage
-    within the content of a sound member is searched past in the same way, and reported at that member.
+    within the content of a sound member is searched past in the same way, and reported once, at that member.
     """
     return _scan(archive, inflating=True)
 
@@ -106,8 +134,7 @@ def _scan(data: Archive, inflating: bool) -> Iterator[Record | Gap]:
         try:
             if inflating and data[position : position + len(GZIP_START)] == GZIP_START:
                 content, end = _inflate(data, position)
-                inside = _scan(content, inflating=False)
-                entries = (entry._replace(offset=position, length=end - position) for entry in inside)
+                entries = _member_entries(content, position, end - position)
             else:
                 entries = [_parse(data, position)]
                 end = position + entries[0].length
@@ -123,6 +150,14 @@ def _scan(data: Archive, inflating: bool) -> Iterator[Record | Gap]:
         yield gap._replace(length=position - gap.offset)
 
 
+def _member_entries(content: Archive, offset: int, length: int) -> Iterator[Record | Gap]:
+    is_reported = False
+    for entry in _scan(content, inflating=False):
+        if isinstance(entry, Record) or not is_reported:
+            yield entry._replace(offset=offset, length=length)
+        is_reported |= isinstance(entry, Gap)
+
+
 def _find(pattern: re.Pattern, data: Archive, position: int) -> int:
     """Where the pattern next matches, or the end."""
     for start in range(position, len(data), STEP_BYTES):
@@ -131,18 +166,34 @@ def _find(pattern: re.Pattern, data: Archive, position: int) -> int:
     return len(data)
 
 
-def _inflate(data: Archive, position: int) -> tuple[bytes, int]:
-    """The content of the member at a position, checked against its CRC and size, and where it ends."""
-    inflater, parts = zlib.decompressobj(GZIP_FORMAT), []
+def _inflate(data: Archive, position: int) -> tuple[Archive, int]:
+    """The content of the member at a position, checked against its CRC and size, and where it ends.
+
+    An archive that was gzipped as a whole is one member, so its content need not fit in memory.
+    """
+    inflater = zlib.decompressobj(GZIP_FORMAT)
+    head, position = _inflate_window(data, position, inflater)
+    marks, size = [], len(head)
     while not inflater.eof:
+        marks.append((position, inflater.copy()))
+        window, position = _inflate_window(data, position, inflater)
+        size += len(window)
+    return MemberBytes(data, head, marks, size) if marks else head, position
+
+
+def _inflate_window(data: Archive, position: int, inflater) -> tuple[bytes, int]:
+    """The next ``WINDOW_BYTES`` of a member's content, or its rest, and the position to go on from."""
+    parts, room = [], WINDOW_BYTES
+    while room and not inflater.eof:
         if not (step := data[position : position + STEP_BYTES]):
             raise Damage("gzip member is cut off")
-        position += len(step)
         try:
-            parts.append(inflater.decompress(step))
+            parts.append(inflater.decompress(step, room))
         except zlib.error as error:
             raise Damage("gzip member is corrupt") from error
-    return b"".join(parts), position - len(inflater.unused_data)
+        position += len(step) - len(inflater.unused_data if inflater.eof else inflater.unconsumed_tail)
+        room -= len(parts[-1])
+    return b"".join(parts), position
 
 
 def _parse(data: Archive, start: int) -> Record:

@@ -4,11 +4,12 @@ import base64
 import gzip
 import hashlib
 import random
+import tracemalloc
 
 import pyarrow as pa
 import pytest
 
-from marginbook.llm import queries, warc
+from marginbook.llm import queries, warc, warc_records
 from marginbook.llm.warc_records import STEP_BYTES, FileBytes, Gap, Record, gzip_member, record_member, salvage
 from tests.llm.corpus import ODD_TEXTS, in_order, prose, table, with_clashing_columns
 
@@ -87,6 +88,31 @@ def test_an_archive_inside_a_payload_is_not_mistaken_for_records():
     assert [entry.block for entry in salvage(gzip_member(b"".join(PLAIN), 6))] == BLOCKS
 
 
+@pytest.mark.parametrize("window_bytes", [97, len(PLAIN[0]), len(b"".join(PLAIN)) + 10])
+def test_an_archive_gzipped_as_a_whole_is_salvaged_and_quarantined_once(monkeypatch, window_bytes):
+    monkeypatch.setattr(warc_records, "WINDOW_BYTES", window_bytes)
+    whole = gzip_member(b"".join([PLAIN[0], b"noise", PLAIN[1], b"noise", *PLAIN[2:]]), 6)
+    entries = list(salvage(whole + whole[:-1] + b"\x07" + MEMBERS[0] + whole[:-9]))
+    assert [entry.block for entry in entries if isinstance(entry, Record)] == [*BLOCKS, BLOCKS[0]]
+    assert [entry for entry in entries if isinstance(entry, Gap)] == [
+        (0, len(whole), "no version line"),
+        (len(whole), len(whole), "gzip member is corrupt"),
+        (2 * len(whole) + len(MEMBERS[0]), len(whole) - 9, "gzip member is cut off"),
+    ]
+
+
+def test_memory_does_not_grow_with_what_a_member_expands_to():
+    fields = {"WARC-Type": "resource", "WARC-Record-ID": "<urn:test:0>", "WARC-Date": "2024"}
+    archive = gzip_member(gzip.decompress(record_member(fields, bytes(1 << 20), 1)) * 128, 1)
+    tracemalloc.start()
+    try:
+        sizes = [len(entry.block) for entry in salvage(archive)]
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert sizes == [1 << 20] * 128 and peak < 6 * warc_records.WINDOW_BYTES
+
+
 def test_pages_survive_and_damage_is_quarantined(spark, tmp_path):
     htmls = [prose(300, number % 40) for number in range(60)]
     pages = table(spark, "pages", [(number, f"https://a.example/{number}", html) for number, html in enumerate(htmls)])
