@@ -19,6 +19,8 @@ MARKUP = re.compile(
     re.DOTALL,
 )
 ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+# Python refuses to read a number of thousands of digits, and eight already name no character.
+LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 # Kinds of HTML elements: those whose content is not text, that have no content, that group blocks,
 # that are blocks of text or parts of them, and that surround an article without belonging to it.
@@ -45,7 +47,7 @@ FURNITURE_WORDS = {
 }
 NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 # Class names such as has-sidebar or tag-cookies describe an element's surroundings or topic, not the element.
-DESCRIBING = re.compile(r"\S*\b(?:category|has|no|tag|with)[-_]\S*")
+DESCRIBING = re.compile(r"(?<!\S)\S*\b(?:category|has|no|tag|with)[-_]\S*")
 
 
 @dataclass(eq=False, slots=True)
@@ -112,7 +114,7 @@ class Page:
 
     def _add_text(self, text: str) -> None:
         if text:
-            self._text.append(unescape(text))
+            self._text.append(unescape(LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text)
             self._link_chars += len(self._text[-1]) * self._in_link
 
     def _start(self, tag: str, attributes: str) -> None:

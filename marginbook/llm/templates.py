@@ -45,7 +45,8 @@ def extract_main_text(
     """Add to every row its article as one line of text, read from the whole page.
 
     Character references are decoded, white space becomes one space, and blocks are joined in page
-    order. ``templates`` are deduced from these pages unless earlier ones are given.
+    order. Bytes that are not UTF-8 become U+FFFD. ``templates`` are deduced from these pages unless
+    earlier ones are given.
 
     A null or empty page, or one without an article, gives empty text. Pages without a host form
     one group. A page whose host has no template is read by its own markup. Repeated rows all stay.
@@ -54,7 +55,7 @@ def extract_main_text(
     if templates is None:
         templates = deduce_templates(pages, url_column, html_column)
     rows = lookup(wrapped(pages, host=_host(url_column)), materialize(_by_host(templates)), ["host"])
-    text = text_function(_main_texts, "string")(F.col("row")[html_column], "host", "template")
+    text = text_function(_main_texts, "string")(F.make_valid_utf8(F.col("row")[html_column]), "host", "template")
     own = (F.col("row")[name].alias(name) for name in pages.columns if name.lower() != result_column.lower())
     return rows.select(*own, text.alias(result_column))
 
@@ -66,7 +67,7 @@ def deduce_templates(pages: DataFrame, url_column: str = "url", html_column: str
     page order, and where it usually lies: after token ``parent_slot`` (from 1) of class
     ``parent_id``, or at the root if those are null. Equal pages of a host count once.
     """
-    parsed = text_function(_tokens, TOKENS)(column(html_column))
+    parsed = text_function(_tokens, TOKENS)(F.make_valid_utf8(column(html_column)))
     tokenized = pages.select(_host(url_column), F.xxhash64(column(html_column)), parsed).toDF("host", "page", "parsed")
     with interim_tables(pages.sparkSession) as store, releasing_shuffles(pages.sparkSession):
         tokenized = store(tokenized.dropDuplicates(["host", "page"]).select("host", "page", "parsed.*"))
