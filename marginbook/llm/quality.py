@@ -11,12 +11,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marginbook.llm import arrays
 from marginbook.llm.rows import bounded_sample, column, wrapped
 from marginbook.llm.words import NEWLINE, Words, text_function
+from marginbook.operators.joins import lookup
 from marginbook.operators.percentiles import exact_percentiles
 from marginbook.sources.scratch import interim_tables, materialize
 
@@ -25,6 +27,7 @@ PAIRS_PER_EXAMPLE = 8
 PENALTY = 1e-3
 STEPS = 300
 KEEP_SCORE = 0.3
+SIDES = ("winner", "loser")
 
 WORD_BUCKETS = 128
 BYTE_KINDS = (
@@ -44,7 +47,7 @@ LEAST_DEVIATION = 0.02
 
 @dataclass(frozen=True)
 class Ranker:
-    """Feature weights, scaled so that a strength is the log odds of a good label among the labelled."""
+    """Feature weights, scaled so that strengths are log odds: of a good label, or of beating an average text."""
 
     weights: np.ndarray
     offset: float
@@ -87,15 +90,39 @@ def fit_ranker(
             bounded_sample(labelled.where(F.col("good") == label), "id", total, max_examples // 2, seed)
             for label, total in totals.items()
         )
-        chosen = texts.join(F.broadcast(good.union(bad)), "id")
-        examples = chosen.groupBy("id", "good").agg(F.min("text").alias("text"))
-        described = text_function(_feature_lists, "array<float>")("text")
-        sample = examples.select("good", F.xxhash64("text").alias("order"), described.alias("features")).toArrow()
+        matrix, is_good = _examples(texts, good.union(bad), "good")
+    return _fit(matrix, is_good.to_numpy(), totals[True] / sum(totals.values()), seed)
 
-    # Ordered by their texts, the examples pair up alike whatever their ids and the table's layout.
-    sample = sample.sort_by([("order", "ascending"), ("good", "ascending")])
-    matrix = sample["features"].combine_chunks().flatten().to_numpy().reshape(len(sample), -1)
-    return _fit(matrix, sample["good"].to_numpy(), totals[True] / sum(totals.values()), seed)
+
+def fit_ranker_to_pairs(
+    documents: DataFrame,
+    preferences: DataFrame,
+    max_pairs: int = MAX_EXAMPLES // 2,
+    seed: int = 0,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+) -> Ranker:
+    """Learn from judged pairs, each a row with the ids of its ``winner`` and its ``loser``.
+
+    The fit takes a seeded sample of at most ``max_pairs`` distinct pairs. A pair counts as often as
+    it is listed, so judges may disagree. Pairs with a null or unknown id, or the same id twice, are
+    ignored, and without any other all texts get the strength 0. Pairs do not say how many documents
+    are bad: the average judged one gets the strength 0, so give a ``reject_share`` when filtering.
+    """
+    texts = documents.select(column(id_column).alias("id"), column(text_column).alias("text"))
+    pairs = preferences.select(*(F.col(side).try_cast(texts.schema["id"].dataType).alias(side) for side in SIDES))
+    pairs = pairs.where("winner <> loser").groupBy(*SIDES).agg(F.count("*").alias("votes"))
+    for side in SIDES:
+        pairs = lookup(pairs, texts.select(F.col("id").alias(side)).distinct(), [side], "left_semi")
+    with interim_tables(documents.sparkSession) as store:
+        pairs = store(pairs.withColumn("pair", F.struct(*SIDES)))
+        drawn = store(bounded_sample(pairs, "pair", pairs.count(), max_pairs, seed))
+        if not len(sample := drawn.toArrow().sort_by([(side, "ascending") for side in SIDES])):
+            return Ranker(np.zeros(1), 0.0)
+        matrix, ids = _examples(texts, drawn.select(F.explode(F.array(*SIDES)).alias("id")).distinct(), "id")
+    winners, losers = (pc.index_in(sample[side], ids).to_numpy() for side in SIDES)
+    weights = _feature_weights(matrix, winners, losers, sample["votes"].to_numpy())
+    return Ranker(weights, -float((matrix @ weights).mean()))
 
 
 def score_documents(
@@ -141,17 +168,22 @@ def keep_good(
     return rows.where(F.col("strength") >= threshold).select("row.*")
 
 
-def bradley_terry_weights(matrix: np.ndarray, winners: np.ndarray, losers: np.ndarray) -> np.ndarray:
+def bradley_terry_weights(
+    matrix: np.ndarray, winners: np.ndarray, losers: np.ndarray, votes: np.ndarray | int = 1
+) -> np.ndarray:
     """Minimise the penalised mean of ``log(1 + exp(-w . (x_winner - x_loser)))`` by accelerated descent.
 
-    The differences are never stored: a pair's margin is the difference of its rows' strengths.
+    Each pair counts ``votes`` times. The differences are never stored: a pair's margin is the
+    difference of its rows' strengths.
     """
+    importance = votes / np.mean(votes)
 
     def margins(weights: np.ndarray) -> np.ndarray:
         strengths = matrix @ weights.astype(matrix.dtype)
         return strengths[winners] - strengths[losers]
 
     def mean_difference(factors: np.ndarray) -> np.ndarray:
+        factors = factors * importance
         per_row = np.bincount(winners, factors, len(matrix)) - np.bincount(losers, factors, len(matrix))
         return (per_row.astype(matrix.dtype) @ matrix).astype(np.float64) / len(winners)
 
@@ -204,12 +236,29 @@ def features(texts: pa.Array) -> np.ndarray:
     return np.hstack([np.column_stack(shape), np.sqrt(byte_shares), np.sqrt(bucket_shares)])
 
 
-def _fit(matrix: np.ndarray, is_good: np.ndarray, good_share: float, seed: int) -> Ranker:
+def _examples(texts: DataFrame, chosen: DataFrame, tag: str) -> tuple[np.ndarray, pa.ChunkedArray]:
+    """The features of a bounded choice of ids, and each one's value in the column ``tag``."""
+    examples = texts.join(F.broadcast(chosen), "id").groupBy(chosen.columns).agg(F.min("text").alias("text"))
+    described = text_function(_feature_lists, "array<float>")("text")
+    sample = examples.select(tag, F.xxhash64("text").alias("order"), described.alias("features")).toArrow()
+    # Ordered by their texts, the examples pair up alike whatever their ids and the table's layout.
+    sample = sample.sort_by([("order", "ascending"), (tag, "ascending")])
+    return sample["features"].combine_chunks().flatten().to_numpy().reshape(len(sample), -1), sample[tag]
+
+
+def _feature_weights(
+    matrix: np.ndarray, winners: np.ndarray, losers: np.ndarray, votes: np.ndarray | int = 1
+) -> np.ndarray:
+    """Weights for the features as they are, fitted on standardised ones."""
     scale = np.where(np.arange(matrix.shape[1]) < SHAPE_FEATURES, 1, DETAIL_SCALE) / (matrix.std(0) + LEAST_DEVIATION)
     scaled = (matrix - matrix.mean(0)) * scale.astype(np.float32)
+    return bradley_terry_weights(scaled, winners, losers, votes) * scale
+
+
+def _fit(matrix: np.ndarray, is_good: np.ndarray, good_share: float, seed: int) -> Ranker:
     random, pairs = np.random.default_rng(seed % (1 << 64)), PAIRS_PER_EXAMPLE * len(matrix)
     winners, losers = (random.choice(np.flatnonzero(side), pairs) for side in (is_good, ~is_good))
-    weights = bradley_terry_weights(scaled, winners, losers) * scale
+    weights = _feature_weights(matrix, winners, losers)
     slope, offset = _calibration(matrix @ weights, is_good, good_share)
     return Ranker(weights * slope, offset)
 

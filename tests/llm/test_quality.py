@@ -32,6 +32,20 @@ def test_pairwise_fitting_recovers_the_weights_behind_the_preferences():
     assert fitted == pytest.approx(weights, abs=0.08)
 
 
+def test_judged_pairs_teach_the_ranking_and_the_majority_of_judges_wins(spark):
+    texts = [junk(number) if number % 2 else prose(60 + number, number) for number in range(120)]
+    documents = with_clashing_columns(table(spark, "documents", document_rows(texts)))
+    right = [(number, number + 1) for number in range(0, 80, 2)]
+    useless = [(None, 1), (2, 2), (999, 0)]
+    judged = [*right * 3, *(pair[::-1] for pair in right), *useless]
+
+    ranker = quality.fit_ranker_to_pairs(documents, spark.createDataFrame(judged, "winner int, loser int"))
+    kept = quality.keep_good(documents.where("doc_id >= 80"), ranker, reject_share=0.5)
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(80, 120, 2))
+    untaught = quality.fit_ranker_to_pairs(documents, spark.createDataFrame(useless, "winner int, loser int"))
+    assert not untaught.weights.any()
+
+
 def test_held_out_accuracy_without_looking_at_held_out_labels(spark, sample, corpus):
     scores = {row.doc_id: row for row in queries.quality_scores(spark, sample).collect()}
     documents, labels = (pq.read_table(f"{sample}/{name}.parquet").to_pylist() for name in ("documents", "labels"))
