@@ -2,13 +2,14 @@
 
 Two fingerprints within ``d`` bits agree on at least one of ``d + 1`` bit blocks. Distinct
 fingerprints are therefore sharded by each block in turn, and a shard's trees need to reach only the
-probes of the same shard rather than those of the whole corpus. No link is lost, and the work grows
-with the corpus instead of with its square.
+probes of the same shard rather than those of the whole corpus. That holds for any division of the
+bits, so a shard that near copies crowd is sharded again by other blocks. No link is lost.
 """
 
 import math
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,13 +26,22 @@ from marginbook.sources.scratch import Store, interim_tables, materialize
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
 SHINGLE_SEED = 42
-# Shards are a sixteenth of this on average; one that outgrows it is divided among several trees.
 TREE_NODES = 16_384
+# An average shard fills this share of a tree, so only a crowd of similar fingerprints outgrows one.
+USUAL_FILL = 1 / 16
 BROADCAST_BYTES = 4 << 20
 NODE_BYTES = 16
 BITS_OF_BYTE = (np.arange(256)[:, None] >> np.arange(8) & 1).astype(np.float64)
 
 
+class _Sharding(NamedTuple):
+    """Fingerprints in shards, and the rows and pairs of rows in those that outgrow a tree."""
+
+    placed: DataFrame
+    crowded_rows: int
+    crowded_pairs: float
+
+
 def fingerprint(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
     """The 64-bit SimHash of a whole text, as a long.
 
@@ -96,8 +106,8 @@ def fingerprint_components(
         raise ValueError("the distance must be between 0 and 63 bits")
     with interim_tables(fingerprints.sparkSession) as store:
         distinct = store(fingerprints.select("fingerprint").distinct())
-        nodes = distinct.count() * (max_distance + 1)
-        trees = _grow_trees(distinct, max_distance + 1, math.ceil(16 * nodes / tree_nodes), tree_nodes, store)
+        trees = store(_grow_trees(place_in_trees(distinct, max_distance + 1, tree_nodes, store)))
+        nodes = trees.agg(F.sum(F.size("nodes"))).first()[0] or 0
 
         # A tree's own fingerprints probe it and the earlier trees of its shard, so every pair meets once.
         probes = trees.selectExpr("shard", "explode(sequence(0, tree)) AS tree", "nodes AS probes")
@@ -108,6 +118,25 @@ def fingerprint_components(
         return connected_components(links).withColumnRenamed("node", "fingerprint")
 
 
+def place_in_trees(distinct: DataFrame, blocks: int, tree_nodes: int, store: Store) -> DataFrame:
+    """Each ``fingerprint`` of a stored table with every ``shard`` it is in, and its ``tree`` there, from 0.
+
+    All trees of a shard must meet each other, which would cost the square of a crowd. Crowded shards
+    are therefore sharded again for as long as that halves their pairs; what remains gets several trees.
+    """
+    settled = []
+    sharding = _shard(distinct.withColumn("agreed", F.lit(0)), distinct.count(), _masks(blocks, 0), tree_nodes, store)
+    while sharding.crowded_rows:
+        crowds = store(sharding.placed.where("crowd IS NOT NULL").select("fingerprint", "agreed"))
+        finer = _shard(crowds, sharding.crowded_rows, _masks(blocks, len(settled) + 1), tree_nodes, store)
+        if 2 * finer.crowded_pairs > sharding.crowded_pairs:
+            break
+        settled.append(sharding.placed.where("crowd IS NULL"))
+        sharding = finer
+    tree = F.pmod(F.xxhash64("fingerprint"), F.coalesce(F.ceil(F.col("crowd") / tree_nodes), F.lit(1)))
+    return reduce(DataFrame.union, settled, sharding.placed).select("fingerprint", "shard", tree.alias("tree"))
+
+
 def _with_components(marked: DataFrame, max_distance: int) -> DataFrame:
     marked = materialize(marked)
     labelled = lookup(marked, fingerprint_components(marked, max_distance), ["fingerprint"])
@@ -132,13 +161,28 @@ def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
     return pa.array(np.packbits(majority, axis=1, bitorder="little").view("<i8").ravel())
 
 
-def _grow_trees(distinct: DataFrame, blocks: int, shards: int, tree_nodes: int, store: Store) -> DataFrame:
-    """A row per tree: ``shard``, ``tree`` (from 0 within the shard), ``nodes`` and ``edges``."""
+def _masks(blocks: int, level: int) -> list[int]:
+    """A division of the 64 bits into blocks of near equal size, a different one for each level."""
+    bits = 1 << np.random.default_rng(level).permutation(64)
+    return [int(np.bitwise_or.reduce(block)) for block in np.array_split(bits, blocks)]
+
+
+def _shard(rows: DataFrame, count: int, masks: list[int], tree_nodes: int, store: Store) -> _Sharding:
+    """Put each row into one shard per block. ``crowd`` is the size of a shard that outgrows a tree.
+
+    ``agreed`` is a digest of all blocks that a row has been sharded by so far, and of its bits in them.
+    """
+    digests = (F.xxhash64("agreed", F.lit(mask), F.col("fingerprint").bitwiseAND(mask)) for mask in masks)
+    placed = rows.select("fingerprint", F.posexplode(F.array(*digests)).alias("block", "agreed"))
+    per_block = max(1, math.ceil(count / (USUAL_FILL * tree_nodes)))
+    placed = placed.withColumn("shard", F.xxhash64(F.lit(masks), "block", F.pmod("agreed", F.lit(per_block))))
+    crowded = store(placed.groupBy("shard").agg(F.count("*").alias("crowd")).where(F.col("crowd") > tree_nodes))
+    crowded_rows, crowded_pairs = crowded.agg(F.sum("crowd"), F.sum(F.pow("crowd", 2))).first()
+    return _Sharding(lookup(placed, crowded, ["shard"]), crowded_rows or 0, crowded_pairs or 0.0)
+
 
-    def shard(block: int) -> Column:
-        low, high = 64 * block // blocks, 64 * (block + 1) // blocks
-        bits = F.shiftrightunsigned(F.shiftleft("fingerprint", 64 - high), 64 - high + low)
-        return F.pmod(F.xxhash64(bits), F.lit(max(1, shards // blocks))) * blocks + block
+def _grow_trees(placed: DataFrame) -> DataFrame:
+    """A row per tree: ``shard``, ``tree``, ``nodes`` and ``edges``."""
 
     def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -148,12 +192,8 @@ def _grow_trees(distinct: DataFrame, blocks: int, shards: int, tree_nodes: int,
                 tree = batch.select(["shard", "tree"])[row : row + 1]
                 yield tree.append_column("nodes", [nodes.view(np.int64)]).append_column("edges", [edges])
 
-    placed = distinct.withColumn("shard", F.explode(F.array(*map(shard, range(blocks)))))
-    sizes = placed.groupBy("shard").agg(F.ceil(F.count("*") / tree_nodes).alias("trees"))
-    tree = F.pmod(F.xxhash64("fingerprint"), F.coalesce("trees", F.lit(1))).alias("tree")
-    grouped = lookup(placed, store(sizes.where("trees > 1")), ["shard"]).groupBy("shard", tree)
-    members = grouped.agg(F.collect_list("fingerprint").alias("members"))
-    return store(members.mapInArrow(grow, "shard long, tree long, nodes array<long>, edges array<long>"))
+    members = placed.groupBy("shard", "tree").agg(F.collect_set("fingerprint").alias("members"))
+    return members.mapInArrow(grow, "shard long, tree long, nodes array<long>, edges array<long>")
 
 
 def _spanning_links(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.RecordBatch]:

@@ -1,6 +1,7 @@
 """Fingerprints and groups against comparing every pair."""
 
 import random
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -9,6 +10,7 @@ import pytest
 import xxhash
 
 from marginbook.llm import bk_tree, queries, simhash
+from marginbook.sources.scratch import materialize
 from tests.llm.corpus import ODD_TEXTS, document_rows, in_order, prose, table, with_clashing_columns, words_of
 
 
@@ -64,6 +66,26 @@ def test_no_link_is_lost_between_shards_and_trees(spark, distance, tree_nodes, b
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, expected))
 
 
+def test_a_crowd_of_near_copies_is_sharded_again_and_near_pairs_still_meet(spark):
+    chance = random.Random(5)
+    crowd = np.unique(np.array([sum(1 << bit for bit in chance.sample(range(64), 4)) for _ in range(3_000)], np.uint64))
+    distinct = spark.createDataFrame(pa.table({"fingerprint": crowd.view(np.int64)}))
+    placed = simhash.place_in_trees(distinct, 3, 100, materialize).collect()
+    assert max(Counter(row.shard for row in placed).values()) <= 100 and {row.tree for row in placed} == {0}
+
+    shards = defaultdict(set)
+    for row in placed:
+        shards[row.fingerprint % 2**64].add(row.shard)
+    near = crowd[np.argwhere(np.triu(np.bitwise_count(crowd[:, None] ^ crowd) <= 2, 1))].tolist()
+    assert len(near) > 1_000 and all(shards[left] & shards[right] for left, right in near)
+
+
+def test_a_crowd_that_more_shards_would_not_thin_gets_several_trees(spark):
+    distinct = spark.range(63).selectExpr("shiftleft(1L, int(id)) AS fingerprint")
+    placed = simhash.place_in_trees(distinct, 3, 8, materialize).collect()
+    assert len(placed) == 3 * 63 and max(row.tree for row in placed) >= 4
+
+
 def test_groups_of_the_sample_with_odd_texts(spark, sample, corpus):
     texts = [*pq.read_table(f"{sample}/documents.parquet")["text"].to_pylist(), *ODD_TEXTS, prose(60_000, "long")]
     texts += [f"{prose(1_000, 'copied')} {prose(added, added)}" for added in range(30)]
