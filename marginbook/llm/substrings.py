@@ -75,7 +75,8 @@ def remove_repeated_passages(
     )
     is_copy = F.coalesce(F.col("id") > F.col("first_id"), F.lit(False))
     spans = F.when(F.col("id").isNotNull(), F.col("spans"))
-    result = verdicts.select("row", cut(F.col("row")[text_column], spans, is_copy).alias("cut"))
+    # The optimizer does not look through a generator, so a filter on the result will not cut every text again.
+    result = verdicts.select("row", F.explode(F.array(cut(F.col("row")[text_column], spans, is_copy))).alias("cut"))
     columns = {name: F.col("row")[name] for name in documents.columns if name.lower() != result_column.lower()}
     columns |= {text_column: F.col("cut.text"), result_column: F.col("cut").dropFields("text")}
     return result.select(*(value.alias(name) for name, value in columns.items()))
