@@ -32,7 +32,8 @@ TRIAL_QUERIES = 200
 BLOCK_ENTRIES = 8_192
 BLOCK_QUERIES = 2_048
 BLOCK = ["centroid", "entry_block", "query_block"]
-PROBES = "id long, vector array<double>, centroid int, cells array<long>"
+PAIRS_AT_ONCE = 1 << 18
+PROBES = "id long, vector array<double>, centroid int, visited binary"
 FOUND = "query_id long, id long, distance double"
 
 
@@ -108,14 +109,17 @@ def search(
     enough = max(_depth_for_recall(index, neighbours, recall), neighbours + 1)
     queries = materialize(_usable(queries, id_column, vector_column).where(F.size("vector") == index.trials.shape[1]))
     query_blocks = max(1, math.ceil(queries.count() / block_queries))
-    row_sizes = index.sizes.reshape(len(index.codebooks.first), -1).sum(1)
+    contenders, sizes = _contenders(index, neighbours)
+    width = len(index.codebooks.second)
+    row_sizes = sizes.reshape(-1, width).sum(1)
     entry_blocks = F.lit([max(1, math.ceil(size / block_entries)) for size in row_sizes])[F.col("centroid")]
 
     traverse = partial(_traverse, codebooks=index.codebooks, variety=index.variety.tolist(), enough=enough)
     probes = spread(queries, "id").mapInArrow(traverse, PROBES).withColumns(
         {"query_block": _own_block(F.lit(query_blocks)), "entry_block": _each_block(entry_blocks)}
     )
-    entries = index.entries.withColumn("centroid", F.expr(f"int(cell div {len(index.codebooks.second)})")).withColumns(
+    halves = f"int(cell div {width}) AS centroid", f"int(cell % {width}) AS second_centroid"
+    entries = contenders.selectExpr("id", "vector", *halves).withColumns(
         {"entry_block": _own_block(entry_blocks), "query_block": _each_block(F.lit(query_blocks))}
     )
 
@@ -133,6 +137,18 @@ def measure_recall(found: DataFrame, exact: DataFrame) -> float | None:
     return hits.agg(F.avg(F.coalesce("hit", F.lit(0)))).first()[0]
 
 
+def _contenders(index: MultiIndex, neighbours: int) -> tuple[DataFrame, np.ndarray]:
+    """The entries that can be anyone's neighbour, and at most how many of them each cell has.
+
+    Ties go to the smaller id, so of equal vectors only the first ``neighbours`` can be returned, and
+    one more in place of the query's own. No query need measure the rest of a crowd.
+    """
+    if (index.sizes - index.variety).max() <= neighbours:
+        return index.entries, index.sizes
+    first = top_rows_per_group(index.entries, ["cell", "vector"], ["id"], neighbours + 1)
+    return first, np.minimum(index.sizes, index.variety * (neighbours + 1))
+
+
 def _depth_for_recall(index: MultiIndex, neighbours: int, recall: float) -> float:
     """How many distinct vectors the trial queries must visit to meet ``recall`` of their true neighbours.
 
@@ -186,7 +202,7 @@ def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
 def _traverse(
     batches: Iterator[pa.RecordBatch], codebooks: Codebooks, variety: list[float], enough: float
 ) -> Iterator[pa.RecordBatch]:
-    """For each query and first-half centroid, the occupied cells that the query visits."""
+    """For each query and first-half centroid, a bit per second-half centroid: whether it visits their cell."""
     for batch in (whole.slice(start, 256) for whole in batches for start in range(0, len(whole), 256)):
         visits = []
         for query, distances in enumerate(zip(*codebooks.distances(_matrix(batch["vector"])))):
@@ -196,25 +212,50 @@ def _traverse(
                     visits.append(query * codebooks.size + cell)
                     if (seen := seen + variety[cell]) >= enough:
                         break
-        visits = np.sort(np.array(visits, np.int64))
-        rows, lengths = np.unique(visits // len(codebooks.second), return_counts=True)
+        row, second_centroid = np.divmod(np.array(visits, np.int64), len(codebooks.second))
+        rows, row_no = np.unique(row, return_inverse=True)
+        visited = np.zeros((len(rows), len(codebooks.second)), bool)
+        visited[row_no, second_centroid] = True
         query, centroid = np.divmod(rows, len(codebooks.first))
         probes = batch.take(query).append_column("centroid", pa.array(centroid, pa.int32()))
-        yield probes.append_column("cells", arrays.lists_of(visits % codebooks.size, lengths))
+        yield probes.append_column("visited", pa.array(map(bytes, np.packbits(visited, axis=1)), pa.binary()))
 
 
 def _rerank(probes: pa.Table, entries: pa.Table, neighbours: int) -> pa.Table:
     """Each query's nearest among this block's entries in the cells that it visits."""
     found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
     if len(probes) and len(entries):
-        entries = entries.sort_by("cell")
-        ids, cells, vectors = entries["id"].to_numpy(), entries["cell"].to_numpy(), _matrix(entries["vector"])
-        queries = zip(probes["id"].to_numpy(), _matrix(probes["vector"]), probes["cells"].to_numpy())
-        for query_id, query, visited in queries:
-            starts = np.searchsorted(cells, visited)
-            candidates = arrays.ranges(starts, np.searchsorted(cells, visited, "right") - starts)
-            candidates = candidates[ids[candidates] != query_id]
-            distances = np.sqrt(((vectors[candidates] - query) ** 2).sum(1))
-            best = np.lexsort((ids[candidates], distances))[:neighbours]
-            found.append((np.full(len(best), query_id), ids[candidates[best]], distances[best]))
+        ids, vectors = entries["id"].to_numpy(), _matrix(entries["vector"])
+        second_centroids = entries["second_centroid"].to_numpy()
+        for some in probes.combine_chunks().to_batches(max(1, PAIRS_AT_ONCE // len(entries))):
+            query_ids, queries = some["id"].to_numpy(), _matrix(some["vector"])
+            visited = np.unpackbits(arrays.bytes_and_offsets(some["visited"])[0]).view(bool).reshape(len(some), -1)
+            candidates = visited[:, second_centroids] & (query_ids[:, None] != ids)
+            query, entry = _shortlist(queries, vectors, candidates, neighbours)
+            distances = _exact_distances(queries, vectors, query, entry)
+            place = np.arange(len(query)) - np.searchsorted(query, query)
+            best = np.lexsort((ids[entry], distances, query))[place < neighbours]
+            found.append((query_ids[query[best]], ids[entry[best]], distances[best]))
     return pa.table([np.concatenate(values) for values in zip(*found)], ["query_id", "id", "distance"])
+
+
+def _shortlist(
+    queries: np.ndarray, vectors: np.ndarray, candidates: np.ndarray, neighbours: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs, by rising query, that may be among a query's nearest candidates.
+
+    A matrix product measures all pairs quickly, but loses digits where long vectors lie close together.
+    A pair is ruled out only if enough others are nearer even after the worst such rounding.
+    """
+    rough, precision = squared_distances(queries, vectors), np.finfo(np.float64)
+    magnitude = (queries**2).sum(1)[:, None] + (vectors**2).sum(1)
+    error = 4 * (queries.shape[1] + 4) * precision.eps * magnitude + precision.tiny
+    last = min(neighbours, len(vectors)) - 1
+    reach = np.partition(np.where(candidates, rough + error, np.inf), last)[:, [last]]
+    return np.nonzero(candidates & ~(rough - error > reach))
+
+
+def _exact_distances(queries: np.ndarray, vectors: np.ndarray, query: np.ndarray, entry: np.ndarray) -> np.ndarray:
+    """The distance of each pair from its differences, with no more of those in memory than a block has entries."""
+    parts = np.array_split(np.arange(len(query)), 1 + len(query) // BLOCK_ENTRIES)
+    return np.sqrt(np.concatenate([((vectors[entry[part]] - queries[query[part]]) ** 2).sum(1) for part in parts]))

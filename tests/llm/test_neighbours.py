@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from marginbook.llm import neighbours, queries
@@ -55,6 +56,15 @@ def test_small_blocks_lose_nothing_and_a_lower_recall_visits_less(spark):
     assert 0.6 <= neighbours.measure_recall(neighbours.search(index, asked, recall=0.6), exact) < 0.95
 
 
+def test_long_vectors_that_lie_close_together_are_ranked_exactly(spark):
+    # Around 1e9, the squares of the lengths have no digits left for these distances.
+    vectors = dict(enumerate((1e9 + np.random.default_rng(3).integers(0, 4, (400, 5))).tolist()))
+    vectors |= dict.fromkeys(range(400, 440), vectors[7])
+    rows = spark.createDataFrame(pa.table({"vec_id": list(vectors), "embedding": list(vectors.values())}))
+    found = neighbours.search(neighbours.build_index(rows), rows, neighbours=3, recall=1)
+    assert_same_rows(found.collect(), plain_neighbours(vectors, vectors, 3))
+
+
 def test_unusable_vectors_take_no_part_and_few_candidates_all_come_back(spark):
     usable = {0: [1.0, 0.0], 1: [0.0, 1.0], 2: [0.0, -1.0], -100: [1.0, 0.0]}
     broken = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf], [1.0, 2.0, 3.0]]
