@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marginbook.llm import (
+    clustering,
+    collocations,
     mixing,
     neighbours,
     pieces,
@@ -15,6 +17,7 @@ from marginbook.llm import (
     simhash,
     substrings,
     templates,
+    urls,
     warc,
 )
 from marginbook.llm.rows import repeat_rows
@@ -26,6 +29,13 @@ SHARDS = 8
 SOURCE_WEIGHTS = (5, 2, 1)
 FOLDS = 5
 QUERY_EVERY = 100
+URL_RULES = (
+    urls.Rule("block", "net"),
+    urls.Rule("allow", "example.net", "/en/"),
+    urls.Rule("block", "example.com", "/de/"),
+    urls.Rule("allow", "org", "/fr/"),
+)
+SCRIPTS_AND_TAGS = r"(?is)<(script|style)\b.*?(?:</\1>|\z)|<[^>]*+>?"
 
 
 def statement(name: str) -> str:
@@ -130,3 +140,32 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     embeddings = read_corpus_table(spark, data_dir, "embeddings")
     found = neighbours.search(neighbours.build_index(embeddings), embeddings.where(F.col("vec_id") % QUERY_EVERY == 0))
     return found.withColumnsRenamed({"id": "vec_id", "distance": "score"})
+
+
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 strongest phrases of two to four words, without those that longer ones absorb."""
+    return collocations.mine_collocations(read_corpus_table(spark, data_dir, "documents"))
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's place among 16 clusters after three rounds, with the inertia and its centroid's digest."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    fitted = clustering.fit_clusters(embeddings)
+    assigned = clustering.with_inertia(clustering.assign_clusters(embeddings, fitted))
+    digest = F.lit(fitted.digests()).cast("array<string>")[F.col("cluster")]
+    return assigned.withColumnRenamed("id", "vec_id").withColumn("centroid_sha256", digest)
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether to allow or block each page's URL: by ``URL_RULES``, or else by its path's template.
+
+    Templates learn from what was fetched. A page is bad if the quality rules reject its visible
+    text, and one without html has no label.
+    """
+    pages = read_corpus_table(spark, data_dir, "pages")
+    fetched = repetition.judge_repetition(
+        pages.select("page_id", "url", F.regexp_replace("html", SCRIPTS_AND_TAGS, " ").alias("text"))
+    )
+    is_bad = F.when(F.col("text").isNotNull(), ~F.col("repetition.kept"))
+    judged = urls.judge_urls(fetched.select("page_id", "url", is_bad.alias("is_bad")), URL_RULES)
+    return judged.select("page_id", "url_filter.*")

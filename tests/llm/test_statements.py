@@ -9,12 +9,16 @@ from tests.compare import rows_of
 from tests.llm.corpus import ODD_TEXTS, document_rows
 
 
-@pytest.mark.parametrize("name", ["archived_pages", "repeated_passages"])
+@pytest.mark.parametrize("name", ["archived_pages", "repeated_passages", "top_collocations", "embedding_clusters"])
 def test_query_matches_its_statement(spark, sample, corpus, name):
     texts = [*pq.read_table(f"{sample}/documents.parquet")["text"].to_pylist(), *ODD_TEXTS * 2]
-    data_dir = corpus(documents=document_rows(texts), pages=[(number, None, text) for number, text in enumerate(texts)])
+    data_dir = corpus(
+        documents=document_rows(texts),
+        pages=[(number, None, text) for number, text in enumerate(texts)],
+        embeddings=list(enumerate([*pq.read_table(f"{sample}/embeddings.parquet")["embedding"].to_pylist(), None])),
+    )
     with duckdb.connect() as database:
-        for table in ("documents", "pages"):
+        for table in ("documents", "pages", "embeddings"):
             database.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
         expected = database.sql(queries.statement(name)).to_arrow_table()
     found = getattr(queries, name)(spark, data_dir).toArrow()
