@@ -80,7 +80,7 @@ def workbooks(spark: SparkSession, options: argparse.Namespace) -> str:
             workbook_jobs.ingest(uploads, folder)
             overview = uploads.verdicts
         elif options.action == "reload":
-            overview = workbook_jobs.reload(uploads, options.input, MergedFiles(spark, options.output), folder)
+            overview = workbook_jobs.reload(uploads, books, MergedFiles(spark, options.output), folder)
         else:
             overview = workbook_jobs.analyze(uploads, books.salaries, folder, books.settings)
         write_table(overview, f"{folder}/tables/overview")

@@ -63,9 +63,13 @@ class Books:
         """An input table as stored."""
         if name not in self._tables:
             is_merged = name in SHEET_TABLES.values() and self._merged.exists()
-            self._tables[name] = self._merged.read(name) if is_merged else read_table(self.spark, self.folder, name)
+            self._tables[name] = self._merged.read(name) if is_merged else self.loaded(name)
         return self._tables[name]
 
+    def loaded(self, name: str, keep_others: bool = False) -> DataFrame:
+        """The data folder's own table, whatever uploads have been merged since."""
+        return read_table(self.spark, self.folder, name, keep_others, self.settings.single_line_csv)
+
     @cached_property
     def _merged(self) -> MergedFiles:
         return MergedFiles(self.spark, self.folder)

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from marginbook.operators import costing, departments, imputation, portfolio, registers, timesheet
 from marginbook.operators.upload_imputation import UPLOAD, impute_uploads
+from marginbook.plans.books import Books
 from marginbook.session import run_concurrently
 from marginbook.settings import PROJECT_TYPES, REGISTER_ORDER, Settings
 from marginbook.sources.merged import MergedFiles
 from marginbook.sources.scratch import materialize
 from marginbook.sources.sinks import write_table
-from marginbook.sources.tables import read_table
 from marginbook.sources.workbooks import SHEET_TABLES, Uploads, sheet_table
 
 
@@ -76,12 +76,12 @@ def analyze(uploads: Uploads, salaries: DataFrame, folder: str, settings: Settin
     return accepted.join(totals, list(UPLOAD), "left").fillna(0).fillna("none", ["method"])
 
 
-def reload(uploads: Uploads, data_dir: str, merged: MergedFiles, folder: str) -> DataFrame:
-    """Merge uploads into a working copy of a data folder's tables, whose files they replace whole.
+def reload(uploads: Uploads, books: Books, merged: MergedFiles, folder: str) -> DataFrame:
+    """Merge uploads into a working copy of the books' tables, whose files they replace whole.
 
     Returns, per file and sheet, what happened and the rows it now has.
     """
     quarantine(uploads, folder)
-    loaded = {name: read_table(merged.spark, data_dir, name, keep_others=True) for name in SHEET_TABLES.values()}
+    loaded = {name: books.loaded(name, keep_others=True) for name in SHEET_TABLES.values()}
     merged.merge(uploads, loaded, batch=uuid.uuid4().hex)
     return merged.overview()

@@ -12,7 +12,6 @@ from marginbook.plans.portfolio_job import run_portfolio_job
 from marginbook.queries.common import run_folder
 from marginbook.sources.merged import MergedFiles
 from marginbook.sources.scratch import scratch_path
-from marginbook.sources.tables import read_table
 from marginbook.sources.workbooks import SHEET_TABLES
 
 
@@ -40,14 +39,14 @@ def workbook_reload_merge(
     """Merge each file's newest accepted upload into the loaded tables, and return what each file has now."""
     books, output_dir = open_books(spark, source), output_dir or scratch_path(spark, "output")
     with run_folder(spark, output_dir) as folder:
-        return workbook_jobs.reload(books.uploads(xlsx_dir), books.folder, MergedFiles(spark, output_dir), folder)
+        return workbook_jobs.reload(books.uploads(xlsx_dir), books, MergedFiles(spark, output_dir), folder)
 
 
 def workbook_version_changes(spark: SparkSession, source: Source, xlsx_dir: str | None = None) -> DataFrame:
     """The entries and register rows that each resent workbook adds to or removes from its previous version."""
     books = open_books(spark, source)
     uploads = books.uploads(xlsx_dir)
-    loaded = {sheet: read_table(spark, books.folder, name) for sheet, name in SHEET_TABLES.items()}
+    loaded = {sheet: books.loaded(name) for sheet, name in SHEET_TABLES.items()}
     return revisions.version_changes(uploads.accepted(), uploads.raw_rows(), loaded)
 
 

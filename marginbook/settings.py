@@ -66,6 +66,7 @@ class Settings:
     row that lacked them.
     ``hours_per_year`` is what an annual salary pays for.
     ``imputed`` lets single queries and streams use estimated amounts, as the main job always does.
+    ``single_line_csv`` declares that no CSV cell holds a line break, so that large files can be split.
     """
 
     code_prefixes: Sequence[str] = PROJECT_TYPES
@@ -74,6 +75,7 @@ class Settings:
     writeback: Literal["code", "row"] = "code"
     hours_per_year: float = HOURS_PER_YEAR
     imputed: bool = False
+    single_line_csv: bool = False
     sheets: SheetNames = SheetNames()
     forest: ForestSettings = ForestSettings()
     thresholds: Thresholds = Thresholds()

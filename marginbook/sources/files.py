@@ -4,7 +4,8 @@ import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _locate(spark: SparkSession, path: str):
@@ -45,7 +46,12 @@ def input_paths(rows: DataFrame) -> DataFrame:
     iterators = spark._jvm.org.apache.commons.collections4.IteratorUtils
     uris = iterators.toList(iterators.getIterator(rows._jdf.inputFiles()))
     listed = spark._jsparkSession.createDataset(uris, spark._jvm.org.apache.spark.sql.Encoders.STRING())
-    return DataFrame(listed.toDF(), spark).selectExpr("url_decode(replace(value, '+', '%2B')) AS path")
+    return DataFrame(listed.toDF(), spark).select(decoded("value").alias("path"))
+
+
+def decoded(uri: str) -> Column:
+    """A column of Spark's file URIs as plain paths."""
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
 
 
 def qualified(spark: SparkSession, path: str) -> str:
@@ -67,6 +73,13 @@ def create(spark: SparkSession, path: str, content: str) -> None:
         stream.write(content.encode())
 
 
+def read(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
 def make_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, which can never be seen half written; an error if it exists."""
     create(spark, path, "")

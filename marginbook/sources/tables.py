@@ -1,14 +1,17 @@
 """Reading the input tables of a data folder, as a batch or as a stream."""
 
+import json
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import DecimalType, StructField, StructType
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from marginbook.sources import files
+from marginbook.sources.footers import MissingColumnsError, require_columns
 from marginbook.sources.schemas import TABLES, Schema, ddl
 
 # No cell holds this: it is a code point that Unicode reserves for a program's own use.
@@ -24,29 +27,17 @@ CSV_OPTIONS = {
     # A cell with nothing in it is null, and one with a pair of quotes is empty text.
     "nullValue": NO_CELL,
 }
-# By type, the value that Spark is told to supply where a Parquet file lacks a column.
-ABSENCE_MARKS = {
-    "string": f"'{NO_CELL}'",
-    "binary": f"X'{NO_CELL.encode().hex()}'",
-    "integer": "-2147483647",
-    "long": "-9223372036854775807L",
-    "double": "-1.2345E307D",
-    "date": "DATE '9876-05-04'",
-    "timestamp": "TIMESTAMP '9876-05-04 03:02:01Z'",
-    "timestamp_ntz": "TIMESTAMP_NTZ '9876-05-04 03:02:01'",
+SINGLE_LINE_CSV_OPTIONS = CSV_OPTIONS | {
+    "multiLine": "false",
+    # Every cell of a line is parsed, so that a row which a line break has cut in two fails the job.
+    "columnPruning": "false",
 }
-# Filters on these columns let Spark skip files, so no check may stand between them and the scan.
-PRUNING_COLUMNS = ("received_at", "report_date")
 FILES_PER_BATCH = 10_000
 
 # Finding a Parquet schema takes a Spark job, so a single file's is remembered while the file is unchanged.
 _file_schemas: dict[tuple[str, tuple[int, int]], StructType] = {}
 
 
-class MissingColumnsError(ValueError):
-    """A table lacks columns that the jobs need."""
-
-
 def conform(table: DataFrame, name: str, keep_others: bool = False) -> DataFrame:
     """The declared columns of the named table, in their declared types, and others only if asked for."""
     schema, present = TABLES[name], table.columns
@@ -57,73 +48,61 @@ def conform(table: DataFrame, name: str, keep_others: bool = False) -> DataFrame
     return table.selectExpr(*declared, *others)
 
 
-def read_table(spark: SparkSession, folder: str, name: str, keep_others: bool = False) -> DataFrame:
+def read_table(
+    spark: SparkSession, folder: str, name: str, keep_others: bool = False, single_line_csv: bool = False
+) -> DataFrame:
     """Read ``<name>.parquet``, or else ``<name>.csv``. Either may be a file or a folder of files.
 
-    Spark takes the schema from one file and fills a column that another lacks with nulls, so that
-    its hours or prices would silently count as 0. Here the task that reads such a file fails.
+    It is an error if any one file lacks a column. A CSV file is read by one task, since any line
+    break might lie within a cell. With ``single_line_csv`` the caller declares that none does,
+    and large files are split over many tasks.
     """
     parquet, csv = f"{folder}/{name}.parquet", f"{folder}/{name}.csv"
     if stamp := files.file_stamp(spark, parquet):
         table = spark.read.load(parquet, "parquet", _file_schemas.get((parquet, stamp)))
         _file_schemas[parquet, stamp] = table.schema
     elif files.exists(spark, csv) and not files.exists(spark, parquet):
-        table = spark.read.options(**CSV_OPTIONS).csv(csv)
+        table = spark.read.options(**SINGLE_LINE_CSV_OPTIONS if single_line_csv else CSV_OPTIONS).csv(csv)
         typed = [column for column, kind in TABLES[name].items() if kind != "string" and column in table.columns]
         table = table.replace("", None, typed)
     else:
-        table = spark.read.schema(_marking_absence(spark.read.parquet(parquet).schema, name)).parquet(parquet)
-        for column, absent in _absences(table).items():
-            if column in PRUNING_COLUMNS and (file := table.where(absent).select(F.input_file_name()).first()):
-                raise MissingColumnsError(f"{file[0]} lacks the column {column}")
-        table = _refusing_absence(table, unchecked=PRUNING_COLUMNS)
+        table = spark.read.parquet(parquet)
+        require_columns(files.input_paths(table), list(TABLES[name]))
     return conform(table, name, keep_others)
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """The Parquet files at ``<name>.parquet`` as a stream, including those that arrive later.
-
-    A backlog is worked off in several batches, so that a stop loses only a bounded amount of work.
-    A file that lacks a column which the job reads fails its batch, until a whole one replaces it.
-    """
+    """The Parquet files at ``<name>.parquet`` as a stream, including those that arrive later."""
     if not files.exists(spark, f"{folder}/{name}.parquet"):
         raise FileNotFoundError(f"there is no {name}.parquet in {folder} to watch")
-    reader = spark.readStream.schema(_marking_absence(StructType.fromDDL(ddl(TABLES[name])), name))
-    # By default Spark skips a file whose modification time is a week behind the newest one's.
-    reader = reader.options(maxFileAge="36500d", maxFilesPerTrigger=files_per_batch)
     # A plain path would have to be a folder; a glob may also match a single file.
-    return _refusing_absence(reader.parquet(f"{folder}/{{{name}.parquet}}"))
+    return file_stream(spark, files_per_batch).schema(ddl(TABLES[name])).parquet(f"{folder}/{{{name}.parquet}}")
 
 
-def constant_table(spark: SparkSession, rows: Iterable[Sequence], schema: Schema) -> DataFrame:
-    """A few Python rows as a table. Handed over as Arrow, they need no Python worker to be read."""
-    struct = StructType.fromDDL(ddl(schema))
-    records = [dict(zip(schema, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
-
+def file_stream(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    """A reader that works off a backlog in several batches, so that a stop loses a bounded amount of work."""
+    # By default Spark skips a file whose modification time is a week behind the newest one's.
+    return spark.readStream.options(maxFileAge="36500d", maxFilesPerTrigger=files_per_batch)
 
-def _marking_absence(schema: StructType, name: str) -> StructType:
-    """The schema with a mark as the default of each declared column, to tell an absent column from nulls."""
 
-    def marked(field: StructField) -> StructField:
-        kind, mark = field.dataType, ABSENCE_MARKS.get(field.dataType.typeName())
-        if isinstance(kind, DecimalType):
-            mark = f"-{'9' * (kind.precision - 1)}7E-{kind.scale}BD"
-        metadata = {"EXISTS_DEFAULT": mark} if mark and field.name in TABLES[name] else {}
-        return StructField(field.name, kind, metadata=metadata)
+def batch_files(spark: SparkSession, checkpoint: str, batch_id: int) -> DataFrame:
+    """The ``path`` and ``modificationTime`` of the files in one batch of a file stream.
 
-    return StructType([marked(field) for field in schema])
+    A batch's rows do not show them all: an aggregate has no file, and an empty file has no row. So
+    they are read from the lists that Spark keeps in the checkpoint in order to replay the batch.
+    """
 
+    def last_list(number: int) -> int:
+        return json.loads(files.read(spark, f"{checkpoint}/offsets/{number}").splitlines()[-1])["logOffset"]
 
-def _absences(table: DataFrame) -> dict[str, Column]:
-    marks = {field.name: field.metadata.get("EXISTS_DEFAULT") for field in table.schema}
-    return {column: F.expr(f"{column} = {mark}") for column, mark in marks.items() if mark}
+    numbers = range(last_list(batch_id - 1) + 1 if batch_id else 0, last_list(batch_id) + 1)
+    lists = [f"{checkpoint}/sources/0/{{{number},{number}.compact}}" for number in numbers]
+    listed = spark.read.json(lists, "path string, timestamp long, batchId long").where(F.col("batchId").isin(*numbers))
+    return listed.select(files.decoded("path").alias("path"), F.timestamp_millis("timestamp").alias("modificationTime"))
 
 
-def _refusing_absence(table: DataFrame, unchecked: Sequence[str] = ()) -> DataFrame:
-    columns = {column: table[place] for place, column in enumerate(table.columns)}
-    for column, absent in _absences(table).items():
-        refusal = F.raise_error(F.concat("_metadata.file_path", F.lit(f" lacks the column {column}")))
-        checked = F.when(F.lit(False) if column in unchecked else absent, refusal).otherwise(columns[column])
-        columns[column] = checked.alias(column)
-    return table.select(*columns.values())
+def constant_table(spark: SparkSession, rows: Iterable[Sequence], schema: Schema) -> DataFrame:
+    """A few Python rows as a table. Handed over as Arrow, they need no Python worker to be read."""
+    struct = StructType.fromDDL(ddl(schema))
+    records = [dict(zip(schema, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)

@@ -9,7 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marginbook.operators.timesheet import clean_entries
 from marginbook.plans.books import Books
-from marginbook.sources.tables import FILES_PER_BATCH, stream_table
+from marginbook.sources import files
+from marginbook.sources.footers import require_columns
+from marginbook.sources.schemas import TABLES
+from marginbook.sources.tables import FILES_PER_BATCH, batch_files, stream_table
 
 
 @contextmanager
@@ -43,12 +46,21 @@ class Monitor(ABC):
         self.books = books
         self.spark = books.spark
         self.folder = folder
+        self.checkpoint = f"{folder}/checkpoints/{self.name}"
 
     def arrivals(self, files_per_batch: int) -> DataFrame:
         """The stream that the job reads."""
         stream = stream_table(self.spark, self.books.folder, self.source, files_per_batch)
         return clean_entries(stream, self.books.settings.code_prefixes) if self.source == "timesheet" else stream
 
+    def admit(self, changes: DataFrame, batch_id: int) -> DataFrame:
+        """A batch's rows, once its files are checked. One that lacks a column fails it until it is replaced."""
+        if files.file_stamp(self.spark, f"{self.books.folder}/{self.source}.parquet"):
+            self.books.loaded(self.source)
+        else:
+            require_columns(batch_files(self.spark, self.checkpoint, batch_id), list(TABLES[self.source]))
+        return changes
+
     def changes(self, stream: DataFrame) -> DataFrame:
         """The streaming transformation, whose new and updated rows go to ``store`` after each batch."""
         return stream
@@ -67,7 +79,7 @@ class Monitor(ABC):
         writer = changes.writeStream.outputMode("update").foreachBatch(self._on_batch)
         if trigger:
             writer = writer.trigger(**trigger)
-        return writer.option("checkpointLocation", f"{self.folder}/checkpoints/{self.name}").start()
+        return writer.option("checkpointLocation", self.checkpoint).start()
 
     def catch_up(self, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
         """Process everything that has arrived since the last run, stop, and return the result."""
@@ -75,7 +87,7 @@ class Monitor(ABC):
         return self.read()
 
     def _on_batch(self, changes: DataFrame, batch_id: int) -> None:
-        self.store(changes, f"batch-{batch_id}")
+        self.store(self.admit(changes, batch_id), f"batch-{batch_id}")
 
 
 class TotalsMonitor(Monitor):

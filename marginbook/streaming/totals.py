@@ -130,6 +130,9 @@ class StoredHistoryAlerts(Monitor):
     def arrivals(self, files_per_batch: int) -> DataFrame:
         return self.snapshots.markers()
 
+    def admit(self, changes: DataFrame, batch_id: int) -> DataFrame:
+        return changes
+
     def store(self, changes: DataFrame, batch: str) -> None:
         seen = self.by_date.batches()
         for version in (version for version in self.snapshots.versions() if version.label not in seen):
