@@ -9,6 +9,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from enum import Enum, auto
 from html import unescape
 
 from xxhash import xxh64_intdigest
@@ -31,7 +32,7 @@ HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 TEXT_BLOCKS = {"address", "blockquote", "caption", "dd", "dt", "figcaption", "li", "p", "pre", "summary", "th"}
 GROUPINGS = {"details", "dl", "fieldset", "figure", "hgroup", "menu", "ol", "table", "tr", "ul"}
 BLOCKS = CONTAINERS | HEADINGS | TEXT_BLOCKS | GROUPINGS
-FURNITURE = {"aside", "button", "dialog", "footer", "form", "header", "label", "menu", "nav", "select"}
+FURNITURE = {"aside", "button", "dialog", "footer", "label", "menu", "nav", "select"}
 # The open elements that a start tag ends, besides a paragraph, which every block ends.
 ENDED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
 ENDED_BY["tr"] = {"td", "th", "tr"}
@@ -40,9 +41,9 @@ FURNITURE_WORDS = {
     *("ad", "ads", "advert", "advertisement", "advertising", "adverts", "promo", "sponsor", "sponsored"),
     *("alert", "banner", "consent", "cookie", "cookies", "dialog", "gdpr", "modal", "notice", "notification", "popup"),
     *("breadcrumb", "breadcrumbs", "menu", "nav", "navbar", "navigation", "pager", "pagination", "toolbar", "topbar"),
-    *("comment", "commentlist", "comments", "discussion", "replies", "reply", "respond", "responses"),
+    *("comment", "commentlist", "comments", "replies", "reply", "respond"),
     *("aside", "complementary", "recommended", "related", "side", "sidebar", "widget"),
-    *("contentinfo", "copyright", "foot", "footer", "header", "masthead"),
+    *("contentinfo", "copyright", "foot", "footer", "masthead"),
     *("newsletter", "share", "sharing", "signup", "social", "subscribe"),
 }
 NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
@@ -50,6 +51,14 @@ NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 DESCRIBING = re.compile(r"(?<!\S)\S*\b(?:category|has|no|tag|with)[-_]\S*")
 
 
+class Mark(Enum):
+    """What markup says of an element: it holds no article text, it is named as furniture, or it heads something."""
+
+    APART = auto()
+    NAMED = auto()
+    HEADER = auto()
+
+
 @dataclass(eq=False, slots=True)
 class Element:
     """An element that holds the page's blocks ``first`` to ``last``, exclusive."""
@@ -58,29 +67,25 @@ class Element:
     label: str
     role: int
     parent: "Element | None"
-    furniture: bool
+    mark: Mark | None
     first: int
     last: int = 0
     children: dict[str, list["Element"]] = field(default_factory=dict)
 
-    def child_role(self, label: str, number: int) -> int:
-        """The role of a child with this label that has ``number`` such siblings before it."""
-        return _token(self.role, f"<{label} {number}")
-
-    def containers_around(self) -> Iterator["Element"]:
-        """The containers that the element lies in, nearest first and the page's root last."""
+    def ancestors(self) -> Iterator["Element"]:
+        """The elements that this one lies in, nearest first and the page's root last."""
         element = self
         while element := element.parent:
-            if element.tag in CONTAINERS or not element.parent:
-                yield element
+            yield element
 
 
-@dataclass(slots=True)
+@dataclass(eq=False, slots=True)
 class Block:
-    """A run of text directly in ``element``. ``prose`` counts its characters outside its ``links``."""
+    """A run of text directly in ``element``, at ``place`` among the tokens. ``prose`` counts what is in no link."""
 
     text: str
     token: int
+    place: int
     prose: int
     links: int
     element: Element
@@ -123,12 +128,12 @@ class Page:
         if tag in VOID or tag in ("html", "head", "body"):
             self._text.append(" " * (tag in ("br", "hr")))
             return
-        label, furniture = _describe(tag, attributes)
+        label, mark = _describe(tag, attributes)
         if tag in BLOCKS:
             self._end("p", implied=True)
             while self._open[-1].tag in ENDED_BY.get(tag, ()):
                 self._close()
-        elif self._open_tags["pre"] or not (furniture or self._open_tags[tag]):
+        elif self._open_tags["pre"] or not (mark or self._open_tags[tag]):
             # Inline markup matters only as furniture or inside it, and in a listing it only colors the code.
             return
 
@@ -136,8 +141,8 @@ class Page:
         parent = self._open[-1]
         siblings = parent.children.setdefault(label, [])
         # Containers that look alike often serve different ends, so their order is part of their role.
-        role = parent.child_role(label, len(siblings) if tag in CONTAINERS else 0)
-        element = Element(tag, label, role, parent, furniture, len(self.blocks))
+        role = _token(parent.role, f"<{label} {len(siblings) if tag in CONTAINERS else 0}")
+        element = Element(tag, label, role, parent, mark, len(self.blocks))
         for listing in (siblings, self.elements, self._open):
             listing.append(element)
         if tag in CONTAINERS:
@@ -169,7 +174,8 @@ class Page:
     def _finish_block(self) -> None:
         if self._text and (text := " ".join("".join(self._text).split())):
             token, prose = _token(self._open[-1].role, f">{text}"), max(0, len(text) - self._link_chars)
-            self.blocks.append(Block(text, token, prose, self._links, self._open[-1], self._containers[-1]))
+            around = self._open[-1], self._containers[-1]
+            self.blocks.append(Block(text, token, len(self.tokens), prose, self._links, *around))
             self.tokens.append(token)
         self._text, self._links, self._link_chars = [], 0, 0
 
@@ -178,15 +184,26 @@ def _token(role: int, content: str) -> int:
     return xxh64_intdigest(content.encode(), role) >> 1
 
 
-def _describe(tag: str, attributes: str) -> tuple[str, bool]:
-    """An element's tag with its first name less serial numbers, and whether it is furniture or hidden."""
+def _describe(tag: str, attributes: str) -> tuple[str, Mark | None]:
+    """An element's tag with its first name less serial numbers, and its mark."""
     if not attributes:
-        return tag, tag in FURNITURE
+        return tag, _mark(tag, set(), hidden=False)
     values = {name.lower(): value.strip("\"'") for name, value in ATTRIBUTE.findall(attributes)}
     values["id"] = re.sub(r"[-_]\d+", "", values.get("id", ""))
-    # A heading's names tell of its text or its size.
-    names = "" if tag in HEADINGS else " ".join(values.get(name, "") for name in ("class", "role", "id"))
+    # A section's id of several words is an anchor made from its heading, such as related-work.
+    if tag == "section" and len(NAME_WORD.findall(values["id"])) > 1 and "comment" not in values["id"].lower():
+        values["id"] = ""
+    # The names of a heading or a table's row tell of its text or its look.
+    names = "" if tag in HEADINGS | {"th", "tr"} else " ".join(values.get(name, "") for name in ("class", "role", "id"))
     hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "").lower()
-    named = any(word.lower() in FURNITURE_WORDS for word in NAME_WORD.findall(DESCRIBING.sub("", names)))
+    words = set(map(str.lower, NAME_WORD.findall(DESCRIBING.sub("", names))))
     first_name = re.sub(r"\d{3,}", "", "".join(names.split()[:1]))
-    return f"{tag}.{first_name}".rstrip("."), tag in FURNITURE or hidden or named
+    return f"{tag}.{first_name}".rstrip("."), _mark(tag, words, hidden)
+
+
+def _mark(tag: str, words: set[str], hidden: bool) -> Mark | None:
+    if hidden or tag in FURNITURE:
+        return Mark.APART
+    if tag == "form" or not words.isdisjoint(FURNITURE_WORDS):
+        return Mark.NAMED
+    return Mark.HEADER if tag == "header" or "header" in words else None

@@ -1,145 +1,198 @@
-"""Reading a page's article from the slots that its host's template leaves open."""
+"""Reading a page's article from the slots that its host's template leaves open.
 
-from collections import Counter
-from collections.abc import Mapping
-from itertools import accumulate
-from typing import NamedTuple
+What the template prints is no part of an article. Every other block of text fills a slot, and
+weighs its share of what that slot holds on the host's average page, so that a short article still
+beats a long advert. The article is the container with most weight, and all that continues it.
+Markup and names only shift the odds between containers, and take boxes out of the chosen one.
+"""
 
-from marginbook.llm.markup import CONTAINERS, HEADINGS, Block, Element, Page
+from collections import Counter, defaultdict
+from itertools import accumulate, dropwhile, filterfalse
+
+from marginbook.llm.markup import CONTAINERS, HEADINGS, Block, Element, Mark, Page
+from marginbook.llm.nesting import Template
 
 # On fewer pages than this, equal text may be a copied paragraph rather than part of the template.
 FIXED_TEXT_PAGES = 4
+# What the template prints weighs this little, which is enough where a host serves only copies of one article.
+FIXED_TEXT_WEIGHT = 0.01
+# How the odds of a container change if it has the headline, lies in an article, or in something named as furniture.
+HEADLINE_ODDS, ARTICLE_ODDS, NAMED_ODDS = 3, 2, 0.2
+# A weight is minor if it is less than this share of another.
+MINOR_SHARE = 0.25
 MENU_LINKS = 3
-MENU_PROSE_SHARE = 0.2
-# Slots with at least this share of the heaviest one's usual prose win if they hold the headline.
-RIVAL_PROSE_SHARE = 1 / 3
-# A container with this share of the heaviest slot's prose directly in it is the article, and the slot a box in it.
-SURROUNDING_PROSE_SHARE = 0.2
-
-
-class TemplateToken(NamedTuple):
-    """A token's class, the pages that have it, and the mean prose directly in it if it is a container."""
-
-    class_id: int
-    pages: int
-    prose: float
-
-
-Template = Mapping[int, TemplateToken]
+# Text that a template may print in the midst of an article, and that belongs to it.
+CAPTIONS = HEADINGS | {"caption", "dt", "td", "th"}
 
 
 def main_text(page: Page, template: Template) -> str:
-    """The blocks of the slot with the most prose, without the template's own text and furniture.
-
-    Slots of the template are weighed over all of the host's pages, so a short article still beats
-    a long advert. Where the template does not reach, they are weighed on this page alone.
-    """
-    articles, mains = _enclosing(page, "article"), _enclosing(page, "main")
-    blocks = _outside_furniture(page, articles)
-    fixed = {block.token for block in blocks.values() if block.token in template and _is_fixed(block, template)}
-    prose, fixed_prose, paragraphs = Counter(), Counter(), Counter()
-    for block in blocks.values():
-        prose[block.container] += block.prose
-        if block.token in fixed:
-            fixed_prose[block.container] += block.prose
-        elif block.element.tag == "p":
-            paragraphs[block.container] += block.prose
-    if not prose:
-        return ""
-    usual = {slot: template[slot.role].prose if slot.role in template else own for slot, own in prose.items()}
-
-    # An optional part of the template can shift a nameless slot into another's role and so blur their weights.
-    marked = [slot for slot in usual if slot in articles] or [slot for slot in usual if slot in mains] or usual
-    weights = {slot: max(0, usual[slot] - fixed_prose[slot]) for slot in marked}
-    least = RIVAL_PROSE_SHARE * max(weights.values())
-    titled = {block.container for block in blocks.values() if block.element.tag == "h1"} & paragraphs.keys()
-    slot = max(marked, key=lambda slot: (slot in titled and weights[slot] >= least, weights[slot], prose[slot]))
-    if slot in articles:
-        parts = [articles[slot]]
-    elif paragraphs[outer := next(slot.containers_around(), None)] > SURROUNDING_PROSE_SHARE * usual[slot]:
-        parts = [outer]
-    else:
-        parts = _with_repeats(slot, template)
-    places = {place for place in range(parts[0].first, parts[-1].last) if place in blocks}
-
-    # If most of the slot is fixed, the host serves copies of one article, which is then no template text.
-    slots = {blocks[place].container for place in places}
-    if 2 * sum(fixed_prose[slot] for slot in slots) > sum(usual[slot] for slot in slots):
-        fixed -= {blocks[place].token for place in places}
-    variable = {place: block for place, block in blocks.items() if block.token not in fixed}
-    places |= _lead_in(variable, parts[0], places)
-    return " ".join(block.text for place, block in variable.items() if place in places)
-
-
-def _is_fixed(block: Block, template: Template) -> bool:
-    """Whether a text always comes with the same markup, on enough pages to rule out chance."""
-    text = template[block.token]
-    around = (template.get(element.role) for element in (block.element, block.container))
-    return text.pages >= FIXED_TEXT_PAGES and any(tag and tag.class_id == text.class_id for tag in around)
-
-
-def _outside_furniture(page: Page, articles: Mapping[Element, Element]) -> dict[int, Block]:
-    """The blocks, by place, that lie in no menu and in no element that calls itself furniture.
-
-    An article within another is a comment on it. But an element around both the headline and most
-    of the prose only wraps the page, and an article keeps the headings of its own header.
-    """
-    measures = ((block.prose, len(block.text), block.links, block.element.tag == "h1") for block in page.blocks)
-    running_totals = [list(accumulate(measure)) for measure in zip((0, 0, 0, 0), *measures)]
-
-    def is_furniture(element: Element) -> bool:
-        prose, chars, links, headlines = (totals[element.last] - totals[element.first] for totals in running_totals)
-        if element.furniture or element.tag == "article" and element.parent in articles:
-            wraps_page = 0 < headlines < element.last - element.first and 2 * prose > running_totals[0][-1]
-            return not (wraps_page and element.tag in ("article", "div", "form", "main", "section"))
-        return links >= MENU_LINKS and prose < MENU_PROSE_SHARE * chars and not headlines and _lists_items(element)
-
-    dropped = set()
-    for element in page.elements:
-        if element.parent in dropped or is_furniture(element):
-            dropped.add(element)
-    for element, article in articles.items():
-        if element.tag in HEADINGS and article not in dropped:
-            if element.tag == "h1" or element.parent.tag == "header" and element.parent.parent not in dropped:
-                dropped.discard(element)
-    return {place: block for place, block in enumerate(page.blocks) if block.element not in dropped}
-
+    """The article's blocks as one line. Where the template does not reach, slots are weighed on this page alone."""
+    slots = FilledSlots(page, template)
+    body = slots.body()
+    return " ".join(block.text for block in Article(slots, body).blocks()) if body else ""
 
-def _lists_items(element: Element) -> bool:
-    return element.tag in ("ul", "ol") or element.tag == "div" and not element.children
 
+class FilledSlots:
+    """A page matched against its template: which blocks are ``fixed``, which are known to vary, and their ``weight``.
 
-def _enclosing(page: Page, tag: str) -> dict[Element, Element]:
-    """For each element that is or lies in one with this tag, the nearest such."""
-    nearest = {}
-    for element in page.elements:
-        if element.tag == tag or element.parent in nearest:
-            nearest[element] = element if element.tag == tag else nearest[element.parent]
-    return nearest
-
-
-def _with_repeats(slot: Element, template: Template) -> list[Element]:
-    """A container and the siblings that repeat it, as the sections or paragraphs of one article do.
-
-    Sections and named containers repeat by their label. Nameless ones must be built alike, and if
-    the template always has the same number of them, they are separate places of the layout instead.
+    ``article_of`` and ``furniture_of`` give each element the nearest such around it, itself included.
+    Blocks in elements that can hold no article text have no weight at all.
     """
-    siblings = slot.parent.children[slot.label] if slot.parent else [slot]
-    if slot.label not in CONTAINERS - {"section"}:
-        return siblings
-    *present, further = (
-        template.get(slot.parent.child_role(slot.label, number)) for number in range(len(siblings) + 1)
-    )
-    if all(present) and len({token.class_id for token in present}) == 1 and not further:
-        return [slot]
-    parts = slot.children.keys()
-    return [sibling for sibling in siblings if sibling.children.keys() & parts or not (sibling.children or parts)]
-
-
-def _lead_in(blocks: Mapping[int, Block], body: Element, places: set[int]) -> set[int]:
-    """For a body without a headline: the last one before it, and what the containers around it have in between."""
-    headlines = [place for place, block in blocks.items() if block.element.tag == "h1"]
-    if not places.isdisjoint(headlines) or not (earlier := [place for place in headlines if place < body.first]):
-        return set()
-    around = {blocks[earlier[-1]].container, *body.containers_around()}
-    return {place for place in range(earlier[-1], body.first) if place in blocks and blocks[place].container in around}
+
+    def __init__(self, page: Page, template: Template):
+        self.page, self.template = page, template
+        self.fixed, self.varying, self.weight = set(), set(), {}
+        self.article_of, self.furniture_of, self._odds = {None: None}, {None: None}, {None: 1.0}
+        self._weigh_blocks()
+        self._judge_elements()
+        self.weight = {block: weight for block, weight in self.weight.items() if self._odds[block.element]}
+
+    def body(self) -> Element | None:
+        """The container with the best odds of holding the article directly.
+
+        One within named furniture must hold more than a bare line, and rival the host's heaviest slot.
+        """
+        weights, structure, titled, follows_title = Counter(), Counter(), set(), False
+        for block, weight in self.weight.items():
+            if self.furniture_of[block.element] is self.furniture_of[block.container]:
+                weights[block.container] += weight
+                structure[self.furniture_of[block.container]] += 1 + (block.element is not block.container)
+                if (is_title := block.element.tag == "h1" and block not in self.fixed) or follows_title:
+                    titled.add(block.container)
+                follows_title = is_title
+
+        def is_possible(container: Element) -> bool:
+            furniture = self.furniture_of[container]
+            return not furniture or structure[furniture] > 1 and weights[container] >= least
+
+        def odds(container: Element) -> float:
+            cues = HEADLINE_ODDS ** (container in titled) * ARTICLE_ODDS ** bool(self.article_of[container])
+            return weights[container] * self._odds[container] * cues
+
+        least = MINOR_SHARE * self.template.heaviest
+        return max(filter(is_possible, weights), key=odds, default=None)
+
+    def _weigh_blocks(self) -> None:
+        template, fillings = self.template, defaultdict(list)
+        matches = list(template.match(self.page.tokens))
+        for block in self.page.blocks:
+            slot, is_printed = matches[block.place]
+            self.weight[block] = block.prose
+            if not is_printed:
+                fillings[slot].append(block)
+            elif (owner := template.class_of(block.token)).pages >= FIXED_TEXT_PAGES:
+                if any(template.class_of(around.role) is owner for around in (block.element, block.container)):
+                    self.fixed.add(block)
+                    self.weight[block] *= FIXED_TEXT_WEIGHT
+        for slot, blocks in fillings.items():
+            if (usual := template.usual_prose.get(slot)) and (prose := sum(block.prose for block in blocks)):
+                self.varying.update(blocks)
+                self.weight.update((block, usual * block.prose / prose) for block in blocks)
+
+    def _judge_elements(self) -> None:
+        """A header is an article's own if it lies in one or its heading varies. An inner article is a comment."""
+        is_title = (block in self.varying and block.element.tag in HEADINGS for block in self.page.blocks)
+        titles = list(accumulate(is_title, initial=0))
+        for element in self.page.elements:
+            parent, mark = element.parent, element.mark
+            if mark is Mark.HEADER:
+                is_own = self.article_of[parent] or titles[element.last] > titles[element.first]
+                mark = None if is_own else Mark.NAMED
+            elif not mark and element.tag == "article" and self.article_of[parent]:
+                mark = Mark.NAMED
+            self.article_of[element] = element if element.tag == "article" else self.article_of[parent]
+            self.furniture_of[element] = element if mark else self.furniture_of[parent]
+            self._odds[element] = self._odds[parent] * (0 if mark is Mark.APART else NAMED_ODDS if mark else 1)
+
+
+class Article:
+    """What belongs with a page's ``body``. Furniture around the body only wraps the page; any other is left out."""
+
+    def __init__(self, slots: FilledSlots, body: Element):
+        self.slots, self.body = slots, body
+        wrappers = {None, body, *body.ancestors()}
+        weights = slots.weight.items()
+        self.weight = {block: weight for block, weight in weights if slots.furniture_of[block.element] in wrappers}
+
+    def blocks(self) -> list[Block]:
+        """The article in page order. Lists of links are menus only before its start, or loose on the page."""
+        article = self.slots.article_of[self.body]
+        parts = [article] if article else self._parts()
+        blocks = self._between(parts[0].first, parts[-1].last)
+        blocks = self._without_fixed([*self._lead_in(self._between(0, parts[0].first), blocks), *blocks])
+        if article:
+            return blocks
+        in_menu = self._menu_blocks().__contains__
+        return list(dropwhile(in_menu, blocks) if parts[0].parent else filterfalse(in_menu, blocks))
+
+    def _between(self, first: int, last: int) -> list[Block]:
+        return [block for block in self.slots.page.blocks[first:last] if block in self.weight]
+
+    def _parts(self) -> list[Element]:
+        """The body with the siblings that continue it, or the container that has paragraphs around those."""
+        weight, paragraphs, shape = self._measure_elements()
+        class_of = self.slots.template.class_of
+
+        def continues(part: Element, other: Element) -> bool:
+            # Nameless containers that the template always prints together are separate places of its layout.
+            together = class_of(part.role) and class_of(part.role) is class_of(other.role)
+            repeats = other.label == part.label and not (together and part.label in CONTAINERS - {"section"})
+            is_rival = weight[other] >= MINOR_SHARE * weight[part]
+            return other.tag == part.tag and shape.get(other) == shape[part] and (repeats or is_rival)
+
+        parts = [part := self.body]
+        while parent := part.parent:
+            if paragraphs[parent] <= MINOR_SHARE * weight[part]:
+                siblings = (sibling for alike in parent.children.values() for sibling in alike)
+                parts = sorted((other for other in siblings if continues(part, other)), key=lambda other: other.first)
+                if (parts[0].first, parts[-1].last) != (parent.first, parent.last):
+                    break
+            parts = [part := parent]
+        return parts
+
+    def _measure_elements(self) -> tuple[Counter, Counter, dict[Element, int]]:
+        """Each element's weight, that of its own paragraphs, and its shape: the way down to most of its text."""
+        shares, paragraphs, shape = defaultdict(Counter), Counter(), {}
+        for block, weight in self.weight.items():
+            shares[block.element][0] += weight
+            paragraphs[block.element.parent] += weight * (block.element.tag == "p")
+        for element in reversed(self.slots.page.elements):
+            if element in shares:
+                ((shape[element], _),) = shares[element].most_common(1)
+                step = element.label if element.tag in CONTAINERS else "block"
+                below = shape[element] if element.tag in CONTAINERS else 0
+                shares[element.parent][hash((step, below))] += shares[element].total()
+        return Counter({element: share.total() for element, share in shares.items()}), paragraphs, shape
+
+    def _lead_in(self, before: list[Block], blocks: list[Block]) -> list[Block]:
+        """For an article without its headline: all from the last one before it, or else a heading just before it."""
+        before, blocks = ([block for block in part if block not in self.slots.fixed] for part in (before, blocks))
+        if not (before and blocks) or any(block.element.tag == "h1" for block in blocks):
+            return []
+        if headlines := [place for place, block in enumerate(before) if block.element.tag == "h1"]:
+            own = self.slots.article_of[self.body]
+            return [block for block in before[headlines[-1] :] if self.slots.article_of[block.element] in (None, own)]
+        return before[-1:] if before[-1].element.tag in HEADINGS and blocks[0].element.tag not in HEADINGS else []
+
+    def _without_fixed(self, blocks: list[Block]) -> list[Block]:
+        """If next to nothing varies, the host serves copies of one article, which is then no template text."""
+        fixed = self.slots.fixed
+        data = [block for block in blocks if block not in fixed]
+        if sum(map(self.weight.get, data)) <= MINOR_SHARE * sum(block.prose for block in blocks if block in fixed):
+            return blocks
+        end = data[-1].place
+        return [block for block in blocks if block not in fixed or block.element.tag in CAPTIONS and block.place < end]
+
+    def _menu_blocks(self) -> set[Block]:
+        """The blocks of every list or bare container that holds several links and little else."""
+        groups = defaultdict(list)
+        for block in self.weight:
+            if block.element.tag == "li" or block.element is block.container:
+                groups[block.element.parent if block.element.tag == "li" else block.element].append(block)
+        return {
+            block
+            for group in groups.values()
+            if sum(block.links for block in group) >= MENU_LINKS
+            if sum(block.prose for block in group) < MINOR_SHARE * sum(len(block.text) for block in group)
+            for block in group
+        }

@@ -10,29 +10,45 @@ A vector is never built: an order-free digest of it is aggregated instead, so al
 count, and none has to be in the same task as another.
 """
 
-from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Callable, Iterator
+from typing import TypeVar
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from marginbook.llm.markup import Page
+from marginbook.llm.nesting import MIN_TOKENS, PageTemplate, Slot, Template, TokenClass
 from marginbook.llm.rows import column, wrapped
-from marginbook.llm.slots import Template, TemplateToken, main_text
+from marginbook.llm.slots import main_text
 from marginbook.llm.words import text_function
 from marginbook.operators.joins import lookup
 from marginbook.sources.scratch import interim_tables, materialize, releasing_shuffles
 
-# A class is large and frequent from this many tokens, pages, and share of its host's pages on.
-MIN_TOKENS = 2
+# A class is frequent from this many pages, and this share of its host's pages on.
 MIN_PAGES = 2
 MIN_PAGE_SHARE = 0.1
 # The share of its pages on which a class must keep one order and cross no other; some pages are broken.
 AGREEMENT = 0.9
 HOST = r"^\s*(?:[a-zA-Z][a-zA-Z0-9+.-]*://|//)?(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:\s]*)"
-TOKENS = "tokens array<long>, census array<struct<token: long, occurrences: int, prose: long>>"
-SIGHTINGS = "array<struct<class_id: long, arrangement: array<long>, parent_id: long, parent_slot: int>>"
+NUMBERS = pa.list_(pa.int64())
+TOKENS = pa.struct({"tokens": NUMBERS, "prose": NUMBERS, "distinct": NUMBERS, "occurrences": NUMBERS})
+SIGHTING = pa.struct(
+    {
+        "class_id": pa.int64(),
+        "pages": pa.int64(),
+        "tokens": NUMBERS,
+        "parent_id": pa.int64(),
+        "parent_slot": pa.int32(),
+        "prose": NUMBERS,
+        "is_first": pa.bool_(),
+    }
+)
+NODE = ["host", "class_id", "pages", "parent_id", "parent_slot"]
+
+Converted = TypeVar("Converted")
 
 
 def extract_main_text(
@@ -48,13 +64,16 @@ def extract_main_text(
     order. Bytes that are not UTF-8 become U+FFFD. ``templates`` are deduced from these pages unless
     earlier ones are given.
 
-    A null or empty page, or one without an article, gives empty text. Pages without a host form
-    one group. A page whose host has no template is read by its own markup. Repeated rows all stay.
-    Other columns pass unchanged, except one named ``result_column``. An empty table gives an empty one.
+    A null or empty page, or one without an article, gives empty text. A very long page is read
+    whole, in time and memory in proportion to it. Of containers with equal odds, the first holds the
+    article. Pages without a host form one group, and a page whose host has no template is read by
+    its own markup. Repeated rows all stay. Other columns pass unchanged, except one named
+    ``result_column``. An empty table gives an empty one.
     """
     if templates is None:
         templates = deduce_templates(pages, url_column, html_column)
-    rows = lookup(wrapped(pages, host=_host(url_column)), materialize(_by_host(templates)), ["host"])
+    nested = _by_host(templates, "class_id", "pages", "tokens", "parent_id", "parent_slot")
+    rows = lookup(wrapped(pages, host=_host(url_column)), materialize(nested), ["host"])
     text = text_function(_main_texts, "string")(F.make_valid_utf8(F.col("row")[html_column]), "host", "template")
     own = (F.col("row")[name].alias(name) for name in pages.columns if name.lower() != result_column.lower())
     return rows.select(*own, text.alias(result_column))
@@ -63,29 +82,29 @@ def extract_main_text(
 def deduce_templates(pages: DataFrame, url_column: str = "url", html_column: str = "html") -> DataFrame:
     """The valid equivalence classes of every host, nested into a tree.
 
-    Each row has ``host``, ``class_id``, the number of ``pages`` with the class, its ``tokens`` in
-    page order, and where it usually lies: after token ``parent_slot`` (from 1) of class
-    ``parent_id``, or at the root if those are null. Equal pages of a host count once.
+    A row is a class in one of its usual places: after token ``parent_slot`` (from 1) of class
+    ``parent_id``, or at the root if those are null. It has the ``host``, ``class_id``, the number of
+    ``pages`` with the class, and its ``tokens`` in page order, each with the usual ``prose`` of the
+    slot after it. Equal pages of a host count once.
     """
-    parsed = text_function(_tokens, TOKENS)(F.make_valid_utf8(column(html_column)))
+    parsed = text_function(_tokens, from_arrow_type(TOKENS).toDDL())(F.make_valid_utf8(column(html_column)))
     tokenized = pages.select(_host(url_column), F.xxhash64(column(html_column)), parsed).toDF("host", "page", "parsed")
     with interim_tables(pages.sparkSession) as store, releasing_shuffles(pages.sparkSession):
         tokenized = store(tokenized.dropDuplicates(["host", "page"]).select("host", "page", "parsed.*"))
-        classes = store(_equivalence_classes(tokenized))
-
-        sightings = lookup(tokenized, store(_by_host(classes)), ["host"], "inner").select(
-            "host", F.inline(F.arrow_udf(_sightings, SIGHTINGS)("tokens", "host", "template"))
+        candidates = store(_by_host(_equivalence_classes(tokenized), "vector", "pages", "tokens"))
+        sight = F.arrow_udf(_sightings, from_arrow_type(pa.list_(SIGHTING)))
+        sightings = lookup(tokenized, candidates, ["host"], "inner").select(
+            "host", F.inline(sight("tokens", "prose", "host", "template"))
         )
-        places = sightings.groupBy("host", "class_id", "arrangement", "parent_id", "parent_slot").count()
-        orders = places.groupBy("host", "class_id", "arrangement").agg(
-            F.sum("count").alias("agreeing"), F.max(F.struct("count", "parent_id", "parent_slot")).alias("place")
-        )
-        valid = classes.join(orders, ["host", "class_id"]).where(F.col("agreeing") >= AGREEMENT * F.col("pages"))
-        prose = F.map_from_entries("tokens")
-        ordered = F.transform("arrangement", lambda token: F.struct(token.alias("token"), prose[token].alias("prose")))
-        return materialize(
-            valid.select("host", "class_id", "pages", ordered.alias("tokens"), "place.parent_id", "place.parent_slot")
+        filled = sightings.select(*NODE, "is_first", F.posexplode(F.arrays_zip("tokens", "prose")))
+        slots = filled.groupBy(*NODE, "pos", F.col("col.tokens").alias("token")).agg(
+            F.count("*").alias("here"), F.count_if("is_first").alias("first_here"), F.avg("col.prose").alias("prose")
         )
+        in_order = F.array_sort(F.collect_list(F.struct("pos", F.struct("token", "prose").alias("slot"))))["slot"]
+        nodes = store(slots.groupBy(*NODE, "here", "first_here").agg(in_order.alias("tokens")))
+        agreeing = nodes.groupBy("host", "class_id").agg(F.sum("first_here").alias("agreeing"))
+        valid = nodes.join(agreeing, ["host", "class_id"]).where(F.col("agreeing") >= AGREEMENT * F.col("pages"))
+        return materialize(valid.where(F.col("here") >= MIN_PAGE_SHARE * F.col("pages")).select(*NODE, "tokens"))
 
 
 def _host(url_column: str) -> Column:
@@ -93,98 +112,78 @@ def _host(url_column: str) -> Column:
 
 
 def _equivalence_classes(tokenized: DataFrame) -> DataFrame:
-    """The large and frequent sets of tokens that share an occurrence vector, whose digest names them."""
+    """The large and frequent sets of ``tokens`` that share an occurrence ``vector``, of which this is a digest."""
     vectors = (
-        tokenized.select("host", "page", F.inline("census"))
-        .groupBy("host", "token")
-        .agg(
-            F.bit_xor(F.xxhash64("page", "occurrences")).alias("class_id"),
-            F.count("*").alias("pages"),
-            F.avg("prose").alias("prose"),
-        )
+        tokenized.select("host", "page", F.inline(F.arrays_zip("distinct", "occurrences")))
+        .groupBy("host", F.col("distinct").alias("token"))
+        .agg(F.bit_xor(F.xxhash64("page", "occurrences")).alias("vector"), F.count("*").alias("pages"))
     )
     hosts = tokenized.groupBy("host").agg(F.count("*").alias("host_pages"))
     frequent = lookup(vectors.where(F.col("pages") >= MIN_PAGES), hosts, ["host"]).where(
         F.col("pages") >= MIN_PAGE_SHARE * F.col("host_pages")
     )
-    members = F.collect_list(F.struct("token", "prose")).alias("tokens")
-    classes = frequent.groupBy("host", "class_id", "pages").agg(members)
+    classes = frequent.groupBy("host", "vector", "pages").agg(F.collect_list("token").alias("tokens"))
     return classes.where(F.size("tokens") >= MIN_TOKENS)
 
 
-def _by_host(classes: DataFrame) -> DataFrame:
-    """One row per host. Being frequent, its tokens number at most ten times those of its average page."""
-    tokens = classes.select("host", "class_id", "pages", F.inline("tokens"))
-    return tokens.groupBy("host").agg(F.collect_list(F.struct("token", *TemplateToken._fields)).alias("template"))
+def _by_host(classes: DataFrame, *columns: str) -> DataFrame:
+    """One row per host. Being frequent, its tokens are bounded by a multiple of those of its average page."""
+    return classes.groupBy("host").agg(F.collect_list(F.struct(*columns)).alias("template"))
 
 
-def _templates(hosts: pa.Array, templates: pa.Array) -> Iterator[Template]:
-    """Each row's template, converted once per host."""
-    known: dict[str, Template] = {}
+def _once_per_host(
+    hosts: pa.Array, templates: pa.Array, convert: Callable[[list[dict]], Converted]
+) -> Iterator[Converted]:
+    known: dict[str, Converted] = {}
     for row, host in enumerate(hosts.to_pylist()):
         if host not in known:
-            fields = (field.to_numpy().tolist() for field in templates[row : row + 1].flatten().flatten())
-            known[host] = {token: TemplateToken(*rest) for token, *rest in zip(*fields)}
+            known[host] = convert(templates[row].as_py() or [])
         yield known[host]
 
 
 def _tokens(htmls: pa.Array) -> pa.Array:
-    sequences, censuses = [], []
+    parsed = []
     for page in (Page(html or "") for html in htmls.to_pylist()):
-        prose = Counter()
+        prose, census = [0] * len(page.tokens), Counter(page.tokens)
         for block in page.blocks:
-            prose[block.container.role] += block.prose
-        sequences.append(page.tokens)
-        censuses.append([(token, times, prose.get(token, 0)) for token, times in Counter(page.tokens).items()])
-    census = pa.struct({"token": pa.int64(), "occurrences": pa.int32(), "prose": pa.int64()})
-    return pa.StructArray.from_arrays([pa.array(sequences), pa.array(censuses, pa.list_(census))], ["tokens", "census"])
+            prose[block.place] = block.prose
+        parsed.append((page.tokens, prose, list(census), list(census.values())))
+    return pa.array(parsed, TOKENS)
 
 
-def _sightings(sequences: pa.Array, hosts: pa.Array, templates: pa.Array) -> pa.Array:
-    sighting = {
-        "class_id": pa.int64(),
-        "arrangement": pa.list_(pa.int64()),
-        "parent_id": pa.int64(),
-        "parent_slot": pa.int32(),
-    }
-    pages = zip(sequences, _templates(hosts, templates))
-    found = [_nest(tokens.values.to_numpy().tolist(), template) for tokens, template in pages]
-    return pa.array(found, pa.list_(pa.struct(sighting)))
+def _sightings(sequences: pa.Array, proses: pa.Array, hosts: pa.Array, templates: pa.Array) -> pa.Array:
+    def by_token(classes: list[dict]) -> dict[int, tuple[int, int]]:
+        return {token: (found["vector"], found["pages"]) for found in classes for token in found["tokens"]}
 
+    pages = zip(sequences, proses, _once_per_host(hosts, templates, by_token))
+    found = [_sight(*(row.values.to_numpy().tolist() for row in lists), candidates) for *lists, candidates in pages]
+    return pa.array(found, pa.list_(SIGHTING))
 
-def _nest(tokens: list[int], candidates: Template) -> list[tuple]:
-    """The classes that are valid on one page, each with its order of tokens and the slot it lies in.
 
-    A class is ordered if its tokens repeat one arrangement. It is nested if each of those
-    repetitions lies within one slot of any other; of two classes that cross, the rarer gives way.
-    """
-    tokens = [token for token in tokens if token in candidates]
-    members = defaultdict(list)
-    for token in tokens:
-        members[candidates[token].class_id].append(token)
-    arrangements = {}
-    for class_id, seen in members.items():
-        size = len(set(seen))
-        if seen == seen[:size] * (len(seen) // size):
-            arrangements[class_id] = seen[:size]
-
-    while True:
-        unfinished, places = [[None, None]], {}
-        for token in tokens:
-            if arrangement := arrangements.get(class_id := candidates[token].class_id):
-                if token == arrangement[0]:
-                    places.setdefault(class_id, tuple(unfinished[-1]))
-                    unfinished.append([class_id, 0])
-                if (inner := unfinished[-1][0]) != class_id:
-                    del arrangements[min(inner, class_id, key=lambda rival: candidates[arrangements[rival][0]].pages)]
-                    break
-                unfinished[-1][1] += 1
-                if token == arrangement[-1]:
-                    unfinished.pop()
-        else:
-            return [(class_id, arrangement, *places[class_id]) for class_id, arrangement in arrangements.items()]
+def _sight(tokens: list[int], prose: list[int], candidates: dict[int, tuple[int, int]]) -> list[tuple]:
+    """Each class that is valid on one page, in each of its places there, with the prose that fills its slots."""
+    template, filled, places = PageTemplate(tokens, candidates), Counter(), {}
+    for token, characters, (slot, is_printed) in zip(tokens, prose, template.match(tokens)):
+        if is_printed and slot.position == 1:
+            places[slot] = template.class_of(token)
+        elif characters and not is_printed:
+            filled[slot] += characters
+    sightings, seen = [], set()
+    for (class_id, _, *parent), owner in places.items():
+        slots = [filled.get((class_id, position, *parent)) for position in range(1, len(owner.tokens) + 1)]
+        sightings.append((*owner, *parent, slots, class_id not in seen))
+        seen.add(class_id)
+    return sightings
+
+
+def _nested_template(nodes: list[dict]) -> Template:
+    classes, usual_prose = {}, {}
+    for class_id, pages, tokens, *parent in (node.values() for node in nodes):
+        classes[class_id] = TokenClass(class_id, pages, [slot["token"] for slot in tokens])
+        usual_prose |= {Slot(class_id, position, *parent): slot["prose"] for position, slot in enumerate(tokens, 1)}
+    return Template(classes.values(), usual_prose)
 
 
 def _main_texts(htmls: pa.Array, hosts: pa.Array, templates: pa.Array) -> pa.Array:
-    pages = zip(htmls.to_pylist(), _templates(hosts, templates))
+    pages = zip(htmls.to_pylist(), _once_per_host(hosts, templates, _nested_template))
     return pa.array([main_text(Page(html or ""), template) for html, template in pages], pa.string())
