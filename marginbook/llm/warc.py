@@ -7,22 +7,19 @@ from collections.abc import Iterator
 from datetime import datetime, timezone
 from functools import partial
 from typing import NamedTuple
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from marginbook.llm.rows import column, repeat_rows
-from marginbook.llm.warc_records import Archive, FileBytes, Gap, Record, gzip_member, record_member, salvage, sha1_label
+from marginbook.llm.warc_records import Gap, Record, gzip_member, record_member, salvage, sha1_label
 from marginbook.operators.joins import lookup
 from marginbook.sources.scratch import interim_tables
 from marginbook.sources.sinks import write_table
 
 ARCHIVE_BYTES = 16 << 20
-WHOLE_FILE_BYTES = 64 << 20
 COMPRESSION_LEVEL = 4
 BATCH_BYTES = 4 << 20
 ENTRY_OVERHEAD_BYTES = 1024
@@ -42,6 +39,7 @@ ENTRY = pa.schema(
         "offset": pa.int64(),
         "length": pa.int64(),
         "problem": pa.string(),
+        "rescued": pa.bool_(),
         "record_type": pa.string(),
         "record_id": pa.string(),
         "fields": pa.map_(pa.string(), pa.string()),
@@ -78,7 +76,8 @@ def write_archives(
 
     Null html is an empty payload, and a null url is ``UNKNOWN_URL``. A null id sorts last and is
     left out of its record. Repeated rows each get a record with its own id, and only one of them
-    can be the response that others revisit. Other columns are not read. An empty table gives no record.
+    can be the response that others revisit. A very long payload is written whole, in a file that is
+    as large as it needs. Other columns are not read. An empty table gives no record.
     """
     payload = F.coalesce(column(html_column).cast("binary"), F.lit(b""))
     rows = pages.select(column(id_column).alias("id"), column(url_column).alias("url"), payload.alias("payload"))
@@ -113,20 +112,19 @@ def write_archives(
         archives.select(F.col("archive").cast("string")).write.option("maxRecordsPerFile", 1).text(path, lineSep="\0")
 
 
-def scan_archives(spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
+def scan_archives(spark: SparkSession, path: str) -> DataFrame:
     """Every record and every gap of the plain or gzipped WARC files at a path, as ``ENTRY`` rows.
 
     ``problem`` is null for a record. For a gap it names the failed check, and ``payload`` holds the
     quarantined bytes; a long gap takes several rows. ``payload_digest`` is the base 32 SHA-1 of the
-    payload as read. No damage stops the job, and an empty file has no entry.
+    payload as read. A ``rescued`` record comes from a damaged gzip member: its block is proven, but
+    not its fields. No damage stops the job, and an empty file has no entry.
 
-    Spark hands tasks the files of up to ``whole_file_bytes``. A larger one is read window by window
-    through Arrow's file systems instead. Large gzip members are inflated by windows too, so beyond
-    those a task holds little more than one record.
+    Every file is read through Spark, from any store that it reaches, and is held whole by one task.
+    Spark refuses a file of 2 GB or more. Gzip members are inflated by windows, so what a file
+    expands to need not fit in memory.
     """
-    listed = spark.read.format("binaryFile").options(**READ_OPTIONS).load(path)
-    fits = F.col("length") <= whole_file_bytes
-    archives = listed.where(fits).select("path", "content").union(listed.where(~fits).select("path", F.lit(None)))
+    archives = spark.read.format("binaryFile").options(**READ_OPTIONS).load(path).select("path", "content")
     return archives.mapInArrow(_entries, from_arrow_schema(ENTRY))
 
 
@@ -242,7 +240,7 @@ def _archives(batches: Iterator[pa.RecordBatch], date: str, archive_bytes: int)
 
 def _entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows, size = [], 0
-    for path, archive in _opened(batches):
+    for path, archive in _files(batches):
         for entry in salvage(archive):
             for row in _gap_rows(entry, archive) if isinstance(entry, Gap) else [_record_row(entry)]:
                 rows.append(row | {"archive": path})
@@ -253,20 +251,15 @@ def _entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_pylist(rows, ENTRY)
 
 
-def _opened(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Archive]]:
-    for path, content in (file for batch in batches for file in zip(batch["path"].to_pylist(), batch["content"])):
-        if content.is_valid:
-            yield path, content.as_py()
-        else:
-            file_system, location = FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", path), safe="/:@"))
-            with file_system.open_input_file(location) as file:
-                yield path, FileBytes(file)
+def _files(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Buffer]]:
+    for batch in batches:
+        yield from zip(batch["path"].to_pylist(), (content.as_buffer() for content in batch["content"]))
 
 
-def _gap_rows(gap: Gap, archive: Archive) -> Iterator[dict]:
+def _gap_rows(gap: Gap, archive: pa.Buffer) -> Iterator[dict]:
     end = gap.offset + gap.length
     for offset in range(gap.offset, end, BATCH_BYTES):
-        content = archive[offset : min(offset + BATCH_BYTES, end)]
+        content = archive[offset : min(offset + BATCH_BYTES, end)].to_pybytes()
         yield {"offset": offset, "length": len(content), "problem": gap.problem, "payload": content}
 
 
@@ -275,6 +268,7 @@ def _record_row(entry: Record) -> dict:
     return {
         "offset": entry.offset,
         "length": entry.length,
+        "rescued": entry.rescued,
         "record_type": entry.fields["warc-type"],
         "record_id": entry.fields["warc-record-id"],
         "fields": entry.fields,

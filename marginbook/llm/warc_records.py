@@ -14,7 +14,6 @@ GZIP_START = b"\x1f\x8b\x08"
 GZIP_FORMAT = zlib.MAX_WBITS | 16
 VERSION_LINE = re.compile(rb"WARC/1\.[01]\r\n")
 POSSIBLE_START = re.compile(re.escape(GZIP_START) + b"|" + VERSION_LINE.pattern)
-HEADER_END = re.compile(BLANK_LINE)
 FIELD = re.compile(rb"([!-9;-~]+):([^\r\n]*(?:\r\n[ \t][^\r\n]*)*)\r\n")
 MANDATORY_FIELDS = ("warc-record-id", "warc-type", "warc-date", "content-length")
 DIGEST_ALGORITHMS = ("md5", "sha1", "sha256", "sha512")
@@ -22,15 +21,24 @@ STEP_BYTES = 16 << 10
 # Consecutive steps of a search overlap by more than anything that is searched for.
 OVERLAP_BYTES = 16
 WINDOW_BYTES = 8 << 20
+# A header is first sought in this many bytes, and is damage if it has not ended after the larger number.
+USUAL_HEADER_BYTES, LONGEST_HEADER_BYTES = 1 << 10, 16 << 20
+# Two fields hold addresses, which may end like a version line. A header with more such lines has run into others.
+VERSION_LIKE_FIELDS = 2
 
 
 class Record(NamedTuple):
-    """A record with its fields by lower-case name. It or its gzip member lies at ``offset``."""
+    """A record with its fields by lower-case name. It or its gzip member lies at ``offset``.
+
+    A record that was ``rescued`` from a damaged member has a proven block, but no checksum covers
+    its fields. Its length is 0, because the member's bytes are reported as a gap.
+    """
 
     offset: int
     length: int
     fields: dict[str, str]
     block: bytes
+    rescued: bool = False
 
     def http_head_and_payload(self) -> tuple[bytes, bytes]:
         """The two parts of an HTTP message. Any other block is all payload."""
@@ -52,21 +60,21 @@ class Damage(ValueError):
     """A check on a gzip member or a record failed."""
 
 
-class FileBytes:
-    """An open file that can be sliced like bytes, while only a window of it is in memory."""
+class BufferBytes:
+    """A buffer that can be sliced like bytes, so that a large file is not copied as a whole."""
 
-    def __init__(self, file: pa.NativeFile, window_bytes: int = WINDOW_BYTES):
-        self._file, self._size, self._window_bytes = file, file.size(), window_bytes
-        self._start, self._window = 0, b""
+    def __init__(self, buffer: bytes | memoryview | pa.Buffer):
+        self._view = memoryview(buffer)
 
     def __len__(self) -> int:
-        return self._size
+        return len(self._view)
 
     def __getitem__(self, span: slice) -> bytes:
-        start, stop, _ = span.indices(self._size)
-        if start < self._start or stop > self._start + len(self._window):
-            self._start, self._window = start, self._file.read_at(max(stop - start, self._window_bytes), start)
-        return self._window[start - self._start : stop - self._start]
+        return self._view[span].tobytes()
+
+    def until(self, end: int) -> "BufferBytes":
+        """The same bytes, cut off."""
+        return BufferBytes(self._view[:end])
 
 
 class MemberBytes:
@@ -97,7 +105,7 @@ class MemberBytes:
         return self._recent[number] if number else self._head
 
 
-Archive = bytes | FileBytes | MemberBytes
+Archive = bytes | BufferBytes | MemberBytes
 
 
 def sha1_label(data: bytes) -> str:
@@ -118,27 +126,39 @@ def gzip_member(content: bytes, level: int) -> bytes:
     return deflater.compress(content) + deflater.flush()
 
 
-def salvage(archive: Archive) -> Iterator[Record | Gap]:
+def salvage(archive: bytes | pa.Buffer) -> Iterator[Record | Gap]:
     """Every valid record of a gzipped or plain archive, and the gaps between them, in order.
 
     Where a check fails, the search goes on at the next byte that looks like a gzip member or a
     version line, until one passes all checks. What was passed over is reported as one gap. Damage
-    within the content of a sound member is searched past in the same way, and reported once, at that member.
+    within the content of a sound member is searched past in the same way, and reported once, at
+    that member. Of a member that is cut off or corrupt, the records whose block digests hold are rescued.
     """
-    return _scan(archive, inflating=True)
+    return _scan(BufferBytes(archive), inflating=True)
 
 
 def _scan(data: Archive, inflating: bool) -> Iterator[Record | Gap]:
-    position, gap = 0, None
+    position, gap, rescued = 0, None, {}
     while position < len(data):
+        is_member = inflating and data[position : position + len(GZIP_START)] == GZIP_START
         try:
-            if inflating and data[position : position + len(GZIP_START)] == GZIP_START:
-                content, end = _inflate(data, position)
+            if is_member:
+                content, end, is_whole = _inflate(data, position)
+                if not is_whole:
+                    raise Damage("gzip member is cut off")
                 entries = _member_entries(content, position, end - position)
             else:
-                entries = [_parse(data, position)]
-                end = position + entries[0].length
+                entries = [record := _parse(data, position)]
+                end = position + record.length
+                # An uncompressed member shows its records to the search as well.
+                if position < rescued.get(record.fields["warc-record-id"], 0):
+                    raise Damage("record was rescued already")
         except Damage as damage:
+            for record, reach in _rescue(data, position) if is_member else ():
+                if gap:
+                    yield gap._replace(length=position - gap.offset)
+                gap, rescued[record.fields["warc-record-id"]] = None, reach
+                yield record
             gap = gap or Gap(position, 0, str(damage))
             position = _find(POSSIBLE_START if inflating else VERSION_LINE, data, position + 1)
             continue
@@ -150,6 +170,29 @@ def _scan(data: Archive, inflating: bool) -> Iterator[Record | Gap]:
         yield gap._replace(length=position - gap.offset)
 
 
+def _rescue(data: BufferBytes, position: int) -> Iterator[tuple[Record, int]]:
+    """The proven records in as much of a damaged member as inflates, each with where that part ends."""
+    reach = _last_sound_byte(data, position)
+    content, _, _ = _inflate(data.until(reach), position)
+    for entry in _scan(content, inflating=False):
+        if isinstance(entry, Record) and _digest_algorithm(entry.fields):
+            yield entry._replace(offset=position, length=0, rescued=True), reach
+
+
+def _last_sound_byte(data: Archive, position: int) -> int:
+    """An inflater that meets an error keeps back all that the step gave, so the step is halved until it passes."""
+    inflater, step = zlib.decompressobj(GZIP_FORMAT), STEP_BYTES
+    while step and position < len(data):
+        trial = inflater.copy()
+        try:
+            trial.decompress(data[position : position + step])
+        except zlib.error:
+            step //= 2
+        else:
+            inflater, position = trial, position + step
+    return min(position, len(data))
+
+
 def _member_entries(content: Archive, offset: int, length: int) -> Iterator[Record | Gap]:
     is_reported = False
     for entry in _scan(content, inflating=False):
@@ -166,31 +209,32 @@ def _find(pattern: re.Pattern, data: Archive, position: int) -> int:
     return len(data)
 
 
-def _inflate(data: Archive, position: int) -> tuple[Archive, int]:
-    """The content of the member at a position, checked against its CRC and size, and where it ends.
+def _inflate(data: Archive, position: int) -> tuple[Archive, int, bool]:
+    """The content of the member at a position, where it ends, and whether it is whole by its CRC and size.
 
     An archive that was gzipped as a whole is one member, so its content need not fit in memory.
     """
     inflater = zlib.decompressobj(GZIP_FORMAT)
     head, position = _inflate_window(data, position, inflater)
     marks, size = [], len(head)
-    while not inflater.eof:
+    while not inflater.eof and size == (len(marks) + 1) * WINDOW_BYTES:
         marks.append((position, inflater.copy()))
         window, position = _inflate_window(data, position, inflater)
         size += len(window)
-    return MemberBytes(data, head, marks, size) if marks else head, position
+    return MemberBytes(data, head, marks, size) if marks else head, position, inflater.eof
 
 
 def _inflate_window(data: Archive, position: int, inflater) -> tuple[bytes, int]:
     """The next ``WINDOW_BYTES`` of a member's content, or its rest, and the position to go on from."""
     parts, room = [], WINDOW_BYTES
     while room and not inflater.eof:
-        if not (step := data[position : position + STEP_BYTES]):
-            raise Damage("gzip member is cut off")
+        step = data[position : position + STEP_BYTES]
         try:
             parts.append(inflater.decompress(step, room))
         except zlib.error as error:
             raise Damage("gzip member is corrupt") from error
+        if not (step or parts[-1]):
+            break
         position += len(step) - len(inflater.unused_data if inflater.eof else inflater.unconsumed_tail)
         room -= len(parts[-1])
     return b"".join(parts), position
@@ -199,36 +243,51 @@ def _inflate_window(data: Archive, position: int, inflater) -> tuple[bytes, int]
 def _parse(data: Archive, start: int) -> Record:
     if not (line := VERSION_LINE.match(data[start : start + OVERLAP_BYTES])):
         raise Damage("no version line")
-    block_start = _find(HEADER_END, data, start) + len(BLANK_LINE)
-    fields = _fields(data[start + line.end() : block_start])
+    fields, block_start = _header(data, start + line.end())
     if not re.fullmatch("[0-9]{1,18}", fields["content-length"]):
         raise Damage("content length is not a number")
     end = block_start + int(fields["content-length"])
     if data[end : end + len(BLANK_LINE)] != BLANK_LINE:
         raise Damage("block does not end at its stated length")
     block = data[block_start:end]
-    if not _digest_matches(fields.get("warc-block-digest", ""), block):
+    if not _digest_matches(fields, block):
         raise Damage("block digest differs")
     return Record(start, end + len(BLANK_LINE) - start, fields, block)
 
 
-def _fields(header: bytes) -> dict[str, str]:
-    fields, position = {}, 0
+def _header(data: Archive, start: int) -> tuple[dict[str, str], int]:
+    """The fields from a position on, and where the block starts. Reading ends at the first line that is no field."""
+    size = USUAL_HEADER_BYTES
+    while True:
+        fields, end = _fields(window := data[start : start + size])
+        if window.startswith(b"\r\n", end) and all(name in fields for name in MANDATORY_FIELDS):
+            return fields, start + end + 2
+        if window.find(b"\n", end) >= 0 or len(window) < size or size >= LONGEST_HEADER_BYTES:
+            raise Damage("header is malformed")
+        size *= 4
+
+
+def _fields(header: bytes) -> tuple[dict[str, str], int]:
+    fields, position, version_lines = {}, 0, 0
     while line := FIELD.match(header, position):
+        version_lines += line[2].endswith((b"WARC/1.0", b"WARC/1.1"))
         # A header that was cut off runs on into the next record's, which shows by its fields coming again.
-        if (name := line[1].decode().lower()) in fields and name in MANDATORY_FIELDS:
+        is_repeated = (name := line[1].decode().lower()) in fields and name in MANDATORY_FIELDS
+        if is_repeated or version_lines > VERSION_LIKE_FIELDS:
             break
         value = re.sub(rb"\r\n[ \t]+", b" ", line[2]) if b"\n" in line[2] else line[2]
         fields[name], position = value.strip().decode(errors="replace"), line.end()
-    if header[position:] != b"\r\n" or not all(name in fields for name in MANDATORY_FIELDS):
-        raise Damage("header is malformed")
-    return fields
+    return fields, position
+
+
+def _digest_algorithm(fields: Mapping[str, str]) -> str | None:
+    algorithm = fields.get("warc-block-digest", "").lower().partition(":")[0]
+    return algorithm if algorithm in DIGEST_ALGORITHMS else None
 
 
-def _digest_matches(label: str, block: bytes) -> bool:
+def _digest_matches(fields: Mapping[str, str], block: bytes) -> bool:
     """Digests may be in base 32 or hexadecimal. One that is absent or of an unknown kind passes."""
-    algorithm, _, stated = label.lower().partition(":")
-    if algorithm not in DIGEST_ALGORITHMS:
+    if not (algorithm := _digest_algorithm(fields)):
         return True
-    digest = hashlib.new(algorithm, block).digest()
+    stated, digest = fields["warc-block-digest"].lower().partition(":")[2], hashlib.new(algorithm, block).digest()
     return stated.rstrip("=") in (base64.b32encode(digest).decode().lower().rstrip("="), digest.hex())

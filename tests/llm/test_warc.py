@@ -4,13 +4,14 @@ import base64
 import gzip
 import hashlib
 import random
+import time
 import tracemalloc
+import zlib
 
-import pyarrow as pa
 import pytest
 
 from marginbook.llm import queries, warc, warc_records
-from marginbook.llm.warc_records import STEP_BYTES, FileBytes, Gap, Record, gzip_member, record_member, salvage
+from marginbook.llm.warc_records import STEP_BYTES, Gap, Record, gzip_member, record_member, salvage
 from tests.llm.corpus import ODD_TEXTS, in_order, prose, table, with_clashing_columns
 
 BLOCKS = [prose(60, number).encode() for number in range(6)]
@@ -22,14 +23,14 @@ PLAIN = [gzip.decompress(member) for member in MEMBERS]
 
 
 def salvaged(archive: bytes) -> tuple[list[bytes], list[Gap]]:
-    """The blocks and gaps, which must account for every byte once."""
+    """The blocks of sound records and the gaps, which must account for every byte once."""
     entries = list(salvage(archive))
-    assert list(salvage(FileBytes(pa.BufferReader(archive), window_bytes=100))) == entries
+    assert all(entry.block in BLOCKS for entry in entries if isinstance(entry, Record) and entry.rescued)
     assert [0, *(entry.offset + entry.length for entry in entries)] == [
         *(entry.offset for entry in entries), len(archive)
     ]
     gaps = [entry for entry in entries if isinstance(entry, Gap)]
-    return [entry.block for entry in entries if isinstance(entry, Record)], gaps
+    return [entry.block for entry in entries if isinstance(entry, Record) and not entry.rescued], gaps
 
 
 @pytest.mark.parametrize("parts", [MEMBERS, PLAIN], ids=["gzip", "plain"])
@@ -70,14 +71,46 @@ def test_a_record_is_found_however_long_the_noise_before_it():
             assert salvaged(bytes(length) + part) == (BLOCKS[:1], [(0, length, "no version line")])
 
 
-def test_large_files_are_read_in_windows_with_the_same_result(spark, tmp_path):
+def test_files_are_read_from_a_store_that_only_hadoop_reaches(spark, tmp_path):
     noise = bytes(warc.BATCH_BYTES + 5)
     (tmp_path / "crawl 100%.warc.gz").write_bytes(MEMBERS[0] + noise + b"".join(MEMBERS[1:]))
     (tmp_path / "empty.warc").touch()
-    whole, windowed = (warc.scan_archives(spark, str(tmp_path), limit).collect() for limit in (1 << 30, 0))
-    assert whole == windowed
-    assert [row.payload for row in whole if not row.problem] == BLOCKS
-    assert [row.length for row in whole if row.problem] == [warc.BATCH_BYTES, 5]
+    spark.sparkContext._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.crawl.link./data", tmp_path.as_uri())
+    entries = warc.scan_archives(spark, "viewfs://crawl/data").collect()
+    assert [row.payload for row in entries if not row.problem] == BLOCKS
+    assert [row.length for row in entries if row.problem] == [warc.BATCH_BYTES, 5]
+
+
+@pytest.mark.parametrize("level", [0, 6])
+def test_a_cut_off_member_gives_each_whole_record_once(level):
+    member = gzip_member(b"".join(PLAIN[:5]), level)
+    for end in range(20, len(member), 7):
+        inflated = len(zlib.decompressobj(31).decompress(member[:end]))
+        whole = [block for number, block in enumerate(BLOCKS, 1) if len(b"".join(PLAIN[:number])) <= inflated]
+        assert [entry.block for entry in salvage(member[:end]) if isinstance(entry, Record)] == whole
+        followed = [entry.block for entry in salvage(member[:end] + MEMBERS[5]) if isinstance(entry, Record)]
+        assert followed == [*whole, BLOCKS[5]]
+
+
+def test_a_record_without_a_digest_is_not_rescued():
+    unproven = PLAIN[0].replace(b"WARC-Block-Digest", b"Comment")
+    rescued, gap = salvage(gzip_member(unproven + PLAIN[1], 6)[:-4])
+    assert (rescued.block, rescued.rescued, gap.problem) == (BLOCKS[1], True, "gzip member is cut off")
+
+
+@pytest.mark.parametrize("line", [b"WARC/1.1\r\n", b"Note: WARC/1.1\r\n", b"Note: none\r\n", b"no line break "])
+def test_false_starts_take_time_in_proportion(line):
+    noise, started = b"WARC/1.1\r\n" + line * (1_000_000 // len(line)), time.process_time()
+    assert salvaged(noise + b"\r\n\r\n" + PLAIN[0]) == (BLOCKS[:1], [(0, len(noise) + 4, "header is malformed")])
+    assert time.process_time() - started < 10
+
+
+def test_a_long_header_is_read_whole():
+    fields = {"WARC-Type": "resource", "WARC-Record-ID": "<urn:test:0>", "WARC-Date": "2024"}
+    for length in (*range(800, 1_000), 300_000):
+        address = f"http://a.example/{'x' * length}/WARC/1.1"
+        (record,) = salvage(record_member(fields | {"WARC-Target-URI": address}, b"block", 1))
+        assert record.fields["warc-target-uri"] == address
 
 
 def test_an_archive_inside_a_payload_is_not_mistaken_for_records():
@@ -92,12 +125,12 @@ def test_an_archive_inside_a_payload_is_not_mistaken_for_records():
 def test_an_archive_gzipped_as_a_whole_is_salvaged_and_quarantined_once(monkeypatch, window_bytes):
     monkeypatch.setattr(warc_records, "WINDOW_BYTES", window_bytes)
     whole = gzip_member(b"".join([PLAIN[0], b"noise", PLAIN[1], b"noise", *PLAIN[2:]]), 6)
-    entries = list(salvage(whole + whole[:-1] + b"\x07" + MEMBERS[0] + whole[:-9]))
-    assert [entry.block for entry in entries if isinstance(entry, Record)] == [*BLOCKS, BLOCKS[0]]
+    entries = list(salvage(whole + whole[:-1] + b"\x07" + MEMBERS[0] + whole[:-8]))
+    assert [entry.block for entry in entries if isinstance(entry, Record)] == [*BLOCKS * 2, BLOCKS[0], *BLOCKS]
     assert [entry for entry in entries if isinstance(entry, Gap)] == [
         (0, len(whole), "no version line"),
         (len(whole), len(whole), "gzip member is corrupt"),
-        (2 * len(whole) + len(MEMBERS[0]), len(whole) - 9, "gzip member is cut off"),
+        (2 * len(whole) + len(MEMBERS[0]), len(whole) - 8, "gzip member is cut off"),
     ]
 
 
