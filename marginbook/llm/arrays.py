@@ -19,6 +19,14 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
+def scramble_one(value: int) -> int:
+    """``scramble`` for a single number."""
+    value = (value + int(GOLDEN)) % (1 << 64)
+    for shift, mixer in zip((30, 27), MIXERS):
+        value = (value ^ value >> shift) * int(mixer) % (1 << 64)
+    return value ^ value >> 31
+
+
 def hash_spans(data: bytes, starts: np.ndarray, ends: np.ndarray, seed: int = 0) -> np.ndarray:
     """The XXH64 of each span of the bytes."""
     spans = map(data.__getitem__, map(slice, memoryview(starts), memoryview(ends)))

@@ -10,6 +10,8 @@ of its agenda, and so meets the segmentations in order of their perturbed scores
 
 import heapq
 import math
+from bisect import bisect_right
+from functools import reduce
 from itertools import count
 from random import Random
 from typing import NamedTuple
@@ -24,6 +26,8 @@ from marginbook.llm.words import SPACE
 
 END = -1
 NO_EDGES = np.empty(0, np.int32)
+# All words advance together, one numpy pass per step, until so few are left that plain loops are faster.
+FEW_WORDS = 8
 
 
 class Lattice:
@@ -82,13 +86,18 @@ class Lattice:
         """Sum the paths from each node to its word's end, nearest nodes first, and share out that sum."""
         degree = np.diff(self.first)
         onward = np.zeros(len(remaining) + 1)
-        self.log_prob = np.empty(len(scores))
         by_distance = np.argsort(remaining.astype(np.min_scalar_type(remaining.max(initial=0))), kind="stable")
-        for node in np.split(by_distance, np.cumsum(np.bincount(remaining)))[1:-1]:
+        words_at = np.bincount(remaining)[1:]
+        *levels, far = np.split(by_distance, np.cumsum(words_at[words_at > FEW_WORDS]))
+        for node in levels:
             edge = arrays.ranges(self.first[node], degree[node])
             through = scores[edge] + onward[self.target[edge]]
             onward[node] = np.logaddexp.reduceat(through, arrays.offsets_of(degree[node])[:-1])
-            self.log_prob[edge] = through - np.repeat(onward[node], degree[node])
+        first, target, score, ahead = map(memoryview, (self.first, self.target, scores.astype(np.float64), onward))
+        for node in far.tolist():
+            ways = (score[edge] + ahead[target[edge]] for edge in range(first[node], first[node + 1]))
+            ahead[node] = reduce(_log_add, ways)
+        self.log_prob = scores + onward[self.target] - np.repeat(onward[:-1], degree)
 
         self.cumulative = np.exp(self.log_prob)
         for place in range(1, degree.max(initial=0) - 1):
@@ -102,7 +111,7 @@ class Lattice:
         word = np.arange(len(self.entry))
         state = arrays.scramble(np.repeat(text_seeds - self.bounds[:-1].view(np.uint64), counts) + word.view(np.uint64))
         node, steps, lengths = self.entry, [], np.zeros(len(word), np.int64)
-        while len(word):
+        while len(word) > FEW_WORDS:
             state = arrays.scramble(state)
             chance, edge = (state >> 11).view(np.int64) * 2.0**-53, self.first[node]
             passing = np.flatnonzero(chance >= self.cumulative[edge])
@@ -114,12 +123,31 @@ class Lattice:
             going_on = np.flatnonzero(node != END)
             word, node, state = word[going_on], node[going_on], state[going_on]
 
+        rests = [self._walk(*start) for start in zip(node.tolist(), state.tolist())]
+        lengths[word] += np.array(list(map(len, rests)), np.int64)
         offsets = arrays.offsets_of(lengths)
         path = np.empty(offsets[-1], np.int32)
+        for number, rest in zip(word, rests):
+            path[offsets[number] + len(steps) : offsets[number + 1]] = rest
         for step, (word, edge) in enumerate(steps):
             path[offsets[word] + step] = edge
         return path, offsets
 
+    def _walk(self, node: int, state: int) -> list[int]:
+        """The rest of one word's path, by the same draws that ``draw_words`` would make."""
+        first, target, cumulative = map(memoryview, (self.first, self.target, self.cumulative))
+        edges = []
+        while node != END:
+            state = arrays.scramble_one(state)
+            edges.append(bisect_right(cumulative, (state >> 11) * 2.0**-53, first[node], first[node + 1]))
+            node = target[edges[-1]]
+        return edges
+
+
+def _log_add(one: float, other: float) -> float:
+    """``numpy.logaddexp`` for two finite numbers."""
+    return max(one, other) + math.log1p(math.exp(-abs(one - other)))
+
 
 class Sample(NamedTuple):
     """A path, its log probability, and that plus its Gumbel noise."""

@@ -47,8 +47,9 @@ def sample_segmentations(
 
     The noise depends only on ``seed`` and the id, so retries and repeated rows get the same samples;
     a null id is one more key. An empty text has one sample without pieces, and a null text one with
-    null ``piece_ids``. A very long text is encoded whole, in up to 100 times its bytes of memory.
-    Other columns are not read. An empty table gives an empty result.
+    null ``piece_ids``. A very long text is encoded whole, in up to 100 times its bytes of memory; a
+    stretch that pieces overlap throughout, such as one repeated letter, takes some seconds per
+    megabyte. Other columns are not read. An empty table gives an empty result.
     """
     if samples < 1 or sharpness < 0:
         raise ValueError("there must be at least one sample, and the sharpness cannot be negative")

@@ -10,7 +10,7 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
-from marginbook.llm import queries
+from marginbook.llm import lattice, queries
 from marginbook.llm.pieces import decode_pieces, sample_segmentations
 from marginbook.llm.vocabulary import DEFAULT_MODEL, FOLDER_VARIABLE, load_vocabulary
 from tests.llm.corpus import ODD_TEXTS, document_rows, in_order, prose, table, with_clashing_columns
@@ -94,3 +94,12 @@ def test_decoding_other_encoders_ids(spark, processor, vocabulary):
     broken = [None, [5, None], [-1], [32_000]]
     decoded = spark.createDataFrame(pa.table({"ids": lists + broken})).select(decode_pieces("ids", vocabulary))
     assert [text for (text,) in decoded.collect()] == ["Grüße,  世界 🙂\n", "�", "", None, None, None, None]
+
+
+def test_long_words_are_weighed_and_drawn_alike_together_or_one_by_one(vocabulary, monkeypatch):
+    texts, results = pa.array([prose(200, 1), "=" * 3_000, "a" * 2_000, None, "字" * 500]), []
+    for few_words in (0, 2, 10**9):
+        monkeypatch.setattr(lattice, "FEW_WORDS", few_words)
+        built = lattice.Lattice(texts, vocabulary, 1.0)
+        results.append([values.tolist() for values in (built.log_prob, *built.draw_words(np.arange(5, dtype="u8")))])
+    assert results[0] == results[1] == results[2]
