@@ -60,7 +60,9 @@ def plan_mix(
     ``inclusion`` and ``copies``. Rows that are equal in every column are drawn as one unit, and
     each occurrence gets the copies. A null source is a source of its own. Null and empty texts have
     size 0 and get only certain copies. The draw depends on ``seed`` and the rows alone, and the
-    digest settles ties, so reruns agree. An empty table gives an empty plan.
+    digest settles ties, so reruns agree. A very long text is taken whole or not at all, and shorter
+    ones make up the difference. Other columns count only in the digest, whatever their names. An
+    empty table gives an empty plan.
     """
     size = count_words(column(text_column))
     origin = F.struct(column(source_column).isNull().alias("unnamed"), column(source_column).alias("source"))

@@ -56,8 +56,9 @@ def judge_repetition(
     - ``base_failed``: too few words or too many repeat words. ``failed_rules`` names every limit
       that is passed, and ``kept`` says that there is none.
 
-    A null or empty text measures 0 throughout and fails for having too few words. Repeated rows are
-    judged alike and all stay. Other columns pass unchanged, except one named ``result_column``.
+    A null or empty text measures 0 throughout and fails for having too few words. A very long one
+    is measured whole, in memory in proportion to it. Repeated rows are judged alike and all stay.
+    Other columns pass unchanged, except one named ``result_column``. An empty table gives an empty one.
     """
     lengths = sorted(rules.max_ngram_shares)
     names = [*COUNTS, *(f"dup_{length}gram_chars" for length in lengths)]

@@ -58,9 +58,10 @@ def remove_repeated_passages(
     ``removed`` spans as half-open word positions. A cut word takes the white space after it along;
     all else is as it was.
 
-    Null and empty texts stay so. Rows with equal ids, repeated rows among them, remove nothing
-    from each other. A row with a null id neither loses words nor makes others lose any. Other
-    columns pass unchanged, except one named ``result_column``. An empty table gives an empty one.
+    Null and empty texts stay so, and every window of a very long one is judged. Rows with equal ids,
+    repeated rows among them, remove nothing from each other. A row with a null id neither loses
+    words nor makes others lose any. Other columns pass unchanged, except one named
+    ``result_column``. An empty table gives an empty one.
     """
     if window_words < 1:
         raise ValueError("a window needs at least one word")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from marginbook.llm import queries
 from marginbook.llm.mixing import mix_sources, plan_mix
+from marginbook.llm.rows import uniform
 from tests.llm.corpus import ODD_TEXTS, in_order, table, with_clashing_columns, words_of
 
 
@@ -77,3 +78,17 @@ def test_the_mix_repeats_whole_rows_whatever_their_layout(spark):
 def test_nothing_to_mix(spark, corpus):
     assert queries.source_mix(spark, corpus()).isEmpty()
     assert queries.source_mix(spark, corpus(documents=[(1,)])).first()[:5] == (1, 0, 0, 0.0, 0)
+
+
+@pytest.mark.parametrize("priority", ["doc_id % 7 + 1", "int(doc_id = 1)"], ids=["unequal", "tied"])
+def test_the_sample_is_the_lowest_odds_ratios_of_a_plain_ranking(spark, priority):
+    documents = table(spark, "documents", [(number, "ten words " * 5, None, "only") for number in range(200)])
+    plan = plan_mix(documents, [1], budget_share=1.3, priority=F.expr(priority), seed=5)
+    rows = plan.withColumn("lot", uniform(5, "digest")).collect()
+
+    def rank(row) -> tuple:
+        inclusion_odds = row.inclusion / (1 - row.inclusion) if row.inclusion < 1 else float("inf")
+        return row.lot / (1 - row.lot) / inclusion_odds, row.digest
+
+    assert sum(row.inclusion for row in rows) == pytest.approx(60)
+    assert [row.copies for row in sorted(rows, key=rank)] == [2] * 60 + [1] * 140

@@ -90,3 +90,15 @@ def test_without_preferences_everything_is_kept(spark, corpus):
         (pytest.approx(0.5), 1)
     ] * 2
     assert queries.quality_scores(spark, corpus()).isEmpty()
+
+
+def test_the_fit_is_the_optimum_that_newtons_method_finds_on_explicit_differences():
+    random = np.random.default_rng(7)
+    matrix, (winners, losers) = random.normal(size=(40, 4)), random.integers(0, 40, (2, 300))
+    differences, weights = matrix[winners] - matrix[losers], np.zeros(4)
+    for _ in range(20):
+        upsets = 1 / (1 + np.exp(differences @ weights))
+        gradient = quality.PENALTY * weights - upsets @ differences / 300
+        curvature = quality.PENALTY * np.eye(4) + differences.T * (upsets * (1 - upsets)) @ differences / 300
+        weights -= np.linalg.solve(curvature, gradient)
+    assert quality.bradley_terry_weights(matrix, winners, losers) == pytest.approx(weights, abs=1e-5)

@@ -1,10 +1,12 @@
 """Shards hold every row once, in a uniformly random order that depends only on the rows and the seed."""
 
+import math
 import zlib
 from collections import Counter
 
 import numpy as np
 import pyarrow.parquet as pq
+from xxhash import xxh64_intdigest
 
 from marginbook.llm import queries
 from marginbook.llm.sharding import fisher_yates, write_shards
@@ -23,6 +25,28 @@ def test_every_permutation_is_equally_likely():
     assert len(seen) == 24 and 420 < min(seen.values()) and max(seen.values()) < 580
 
 
+def test_the_order_is_that_of_scattering_and_shuffling_by_hand(spark, tmp_path):
+    def chained_hash(*fields: tuple[int, int]) -> int:
+        state = 42
+        for value, width in fields:
+            state = xxh64_intdigest(value.to_bytes(width, "little", signed=True), state)
+        return state - (state >> 63 << 64)
+
+    ids, seed = range(500), 3
+    buckets = [[] for _ in range(math.ceil(sum(64 + len(str(row)) for row in ids) / 5_000))]
+    for row in ids:
+        high, low = (chained_hash((half, 4), (0, 4), (row, 8)) for half in (0, 1))
+        buckets[chained_hash((seed, 4), (high, 8), (low, 8), (0, 8)) % len(buckets)].append((high, low, row))
+    order = []
+    for number, bucket in enumerate(map(sorted, buckets)):
+        draws = np.random.default_rng([seed, number]).integers(np.arange(len(bucket)), len(bucket))
+        for place, drawn in enumerate(draws):
+            bucket[place], bucket[drawn] = bucket[drawn], bucket[place]
+        order += [row for *_, row in bucket]
+    written = write_shards(spark.range(500), str(tmp_path / "shards"), 4, seed, bucket_bytes=5_000)
+    assert in_order(written) == in_order((row, *divmod(place, 125)) for place, row in enumerate(order))
+
+
 def test_many_buckets_give_one_random_order_whatever_the_partitioning(spark, tmp_path):
     rows = spark.range(3_001)
     first, again, other = (
