@@ -51,9 +51,18 @@ def fixed_point(column: str, decimal_type: str) -> Column:
     Whatever rounds to a half at six places counts as one, since doubles cannot represent most
     halves. The cents are counted directly, because a cast would go by way of the number's text.
     """
-    cents = f"try_cast(`{column}` * 100 + signum(`{column}`) * 0.50005D AS bigint)"
     refusal = f"raise_error('{column} does not fit {decimal_type}: ' || `{column}`)"
-    return F.expr(f"if(`{column}` IS NULL, NULL, coalesce(try_cast({cents} * 0.01 AS {decimal_type}), {refusal}))")
+    return F.expr(f"if(`{column}` IS NULL, NULL, coalesce({_in_cents(column, decimal_type)}, {refusal}))")
+
+
+def fits(column: str, decimal_type: str) -> Column:
+    """Whether ``fixed_point`` can store the value."""
+    return F.expr(f"`{column}` IS NULL OR {_in_cents(column, decimal_type)} IS NOT NULL")
+
+
+def _in_cents(column: str, decimal_type: str) -> str:
+    cents = f"try_cast(`{column}` * 100 + signum(`{column}`) * 0.50005D AS bigint)"
+    return f"try_cast({cents} * 0.01 AS {decimal_type})"
 
 
 def total(value: Column | str) -> Column:

@@ -43,6 +43,14 @@ def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
 
     Adaptive execution sizes partitions by their bytes, and would leave such a step to a few tasks.
     """
+    return rows.repartition(_task_count(rows), *keys)
+
+
+def spread_in_order(rows: DataFrame, *order: str) -> DataFrame:
+    """Like ``spread``, but in equal ranges: a task has few values of the first column, and a hot one has many tasks."""
+    return rows.repartitionByRange(_task_count(rows), *order)
+
+
+def _task_count(rows: DataFrame) -> int:
     spark = rows.sparkSession
-    partitions = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartition(partitions, *keys)
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))

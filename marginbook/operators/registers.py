@@ -40,9 +40,14 @@ def drop_uncoded(register: DataFrame) -> DataFrame:
     return register.where(F.col("project_code").isNotNull())
 
 
+def with_amounts(register: DataFrame) -> DataFrame:
+    """Read both amounts as numbers."""
+    return register.withColumns({amount: coerce_number(amount) for amount in AMOUNTS})
+
+
 def clean_register(register: DataFrame) -> DataFrame:
     """The projects of a conformed register, with both amounts as numbers."""
-    return drop_uncoded(register).withColumns({amount: coerce_number(amount) for amount in AMOUNTS})
+    return with_amounts(drop_uncoded(register))
 
 
 def with_status(

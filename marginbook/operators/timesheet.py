@@ -54,10 +54,14 @@ def bookings(entries: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     return tally(entries, *scope, "project_code", "department")
 
 
-def code_tallies(entries: DataFrame, *keys: str) -> DataFrame:
-    """From one scan, the tally per project code and each of these keys. ``tallied_by`` names the key."""
-    groups = entries.groupingSets([["project_code", key] for key in keys], "project_code", *keys)
-    tallied_by = F.coalesce(*(F.when(F.grouping(key) == 0, key) for key in keys))
+def code_tallies(entries: DataFrame, *keys: str, alone: Sequence[str] = ()) -> DataFrame:
+    """From one scan, the tally per project code and each of these keys, and per each key that stands ``alone``.
+
+    ``tallied_by`` names the key.
+    """
+    sets = [["project_code", key] for key in keys] + [[key] for key in alone]
+    groups = entries.groupingSets(sets, "project_code", *keys, *alone)
+    tallied_by = F.coalesce(*(F.when(F.grouping(key) == 0, key) for key in (*keys, *alone)))
     return groups.agg(tallied_by.alias("tallied_by"), *_tallied())
 
 

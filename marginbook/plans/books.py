@@ -1,17 +1,19 @@
 """The firm's input tables, and the frames that nearly every job derives from them."""
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marginbook.functions.dates import Period
 from marginbook.operators import costing, departments, imputation, registers, timesheet
-from marginbook.settings import Settings
+from marginbook.session import run_concurrently
+from marginbook.settings import PROJECT_TYPES, Settings
 from marginbook.sources.history import History
 from marginbook.sources.merged import MergedFiles
-from marginbook.sources.scratch import materialize
+from marginbook.sources.scratch import Store, materialize, scratch_path
 from marginbook.sources.tables import conform, read_table
 from marginbook.sources.workbooks import SHEET_TABLES, Uploads, open_uploads
 
@@ -54,6 +56,7 @@ class Books:
         self.settings = settings
         self.history_dir = history_dir
         self._tables = {name: conform(rows, name) for name, rows in tables.items()}
+        self._tallies: DataFrame | None = None
 
     def with_tables(self, **tables: DataFrame) -> "Books":
         """The same books with some tables exchanged."""
@@ -81,6 +84,16 @@ class Books:
             return History.open(self.spark, self.history_dir or self.folder)
         return None
 
+    def working_history(self, folder: str | None, names: Sequence[str], namespace: str | None = None) -> History:
+        """The history to write to: in ``folder``, in ``history_dir``, or else one that ends with the application.
+
+        Those of the named tables that are still empty start with the data folder's rows.
+        """
+        history = History(self.spark, folder or self.history_dir or scratch_path(self.spark, "history"), namespace)
+        needed = (table for table in map(history.table, names) if not table.batches())
+        run_concurrently(self.spark, [partial(table.import_rows, self.table(table.name)) for table in needed])
+        return history
+
     def dated(self, name: str, period: Period | None = None) -> DataFrame:
         """A history table or a period of it: from the ``history``, or without one from the data folder."""
         if self.history:
@@ -129,13 +142,25 @@ class Books:
         self.bookings = materialize(self.bookings)
         return self.share_bookings()
 
-    def store_tallies(self) -> "Books":
-        """Like ``store_bookings``, with ``week_codes`` from the same scan."""
-        stored = materialize(timesheet.code_tallies(self.entries, "department", "week"), partition_by="tallied_by")
-        self.bookings = stored.where("tallied_by = 'department'").drop("tallied_by", "week")
-        self.week_codes = stored.where("tallied_by = 'week'").drop("tallied_by", "department")
+    def store_tallies(self, alone: Sequence[str] = (), keep: Callable[..., DataFrame] = materialize) -> "Books":
+        """Like ``store_bookings``, with ``week_codes`` and ``tallies`` by some keys ``alone`` from the same scan."""
+        self._tallies = keep(timesheet.code_tallies(self.entries, "department", "week", alone=alone), "tallied_by")
+        self.bookings, self.week_codes = (self.tallies("project_code", key) for key in ("department", "week"))
         return self.share_bookings()
 
+    def tallies(self, *keys: str) -> DataFrame:
+        """One of the tallies that ``store_tallies`` has kept."""
+        return self._tallies.where(F.col("tallied_by") == keys[-1]).select(*keys, "entries", "hours", "tasks")
+
+    def store_registers(self, keep: Store = materialize) -> DataFrame:
+        """Scan both registers now, once, and take the projects from the copy. Returns all its rows, coded or not."""
+        colored = registers.with_status(self.register("GS"), self.table("row_colors"), self.settings.status_by_color)
+        rows = registers.combine_registers(colored, registers.with_unknown_status(self.register("ISS")))
+        stored = keep(registers.with_amounts(rows))
+        projects = registers.drop_uncoded(stored)
+        self.gs_projects, self.iss_projects = (projects.where(F.col("project_type") == kind) for kind in PROJECT_TYPES)
+        return stored
+
     def register(self, project_type: str) -> DataFrame:
         """All rows of one type's register, coded or not, with their cells still as text."""
         rows = self.table(f"{project_type.lower()}_register")

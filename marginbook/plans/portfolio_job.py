@@ -4,14 +4,13 @@ A run writes into a new version of its output folder, which replaces the previou
 only once everything is there. ``sources.versions.current_version`` finds it.
 """
 
-import hashlib
-import json
 from collections.abc import Callable
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marginbook.functions.dates import Period, today
 from marginbook.operators.assumptions import imputation_impact
@@ -21,15 +20,17 @@ from marginbook.operators.portfolio import efficiency_distribution
 from marginbook.plans import analyses, reports
 from marginbook.plans.books import Books
 from marginbook.plans.dashboard import write_dashboard
-from marginbook.plans.workbook_jobs import quarantine
+from marginbook.plans.run_record import RunRecord
 from marginbook.session import once, run_concurrently
 from marginbook.sources import files
 from marginbook.sources.history import History, replacement_name
 from marginbook.sources.scratch import materialize
 from marginbook.sources.sinks import write_table
-from marginbook.sources.versions import finished_versions, new_version
+from marginbook.sources.versions import Version, finished_versions, new_version
 from marginbook.sources.workbooks import Uploads
 
+FINANCIALS, DEPARTMENTS = "tables/project_financials", "tables/department_summary"
+
 
 @dataclass(frozen=True)
 class Run:
@@ -40,6 +41,12 @@ class Run:
     departments: DataFrame
     batch: str
 
+    @classmethod
+    def of(cls, spark: SparkSession, version: Version) -> "Run":
+        """The run that wrote a finished version of an output folder."""
+        tables = (spark.read.parquet(f"{version.path}/{name}") for name in (FINANCIALS, DEPARTMENTS))
+        return cls(version.path, *tables, version.label)
+
 
 def imputed_financials(books: Books) -> DataFrame:
     """The financials of every project, with missing prices and costs estimated first."""
@@ -53,67 +60,63 @@ def run_portfolio_job(
     report_date: date | None = None,
     uploads: Uploads | None = None,
     replace: bool = False,
+    label: str = "run",
 ) -> Run:
-    """Analyse the books and write all outputs.
+    """Analyse the books and write all outputs, into a version with this ``label`` or the history batch's name.
 
     Given a ``history``, also append the run's snapshots under ``report_date`` (by default today),
     or ``replace`` that date's with them, and write the daily report on the month to date. Given
     ``uploads``, take the timesheet and registers from each file's newest accepted one, and set the
-    rejected ones aside. After a stop, run the job again as it was.
+    rejected ones aside. ``run.json`` counts what was loaded, estimated and stored, and a file that
+    brings fewer rows than in the previous run is reported. After a stop, run the job again as it was.
     """
+    spark, report_date = books.spark, report_date or today()
+    analyse = partial(_analyse, books, output_dir, history, report_date, uploads)
+    if not history:
+        return analyse(label)
+    inputs = files.qualified(spark, books.folder), uploads and uploads.origin
+    with history.run("portfolio", report_date, *inputs) as name:
+        batch = replacement_name(report_date, name) if replace else name
+        # A run may have stopped after finishing its outputs, but before the history took note.
+        finished = [version for version in finished_versions(spark, output_dir) if version.label == batch]
+        return Run.of(spark, finished[-1]) if finished and batch in history.departments.batches() else analyse(batch)
+
+
+def _analyse(
+    books: Books, output_dir: str, history: History | None, report_date: date, uploads: Uploads | None, batch: str
+) -> Run:
     spark = books.spark
-    report_date = report_date or today()
-    batch = run_batch_name(spark, output_dir, report_date)
-    if replace:
-        batch = replacement_name(report_date, batch)
-    with new_version(spark, output_dir) as folder:
+    previous_run = max(finished_versions(spark, output_dir), default=None)
+    with new_version(spark, output_dir, batch) as folder:
+        record = RunRecord(spark, folder)
         if uploads:
-            quarantine(uploads, folder)
+            record.store(uploads.rejected(), "quarantine", rejected_uploads=F.count("*"))
             books = books.with_tables(**uploads.newest_tables())
-        books.store_tallies()
+        load_counts = record.load(books)
+        estimates = {"imputed_prices": F.count_if("price_imputed"), "imputed_costs": F.count_if("cost_imputed")}
         financials, summary, _ = run_concurrently(
             spark,
             [
-                lambda: write_table(imputed_financials(books), f"{folder}/tables/project_financials"),
-                partial(_write_departments, books, folder),
-                partial(_describe_run, books, report_date, folder),
+                lambda: record.store(imputed_financials(books), FINANCIALS, **estimates),
+                partial(_write_departments, books, record),
+                partial(record.audit, load_counts, previous_run and previous_run.path),
             ],
         )
         run = Run(folder, financials, summary, batch)
         outputs = _outputs(books, run)
         if history:
-            outputs.insert(0, partial(_record_history, run, history, report_date))
+            outputs.insert(0, partial(_record_history, run, history, report_date, record))
         run_concurrently(spark, outputs)
+        record.close(books, report_date)
     return run
 
 
-def run_batch_name(spark: SparkSession, output_dir: str, report_date: date) -> str:
-    """A name that stays the same until a run finishes in this output folder.
-
-    A resumed run therefore finds its batches stored, while the next run on that day adds new ones.
-    """
-    destination = hashlib.sha256(files.qualified(spark, output_dir).encode()).hexdigest()[:16]
-    last_finished = max((version.number for version in finished_versions(spark, output_dir)), default=0)
-    return f"analysis-{report_date}-{destination}-after-{last_finished}"
-
-
-def _write_departments(books: Books, folder: str) -> DataFrame:
-    summary = write_table(books.department_summary(), f"{folder}/tables/department_summary")
-    reports.write_department_report(summary, folder)
+def _write_departments(books: Books, record: RunRecord) -> DataFrame:
+    summary = record.store(books.department_summary(), DEPARTMENTS, departments=F.count("*"))
+    reports.write_department_report(summary, record.folder)
     return summary
 
 
-def _describe_run(books: Books, report_date: date, folder: str) -> None:
-    """Record what a reader needs to repeat the run, or to find its Spark logs."""
-    facts = {
-        "input": books.folder,
-        "report_date": str(report_date),
-        "settings": asdict(books.settings),
-        "spark_application": books.spark.sparkContext.applicationId,
-    }
-    files.create(books.spark, f"{folder}/run.json", json.dumps(facts, indent=2, ensure_ascii=False))
-
-
 def _outputs(books: Books, run: Run) -> list[Callable[[], object]]:
     """The actions that write all that follows from a run's two main tables."""
     financials, summary, folder, limits = run.financials, run.departments, run.folder, books.settings.thresholds
@@ -135,8 +138,10 @@ def _outputs(books: Books, run: Run) -> list[Callable[[], object]]:
     ]
 
 
-def _record_history(run: Run, history: History, report_date: date) -> None:
-    history.projects.append(run.financials, report_date, run.batch)
-    history.departments.append(run.departments, report_date, run.batch)
+def _record_history(run: Run, history: History, report_date: date, record: RunRecord) -> None:
+    for table, rows in ((history.projects, run.financials), (history.departments, run.departments)):
+        table.append(rows, report_date, run.batch)
+        # A resumed run writes no rows that could be counted in passing; the stored files' footers know them.
+        record.counts[f"{table.name}_added"] = table.read_batch(run.batch).count()
     month_to_date = Period.of(end=report_date)
     reports.write_daily_report(history.projects.read(month_to_date), month_to_date, run.folder)

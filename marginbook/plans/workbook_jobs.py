@@ -31,6 +31,28 @@ def upload_projects(raw_rows: DataFrame, settings: Settings = Settings()) -> Dat
     return registers.clean_register(registers.combine_registers(*conformed))
 
 
+class UploadFigures:
+    """The two main tables of every accepted upload, each taken by itself. Their entries are added up once, now."""
+
+    def __init__(self, uploads: Uploads, salaries: DataFrame, settings: Settings = Settings()):
+        self.salaries = salaries
+        self.settings = settings
+        self.raw_rows = uploads.raw_rows()
+        self.bookings = materialize(timesheet.bookings(upload_entries(self.raw_rows, settings), UPLOAD))
+
+    def financials(self) -> DataFrame:
+        """Each upload's projects, measured after imputing from that upload alone."""
+        workload = costing.booked_workload(self.bookings, self.salaries, UPLOAD)
+        features = imputation.project_features(upload_projects(self.raw_rows, self.settings), workload, UPLOAD)
+        labels = (*UPLOAD, *REGISTER_ORDER, "project_code", "project_name", "method", "is_complete")
+        financials = costing.measure_projects(impute_uploads(materialize(features), self.settings))
+        return financials.select(*labels, *imputation.IMPUTATION_FLAGS, *costing.PROJECT_FIGURES)
+
+    def department_summary(self) -> DataFrame:
+        """Each upload's departments."""
+        return departments.department_summary(self.bookings, self.salaries, UPLOAD)
+
+
 def quarantine(uploads: Uploads, folder: str) -> DataFrame:
     """Write the rejected uploads, with their bytes and verdicts, to ``quarantine``."""
     return write_table(uploads.rejected(), f"{folder}/quarantine")
@@ -48,21 +70,14 @@ def analyze(uploads: Uploads, salaries: DataFrame, folder: str, settings: Settin
     All uploads go through one plan, with the upload as part of every key. Their financials and
     department summaries are written under ``tables``.
     """
-    raw_rows = uploads.raw_rows()
-    bookings = materialize(timesheet.bookings(upload_entries(raw_rows, settings), UPLOAD))
-
-    def write_financials() -> DataFrame:
-        workload = costing.booked_workload(bookings, salaries, UPLOAD)
-        features = materialize(imputation.project_features(upload_projects(raw_rows, settings), workload, UPLOAD))
-        labels = (*UPLOAD, *REGISTER_ORDER, "project_code", "project_name", "method", "is_complete")
-        financials = costing.measure_projects(impute_uploads(features, settings))
-        financials = financials.select(*labels, *imputation.IMPUTATION_FLAGS, *costing.PROJECT_FIGURES)
-        return write_table(financials, f"{folder}/tables/project_financials")
-
-    summary = departments.department_summary(bookings, salaries, UPLOAD)
-    write_summary = partial(write_table, summary, f"{folder}/tables/department_summary")
+    figures = UploadFigures(uploads, salaries, settings)
     financials, _, _ = run_concurrently(
-        salaries.sparkSession, [write_financials, write_summary, partial(quarantine, uploads, folder)]
+        salaries.sparkSession,
+        [
+            lambda: write_table(figures.financials(), f"{folder}/tables/project_financials"),
+            lambda: write_table(figures.department_summary(), f"{folder}/tables/department_summary"),
+            partial(quarantine, uploads, folder),
+        ],
     )
     totals = financials.groupBy(*UPLOAD).agg(
         F.count("*").alias("projects"),

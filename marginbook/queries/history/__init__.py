@@ -17,33 +17,40 @@ from marginbook.operators import periods, timeline
 from marginbook.plans import analyses, reports
 from marginbook.plans.backfill import backfill_snapshots, month_ends, snapshot_batches
 from marginbook.plans.books import Source, open_books
-from marginbook.plans.portfolio_job import run_batch_name, run_portfolio_job
+from marginbook.plans.closing import close_date, control_totals
+from marginbook.plans.portfolio_job import run_portfolio_job
 from marginbook.plans.review import write_review
 from marginbook.queries.common import CLOSING_DATE, CLOSING_MONTH, run_folder
 from marginbook.session import run_concurrently
+from marginbook.sources import files
 from marginbook.sources.database import Database, embedded_database
-from marginbook.sources.history import DEPARTMENTS, LOG, PROJECTS, History, replacement_name
+from marginbook.sources.history import DEPARTMENTS, HISTORY_TABLES, LOG, PROJECTS, History, replacement_name
 from marginbook.sources.scratch import materialize, scratch_path
+from marginbook.sources.versions import BatchTable
 from marginbook.streaming.totals import StoredHistoryAlerts
 
 CLOSING_YEAR = Period(date(2023, 10, 1), CLOSING_DATE)
+NEXT_CLOSING_DATE = date(2024, 10, 31)
+DAILY_SUMMARY_PATH = "reports/daily_summary.txt"
 
 
 def _dated(spark: SparkSession, source: Source, name: str, period: Period | None = None) -> DataFrame:
     return open_books(spark, source).dated(name, period)
 
 
-def _working_history(spark: SparkSession, source: Source, history_dir: str | None, *names: str) -> History:
-    """The history to write to. Those of the named tables that are still empty get the data folder's rows."""
-    books = open_books(spark, source)
-    history = History(spark, history_dir or books.history_dir or scratch_path(spark, "history"))
-    needed = (table for table in map(history.table, names) if not table.batches())
-    run_concurrently(spark, [partial(table.import_rows, books.table(table.name)) for table in needed])
-    return history
+def _working_history(
+    spark: SparkSession, source: Source, history_dir: str | None, *names: str, namespace: str | None = None
+) -> History:
+    return open_books(spark, source).working_history(history_dir, names, namespace)
 
 
-def snapshot_tables(spark: SparkSession, source: Source, history_dir: str | None = None) -> DataFrame:
-    """Create the three history tables, load the earlier history, and return each one's size and span."""
+def snapshot_tables(
+    spark: SparkSession, source: Source, history_dir: str | None = None, namespace: str | None = None
+) -> DataFrame:
+    """Create the three history tables in Spark's catalog, load the earlier history, and return each one's extent.
+
+    With the ``namespace`` "default", ``spark.table("project_snapshots")`` shows them and all later runs.
+    """
     extents = (
         table.read().agg(
             F.lit(table.name).alias("table_name"),
@@ -51,7 +58,7 @@ def snapshot_tables(spark: SparkSession, source: Source, history_dir: str | None
             F.min("report_date").alias("first_date"),
             F.max("report_date").alias("last_date"),
         )
-        for table in _working_history(spark, source, history_dir, PROJECTS, DEPARTMENTS, LOG).tables
+        for table in _working_history(spark, source, history_dir, *HISTORY_TABLES, namespace=namespace).tables
     )
     return reduce(DataFrame.union, extents)
 
@@ -96,7 +103,7 @@ def report_log_append(
     spark: SparkSession,
     source: Source,
     report_date: date = CLOSING_DATE,
-    file_path: str = "reports/daily_summary.txt",
+    file_path: str = DAILY_SUMMARY_PATH,
     history_dir: str | None = None,
 ) -> DataFrame:
     """Log a daily report with its month-to-date summary, and return the log with the new row marked."""
@@ -133,7 +140,7 @@ def portfolio_history_job(
 def history_review_job(
     spark: SparkSession,
     source: Source,
-    new_day: date = date(2024, 10, 31),
+    new_day: date = NEXT_CLOSING_DATE,
     corrected_day: date = CLOSING_DATE,
     output_dir: str | None = None,
     history_dir: str | None = None,
@@ -142,21 +149,54 @@ def history_review_job(
 
     The stored alerts catch up before, between and after the two runs. The timelines are written too.
     """
-    history = _working_history(spark, source, history_dir, PROJECTS)
-    output_dir = output_dir or scratch_path(spark, "output")
+    books, history = open_books(spark, source), _working_history(spark, source, history_dir, PROJECTS)
     monitor = StoredHistoryAlerts(open_books(spark, history.folder), f"{history.folder}/alerts")
-    names = {
-        new_day: run_batch_name(spark, output_dir, new_day),
-        corrected_day: replacement_name(corrected_day, run_batch_name(spark, output_dir, corrected_day)),
-    }
-    with run_folder(spark, output_dir) as folder:
+    run = history.run("review", new_day, corrected_day, files.qualified(spark, books.folder))
+    with run as name, run_folder(spark, output_dir) as folder:
         alerts = monitor.catch_up()
-        for batch in snapshot_batches(open_books(spark, source), names):
+        for batch in snapshot_batches(books, {new_day: name, corrected_day: replacement_name(corrected_day, name)}):
             history.projects.append_all([batch])
             alerts = monitor.catch_up()
         return write_review(history.projects.read(), alerts, corrected_day, new_day, folder)
 
 
+def history_sql_job(
+    spark: SparkSession,
+    source: Source,
+    new_day: date = NEXT_CLOSING_DATE,
+    corrected_day: date = CLOSING_DATE,
+    output_dir: str | None = None,
+    history_dir: str | None = None,
+    namespace: str | None = None,
+) -> DataFrame:
+    """Keep history as SQL tables through a new close and a restated one, and return what SQL saw after each.
+
+    Phase 1 is the history as loaded, 2 has ``new_day`` appended, and 3 has ``corrected_day`` replaced.
+    Each phase's control totals are kept with the history, so a resumed job still knows the earlier
+    ones. The period report on the months of both dates is written from the final tables.
+    """
+    history = _working_history(spark, source, history_dir, *HISTORY_TABLES, namespace=namespace)
+    books = open_books(spark, source).store_bookings()
+    figures = materialize(books.financials()), books.department_summary()
+    close = partial(close_date, history, *figures, report_path=DAILY_SUMMARY_PATH)
+    run = history.run("closing", new_day, corrected_day, files.qualified(spark, books.folder))
+    with run as name, run_folder(spark, output_dir) as folder:
+        totals = control_totals(history)
+        phases = BatchTable(spark, f"{history.folder}/control_totals/{name}", {"phase": "int", **dict(totals.dtypes)})
+
+        def note(phase: int) -> None:
+            phases.append(totals.withColumn("phase", F.lit(phase)), f"phase-{phase}")
+
+        note(1)
+        close(new_day, f"{name}-new")
+        note(2)
+        close(corrected_day, f"{name}-corrected", replace=True)
+        note(3)
+        period = Period(min(new_day, corrected_day).replace(day=1), max(new_day, corrected_day))
+        reports.write_period_report(history.projects.read(period), history.departments.read(period), folder)
+    return phases.read().drop("version")
+
+
 def _round_trip(
     spark: SparkSession, source: Source, period: Period, database: Database | None, returned: str, *others: str
 ) -> DataFrame:

@@ -1,26 +1,33 @@
-"""The dated history of projects, departments and generated reports.
+"""The dated history of projects, departments and generated reports, as tables in Spark's catalog.
 
 Snapshots accumulate: there is no business key, and a second run on a date adds its rows again.
 A caller that may be retried names its batch, which is then stored at most once.
 """
 
+import logging
+import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marginbook.functions.arithmetic import fixed_point
-from marginbook.functions.dates import Period, month_start
+from marginbook.functions.arithmetic import fits, fixed_point
+from marginbook.functions.dates import Period
+from marginbook.operators.joins import spread_in_order
 from marginbook.operators.ranking import with_serial
 from marginbook.session import run_concurrently
 from marginbook.settings import REGISTER_ORDER
 from marginbook.sources import files
+from marginbook.sources.catalog import CatalogTable
 from marginbook.sources.schemas import TABLES
-from marginbook.sources.versions import BatchTable
+from marginbook.sources.versions import BatchTable, Version, short_name
+
+logger = logging.getLogger(__name__)
 
 HISTORY_TABLES = PROJECTS, DEPARTMENTS, LOG = "project_snapshots", "department_snapshots", "report_log"
 IMPORT_BATCH = "import"
@@ -33,39 +40,46 @@ def replacement_name(report_date: date, batch: str) -> str:
     return f"{REPLACEMENT}{report_date}_{batch}"
 
 
+def replaced_dates(versions: Sequence[Version]) -> dict[date, int]:
+    """Each date that was replaced, with the number of the last version that replaced it."""
+    replacements = (version for version in versions if version.label.startswith(REPLACEMENT))
+    return {date.fromisoformat(version.label.split("_")[1]): version.number for version in replacements}
+
+
 def without_replaced(table: BatchTable) -> DataFrame:
     """The rows of a table with a ``report_date``, except those whose date a later batch has replaced."""
     versions = table.versions()
     rows = table.read(versions)
-    replacements = (version for version in versions if version.label.startswith(REPLACEMENT))
-    replaced_in = {date.fromisoformat(version.label.split("_")[1]): version.number for version in replacements}
-    if not replaced_in:
+    if not (replaced_in := replaced_dates(versions)):
         return rows
     first_valid = F.map_from_arrays(F.lit(list(replaced_in)), F.lit(list(replaced_in.values())))
     return rows.where(F.col("version") >= F.coalesce(first_valid[F.col("report_date")], F.lit(0)))
 
 
 class Batch(NamedTuple):
-    """Rows to store under one date. Their ``serial`` column is unique and says in which order."""
+    """Rows to store under one date, or without one under their own. Their unique ``serial`` says in which order."""
 
     name: str
-    report_date: date
+    report_date: date | None
     rows: DataFrame
 
 
 class DatedTable:
-    """One history table, partitioned by month of ``report_date``.
+    """One history table, partitioned by ``report_date``.
 
-    Its first column is an id that rises from append to append, and in ``order`` within one.
+    Its first column is an id that rises from append to append, and in ``order`` within one. A row
+    that comes from a single uploaded workbook is stored with its ``upload_id``.
     """
 
     def __init__(self, spark: SparkSession, folder: str, name: str, order: Sequence[str]):
         self.spark = spark
+        self.folder = folder
         self.name = name
         self.order = order
         self.schema = TABLES[name]
         self.id_column = next(iter(self.schema))
-        self.stored = BatchTable(spark, f"{folder}/{name}", {**self.schema, "report_month": "date"}, "report_month")
+        self.measures = {column: kind for column, kind in self.schema.items() if kind.startswith("decimal")}
+        self.stored = BatchTable(spark, f"{folder}/{name}", {**self.schema, "upload_id": "bigint"}, "report_date")
 
     def create(self) -> None:
         """Create the table, empty, unless it exists."""
@@ -75,23 +89,34 @@ class DatedTable:
         """The names of the batches stored so far."""
         return self.stored.batches()
 
-    def read(self, period: Period | None = None) -> DataFrame:
-        """All rows, or those of a period. Other months' files are not opened."""
-        rows = without_replaced(self.stored)
-        if period:
-            months = Period(period.start.replace(day=1), period.end)
-            rows = rows.where(months.holds("report_month") & period.holds())
-        return rows.select(*self.schema)
+    def read(self, period: Period | None = None, traced: bool = False) -> DataFrame:
+        """All rows or those of a period, ``traced`` to their upload if asked. Other dates' files are not listed."""
+        rows = self._published().read().select(*self.stored.schema if traced else self.schema)
+        return rows.where(period.holds()) if period else rows
 
-    def read_batch(self, batch: str) -> DataFrame:
+    def read_batch(self, batch: str, traced: bool = False) -> DataFrame:
         """The rows that one batch added."""
-        return self.stored.read_batch(batch).select(*self.schema)
+        return self.stored.read_batch(batch).select(*self.stored.schema if traced else self.schema)
+
+    def sql_name(self) -> str:
+        """The name under which the session's catalog has the table."""
+        return self._published().name
+
+    def dates(self) -> set[date]:
+        """The report dates that have rows, from the catalog alone."""
+        return {partition.day for partition in self._published().partitions()} - {None}
+
+    def fits(self) -> Column:
+        """Whether all the measures of a row are small enough to be stored."""
+        return F.array_min(F.array(F.lit(True), *(fits(*measure) for measure in self.measures.items())))
 
     def import_rows(self, rows: DataFrame) -> None:
         """Start the table with rows from an earlier system, exactly as they are. Happens once."""
         if (stored := self.batches()) and IMPORT_BATCH not in stored:
             raise ValueError(f"{self.name} already has rows, whose ids could clash with the imported ones")
-        self.stored.append(rows.withColumn("report_month", month_start("report_date")), IMPORT_BATCH)
+        untraced = rows.selectExpr(*self.schema, "bigint(NULL) AS upload_id")
+        self.stored.append(spread_in_order(untraced, "report_date", self.id_column), IMPORT_BATCH)
+        self.publish()
 
     def append(self, rows: DataFrame, report_date: date, batch: str | None = None) -> str:
         """Store the rows under a date, all or none, and return the name of the batch.
@@ -105,12 +130,38 @@ class DatedTable:
     def append_all(self, batches: Sequence[Batch]) -> None:
         """Store several batches side by side. Each counts as soon as it is whole."""
         for start in range(0, len(batches), BATCHES_AT_ONCE):
-            self._append_together(batches[start : start + BATCHES_AT_ONCE])
+            try:
+                self._append_together(batches[start : start + BATCHES_AT_ONCE])
+            finally:
+                self.publish()
 
     def replace(self, rows: DataFrame, report_date: date) -> str:
         """Like ``append``, but the date's earlier rows stop counting at the moment the new ones start."""
         return self.append(rows, report_date, replacement_name(report_date, uuid.uuid4().hex))
 
+    def publish(self) -> list[CatalogTable]:
+        """Bring the table up to date in every namespace that the history was ever given, and return those entries."""
+        published = []
+        for record in sorted(files.children(self.spark, f"{self.folder}/_namespaces")):
+            table = CatalogTable(self.stored, record.rpartition("/")[2], self.name)
+            if table.is_taken():
+                logger.warning("%s holds other data in this catalog, and does not show %s", table.name, self.folder)
+            else:
+                published.append(self._publish_as(table))
+        return published
+
+    def _published(self) -> CatalogTable:
+        """An entry to read from. A history without a namespace gets one that is named after its folder."""
+        if published := self.publish():
+            return published[0]
+        namespace = f"history_{short_name(files.qualified(self.spark, self.folder))}"
+        return self._publish_as(CatalogTable(self.stored, namespace, self.name))
+
+    def _publish_as(self, table: CatalogTable) -> CatalogTable:
+        versions = self.stored.versions()
+        table.publish(versions, replaced_dates(versions))
+        return table
+
     def _last_id(self) -> int:
         """Ids rise from one group of batches to the next, so all history is read only after an empty batch."""
         versions = self.stored.versions()
@@ -122,31 +173,39 @@ class DatedTable:
 
     def _append_together(self, batches: Sequence[Batch]) -> None:
         last_id = self._last_id()
-        measures = {name: fixed_point(name, kind) for name, kind in self.schema.items() if kind.startswith("decimal")}
+        measures = {column: fixed_point(column, kind) for column, kind in self.measures.items()}
 
         def store(first_id: int, batch: Batch) -> None:
-            stamps = {
-                self.id_column: F.col("serial") * len(batches) + first_id,
-                "report_date": F.lit(batch.report_date),
-                "report_month": F.lit(batch.report_date.replace(day=1)),
-                "created_at": F.current_timestamp(),
-            }
+            stamps = {self.id_column: F.col("serial") * len(batches) + first_id, "created_at": F.current_timestamp()}
+            if batch.report_date:
+                stamps["report_date"] = F.lit(batch.report_date)
+            if "upload_id" not in batch.rows.columns:
+                stamps["upload_id"] = F.lit(None).cast("bigint")
             self.stored.append(batch.rows.withColumns(measures | stamps), batch.name)
 
         run_concurrently(self.spark, [partial(store, *numbered) for numbered in enumerate(batches, last_id + 1)])
 
 
 class History:
-    """The three history tables in one folder, created if absent."""
+    """The three history tables in one folder, created if absent.
+
+    Given a ``namespace``, SQL finds them as ``<namespace>.project_snapshots`` and so on. The folder
+    remembers it, so every later write reaches those tables, and any session that opens the folder has
+    them too. They are for reading: rows inserted by SQL would belong to no finished batch.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, namespace: str | None = None):
+        self.spark = spark
         self.folder = folder
         self.projects = DatedTable(spark, folder, PROJECTS, REGISTER_ORDER)
         self.departments = DatedTable(spark, folder, DEPARTMENTS, ["department"])
         self.log = DatedTable(spark, folder, LOG, ["report_type", "file_path", "summary"])
         self.tables = (self.projects, self.departments, self.log)
+        if namespace is not None:
+            self._claim(namespace.lower())
         for table in self.tables:
             table.create()
+            table.publish()
 
     @staticmethod
     def exists(spark: SparkSession, folder: str) -> bool:
@@ -154,17 +213,37 @@ class History:
         return files.exists(spark, f"{folder}/{PROJECTS}")
 
     @classmethod
-    def open(cls, spark: SparkSession, folder: str) -> "History":
+    def open(cls, spark: SparkSession, folder: str, namespace: str | None = None) -> "History":
         """An existing history, for readers, to whom a mistyped folder would give a report of zeros."""
         if not cls.exists(spark, folder):
             raise FileNotFoundError(f"there is no history in {folder}")
-        return cls(spark, folder)
+        return cls(spark, folder, namespace)
 
     def table(self, name: str) -> DatedTable:
         """One of the tables by its name."""
         return self.tables[HISTORY_TABLES.index(name)]
 
-    def create_views(self) -> None:
-        """Make the tables, as they are now, available to Spark SQL under their names."""
+    def sql(self, query: str) -> DataFrame:
+        """The result of a query that calls the three tables by their bare names."""
+        tables = ", ".join(f"{table.name} AS (TABLE {table.sql_name()})" for table in self.tables)
+        return self.spark.sql(f"WITH {tables} SELECT * FROM (\n{query.strip().rstrip(';')}\n)")
+
+    @contextmanager
+    def run(self, *identity: object) -> Iterator[str]:
+        """A name for a run's batches, which stays the same until a run of this ``identity`` ends without error.
+
+        The history itself counts the finished runs. A resumed run therefore finds its batches stored
+        wherever its other outputs go, while the next run, or one on other input, adds new ones.
+        """
+        job = short_name(files.qualified(self.spark, self.folder), *identity)
+        number = len(files.children(self.spark, f"{self.folder}/_runs/{job}")) + 1
+        yield f"analysis-{job}-{number}"
+        files.make_marker(self.spark, f"{self.folder}/_runs/{job}/{number}")
+
+    def _claim(self, namespace: str) -> None:
+        if not re.fullmatch("[a-z0-9_]+", namespace):
+            raise ValueError(f"a namespace consists of letters, digits and underscores, unlike {namespace!r}")
         for table in self.tables:
-            table.read().createOrReplaceTempView(table.name)
+            if (entry := CatalogTable(table.stored, namespace, table.name)).is_taken():
+                raise ValueError(f"{entry.name} is a table of other data than {self.folder}")
+        files.make_folder(self.spark, f"{self.folder}/_namespaces/{namespace}")

@@ -13,6 +13,8 @@ from marginbook.sources.sinks import write_table
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# The property of a thread, and of those that it starts, which names the folder of a ``passing_scratch`` block.
+PASSING_SCRATCH = "marginbook.scratch"
 
 Store = Callable[[DataFrame], DataFrame]
 
@@ -33,9 +35,24 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing else uses, and that is removed when the application ends."""
+    if passing := spark.sparkContext.getLocalProperty(PASSING_SCRATCH):
+        return f"{passing}/{uuid.uuid4().hex}/{purpose}"
     return f"{files.make_temporary_folder(spark, f'{shared_folder(spark)}/marginbook')}/{purpose}"
 
 
+@contextmanager
+def passing_scratch(spark: SparkSession) -> Iterator[None]:
+    """Let what is materialized within a block end with it, as a stream that runs for months must."""
+    context = spark.sparkContext
+    outer = context.getLocalProperty(PASSING_SCRATCH)
+    with files.passing_folder(spark, f"{shared_folder(spark)}/marginbook") as folder:
+        context.setLocalProperty(PASSING_SCRATCH, folder)
+        try:
+            yield
+        finally:
+            context.setLocalProperty(PASSING_SCRATCH, outer)
+
+
 def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute the rows now and continue from a written copy.
 

@@ -6,6 +6,7 @@ listing finds all that count. Nothing is renamed or deleted, so this also holds
 One application writes to a folder at a time.
 """
 
+import hashlib
 import logging
 import re
 import threading
@@ -35,6 +36,16 @@ class Version(NamedTuple):
     path: str
 
 
+def started_at(spark: SparkSession, version_path: str) -> int:
+    """When a version was begun, in milliseconds. That tells it from one of the same number in an earlier folder."""
+    return files.file_stamp(spark, f"{version_path}/_application")[1]
+
+
+def short_name(*parts: object) -> str:
+    """A name that stands for these values wherever a path or a table needs one."""
+    return hashlib.sha256("\n".join(map(str, parts)).encode()).hexdigest()[:16]
+
+
 def finished_versions(spark: SparkSession, folder: str) -> list[Version]:
     """The folder's finished versions, oldest first."""
     markers = filter(None, map(MARKER_PATH.fullmatch, files.children(spark, f"{folder}/_finished")))

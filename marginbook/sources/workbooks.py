@@ -11,15 +11,18 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from marginbook.operators.joins import lookup
 from marginbook.settings import SheetNames
 from marginbook.sources import files, xlsx
-from marginbook.sources.schemas import REGISTER_CELLS, TIMESHEET_CELLS
+from marginbook.sources.schemas import REGISTER_CELLS, TABLES, TIMESHEET_CELLS
 from marginbook.sources.scratch import materialize
-from marginbook.sources.tables import conform, read_table
+from marginbook.sources.tables import conform, file_stream, read_table
 
 ACCEPTED = "accepted"
+XLSX_FILES = {"pathGlobFilter": "*.xlsx", "recursiveFileLookup": "true"}
+DELIVERY_FOLDER = "(?<![^/])delivery=[^/]*/"
 # For each sheet, the input table that it feeds and the cells that are kept of it.
 SHEET_TABLES = {"timesheet": "timesheet", "gs": "gs_register", "iss": "iss_register"}
 SHEET_CELLS = {"timesheet": TIMESHEET_CELLS, "gs": REGISTER_CELLS, "iss": REGISTER_CELLS}
 
+QUARANTINE = {**TABLES["workbooks"], "verdict": "string"}
 RAW_ROWS = {
     "upload_id": "bigint",
     "sheet": "string",
@@ -30,19 +33,39 @@ RAW_ROWS = {
 
 
 def read_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The xlsx files in and below a folder as uploads, named by their path within it.
+    """The xlsx files in and below a folder as uploads."""
+    read = spark.read.options(**XLSX_FILES).load(folder, "binaryFile")
+    return as_uploads(read, files.input_paths(read), folder)
 
-    An upload's id is a hash of its name and modification time, so it is the same in every run.
+
+def watch_workbook_folder(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
+    """The xlsx files in and below a folder as a stream, for ``as_uploads``. Each path is read once.
+
+    A file must appear whole: copy it under another extension, and rename it when it is there.
     """
-    read = spark.read.format("binaryFile").options(pathGlobFilter="*.xlsx", recursiveFileLookup="true").load(folder)
-    # Spark lists a file of zero bytes but gives no row for it, and a failed upload must not go unnoticed.
-    listed = files.input_paths(read)
-    root = files.qualified(spark, folder).rstrip("/")
-    name = F.substr(F.regexp_replace("path", r"^(\w+):///", "$1:/"), F.lit(len(root) + 2)).alias("source_file")
-    filled = read.select(name, F.col("modificationTime").alias("received_at"), "content")
-    blank = listed.select(name, F.lit(b"").alias("content")).join(filled, "source_file", "left_anti")
-    uploads = filled.unionByName(blank, allowMissingColumns=True)
-    return uploads.select(F.xxhash64("source_file", "received_at").alias("upload_id"), "*")
+    if not files.exists(spark, folder):
+        raise FileNotFoundError(f"there is no folder {folder} to watch")
+    schema = "path string, modificationTime timestamp, length long, content binary"
+    return file_stream(spark, files_per_batch).options(**XLSX_FILES).load(folder, "binaryFile", schema)
+
+
+def as_uploads(read: DataFrame, listed: DataFrame, folder: str) -> DataFrame:
+    """Files as uploads, named by their path within a folder and received when they were last modified.
+
+    Folders such as ``delivery=2024-10-05`` are no part of a name, so a file can be sent again without
+    overwriting it. An upload's id is a hash of its place and time, and so the same in every run.
+    Spark has ``listed`` a file of zero bytes but ``read`` no row for it; it is an upload all the same.
+    """
+    root = files.qualified(read.sparkSession, folder).rstrip("/")
+    place = F.substr(F.regexp_replace("path", r"^(\w+):///", "$1:/"), F.lit(len(root) + 2))
+    filled, listed = (rows.withColumn("path", place) for rows in (read, listed))
+    blank = listed.join(filled, "path", "left_anti").withColumn("content", F.lit(b""))
+    return filled.unionByName(blank, allowMissingColumns=True).select(
+        F.xxhash64("path", "modificationTime").alias("upload_id"),
+        F.regexp_replace("path", DELIVERY_FOLDER, "").alias("source_file"),
+        F.col("modificationTime").alias("received_at"),
+        "content",
+    )
 
 
 def sheet_cell(sheet: str, name: str) -> Column:
@@ -66,7 +89,8 @@ class Uploads:
 
     One file is unpacked by one task, since a zip archive cannot be split; the format limits a sheet
     to about a million rows. They are streamed out, and everything after that is spread over the
-    cluster by row. ``keep`` says how the rows and verdicts are held between uses.
+    cluster by row. ``keep`` says how the rows and verdicts are held between uses, and ``origin``
+    where the files came from.
     """
 
     def __init__(
@@ -75,7 +99,9 @@ class Uploads:
         sheets: SheetNames = SheetNames(),
         keep: Callable[[DataFrame], DataFrame] = materialize,
         held_string_bytes: int = xlsx.HELD_STRING_BYTES,
+        origin: str = "workbooks",
     ):
+        self.origin = origin
         self._uploads = uploads
         self._keep = keep
         self._unpack = partial(xlsx.unpack_uploads, sheet_names=asdict(sheets), held_bytes=held_string_bytes)
@@ -151,8 +177,9 @@ def open_uploads(
     spark: SparkSession, data_dir: str, xlsx_dir: str | None = None, sheets: SheetNames = SheetNames()
 ) -> Uploads:
     """The xlsx files in ``xlsx_dir`` if that is given, else the data folder's ``workbooks`` table."""
-    uploads = read_workbook_folder(spark, xlsx_dir) if xlsx_dir else read_table(spark, data_dir, "workbooks")
-    return Uploads(uploads, sheets)
+    if xlsx_dir:
+        return Uploads(read_workbook_folder(spark, xlsx_dir), sheets, origin=files.qualified(spark, xlsx_dir))
+    return Uploads(read_table(spark, data_dir, "workbooks"), sheets)
 
 
 def _with_shared_strings(rows: DataFrame, strings: DataFrame) -> DataFrame:

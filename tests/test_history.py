@@ -96,18 +96,17 @@ def test_ids_keep_rising_after_many_empty_batches(spark, one_project, empty, tmp
     assert rows_of(snapshots.read(), "snapshot_id") == [(1,), (2,)]
 
 
-def test_a_period_opens_only_its_months(spark, one_project, tmp_path):
+def test_a_period_opens_only_its_dates(spark, one_project, tmp_path):
     history.snapshot_tables(spark, one_project, str(tmp_path))
-    (august,) = tmp_path.glob("project_snapshots/*/report_month=2024-08-01/*.parquet")
+    (august,) = tmp_path.glob("project_snapshots/*/report_date=2024-08-31/*.parquet")
     august.write_bytes(b"made-up damage, which would fail any read of this file")
     assert History(spark, str(tmp_path)).projects.read(CLOSING_MONTH).count() == 2
 
 
 def test_history_can_be_queried_in_sql(spark, one_project, tmp_path):
     history.project_snapshot_append(spark, one_project, history_dir=str(tmp_path))
-    History(spark, str(tmp_path)).create_views()
-    counts = spark.sql("SELECT (SELECT count(*) FROM project_snapshots), (SELECT count(*) FROM report_log)")
-    assert counts.first() == (4, 0)
+    counts = "SELECT (SELECT count(*) FROM project_snapshots), (SELECT count(*) FROM report_log);"
+    assert History(spark, str(tmp_path)).sql(counts).first() == (4, 0)
 
 
 def test_a_stopped_backfill_keeps_finished_dates(spark, awkward, tmp_path):
@@ -173,7 +172,8 @@ def test_a_rewrite_touches_only_the_buckets_that_were_updated(spark, configure,
         KeyedTable(spark, str(tmp_path), {"key": "bigint"}, ["key"], bucket_by="key")
 
 
-def test_a_review_counts_the_new_rows_and_none_of_the_replaced(spark, tables, tmp_path):
+@pytest.mark.parametrize("stop", ["out/_finished", "output/_finished", "_runs/"])
+def test_a_resumed_review_counts_the_new_rows_once_and_none_of_the_replaced(spark, tables, tmp_path, stop):
     losing = {"status": "Fail", "contract_price": 10, "profit": -5}
     data = tables(
         timesheet=[entry("GS1", 1, received="2024-09-30T23:59:59"), entry("GS1", 9, received="2024-10-01")],
@@ -184,8 +184,8 @@ def test_a_review_counts_the_new_rows_and_none_of_the_replaced(spark, tables, tm
         ],
     )
     folders = {"output_dir": str(tmp_path / "out"), "history_dir": str(tmp_path / "history")}
-    with stopped_at("out/_finished"):
-        history.history_review_job(spark, data, **folders)
+    with stopped_at(stop):
+        history.history_review_job(spark, data, **folders | ({} if "out/" in stop else {"output_dir": None}))
     assert rows_of(history.history_review_job(spark, data, **folders)) == [
         (date(2024, 8, 1), 2, 1, 10, -5, 1, 0, 2, 0, 10),
         (date(2024, 9, 1), 2, 1, 500, 300, 1, 1, 1, 0, 5),
@@ -250,6 +250,24 @@ def test_a_stopped_database_copy_is_completed_without_repeats(spark, awkward):
         assert database.read_period(spark, "project_snapshots", CLOSING_MONTH).count() == period.count()
 
 
+def test_a_changed_amount_under_unchanged_ids_is_copied(spark, tables):
+    def snapshots(*amounts: dict):
+        rows = [snapshot("GS1", "2024-08-31", profit=1), *(snapshot("GS1", "2024-09-30", **pair) for pair in amounts)]
+        return read_table(spark, tables(project_snapshots=rows), "project_snapshots")
+
+    august = date(2024, 8, 31)
+    with embedded_database(spark) as database:
+        assert database.store(snapshots({"profit": 5}, {"profit": 6}), "history") == [august, CLOSING_DATE]
+        for amounts in ([{"profit": 6}, {"profit": 5}], [{"total_cost": 6}, {"profit": 5}]):
+            corrected = snapshots(*amounts)
+            assert database.store(corrected, "history") == [CLOSING_DATE]
+        assert database.store(corrected.orderBy(F.desc("snapshot_id")).repartition(3), "history") == []
+
+        database._execute(spark, ['UPDATE history SET "profit" = 2 WHERE "snapshot_id" = 1'])
+        assert database.store(corrected, "history", verify=True) == [august]
+        assert rows_of(spark.read.jdbc(database.url, "history")) == rows_of(corrected)
+
+
 def test_a_task_that_commits_twice_does_not_stop_a_database_copy(spark, awkward):
     sent = []
 

@@ -10,7 +10,7 @@ from marginbook.plans import analyses
 from marginbook.queries import charts, history, reports
 from marginbook.settings import Thresholds
 from marginbook.sources.history import History
-from marginbook.sources.versions import current_version
+from marginbook.sources.versions import current_version, finished_versions
 from tests.builders import entry, project, read_text, snapshot
 from tests.compare import assert_matches_spec, assert_same_rows, rows_of, run_spec
 from tests.stops import stopped_at
@@ -198,3 +198,17 @@ def test_a_resumed_history_job_appends_nothing_twice(spark, firm, tmp_path):
         "[MEDIUM] 2 projects with low efficiency scores",
     ]
     assert run()[:5] == (3, 2, 3, 2420, 402_021)
+
+
+def test_the_history_alone_tells_a_resumed_run_from_another_offices(spark, firm, tables, tmp_path):
+    def stored_after(data: str, **output) -> int:
+        history.portfolio_history_job(spark, data, history_dir=str(tmp_path), **output)
+        return History(spark, str(tmp_path)).projects.read().count()
+
+    with stopped_at("output/_finished"):
+        stored_after(firm)
+    assert stored_after(tables(iss_register=[project("ISS1", 5, 4)])) == 1 + 3 + 1
+    with stopped_at("_runs/"):
+        stored_after(firm, output_dir=str(tmp_path / "out"))
+    assert stored_after(firm, output_dir=str(tmp_path / "out")) == 1 + 3 + 1
+    assert len(finished_versions(spark, str(tmp_path / "out"))) == 1
