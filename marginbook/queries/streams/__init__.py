@@ -2,18 +2,24 @@
 
 Each returns its stored result. Called again with the same ``state_dir``, it processes only the
 files that have arrived since. To keep a job running, use its class in ``marginbook.streaming``.
+The jobs on uploads watch the xlsx files in ``xlsx_dir`` if that is given, else the ``workbooks`` table.
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from marginbook.plans.books import Books, Source, open_books
+from marginbook.sources import files
+from marginbook.sources.history import DEPARTMENTS, PROJECTS
 from marginbook.sources.scratch import scratch_path
+from marginbook.sources.versions import short_name
 from marginbook.streaming.ingest import EntryIngest, WorkbookIngest
 from marginbook.streaming.monitor import Monitor
 from marginbook.streaming.portfolio import PortfolioRefresh
 from marginbook.streaming.projects import BudgetMonitor, CostMonitor
+from marginbook.streaming.snapshots import UploadSnapshots
 from marginbook.streaming.totals import DepartmentSpend, WeeklyActivity, history_alerts
 
 
@@ -28,9 +34,11 @@ def stream_timesheet_ingest(spark: SparkSession, source: Source, state_dir: str
     return _catch_up(EntryIngest, spark, source, state_dir)
 
 
-def stream_workbook_ingest(spark: SparkSession, source: Source, state_dir: str | None = None) -> DataFrame:
+def stream_workbook_ingest(
+    spark: SparkSession, source: Source, state_dir: str | None = None, xlsx_dir: str | None = None
+) -> DataFrame:
     """Load arriving uploads, keeping each file's newest accepted version and quarantining bad ones."""
-    return _catch_up(WorkbookIngest, spark, source, state_dir)
+    return _catch_up(partial(WorkbookIngest, xlsx_dir=xlsx_dir), spark, source, state_dir)
 
 
 def stream_cost_monitor(spark: SparkSession, source: Source, state_dir: str | None = None) -> DataFrame:
@@ -58,6 +66,26 @@ def stream_history_alerts(spark: SparkSession, source: Source, state_dir: str |
     return _catch_up(history_alerts, spark, source, state_dir)
 
 
-def stream_portfolio_refresh(spark: SparkSession, source: Source, state_dir: str | None = None) -> DataFrame:
+def stream_portfolio_refresh(
+    spark: SparkSession, source: Source, state_dir: str | None = None, xlsx_dir: str | None = None
+) -> DataFrame:
     """Keep every project's financials current as uploads add files or replace them."""
-    return _catch_up(PortfolioRefresh, spark, source, state_dir)
+    return _catch_up(partial(PortfolioRefresh, xlsx_dir=xlsx_dir), spark, source, state_dir)
+
+
+def stream_workbook_history_job(
+    spark: SparkSession,
+    source: Source,
+    state_dir: str | None = None,
+    xlsx_dir: str | None = None,
+    history_dir: str | None = None,
+) -> DataFrame:
+    """Add each arriving upload's own snapshots to history once, keep the daily report current, and list the receipts.
+
+    Unless ``state_dir`` says otherwise, the job's state lies with the history and lasts as long.
+    """
+    books = open_books(spark, source)
+    history = books.working_history(history_dir, (PROJECTS, DEPARTMENTS))
+    watched = short_name(files.qualified(spark, xlsx_dir or f"{books.folder}/workbooks.parquet"))
+    books = Books(spark, books.folder, books.settings, history.folder)
+    return UploadSnapshots(books, state_dir or f"{history.folder}/streams/{watched}", xlsx_dir).catch_up()

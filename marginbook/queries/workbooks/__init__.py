@@ -5,14 +5,19 @@ Uploads come from the ``workbooks`` table, or from the xlsx files in ``xlsx_dir`
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marginbook.operators import revisions, scorecard
+from marginbook.operators import loads, revisions, scorecard
 from marginbook.plans import workbook_jobs
 from marginbook.plans.books import Source, open_books
 from marginbook.plans.portfolio_job import run_portfolio_job
+from marginbook.plans.run_record import read_load_counts
 from marginbook.queries.common import run_folder
 from marginbook.sources.merged import MergedFiles
 from marginbook.sources.scratch import scratch_path
+from marginbook.sources.versions import finished_versions
 from marginbook.sources.workbooks import SHEET_TABLES
+from marginbook.streaming.ingest import WorkbookIngest
+
+BEFORE_UPLOADS = "before-uploads"
 
 
 def workbook_validation(
@@ -26,9 +31,16 @@ def workbook_validation(
 
 
 def workbook_ingest(
-    spark: SparkSession, source: Source, xlsx_dir: str | None = None, output_dir: str | None = None
+    spark: SparkSession, source: Source, xlsx_dir: str | None = None, output_dir: str | None = None, watch: bool = False
 ) -> DataFrame:
-    """Store the timesheet and register rows of all accepted uploads, and return them."""
+    """Store the timesheet and register rows of all accepted uploads, and return them.
+
+    To ``watch`` is to add only the files that have come since the last call with this ``output_dir``.
+    """
+    if watch:
+        job = WorkbookIngest(open_books(spark, source), output_dir or scratch_path(spark, "stream"), xlsx_dir)
+        job.catch_up()
+        return job.all_rows()
     with run_folder(spark, output_dir) as folder:
         return workbook_jobs.ingest(open_books(spark, source).uploads(xlsx_dir), folder)
 
@@ -67,6 +79,24 @@ def portfolio_job(
     return run_portfolio_job(books, output_dir, uploads=books.uploads(xlsx_dir)).financials
 
 
+def portfolio_run_audit(
+    spark: SparkSession, source: Source, xlsx_dir: str | None = None, output_dir: str | None = None
+) -> DataFrame:
+    """Run the main job before and after merging the uploads, and compare what each run loaded from every file.
+
+    Rows with a null file cover a whole run. After a stop in the second run, the first is not repeated.
+    """
+    books, output_dir = open_books(spark, source), output_dir or scratch_path(spark, "output")
+    if [run.label for run in finished_versions(spark, output_dir)][-1:] != [BEFORE_UPLOADS]:
+        run_portfolio_job(books, output_dir, label=BEFORE_UPLOADS)
+    merged = MergedFiles(spark, scratch_path(spark, "books"))
+    with run_folder(spark, f"{output_dir}/uploads") as folder:
+        workbook_jobs.reload(books.uploads(xlsx_dir), books, merged, folder)
+    run_portfolio_job(books.with_tables(**{name: merged.read(name) for name in SHEET_TABLES.values()}), output_dir)
+    before, after = finished_versions(spark, output_dir)[-2:]
+    return loads.compare_loads(read_load_counts(spark, before.path), read_load_counts(spark, after.path))
+
+
 def workbook_scorecard(spark: SparkSession, source: Source) -> DataFrame:
     """The profit overview of each already loaded workbook on its own, ranked by profit."""
     books = open_books(spark, source)

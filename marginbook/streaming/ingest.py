@@ -10,10 +10,10 @@ from marginbook.operators.costing import with_labor_cost
 from marginbook.operators.joins import unseen
 from marginbook.plans.books import Books
 from marginbook.sources.buckets import KeyedTable
-from marginbook.sources.schemas import SHEET_POSITION, TABLES
+from marginbook.sources.schemas import SHEET_POSITION
 from marginbook.sources.versions import BatchTable
-from marginbook.sources.workbooks import ACCEPTED, RAW_ROWS, Uploads, arrival_order, sheet_cell
-from marginbook.streaming.monitor import Monitor, batch_cache
+from marginbook.sources.workbooks import ACCEPTED, QUARANTINE, RAW_ROWS, Uploads, arrival_order, sheet_cell
+from marginbook.streaming.monitor import Monitor, UploadMonitor, batch_cache
 
 COSTED_ENTRIES = {
     **SHEET_POSITION,
@@ -72,7 +72,7 @@ class EntryIngest(Monitor):
         return within
 
 
-class WorkbookIngest(Monitor):
+class WorkbookIngest(UploadMonitor):
     """Loads a stream of uploads, keeping each file's newest accepted version and setting bad ones aside.
 
     Raw rows are only ever appended. Which of them are current is said by the table of files, which
@@ -80,11 +80,10 @@ class WorkbookIngest(Monitor):
     """
 
     name = "workbooks"
-    source = "workbooks"
 
-    def __init__(self, books: Books, folder: str):
-        super().__init__(books, folder)
-        self.quarantine = BatchTable(self.spark, f"{folder}/quarantine", {**TABLES["workbooks"], "verdict": "string"})
+    def __init__(self, books: Books, folder: str, xlsx_dir: str | None = None):
+        super().__init__(books, folder, xlsx_dir)
+        self.quarantine = BatchTable(self.spark, f"{folder}/quarantine", QUARANTINE)
         self.raw_rows = BatchTable(self.spark, f"{folder}/raw_rows", RAW_ROWS, "sheet")
         merge = [*(F.sum(count).alias(count) for count in ("uploads", "rejected")), F.max("newest").alias("newest")]
         self.files = KeyedTable(self.spark, f"{folder}/files", FILES, ["source_file"], merge)
@@ -107,6 +106,10 @@ class WorkbookIngest(Monitor):
             "newest.projects",
         )
 
+    def all_rows(self) -> DataFrame:
+        """The raw rows of every accepted upload so far."""
+        return self.raw_rows.read().drop("version")
+
     def current_rows(self) -> DataFrame:
         """The raw rows of every file's current version."""
         current = self.files.read().select("newest.upload_id")

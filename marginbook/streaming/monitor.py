@@ -13,6 +13,7 @@ from marginbook.sources import files
 from marginbook.sources.footers import require_columns
 from marginbook.sources.schemas import TABLES
 from marginbook.sources.tables import FILES_PER_BATCH, batch_files, stream_table
+from marginbook.sources.workbooks import as_uploads, watch_workbook_folder
 
 
 @contextmanager
@@ -97,3 +98,23 @@ class TotalsMonitor(Monitor):
         # Computing a batch is what saves its state, so that must happen once, even on a replay.
         with batch_cache() as keep:
             super()._on_batch(keep(changes), batch_id)
+
+
+class UploadMonitor(Monitor):
+    """A streaming job on uploads: the xlsx files dropped in ``xlsx_dir``, or else the ``workbooks`` table."""
+
+    source = "workbooks"
+
+    def __init__(self, books: Books, folder: str, xlsx_dir: str | None = None):
+        super().__init__(books, folder)
+        self.xlsx_dir = xlsx_dir
+
+    def arrivals(self, files_per_batch: int) -> DataFrame:
+        if self.xlsx_dir:
+            return watch_workbook_folder(self.spark, self.xlsx_dir, files_per_batch)
+        return super().arrivals(files_per_batch)
+
+    def admit(self, changes: DataFrame, batch_id: int) -> DataFrame:
+        if self.xlsx_dir:
+            return as_uploads(changes, batch_files(changes.sparkSession, self.checkpoint, batch_id), self.xlsx_dir)
+        return super().admit(changes, batch_id)

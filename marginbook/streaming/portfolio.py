@@ -14,21 +14,18 @@ from marginbook.plans.workbook_jobs import upload_entries, upload_projects
 from marginbook.session import run_concurrently
 from marginbook.settings import REGISTER_ORDER
 from marginbook.sources.buckets import BucketedTable, KeyedTable, touched_buckets
-from marginbook.sources.schemas import SHEET_POSITION, TABLES
+from marginbook.sources.schemas import SHEET_POSITION
 from marginbook.sources.tables import FILES_PER_BATCH
 from marginbook.sources.versions import BatchTable
-from marginbook.sources.workbooks import Uploads, arrival_order
-from marginbook.streaming.monitor import Monitor, batch_cache
+from marginbook.sources.workbooks import QUARANTINE, Uploads, arrival_order
+from marginbook.streaming.monitor import UploadMonitor, batch_cache
 
 CODE, FILE = "project_code", "source_file"
 LOADED_BATCH = "loaded"
-# A version of a file is named by its upload, which is null for the loaded one.
-VERSION = (FILE, "upload_id")
 FILES = {FILE: "string", "newest": "struct<received_at timestamp, upload_id bigint>"}
 FILE_CODES = {FILE: "string", CODE: "string"}
 BOOKINGS = {
     **FILE_CODES,
-    "upload_id": "bigint",
     "department": "string",
     "entries": "bigint",
     "hours": "double",
@@ -51,76 +48,95 @@ FINANCIALS = {
 }
 
 
-class PortfolioRefresh(Monitor):
+class PortfolioRefresh(UploadMonitor):
     """Keeps every project's financials current, from a stream of uploads that replace whole files.
 
-    What each version of a file books and registers is stored by code. A batch looks up the codes
-    that its files have ever had, and measures those afresh from the versions that are now current.
-    That takes back what a replaced version contributed, distinct departments included, and opens
-    only the buckets of those codes.
+    What the current version of each file books and registers is stored by code. A batch measures
+    afresh the codes that its files have or had, which takes back what a replaced version contributed,
+    distinct departments included. It opens only the buckets of those files and codes, and drops the
+    replaced rows from them, so its cost does not grow with how often files were sent before.
     """
 
     name = "portfolio"
-    source = "workbooks"
 
-    def __init__(self, books: Books, folder: str):
-        super().__init__(books, folder)
+    def __init__(self, books: Books, folder: str, xlsx_dir: str | None = None):
+        super().__init__(books, folder, xlsx_dir)
         spark, folder = self.spark, f"{folder}/portfolio"
-        self.quarantine = BatchTable(spark, f"{folder}/quarantine", {**TABLES["workbooks"], "verdict": "string"})
+        self.quarantine = BatchTable(spark, f"{folder}/quarantine", QUARANTINE)
         self.bookings = BucketedTable(spark, f"{folder}/bookings", BOOKINGS, CODE)
         self.projects = BucketedTable(spark, f"{folder}/projects", PROJECTS, CODE)
         self.file_codes = BucketedTable(spark, f"{folder}/file_codes", FILE_CODES, FILE)
-        self.files = KeyedTable(spark, f"{folder}/files", FILES, [FILE])
+        self.files = KeyedTable(spark, f"{folder}/files", FILES, [FILE], bucket_by=FILE)
         self.financials = KeyedTable(spark, f"{folder}/financials", FINANCIALS, [*REGISTER_ORDER, CODE], bucket_by=CODE)
 
     def start(self, files_per_batch: int = FILES_PER_BATCH, **trigger) -> StreamingQuery:
         if LOADED_BATCH not in self.financials.changes.batches():
-            loaded = (self.books.entries, self.books.recorded_projects(status=False))
-            self._add_versions(*(rows.selectExpr("*", "bigint(NULL) AS upload_id") for rows in loaded), LOADED_BATCH)
-            self._measure(self.bookings.read(), self.projects.read(), LOADED_BATCH)
+            projects = self.books.recorded_projects(status=False).selectExpr("*", "bigint(NULL) AS upload_id")
+            loaded = (self.bookings, _coded_bookings(self.books.entries)), (self.projects, projects)
+            run_concurrently(self.spark, [partial(table.append, rows, LOADED_BATCH) for table, rows in loaded])
+            bookings, projects = self.bookings.read(), self.projects.read()
+            self.file_codes.append(_mentions(bookings, projects), LOADED_BATCH)
+            self._measure(bookings, projects.withColumn("is_current", F.lit(True)), LOADED_BATCH)
         return super().start(files_per_batch, **trigger)
 
     def store(self, changes: DataFrame, batch: str) -> None:
+        """Each table is updated before those that it is computed from, so a replay finds what it still needs."""
         settings = self.books.settings
         with batch_cache() as keep:
             uploads = Uploads(keep(changes), settings.sheets, keep)
             self.quarantine.append(uploads.rejected(), batch)
-            offered = uploads.newest().join(self.files.read(), FILE, "left")
+            file_buckets = touched_buckets(uploads.newest(), FILE)
+            offered = uploads.newest().join(self.files.read(file_buckets), FILE, "left")
             winners = keep(offered.where(F.col("newest").isNull() | (arrival_order() > F.col("newest"))))
             raw_rows = uploads.raw_rows().join(winners, "upload_id", "left_semi")
-            self._add_versions(upload_entries(raw_rows, settings), upload_projects(raw_rows, settings), batch)
+            bookings = keep(_coded_bookings(upload_entries(raw_rows, settings)))
+            projects = upload_projects(raw_rows, settings).select(*PROJECTS)
+            mentions = _mentions(bookings, projects)
+            outdated = self.file_codes.read(file_buckets).join(winners, FILE, "left_semi")
+            codes = keep(outdated.select(CODE).union(mentions.select(CODE)).distinct())
+            code_buckets, replaces_rows = touched_buckets(codes, CODE), not outdated.isEmpty()
+
+            def affected(table: BucketedTable) -> DataFrame:
+                return lookup(table.read(code_buckets).drop("version"), codes, [CODE], "left_semi")
+
+            def updated(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+                return stored.join(winners, FILE, "left_anti").unionByName(arrived)
+
+            def update(table: BucketedTable, buckets: list[int], arrived: DataFrame) -> None:
+                if batch in table.batches():
+                    return
+                if replaces_rows:
+                    table.rewrite(buckets, updated(table.read(buckets).drop("version"), arrived), batch)
+                else:
+                    table.append(arrived, batch)
+
+            before = affected(self.projects)
+            registered = _with_departed(updated(before, projects), before)
+            self._measure(updated(affected(self.bookings), bookings), registered, batch)
+            by_code = (self.bookings, code_buckets, bookings), (self.projects, code_buckets, projects)
+            run_concurrently(self.spark, [partial(update, *change) for change in by_code])
+            update(self.file_codes, file_buckets, mentions)
             self.files.upsert(winners.withColumn("newest", arrival_order()), batch)
 
-            replaced = self.files.changes.read_batch(batch)
-            mentions = self.file_codes.read(touched_buckets(replaced, FILE)).join(replaced, FILE, "left_semi")
-            codes = keep(mentions.select(CODE).distinct())
-            buckets = touched_buckets(codes, CODE)
-            tables = self.bookings, self.projects
-            affected = (lookup(table.read(buckets), codes, [CODE], "left_semi") for table in tables)
-            self._measure(*affected, batch)
-
     def read(self) -> DataFrame:
         return self.financials.read().where("is_current").drop("is_current")
 
-    def _add_versions(self, entries: DataFrame, projects: DataFrame, batch: str) -> None:
-        additions = {self.bookings: timesheet.bookings(entries, VERSION).dropna(subset=CODE), self.projects: projects}
-        run_concurrently(self.spark, [partial(table.append, rows, batch) for table, rows in additions.items()])
-        booked, registered = (table.read_batch(batch).select(*FILE_CODES) for table in additions)
-        self.file_codes.append(booked.union(registered).distinct(), batch)
-
     def _measure(self, bookings: DataFrame, projects: DataFrame, batch: str) -> None:
-        """Store the financials of some codes, given all versions' rows of them.
-
-        A project that no current version has is stored as not current, which deletes it for readers.
-        """
-        is_current = F.col("upload_id").eqNullSafe(F.col("newest.upload_id"))
-        bookings, projects = (
-            lookup(rows, self.files.read(), [FILE]).withColumn("is_current", is_current)
-            for rows in (bookings, projects)
-        )
-        latest = F.max(F.struct("is_current", "upload_id", *AMOUNTS)).alias("latest")
-        projects = projects.groupBy(*REGISTER_ORDER, CODE).agg(latest).select(*REGISTER_ORDER, CODE, "latest.*")
-        current = bookings.where("is_current").groupBy(CODE, "department")
-        totals = current.agg(*(F.sum(name).alias(name) for name in ("entries", "hours", "tasks")))
-        workload = costing.booked_workload(totals, self.books.salaries)
+        """Store the financials of some codes, given all files' rows of them."""
+        sums = (F.sum(name).alias(name) for name in ("entries", "hours", "tasks"))
+        workload = costing.booked_workload(bookings.groupBy(CODE, "department").agg(*sums), self.books.salaries)
         self.financials.upsert(costing.project_financials(projects, workload), batch)
+
+
+def _coded_bookings(entries: DataFrame) -> DataFrame:
+    return timesheet.bookings(entries, [FILE]).dropna(subset=CODE)
+
+
+def _mentions(bookings: DataFrame, projects: DataFrame) -> DataFrame:
+    return bookings.select(*FILE_CODES).union(projects.select(*FILE_CODES)).distinct()
+
+
+def _with_departed(current: DataFrame, before: DataFrame) -> DataFrame:
+    """The current projects, and marked as not current those that are gone, which deletes them for readers."""
+    departed = before.join(current, [*REGISTER_ORDER, CODE], "left_anti")
+    return current.withColumn("is_current", F.lit(True)).unionByName(departed.withColumn("is_current", F.lit(False)))

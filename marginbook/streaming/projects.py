@@ -1,5 +1,7 @@
 """Watching the cost of projects while their entries arrive."""
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,6 +12,7 @@ from marginbook.operators.costing import labor_total, measure_projects, with_pay
 from marginbook.operators.joins import lookup
 from marginbook.operators.registers import AMOUNTS, labor_budgets
 from marginbook.plans.books import Books
+from marginbook.session import once
 from marginbook.settings import REGISTER_ORDER
 from marginbook.sources.buckets import BucketedTable, KeyedTable, touched_buckets
 from marginbook.sources.schemas import SHEET_POSITION
@@ -51,14 +54,16 @@ class CostMonitor(TotalsMonitor):
         self.costs = KeyedTable(
             self.spark, f"{folder}/project_costs", PROJECT_COSTS, [*REGISTER_ORDER, CODE], bucket_by=CODE
         )
+        self._open = once(self._store_registers)
 
     def start(self, files_per_batch: int = FILES_PER_BATCH, **trigger) -> StreamingQuery:
-        if OPENING_BATCH not in self.costs.changes.batches():
-            nothing_booked = self.books.projects(status=False).selectExpr(
-                "*", "0D AS total_hours", "0D AS labor_cost", "timestamp(NULL) AS last_received_at"
-            )
-            self.costs.upsert(measure_projects(nothing_booked), OPENING_BATCH)
-        return super().start(files_per_batch, **trigger)
+        """The registers are stored while the first batch of entries is being added up."""
+        with ExitStack() as on_failure:
+            query = super().start(files_per_batch, **trigger)
+            on_failure.callback(query.stop)
+            self._open()
+            on_failure.pop_all()
+        return query
 
     def changes(self, stream: DataFrame) -> DataFrame:
         return (
@@ -72,6 +77,7 @@ class CostMonitor(TotalsMonitor):
         )
 
     def store(self, changes: DataFrame, batch: str) -> None:
+        self._open()
         projects = self.costs.changes.read_batch(OPENING_BATCH, touched_buckets(changes, CODE))
         booked = lookup(projects.select(*REGISTER_ORDER, CODE, *AMOUNTS), changes, [CODE], "inner")
         self.costs.upsert(measure_projects(booked), batch)
@@ -79,6 +85,13 @@ class CostMonitor(TotalsMonitor):
     def read(self) -> DataFrame:
         return self.costs.read().drop(*AMOUNTS)
 
+    def _store_registers(self) -> None:
+        if OPENING_BATCH not in self.costs.changes.batches():
+            nothing_booked = self.books.projects(status=False).selectExpr(
+                "*", "0D AS total_hours", "0D AS labor_cost", "timestamp(NULL) AS last_received_at"
+            )
+            self.costs.upsert(measure_projects(nothing_booked), OPENING_BATCH)
+
 
 class BudgetMonitor(Monitor):
     """Alerts on the first day on which a code's labor cost exceeded its budget.

@@ -208,3 +208,22 @@ def test_a_replaced_version_stops_counting_for_every_file(spark, tables, tmp_pat
     newer = upload(workbook(gs=[["GS3", "shop", 900, 100]]), "resent", "2024-10-05", upload_id=2)
     older = upload(workbook([sheet_entry("GS1", 50)]), "resent", "2024-10-04", upload_id=3)
     assert after(newer) == after(older, newer) == [("GS1", None, 1, 1), ("GS3", 2, 4, 1)]
+
+
+def test_the_rows_that_a_batch_reads_do_not_grow_as_a_file_is_resent(spark, tables, tmp_path, monkeypatch):
+    others = [project(f"GS{code}", 900, 100, source_file=f"office {code}") for code in range(10, 110)]
+    inbox, rows_read, read = Inbox(tmp_path, tables(gs_register=others), "workbooks"), [], BucketedTable.read
+
+    def counting(table, buckets=None):
+        if buckets is not None:
+            rows_read[-1] += read(table, buckets).count()
+        return read(table, buckets)
+
+    monkeypatch.setattr(BucketedTable, "read", counting)
+    for version in range(1, 5):
+        content = workbook([sheet_entry("GS1", version)], [["GS1", "shop", 900, 100]])
+        inbox.deliver(arrow_table("workbooks", [upload(content, upload_id=version)]))
+        rows_read.append(0)
+        refreshed = streams.stream_portfolio_refresh(spark, inbox.data_dir, inbox.state_dir)
+    assert rows_of(refreshed.where("project_code = 'GS1'"), "upload_id", "total_hours") == [(4, 4)]
+    assert rows_read[1] == rows_read[2] == rows_read[3] < len(others) / 2
