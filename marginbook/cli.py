@@ -16,6 +16,7 @@ from marginbook.plans import pricing, reports, workbook_jobs
 from marginbook.plans.backfill import backfill_snapshots, month_ends
 from marginbook.plans.books import Books, Inputs
 from marginbook.plans.portfolio_job import run_portfolio_job
+from marginbook.plans.stored_books import SIDES, StoredBooks
 from marginbook.queries.catalog import all_queries, describe_queries, query_options
 from marginbook.session import start_session
 from marginbook.settings import Settings
@@ -28,9 +29,11 @@ from marginbook.sources.versions import new_version
 from marginbook.streaming.ingest import EntryIngest, WorkbookIngest
 from marginbook.streaming.portfolio import PortfolioRefresh
 from marginbook.streaming.projects import BudgetMonitor, CostMonitor
+from marginbook.streaming.snapshots import UploadSnapshots
 from marginbook.streaming.totals import DepartmentSpend, WeeklyActivity, history_alerts
 
-MONITORS = (EntryIngest, WorkbookIngest, PortfolioRefresh, CostMonitor, BudgetMonitor, WeeklyActivity, DepartmentSpend)
+UPLOAD_MONITORS = (WorkbookIngest, PortfolioRefresh, UploadSnapshots)
+MONITORS = (EntryIngest, *UPLOAD_MONITORS, CostMonitor, BudgetMonitor, WeeklyActivity, DepartmentSpend)
 STREAMS = {job.name: job for job in MONITORS} | {"alerts": history_alerts}
 SHARED_OPTIONS = {
     "input": {"required": True, "help": "folder with the input tables"},
@@ -39,6 +42,7 @@ SHARED_OPTIONS = {
     "model": {"required": True, "help": "folder with the versions of the price model"},
     "settings": {"type": Path, "help": "JSON file with the settings that differ from the defaults"},
     "xlsx": {"help": "folder of xlsx files to take the timesheets and registers from"},
+    "namespace": {"help": "catalog namespace in which SQL is to find the history tables from now on"},
     "date": {"type": date.fromisoformat, "help": "report date (default: today in UTC)"},
     "start": {"type": date.fromisoformat, "help": "first day of the range (default: the first of its last month)"},
     "end": {"type": date.fromisoformat, "help": "last day of the range (default: today in UTC)"},
@@ -67,7 +71,7 @@ def analyze(spark: SparkSession, options: argparse.Namespace) -> str:
     """Impute, measure and report on the whole portfolio."""
     books = _books(spark, options)
     uploads = books.uploads(options.xlsx) if options.xlsx else None
-    history = History(spark, options.history) if options.history else None
+    history = History(spark, options.history, options.namespace) if options.history else None
     return run_portfolio_job(books, options.output, history, options.date, uploads, options.replace).folder
 
 
@@ -107,7 +111,7 @@ def price(spark: SparkSession, options: argparse.Namespace) -> str:
 
 def import_history(spark: SparkSession, options: argparse.Namespace) -> str:
     """Start a history with the snapshots and report log that an earlier system kept."""
-    for table in History(spark, options.history).tables:
+    for table in History(spark, options.history, options.namespace).tables:
         table.import_rows(read_table(spark, options.input, table.name))
     return options.history
 
@@ -138,18 +142,35 @@ def backfill(spark: SparkSession, options: argparse.Namespace) -> str:
 
 
 def sync_database(spark: SparkSession, options: argparse.Namespace) -> str:
-    """Copy to a SQL database the project and department snapshots of every new or replaced date."""
+    """Copy to a SQL database the project and department snapshots of every new or changed date."""
     database = Database(**json.loads(options.connection.read_text(encoding="utf-8")))
     history = _existing_history(spark, options)
     tables = (history.projects, history.departments)
     for table in tables:
-        database.store(table.read(), table.name)
+        database.store(table.read(), table.name, options.verify)
     return ", ".join(table.name for table in tables)
 
 
+def sql(spark: SparkSession, options: argparse.Namespace) -> str:
+    """Run a SQL query on the history tables, and store its result as Parquet."""
+    with new_version(spark, options.output) as folder:
+        write_table(_existing_history(spark, options).sql(options.statement), f"{folder}/result")
+    return folder
+
+
+def store(spark: SparkSession, options: argparse.Namespace) -> str:
+    """Keep the projects and the workload in matching buckets, from which financials follow without a shuffle."""
+    sides = [options.only] if options.only else SIDES
+    StoredBooks(spark, options.store).refresh(_books(spark, options), sides, options.buckets)
+    return options.store
+
+
 def stream(spark: SparkSession, options: argparse.Namespace) -> str:
     """Bring a streaming job's tables up to date with the files that have arrived."""
-    job = STREAMS[options.job](_books(spark, options, options.history), options.state)
+    if options.xlsx and STREAMS[options.job] not in UPLOAD_MONITORS:
+        raise SystemExit(f"the job {options.job} does not read workbooks")
+    watched = {"xlsx_dir": options.xlsx} if options.xlsx else {}
+    job = STREAMS[options.job](_books(spark, options, options.history), options.state, **watched)
     if options.every:
         job.start(processingTime=options.every).awaitTermination()
     else:
@@ -192,7 +213,7 @@ def build_parser() -> argparse.ArgumentParser:
             sub.add_argument(f"--{name}", **SHARED_OPTIONS[name])
         return sub
 
-    sub = add(analyze, "input", "output", "settings", "xlsx", "date")
+    sub = add(analyze, "input", "output", "settings", "xlsx", "date", "namespace")
     sub.add_argument("--history", help="also append snapshots to the history in this folder, and report on it")
     sub.add_argument("--replace", action="store_true", help="let the snapshots replace those of the same date")
 
@@ -201,18 +222,27 @@ def build_parser() -> argparse.ArgumentParser:
 
     add(train, "input", "model", "settings")
     add(price, "input", "model", "output", "settings", "xlsx")
-    add(import_history, "input", "history")
+    add(import_history, "input", "history", "namespace")
     add(daily_report, "history", "output", "date")
     add(period_report, "history", "output", "start", "end")
     add(backfill, "input", "history", "settings", "start", "end")
 
     sub = add(sync_database, "history")
     sub.add_argument("--connection", type=Path, required=True, help="JSON file with the JDBC url and its properties")
+    sub.add_argument("--verify", action="store_true", help="read the database's rows, and undo what was edited there")
+
+    sub = add(sql, "history", "output")
+    sub.add_argument("statement", help="a query on project_snapshots, department_snapshots and report_log")
+
+    sub = add(store, "input", "settings")
+    sub.add_argument("--store", required=True, help="folder for the bucketed tables")
+    sub.add_argument("--only", choices=SIDES, help="refresh this side and leave the other as it is")
+    sub.add_argument("--buckets", type=int, help="number of buckets (default: as before, or the shuffle partitions)")
 
-    sub = add(stream, "input", "settings")
+    sub = add(stream, "input", "settings", "xlsx")
     sub.add_argument("job", choices=list(STREAMS))
     sub.add_argument("--state", required=True, help="folder for the job's checkpoint and tables")
-    sub.add_argument("--history", help="folder with the history whose alerts to keep")
+    sub.add_argument("--history", help="folder with the history to add snapshots to, or whose alerts to keep")
     sub.add_argument("--every", help="keep running, and look for new files at this interval, such as '5 minutes'")
 
     sub = add(query, "input", "output", "settings")

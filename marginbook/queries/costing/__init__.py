@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marginbook.operators import costing, crosstabs, quality, timesheet, weeks
 from marginbook.plans.books import Source, open_books
 from marginbook.plans.incremental import WorkloadStore, merge_by_month
+from marginbook.plans.stored_books import StoredBooks
 from marginbook.queries.common import PROJECT_ID
 from marginbook.sources.schemas import SHEET_POSITION
 from marginbook.sources.scratch import scratch_path
@@ -41,9 +42,18 @@ def project_labor_cost(spark: SparkSession, source: Source) -> DataFrame:
     return open_books(spark, source).workload.select("project_code", "labor_cost")
 
 
-def project_financials(spark: SparkSession, source: Source) -> DataFrame:
-    """Hours, labor cost, profit, margin and hourly figures of every project, as recorded."""
-    financials = open_books(spark, source).share_bookings().financials()
+def project_financials(spark: SparkSession, source: Source, store_dir: str | None = None) -> DataFrame:
+    """Hours, labor cost, profit, margin and hourly figures of every project, as recorded.
+
+    Given a ``store_dir``, they come from the projects and workload kept there, which are stored if absent.
+    """
+    books = open_books(spark, source)
+    if store_dir:
+        stored = StoredBooks(spark, store_dir)
+        stored.refresh(books, stored.absent())
+        financials = stored.financials()
+    else:
+        financials = books.share_bookings().financials()
     return financials.select(*costing.PROJECT_LABELS, *costing.PROJECT_FIGURES)
 
 

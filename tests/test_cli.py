@@ -170,3 +170,23 @@ def test_a_query_agrees_with_the_main_job_under_the_same_settings(spark, command
     for flags, profit in [(["--imputed"], 200), ([], -700)]:
         folder = command("query", "project_financials", *options, *flags)
         assert first_project(f"{folder}/project_financials") == ("FM1", "Fail", 600, profit)
+
+
+def test_a_watched_folder_feeds_a_history_that_sql_can_read(spark, command, data, tmp_path):
+    (tmp_path / "drop").mkdir()
+    (tmp_path / "drop/quarter.xlsx").write_bytes(WORKBOOK)
+    history, folders = ["--history", tmp_path / "history"], ["--xlsx", tmp_path / "drop", "--state", tmp_path / "state"]
+    command("import-history", "--input", data, *history, "--namespace", "watched")
+    command("stream", "snapshots", "--input", data, *history, *folders)
+    folder = command("sql", "SELECT project_code, profit FROM project_snapshots", *history, "--output", tmp_path)
+    assert rows_of(spark.read.parquet(f"{folder}/result")) == [("GS7", 600)]
+    assert spark.table("watched.department_snapshots").count() == 1
+    with pytest.raises(SystemExit, match="does not read workbooks"):
+        command("stream", "weeks", "--input", data, *folders)
+
+
+def test_store_then_query(spark, command, data, empty, tmp_path):
+    command("store", "--input", data, "--store", tmp_path / "store", "--buckets", 2)
+    options = ["--output", tmp_path, "--set", f"store_dir={tmp_path}/store"]
+    folder = command("query", "project_financials", "--input", empty, *options)
+    assert rows_of(spark.read.parquet(f"{folder}/project_financials"), "profit") == [(100,)]
