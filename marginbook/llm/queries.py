@@ -23,7 +23,7 @@ from marginbook.llm import (
 from marginbook.llm.rows import repeat_rows
 from marginbook.llm.vocabulary import load_vocabulary
 from marginbook.llm.words import single_spaced
-from marginbook.sources.scratch import scratch_path
+from marginbook.sources.scratch import materialize, scratch_path
 
 SHARDS = 8
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -167,5 +167,5 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
         pages.select("page_id", "url", F.regexp_replace("html", SCRIPTS_AND_TAGS, " ").alias("text"))
     )
     is_bad = F.when(F.col("text").isNotNull(), ~F.col("repetition.kept"))
-    judged = urls.judge_urls(fetched.select("page_id", "url", is_bad.alias("is_bad")), URL_RULES)
+    judged = urls.judge_urls(materialize(fetched.select("page_id", "url", is_bad.alias("is_bad"))), URL_RULES)
     return judged.select("page_id", "url_filter.*")
