@@ -5,7 +5,7 @@ where ``l`` and ``r`` count the two parts. Whatever grows out of the phrase occu
 times, keeps its first part, and has a rest at least as frequent as itself. So ``2a / (l + a)``
 bounds the score of the phrase and of all that it is a prefix of.
 
-All words and pairs are counted, since nothing bounds them. After that each pass over the corpus
+All frequent words and pairs are counted, since nothing bounds them. Then each pass over the corpus
 grows only the most promising part of the frontier. A language is finished when no bound on its
 frontier reaches the last of its best settled scores, so ties for that place are all known too.
 """
@@ -15,7 +15,15 @@ import logging
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marginbook.llm.phrases import AFTER, BEFORE, count_extensions, count_words_and_pairs, screen
+from marginbook.llm.phrases import (
+    AFTER,
+    BEFORE,
+    count_extensions,
+    count_words_and_pairs,
+    frequent_hashes,
+    screen,
+    stem_hashes,
+)
 from marginbook.llm.rows import column
 from marginbook.operators.joins import lookup
 from marginbook.operators.ranking import top_rows_per_group
@@ -59,22 +67,24 @@ def mine_collocations(
     lang = F.coalesce(column(lang_column).cast("string"), F.lit(UNDETERMINED))
     texts = documents.select(lang.alias("lang"), column(text_column).cast("string").alias("text"))
 
-    with interim_tables(spark) as store, releasing_shuffles(spark):
-        counts = store(count_words_and_pairs(texts, min_count))
-        pairs = counts.where("length = 2").select(*PHRASE, F.lit(AFTER).alias("side"))
-        grown, width = pairs.limit(0), limit * WIDENING
-        with screen(pairs) as frequent_pairs:
-            while True:
-                phrases = store(_assess(counts, grown, max_words, absorbing_percent))
-                leaders = store(_leaders(phrases, limit))
-                stems = store(_most_promising(_frontier(phrases, leaders, limit), width))
-                if not (size := stems.count()):
-                    break
-                logger.info("growing %d stems", size)
-                with screen(stems) as chosen:
-                    found = count_extensions(texts, chosen, frequent_pairs, max_words, min_count)
-                    counts = counts.union(store(found.join(counts.where("length > 2"), PHRASE, "left_anti")))
-                grown, width = grown.union(stems), min(width, size) * WIDENING
+    with (
+        interim_tables(spark) as store,
+        releasing_shuffles(spark),
+        screen(store(frequent_hashes(texts, min_count))) as frequent,
+    ):
+        counts = store(count_words_and_pairs(texts, frequent, min_count))
+        grown, width = counts.select(*PHRASE, F.lit(AFTER).alias("side")).limit(0), limit * WIDENING
+        while True:
+            phrases = store(_assess(counts, grown, max_words, absorbing_percent))
+            leaders = store(_leaders(phrases, limit))
+            stems = store(_most_promising(_frontier(phrases, leaders, limit), width))
+            if not (size := stems.count()):
+                break
+            logger.info("growing %d stems", size)
+            with screen(store(stem_hashes(stems))) as chosen:
+                found = count_extensions(texts, chosen, frequent, max_words, min_count)
+                counts = counts.union(store(found.join(counts.where("length > 2"), PHRASE, "left_anti")))
+            grown, width = grown.union(stems), min(width, size) * WIDENING
 
         ranked = lookup(leaders, counts.where("length = 0").selectExpr("lang", "count AS n"), ["lang"])
         rank = F.col("position").cast("long").alias("rank")

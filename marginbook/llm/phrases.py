@@ -2,9 +2,13 @@
 
 Texts are lower-cased in A-Z and cut into pieces at punctuation and line breaks. A phrase is a run
 of words within one piece, joined by single spaces, and is counted apart for each language.
+
+Nearly all phrases are rare, so only those that pass a screen, a Bloom filter of bounded size, are
+spelt out and shuffled. A screen judges all occurrences of a phrase alike. One that slips through by
+mistake is therefore counted exactly too, and no hash can change a result.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import cached_property
 from string import ascii_lowercase, ascii_uppercase
@@ -17,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marginbook.llm import arrays
-from marginbook.llm.words import NEWLINE, Words, map_texts
+from marginbook.llm.words import NEWLINE, Words, chunks, map_texts
 
 PIECE_BREAKS = ".,;:!?\n\v\f\r"
 NORMAL_FORM = bytes.maketrans(
@@ -28,6 +32,9 @@ AFTER, BEFORE = 0, 1
 COUNTS = "lang string, phrase binary, length int, count long"
 # A screen has a 64-bit cell per phrase, up to 16 MB. Beyond that it only lets more strangers through.
 SCREEN_CELLS = 1 << 21
+# A task adds up this many of its tallies before it passes them on.
+HELD_TALLIES = 1 << 20
+BUCKETS_PER_SPLIT = 8
 
 
 class Pieces:
@@ -53,16 +60,10 @@ class Pieces:
         """How often each phrase occurs among these, as ``COUNTS``."""
         words = [self._spellings.take(starts + step) for step in range(length)]
         phrases = pc.binary_join_element_wise(*words, b" ") if words else pa.repeat(b"", len(starts))
-        found = pa.table({"lang": self._lang_of[starts], "phrase": phrases})
-        counted = found.group_by(found.column_names, use_threads=False).aggregate([([], "count_all")])
-        return pa.table(
-            {
-                "lang": self._langs.take(counted["lang"]),
-                "phrase": counted["phrase"],
-                "length": np.full(len(counted), length, np.int32),
-                "count": counted["count_all"],
-            }
-        )
+        counted = _added_up(pa.table({"lang": self._lang_of[starts], "phrase": phrases, "count": np.ones_like(starts)}))
+        lengths = np.full(len(counted), length, np.int32)
+        columns = [self._langs.take(counted["lang"]), counted["phrase"], lengths, counted["count"]]
+        return pa.table(columns, ["lang", "phrase", "length", "count"])
 
     @cached_property
     def _spellings(self) -> pa.Array:
@@ -76,86 +77,141 @@ class Pieces:
         return self._words.hashes() ^ arrays.hash_spans(names.tobytes(), offsets[:-1], offsets[1:])[self._lang_of]
 
 
-def count_words_and_pairs(texts: DataFrame, min_count: int) -> DataFrame:
+def count_words_and_pairs(texts: DataFrame, frequent: Broadcast, min_count: int) -> DataFrame:
     """The phrases of up to two words that occur ``min_count`` times in a table of ``lang`` and ``text``.
 
-    The phrase of no words starts at every word, so its count is the language's number of words.
+    ``frequent`` screens for them. The phrase of no words starts at every word, so its count is the
+    language's number of words.
     """
 
-    def tally(batch: pa.RecordBatch) -> dict:
-        pieces = Pieces(batch)
-        return _columns([pieces.tally(np.flatnonzero(pieces.room >= length), length) for length in range(3)])
+    def tally(pieces: Pieces) -> Iterator[pa.Table]:
+        yield pieces.tally(np.arange(len(pieces.room)), 0)
+        for length in (1, 2):
+            starts = np.flatnonzero(pieces.room >= length)
+            yield pieces.tally(starts[_passes(frequent.value, pieces.hashes(starts, length))], length)
 
-    return _frequent(map_texts(texts, tally, COUNTS), min_count)
+    return _frequent(_tally_tasks(texts, tally, COUNTS), min_count)
 
 
 def count_extensions(
-    texts: DataFrame, stems: Broadcast, pairs: Broadcast, max_words: int, min_count: int
+    texts: DataFrame, stems: Broadcast, frequent: Broadcast, max_words: int, min_count: int
 ) -> DataFrame:
-    """The frequent phrases that are one of the ``stems`` with a word added on its side.
+    """The frequent phrases that are one of the screened ``stems`` with a word added on its side.
 
-    Both are screens. A phrase is no more frequent than its pairs of neighbouring words, so only
-    those made of frequent ``pairs`` are shuffled. A screen judges all occurrences of a phrase
-    alike; one that slips through by mistake is therefore counted exactly too.
+    A phrase is no more frequent than its pairs of neighbouring words, so all those must pass as ``frequent``.
     """
 
-    def tally(batch: pa.RecordBatch) -> dict:
-        pieces = Pieces(batch)
+    def tally(pieces: Pieces) -> Iterator[pa.Table]:
         starts = np.flatnonzero(pieces.room >= 2)
-        starts = starts[_passes(pairs.value, pieces.hashes(starts, 2), AFTER)]
+        starts = starts[_passes(frequent.value, pieces.hashes(starts, 2))]
         starts_pair = np.zeros(len(pieces.room), bool)
         starts_pair[starts] = True
-        tallies = []
-        for stem_words in range(2, max_words):
-            starts = starts[starts_pair[starts + stem_words - 1]]
-            after, before = (
-                _passes(stems.value, pieces.hashes(starts + side, stem_words), side) for side in (AFTER, BEFORE)
-            )
-            tallies.append(pieces.tally(starts[after | before], stem_words + 1))
-        return _columns(tallies)
+        for words in range(2, max_words):
+            starts = starts[starts_pair[starts + words - 1]]
+            after = _passes(stems.value, pieces.hashes(starts, words) + AFTER)
+            before = _passes(stems.value, pieces.hashes(starts + 1, words) + BEFORE)
+            yield pieces.tally(starts[after | before], words + 1)
 
-    return _frequent(map_texts(texts, tally, COUNTS), min_count)
+    return _frequent(_tally_tasks(texts, tally, COUNTS), min_count)
 
 
-@contextmanager
-def screen(stems: DataFrame) -> Iterator[Broadcast]:
-    """Broadcast a Bloom filter of stored rows of ``lang``, ``phrase`` and ``side`` for the length of a block."""
-    size = min(SCREEN_CELLS, stems.count() + 1)
+def frequent_hashes(texts: DataFrame, min_count: int) -> DataFrame:
+    """The ``hash`` of every word and pair that may occur ``min_count`` times; a collision only adds to a count.
+
+    Hashes travel in arrays, one for each bucket. There are several buckets for each split of the
+    input, so a bucket stays a fraction of what one task has read.
+    """
+    buckets = BUCKETS_PER_SPLIT * max(1, texts.rdd.getNumPartitions())
+
+    def tally(pieces: Pieces) -> Iterator[pa.Table]:
+        for length in (1, 2):
+            hashes = pieces.hashes(np.flatnonzero(pieces.room >= length), length).view(np.int64)
+            yield pa.table(np.unique(hashes, return_counts=True), ["hash", "count"])
+
+    def pack(tallies: pa.Table) -> pa.Table:
+        bucket_of = tallies["hash"].to_numpy() % buckets
+        order, (bucket, sizes) = np.argsort(bucket_of), np.unique(bucket_of, return_counts=True)
+        packed = (arrays.lists_of(values.to_numpy()[order], sizes) for values in tallies.columns)
+        return pa.table([bucket, *packed], ["bucket", *tallies.column_names])
+
+    def sift(bucket: pa.Table) -> pa.Table:
+        totals = _added_up(pa.table({name: pc.list_flatten(bucket[name]) for name in ("hash", "count")}))
+        return totals.filter(pc.greater_equal(totals["count"], min_count)).select(["hash"])
+
+    packs = _tally_tasks(texts, tally, "bucket long, hash array<long>, count array<long>", pack)
+    return packs.groupBy("bucket").applyInArrow(sift, "hash long")
+
+
+def stem_hashes(stems: DataFrame) -> DataFrame:
+    """The ``hash`` by which ``count_extensions`` knows each row of ``lang``, ``phrase`` and ``side``."""
 
-    def mark(batch: pa.RecordBatch) -> dict:
-        pieces = Pieces(batch)
-        lengths, hashes = pieces.room[pieces.first_words], np.empty(len(batch), np.uint64)
+    def name(batch: pa.RecordBatch) -> dict:
+        pieces, hashes = Pieces(batch), batch["side"].to_numpy().astype(np.uint64)
+        lengths = pieces.room[pieces.first_words]
         for length in np.unique(lengths):
-            hashes[lengths == length] = pieces.hashes(pieces.first_words[lengths == length], length)
-        cell, bits = _marks(hashes, batch["side"].to_numpy().astype(np.uint64), size)
-        return {"cell": cell, "bits": bits.view(np.int64)}
+            hashes[lengths == length] += pieces.hashes(pieces.first_words[lengths == length], length)
+        return {"hash": hashes.view(np.int64)}
 
-    marks = map_texts(stems.selectExpr("lang", "phrase AS text", "side"), mark, "cell long, bits long")
-    marked = marks.groupBy("cell").agg(F.bit_or("bits").alias("bits")).toArrow()
+    return map_texts(stems.selectExpr("lang", "phrase AS text", "side"), name, "hash long")
+
+
+@contextmanager
+def screen(hashes: DataFrame) -> Iterator[Broadcast]:
+    """Broadcast a Bloom filter of a stored column ``hash`` for the length of a block."""
+    size = min(SCREEN_CELLS, hashes.count() + 1)
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            cell, bits = _marks(batch["hash"].to_numpy(), size)
+            yield pa.record_batch({"cell": cell, "bits": bits.view(np.int64)})
+
+    marked = hashes.mapInArrow(mark, "cell long, bits long").groupBy("cell").agg(F.bit_or("bits")).toArrow()
     cells = np.zeros(size, np.int64)
-    cells[marked["cell"].to_numpy()] = marked["bits"].to_numpy()
-    shared = stems.sparkSession.sparkContext.broadcast(cells.view(np.uint64))
+    cells[marked[0].to_numpy()] = marked[1].to_numpy()
+    shared = hashes.sparkSession.sparkContext.broadcast(cells.view(np.uint64))
     try:
         yield shared
     finally:
         shared.destroy()
 
 
-def _marks(hashes: np.ndarray, side: np.ndarray | int, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The cell of a screen that stands for each phrase, and its three bits there."""
-    mixed, one = arrays.scramble(hashes + side), np.uint64(1)
+def _marks(hashes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The cell of a screen that stands for each hash, and its three bits there."""
+    mixed, one = arrays.scramble(hashes), np.uint64(1)
     bits = one << (mixed & 63) | one << (mixed >> 6 & 63) | one << (mixed >> 12 & 63)
     return ((mixed >> 18) % size).astype(np.int64), bits
 
 
-def _passes(cells: np.ndarray, hashes: np.ndarray, side: int) -> np.ndarray:
-    cell, bits = _marks(hashes, side, len(cells))
+def _passes(cells: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    cell, bits = _marks(hashes, len(cells))
     return cells[cell] & bits == bits
 
 
-def _columns(tallies: list[pa.Table]) -> dict:
-    joined = pa.concat_tables(tallies)
-    return {name: joined[name].combine_chunks() for name in joined.column_names}
+def _tally_tasks(
+    texts: DataFrame,
+    tally: Callable[[Pieces], Iterator[pa.Table]],
+    schema: str,
+    pack: Callable[[pa.Table], pa.Table] = pa.Table.combine_chunks,
+) -> DataFrame:
+    """The tallies of every chunk of the texts, added up within each task as far as it may hold them."""
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for chunk in (batch[part] for batch in batches for part in chunks(batch["text"])):
+            if sum(map(len, held)) >= HELD_TALLIES:
+                yield from pack(_added_up(pa.concat_tables(held))).to_batches()
+                held = []
+            held += tally(Pieces(chunk))
+        if held:
+            yield from pack(_added_up(pa.concat_tables(held))).to_batches()
+
+    return texts.mapInArrow(apply, schema)
+
+
+def _added_up(tallies: pa.Table) -> pa.Table:
+    """The sum of the last column, ``count``, for each combination of the others."""
+    *keys, count = tallies.column_names
+    return tallies.group_by(keys, use_threads=False).aggregate([(count, "sum")]).rename_columns([*keys, count])
 
 
 def _frequent(tallies: DataFrame, min_count: int) -> DataFrame:
