@@ -90,14 +90,20 @@ class FilledSlots:
                 self.weight.update((block, usual * block.prose / prose) for block in blocks)
 
     def _judge_elements(self) -> None:
-        """A header is an article's own if it lies in one or its heading varies. An inner article is a comment."""
-        is_title = (block in self.varying and block.element.tag in HEADINGS for block in self.page.blocks)
-        titles = list(accumulate(is_title, initial=0))
+        """An article within another is a comment on it. A header is the article's own if it lies in one.
+
+        Nor is anything furniture that holds the page's own headline; a site's name would not vary.
+        """
+        tags = [block in self.varying and block.element.tag for block in self.page.blocks]
+        headings = list(accumulate((tag in HEADINGS for tag in tags), initial=0))
+        headlines = list(accumulate((tag == "h1" for tag in tags), initial=0))
         for element in self.page.elements:
             parent, mark = element.parent, element.mark
             if mark is Mark.HEADER:
-                is_own = self.article_of[parent] or titles[element.last] > titles[element.first]
+                is_own = self.article_of[parent] or headings[element.last] > headings[element.first]
                 mark = None if is_own else Mark.NAMED
+            elif mark is Mark.NAMED and headlines[element.last] - headlines[element.first] == headlines[-1] == 1:
+                mark = None
             elif not mark and element.tag == "article" and self.article_of[parent]:
                 mark = Mark.NAMED
             self.article_of[element] = element if element.tag == "article" else self.article_of[parent]
@@ -106,13 +112,18 @@ class FilledSlots:
 
 
 class Article:
-    """What belongs with a page's ``body``. Furniture around the body only wraps the page; any other is left out."""
+    """What belongs with a page's ``body``. Furniture is left out, unless its name also wraps the body."""
 
     def __init__(self, slots: FilledSlots, body: Element):
         self.slots, self.body = slots, body
-        wrappers = {None, body, *body.ancestors()}
-        weights = slots.weight.items()
-        self.weight = {block: weight for block, weight in weights if slots.furniture_of[block.element] in wrappers}
+        wrappers = {slots.furniture_of[element] for element in (body, *body.ancestors())}
+        names = {wrapper.label for wrapper in wrappers if wrapper and wrapper.label != wrapper.tag}
+        self.weight = {
+            block: weight
+            for block, weight in slots.weight.items()
+            if (furniture := slots.furniture_of[block.element]) in wrappers or furniture.label in names
+        }
+        self.menus = self._menu_blocks()
 
     def blocks(self) -> list[Block]:
         """The article in page order. Lists of links are menus only before its start, or loose on the page."""
@@ -122,23 +133,33 @@ class Article:
         blocks = self._without_fixed([*self._lead_in(self._between(0, parts[0].first), blocks), *blocks])
         if article:
             return blocks
-        in_menu = self._menu_blocks().__contains__
+        in_menu = self.menus.__contains__
         return list(dropwhile(in_menu, blocks) if parts[0].parent else filterfalse(in_menu, blocks))
 
     def _between(self, first: int, last: int) -> list[Block]:
         return [block for block in self.slots.page.blocks[first:last] if block in self.weight]
 
     def _parts(self) -> list[Element]:
-        """The body with the siblings that continue it, or the container that has paragraphs around those."""
+        """The body with the siblings that continue it, or the container that has paragraphs around those.
+
+        A sibling must be built like the body, and either repeat its label or rival its weight. Under
+        a headline that both share, any that is built alike will do, and so will loose text.
+        """
         weight, paragraphs, shape = self._measure_elements()
-        class_of = self.slots.template.class_of
+        class_of, blocks, fixed = self.slots.template.class_of, self.slots.page.blocks, self.slots.fixed
+        data = (block in self.weight and block not in fixed and block not in self.menus for block in blocks)
+        data = list(accumulate(data, initial=0))
+        titles = (place for place in range(self.body.first) if blocks[place].element.tag == "h1")
+        headline = max((place for place in titles if data[place + 1] > data[place]), default=-1)
 
         def continues(part: Element, other: Element) -> bool:
+            is_alike = other.tag == part.tag and shape.get(other) == shape[part]
+            if part.parent.parent and part.parent.first <= headline < min(part.first, other.first):
+                return is_alike or other.tag not in CONTAINERS and data[other.last] > data[other.first]
             # Nameless containers that the template always prints together are separate places of its layout.
             together = class_of(part.role) and class_of(part.role) is class_of(other.role)
             repeats = other.label == part.label and not (together and part.label in CONTAINERS - {"section"})
-            is_rival = weight[other] >= MINOR_SHARE * weight[part]
-            return other.tag == part.tag and shape.get(other) == shape[part] and (repeats or is_rival)
+            return is_alike and (repeats or weight[other] >= MINOR_SHARE * weight[part])
 
         parts = [part := self.body]
         while parent := part.parent:
