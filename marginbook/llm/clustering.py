@@ -51,15 +51,14 @@ class Clustering:
 
     def nearest(self, point: str) -> Column:
         """A point's squared ``distance`` to its nearest centroid, and that ``cluster``. Ties go to the first."""
+        literals = ", ".join(f"array({', '.join(map(str, centroid))})" for centroid in self.centroids)
 
-        def offer(number: int, centroid: Point) -> Column:
-            literal = F.expr(f"array({', '.join(f'{component}L' for component in centroid)})")
-            steps = F.zip_with(point, literal, lambda x, centre: x - centre)
+        def offer(centroid: Column, number: Column) -> Column:
+            steps = F.zip_with(point, centroid, lambda x, centre: x - centre)
             squares = F.aggregate(steps, F.expr("0L"), lambda total, step: F.try_add(total, F.try_multiply(step, step)))
-            return F.struct(F.coalesce(squares, F.lit(FARTHEST)).alias("distance"), F.lit(number).alias("cluster"))
+            return F.struct(F.coalesce(squares, F.lit(FARTHEST)).alias("distance"), number.alias("cluster"))
 
-        offers = F.array(*(offer(*numbered) for numbered in enumerate(self.centroids)))
-        return F.array_min(offers.cast("array<struct<distance: long, cluster: int>>"))
+        return F.array_min(F.transform(F.expr(f"array({literals})").cast("array<array<long>>"), offer))
 
 
 def fit_clusters(

@@ -74,6 +74,7 @@ def judge_urls(
     - ``host`` follows the first ``://`` up to ``/``, ``?`` or ``#``, with A-Z lower-cased, and
       ``path`` goes on to ``?`` or ``#``.
     - ``rule`` is the longest one that fits, if any, and decides. Of equally long ones, a block wins.
+      Rules become part of the plan, so they suit a list of up to some hundreds.
     - Otherwise the path's ``template`` decides by its ``purity``, from its ``labelled`` rows and
       the ``bad`` ones among them. A null label teaches nothing, and its row is judged like any other.
 
