@@ -12,6 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 
 LLOYD_STEPS = 12
+POINTS_AT_ONCE = 2_000
 
 
 @dataclass(frozen=True)
@@ -76,8 +77,10 @@ def squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
 
 def _k_means(points: np.ndarray, count: int) -> np.ndarray:
     centres = points[:count].copy()
+    parts = np.array_split(points, 1 + len(points) // POINTS_AT_ONCE)
     for _ in range(LLOYD_STEPS):
-        members = squared_distances(points, centres).argmin(1) == np.arange(len(centres))[:, None]
-        used = members.any(1)
-        centres[used] = members[used] @ points / members[used].sum(1)[:, None]
+        nearest = np.concatenate([squared_distances(part, centres).argmin(1) for part in parts])
+        sums, sizes = np.zeros_like(centres), np.bincount(nearest, minlength=len(centres))[:, None]
+        np.add.at(sums, nearest, points)
+        np.divide(sums, sizes, out=centres, where=sizes > 0)
     return centres

@@ -1,9 +1,10 @@
 """Approximate nearest neighbours by Euclidean distance, with an inverted multi-index.
 
 Every vector is filed in its cell. A query walks the cells nearest first until they hold enough
-entries, and those entries are reranked by their exact distance. Entries and queries meet in blocks
-of bounded size, keyed by the first half's centroid, so neither side is broadcast, and neither a
-crowded cell nor a long list of queries ends up in one task.
+entries, and those entries alone are reranked by their exact distance. Consecutive cells form tiles,
+in which entries and queries meet in blocks of bounded size. A query goes only to the tiles of its
+cells, and an entry only to the blocks that visit its cell. So neither side is broadcast, and neither
+a crowded cell nor a long list of queries ends up in one task.
 """
 
 import math
@@ -20,20 +21,20 @@ from pyspark.sql import functions as F
 from marginbook.llm import arrays
 from marginbook.llm.multi_index import Codebooks, depths, nearest_cells, squared_distances
 from marginbook.llm.rows import bounded_sample, column
-from marginbook.operators.joins import spread
+from marginbook.operators.joins import lookup, spread
 from marginbook.operators.ranking import top_rows_per_group
 from marginbook.sources.scratch import interim_tables, materialize
 
 VECTORS_PER_CELL = 8
-MAX_CENTROIDS = 256
+SAMPLES_PER_CENTROID = 20
 SAMPLE_ROWS = 20_000
 TARGET_RECALL = 0.98
 TRIAL_QUERIES = 200
 BLOCK_ENTRIES = 8_192
 BLOCK_QUERIES = 2_048
-BLOCK = ["centroid", "entry_block", "query_block"]
-PAIRS_AT_ONCE = 1 << 18
-PROBES = "id long, vector array<double>, centroid int, visited binary"
+BLOCK = ["tile", "entry_block", "query_block"]
+QUERIES_AT_ONCE = 16
+PROBES = "id long, vector array<double>, tile long, entry_blocks long, cells array<long>"
 FOUND = "query_id long, id long, distance double"
 
 
@@ -52,6 +53,21 @@ class MultiIndex:
     trials: np.ndarray
 
 
+@dataclass(frozen=True)
+class _Tiling:
+    """The ``tile`` of every cell, and the number of ``blocks`` over which each tile's entries are dealt."""
+
+    tile: np.ndarray
+    blocks: np.ndarray
+
+    @classmethod
+    def of(cls, sizes: np.ndarray, block_entries: int) -> "_Tiling":
+        """Ordinary cells share a tile that fits one block, and a crowded cell has a tile to itself."""
+        half = max(1, block_entries // 2)
+        tile = np.cumsum((np.diff((np.cumsum(sizes) - sizes) // half, prepend=0) > 0) | (sizes > half))
+        return cls(tile, np.ceil(np.bincount(tile, sizes) / block_entries).astype(np.int64))
+
+
 def build_index(
     vectors: DataFrame,
     centroids: int | None = None,
@@ -62,7 +78,10 @@ def build_index(
 ) -> MultiIndex:
     """Index every usable row. The codebooks are fitted on at most ``sample_rows`` distinct vectors.
 
-    Unless ``centroids`` says how many each half gets, the grid becomes finer as the table grows.
+    Unless ``centroids`` says how many each half gets, the grid becomes finer as the table grows, as
+    far as the sample has ``SAMPLES_PER_CENTROID`` vectors for each. By default that is 1,000
+    centroids and a million cells, at 8 million vectors; beyond that the cells fill up instead. The
+    application and every task of a search hold a count per cell.
 
     Rows with a null integer id, and vectors that are null, empty, zero or hold a null or non-finite
     component, take no part. Nor do vectors of another length than the commonest, which have no
@@ -76,7 +95,8 @@ def build_index(
         usable = usable.where(F.size("vector") == length)
         drawn = bounded_sample(usable.select("vector"), "vector", distinct, sample_rows, seed)
         sample = _matrix(drawn.toArrow()["vector"]) if distinct else np.ones((1, length))
-        codebooks = Codebooks.fit(sample, centroids or min(MAX_CENTROIDS, 1 + math.isqrt(distinct // VECTORS_PER_CELL)))
+        finest = min(1 + math.isqrt(distinct // VECTORS_PER_CELL), max(1, sample_rows // SAMPLES_PER_CENTROID))
+        codebooks = Codebooks.fit(sample, centroids or finest)
 
         def cell_of(batch: pa.Array) -> pa.Array:
             return pa.array(codebooks.cells(_matrix(batch)))
@@ -107,21 +127,16 @@ def search(
     if neighbours < 1:
         raise ValueError("at least one neighbour must be asked for")
     enough = max(_depth_for_recall(index, neighbours, recall), neighbours + 1)
-    queries = materialize(_usable(queries, id_column, vector_column).where(F.size("vector") == index.trials.shape[1]))
-    query_blocks = max(1, math.ceil(queries.count() / block_queries))
+    queries = _usable(queries, id_column, vector_column).where(F.size("vector") == index.trials.shape[1])
     contenders, sizes = _contenders(index, neighbours)
-    width = len(index.codebooks.second)
-    row_sizes = sizes.reshape(-1, width).sum(1)
-    entry_blocks = F.lit([max(1, math.ceil(size / block_entries)) for size in row_sizes])[F.col("centroid")]
-
-    traverse = partial(_traverse, codebooks=index.codebooks, variety=index.variety.tolist(), enough=enough)
-    probes = spread(queries, "id").mapInArrow(traverse, PROBES).withColumns(
-        {"query_block": _own_block(F.lit(query_blocks)), "entry_block": _each_block(entry_blocks)}
-    )
-    halves = f"int(cell div {width}) AS centroid", f"int(cell % {width}) AS second_centroid"
-    entries = contenders.selectExpr("id", "vector", *halves).withColumns(
-        {"entry_block": _own_block(entry_blocks), "query_block": _each_block(F.lit(query_blocks))}
-    )
+    tiling = _Tiling.of(sizes, block_entries)
+    traverse = partial(_traverse, codebooks=index.codebooks, variety=index.variety, tiling=tiling, enough=enough)
+    probes = materialize(spread(queries, "id").mapInArrow(traverse, PROBES))
+    crowds = probes.groupBy("tile").agg(F.ceil(F.count("*") / block_queries).alias("query_blocks"))
+    probes = lookup(probes, crowds, ["tile"]).withColumn("query_block", _own_block(F.col("query_blocks")))
+    visits = probes.select(F.explode("cells").alias("cell"), "tile", "entry_blocks", "query_block").distinct()
+    entries = contenders.join(materialize(visits), "cell").withColumn("entry_block", _own_block(F.col("entry_blocks")))
+    probes = probes.withColumn("entry_block", _each_block(F.col("entry_blocks")))
 
     def rerank(some_probes: pa.Table, some_entries: pa.Table) -> pa.Table:
         return _rerank(some_probes, some_entries, neighbours)
@@ -188,7 +203,7 @@ def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
 
 
 def _own_block(blocks: Column) -> Column:
-    return F.pmod(F.xxhash64("id"), blocks).cast("int")
+    return F.pmod(F.xxhash64("id"), blocks)
 
 
 def _each_block(blocks: Column) -> Column:
@@ -200,62 +215,44 @@ def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 def _traverse(
-    batches: Iterator[pa.RecordBatch], codebooks: Codebooks, variety: list[float], enough: float
+    batches: Iterator[pa.RecordBatch], codebooks: Codebooks, variety: np.ndarray, tiling: _Tiling, enough: float
 ) -> Iterator[pa.RecordBatch]:
-    """For each query and first-half centroid, a bit per second-half centroid: whether it visits their cell."""
-    for batch in (whole.slice(start, 256) for whole in batches for start in range(0, len(whole), 256)):
+    """For each query and tile, the cells there that the query visits."""
+    masses = variety.tolist()
+    for batch in (part for whole in batches for part in pa.table(whole).to_batches(QUERIES_AT_ONCE)):
         visits = []
         for query, distances in enumerate(zip(*codebooks.distances(_matrix(batch["vector"])))):
-            seen = 0
+            cells, seen = [], 0
             for cell in nearest_cells(*distances):
-                if variety[cell]:
-                    visits.append(query * codebooks.size + cell)
-                    if (seen := seen + variety[cell]) >= enough:
+                if masses[cell]:
+                    cells.append(cell)
+                    if (seen := seen + masses[cell]) >= enough:
                         break
-        row, second_centroid = np.divmod(np.array(visits, np.int64), len(codebooks.second))
-        rows, row_no = np.unique(row, return_inverse=True)
-        visited = np.zeros((len(rows), len(codebooks.second)), bool)
-        visited[row_no, second_centroid] = True
-        query, centroid = np.divmod(rows, len(codebooks.first))
-        probes = batch.take(query).append_column("centroid", pa.array(centroid, pa.int32()))
-        yield probes.append_column("visited", pa.array(map(bytes, np.packbits(visited, axis=1)), pa.binary()))
+            visits.append(query * codebooks.size + np.sort(np.array(cells, np.int64)))
+        query, cell = np.divmod(np.concatenate(visits), codebooks.size)
+        pairs, lengths = np.unique(query * len(tiling.blocks) + tiling.tile[cell], return_counts=True)
+        query, tile = np.divmod(pairs, len(tiling.blocks))
+        where = {"tile": tile, "entry_blocks": tiling.blocks[tile], "cells": arrays.lists_of(cell, lengths)}
+        yield pa.record_batch({name: batch[name].take(query) for name in ("id", "vector")} | where)
 
 
 def _rerank(probes: pa.Table, entries: pa.Table, neighbours: int) -> pa.Table:
-    """Each query's nearest among this block's entries in the cells that it visits."""
+    """Each query's nearest among this block's entries in the cells that it visits. No other entry is measured."""
     found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
     if len(probes) and len(entries):
-        ids, vectors = entries["id"].to_numpy(), _matrix(entries["vector"])
-        second_centroids = entries["second_centroid"].to_numpy()
-        for some in probes.combine_chunks().to_batches(max(1, PAIRS_AT_ONCE // len(entries))):
-            query_ids, queries = some["id"].to_numpy(), _matrix(some["vector"])
-            visited = np.unpackbits(arrays.bytes_and_offsets(some["visited"])[0]).view(bool).reshape(len(some), -1)
-            candidates = visited[:, second_centroids] & (query_ids[:, None] != ids)
-            query, entry = _shortlist(queries, vectors, candidates, neighbours)
-            distances = _exact_distances(queries, vectors, query, entry)
-            place = np.arange(len(query)) - np.searchsorted(query, query)
-            best = np.lexsort((ids[entry], distances, query))[place < neighbours]
-            found.append((query_ids[query[best]], ids[entry[best]], distances[best]))
+        entries = entries.sort_by("cell")
+        ids, cells, vectors = entries["id"].to_numpy(), entries["cell"].to_numpy(), _matrix(entries["vector"])
+        for query_id, query, visited in zip(probes["id"].to_pylist(), _matrix(probes["vector"]), probes["cells"]):
+            starts, ends = (cells.searchsorted(visited.values.to_numpy(), side) for side in ("left", "right"))
+            rows = arrays.ranges(starts, ends - starts)
+            rows = rows[ids[rows] != query_id]
+            distances = _distances(query, vectors[rows])
+            best = np.lexsort((ids[rows], distances))[:neighbours]
+            found.append((np.full(len(best), query_id), ids[rows[best]], distances[best]))
     return pa.table([np.concatenate(values) for values in zip(*found)], ["query_id", "id", "distance"])
 
 
-def _shortlist(
-    queries: np.ndarray, vectors: np.ndarray, candidates: np.ndarray, neighbours: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs, by rising query, that may be among a query's nearest candidates.
-
-    A matrix product measures all pairs quickly, but loses digits where long vectors lie close together.
-    A pair is ruled out only if enough others are nearer even after the worst such rounding.
-    """
-    rough, precision = squared_distances(queries, vectors), np.finfo(np.float64)
-    magnitude = (queries**2).sum(1)[:, None] + (vectors**2).sum(1)
-    error = 4 * (queries.shape[1] + 4) * precision.eps * magnitude + precision.tiny
-    last = min(neighbours, len(vectors)) - 1
-    reach = np.partition(np.where(candidates, rough + error, np.inf), last)[:, [last]]
-    return np.nonzero(candidates & ~(rough - error > reach))
-
-
-def _exact_distances(queries: np.ndarray, vectors: np.ndarray, query: np.ndarray, entry: np.ndarray) -> np.ndarray:
-    """The distance of each pair from its differences, with no more of those in memory than a block has entries."""
-    parts = np.array_split(np.arange(len(query)), 1 + len(query) // BLOCK_ENTRIES)
-    return np.sqrt(np.concatenate([((vectors[entry[part]] - queries[query[part]]) ** 2).sum(1) for part in parts]))
+def _distances(query: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """From the differences, since a matrix product loses digits where long vectors lie close together."""
+    differences = vectors - query
+    return np.sqrt(np.square(differences, out=differences).sum(1))

@@ -56,6 +56,24 @@ def test_small_blocks_lose_nothing_and_a_lower_recall_visits_less(spark):
     assert 0.6 <= neighbours.measure_recall(neighbours.search(index, asked, recall=0.6), exact) < 0.95
 
 
+def test_on_clustered_vectors_few_pairs_are_measured_and_few_entries_copied(spark, monkeypatch):
+    chance = np.random.default_rng(5)
+    points = chance.normal(size=(100, 16))[np.arange(8_000) % 100] * 5 + chance.normal(size=(8_000, 16))
+    vectors = dict(enumerate(points.astype(np.float32).tolist()))
+    measured, sent = (spark.sparkContext.accumulator(0) for _ in range(2))
+    distances, rerank = neighbours._distances, neighbours._rerank
+    monkeypatch.setattr(neighbours, "_distances", lambda query, rows: measured.add(len(rows)) or distances(query, rows))
+    monkeypatch.setattr(neighbours, "_rerank", lambda *block: sent.add(len(block[1])) or rerank(*block))
+
+    rows, asked = table(spark, "embeddings", list(vectors.items())), range(0, 8_000, 41)
+    index = neighbours.build_index(rows)
+    found = neighbours.search(index, rows.where("vec_id % 41 = 0"), block_entries=200, block_queries=8).collect()
+    hits = {(row.query_id, row.id) for row in found}
+    assert np.mean([(query, other) in hits for query, _, other, _ in plain_neighbours(vectors, asked)]) >= 0.95
+    assert len(found) <= measured.value < 0.03 * len(asked) * len(vectors)
+    assert 0 < sent.value < 2 * len(vectors)
+
+
 def test_long_vectors_that_lie_close_together_are_ranked_exactly(spark):
     # Around 1e9, the squares of the lengths have no digits left for these distances.
     vectors = dict(enumerate((1e9 + np.random.default_rng(3).integers(0, 4, (400, 5))).tolist()))
