@@ -66,7 +66,7 @@ class PortfolioRefresh(UploadMonitor):
         self.bookings = BucketedTable(spark, f"{folder}/bookings", BOOKINGS, CODE)
         self.projects = BucketedTable(spark, f"{folder}/projects", PROJECTS, CODE)
         self.file_codes = BucketedTable(spark, f"{folder}/file_codes", FILE_CODES, FILE)
-        self.files = KeyedTable(spark, f"{folder}/files", FILES, [FILE], bucket_by=FILE)
+        self.files = BucketedTable(spark, f"{folder}/files", FILES, FILE)
         self.financials = KeyedTable(spark, f"{folder}/financials", FINANCIALS, [*REGISTER_ORDER, CODE], bucket_by=CODE)
 
     def start(self, files_per_batch: int = FILES_PER_BATCH, **trigger) -> StreamingQuery:
@@ -94,7 +94,8 @@ class PortfolioRefresh(UploadMonitor):
             mentions = _mentions(bookings, projects)
             outdated = self.file_codes.read(file_buckets).join(winners, FILE, "left_semi")
             codes = keep(outdated.select(CODE).union(mentions.select(CODE)).distinct())
-            code_buckets, replaces_rows = touched_buckets(codes, CODE), not outdated.isEmpty()
+            code_buckets = touched_buckets(codes, CODE)
+            replaces_rows = not (winners.dropna(subset="newest").isEmpty() and outdated.isEmpty())
 
             def affected(table: BucketedTable) -> DataFrame:
                 return lookup(table.read(code_buckets).drop("version"), codes, [CODE], "left_semi")
@@ -116,7 +117,7 @@ class PortfolioRefresh(UploadMonitor):
             by_code = (self.bookings, code_buckets, bookings), (self.projects, code_buckets, projects)
             run_concurrently(self.spark, [partial(update, *change) for change in by_code])
             update(self.file_codes, file_buckets, mentions)
-            self.files.upsert(winners.withColumn("newest", arrival_order()), batch)
+            update(self.files, file_buckets, winners.select(FILE, arrival_order().alias("newest")))
 
     def read(self) -> DataFrame:
         return self.financials.read().where("is_current").drop("is_current")
