@@ -141,6 +141,7 @@ def _scan(data: Archive, inflating: bool) -> Iterator[Record | Gap]:
     position, gap, rescued = 0, None, {}
     while position < len(data):
         is_member = inflating and data[position : position + len(GZIP_START)] == GZIP_START
+        is_member = is_member and (not gap or _begins_to_inflate(data, position))
         try:
             if is_member:
                 content, end, is_whole = _inflate(data, position)
@@ -170,6 +171,14 @@ def _scan(data: Archive, inflating: bool) -> Iterator[Record | Gap]:
         yield gap._replace(length=position - gap.offset)
 
 
+def _begins_to_inflate(data: Archive, position: int) -> bool:
+    """A quick test for false starts, which could each keep an inflater reading a file name to the archive's end."""
+    try:
+        return bool(zlib.decompressobj(GZIP_FORMAT).decompress(data[position : position + 2 * USUAL_HEADER_BYTES], 1))
+    except zlib.error:
+        return False
+
+
 def _rescue(data: BufferBytes, position: int) -> Iterator[tuple[Record, int]]:
     """The proven records in as much of a damaged member as inflates, each with where that part ends."""
     reach = _last_sound_byte(data, position)

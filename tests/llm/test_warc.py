@@ -98,7 +98,7 @@ def test_a_record_without_a_digest_is_not_rescued():
     assert (rescued.block, rescued.rescued, gap.problem) == (BLOCKS[1], True, "gzip member is cut off")
 
 
-@pytest.mark.parametrize("line", [b"WARC/1.1\r\n", b"Note: WARC/1.1\r\n", b"Note: none\r\n", b"no line break "])
+@pytest.mark.parametrize("line", [b"WARC/1.1\r\n", b"Note: WARC/1.1\r\n", b"Note: none\r\n", b"\x1f\x8b\x08"])
 def test_false_starts_take_time_in_proportion(line):
     noise, started = b"WARC/1.1\r\n" + line * (1_000_000 // len(line)), time.process_time()
     assert salvaged(noise + b"\r\n\r\n" + PLAIN[0]) == (BLOCKS[:1], [(0, len(noise) + 4, "header is malformed")])
