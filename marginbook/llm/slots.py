@@ -50,26 +50,29 @@ class FilledSlots:
     def body(self) -> Element | None:
         """The container with the best odds of holding the article directly.
 
-        One within named furniture must hold more than a bare line, and rival the host's heaviest slot.
+        Furniture must not stand in for an article that is absent. To be taken for a wrapper, it needs a
+        heading of the page's own, or else more than a bare line and a weight that rivals the host's heaviest slot.
         """
-        weights, structure, titled, follows_title = Counter(), Counter(), set(), False
+        weights, structure, headed, titled, follows_title = Counter(), Counter(), {None}, set(), False
         for block, weight in self.weight.items():
-            if self.furniture_of[block.element] is self.furniture_of[block.container]:
+            if (furniture := self.furniture_of[block.element]) is self.furniture_of[block.container]:
+                tag = block not in self.fixed and block.element.tag
                 weights[block.container] += weight
-                structure[self.furniture_of[block.container]] += 1 + (block.element is not block.container)
-                if (is_title := block.element.tag == "h1" and block not in self.fixed) or follows_title:
+                structure[furniture] += 1 + (block.element is not block.container)
+                if tag in HEADINGS:
+                    headed.add(furniture)
+                if tag == "h1" or follows_title:
                     titled.add(block.container)
-                follows_title = is_title
+                follows_title = tag == "h1"
 
         def is_possible(container: Element) -> bool:
-            furniture = self.furniture_of[container]
-            return not furniture or structure[furniture] > 1 and weights[container] >= least
+            furniture, least = self.furniture_of[container], MINOR_SHARE * self.template.heaviest
+            return furniture in headed or structure[furniture] > 1 and weights[container] >= least
 
         def odds(container: Element) -> float:
             cues = HEADLINE_ODDS ** (container in titled) * ARTICLE_ODDS ** bool(self.article_of[container])
             return weights[container] * self._odds[container] * cues
 
-        least = MINOR_SHARE * self.template.heaviest
         return max(filter(is_possible, weights), key=odds, default=None)
 
     def _weigh_blocks(self) -> None:
