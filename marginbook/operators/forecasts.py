@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from marginbook.functions.arithmetic import clip, comparable, total
 from marginbook.functions.dates import utc_day
 from marginbook.operators.costing import labor_total, with_pay
+from marginbook.operators.timesheet import parsed_once
 
 QUARTER_MONTHS, QUARTER_WEEKS = 3, 13
 LATEST_DAYS = 28
@@ -63,7 +64,7 @@ class CostModel:
 def daily_costs(entries: DataFrame, salaries: DataFrame) -> DataFrame:
     """The ``labor_cost`` of each code by the UTC ``day`` on which its entries were received."""
     days = with_pay(entries, salaries).groupBy("project_code", utc_day("received_at").alias("day"))
-    return days.agg(labor_total().alias("labor_cost"))
+    return parsed_once(days.agg(labor_total().alias("labor_cost")), "project_code")
 
 
 def standings(daily: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
