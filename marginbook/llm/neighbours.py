@@ -35,6 +35,8 @@ BLOCK_QUERIES = 2_048
 BLOCK = ["tile", "entry_block", "query_block"]
 QUERIES_AT_ONCE = 16
 PROBES = "id long, vector array<double>, tile long, entry_blocks long, cells array<long>"
+VISITOR = ["tile", "entry_blocks", "query_block"]
+VISITS = "tile long, entry_blocks long, query_block long, cell long"
 FOUND = "query_id long, id long, distance double"
 
 
@@ -134,7 +136,7 @@ def search(
     probes = materialize(spread(queries, "id").mapInArrow(traverse, PROBES))
     crowds = probes.groupBy("tile").agg(F.ceil(F.count("*") / block_queries).alias("query_blocks"))
     probes = lookup(probes, crowds, ["tile"]).withColumn("query_block", _own_block(F.col("query_blocks")))
-    visits = probes.select(F.explode("cells").alias("cell"), "tile", "entry_blocks", "query_block").distinct()
+    visits = probes.select(*VISITOR, "cells").groupBy(VISITOR).applyInArrow(_visited_cells, VISITS)
     entries = contenders.join(materialize(visits), "cell").withColumn("entry_block", _own_block(F.col("entry_blocks")))
     probes = probes.withColumn("entry_block", _each_block(F.col("entry_blocks")))
 
@@ -236,6 +238,12 @@ def _traverse(
         yield pa.record_batch({name: batch[name].take(query) for name in ("id", "vector")} | where)
 
 
+def _visited_cells(probes: pa.Table) -> pa.Table:
+    """The cells of a tile that any query of one block visits."""
+    cells = pc.unique(pc.list_flatten(probes["cells"]))
+    return pa.table({name: pa.repeat(probes[name][0], len(cells)) for name in VISITOR} | {"cell": cells})
+
+
 def _rerank(probes: pa.Table, entries: pa.Table, neighbours: int) -> pa.Table:
     """Each query's nearest among this block's entries in the cells that it visits. No other entry is measured."""
     found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
