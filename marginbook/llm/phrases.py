@@ -1,16 +1,12 @@
 """Exact counts of a corpus's phrases: all words and pairs, or the one-word extensions of chosen phrases.
 
 Texts are lower-cased in A-Z and cut into pieces at punctuation and line breaks. A phrase is a run
-of words within one piece, joined by single spaces, and is counted apart for each language.
-
-Nearly all phrases are rare, so only those that pass a screen, a Bloom filter of bounded size, are
-spelt out and shuffled. A screen judges all occurrences of a phrase alike. One that slips through by
-mistake is therefore counted exactly too, and no hash can change a result.
+of words within one piece, joined by single spaces, and is counted apart for each language. Phrases
+are compared as they are spelt; hashes only route and screen them.
 """
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from functools import cached_property
 from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
@@ -29,12 +25,11 @@ NORMAL_FORM = bytes.maketrans(
 )
 # The side of a phrase on which a word is added.
 AFTER, BEFORE = 0, 1
-COUNTS = "lang string, phrase binary, length int, count long"
 # A screen has a 64-bit cell per phrase, up to 16 MB. Beyond that it only lets more strangers through.
 SCREEN_CELLS = 1 << 21
-# A task adds up this many of its tallies before it passes them on.
-HELD_TALLIES = 1 << 20
-BUCKETS_PER_SPLIT = 8
+# A task gathers this many tallies before it packs them or adds them up.
+HELD_TALLIES = 1 << 19
+BUCKETS_PER_SPLIT = 16
 
 
 class Pieces:
@@ -42,68 +37,60 @@ class Pieces:
 
     def __init__(self, batch: pa.RecordBatch):
         data, offsets = arrays.bytes_and_offsets(batch["text"])
-        self._words = words = Words(arrays.byte_strings(data.tobytes().translate(NORMAL_FORM), offsets))
+        words = Words(arrays.byte_strings(data.tobytes().translate(NORMAL_FORM), offsets))
         ends = np.searchsorted(words.starts, np.flatnonzero(words.data == NEWLINE))
         self.room = np.repeat(ends, np.diff(ends, prepend=0)) - np.arange(len(words.starts))
         self.first_words = words.bounds[:-1]
-        langs = batch["lang"].dictionary_encode()
-        self._langs, self._lang_of = langs.dictionary, langs.indices.to_numpy()[words.owner]
+
+        spelt, langs = arrays.byte_strings(*words.spaced()).dictionary_encode(), batch["lang"].dictionary_encode()
+        self._spellings, self._langs = (encoded.dictionary.cast(pa.binary()) for encoded in (spelt, langs))
+        self._word_of, self._lang_of = spelt.indices.to_numpy(), langs.indices.to_numpy()[words.owner]
+        self._word_hashes = _hash_each(self._spellings)[self._word_of] ^ _hash_each(self._langs)[self._lang_of]
 
     def hashes(self, starts: np.ndarray, length: int) -> np.ndarray:
         """A hash of the language and the words of each phrase."""
-        hashes = self._word_hashes[starts]
-        for step in range(1, length):
+        hashes = np.zeros(len(starts), np.uint64)
+        for step in range(length):
             hashes = hashes * arrays.GOLDEN + self._word_hashes[starts + step]
         return hashes
 
     def tally(self, starts: np.ndarray, length: int) -> pa.Table:
-        """How often each phrase occurs among these, as ``COUNTS``."""
-        words = [self._spellings.take(starts + step) for step in range(length)]
-        phrases = pc.binary_join_element_wise(*words, b" ") if words else pa.repeat(b"", len(starts))
-        counted = _added_up(pa.table({"lang": self._lang_of[starts], "phrase": phrases, "count": np.ones_like(starts)}))
-        lengths = np.full(len(counted), length, np.int32)
-        columns = [self._langs.take(counted["lang"]), counted["phrase"], lengths, counted["count"]]
-        return pa.table(columns, ["lang", "phrase", "length", "count"])
-
-    @cached_property
-    def _spellings(self) -> pa.Array:
-        words = self._words
-        spellings = arrays.byte_strings(words.data[words.in_word], arrays.offsets_of(words.ends - words.starts))
-        return spellings.cast(pa.binary())
-
-    @cached_property
-    def _word_hashes(self) -> np.ndarray:
-        names, offsets = arrays.bytes_and_offsets(self._langs)
-        return self._words.hashes() ^ arrays.hash_spans(names.tobytes(), offsets[:-1], offsets[1:])[self._lang_of]
-
-
-def count_words_and_pairs(texts: DataFrame, frequent: Broadcast, min_count: int) -> DataFrame:
-    """The phrases of up to two words that occur ``min_count`` times in a table of ``lang`` and ``text``.
-
-    ``frequent`` screens for them. The phrase of no words starts at every word, so its count is the
-    language's number of words.
+        """The ``count`` and ``hash`` of each distinct phrase among these.
+
+        Its ``key`` is its words, each followed by a space, then a line break and its language.
+        """
+        numbers = arrays.number_values(self._lang_of[starts])
+        for step in range(length):
+            numbers = arrays.number_values(numbers * len(self._spellings) + self._word_of[starts + step])
+        starts = starts[~arrays.seen_before(numbers)]
+        words = (self._spellings.take(self._word_of[starts + step]) for step in range(length))
+        keys = pc.binary_join_element_wise(*words, b"\n", self._langs.take(self._lang_of[starts]), b"")
+        return pa.table({"key": keys, "count": np.bincount(numbers), "hash": self.hashes(starts, length)})
+
+
+def count_words_and_pairs(texts: DataFrame, min_count: int) -> DataFrame:
+    """The ``count`` and ``length`` of each frequent ``phrase`` of up to two words, by ``lang``, in a table's ``text``.
+
+    The phrase of no words starts at every word, so its count is the language's number of words.
     """
 
     def tally(pieces: Pieces) -> Iterator[pa.Table]:
-        yield pieces.tally(np.arange(len(pieces.room)), 0)
-        for length in (1, 2):
-            starts = np.flatnonzero(pieces.room >= length)
-            yield pieces.tally(starts[_passes(frequent.value, pieces.hashes(starts, length))], length)
+        return (pieces.tally(np.flatnonzero(pieces.room >= length), length) for length in range(3))
 
-    return _frequent(_tally_tasks(texts, tally, COUNTS), min_count)
+    return _count(texts, tally, min_count)
 
 
-def count_extensions(
-    texts: DataFrame, stems: Broadcast, frequent: Broadcast, max_words: int, min_count: int
-) -> DataFrame:
-    """The frequent phrases that are one of the screened ``stems`` with a word added on its side.
+def count_extensions(texts: DataFrame, stems: Broadcast, pairs: Broadcast, max_words: int, min_count: int) -> DataFrame:
+    """The frequent phrases that are one of the ``stems`` with a word added on its side.
 
-    A phrase is no more frequent than its pairs of neighbouring words, so all those must pass as ``frequent``.
+    Both are screens. A phrase is no more frequent than its pairs of neighbouring words, so only
+    those made of frequent ``pairs`` are shuffled. A screen judges all occurrences of a phrase
+    alike; one that slips through by mistake is therefore counted exactly too.
     """
 
     def tally(pieces: Pieces) -> Iterator[pa.Table]:
         starts = np.flatnonzero(pieces.room >= 2)
-        starts = starts[_passes(frequent.value, pieces.hashes(starts, 2))]
+        starts = starts[_passes(pairs.value, pieces.hashes(starts, 2) + AFTER)]
         starts_pair = np.zeros(len(pieces.room), bool)
         starts_pair[starts] = True
         for words in range(2, max_words):
@@ -112,69 +99,38 @@ def count_extensions(
             before = _passes(stems.value, pieces.hashes(starts + 1, words) + BEFORE)
             yield pieces.tally(starts[after | before], words + 1)
 
-    return _frequent(_tally_tasks(texts, tally, COUNTS), min_count)
-
+    return _count(texts, tally, min_count)
 
-def frequent_hashes(texts: DataFrame, min_count: int) -> DataFrame:
-    """The ``hash`` of every word and pair that may occur ``min_count`` times; a collision only adds to a count.
 
-    Hashes travel in arrays, one for each bucket. There are several buckets for each split of the
-    input, so a bucket stays a fraction of what one task has read.
-    """
-    buckets = BUCKETS_PER_SPLIT * max(1, texts.rdd.getNumPartitions())
-
-    def tally(pieces: Pieces) -> Iterator[pa.Table]:
-        for length in (1, 2):
-            hashes = pieces.hashes(np.flatnonzero(pieces.room >= length), length).view(np.int64)
-            yield pa.table(np.unique(hashes, return_counts=True), ["hash", "count"])
-
-    def pack(tallies: pa.Table) -> pa.Table:
-        bucket_of = tallies["hash"].to_numpy() % buckets
-        order, (bucket, sizes) = np.argsort(bucket_of), np.unique(bucket_of, return_counts=True)
-        packed = (arrays.lists_of(values.to_numpy()[order], sizes) for values in tallies.columns)
-        return pa.table([bucket, *packed], ["bucket", *tallies.column_names])
-
-    def sift(bucket: pa.Table) -> pa.Table:
-        totals = _added_up(pa.table({name: pc.list_flatten(bucket[name]) for name in ("hash", "count")}))
-        return totals.filter(pc.greater_equal(totals["count"], min_count)).select(["hash"])
-
-    packs = _tally_tasks(texts, tally, "bucket long, hash array<long>, count array<long>", pack)
-    return packs.groupBy("bucket").applyInArrow(sift, "hash long")
-
-
-def stem_hashes(stems: DataFrame) -> DataFrame:
-    """The ``hash`` by which ``count_extensions`` knows each row of ``lang``, ``phrase`` and ``side``."""
+@contextmanager
+def screen(stems: DataFrame) -> Iterator[Broadcast]:
+    """Broadcast a Bloom filter of stored rows of ``lang``, ``phrase`` and ``side`` for the length of a block."""
+    size = min(SCREEN_CELLS, stems.count() + 1)
 
-    def name(batch: pa.RecordBatch) -> dict:
+    def mark(batch: pa.RecordBatch) -> dict:
         pieces, hashes = Pieces(batch), batch["side"].to_numpy().astype(np.uint64)
         lengths = pieces.room[pieces.first_words]
         for length in np.unique(lengths):
             hashes[lengths == length] += pieces.hashes(pieces.first_words[lengths == length], length)
-        return {"hash": hashes.view(np.int64)}
+        cell, bits = _marks(hashes, size)
+        return {"cell": cell, "bits": bits.view(np.int64)}
 
-    return map_texts(stems.selectExpr("lang", "phrase AS text", "side"), name, "hash long")
-
-
-@contextmanager
-def screen(hashes: DataFrame) -> Iterator[Broadcast]:
-    """Broadcast a Bloom filter of a stored column ``hash`` for the length of a block."""
-    size = min(SCREEN_CELLS, hashes.count() + 1)
-
-    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            cell, bits = _marks(batch["hash"].to_numpy(), size)
-            yield pa.record_batch({"cell": cell, "bits": bits.view(np.int64)})
-
-    marked = hashes.mapInArrow(mark, "cell long, bits long").groupBy("cell").agg(F.bit_or("bits")).toArrow()
+    marks = map_texts(stems.selectExpr("lang", "phrase AS text", "side"), mark, "cell long, bits long")
+    marked = marks.groupBy("cell").agg(F.bit_or("bits").alias("bits")).toArrow()
     cells = np.zeros(size, np.int64)
-    cells[marked[0].to_numpy()] = marked[1].to_numpy()
-    shared = hashes.sparkSession.sparkContext.broadcast(cells.view(np.uint64))
+    cells[marked["cell"].to_numpy()] = marked["bits"].to_numpy()
+    shared = stems.sparkSession.sparkContext.broadcast(cells.view(np.uint64))
     try:
         yield shared
     finally:
         shared.destroy()
 
 
+def _hash_each(strings: pa.Array) -> np.ndarray:
+    data, offsets = arrays.bytes_and_offsets(strings)
+    return arrays.hash_spans(data.tobytes(), offsets[:-1], offsets[1:])
+
+
 def _marks(hashes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """The cell of a screen that stands for each hash, and its three bits there."""
     mixed, one = arrays.scramble(hashes), np.uint64(1)
@@ -187,33 +143,52 @@ def _passes(cells: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return cells[cell] & bits == bits
 
 
-def _tally_tasks(
-    texts: DataFrame,
-    tally: Callable[[Pieces], Iterator[pa.Table]],
-    schema: str,
-    pack: Callable[[pa.Table], pa.Table] = pa.Table.combine_chunks,
-) -> DataFrame:
-    """The tallies of every chunk of the texts, added up within each task as far as it may hold them."""
+def _count(texts: DataFrame, tally: Callable[[Pieces], Iterator[pa.Table]], min_count: int) -> DataFrame:
+    """Add up the tallies of every chunk of the texts, and keep the phrases that reach ``min_count``.
 
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    Nearly all phrases occur once, and a row for each would cost far more than its few bytes. So they
+    travel in arrays, one for each bucket of hashes. There are several buckets for each split of the
+    input, so that a bucket's distinct phrases stay a fraction of what one task has read.
+    """
+    buckets = BUCKETS_PER_SPLIT * max(1, texts.rdd.getNumPartitions())
+
+    def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
         for chunk in (batch[part] for batch in batches for part in chunks(batch["text"])):
+            held += tally(Pieces(chunk))
             if sum(map(len, held)) >= HELD_TALLIES:
-                yield from pack(_added_up(pa.concat_tables(held))).to_batches()
+                yield _packed(pa.concat_tables(held), buckets)
                 held = []
-            held += tally(Pieces(chunk))
         if held:
-            yield from pack(_added_up(pa.concat_tables(held))).to_batches()
-
-    return texts.mapInArrow(apply, schema)
+            yield _packed(pa.concat_tables(held), buckets)
 
-
-def _added_up(tallies: pa.Table) -> pa.Table:
-    """The sum of the last column, ``count``, for each combination of the others."""
-    *keys, count = tallies.column_names
-    return tallies.group_by(keys, use_threads=False).aggregate([(count, "sum")]).rename_columns([*keys, count])
-
-
-def _frequent(tallies: DataFrame, min_count: int) -> DataFrame:
-    totals = tallies.groupBy("lang", F.col("phrase").cast("string").alias("phrase"), "length")
-    return totals.agg(F.sum("count").alias("count")).where(F.col("count") >= min_count)
+    def gather(packs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for pack in packs:
+            held.append(pa.table({name: pack[name].flatten() for name in ("key", "count")}))
+            if sum(map(len, held[1:])) >= HELD_TALLIES:
+                held = [_added_up(held)]
+        totals = _added_up(held)
+        yield from totals.filter(pc.greater_equal(totals["count"], min_count)).to_batches()
+
+    packs = texts.mapInArrow(scatter, "bucket long, key array<binary>, count array<long>")
+    frequent = packs.groupBy("bucket").applyInArrow(gather, "key binary, count long")
+    spaced = F.substring_index(F.col("key").cast("string"), "\n", 1)
+    return frequent.select(
+        F.substr("key", F.octet_length(spaced) + 2).cast("string").alias("lang"),
+        F.rtrim(spaced).alias("phrase"),
+        F.regexp_count(spaced, F.lit(" ")).alias("length"),
+        "count",
+    )
+
+
+def _packed(tallies: pa.Table, buckets: int) -> pa.RecordBatch:
+    bucket_of = (arrays.scramble(tallies["hash"].to_numpy()) % buckets).astype(np.min_scalar_type(buckets))
+    order, (bucket, sizes) = np.argsort(bucket_of, kind="stable"), np.unique(bucket_of, return_counts=True)
+    lists = {name: arrays.lists_of(tallies[name].combine_chunks().take(order), sizes) for name in ("key", "count")}
+    return pa.record_batch({"bucket": bucket.astype(np.int64), **lists})
+
+
+def _added_up(tallies: list[pa.Table]) -> pa.Table:
+    totals = pa.concat_tables(tallies).group_by("key", use_threads=False).aggregate([("count", "sum")])
+    return totals.rename_columns(["key", "count"])
