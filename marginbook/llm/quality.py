@@ -140,8 +140,8 @@ def score_documents(
     odds of beating such a document. Those that reach that score are kept, so ties stay together,
     and a ranker that has learnt nothing keeps everything.
 
-    Null and empty texts score alike, and repeated rows each count and get their row. Other columns
-    are not read. An empty table gives an empty result.
+    Null and empty texts score alike, and a very long one is scored on all its words. Repeated rows
+    each count and get their row. Other columns are not read. An empty table gives an empty result.
     """
     strengths = _strengths(documents, ranker, id_column, text_column)
     lead = F.col("strength") - _threshold(strengths, reject_share)
@@ -153,19 +153,14 @@ def score_documents(
 
 
 def keep_good(
-    documents: DataFrame,
-    ranker: Ranker,
-    reject_share: float | None = None,
-    id_column: str = "doc_id",
-    text_column: str = "text",
+    documents: DataFrame, ranker: Ranker, reject_share: float | None = None, text_column: str = "text"
 ) -> DataFrame:
     """The rows that ``score_documents`` keeps, with all their columns unchanged.
 
-    Texts are scored once for the threshold and once to filter, which spares shuffling them.
+    Each text is scored once and stored beside its strength until the threshold is known. None is shuffled.
     """
-    threshold = _threshold(_strengths(documents, ranker, id_column, text_column), reject_share)
-    rows = wrapped(documents, strength=ranker.strength(column(text_column)))
-    return rows.where(F.col("strength") >= threshold).select("row.*")
+    rows = materialize(wrapped(documents, strength=ranker.strength(column(text_column))))
+    return rows.where(F.col("strength") >= _threshold(rows.select("strength"), reject_share)).select("row.*")
 
 
 def bradley_terry_weights(

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 # The most copies of one row that a single task is asked to make at a time.
 COPIES_PER_BLOCK = 10_000
+# The bitmap of unwanted rows is broadcast, and has at most this many cells of 64 bits.
+BITMAP_CELLS = 1 << 20
 
 
 def column(name: str) -> Column:
@@ -33,6 +35,21 @@ def row_digest(table: DataFrame) -> Column:
     return F.struct(F.xxhash64(F.lit(0), *parts).alias("high"), F.xxhash64(F.lit(1), *parts).alias("low"))
 
 
+def without_rows(table: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The rows whose ``row_digest`` is not a ``digest`` of a stored table.
+
+    A bitmap clears most wanted rows where they lie, so only the unwanted ones and a few suspects are
+    shuffled to meet the digests. As those pass tens of millions, more and more rows are suspects.
+    """
+    cell = F.pmod("digest.high", F.lit(BITMAP_CELLS)).alias("cell")
+    bit = F.expr("shiftleft(1L, int(digest.low & 63))")
+    bitmap = unwanted.groupBy(cell).agg(F.bit_or(bit).alias("bits"))
+    rows = wrapped(table, digest=row_digest(table)).select("*", cell).join(F.broadcast(bitmap), "cell", "left")
+    is_suspect = F.zeroifnull("bits").bitwiseAND(bit) != 0
+    acquitted = rows.where(is_suspect).join(unwanted, "digest", "left_anti")
+    return rows.where(~is_suspect).select("row.*").union(acquitted.select("row.*"))
+
+
 def uniform(seed: int, *keys: Column | str) -> Column:
     """A number strictly between 0 and 1 that looks random but depends only on the seed and the keys."""
     return (F.shiftrightunsigned(F.xxhash64(F.lit(seed), *keys), 12) + 0.5) / float(1 << 52)

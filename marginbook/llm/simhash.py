@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marginbook.llm import arrays, bk_tree
-from marginbook.llm.rows import column, row_digest, wrapped
+from marginbook.llm.rows import column, row_digest, without_rows, wrapped
 from marginbook.llm.words import Words, text_function
 from marginbook.operators.components import connected_components
 from marginbook.operators.joins import lookup, spread
@@ -63,8 +63,9 @@ def near_duplicate_groups(
 
     Fingerprints within ``max_distance`` bits are linked, and ``component_id`` is the smallest id
     that a chain of links reaches. Null and empty texts share the fingerprint 0 and so one group.
-    Repeated rows each get their row. A null id names no group, so a group without any id has a
-    null ``component_id``. Other columns are not read, and an empty table gives an empty result.
+    Every shingle of a very long text votes, in memory in proportion to it. Repeated rows each get
+    their row. A null id names no group, so a group without any id has a null ``component_id``.
+    Other columns are not read, and an empty table gives an empty result.
     """
     marked = fingerprint(column(text_column), shingle_words).alias("fingerprint")
     members = _with_components(documents.select(column(id_column).alias("id"), marked), max_distance)
@@ -87,8 +88,14 @@ def drop_near_duplicates(
     rows = wrapped(documents, id=column(id_column), digest=row_digest(documents), fingerprint=marked)
     members = _with_components(rows.drop("row"), max_distance)
     first = F.min(F.struct(F.col("id").isNull(), "id", "digest"))["digest"].alias("digest")
-    staying = materialize(members.groupBy("component").agg(first).select("digest"))
-    return rows.select("row", "digest").dropDuplicates(["digest"]).join(staying, "digest", "left_semi").select("row.*")
+    staying = members.groupBy("component").agg(first).select("digest", F.lit(True).alias("stays"))
+    judged = members.groupBy("digest").count().join(staying, "digest", "left")
+    surplus = materialize(judged.where("stays IS NULL OR count > 1"))
+    kept = without_rows(documents, surplus)
+    # Rows that are equal in every column cannot be told apart, so all go and one comes back.
+    if not (repeated := surplus.where("stays")).isEmpty():
+        kept = kept.union(rows.join(repeated, "digest", "left_semi").dropDuplicates(["digest"]).select("row.*"))
+    return kept
 
 
 def fingerprint_components(

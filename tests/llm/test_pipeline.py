@@ -32,18 +32,30 @@ def test_planted_cases_go_and_clean_documents_stay(spark, corpus, tmp_path):
         words[row.source] += len(words_of(row.text))
     assert [round(8 * words[f"source {number}"] / words.total()) for number in range(3)] == [5, 2, 1]
     decoded = encoded.select("doc_id", decode_pieces("piece_ids", load_vocabulary()))
-    assert sorted(decoded.collect()) == sorted(mixed.select("doc_id", "text").collect() * 2)
+    assert sorted(decoded.collect()) == sorted(mixed.select("doc_id", "text").collect())
+    copies = Counter(row.doc_id for row in mixed.collect())
+    rows = encoded.collect()
+    assert sorted(row[:2] for row in rows) == [(doc, copy) for doc in sorted(copies) for copy in range(copies[doc])]
+    assert max(copies.values()) > 1 and len({tuple(row.piece_ids) for row in rows}) == len(rows)
 
 
 def test_stages_take_odd_rows_and_clashing_columns(spark, corpus):
     rows = [*document_rows([*ODD_TEXTS, prose(30_000, "long")]) * 2, (), (None, prose(60, 1))]
     docs = with_clashing_columns(table(spark, "documents", rows)).selectExpr("*", "1 AS passages", "2 AS strength")
-    columns, data_dir = docs.dtypes, corpus()
+    columns, data_dir, kept = docs.dtypes, corpus(), []
     for _, stage in corpus_pipeline.STAGES:
         assert docs.dtypes == columns
         docs = materialize(stage(spark, docs, data_dir))
+        kept.append(Counter(row.doc_id for row in docs.select("doc_id").collect()))
     assert {row.round_trip for row in docs.select("round_trip").collect()} == {True}
 
+    good, distinct, cut, mixed, encoded = kept
+    assert good == dict.fromkeys([*range(11), None], 2)
+    # The first three texts and the blank row have no words, and so are near duplicates of each other.
+    assert distinct == cut == dict.fromkeys([0, *range(3, 11), None], 1)
+    # Beside the long text's source all others are tiny, so they are repeated as often as is allowed.
+    assert mixed == encoded and all(mixed[doc_id] == 3 for doc_id in (0, 3, 5, 6, 8, 9, None))
+
 
 def test_an_empty_corpus_gives_no_tokens(spark, corpus):
     assert corpus_pipeline.run(spark, corpus()).isEmpty()
