@@ -1,4 +1,8 @@
-"""From raw documents to token ids: filter by quality, remove duplicates, mix the sources, encode."""
+"""From raw documents to token ids: filter by quality, remove duplicates, mix the sources, encode.
+
+Every stage works on whole texts, however long, and gives an empty table for an empty one. All but
+the last pass further columns on unchanged, whatever they are called.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,19 +16,27 @@ from marginbook.sources.sinks import write_table
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a ranker trained on the folder's labels rejects."""
+    """Drop the documents that a ranker trained on the folder's labels rejects.
+
+    A null text scores as an empty one. Rows with equal scores, repeated ones among them, stay or go
+    together. Without labels of both kinds, every row stays.
+    """
     return quality.keep_good(docs, quality.fit_ranker(docs, training_labels(spark, sf_dir)))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each SimHash group."""
+    """Keep the document with the smallest id of each SimHash group.
+
+    Null and wordless texts are one group. A null id comes last, and of repeated rows one stays.
+    """
     return simhash.drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the passages that an earlier document has, and drop a document that loses every word.
 
-    ``n_chars`` follows a shortened text. A document that had no word to lose stays.
+    ``n_chars`` follows a shortened text. A null or wordless text stays as it is, and so does that of
+    a null id. Rows with equal ids, repeated ones among them, take nothing from each other.
     """
     name = unused_name(docs, "passages")
     removed, words = F.col(name)["n_removed"], F.col(name)["n_words"]
@@ -35,13 +47,25 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents until every source has its weight. Copies keep their ``doc_id``."""
+    """Leave out or repeat documents until every source has its weight. Copies keep their ``doc_id``.
+
+    A null source is one more source. A null or wordless text weighs nothing, and is taken as often
+    as all of its source is. Repeated rows are drawn together.
+    """
     return mixing.mix_sources(docs, SOURCE_WEIGHTS)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sampled SentencePiece encodings of every row, each checked by decoding it."""
-    return pieces.sample_segmentations(docs, load_vocabulary())
+    """One sampled SentencePiece encoding for every row, checked by decoding it.
+
+    Rows with the same id and text are numbered from 0 in ``copy_no``. Id and number seed the draw,
+    so each copy is cut in its own way. A null text has null pieces, and an empty one has none.
+    """
+    copy_no = F.explode(F.sequence(F.lit(0), F.col("count") - 1)).alias("copy_no")
+    copies = docs.groupBy("doc_id", "text").count().select("doc_id", "text", copy_no)
+    keyed = copies.select(F.struct("doc_id", "copy_no").alias("copy"), "text")
+    encoded = pieces.sample_segmentations(keyed, load_vocabulary(), samples=1, id_column="copy")
+    return encoded.select("copy.*", "*").drop("copy", "sample_no")
 
 
 STAGES = [
