@@ -15,6 +15,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # The property of a thread, and of those that it starts, which names the folder of a ``passing_scratch`` block.
 PASSING_SCRATCH = "marginbook.scratch"
+# On a local or mounted disk, Hadoop would add a checksum file to each file, and start a process to set its permissions.
+WITHOUT_SIDE_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 
 Store = Callable[[DataFrame], DataFrame]
 
@@ -60,7 +62,7 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     lets each reader prune columns, and tells the optimizer its true size. It is removed when the
     application ends.
     """
-    return write_table(rows, scratch_path(rows.sparkSession, "rows"), partition_by)
+    return write_table(rows, scratch_path(rows.sparkSession, "rows"), partition_by, **WITHOUT_SIDE_FILES)
 
 
 @contextmanager
@@ -70,7 +72,7 @@ def interim_tables(spark: SparkSession) -> Iterator[Store]:
     Whatever outlives the block must be written elsewhere before it ends.
     """
     with files.passing_folder(spark, f"{shared_folder(spark)}/marginbook") as folder:
-        yield lambda rows: write_table(rows, f"{folder}/{uuid.uuid4().hex}")
+        yield lambda rows: write_table(rows, f"{folder}/{uuid.uuid4().hex}", **WITHOUT_SIDE_FILES)
 
 
 @contextmanager

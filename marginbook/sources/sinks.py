@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+def write_table(rows: DataFrame, path: str, partition_by: str | None = None, **options: str) -> DataFrame:
     """Write the rows as Parquet and return them as read back."""
-    rows.write.parquet(path, partitionBy=partition_by)
+    rows.write.options(**options).parquet(path, partitionBy=partition_by)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
     return stored.to(rows.schema.toNullable()) if partition_by else stored
 
