@@ -60,9 +60,13 @@ class CatalogTable:
         self.name = f"`{namespace}`.{name}"
         self.folder = files.qualified(self.spark, stored.path)
 
+    def exists(self) -> bool:
+        """Whether the catalog has a table of this name."""
+        return self.spark.catalog.tableExists(self.name)
+
     def is_taken(self) -> bool:
         """Whether the name belongs to a table with other data, which must be left alone."""
-        return self.spark.catalog.tableExists(self.name) and self._properties().get(FOLDER) != short_name(self.folder)
+        return self.exists() and self._properties().get(FOLDER) != short_name(self.folder)
 
     def read(self) -> DataFrame:
         """The rows that the catalog shows when they are computed, with the ``version`` that holds each."""
@@ -95,7 +99,7 @@ class CatalogTable:
 
     def _declare(self, versions: Sequence[Version]) -> int:
         """How many of the versions the table shows. One that is absent or shows others is declared afresh."""
-        if self.spark.catalog.tableExists(self.name):
+        if self.exists():
             properties = self._properties()
             if properties.get(FOLDER) != short_name(self.folder):
                 raise ValueError(f"{self.name} is a table of other data than {self.folder}")

@@ -140,10 +140,13 @@ class DatedTable:
         return self.append(rows, report_date, replacement_name(report_date, uuid.uuid4().hex))
 
     def publish(self) -> list[CatalogTable]:
-        """Bring the table up to date in every namespace that the history was ever given, and return those entries."""
+        """Bring up to date and return the table's entries: one per namespace ever given, and any that a read made."""
+        records = sorted(files.children(self.spark, f"{self.folder}/_namespaces"))
+        entries = [CatalogTable(self.stored, record.rpartition("/")[2], self.name) for record in records]
+        if (unnamed := self._unnamed_entry()).exists():
+            entries.append(unnamed)
         published = []
-        for record in sorted(files.children(self.spark, f"{self.folder}/_namespaces")):
-            table = CatalogTable(self.stored, record.rpartition("/")[2], self.name)
+        for table in entries:
             if table.is_taken():
                 logger.warning("%s holds other data in this catalog, and does not show %s", table.name, self.folder)
             else:
@@ -151,11 +154,13 @@ class DatedTable:
         return published
 
     def _published(self) -> CatalogTable:
-        """An entry to read from. A history without a namespace gets one that is named after its folder."""
-        if published := self.publish():
-            return published[0]
-        namespace = f"history_{short_name(files.qualified(self.spark, self.folder))}"
-        return self._publish_as(CatalogTable(self.stored, namespace, self.name))
+        """An entry to read from."""
+        published = self.publish()
+        return published[0] if published else self._publish_as(self._unnamed_entry())
+
+    def _unnamed_entry(self) -> CatalogTable:
+        """A history without a namespace gets one that is named after its folder."""
+        return CatalogTable(self.stored, f"history_{short_name(files.qualified(self.spark, self.folder))}", self.name)
 
     def _publish_as(self, table: CatalogTable) -> CatalogTable:
         versions = self.stored.versions()

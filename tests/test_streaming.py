@@ -216,14 +216,15 @@ def test_the_rows_that_a_batch_reads_do_not_grow_as_a_file_is_resent(spark, tabl
 
     def counting(table, buckets=None):
         if buckets is not None:
-            rows_read[-1] += read(table, buckets).count()
+            rows_read[-1].append(read(table, buckets).count())
         return read(table, buckets)
 
     monkeypatch.setattr(BucketedTable, "read", counting)
     for version in range(1, 5):
         content = workbook([sheet_entry("GS1", version)], [["GS1", "shop", 900, 100]])
         inbox.deliver(arrow_table("workbooks", [upload(content, upload_id=version)]))
-        rows_read.append(0)
+        rows_read.append([])
         refreshed = streams.stream_portfolio_refresh(spark, inbox.data_dir, inbox.state_dir)
     assert rows_of(refreshed.where("project_code = 'GS1'"), "upload_id", "total_hours") == [(4, 4)]
-    assert rows_read[1] == rows_read[2] == rows_read[3] < len(others) / 2
+    _, second, third, fourth = map(sum, rows_read)
+    assert second == third == fourth < len(others) / 2
