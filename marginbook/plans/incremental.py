@@ -3,6 +3,7 @@
 import re
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +13,7 @@ from marginbook.operators.costing import with_labor_cost
 from marginbook.operators.timesheet import parsed_once
 from marginbook.sources.buckets import KeyedTable
 from marginbook.sources.scratch import materialize
+from marginbook.sources.versions import BatchTable
 
 KEY = ("project_code", "department")
 TOTALS = {
@@ -24,7 +26,7 @@ TOTALS = {
     "first_received_at": "timestamp",
     "last_received_at": "timestamp",
 }
-OPENING = "before-"
+OPENING, BACKDATED = "before-", "backdated-"
 # A batch's name says which period it is of, how many entries it had, and the last one's time in microseconds.
 BATCH_NAME = re.compile(r"(?P<period>.+)_(?P<entries>\d+)-entries_until_(?P<until>-?\d+)")
 
@@ -58,13 +60,14 @@ def batch_totals(receipts: DataFrame, salaries: DataFrame) -> DataFrame:
 
 
 class WorkloadStore:
-    """Stored totals of every project code.
+    """Stored totals of every project code, and the input files that they come from.
 
-    They are kept per department, because a count of distinct departments could not be merged.
+    Totals are kept per department, because a count of distinct departments could not be merged.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._totals = KeyedTable(spark, f"{folder}/workload", TOTALS, KEY, _merged(), "project_code")
+        self._files = BatchTable(spark, f"{folder}/files", {"path": "string"})
 
     def batches(self) -> set[str]:
         """The names of the batches merged so far."""
@@ -74,6 +77,16 @@ class WorkloadStore:
         """Add a batch's totals to the stored ones, writing only the codes it touches, and only once."""
         self._totals.upsert(totals, batch)
 
+    def note_files(self, files: DataFrame, batch: str) -> None:
+        """Record each ``path`` as merged. Under the name of a batch of totals, that counts once the batch is merged."""
+        self._files.append(files, batch)
+
+    def files(self) -> DataFrame:
+        """The ``path`` of every input file whose entries are all merged, up to the latest time in the store."""
+        merged = self.batches()
+        notes = [note for note in self._files.versions() if note.label in merged or not BATCH_NAME.fullmatch(note.label)]
+        return self._files.read(notes).select("path")
+
     def read(self) -> DataFrame:
         """The current totals, one row per code."""
         departments = F.count("department").alias("num_departments")
@@ -84,19 +97,17 @@ def merge_by_month(entries: DataFrame, salaries: DataFrame, store: WorkloadStore
     """Store the entries received before ``cutoff``, then merge the later ones month by month.
 
     A later call merges what was received since, the rest of an unfinished month included, and of
-    the earlier entries reads only their times. It is an error if their number has changed. Returns
+    the earlier entries reads only their times. A new input file is merged whole, however old its
+    entries are. It is an error if merged entries have gone, or a known file has gained old ones. Returns
     the totals, with an ``action`` that says whether the merges ``kept``, ``updated`` or ``inserted`` each.
     """
     opening = f"{OPENING}{cutoff}"
     stored = list(filter(None, map(BATCH_NAME.fullmatch, store.batches())))
     if any(batch["period"].startswith(OPENING) and batch["period"] != opening for batch in stored):
         raise ValueError("the store was opened with another cutoff, so some entries would count twice or not at all")
-    if merged := sum(int(batch["entries"]) for batch in stored):
-        until = max(int(batch["until"]) for batch in stored if int(batch["entries"]))
-        is_new = F.col("received_at") > F.timestamp_micros(F.lit(until))
-        if (earlier := entries.where(~is_new).count()) != merged:
-            raise ValueError(f"the store has merged {merged} entries, but the input has {earlier} up to the same time")
-        entries = entries.where(is_new)
+    until = max((int(batch["until"]) for batch in stored if int(batch["entries"])), default=None)
+    _admit_new_files(entries, salaries, store, sum(int(batch["entries"]) for batch in stored), until)
+    entries = entries.where(_received_after(until))
 
     day = utc_day("received_at")
     period = F.when(day < cutoff, opening).otherwise(month_start(day).cast("string"))
@@ -106,7 +117,47 @@ def merge_by_month(entries: DataFrame, salaries: DataFrame, store: WorkloadStore
         extents.append((opening, 0, 0))
     totals = batch_totals(receipts, salaries)
     for name, count, until in sorted(extents, key=lambda extent: (extent[0] != opening, extent[0])):
-        store.merge(totals.where(F.col("period") == name), f"{name}_{count}-entries_until_{until}")
+        store.merge(totals.where(F.col("period") == name), _batch_name(name, count, until))
 
     action = F.when(utc_day("last_received_at") < cutoff, "kept").when(utc_day("first_received_at") < cutoff, "updated")
     return store.read().withColumn("action", action.otherwise("inserted"))
+
+
+def _admit_new_files(
+    entries: DataFrame, salaries: DataFrame, store: WorkloadStore, merged: int, until: int | None
+) -> None:
+    """Bring the files that the store does not know level with the others, of which it has ``merged`` so many entries.
+
+    Files that only hold merged entries under new names, as after a compaction, add nothing.
+    """
+    path, is_old = _file_of(entries), ~_received_after(until)
+    census = materialize(entries.groupBy(path.alias("path")).agg(F.count_if(is_old).alias("old")))
+    unknown = census.join(store.files(), "path", "left_anti")
+    old = census.agg(F.sum("old")).first()[0] or 0
+    backdated, digest = unknown.agg(F.sum("old"), F.hex(F.bit_xor(F.xxhash64("path")))).first()
+    if old - merged not in (0, backdated):
+        raise ValueError(f"the store has merged {merged} entries, but the input has {old} up to the same time")
+    if old > merged:
+        batch = _batch_name(f"{BACKDATED}{digest}", backdated, until)
+        store.note_files(unknown, batch)
+        # These are among the paths that Spark has listed in this process. Given as values, they prune that listing.
+        late_files = [late.path for late in unknown.where("old > 0").collect()]
+        store.merge(batch_totals(tally_receipts(entries.where(path.isin(late_files) & is_old)), salaries), batch)
+    elif digest:
+        store.note_files(unknown, digest)
+
+
+def _file_of(entries: DataFrame) -> Column:
+    """The path of each entry's file. Entries that are not read straight from files count as one file."""
+    try:
+        return entries.metadataColumn("_metadata")["file_path"]
+    except AnalysisException:
+        return F.lit("")
+
+
+def _received_after(until: int | None) -> Column:
+    return F.lit(True) if until is None else F.col("received_at") > F.timestamp_micros(F.lit(until))
+
+
+def _batch_name(period: str, entries: int, until: int) -> str:
+    return f"{period}_{entries}-entries_until_{until}"
