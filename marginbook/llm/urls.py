@@ -11,7 +11,6 @@ set share of their host reach the task that merges them, so that task is small w
 
 from collections.abc import Iterable
 from dataclasses import dataclass
-from string import ascii_lowercase, ascii_uppercase
 from typing import Literal, NamedTuple
 
 import pyarrow as pa
@@ -19,12 +18,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from marginbook.llm.blocklists import ALLOW, BLOCK, longest_rules, lower_cased
 from marginbook.llm.path_tree import Similarity, Tally, merge_branches
 from marginbook.llm.rows import column, wrapped
 from marginbook.operators.joins import lookup
 from marginbook.sources.scratch import Store, interim_tables, materialize
 
-ALLOW, BLOCK = "allow", "block"
 HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 EXTENSION = r"\.[A-Za-z][A-Za-z0-9]{0,4}\z"
 # The wildcards for a segment of digits, for any other segment, and for all that is left of a path.
@@ -63,7 +62,7 @@ class TemplateSettings:
 
 def judge_urls(
     rows: DataFrame,
-    rules: Iterable[Rule] = (),
+    rules: Iterable[Rule] | DataFrame = (),
     settings: TemplateSettings = TemplateSettings(),
     url_column: str = "url",
     label_column: str = "is_bad",
@@ -74,7 +73,8 @@ def judge_urls(
     - ``host`` follows the first ``://`` up to ``/``, ``?`` or ``#``, with A-Z lower-cased, and
       ``path`` goes on to ``?`` or ``#``.
     - ``rule`` is the longest one that fits, if any, and decides. Of equally long ones, a block wins.
-      Rules become part of the plan, so they suit a list of up to some hundreds.
+      A list of rules becomes part of the plan, which suits up to some hundreds. A table of them, as
+      ``blocklists.read_rules`` gives, is joined and may have any size.
     - Otherwise the path's ``template`` decides by its ``purity``, from its ``labelled`` rows and
       the ``bad`` ones among them. A null label teaches nothing, and its row is judged like any other.
 
@@ -84,8 +84,11 @@ def judge_urls(
     """
     host, path = _host_and_path(url_column)
     templates = learn_templates(rows, settings, url_column, label_column)
+    if isinstance(rules, DataFrame):
+        templates, rule = templates.join(longest_rules(templates, rules), ["host", "path"], "left"), F.col("rule")
+    else:
+        rule = _longest_rule(rules, F.col("host"), F.col("path"))
     judged = lookup(wrapped(rows, host=host, path=path), templates, ["host", "path"])
-    rule = _longest_rule(rules, F.col("host"), F.col("path"))
     verdict = F.coalesce(rule["verdict"], F.when(F.col("purity") >= settings.max_purity, BLOCK), F.lit(ALLOW))
     grounds = ("template", "labelled", "bad", "purity")
     result = F.struct("host", "path", rule["name"].alias("rule"), verdict.alias("verdict"), *grounds)
@@ -125,7 +128,7 @@ def learn_templates(
 def _host_and_path(url_column: str) -> tuple[Column, Column]:
     url = F.coalesce(column(url_column).cast("string"), F.lit(""))
     host, path = (F.regexp_extract(url, HOST_AND_PATH, group) for group in (1, 2))
-    return F.translate(host, ascii_uppercase, ascii_lowercase), path
+    return lower_cased(host), path
 
 
 def _digest(host: Column, path: Column) -> Column:
