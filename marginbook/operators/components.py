@@ -9,21 +9,22 @@ node with a huge number of neighbours needs only partial aggregation and splitta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marginbook.operators.joins import lookup
+from marginbook.operators.joins import gathered, lookup
 from marginbook.sources.scratch import interim_tables, materialize
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, expected_links: int | None = None) -> DataFrame:
     """Label the linked nodes: ``node`` and ``component``, from ``node`` and ``neighbour`` of one type.
 
     A component is named after one of its nodes. Every step is written out, so none depends on the
-    executors that computed the one before.
+    executors that computed the one before. ``expected_links`` only sizes the first step's files.
     """
     with interim_tables(links.sparkSession) as store:
-        links, merges = store(_simplified(links)), []
-        while not links.isEmpty():
-            merges.append(store(_leaders(links, step=len(merges))))
-            links = store(_simplified(_contracted(links, merges[-1])))
+        links, merges = _simplified(links), []
+        links = store(links if expected_links is None else gathered(links, expected_links))
+        while count := links.count():
+            merges.append(store(gathered(_leaders(links, step=len(merges)), count)))
+            links = store(gathered(_simplified(_contracted(links, merges[-1])), count))
 
         labels = (merges.pop() if merges else links).toDF("node", "component")
         for leaders in reversed(merges):

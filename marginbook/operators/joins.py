@@ -1,10 +1,14 @@
 """Joining and partitioning in ways that hold up when one key has a large share of the rows."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Making a file costs about as much as shuffling this many narrow rows.
+ROWS_PER_FILE = 50_000
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join rows to a table that has one row per key. The keys must have equal types on both sides.
@@ -51,6 +55,16 @@ def spread_in_order(rows: DataFrame, *order: str) -> DataFrame:
     return rows.repartitionByRange(_task_count(rows), *order)
 
 
+def gathered(rows: DataFrame, count: int) -> DataFrame:
+    """Deal out for writing the result of a shuffle that has about ``count`` narrow rows.
+
+    A few rows would become a tiny file per shuffle partition, which costs more than moving them once
+    more. The step that makes them keeps all its tasks, and a result that fills its files is not moved.
+    """
+    files = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(count / ROWS_PER_FILE))
+    return rows.repartition(files) if 2 * files <= _task_count(rows) else rows
+
+
 def _task_count(rows: DataFrame) -> int:
     spark = rows.sparkSession
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))

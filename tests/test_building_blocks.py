@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marginbook.operators.components import connected_components
+from marginbook.operators.joins import ROWS_PER_FILE, gathered
 from marginbook.operators.percentiles import exact_percentiles, exact_percentiles_by
 from marginbook.operators.ranking import number_rows, number_rows_per_group, top_rows_per_group
 from tests.compare import rows_of
@@ -62,6 +63,16 @@ def test_top_rows_of_each_group(spark, count):
     assert rows_of(top_rows_per_group(rows, ["part"], [F.desc("id")], count), "part", "position", "id") == expected
 
 
+def test_only_results_that_would_make_tiny_files_are_gathered(spark, configure):
+    cores = spark.sparkContext.defaultParallelism
+    configure({"spark.sql.shuffle.partitions": str(8 * cores)})
+    rows = spark.range(1_000).selectExpr("id % 400 AS key").distinct()
+    assert rows_of(gathered(rows, 400)) == [(key,) for key in range(400)]
+    assert gathered(rows, 400).rdd.getNumPartitions() == cores
+    assert gathered(rows, 3 * cores * ROWS_PER_FILE).rdd.getNumPartitions() == 3 * cores
+    assert gathered(rows, 5 * cores * ROWS_PER_FILE) is rows
+
+
 def test_components_of_chains_stars_and_cycles(spark):
     names = [f"node {number}" for number in range(900)]
     random.Random(5).shuffle(names)
