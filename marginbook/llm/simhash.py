@@ -20,7 +20,7 @@ from marginbook.llm import arrays, bk_tree
 from marginbook.llm.rows import column, row_digest, without_rows, wrapped
 from marginbook.llm.words import Words, text_function
 from marginbook.operators.components import connected_components
-from marginbook.operators.joins import lookup, spread
+from marginbook.operators.joins import gathered, lookup, spread
 from marginbook.sources.scratch import Store, interim_tables, materialize
 
 SHINGLE_WORDS = 3
@@ -112,7 +112,7 @@ def fingerprint_components(
     if not 0 <= max_distance < 64:
         raise ValueError("the distance must be between 0 and 63 bits")
     with interim_tables(fingerprints.sparkSession) as store:
-        distinct = store(fingerprints.select("fingerprint").distinct())
+        distinct = store(gathered(fingerprints.select("fingerprint").distinct(), fingerprints.count()))
         trees = store(_grow_trees(place_in_trees(distinct, max_distance + 1, tree_nodes, store)))
         nodes = trees.agg(F.sum(F.size("nodes"))).first()[0] or 0
 
@@ -122,7 +122,7 @@ def fingerprint_components(
             trees = F.broadcast(trees)
         meetings = spread(probes, "shard", "tree").join(trees, ["shard", "tree"])
         links = meetings.mapInArrow(partial(_spanning_links, radius=max_distance), "node long, neighbour long")
-        return connected_components(links).withColumnRenamed("node", "fingerprint")
+        return connected_components(links, nodes).withColumnRenamed("node", "fingerprint")
 
 
 def place_in_trees(distinct: DataFrame, blocks: int, tree_nodes: int, store: Store) -> DataFrame:

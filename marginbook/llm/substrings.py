@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from marginbook.llm import arrays
 from marginbook.llm.rows import column, wrapped
 from marginbook.llm.words import Words, map_texts, text_function
-from marginbook.operators.joins import lookup
+from marginbook.operators.joins import gathered, lookup
 from marginbook.operators.ranking import number_rows
 from marginbook.sources.scratch import Store, interim_tables, materialize, releasing_shuffles
 
@@ -87,14 +87,17 @@ def _cuts_by_text(texts: DataFrame, k: int) -> DataFrame:
     """For each distinct text: ``digest``, ``first_id`` and the ``spans`` that other texts had earlier."""
     spark = texts.sparkSession
     with interim_tables(spark) as store, releasing_shuffles(spark):
-        owners = store(texts.groupBy("digest").agg(F.min("id").alias("id")))
+        owners = store(gathered(texts.groupBy("digest").agg(F.min("id").alias("id")), texts.count()))
         suspects, stride = _suspects(texts, owners, k, store)
         for name_kmers in (_rolling_names, _digest_names):
             windows = map_texts(suspects, partial(_windows, k=k, stride=stride, name_kmers=name_kmers), WINDOWS)
-            path_ends = store(_compact(store(_repeated_edges(windows, stride))))
-            spans = store(_with_content(store(_shared_spans(windows, path_ends, k, stride)), suspects))
+            edges = store(_repeated_edges(windows, stride))
+            path_ends = store(gathered(_compact(edges), edges.count()))
+            shared = store(_shared_spans(windows, path_ends, k, stride))
+            count = shared.count()
+            spans = store(gathered(_with_content(shared, suspects), count))
             agree = (F.min("content") == F.max("content")).alias("agree")
-            sources = store(spans.groupBy(SOURCE_SPAN).agg(F.min("id").alias("source_id"), agree))
+            sources = store(gathered(spans.groupBy(SOURCE_SPAN).agg(F.min("id").alias("source_id"), agree), count))
             if sources.where("NOT agree").isEmpty():
                 break
 
