@@ -1,9 +1,11 @@
-"""A random forest for every group of projects, all grown together by aggregation.
+"""A random forest for every group of projects, all grown in one job.
 
 Spark's own forest trains one model per job, which is too slow when each of thousands of workbooks
-needs its own. Here a project takes part in every tree of its group, and each pass over those rows
-finds the best split of all nodes of one level, in all trees of all groups. Rows are added up by bin
-before they are shuffled, so a group may have any size.
+needs its own. Here Spark bins the features and draws the bootstraps of all groups together. A small
+group's rows are then shuffled once, to a task that grows its trees. In a large group a project
+becomes a row per tree, and each pass over those rows finds the best split of all nodes of one level.
+They are added up by bin before they are shuffled, so a group may have any size. Both ways give the
+same trees.
 """
 
 import math
@@ -16,11 +18,14 @@ from pyspark.sql import functions as F
 from marginbook.operators.joins import lookup, spread
 from marginbook.operators.price_model import FEATURES
 from marginbook.operators.ranking import top_rows_per_group
+from marginbook.operators.small_forests import estimate_group
 from marginbook.settings import REGISTER_ORDER, ForestSettings
-from marginbook.sources.scratch import interim_tables, materialize
+from marginbook.sources.scratch import Store, interim_tables, materialize
 
 # The chances that a bootstrap draws a row at most 0, 1, 2 ... times: a Poisson law with mean 1.
 DRAWN_AT_MOST = tuple(accumulate(math.exp(-1) / math.factorial(times) for times in range(10)))
+# The most projects that a group may have for one task to grow its trees.
+SMALL_GROUP_ROWS = 2048
 
 
 def predict_within_groups(features: DataFrame, group: Sequence[str], forest: ForestSettings) -> DataFrame:
@@ -29,31 +34,72 @@ def predict_within_groups(features: DataFrame, group: Sequence[str], forest: For
     A prediction lies within its group's complete prices and depends on no other group. The
     features are read several times, so pass a stored table.
     """
-    group, node = list(group), [*group, "tree", "node"]
+    group = list(group)
     with interim_tables(features.sparkSession) as store:
         binned = store(_with_bins(features.where("is_complete OR contract_price <= 0"), group, forest))
-        rows = _at_roots(binned, group, forest)
-        for _ in range(forest.depth):
-            goes_right = F.coalesce(F.col("bins")[F.col("feature")] > F.col("last_left_bin"), F.lit(False))
-            routed = lookup(rows, store(_best_splits(rows, node)), node, "inner")
-            rows = store(routed.withColumn("node", F.col("node") * 2 + goes_right.cast("int")).select(rows.columns))
-
-        leaf_price = F.try_divide(F.sum(F.col("weight") * F.col("price")), F.sum("weight"))
-        leaves = rows.groupBy(node).agg(leaf_price.alias("leaf_price"))
-        votes = lookup(rows.where("weight = 0"), leaves, node).groupBy(*group, "bins")
-        estimates = votes.agg(F.avg("leaf_price").alias("estimate"))
+        is_small = F.col("group_rows") <= SMALL_GROUP_ROWS
+        estimates = _estimates_in_tasks(binned.where(is_small), group, forest)
+        if not (large := binned.where(~is_small)).isEmpty():
+            estimates = estimates.unionByName(_estimates_by_level(large, group, forest, store))
         price = F.least(F.greatest(F.col("estimate") * F.col("highest"), "lowest"), "highest")
         priced = lookup(binned.where("NOT is_complete"), estimates, [*group, "bins"])
         return materialize(priced.select(*features.columns, price.alias("predicted_price")))
 
 
-def _lot(forest: ForestSettings, *more: str) -> Column:
+def _estimates_in_tasks(binned: DataFrame, group: list[str], forest: ForestSettings) -> DataFrame:
+    """The ``estimate`` for all bins that want a price, from trees that never leave their group's task."""
+    known = binned.where("is_complete").select(*group, "bins", "project_type", "row_no", _relative_price())
+    rows = spread(known.unionByName(_wanted_bins(binned, group), allowMissingColumns=True), *group)
+    chances = F.transform(_trees(forest), lambda tree: _chance(forest, tree))
+    weights = F.transform(chances, _times_drawn).cast("array<byte>")
+    drawn = rows.select(*group, "bins", "price", weights.alias("weights"))
+    schema, depth = drawn.select(*group, "bins", F.col("price").alias("estimate")).schema.toNullable(), forest.depth
+    return drawn.groupBy(group).applyInArrow(lambda members: estimate_group(members, depth), schema)
+
+
+def _estimates_by_level(binned: DataFrame, group: list[str], forest: ForestSettings, store: Store) -> DataFrame:
+    """The same estimates for groups of any size, from one pass over the cluster per level of the trees."""
+    node = [*group, "tree", "node"]
+    rows = _at_roots(binned, group, forest)
+    for _ in range(forest.depth):
+        goes_right = F.coalesce(F.col("bins")[F.col("feature")] > F.col("last_left_bin"), F.lit(False))
+        routed = lookup(rows, store(_best_splits(rows, node)), node, "inner")
+        rows = store(routed.withColumn("node", F.col("node") * 2 + goes_right.cast("int")).select(rows.columns))
+
+    leaf_price = F.try_divide(F.sum(F.col("weight") * F.col("price")), F.sum("weight"))
+    leaves = rows.groupBy(node).agg(leaf_price.alias("leaf_price"))
+    votes = lookup(rows.where("weight = 0"), leaves, node).groupBy(*group, "bins")
+    return votes.agg(F.avg("leaf_price").alias("estimate"))
+
+
+def _lot(forest: ForestSettings, *more: Column | str) -> Column:
     """A hash of a project's place in its own registers, so that no group's draw depends on another."""
     return F.xxhash64(F.lit(forest.seed), "project_type", "row_no", *more)
 
 
+def _trees(forest: ForestSettings) -> Column:
+    return F.sequence(F.lit(1), F.lit(forest.trees))
+
+
+def _chance(forest: ForestSettings, tree: Column | str) -> Column:
+    return F.shiftrightunsigned(_lot(forest, tree), 11) / 2.0**53
+
+
+def _times_drawn(chance: Column) -> Column:
+    return sum((chance >= limit).cast("int") for limit in DRAWN_AT_MOST)
+
+
+def _relative_price() -> Column:
+    """Prices are taken as shares of the group's highest, so that their squares cannot overflow."""
+    return (F.col("contract_price") / F.col("highest")).alias("price")
+
+
+def _wanted_bins(binned: DataFrame, group: list[str]) -> DataFrame:
+    return binned.where("NOT is_complete").select(*group, "bins").distinct()
+
+
 def _with_bins(features: DataFrame, group: list[str], forest: ForestSettings) -> DataFrame:
-    """Add each feature's bin in ``bins``, and the group's ``lowest`` and ``highest`` complete price.
+    """Add each feature's bin in ``bins``, the ``group_rows``, and the ``lowest`` and ``highest`` complete price.
 
     Bin edges lie midway between the values of as many randomly drawn complete rows as there are bins.
     """
@@ -68,25 +114,20 @@ def _with_bins(features: DataFrame, group: list[str], forest: ForestSettings) ->
     complete = features.where("is_complete")
     drawn = top_rows_per_group(complete, group, [_lot(forest), *REGISTER_ORDER], forest.bins)
     cuts = drawn.groupBy(group).agg(F.array(*map(edges, FEATURES)).alias("edges"))
-    price = F.col("contract_price")
-    prices = complete.groupBy(group).agg(F.min(price).alias("lowest"), F.max(price).alias("highest"))
+    price = F.when(F.col("is_complete"), F.col("contract_price"))
+    extents = features.groupBy(group).agg(
+        F.count("*").alias("group_rows"), F.min(price).alias("lowest"), F.max(price).alias("highest")
+    )
     bins = F.array(*(bin_of(*numbered) for numbered in enumerate(FEATURES)))
-    return lookup(features, cuts.join(prices, group), group, "inner").withColumn("bins", bins).drop("edges")
+    return lookup(features, cuts.join(extents, group), group, "inner").withColumn("bins", bins).drop("edges")
 
 
 def _at_roots(binned: DataFrame, group: list[str], forest: ForestSettings) -> DataFrame:
-    """Each tree's bootstrap of complete rows, and with a ``weight`` of 0 the bins that want a price.
-
-    Prices are taken as shares of the group's highest, so that their squares cannot overflow.
-    """
-    tree = F.explode(F.sequence(F.lit(1), F.lit(forest.trees))).alias("tree")
-    chance = F.shiftrightunsigned(_lot(forest, "tree"), 11) / 2.0**53
-    weight = sum((chance >= limit).cast("int") for limit in DRAWN_AT_MOST).alias("weight")
-    price = (F.col("contract_price") / F.col("highest")).alias("price")
+    """Each tree's bootstrap of complete rows, and with a ``weight`` of 0 the bins that want a price."""
+    tree, weight = F.explode(_trees(forest)).alias("tree"), _times_drawn(_chance(forest, "tree")).alias("weight")
     known = spread(binned.where("is_complete"), *group, F.floor(F.col("row_no") / 1024)).select("*", tree)
-    wanted = binned.where("NOT is_complete").select(*group, "bins").distinct()
-    rows = known.select(*group, "bins", "tree", weight, price).where("weight > 0")
-    return rows.union(wanted.select("*", tree, F.lit(0), F.lit(0.0))).withColumn("node", F.lit(1))
+    rows = known.select(*group, "bins", "tree", weight, _relative_price()).where("weight > 0")
+    return rows.union(_wanted_bins(binned, group).select("*", tree, F.lit(0), F.lit(0.0))).withColumn("node", F.lit(1))
 
 
 def _best_splits(rows: DataFrame, node: list[str]) -> DataFrame:

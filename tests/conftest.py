@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from marginbook.session import start_session
+from marginbook.sources.sinks import write_table
 from tests.awkward import awkward_tables
 from tests.builders import write_tables
 
@@ -44,6 +45,20 @@ def configure(spark):
             spark.conf.set(key, value)
 
 
+@pytest.fixture
+def interim_sizes(monkeypatch):
+    """The number of rows of each intermediate table that is written during a test."""
+    sizes = []
+
+    def write_and_count(*arguments, **options):
+        stored = write_table(*arguments, **options)
+        sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr("marginbook.sources.scratch.write_table", write_and_count)
+    return sizes
+
+
 @pytest.fixture(scope="session")
 def sample():
     """A data folder with a few offices' worth of realistic rows."""

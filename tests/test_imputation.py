@@ -178,3 +178,32 @@ def test_each_groups_forest_learns_from_that_group_alone(spark):
     assert np.abs(errors).mean() < 0.08 * np.abs(np.median(prices[:700]) - prices[700:]).mean()
     assert flat[2] == beyond[2] == pytest.approx(195, rel=0.03) and largest[2] == 1e308
     assert_same_rows(predicted(planted.take(generator.permutation(900))), learnt)
+
+
+def random_groups(*sizes: int) -> pa.Table:
+    """Groups with many equal features, in which every fifth project lacks its price."""
+    draw = np.random.default_rng(4).integers
+    return pa.concat_tables(
+        group_features(group, draw(0, 30, size) / 2, draw(0, 2, size), draw(1, 10**6, size) * (np.arange(size) % 5.0))
+        for group, size in enumerate(sizes)
+    )
+
+
+def test_small_groups_store_no_row_per_tree_and_no_table_per_level(spark, interim_sizes):
+    predicted = predict_within_groups(spark.createDataFrame(random_groups(15, 20, 25)), ["group"], ForestSettings())
+    assert predicted.where("predicted_price > 0").count() == 12
+    assert interim_sizes == [60, 12]
+
+
+def test_a_forest_is_the_same_in_one_task_and_across_the_cluster(spark, monkeypatch):
+    features = spark.createDataFrame(random_groups(2, 15, 40, 1500))
+
+    def predicted(small_group_rows: int) -> list[tuple]:
+        monkeypatch.setattr("marginbook.operators.group_forests.SMALL_GROUP_ROWS", small_group_rows)
+        prices = predict_within_groups(features, ["group"], ForestSettings())
+        return rows_of(prices, "group", "row_no", "predicted_price")
+
+    by_level = predicted(0)
+    assert len(by_level) == 312
+    assert_same_rows(predicted(1500), by_level)
+    assert_same_rows(predicted(15), by_level)
