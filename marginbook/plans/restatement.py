@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from marginbook.functions.arithmetic import net_hours
 from marginbook.operators import matching
 from marginbook.operators.costing import labor_total, with_pay, with_workload
-from marginbook.operators.joins import lookup
+from marginbook.operators.joins import key_sieve, lookup, sift, spread
 from marginbook.plans.books import Books
 from marginbook.session import run_concurrently
 from marginbook.settings import REGISTER_ORDER
@@ -28,19 +28,28 @@ def restate(books: Books, folder: str) -> DataFrame:
 def correct_entries(books: Books) -> DataFrame:
     """Each entry once, with the code and department that were probably meant.
 
-    ``original_code``, ``original_department`` and ``deliveries`` keep what was handed in.
+    ``original_code``, ``original_department`` and ``deliveries`` keep what was handed in. Only entries
+    that may be copies or may need a repair are shuffled; the others go straight from the scan to the result.
     """
     entries, projects = books.entries, books.recorded_projects(status=False)
+    codes = matching.repair_codes(entries, projects).select("project_code", "suggested_code")
+    names = matching.match_uncoded(entries, projects).select("project_text", "matched_code")
+    departments = matching.repair_departments(entries, books.salaries).select("department", "matched_department")
+    # A text without a code never equals a code, so one join finds both kinds of project.
+    labelled = entries.withColumn("booked_as", F.coalesce("project_code", "project_text"))
     suggestions = {
-        "project_code": matching.repair_codes(entries, projects).select("project_code", "suggested_code"),
-        "project_text": matching.match_uncoded(entries, projects).select("project_text", "matched_code"),
-        "department": matching.repair_departments(entries, books.salaries).select("department", "matched_department"),
+        "booked_as": materialize(codes.union(names).toDF("booked_as", "suggested_code").dropna()),
+        "department": materialize(departments.dropna()),
     }
-    corrected = entries.groupBy(entries.columns).agg(F.count("*").alias("deliveries"))
+    affected = [_repeated_positions(entries), *(suggested.select(key) for key, suggested in suggestions.items())]
+    suspects, sound = sift(labelled, materialize(key_sieve(*affected)), *(keys.columns for keys in affected))
+
+    corrected = suspects.groupBy(suspects.columns).agg(F.count("*").alias("deliveries"))
     for key, suggested in suggestions.items():
-        corrected = lookup(corrected, materialize(suggested.dropna()), [key])
+        corrected = lookup(corrected, suggested, [key])
+    corrected = corrected.unionByName(sound.withColumn("deliveries", F.lit(1)), allowMissingColumns=True)
     repairs = {
-        "project_code": F.coalesce("suggested_code", "project_code", "matched_code"),
+        "project_code": F.coalesce("suggested_code", "project_code"),
         "department": F.coalesce("matched_department", "department"),
     }
     return corrected.select(
@@ -100,6 +109,14 @@ def restatement(corrected: DataFrame, books: Books) -> DataFrame:
     return projects.selectExpr(*REGISTER_ORDER, "project_code", *figures, *counts)
 
 
+def _repeated_positions(entries: DataFrame) -> DataFrame:
+    """Nearly all positions occur once, so counting them before the shuffle would only fill a task's memory."""
+    # Neighbouring rows travel together, which lets their file's name compress away.
+    positions = entries.select(*SHEET_POSITION, F.shiftright("row_no", 10).alias("block"))
+    counted = spread(positions, "source_file", "block").groupBy(positions.columns).count()
+    return counted.where("count > 1").select(*SHEET_POSITION)
+
+
 def _is_recoded() -> Column:
     return ~F.col("project_code").eqNullSafe(F.col("original_code"))
 

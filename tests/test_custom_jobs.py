@@ -2,7 +2,8 @@
 
 from dataclasses import replace
 
-from marginbook.plans.books import Inputs
+from marginbook.plans.books import Books, Inputs
+from marginbook.plans.restatement import correct_entries
 from marginbook.queries import costing, quality, reports
 from marginbook.settings import REGISTER_ORDER, SheetNames
 from marginbook.sources.versions import current_version
@@ -86,3 +87,30 @@ def test_a_restatement_starts_from_the_reported_financials(spark, awkward, empty
         rows_of(costing.project_financials(spark, awkward), *REGISTER_ORDER, "total_hours", "labor_cost", "profit"),
     )
     assert quality.portfolio_restatement_job(spark, empty).isEmpty()
+
+
+def shuffled_rows(plan, column: str) -> int:
+    """How many rows with this column went through the shuffles of a plan that has run."""
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        return shuffled_rows(plan.executedPlan(), column)
+    if plan.nodeName().endswith("QueryStage"):
+        return shuffled_rows(plan.plan(), column)
+    below = sum(shuffled_rows(plan.children().apply(place), column) for place in range(plan.children().size()))
+    moves_column = plan.nodeName() == "Exchange" and column in list(plan.schema().fieldNames())
+    return below + (plan.metrics().apply("shuffleRecordsWritten").value() if moves_column else 0)
+
+
+def test_sound_entries_are_not_shuffled_when_repairs_are_too_many_to_broadcast(spark, tables, configure):
+    faulty = [entry("GS100", 1, row_no=1), entry("GS100店", 2), entry("corner SHOP", 4), entry("GS100", 8, "design ")]
+    data = tables(timesheet=[entry("GS100", 1)] * 500 + faulty, gs_register=[project("GS100", 9, 1, "Corner shop")])
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    corrected = correct_entries(Books(spark, data))
+    found = sorted((row.project_code, row.department, row.deliveries) for row in corrected.collect())
+    assert found == [("GS100", "Design", 1)] * 502 + [("GS100", "Design", 2)]
+    assert 0 < shuffled_rows(corrected._jdf.queryExecution().executedPlan(), "task") < 50
+
+
+def test_a_crowded_sieve_changes_no_corrected_entry(spark, awkward, monkeypatch):
+    expected = rows_of(correct_entries(Books(spark, awkward)))
+    monkeypatch.setattr("marginbook.operators.joins.SIEVE_WORDS", 1)
+    assert rows_of(correct_entries(Books(spark, awkward))) == expected
