@@ -117,3 +117,11 @@ def test_batches_change_nothing_and_estimates_are_those_of_the_batch_job(spark,
     figures = ("upload_id", *(F.col(name).cast("double") for name in ("labor_cost", "total_revenue", "total_profit")))
     for streamed, expected in zip(rows_of(receipts.select(*figures)), rows_of(together.select(*figures)), strict=True):
         assert streamed == pytest.approx(expected, abs=0.05)
+
+
+def test_a_batch_of_uploads_is_not_multiplied_by_the_number_of_trees(spark, tables, interim_sizes):
+    register = [[f"GS{number}", "shop", 900 if number else 0, 100] for number in range(15)]
+    content = workbook([sheet_entry(f"GS{number}", number + 1) for number in range(15)], register)
+    receipts = streams.stream_workbook_history_job(spark, tables(workbooks=[upload(content), upload(content)]))
+    assert rows_of(receipts, "verdict", "project_rows", "total_revenue") == [("accepted", 15, 13_500)] * 2
+    assert max(interim_sizes) < ForestSettings().trees
