@@ -88,7 +88,8 @@ class UploadSnapshots(UploadMonitor):
         books = self.books
         figures = UploadFigures(uploads, books.salaries, books.settings)
         financials, is_gs = materialize(figures.financials()), F.col("project_type") == "GS"
-        colored = with_status(financials.where(is_gs), books.table("row_colors"), books.settings.status_by_color)
+        colors = books.table("row_colors").join(uploads.accepted(), "source_file", "left_semi")
+        colored = with_status(financials.where(is_gs), colors, books.settings.status_by_color)
         return {
             self.history.projects: materialize(colored.union(with_unknown_status(financials.where(~is_gs)))),
             self.history.departments: materialize(figures.department_summary()),

@@ -5,11 +5,12 @@ from types import SimpleNamespace
 
 import pytest
 
+from marginbook.plans.books import Books
 from marginbook.queries import charts, costing, departments, history, portfolio, quality
 from marginbook.sources.scratch import interim_tables, materialize, shared_folder
 from marginbook.sources.tables import read_table
-from tests.builders import entry, project
-from tests.compare import assert_matches_spec
+from tests.builders import entry, project, snapshot
+from tests.compare import assert_matches_spec, rows_of
 
 # What a query or one of its subqueries looked like before it ran.
 INITIAL_PLAN = re.compile(r"^([ :]*)\+- == Initial Plan ==\n(?:\1   .*\n)*", re.MULTILINE)
@@ -121,6 +122,30 @@ def test_salaries_are_broadcast_by_their_measured_size(spark, awkward, configure
     assert_matches_spec(costed, "costed_timesheet", awkward)
 
 
+@pytest.mark.parametrize("limit, join", [(3, "BroadcastHashJoin"), (2, "SortMergeJoin")])
+def test_colors_are_broadcast_by_their_number_however_small_their_file(
+    spark, tables, final_plan, monkeypatch, limit, join
+):
+    data = tables(
+        gs_register=[project(f"GS{number}", 9, 1) for number in range(4)],
+        row_colors=[{"color": color} for color in ("Green", "Yellow", "Orange")],
+    )
+    monkeypatch.setattr("marginbook.operators.joins.BROADCAST_ROWS", limit)
+    projects = Books(spark, data).gs_projects
+    assert f"{join} [source_file" in final_plan(projects)
+    assert rows_of(projects, "row_no", "status") == [(1, "Success"), (2, "Fail"), (3, "Unknown"), (4, "Unknown")]
+
+
+def test_a_longer_history_is_imported_by_more_tasks_instead_of_larger_ones(spark, tables, monkeypatch, tmp_path):
+    rows = 50 * max(8, spark.sparkContext.defaultParallelism)
+    data = tables(project_snapshots=[snapshot(f"GS{number}", "2024-09-30") for number in range(rows)])
+    monkeypatch.setattr("marginbook.operators.joins.ROWS_PER_RANGE", 20)
+    stored = Books(spark, data).working_history(str(tmp_path), ["project_snapshots"]).projects.read()
+    per_task = stored.selectExpr("input_file_name() AS file").groupBy("file").count()
+    assert max(size for _, size in per_task.collect()) <= 20
+    assert rows_of(stored) == rows_of(read_table(spark, data, "project_snapshots"))
+
+
 def test_intermediate_tables_go_to_the_sessions_checkpoint_folder(spark, configure, tmp_path):
     configure({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false", "spark.checkpoint.dir": str(tmp_path)})
     assert all(str(tmp_path) in path for path in materialize(spark.range(3)).inputFiles())

@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from marginbook.operators.registers import with_status
 from marginbook.plans.books import Books, Inputs
 from marginbook.queries import streams, workbooks
 from marginbook.settings import ForestSettings, Settings
@@ -125,3 +126,20 @@ def test_a_batch_of_uploads_is_not_multiplied_by_the_number_of_trees(spark, tabl
     receipts = streams.stream_workbook_history_job(spark, tables(workbooks=[upload(content), upload(content)]))
     assert rows_of(receipts, "verdict", "project_rows", "total_revenue") == [("accepted", 15, 13_500)] * 2
     assert max(interim_sizes) < ForestSettings().trees
+
+
+def test_a_batch_is_joined_to_the_colors_of_its_own_files_only(spark, tables, monkeypatch, tmp_path):
+    joined = []
+
+    def noting_colors(projects, colors, statuses):
+        joined.extend(rows_of(colors, "source_file"))
+        return with_status(projects, colors, statuses)
+
+    monkeypatch.setattr("marginbook.streaming.snapshots.with_status", noting_colors)
+    data = tables(
+        workbooks=[upload(shop(hours), source_file="north.xlsx") for hours in (1, 2)],
+        row_colors=[{"source_file": name, "row_no": 1, "color": "Green"} for name in ("north.xlsx", "south.xlsx")],
+    )
+    streams.stream_workbook_history_job(spark, data, history_dir=str(tmp_path))
+    assert joined == [("north.xlsx",)]
+    assert rows_of(History(spark, str(tmp_path)).projects.read(), "status") == [("Success",)] * 2
