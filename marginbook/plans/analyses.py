@@ -16,6 +16,7 @@ from marginbook.functions.formatting import status_heading, truncate_name
 from marginbook.operators import departments, periods, portfolio
 from marginbook.operators.joins import single_row
 from marginbook.operators.ranking import with_position
+from marginbook.plans.summaries import Summaries, first_places
 from marginbook.settings import Thresholds
 
 Sections = Mapping[str, DataFrame]
@@ -74,28 +75,28 @@ def efficiency_analysis(financials: DataFrame, distribution: DataFrame) -> Secti
     }
 
 
-def profitability_analysis(financials: DataFrame) -> Sections:
+def profitability_analysis(summaries: Summaries) -> Sections:
     """Profit: the totals, the largest profits and losses, profit by type and margin by status."""
-    details = ("project_name AS name", "status", "profit", "profit_margin")
+    financials, details = summaries.financials, ("project_name AS name", "status", "profit", "profit_margin")
     return {
-        "overall": _overall(portfolio.overall_profitability(financials).drop("project_count")),
-        "profitable": _projects(portfolio.most_profitable(financials), *details),
-        "loss_making": _projects(portfolio.largest_losses(financials), *details),
+        "overall": _overall(summaries.overall().drop("project_count")),
+        "profitable": _projects(portfolio.most_profitable(summaries.top_profits()), *details),
+        "loss_making": _projects(summaries.losses(), *details),
         "profit_by_type": _alphabetical(portfolio.metric_by_type(financials, "profit"), "project_type"),
         "margin_by_status": _alphabetical(portfolio.metric_by_status(financials, "profit_margin"), "status"),
     }
 
 
-def financial_report(financials: DataFrame, distribution: DataFrame, summary: DataFrame) -> Sections:
-    """The main report, from project financials, their ``efficiency_distribution`` and the department summary."""
-    types = portfolio.type_comparison(financials).drop("is_best")
-    statuses = portfolio.status_totals(financials).drop("total_revenue", "total_hours")
+def financial_report(summaries: Summaries, summary: DataFrame) -> Sections:
+    """The main report, from the summaries of the project financials and the department summary."""
+    types = summaries.types().drop("is_best")
+    statuses = summaries.statuses().select("status", "project_count", "total_profit", "mean_profit", "mean_margin")
     department_figures = ("total_hours", "total_labor_cost", "num_projects", "hours_per_project", "hourly_rate")
     return {
-        "overview": _overall(portfolio.overall_profitability(financials)),
-        "top_profit": _projects(portfolio.top_projects(financials, "profit"), "profit", "profit_margin", "total_hours"),
-        "losses": _projects(portfolio.largest_losses(financials, 10), "profit", "profit_margin"),
-        "efficiency": _overall(distribution),
+        "overview": _overall(summaries.overall()),
+        "top_profit": _projects(first_places(summaries.top_profits()), "profit", "profit_margin", "total_hours"),
+        "losses": _projects(first_places(summaries.losses()), "profit", "profit_margin"),
+        "efficiency": _overall(summaries.distribution()),
         "departments": departments.by_labor_cost(summary).selectExpr(
             "position", "department AS item", *department_figures
         ),

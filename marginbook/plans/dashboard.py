@@ -5,33 +5,35 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from marginbook.operators import charts, departments, portfolio, trends, weeks
+from marginbook.operators import charts, departments, trends, weeks
 from marginbook.plans.books import Books
+from marginbook.plans.summaries import Summaries, first_places
 from marginbook.session import once, run_concurrently
 from marginbook.sources.sinks import write_table
 
 Chart = tuple[str, str]
 
 
-def write_dashboard(books: Books, financials: DataFrame, summary: DataFrame, folder: str) -> dict[Chart, DataFrame]:
+def write_dashboard(books: Books, summaries: Summaries, summary: DataFrame, folder: str) -> dict[Chart, DataFrame]:
     """Write every chart's table to ``dashboard/<page>/<table>``; return them by page and name.
 
-    The ``financials`` and the books' tallies must be stored tables.
+    The summarized financials and the books' tallies must be stored tables.
     """
+    financials = summaries.financials
     fenced = once(partial(charts.with_fences, financials))
     builders: dict[Chart, Callable[[], DataFrame]] = {
         ("main", "margin_box_stats"): lambda: charts.margin_box_stats(fenced()),
-        ("main", "top_profit"): partial(portfolio.top_projects, financials, "profit", 10),
+        ("main", "top_profit"): lambda: first_places(summaries.top_profits()),
         ("main", "revenue_vs_cost"): partial(charts.revenue_vs_cost, financials),
         ("main", "department_efficiency"): partial(departments.efficiency, books.bookings, financials),
         ("main", "margin_outliers"): lambda: charts.margin_outliers(fenced()),
         ("profitability", "profit_histogram"): partial(charts.profit_histogram, financials),
-        ("profitability", "type_comparison"): partial(portfolio.type_comparison, financials),
-        ("profitability", "largest_losses"): partial(portfolio.largest_losses, financials, 10),
+        ("profitability", "type_comparison"): summaries.types,
+        ("profitability", "largest_losses"): lambda: first_places(summaries.losses()),
         ("efficiency", "efficiency_points"): partial(charts.efficiency_points, financials),
         ("efficiency", "efficiency_trend"): partial(trends.efficiency_trend, financials),
         ("departments", "department_productivity"): partial(departments.productivity, summary),
-        ("status", "status_breakdown"): partial(portfolio.status_breakdown, financials),
+        ("status", "status_breakdown"): summaries.statuses,
         ("time_series", "weekly_activity"): partial(weeks.numbered_weeks, books.week_codes),
     }
 

@@ -16,11 +16,11 @@ from marginbook.functions.dates import Period, today
 from marginbook.operators.assumptions import imputation_impact
 from marginbook.operators.costing import PROJECT_FIGURES, PROJECT_LABELS, measure_projects
 from marginbook.operators.imputation import IMPUTATION_FLAGS
-from marginbook.operators.portfolio import efficiency_distribution
 from marginbook.plans import analyses, reports
 from marginbook.plans.books import Books
 from marginbook.plans.dashboard import write_dashboard
 from marginbook.plans.run_record import RunRecord
+from marginbook.plans.summaries import Summaries
 from marginbook.session import once, run_concurrently
 from marginbook.sources import files
 from marginbook.sources.history import History, replacement_name
@@ -120,20 +120,23 @@ def _write_departments(books: Books, record: RunRecord) -> DataFrame:
 def _outputs(books: Books, run: Run) -> list[Callable[[], object]]:
     """The actions that write all that follows from a run's two main tables."""
     financials, summary, folder, limits = run.financials, run.departments, run.folder, books.settings.thresholds
-    distribution = once(partial(efficiency_distribution, financials))
+    summaries = Summaries(financials, shared=True)
     figures = once(lambda: materialize(analyses.key_figures(financials, summary, limits)))
 
     def store(name: str, table: DataFrame) -> DataFrame:
         return write_table(table, f"{folder}/tables/{name}")
 
+    def efficiency_analysis() -> DataFrame:
+        return analyses.stack(analyses.efficiency_analysis(financials, summaries.distribution()))
+
     return [
-        lambda: write_dashboard(books, financials, summary, folder),
+        lambda: write_dashboard(books, summaries, summary, folder),
         lambda: reports.write_status_report(financials, folder),
-        lambda: reports.write_financial_report(financials, distribution(), summary, folder),
+        lambda: reports.write_financial_report(summaries, summary, folder),
         lambda: reports.write_executive_summary(figures(), folder),
-        lambda: store("profitability_analysis", analyses.stack(analyses.profitability_analysis(financials))),
+        lambda: store("profitability_analysis", analyses.stack(analyses.profitability_analysis(summaries))),
         lambda: store("imputation_impact", imputation_impact(financials)),
-        lambda: store("efficiency_analysis", analyses.stack(analyses.efficiency_analysis(financials, distribution()))),
+        lambda: store("efficiency_analysis", efficiency_analysis()),
         lambda: reports.write_recommendations(figures(), folder, limits),
     ]
 

@@ -13,15 +13,14 @@ from marginbook.functions.dates import Period
 from marginbook.functions.formatting import json_object
 from marginbook.operators import departments, periods
 from marginbook.plans import analyses, wording
+from marginbook.plans.summaries import Summaries
 from marginbook.settings import Thresholds
 from marginbook.sources.sinks import write_json, write_table, write_text
 
 
-def write_financial_report(
-    financials: DataFrame, distribution: DataFrame, summary: DataFrame, folder: str
-) -> DataFrame:
+def write_financial_report(summaries: Summaries, summary: DataFrame, folder: str) -> DataFrame:
     """Overview, top profits, largest losses, efficiency, departments, types and statuses."""
-    report = analyses.stack(analyses.financial_report(financials, distribution, summary))
+    report = analyses.stack(analyses.financial_report(summaries, summary))
     return _write_short_report(report, wording.financial_report, folder, "financial_report")
 
 

@@ -9,6 +9,7 @@ from marginbook.operators import charts, trends, weeks
 from marginbook.operators.costing import PROJECT_FIGURES, PROJECT_LABELS
 from marginbook.plans.books import Source, open_books
 from marginbook.plans.dashboard import write_dashboard
+from marginbook.plans.summaries import Summaries
 from marginbook.queries.common import PROJECT_ID, run_folder
 
 
@@ -79,7 +80,7 @@ def dashboard_export(spark: SparkSession, source: Source, output_dir: str | None
     books = open_books(spark, source).store_tallies()
     financials = books.stored_financials(*PROJECT_LABELS, *PROJECT_FIGURES)
     with run_folder(spark, output_dir) as folder:
-        tables = write_dashboard(books, financials, books.department_summary(), folder)
+        tables = write_dashboard(books, Summaries(financials), books.department_summary(), folder)
     counts = (
         table.agg(F.lit(name).alias("chart_table"), F.lit(page).alias("page"), F.count("*").alias("row_count"))
         for (page, name), table in tables.items()

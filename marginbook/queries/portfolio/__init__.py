@@ -8,6 +8,7 @@ from marginbook.operators import portfolio
 from marginbook.operators.costing import PROJECT_LABELS
 from marginbook.plans import analyses
 from marginbook.plans.books import Source, open_books
+from marginbook.plans.summaries import Summaries
 from marginbook.queries.common import PROJECT_ID
 
 RANKED = ("position", "project_code", "project_name")
@@ -24,7 +25,7 @@ def profitability_analysis(spark: SparkSession, source: Source) -> DataFrame:
     """Profit: totals, the twenty largest profits and losses, profit by type and margin by status."""
     figures = ("contract_price", "total_cost", "profit", "profit_margin")
     financials = open_books(spark, source).stored_financials(*PROJECT_LABELS, *figures)
-    return analyses.stack(analyses.profitability_analysis(financials))
+    return analyses.stack(analyses.profitability_analysis(Summaries(financials)))
 
 
 def portfolio_slice(

@@ -10,6 +10,7 @@ from marginbook.plans import analyses, reports, wording
 from marginbook.plans.books import Books, Inputs, Source, open_books
 from marginbook.plans.custom_reports import write_custom_reports
 from marginbook.plans.portfolio_job import run_portfolio_job
+from marginbook.plans.summaries import Summaries
 from marginbook.plans.workbook_jobs import quarantine
 from marginbook.queries.common import PROJECT_ID, run_folder
 from marginbook.settings import REGISTER_ORDER, STATUS_BY_COLOR, Settings
@@ -62,9 +63,8 @@ def financial_report(spark: SparkSession, source: Source, output_dir: str | None
     """Write the main financial report as text, and return its figures."""
     books = open_books(spark, source).store_bookings()
     financials = books.stored_financials(*PROJECT_ID, "status", *REPORTED_FIGURES)
-    distribution = portfolio.efficiency_distribution(financials)
     with run_folder(spark, output_dir) as folder:
-        return reports.write_financial_report(financials, distribution, books.department_summary(), folder)
+        return reports.write_financial_report(Summaries(financials), books.department_summary(), folder)
 
 
 def executive_summary(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:

@@ -53,6 +53,19 @@ def test_a_run_counts_its_rows_without_another_scan(spark, offices, tmp_path, mo
     }
 
 
+def test_a_run_computes_each_summary_once_for_all_its_outputs(spark, offices, tmp_path, monkeypatch):
+    scanned, write = {}, DataFrameWriter.parquet
+
+    def noting_scans(writer, path, **options):
+        scanned[Path(path).name] = " ".join(writer._df.inputFiles())
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting_scans)
+    reports.portfolio_analysis_job(spark, offices, str(tmp_path))
+    for output in ("financial_report", "top_profit", "largest_losses", "type_comparison", "status_breakdown"):
+        assert "tables/project_financials" not in scanned[output]
+
+
 def test_an_audit_finds_the_files_that_shrank_and_survives_a_stop(spark, offices, tmp_path):
     with stopped_at(f"{tmp_path}/_finished/", ".run"):
         workbooks.portfolio_run_audit(spark, offices, output_dir=str(tmp_path))

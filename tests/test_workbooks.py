@@ -14,6 +14,7 @@ import pytest
 from marginbook.queries import costing, reports, workbooks
 from marginbook.settings import REGISTER_ORDER, SheetNames
 from marginbook.sources import xlsx
+from marginbook.sources.buckets import BucketedTable
 from marginbook.sources.merged import MergedFiles
 from marginbook.sources.schemas import REGISTER_CELLS, TIMESHEET_CELLS
 from marginbook.sources.tables import read_table
@@ -233,6 +234,27 @@ def test_a_later_reload_rewrites_only_its_files_buckets_and_reaches_the_jobs(spa
     assert len({path.split("bucket=")[1].split("/")[0] for path in current if "version=000001" not in path}) == 1
 
 
+def test_a_first_reload_lists_its_files_from_one_scan_of_each_table(spark, tables, tmp_path, monkeypatch):
+    data = tables(
+        timesheet=[*[entry("GS1", 2, source_file="kept", row_no=1)] * 2, entry(None, None, source_file="kept")],
+        gs_register=[project(None, None, None, source_file="old"), project("GS1", 5, 1, source_file=None)],
+        workbooks=[upload(workbook([sheet_entry("GS1", 7)], [["GS1", "shop", 9, 1]] * 2), "old")],
+    )
+    scanned, rewrite = [], BucketedTable.rewrite
+
+    def noting_scans(table, buckets, rows, batch):
+        scanned.extend(rows.inputFiles())
+        rewrite(table, buckets, rows, batch)
+
+    monkeypatch.setattr(BucketedTable, "rewrite", noting_scans)
+    assert rows_of(workbooks.workbook_reload_merge(spark, data, output_dir=str(tmp_path))) == [
+        ("kept", "timesheet", None, "kept", 3, 4),
+        ("old", "gs", 1, "replaced", 2, 18),
+        ("old", "timesheet", 1, "replaced", 1, 7),
+    ]
+    assert scanned and not [path for path in scanned if "/merged/" in path]
+
+
 def test_what_each_version_changes(spark, tables):
     def loaded(hours: str, **cells) -> dict:
         return entry("GS1", hours, source_file="old", stage="design", **cells)
