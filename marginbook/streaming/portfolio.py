@@ -90,12 +90,11 @@ class PortfolioRefresh(UploadMonitor):
             winners = keep(offered.where(F.col("newest").isNull() | (arrival_order() > F.col("newest"))))
             raw_rows = uploads.raw_rows().join(winners, "upload_id", "left_semi")
             bookings = keep(_coded_bookings(upload_entries(raw_rows, settings)))
-            projects = upload_projects(raw_rows, settings).select(*PROJECTS)
-            mentions = _mentions(bookings, projects)
+            projects = keep(upload_projects(raw_rows, settings).select(*PROJECTS))
             outdated = self.file_codes.read(file_buckets).join(winners, FILE, "left_semi")
-            codes = keep(outdated.select(CODE).union(mentions.select(CODE)).distinct())
+            codes = keep(_changed_codes(outdated, bookings, projects))
             code_buckets = touched_buckets(codes, CODE)
-            replaces_rows = not (winners.dropna(subset="newest").isEmpty() and outdated.isEmpty())
+            replaces_rows = not (winners.dropna(subset="newest").isEmpty() and codes.where("is_outdated").isEmpty())
 
             def affected(table: BucketedTable) -> DataFrame:
                 return lookup(table.read(code_buckets).drop("version"), codes, [CODE], "left_semi")
@@ -111,12 +110,11 @@ class PortfolioRefresh(UploadMonitor):
                 else:
                     table.append(arrived, batch)
 
-            before = affected(self.projects)
-            registered = _with_departed(updated(before, projects), before)
+            registered = _with_departed(projects, affected(self.projects), winners)
             self._measure(updated(affected(self.bookings), bookings), registered, batch)
             by_code = (self.bookings, code_buckets, bookings), (self.projects, code_buckets, projects)
             run_concurrently(self.spark, [partial(update, *change) for change in by_code])
-            update(self.file_codes, file_buckets, mentions)
+            update(self.file_codes, file_buckets, _mentions(bookings, projects))
             update(self.files, file_buckets, winners.select(FILE, arrival_order().alias("newest")))
 
     def read(self) -> DataFrame:
@@ -137,7 +135,18 @@ def _mentions(bookings: DataFrame, projects: DataFrame) -> DataFrame:
     return bookings.select(*FILE_CODES).union(projects.select(*FILE_CODES)).distinct()
 
 
-def _with_departed(current: DataFrame, before: DataFrame) -> DataFrame:
-    """The current projects, and marked as not current those that are gone, which deletes them for readers."""
-    departed = before.join(current, [*REGISTER_ORDER, CODE], "left_anti")
-    return current.withColumn("is_current", F.lit(True)).unionByName(departed.withColumn("is_current", F.lit(False)))
+def _changed_codes(outdated: DataFrame, bookings: DataFrame, projects: DataFrame) -> DataFrame:
+    """Each code that a batch's files had or have, and whether a stored row of it ``is_outdated``."""
+    arrived = bookings.select(CODE).union(projects.select(CODE)).withColumn("is_outdated", F.lit(False))
+    codes = arrived.union(outdated.select(CODE, F.lit(True)))
+    return codes.groupBy(CODE).agg(F.max("is_outdated").alias("is_outdated"))
+
+
+def _with_departed(arrived: DataFrame, before: DataFrame, winners: DataFrame) -> DataFrame:
+    """The current projects, and marked as not current those that are gone, which deletes them for readers.
+
+    A stored project that has not arrived again is gone if its file is among the ``winners``.
+    """
+    others = before.join(arrived, [*REGISTER_ORDER, CODE], "left_anti")
+    flagged = others.join(winners.select(FILE, F.lit(False).alias("is_current")), FILE, "left")
+    return flagged.unionByName(arrived, allowMissingColumns=True).fillna(True, ["is_current"])

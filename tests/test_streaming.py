@@ -2,7 +2,7 @@
 
 import os
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from marginbook.plans.books import Books
 from marginbook.queries import costing, streams, workbooks
-from marginbook.sources.buckets import BucketedTable
+from marginbook.sources.buckets import BucketedTable, KeyedTable
 from marginbook.sources.schemas import TABLES
 from marginbook.sources.workbooks import open_uploads
 from marginbook.streaming.ingest import WorkbookIngest
@@ -210,6 +210,29 @@ def test_a_replaced_version_stops_counting_for_every_file(spark, tables, tmp_pat
     assert after(newer) == after(older, newer) == [("GS1", None, 1, 1), ("GS3", 2, 4, 1)]
 
 
+def test_a_batch_is_measured_from_one_scan_of_the_stored_projects(spark, tables, monkeypatch, capsys):
+    resent = {"source_file": "resent"}
+    registered = [["GS1", "shop", 700, 100], [None, "lead", 1, 1], ["GS1", None, None, None]]
+    data = tables(
+        timesheet=[*[entry("GS1", 2, None, row_no=1)] * 2, entry("GS1", 8, **resent), entry(None, 1, **resent)],
+        gs_register=[project("GS1", 900, 100, **resent), project("GS2", 900, 100, **resent), project("GS1", 5, 1)],
+        workbooks=[upload(workbook([sheet_entry("GS1", 1)], registered), "resent")],
+    )
+    upsert = KeyedTable.upsert
+
+    def explaining(table, rows, batch):
+        if batch == "batch-0":
+            rows.explain("formatted")
+        upsert(table, rows, batch)
+
+    monkeypatch.setattr(KeyedTable, "upsert", explaining)
+    refreshed = streams.stream_portfolio_refresh(spark, data)
+    assert Counter(rows_of(refreshed, "project_code", "upload_id", "contract_price", "total_hours")) == Counter(
+        [("GS1", None, 5, 5), ("GS1", 1, 700, 5), ("GS1", 1, 0, 5)]
+    )
+    assert capsys.readouterr().out.count("/portfolio/projects/") == 1
+
+
 def test_the_rows_that_a_batch_reads_do_not_grow_as_a_file_is_resent(spark, tables, tmp_path, monkeypatch):
     others = [project(f"GS{code}", 900, 100, source_file=f"office {code}") for code in range(10, 110)]
     inbox, rows_read, read = Inbox(tmp_path, tables(gs_register=others), "workbooks"), [], BucketedTable.read
