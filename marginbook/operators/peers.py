project_peer_benchmark: rank peers without shuffling pairs of projects

Symptom: The query shuffled about two and a half times its input, because every pair of a project and a candidate peer was shuffled, and then the median buffers too.
Evidence: On 0.06 GB, finding and summarizing peers wrote 112 of the 147 MB of shuffle, with 1.9 million pairs in one exchange.
Fix: Projects sorted by hours are dealt out once in overlapping blocks, where pairs are made, ranked and summarized; a crowd with equal hours shares one benchmark, and the number of tasks follows the number of projects.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 571 -> 583 s, shuffle 1.17 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.34 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 644 -> 80 MB; at 6 GB of input CPU 1885 -> 1396 s, shuffle 5.61 -> 2.96 GB, spill 3.66 -> 0.00 GB, read 2.09 -> 2.01 GB, longest task 36 -> 13 s, peak JVM execution memory of a task 860 -> 201 MB; with hot keys, at 1 GB of input CPU 564 -> 570 s, shuffle 1.10 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.32 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 644 -> 75 MB.

@@ -1,11 +1,14 @@
 """Comparing each project with those of its type that took most nearly the same hours.
 
 Nearness in one dimension is nearness in sorted order. The projects are numbered by hours across the
-cluster, and each distinct number of hours looks only at a fixed stretch of positions around its own.
+cluster, and each looks only at a fixed stretch of places around its own level of hours.
 Ties go by register order, so of a crowd with equal hours only the first few can be anyone's peer.
+The codes that lead such a level get a benchmark each; its other codes all share one, of those leaders.
 """
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marginbook.functions.arithmetic import comparable
@@ -13,6 +16,7 @@ from marginbook.operators.joins import lookup
 from marginbook.operators.ranking import number_rows, top_rows_per_group
 from marginbook.operators.registers import is_complete
 from marginbook.settings import REGISTER_ORDER
+from marginbook.sources.schemas import SHEET_POSITION
 from marginbook.sources.scratch import materialize
 
 PEERS = 20
@@ -20,6 +24,11 @@ PEERS = 20
 BENCHMARKS = {"peer_price": "contract_price", "peer_margin": "profit_margin", "peer_efficiency": "efficiency_score"}
 LEVEL = ["project_type", "hours"]
 SUBJECT = [*LEVEL, "project_code"]
+BLOCK = ["project_type", "block"]
+# A longer block copies fewer rows from its neighbours, but has each project pass over more that it cannot reach.
+REACHES_PER_BLOCK = 2
+# About the most pairs of a project and a candidate that one task is given to sort.
+PAIRS_PER_TASK = 100_000
 
 
 def peer_benchmark(financials: DataFrame, peers: int = PEERS) -> DataFrame:
@@ -35,30 +44,63 @@ def peer_benchmark(financials: DataFrame, peers: int = PEERS) -> DataFrame:
     rounded = financials.select(*own, comparable("total_hours").alias("hours"))
     projects = materialize(rounded.where(is_complete() & (F.col("hours") > 0)))
 
-    nearby = lookup(projects.select(SUBJECT).distinct(), _nearest_to_levels(projects, peers), LEVEL, "inner")
-    others = nearby.where(F.col("peer.project_code") != F.col("project_code"))
-    medians = (F.median(f"peer.{figure}").alias(name) for name, figure in BENCHMARKS.items())
-    benchmarks = (
-        top_rows_per_group(others, SUBJECT, ["nearness"], peers)
-        .groupBy(SUBJECT)
-        .agg(F.count("*").alias("peers"), F.max("distance").alias("peer_distance"), *medians)
-    )
+    line = _line_up(projects, peers)
+    leaders = line.where(F.col("position") <= peers)
+    nearest = _nearest(leaders.where("nth_of_code = 1"), line, peers, projects.count())
+    of_codes = nearest.groupBy("block", *SUBJECT).agg(_benchmark().alias("of_code")).drop("block")
+    crowds = leaders.where(F.col("level_rows") > peers).withColumn("distance", F.lit(0.0))
+    of_crowds = crowds.groupBy(LEVEL).agg(_benchmark().alias("of_crowd"))
+
+    both = lookup(lookup(projects, of_crowds, LEVEL), of_codes, SUBJECT)
+    compared = both.withColumn("benchmark", F.coalesce("of_code", "of_crowd")).select(*own, "benchmark.*")
     gap = (F.col("efficiency_score") - F.col("peer_efficiency")) * F.col("total_hours")
-    compared = lookup(projects, benchmarks, SUBJECT).fillna(0, ["peers"])
-    return compared.select(*own, "peers", "peer_distance", *BENCHMARKS, gap.alias("profit_gap"))
+    return compared.fillna(0, ["peers"]).withColumn("profit_gap", gap)
+
 
+def _benchmark() -> Column:
+    """Aggregate: the number of peers, their largest ``distance`` and their medians."""
+    medians = (F.median(figure).alias(name) for name, figure in BENCHMARKS.items())
+    return F.struct(F.count("*").alias("peers"), F.max("distance").alias("peer_distance"), *medians)
 
-def _nearest_to_levels(projects: DataFrame, peers: int) -> DataFrame:
-    """For each type and number of hours, the nearest rows: so many that ``peers`` are left without any one code."""
-    enough = 2 * peers
-    first_of_code = top_rows_per_group(projects, SUBJECT, REGISTER_ORDER, peers)
-    eligible = top_rows_per_group(first_of_code, LEVEL, REGISTER_ORDER, enough).drop("position")
-    line = number_rows(eligible, [*LEVEL, *REGISTER_ORDER], "place")
 
+def _line_up(projects: DataFrame, peers: int) -> DataFrame:
+    """Each level's first rows, so many that ``peers`` are left without any one code.
+
+    Each has a ``position`` among these ``level_rows``, and a ``place`` among those of all levels.
+    """
+    first_of_code = top_rows_per_group(projects.drop("total_hours"), SUBJECT, REGISTER_ORDER, peers)
+    counted = first_of_code.withColumnRenamed("position", "nth_of_code")
+    eligible = top_rows_per_group(counted, LEVEL, [*REGISTER_ORDER, "nth_of_code"], 2 * peers)
+    sized = eligible.withColumn("level_rows", F.count("*").over(Window.partitionBy(*LEVEL)))
+    return number_rows(sized, [*LEVEL, "position"], "place")
+
+
+def _nearest(subjects: DataFrame, line: DataFrame, peers: int, rows: int) -> DataFrame:
+    """For some rows of a line of at most so many ``rows``, the figures and ``distance`` of their peers.
+
+    The line is dealt out in blocks, each with the rows beyond its ends that its subjects can reach.
+    Pairs are made and ranked within a ``block``, so they are not shuffled if grouped by it.
+    """
     # Looking down the line, the farthest level that is needed is met from its end, but its first rows count.
-    stretch = F.sequence(F.min("place") - peers - enough, F.max("place") + peers).alias("stretch")
-    wanted = line.groupBy(LEVEL).agg(stretch).select(*LEVEL, F.explode("stretch").alias("place"))
-    met = wanted.join(line.select("project_type", "place", F.struct("*").alias("peer")), ["project_type", "place"])
-    measured = met.withColumn("distance", comparable(F.abs(F.col("peer.hours") - F.col("hours"))))
-    order = ["distance", *(f"peer.{column}" for column in REGISTER_ORDER)]
-    return top_rows_per_group(measured, LEVEL, order, enough).withColumnRenamed("position", "nearness")
+    below, above = 3 * peers, 2 * peers - 1
+    reach = below + above + 1
+    pairs = rows * min(reach, rows)
+    tasks = max(line.sparkSession.sparkContext.defaultParallelism, math.ceil(pairs / PAIRS_PER_TASK))
+
+    def block_of(place: Column) -> Column:
+        return F.floor(place / (reach * REACHES_PER_BLOCK))
+
+    place = F.col("place")
+    start = place - F.col("position") + 1
+    # A level with all the rows that it may have needs none from below.
+    first = F.when(F.col("level_rows") > above, start).otherwise(start - below)
+    own = subjects.select(*SUBJECT, block_of(start).alias("block"), first.alias("first"), (start + above).alias("last"))
+    copies = line.withColumn("block", F.explode(F.sequence(block_of(place - above), block_of(place + below))))
+    own, peer = own.repartition(tasks, *BLOCK).alias("own"), copies.repartition(tasks, *BLOCK).alias("peer")
+    is_candidate = F.expr("peer.place BETWEEN own.first AND own.last AND peer.project_code <> own.project_code")
+    candidates = own.join(peer, BLOCK).where(is_candidate).select(
+        *(f"own.{column}" for column in ("block", *SUBJECT)),
+        *(f"peer.{column}" for column in (*SHEET_POSITION, *BENCHMARKS.values())),
+        comparable(F.abs(F.col("peer.hours") - F.col("own.hours"))).alias("distance"),
+    )
+    return top_rows_per_group(candidates, ["block", *SUBJECT], ["distance", *SHEET_POSITION], peers)

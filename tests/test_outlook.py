@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from datetime import date, timedelta
 
 import pytest
@@ -39,6 +40,29 @@ def test_no_nearer_peer_is_missed_among_crowds_and_ties(spark, tables):
     assert_matches_spec(outlook.project_peer_benchmark(spark, data), "project_peer_benchmark", data)
 
 
+def test_peers_are_found_across_blocks_types_and_repeated_rows(spark, tables):
+    chance = random.Random(7)
+    hours = {f"GS{code}": chance.choice([40, 41, *[chance.randint(1, 900) / 4] * 9]) for code in range(900)}
+
+    def register(codes: list[str]) -> list[dict]:
+        return [project(code, chance.randint(500, 5_000), 100) for code in codes]
+
+    odd = [project(None, 500, 100), project("GS2", None, 100), project("unbooked", 500, 100)]
+    data = tables(
+        timesheet=[*(entry(*booked) for booked in hours.items()), entry(None, 3), entry("GS3", None)],
+        gs_register=[*register([*["GS0"] * 19, *hours, *["GS1"] * 45]), *odd],
+        iss_register=register(chance.sample(list(hours), 300)),
+    )
+    assert_matches_spec(outlook.project_peer_benchmark(spark, data), "project_peer_benchmark", data)
+
+
+def test_pairs_of_projects_are_never_shuffled(spark, awkward, configure, capsys):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    outlook.project_peer_benchmark(spark, awkward).explain("formatted")
+    shuffled = re.findall(r"^\(\d+\) Exchange\n(Input .*)", capsys.readouterr().out, re.MULTILINE)
+    assert shuffled and not [columns for columns in shuffled if "distance#" in columns]
+
+
 def test_the_forecast_beats_both_plain_guesses_and_is_stored_with_their_errors(spark, sample, tmp_path):
     forecasts = rows_of(outlook.project_cost_forecast(spark, sample, output_dir=str(tmp_path)))
     spans = {}
